@@ -52,15 +52,12 @@ def is_given_sql(variant: str) -> str:
 
 def number_sql(variant: str, booleans: bool = False) -> str:
     """SQL for a field that is a finite number or a string spelling one, optionally a boolean; else null."""
-    return finite_sql(
-        f"""if(
-            CASE schema_of_variant({variant})
-                WHEN 'STRING' THEN string({variant}) RLIKE {_NUMBER_PATTERN}
-                {"" if booleans else "WHEN 'BOOLEAN' THEN false"}
-                ELSE true
-            END,
-            try_variant_get({variant}, '$', 'double'), NULL)"""
-    )
+    spelled = finite_sql(f"try_cast(string({variant}) AS double)")
+    otherwise = f"int({typed_sql(variant, 'boolean')})" if booleans else "NULL"
+    return f"""CASE schema_of_variant({variant})
+        WHEN 'STRING' THEN if(string({variant}) RLIKE {_NUMBER_PATTERN}, {spelled}, NULL)
+        ELSE coalesce(try_cast(to_json({variant}) AS double), {otherwise})
+    END"""
 
 
 def typed_sql(variant: str, kind: str) -> str:

@@ -21,12 +21,15 @@ _LOOKAHEAD = 512
 
 
 def _is_cut(n_old, sum_old, n_all, sum_all, variance) -> np.ndarray:
-    """Whether splits cut their windows, given the count and sum of the old side and of the whole."""
+    """Whether splits cut their windows, given the count and sum of the old side and of the whole.
+
+    The paper's test is ``|difference of means| > sqrt(2 v L / m) + 2 L / (3 m)`` with ``m = n_old n_new / n_all``.
+    It is multiplied by ``m`` and squared here, which leaves no division or root to be done per split.
+    """
+    log_term = np.log(2 * np.log(np.maximum(n_all, 2)) / CONFIDENCE)
+    excess = np.abs(sum_old - n_old * (sum_all / n_all)) - 2 / 3 * log_term
     n_new = n_all - n_old
-    with np.errstate(all="ignore"):
-        uncertainty = (1 / n_old + 1 / n_new) * np.log(2 * np.log(n_all) / CONFIDENCE)
-        allowed = np.sqrt(2 * variance * uncertainty) + 2 / 3 * uncertainty
-        differs = np.abs(sum_old / n_old - (sum_all - sum_old) / n_new) > allowed
+    differs = excess * np.abs(excess) > 2 * variance * log_term / n_all * n_old * n_new
     return differs & (np.minimum(n_old, n_new) >= MIN_SIDE_ROWS)
 
 

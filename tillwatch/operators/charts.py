@@ -38,8 +38,7 @@ def alert_rates(alerts: DataFrame) -> DataFrame:
     """The number and rate of alerts of each severity over the last five minutes."""
     per_tick = alerts.groupBy(tick_of("ts"), "severity").agg(F.count("*").alias("n_alerts"))
     severities = alerts.sparkSession.range(1).select(F.explode(F.lit(list(SEVERITY_NAMES))).alias("severity"))
-    graded = per_tick.where(F.col("severity").isin(*SEVERITY_NAMES))
-    sums = trailing_sums(graded, ["severity"], INCREASE_SECONDS, for_every_tick(severities, per_tick))
+    sums = trailing_sums(per_tick, ["severity"], INCREASE_SECONDS, for_every_tick(severities, per_tick))
     return sums.withColumn("alerts_per_s", F.col("n_alerts") / INCREASE_SECONDS)
 
 

@@ -137,7 +137,11 @@ def cooled_down_triggers(reports: DataFrame, last_trigger: int | None = None) ->
     return (
         with_periods(freeze(per_instant), ["ts"], [], F.lit(COOLDOWN_SECONDS), last_trigger)
         .groupBy("period_start")
-        .agg(F.min_by("reason", "period_position").alias("reason"), (F.sum("n_reports") - 1).alias("n_suppressed"))
+        .agg(
+            F.expr("max(reason) FILTER (WHERE period_position = 1) AS reason"),
+            F.expr("sum(n_reports) - 1 AS n_suppressed"),
+        )
+        .where("reason IS NOT NULL")
         .selectExpr(
             "unix_micros(period_start) AS msg_id",
             "period_start AS ts",

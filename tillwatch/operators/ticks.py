@@ -41,10 +41,12 @@ def trailing_sums(
 ) -> DataFrame:
     """Sum all other columns over each tick's window, per set of labels; ``tick`` becomes a timestamp.
 
-    ``axis`` lists ticks and labels that appear, with zeros, even if their window is empty.
+    With an ``axis``, exactly its ticks and labels appear, empty windows as zeros. Without, those that hold rows.
     """
     spread = in_trailing_windows(per_tick, seconds)
-    if axis is not None:
-        spread = spread.unionByName(axis, allowMissingColumns=True)
-    sums = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_tick.columns if name not in ("tick", *labels))
-    return spread.groupBy(F.timestamp_seconds("tick").alias("tick"), *labels).agg(*sums)
+    groups = F.timestamp_seconds("tick").alias("tick"), *labels
+    sums = [F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in per_tick.columns if name not in ("tick", *labels)]
+    if axis is None:
+        return spread.groupBy(*groups).agg(*sums)
+    with_axis = spread.unionByName(axis.withColumn("_shown", F.lit(True)), allowMissingColumns=True)
+    return with_axis.groupBy(*groups).agg(*sums, F.max("_shown").alias("_shown")).where("_shown").drop("_shown")

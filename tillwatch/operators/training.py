@@ -52,19 +52,24 @@ def _as_of_now(spark: SparkSession) -> DataFrame:
 
 
 def _training_windows(history: DataFrame, requests: DataFrame, depth: int) -> RecentRows:
-    return RecentRows(history.selectExpr(*SCORED_EVENTS), list(SCORED_EVENTS), requests, depth)
+    """Rows of equal time are ordered by all other columns, so that every run picks the same ones."""
+
+    def as_samples(rows: DataFrame) -> DataFrame:
+        return with_stored_features(rows).drop(*SCORED_EVENTS.keys() - {"ts", "event_id", "anomaly_label"})
+
+    return RecentRows(history.selectExpr(*SCORED_EVENTS), list(SCORED_EVENTS), requests, depth, as_samples)
 
 
 def newest_samples(history: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:
     """The newest rows of the history, with their ``recency``, ``features`` and ``used_fallback``."""
     recent = _training_windows(history, _as_of_now(history.sparkSession), limit)
-    return recent.rows(limit, with_stored_features).drop("as_of")
+    return recent.rows().drop("as_of")
 
 
-def _amount_moments(recent: RecentRows, skipped: int, depth: int) -> DataFrame:
+def _amount_moments(recent: RecentRows, skipped: int) -> DataFrame:
     """Every request, with the mean and deviation of its training amounts if it has enough rows."""
     moments = (
-        recent.rows(depth, with_stored_features)
+        recent.rows()
         .where(F.col("recency") > skipped)
         .groupBy("msg_id")
         .agg(
@@ -80,7 +85,7 @@ def moments_by_trigger(history: DataFrame, triggers: DataFrame, depth: int = TRA
     """For each trigger, the deviation model of the history as it stood then."""
     recent = _training_windows(history, triggers.selectExpr("msg_id", "ts AS as_of"), depth)
     status = f"if(n_samples < {MIN_TRAINING_ROWS}, '{INSUFFICIENT_DATA}', 'trained') AS status"
-    return _amount_moments(recent, 0, depth).selectExpr("msg_id", "n_samples", status, "amount_mean", "amount_std")
+    return _amount_moments(recent, 0).selectExpr("msg_id", "n_samples", status, "amount_mean", "amount_std")
 
 
 def _fitted_nodes(windows: Column) -> Column:
@@ -111,13 +116,13 @@ def retrain(
     requests = triggers.selectExpr("msg_id", "ts AS as_of", "coalesce(reason, 'unknown') AS reason")
     recent = _training_windows(history, requests, depth)
     samples = (
-        recent.rows(skipped + 2 * WINDOW_ROWS, with_stored_features)
+        recent.rows(skipped + 2 * WINDOW_ROWS)
         .groupBy("msg_id")
         .agg(F.expr(f"sort_array(collect_list({_SAMPLE})) AS samples"))
     )
     window = f"coalesce(slice(samples.features, {skipped + 1} + int(amount_n % {WINDOW_ROWS}), {WINDOW_ROWS}), array())"
     challengers = freeze(
-        _amount_moments(recent, skipped, depth)
+        _amount_moments(recent, skipped)
         .join(samples, "msg_id", "left")
         .withColumns({"nodes": _fitted_nodes(F.expr(window)), "samples": F.slice("samples", 1, SHADOW_ROWS)})
         .selectExpr("*", "msg_id AS turn", "bigint(NULL) AS version")

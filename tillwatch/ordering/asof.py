@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
-from tillwatch.ordering.blocks import constant_array, count_below
+from tillwatch.ordering.blocks import constant_array, with_count_below
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Max
 
@@ -33,8 +33,8 @@ def greatest_so_far(
     if len(known) <= max_inlined:
         starts = constant_array([row.since for row in known], LongType())
         leaders = [entry.asDict() for entry in accumulate((row.entry for row in known), max)]
-        reached = count_below(starts, len(known), F.expr(f"{position} + 1"))
-        return rows.withColumn(name, F.get(constant_array(leaders, log.schema["entry"].dataType), reached - 1))
+        reached = with_count_below(rows, name, f"{position} + 1", starts, len(known))
+        return reached.withColumn(name, F.get(constant_array(leaders, log.schema["entry"].dataType), F.col(name) - 1))
 
     mixed = rows.selectExpr("*", f"{position} AS _position").unionByName(
         log.toDF("_position", "_entry"), allowMissingColumns=True

@@ -28,19 +28,21 @@ def constant_array(values: list, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
-def count_below(ascending: Column, size: int, value: Column) -> Column:
-    """How many elements of a sorted array are below the value, by binary search."""
-    strides = F.lit([1 << bit for bit in reversed(range(max(size, 1).bit_length()))])
-    return F.aggregate(
-        strides,
-        F.lit(0),
-        lambda below, stride: F.when(F.get(ascending, below + stride - 1) < value, below + stride).otherwise(below),
-    )
+def with_count_below(rows: DataFrame, name: str, value: str, ascending: Column, size: int) -> DataFrame:
+    """Add how many elements of a sorted constant array are below the value, by binary search.
+
+    The search is spelled out step by step, as a lambda would not be compiled. The closing ``explode`` keeps the
+    optimizer from substituting the steps into each other when the result is filtered on.
+    """
+    search = rows.withColumns({"_ascending": ascending, "_sought": F.expr(value), name: F.lit(0)})
+    for stride in (1 << bit for bit in reversed(range(size.bit_length()))):
+        search = search.withColumn(name, F.expr(f"{name} + if(get(_ascending, {name} + {stride - 1}) < _sought, {stride}, 0)"))
+    return search.selectExpr(*rows.columns, f"explode(array({name})) AS {name}")
 
 
-def _block_count(spark: SparkSession, n_rows: int) -> int:
+def _block_count(spark: SparkSession, n_rows: int, max_rows: float) -> int:
     """Enough blocks to keep them below the configured size, and to use all cores unless the input is tiny."""
-    block_rows = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    block_rows = min(max_rows, int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_BLOCK_ROWS))
     return min(MAX_BLOCKS, max(1, for_cores, math.ceil(n_rows / block_rows)))
 
@@ -54,7 +56,7 @@ class Blocks:
     cannot promise to two plans over the same rows.
     """
 
-    def __init__(self, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = ()):
+    def __init__(self, rows: DataFrame, order: Sequence[str], keys: Sequence[str] = (), max_rows: float = math.inf):
         self.keys = list(keys)
         self.order = list(order)
         kinds = dict(rows.dtypes)
@@ -64,20 +66,17 @@ class Blocks:
 
         self.n_rows = positions.count()
         self._key_hash = f"xxhash64({', '.join(['0', *self.keys])})"
-        quantiles = self._quantiles(positions.selectExpr("*", f"{self._key_hash} AS _hash"))
+        wanted = _block_count(rows.sparkSession, self.n_rows, max_rows)
+        quantiles = self._quantiles(positions, wanted) if wanted > 1 else []
         self.count = len(quantiles) + 1
         self.cuts = [quantile[:-1] for quantile in quantiles]
         self._cut_hashes = {quantile[-1] for quantile in quantiles}
         self._cuts = constant_array([dict(zip(columns, cut)) for cut in self.cuts], positions.schema)
-        self._position = F.expr(f"struct({', '.join(fields)})")
-        self._index = count_below(self._cuts, len(self.cuts), self._position)
+        self._position = f"struct({', '.join(fields)})"
 
-    def _quantiles(self, positions: DataFrame) -> list[tuple]:
-        wanted = _block_count(positions.sparkSession, self.n_rows)
-        if wanted == 1:
-            return []
+    def _quantiles(self, positions: DataFrame, wanted: int) -> list[tuple]:
         share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_BLOCK * wanted) / self.n_rows)
-        sample = positions.sample(share, seed=0).toArrow()
+        sample = positions.sample(share, seed=0).selectExpr("*", f"{self._key_hash} AS _hash").toArrow()
         sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
         chosen = sample.take([block * len(sample) // wanted for block in range(1, wanted)])
         return list(dict.fromkeys(tuple(row.values()) for row in chosen.to_pylist()))
@@ -89,7 +88,7 @@ class Blocks:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's block number."""
-        return rows.withColumn(BLOCK, self._index)
+        return with_count_below(rows, BLOCK, self._position, self._cuts, len(self.cuts))
 
     def gather(self, placed: DataFrame) -> DataFrame:
         """Give every block a task of its own."""
@@ -104,5 +103,5 @@ class Blocks:
         cut = F.get(self._cuts, F.col(BLOCK))
         matches = cut.isNotNull()
         for name in columns:
-            matches &= cut[name].eqNullSafe(self._position[name])
+            matches &= cut[name].eqNullSafe(F.expr(f"{self._position}.{name}"))
         return matches

@@ -15,6 +15,7 @@ from tillwatch.ordering.blocks import BLOCK, Blocks, constant_array
 from tillwatch.session import freeze
 
 _RANKS_PER_SHELF = 250
+_BLOCK_ROWS = 5_000
 
 
 class RecentRows:
@@ -23,58 +24,64 @@ class RecentRows:
     ``ORDER BY ... LIMIT`` would send the best rows of every file through one task, and answer one request.
     Instead, only the blocks within reach of a request are ranked, once for all requests, and each request
     joins its range of ranks. ``order`` starts with the time and goes on with the columns that break its ties.
+    ``prepare`` computes costly columns: once per row that is needed, however many requests share the row.
     """
 
-    def __init__(self, history: DataFrame, order: Sequence[str], requests: DataFrame, depth: int):
-        time, tie_breaker = order[:2]
-        blocks = Blocks(history, [time, tie_breaker])
-        # A request stands in front of the rows of the microsecond after its own.
-        markers = blocks.place(
-            requests.select(
-                F.struct("*").alias("_request"),
-                F.expr(f"timestamp_micros(unix_micros(as_of) + 1) AS {time}"),
-                F.lit(None).cast(history.schema[tie_breaker].dataType).alias(tie_breaker),
-            )
-        )
-        placed = blocks.place(history).unionByName(markers, allowMissingColumns=True)
-        is_row = F.col("_request").isNull()
-
-        census = placed.groupBy(BLOCK).agg(F.count_if(is_row), F.count_if(~is_row)).collect()
-        sizes = {block: n_rows for block, n_rows, _ in census}
-        starts = [0, *accumulate(sizes.get(block, 0) for block in range(blocks.count))]
-        in_reach = set()
-        for block in (block for block, _, n_requests in census if n_requests):
-            in_reach.update(range(max(bisect_right(starts, starts[block] - depth) - 1, 0), block + 1))
-        if min(in_reach, default=0) > 0:
-            placed = placed.where(F.col(time) >= instant(blocks.cuts[min(in_reach) - 1][0]))
-
-        so_far = Window.partitionBy(BLOCK).orderBy(time, is_row, *order[1:]).rowsBetween(Window.unboundedPreceding, 0)
-        rank = F.get(constant_array(starts, LongType()), F.col(BLOCK)) + F.count_if(is_row).over(so_far)
-        reached = placed.where(f"{BLOCK} IN ({', '.join(map(str, [-1, *in_reach]))})")
-        ranked = freeze(blocks.gather(reached).withColumn("_rank", rank))
-        self._rows = ranked.where(is_row).selectExpr(
-            *history.columns, "_rank", f"_rank div {_RANKS_PER_SHELF} AS _shelf"
-        )
-        self._requests = ranked.where(~is_row).selectExpr("_request.*", "_rank AS _newest")
+    def __init__(
+        self,
+        history: DataFrame,
+        order: Sequence[str],
+        requests: DataFrame,
+        depth: int,
+        prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        ranked = freeze(_ranked_within_reach(history, order, requests, depth))
         self._depth = depth
+        self._requests = ranked.where("_request IS NOT NULL").selectExpr("_request.*", "_rank AS _newest")
+        rows = ranked.where("_request IS NULL").withColumn("_shelf", F.expr(f"_rank div {_RANKS_PER_SHELF}"))
+        self._rows = freeze(prepare(rows.drop("_request").join(self._shelves(depth), "_shelf", "left_semi")))
 
     @property
     def requests(self) -> DataFrame:
         """Every request, with the number of its rows as ``n_samples``."""
         return self._requests.withColumn("n_samples", F.expr(f"least(_newest, {self._depth})")).drop("_newest")
 
-    def rows(self, limit: int, prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Each request beside each of its newest ``limit`` rows, which ``recency`` numbers from 1.
-
-        ``prepare`` adds costly columns: once per row that is needed, however many requests share the row.
-        """
-        oldest = f"greatest(_newest - {min(limit, self._depth) - 1}, 0)"
-        shelves = f"explode(sequence({oldest} div {_RANKS_PER_SHELF}, _newest div {_RANKS_PER_SHELF})) AS _shelf"
-        wishes = self._requests.selectExpr("*", shelves)
+    def rows(self, limit: int | None = None) -> DataFrame:
+        """Each request beside each of its rows, or only its newest ``limit``, which ``recency`` numbers from 1."""
+        limit = min(limit or self._depth, self._depth)
         return (
-            prepare(self._rows.join(wishes, "_shelf", "left_semi"))
-            .join(wishes, "_shelf")
+            self._rows.join(self._shelves(limit), "_shelf")
             .withColumn("recency", F.expr("int(_newest - _rank + 1)"))
-            .where(F.col("recency").between(1, min(limit, self._depth)))
+            .where(F.col("recency").between(1, limit))
             .drop("_shelf", "_rank", "_newest")
         )
+
+    def _shelves(self, limit: int) -> DataFrame:
+        """Each request once for every run of ranks that it needs rows from."""
+        first, last = f"greatest(_newest - {limit - 1}, 0) div {_RANKS_PER_SHELF}", f"_newest div {_RANKS_PER_SHELF}"
+        return self._requests.selectExpr("*", f"explode(sequence({first}, {last})) AS _shelf")
+
+
+def _ranked_within_reach(history: DataFrame, order: Sequence[str], requests: DataFrame, depth: int) -> DataFrame:
+    """The requests, and the rows of the blocks that they need, each with the number of history rows up to it."""
+    time, tie_breaker = order[:2]
+    blocks = Blocks(history, [time, tie_breaker], max_rows=_BLOCK_ROWS)
+    # A request stands in front of the rows of the microsecond after its own.
+    markers = requests.selectExpr("struct(*) AS _request", f"timestamp_micros(unix_micros(as_of) + 1) AS {time}")
+    placed = blocks.place(history.unionByName(markers, allowMissingColumns=True))
+    is_row = F.col("_request").isNull()
+
+    census = placed.groupBy(BLOCK).agg(F.count_if(is_row), F.count_if(~is_row)).collect()
+    sizes = {block: n_rows for block, n_rows, _ in census}
+    starts = [0, *accumulate(sizes.get(block, 0) for block in range(blocks.count))]
+    in_reach = set()
+    for block in (block for block, _, n_requests in census if n_requests):
+        in_reach.update(range(max(bisect_right(starts, starts[block] - depth) - 1, 0), block + 1))
+    reached = placed.where(f"{BLOCK} IN ({', '.join(map(str, [-1, *in_reach]))})")
+    if min(in_reach, default=0) > 0:
+        # Says nothing new, but unlike the block numbers it reaches the scan.
+        reached = reached.where(F.col(time) >= instant(blocks.cuts[min(in_reach) - 1][0]))
+
+    so_far = Window.partitionBy(BLOCK).orderBy(time, is_row, *order[1:]).rowsBetween(Window.unboundedPreceding, 0)
+    rank = F.get(constant_array(starts, LongType()), F.col(BLOCK)) + F.count_if(is_row).over(so_far)
+    return reached.withColumn("_rank", rank).drop(BLOCK)

@@ -33,6 +33,7 @@ def running(
     through: Summaries | None = None,
     after: Summaries | None = None,
     peers: bool = False,
+    returned: str = "true",
 ) -> DataFrame:
     """Add summaries of the key's rows before, up to and including, or after each row.
 
@@ -41,6 +42,8 @@ def running(
 
     The order must be unique within a key, unless ``peers`` is set: then it is a single whole-number column,
     and rows of equal order all get the same result.
+
+    Rows that fail the condition ``returned`` are dropped early, so only ``after`` summaries may count them.
     """
     sides = [(after, "DESC", "1 PRECEDING"), (before, "ASC", "1 PRECEDING"), (through, "ASC", "CURRENT ROW")]
     wanted = [_Wanted(*item, direction, end) for side, direction, end in sides for item in (side or {}).items()]
@@ -51,7 +54,12 @@ def running(
         value = item.summary.of_rows(Frame(layout, item.end, "RANGE" if peers else "ROWS"))
         return f"if({_IS_TIED}, NULL, {value}) AS _local_{item.name}"
 
-    result = blocks.gather(_in_parts(blocks.place(rows), blocks, peers)).selectExpr("*", *map(local, wanted))
+    result = (
+        blocks.gather(_in_parts(blocks.place(rows), blocks, peers))
+        .selectExpr("*", *(local(item) for item in wanted if item.direction == "DESC"))
+        .where(returned)
+        .selectExpr("*", *(local(item) for item in wanted if item.direction == "ASC"))
+    )
     if blocks.count == 1:
         result = result.selectExpr("*", *(f"if(false, _local_{w.name}, NULL) AS _carried_{w.name}" for w in wanted))
     else:

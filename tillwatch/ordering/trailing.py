@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -37,16 +38,29 @@ def trailing(rows: DataFrame, keys: Sequence[str], time: str, seconds: int | str
     two running aggregates within a pane. Nothing is subtracted, so an outlier leaves no trace once it is out.
     ``seconds`` may name one of the keys, for windows of several lengths in one pass.
     """
+    # Guests carry only what is summarised, and a hash by which a crowd of them at one instant can be scattered.
+    row = f"struct({', '.join(rows.columns)})"
+    paned = in_panes(rows, time, seconds).selectExpr(
+        *keys,
+        PANE,
+        OFFSET,
+        IS_OWN,
+        f"if({IS_OWN}, {row}, NULL) AS _row",
+        f"if({IS_OWN}, NULL, hash({row})) AS _hash",
+        *(f"{summary.value} AS _{name}" for name, summary in summaries.items()),
+    )
+    parts = {name: replace(summary, value=f"_{name}") for name, summary in summaries.items()}
     halves = running(
-        in_panes(rows, time, seconds),
+        paned,
         [OFFSET],
         [*keys, PANE],
-        through={f"_new_{name}": summary.only(IS_OWN) for name, summary in summaries.items()},
-        after={f"_old_{name}": summary.only(f"NOT {IS_OWN}") for name, summary in summaries.items()},
+        through={f"_new_{name}": part.only(IS_OWN) for name, part in parts.items()},
+        after={f"_old_{name}": part.only(f"NOT {IS_OWN}") for name, part in parts.items()},
         peers=True,
+        returned=IS_OWN,
     )
     whole = (f"{summary.merged(f'_old_{name}', f'_new_{name}')} AS {name}" for name, summary in summaries.items())
-    return halves.where(IS_OWN).selectExpr(*rows.columns, *whole)
+    return halves.selectExpr("_row.*", *whole)
 
 
 def in_overlapping_chunks(numbered: DataFrame, number: str, overlap: int) -> DataFrame:

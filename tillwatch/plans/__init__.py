@@ -7,10 +7,13 @@ result in plain DuckDB SQL, with no regard for speed; the tests hold the two aga
 
 from __future__ import annotations
 
+import inspect
 import re
+from collections.abc import Callable
+from importlib import import_module
 from importlib.resources import files
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.session import new_workspace
 from tillwatch.sources.layout import Layout
@@ -23,6 +26,17 @@ def fresh_layout(spark: SparkSession, purpose: str) -> Layout:
     return Layout(new_workspace(spark, purpose))
 
 
+def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name."""
+    modules = [import_module(f"{__name__}.{area}.queries") for area in AREAS]
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def plain_sql(query: str) -> str:
     """The DuckDB statement of a query's result, with its ``-- include:`` lines replaced by the shared parts."""
     candidates = (files(__name__) / area / f"{query}.sql" for area in AREAS)

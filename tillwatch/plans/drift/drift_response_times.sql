@@ -1,6 +1,5 @@
 WITH
--- include: phase_changes
-,
+-- include: phase_changes,
 stretches AS (
     SELECT msg_id, phase, ts AS started_at, lead(ts) OVER (ORDER BY event_number) AS ended_at,
         coalesce(ended_at, 'infinity') AS deadline

@@ -1,6 +1,6 @@
 WITH RECURSIVE
--- include: payments
-, resets AS (
+-- include: payments,
+resets AS (
     SELECT user_id, min(us) AS us FROM payments GROUP BY ALL
     UNION ALL
     SELECT user_id, min(p.us) FROM resets r JOIN payments p USING (user_id) WHERE p.us >= r.us + 60000000 GROUP BY ALL

@@ -1,6 +1,6 @@
 WITH
--- include: payments
-, counted AS (
+-- include: payments,
+counted AS (
     SELECT * FROM payments
     QUALIFY event_id IS NULL OR row_number() OVER (PARTITION BY event_id ORDER BY arrived_at, msg_id) = 1
 )

@@ -1,6 +1,6 @@
 WITH
--- include: counter_steps
-, counters AS (
+-- include: counter_steps,
+counters AS (
     SELECT *, if(metric IN ('drift_events_total', 'alerts_fired_total'), 300, 60) AS window_s
     FROM counter_steps
     WHERE ends_with(metric, '_total')

@@ -1,6 +1,6 @@
 WITH
--- include: counter_steps
-, observed AS (
+-- include: counter_steps,
+observed AS (
     SELECT metric AS series, try_cast(label_set[4:] AS DOUBLE) AS b, step,
         first_tick + unnest(range(0, if(metric = 'retraining_duration_seconds_bucket', 600, 60), 15)) AS t
     FROM counter_steps

@@ -1,8 +1,7 @@
--- Every node of "models" that each row of "features" passes through.
+-- For each of the "pairs" of a row of "features" and one of the "models", every node that the row passes.
 nodes AS (SELECT version, unnest(nodes, recursive := true) FROM models),
 paths AS (
-    SELECT f.id, n.*
-    FROM features f JOIN nodes n ON n.node = 1 AND f.feature = 'amount'
+    SELECT p.id, n.* FROM pairs p JOIN nodes n ON n.version = p.version AND n.node = 1
     UNION ALL
     SELECT p.id, n.*
     FROM paths p

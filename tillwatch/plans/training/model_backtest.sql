@@ -1,10 +1,8 @@
 WITH RECURSIVE models AS (SELECT * FROM saved_models),
--- include: event_features
-,
--- include: tree_paths
-,
--- include: model_scores
-,
+-- include: event_features,
+pairs AS (SELECT msg_id AS id, unnest((SELECT list(version) FROM models)) AS version FROM enriched_features),
+-- include: tree_paths,
+-- include: model_scores,
 verdicts AS (
     SELECT version, coalesce(phase, 'unknown') AS phase, anomaly_score > 0.7 AS flagged,
         coalesce(anomaly_label, 0) = 1 AS fraud

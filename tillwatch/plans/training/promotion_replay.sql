@@ -1,16 +1,14 @@
 WITH RECURSIVE models AS (SELECT *, row_number() OVER (ORDER BY version) AS turn FROM saved_models),
--- include: event_features
-,
--- include: tree_paths
-,
--- include: model_scores
-,
 samples AS (
     SELECT m.turn, e.msg_id AS id, coalesce(e.anomaly_label, 0) AS fraud
     FROM models m JOIN enriched_features e ON e.ts <= m.saved_at
     QUALIFY row_number() OVER (PARTITION BY m.turn ORDER BY e.ts DESC, e.msg_id DESC) <= 200
         AND count(*) OVER (PARTITION BY m.turn) >= 500
 ),
+-- include: event_features,
+pairs AS (SELECT DISTINCT id, unnest((SELECT list(version) FROM models)) AS version FROM samples),
+-- include: tree_paths,
+-- include: model_scores,
 results AS (
     SELECT turn, version, (count(*) FILTER ((anomaly_score > 0.7)::INTEGER = fraud))::INTEGER AS n_correct
     FROM samples JOIN scores USING (id)

@@ -1,14 +1,11 @@
 WITH RECURSIVE models AS (SELECT * FROM saved_models),
--- include: history_features
-,
--- include: tree_paths
-,
--- include: model_scores
-,
+-- include: history_features,
+pairs AS (SELECT id, unnest((SELECT list(version) FROM models)) AS version FROM history WHERE id <= 200),
+-- include: tree_paths,
+-- include: model_scores,
 verdicts AS (
     SELECT s.version, (s.anomaly_score > 0.7)::INTEGER = coalesce(h.anomaly_label, 0) AS is_correct
     FROM scores s JOIN history h USING (id)
-    WHERE id <= 200
 )
 SELECT version, count(is_correct) AS n_rows, count(*) FILTER (is_correct) AS n_correct,
     n_correct / nullif(n_rows, 0) AS accuracy,

@@ -1,6 +1,5 @@
 WITH
--- include: history_features
-,
+-- include: history_features,
 samples AS (
     SELECT t.msg_id, f.value
     FROM retraining_triggers t

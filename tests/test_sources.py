@@ -78,7 +78,7 @@ def test_a_topic_takes_each_batch_and_each_message_once(spark, tmp_path, file_fo
     topic.publish(rows, 0)
     assert topic.read().count() == 1
     for _ in range(2):
-        topic.publish_new(rows)
+        topic.publish(rows)
     assert_rows(topic.read().select(*SCHEMA), rows)
 
 

@@ -16,12 +16,15 @@ from tests.test_training import OUTCOME, history, runs_by_hand, triggers_after
 from tillwatch import schemas
 from tillwatch.jobs.history import store_history_days
 from tillwatch.operators.fitting import fit_models
+from tillwatch.operators.users import LABELLED_PAYMENTS
+from tillwatch.operators.velocity import COUNTED_PAYMENTS, COUNTERS
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.tables import alerts_table, drift_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming import alerts, archive, charts, drift, enrich, retrain, score
 from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.traffic import start_labeller, start_phase_announcer, start_velocity_counter
 
 
 @pytest.fixture
@@ -70,10 +73,25 @@ def test_the_enricher(spark, feed, play, at):
 
 
 def test_user_averages_outlast_any_pause(spark, feed, play, at):
-    rows = events({"amount": 10.0}, {"amount": NAN, "t": -500, "arrival": 2}, {"amount": 20.0, "arrival": 9e6})
-    play(schemas.RAW_TRANSACTIONS, rows, [1, 2], lambda: enrich.start_user_averages(spark, feed, at.features))
-    result = Topic(spark, at.features, enrich.USER_AVERAGES, PARQUET).read().select(*list(enrich.USER_AVERAGES)[:5])
-    assert_rows(result, [(1, 1, 0, 150.0, 10 / 150), (2, 1, 1, 10.0, 0.0), (3, 1, 2, 5.0, 4.0)])
+    rows = events({"amount": 10.0}, {"amount": NAN, "t": -500, "arrival": 2}, {"amount": 30.0, "arrival": 9e6})
+    play(schemas.RAW_TRANSACTIONS, rows, [1, 2], lambda: start_labeller(spark, feed, at.features))
+    expected = [(1, 1, 0, 150.0, 10 / 150, "none", 0), (2, 1, 1, 10.0, 0.0, "none", 0), (3, 1, 2, 5.0, 6.0, "amount_spike", 1)]
+    assert_rows(Topic(spark, at.features, LABELLED_PAYMENTS, PARQUET).read(), expected)
+
+
+def test_velocity_counters_go_on_in_the_next_batch_until_they_run_out(spark, feed, play, at):
+    rows = events({"t": 0}, {"t": 0, "user_id": 2}, {"t": 0}, {"t": 59}, {"t": 59.5}, {"t": 60}, {"t": 61})
+    play(schemas.RAW_TRANSACTIONS, rows, [2, 4], lambda: start_velocity_counter(spark, feed, at.features))
+    counted = Topic(spark, at.features, COUNTED_PAYMENTS, PARQUET).read()
+    assert [count for _, count in tuples(counted, "msg_id", "tx_count")] == [1, 1, 2, 3, 4, 1, 2]
+    assert tuples(feed.state(spark).latest().rows(COUNTERS)) == [(1, at_second(60), 2)]
+
+
+def test_the_phase_and_the_numbering_go_on_in_the_next_batch(spark, feed, play, at):
+    rows = events(*({"phase": phase} for phase in ["normal", "drift", None, "drift", "Attack", "attack"]))
+    play(schemas.RAW_TRANSACTIONS, rows, [2, 3], lambda: start_phase_announcer(spark, feed, at.phases_topic))
+    announced = Topic(spark, at.phases_topic, schemas.PHASE_TRANSITIONS).read()
+    assert tuples(announced, "event_number", "previous_phase", "phase") == [(1, "normal", "drift"), (5, "drift", "attack")]
 
 
 def test_the_scorer(spark, feed, play, at):

@@ -20,7 +20,7 @@ from tillwatch.jobs.score import save_deviation_states, score_events
 from tillwatch.jobs.users import update_profiles
 from tillwatch.plans import named_queries
 from tillwatch.session import build_session
-from tillwatch.streaming import alerts, archive, charts, drift, enrich, kafka, retrain, score, system
+from tillwatch.streaming import alerts, archive, charts, drift, enrich, kafka, retrain, score, system, traffic
 from tillwatch.streaming.runner import Feed
 
 
@@ -56,7 +56,9 @@ COMMANDS: dict[str, Callable] = {
     "closed-loop": replay_closed_loop,
     "stream-all": system.run_services,
     "stream-enrich": enrich.start_enricher,
-    "stream-user-averages": enrich.start_user_averages,
+    "stream-label": traffic.start_labeller,
+    "stream-velocity": traffic.start_velocity_counter,
+    "stream-phases": traffic.start_phase_announcer,
     "stream-score": score.start_scorer,
     "stream-score-saved": score.start_saved_model_scorer,
     "stream-merchant-thresholds": score.start_merchant_thresholds,
@@ -68,6 +70,9 @@ COMMANDS: dict[str, Callable] = {
     "stream-archive": archive.start_archiver,
     "stream-anomaly-rates": charts.start_anomaly_rates,
     "stream-heatmap": charts.start_score_heatmap,
+    "stream-histogram": charts.start_score_histogram,
+    "stream-alert-rates": charts.start_alert_rates,
+    "stream-drift-increase": charts.start_drift_increase,
     "stream-gauges": charts.start_gauges,
     "stream-from-kafka": kafka.start_intake,
     "stream-to-kafka": kafka.start_outlet,

@@ -44,12 +44,13 @@ def features_json() -> Column:
 
 def with_stored_features(history: DataFrame) -> DataFrame:
     """Add the ``features`` array from ``features_json``, and ``used_fallback`` where that holds no keys."""
-    stored = ", ".join(f"coalesce({number_sql(f'_stored.{name}', booleans=True)}, 0D)" for name in FEATURES)
+    fields = ", ".join(f"_stored.{name}" for name in FEATURES)
+    stored = f"transform(array({fields}), field -> coalesce({number_sql('field', booleans=True)}, 0D))"
     fallback = ", ".join(_clean_sql(FALLBACK_FEATURES.get(name, "0")) for name in FEATURES)
     return (
         with_json_object(history, "features_json", FEATURES, "_stored")
         .withColumn("used_fallback", F.expr(r"_stored IS NULL OR features_json RLIKE r'^\s*\{\s*\}'"))
-        .withColumn("features", F.expr(f"if(used_fallback, array({fallback}), array({stored}))"))
+        .withColumn("features", F.expr(f"if(used_fallback, array({fallback}), {stored})"))
         .drop("_stored")
     )
 

@@ -34,13 +34,13 @@ def with_json_object(rows: DataFrame, text: str, fields: Iterable[str], name: st
     )
     sealed = f"size(_listed) = 2 AND try_variant_get(get(_listed, 1)._seal, '$', 'bigint') = xxhash64({text})"
     return (
-        rows.select("*", _evaluated_once(listed).alias("_listed"))
+        rows.select("*", evaluated_once(listed).alias("_listed"))
         .withColumn(name, F.expr(f"if({sealed}, get(_listed, 0), NULL)"))
         .drop("_listed")
     )
 
 
-def _evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column) -> Column:
     """Keep the optimizer from copying a costly expression into every filter that uses it."""
     return F.explode(F.array(value))
 
@@ -52,12 +52,13 @@ def is_given_sql(variant: str) -> str:
 
 def number_sql(variant: str, booleans: bool = False) -> str:
     """SQL for a field that is a finite number or a string spelling one, optionally a boolean; else null."""
-    spelled = finite_sql(f"try_cast(string({variant}) AS double)")
-    otherwise = f"int({typed_sql(variant, 'boolean')})" if booleans else "NULL"
-    return f"""CASE schema_of_variant({variant})
-        WHEN 'STRING' THEN if(string({variant}) RLIKE {_NUMBER_PATTERN}, {spelled}, NULL)
-        ELSE coalesce(try_cast(to_json({variant}) AS double), {otherwise})
-    END"""
+    text = typed_sql(variant, "string")
+    readings = [
+        f"try_cast(to_json({variant}) AS double)",
+        f"if({text} RLIKE {_NUMBER_PATTERN}, {finite_sql(f'try_cast({text} AS double)')}, NULL)",
+        f"int({typed_sql(variant, 'boolean')})" if booleans else "NULL",
+    ]
+    return f"coalesce({', '.join(readings)})"
 
 
 def typed_sql(variant: str, kind: str) -> str:
@@ -94,6 +95,6 @@ def decode_messages(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
     time = fields[time_name]
     fields["ts"] = time if time_kind == "timestamp" else f"timestamp_micros(try_cast({time} * {MICROS} AS bigint))"
     parsed = F.from_json(text, ddl(on_wire), {"timeZone": "UTC"})
-    return lines.select("*", _evaluated_once(parsed).alias("_message")).selectExpr(
+    return lines.select("*", evaluated_once(parsed).alias("_message")).selectExpr(
         *lines.columns, *(f"{fields[name]} AS {name}" for name in schema)
     )

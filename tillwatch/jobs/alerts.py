@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.operators import alerting
-from tillwatch.session import freeze
+from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.inputs import read_parquet
 from tillwatch.sources.tables import Table, alerts_table
 from tillwatch.sources.topics import Topic
@@ -26,13 +26,20 @@ class AlertOutputs:
     def write(self, judged: DataFrame, batch: int | None = None) -> None:
         """Store what is not stored yet. An alert's row has its time of firing, its message the payment's time."""
         fired = judged.where("fired")
-        self.table.insert_new(alerting.alert_rows(fired.withColumn("ts", F.col("fired_at"))), ["msg_id"])
-        self.tallies.insert_new(alerting.tallies(judged), ["severity", "msg_id"])
-        messages = alerting.notifications(fired, self.least_severity)
-        if batch is None:
-            self.outbox.publish_new(messages)
-        else:
-            self.outbox.publish(messages, batch)
+        stored = alerting.alert_rows(fired.withColumn("ts", F.col("fired_at")))
+        side_by_side(
+            judged.sparkSession,
+            lambda: self.table.insert_new(stored, ["msg_id"]),
+            lambda: self.outbox.publish(alerting.notifications(fired, self.least_severity), batch),
+            lambda: self.tallies.insert_new(alerting.tallies(judged), ["severity", "msg_id"]),
+        )
+
+
+def judge_and_store(scores: DataFrame, outputs: AlertOutputs) -> DataFrame:
+    """Judge the flagged events by event time, write the outcome and give it."""
+    judged = freeze(alerting.judge_anomalies(scores.select(*alerting.ALERT_INPUTS), "ts"))
+    outputs.write(judged)
+    return judged
 
 
 def route_anomalies(
@@ -44,10 +51,8 @@ def route_anomalies(
     least_severity: str = DEFAULT_NOTIFY_FROM,
 ) -> DataFrame:
     """Grade flagged events, suppress repeats per user and severity, store the alerts and queue notifications."""
-    scores = read_parquet(spark, source, schemas.ANOMALY_SCORES).select(*alerting.ALERT_INPUTS)
-    judged = freeze(alerting.judge_anomalies(scores, "ts"))
-    AlertOutputs(spark, table, outbox, tallies, least_severity).write(judged)
-    return judged.where("fired")
+    scores = read_parquet(spark, source, schemas.ANOMALY_SCORES)
+    return judge_and_store(scores, AlertOutputs(spark, table, outbox, tallies, least_severity)).where("fired")
 
 
 def store_alert_days(spark: SparkSession, source: str, table: str) -> DataFrame:
@@ -72,5 +77,5 @@ def queue_notifications(
 ) -> DataFrame:
     """Write the chat message of every stored alert that is severe enough to the outbox."""
     topic = Topic(spark, outbox, schemas.NOTIFICATIONS)
-    topic.publish_new(alerting.notifications(read_parquet(spark, source, schemas.ALERTS), least_severity))
+    topic.publish(alerting.notifications(read_parquet(spark, source, schemas.ALERTS), least_severity))
     return topic.read().select(*schemas.NOTIFICATIONS)

@@ -5,32 +5,48 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
-from tillwatch.operators.drift import Watcher, cooled_down_triggers
+from tillwatch.operators.drift import Findings, Watcher, cooled_down_triggers
 from tillwatch.operators.traffic import phase_changes
-from tillwatch.session import freeze
+from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.inputs import read_parquet
 from tillwatch.sources.tables import drift_table
 from tillwatch.sources.topics import Topic
 
 
+class DriftOutputs:
+    """Where findings go: the drift table, the topic of reports and the topic of retraining triggers."""
+
+    def __init__(self, spark: SparkSession, table: str, reports: str, triggers: str):
+        self.table = drift_table(spark, table)
+        self.reports = Topic(spark, reports, schemas.DRIFT_EVENTS | schemas.SOURCE_MESSAGE)
+        self.triggers = Topic(spark, triggers, schemas.RETRAINING_TRIGGERS)
+
+    def write(self, findings: Findings, batch: int | None = None) -> None:
+        """Store and publish what is not there yet."""
+        side_by_side(
+            findings.reports.sparkSession,
+            lambda: self.table.insert_new(findings.reports, ["feature", "msg_id"]),
+            lambda: self.reports.publish(findings.reports, batch),
+            lambda: self.triggers.publish(findings.triggers, batch),
+        )
+
+
 def watch_for_drift(spark: SparkSession, source: str, table: str, reports: str, triggers: str) -> DataFrame:
     """Record the drifts in stored scores in a table and a topic, and publish requests for retraining."""
     findings = Watcher().watch(read_parquet(spark, source, schemas.ANOMALY_SCORES), "ts", is_last=True)
-    drift_table(spark, table).insert_new(findings.reports, ["feature", "msg_id"])
-    Topic(spark, reports, schemas.DRIFT_EVENTS | schemas.SOURCE_MESSAGE).publish_new(findings.reports)
-    Topic(spark, triggers, schemas.RETRAINING_TRIGGERS).publish_new(findings.triggers)
+    DriftOutputs(spark, table, reports, triggers).write(findings)
     return findings.reports
 
 
 def request_retraining(spark: SparkSession, source: str, triggers: str) -> DataFrame:
     """Turn recorded drift reports into retraining triggers, at most one in five minutes, and publish them."""
     requests = freeze(cooled_down_triggers(read_parquet(spark, source, schemas.DRIFT_EVENTS)))
-    Topic(spark, triggers, schemas.RETRAINING_TRIGGERS).publish_new(requests)
+    Topic(spark, triggers, schemas.RETRAINING_TRIGGERS).publish(requests)
     return requests
 
 
 def announce_phases(spark: SparkSession, source: str, transitions: str) -> DataFrame:
     """Publish a message for each point at which stored traffic changes its phase."""
     changes = freeze(phase_changes(read_parquet(spark, source, schemas.RAW_TRANSACTIONS)))
-    Topic(spark, transitions, schemas.PHASE_TRANSITIONS).publish_new(changes)
+    Topic(spark, transitions, schemas.PHASE_TRANSITIONS).publish(changes)
     return changes

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.operators.enrichment import as_published, enrich
 from tillwatch.schemas import ENRICHED_FEATURES, RAW_TRANSACTIONS
-from tillwatch.session import freeze
+from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.inputs import read_parquet
 from tillwatch.sources.tables import Table
 
@@ -14,8 +14,12 @@ from tillwatch.sources.tables import Table
 def enrich_or_quarantine(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Store the transactions that name no user, and give the others with their unrounded features."""
     transactions = read_parquet(spark, source, RAW_TRANSACTIONS)
-    Table(spark, quarantine, RAW_TRANSACTIONS).insert_new(transactions.where("user_id IS NULL"), ["msg_id"])
-    return freeze(enrich(transactions))
+    _, enriched = side_by_side(
+        spark,
+        lambda: Table(spark, quarantine, RAW_TRANSACTIONS).insert_new(transactions.where("user_id IS NULL"), ["msg_id"]),
+        lambda: freeze(enrich(transactions)),
+    )
+    return enriched
 
 
 def enrich_traffic(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:

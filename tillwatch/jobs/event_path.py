@@ -2,24 +2,25 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY, MICROS, period_start
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
-from tillwatch.jobs.alerts import AlertOutputs
+from tillwatch.jobs.alerts import AlertOutputs, judge_and_store
 from tillwatch.jobs.enrich import enrich_or_quarantine, enrich_traffic
 from tillwatch.jobs.retrain import promoted_models, record_promotions
 from tillwatch.jobs.score import score_and_save
 from tillwatch.models.ensemble import FIXED_THRESHOLD
-from tillwatch.operators.alerting import ALERT_INPUTS, judge_anomalies
 from tillwatch.operators.drift import Watcher
 from tillwatch.operators.enrichment import as_published
 from tillwatch.operators.history import history_rows
 from tillwatch.operators.online import Scorer
 from tillwatch.operators.training import RUN_OUTCOMES, retrain
 from tillwatch.schemas import ENRICHED_FEATURES, EVENT_ORDER
-from tillwatch.session import freeze
+from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.model_store import ModelStore, newest_model, promotion_log
 from tillwatch.sources.tables import Table, drift_table, history_table
@@ -37,9 +38,12 @@ def alert_on_transactions(
     enriched = enrich_or_quarantine(spark, source, layout.payments_without_user)
     events = as_published(enriched.withColumn("exact_zscore", F.col("amount_zscore")))
     scored = score_and_save(events, layout.models, start_threshold)
-    history_table(spark, layout.history).insert_new(history_rows(scored), ["msg_id"])
-    judged = freeze(judge_anomalies(scored.select(*ALERT_INPUTS), "ts"))
-    AlertOutputs(spark, layout.alerts, layout.outbox, layout.alert_tallies, least_severity).write(judged)
+    alerts = AlertOutputs(spark, layout.alerts, layout.outbox, layout.alert_tallies, least_severity)
+    judged, _ = side_by_side(
+        spark,
+        lambda: judge_and_store(scored, alerts),
+        lambda: history_table(spark, layout.history).insert_new(history_rows(scored), ["msg_id"]),
+    )
     return scored.join(judged.select("msg_id", "severity", "fired"), "msg_id", "left").fillna({"fired": False})
 
 
@@ -63,13 +67,20 @@ def replay_closed_loop(spark: SparkSession, source: str, models: str, root: str,
     scorer, watcher = Scorer().adopt(active) if active else Scorer(), Watcher()
     for start in starts:
         scored, scorer = scorer.score(events.read_between(start, start + poll_seconds * MICROS), EVENT_ORDER)
-        history.insert_new(history_rows(scored), ["msg_id"])
-        found, triggers, watcher = watcher.watch(scored, "ts", is_last=start == starts[-1])
-        reports.insert_new(found, ["feature", "msg_id"])
+        (found, triggers, watcher), _ = side_by_side(
+            spark,
+            partial(watcher.watch, scored, "ts", is_last=start == starts[-1]),
+            partial(history.insert_new, history_rows(scored), ["msg_id"]),
+        )
         runs = freeze(retrain(history.read(), triggers, active or scorer.model()))
-        outcomes.insert_new(runs, ["msg_id"])
-        if promoted := newest_model(promoted_models(runs)):
-            record_promotions(runs, ModelStore(spark, layout.models), promotion_log(spark, layout.promotions))
+        promoted, *_ = side_by_side(
+            spark,
+            partial(newest_model, promoted_models(runs)),
+            partial(reports.insert_new, found, ["feature", "msg_id"]),
+            partial(outcomes.insert_new, runs, ["msg_id"]),
+            partial(record_promotions, runs, ModelStore(spark, layout.models), promotion_log(spark, layout.promotions)),
+        )
+        if promoted:
             active, scorer = promoted, scorer.adopt(promoted)
 
     set_off = (

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import MICROS
+from tillwatch.functions.clock import MICROS, seconds_between
 from tillwatch.operators.enrichment import AMOUNT, WINDOW_SECONDS, with_features
 from tillwatch.ordering.blocks import BLOCK, Blocks
 from tillwatch.ordering.folds import Fold, State, run_blocks
@@ -152,9 +152,11 @@ def _lasting_moments(survivors: DataFrame) -> DataFrame:
 
 def _remaining_entries(marked: DataFrame) -> DataFrame:
     """The entries that no later arrival has expelled, of the users who are not idle by now."""
-    arrivals = marked.selectExpr("user_id", "unix_micros(arrived_at) AS arrival")
-    now = arrivals.agg(F.max("arrival")).scalar()
-    active = arrivals.where(F.col("arrival") > now - IDLE_SECONDS * MICROS)
-    rows = freeze(marked.select(*WINDOW_ENTRIES, "_is_new", "_expels_to").join(active, "user_id", "left_semi"))
-    judged = running(rows, _ORDER, ["user_id"], after={"_expelled_to": Max("_expels_to")})
-    return judged.where("(_expelled_to >= unix_micros(ts)) IS NOT true").select(*WINDOW_ENTRIES)
+    rows = marked.select(*WINDOW_ENTRIES, "_is_new", "_expels_to")
+    idle_for = seconds_between("coalesce(_last_arrival, arrived_at)", "_now")
+    return (
+        running(rows, _ORDER, ["user_id"], after={"_expelled_to": Max("_expels_to"), "_last_arrival": Max("arrived_at")})
+        .withColumn("_now", rows.agg(F.max("arrived_at")).scalar())
+        .where(F.expr("(_expelled_to >= unix_micros(ts)) IS NOT true") & (idle_for < IDLE_SECONDS))
+        .select(*WINDOW_ENTRIES)
+    )

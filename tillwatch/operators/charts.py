@@ -11,6 +11,7 @@ from tillwatch.functions.panels import DURATION_BOUNDS, SCORE_BOUNDS, bucket_qua
 from tillwatch.functions.severity import SEVERITY_NAMES
 from tillwatch.operators.ticks import for_every_tick, tick_of, trailing_sums
 from tillwatch.ordering.asof import greatest_so_far
+from tillwatch.session import freeze
 
 RATE_SECONDS = MINUTE
 INCREASE_SECONDS = 5 * MINUTE
@@ -21,7 +22,7 @@ def throughput(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     """Events produced, events processed and anomalies per second, over a trailing minute."""
     produced = transactions.groupBy(tick_of("ts")).agg(F.count("*").alias("produced"))
     processed = scores.groupBy(tick_of("ts")).agg(F.count("*").alias("processed"), F.count_if("is_anomaly").alias("anomalies"))
-    per_tick = produced.unionByName(processed, allowMissingColumns=True)
+    per_tick = freeze(produced.unionByName(processed, allowMissingColumns=True))
     axis = for_every_tick(scores.sparkSession.range(1).drop("id"), per_tick)
     rates = (f"{name} / {RATE_SECONDS} AS {name}_per_s" for name in ("produced", "processed", "anomalies"))
     return trailing_sums(per_tick, [], RATE_SECONDS, axis).selectExpr("tick", *rates)
@@ -30,13 +31,13 @@ def throughput(transactions: DataFrame, scores: DataFrame) -> DataFrame:
 def drift_increase(reports: DataFrame) -> DataFrame:
     """The drift reports of the last five minutes, for every pair of type and feature that ever occurs."""
     labels = ["drift_type", "feature"]
-    per_tick = reports.fillna("unknown", labels).groupBy(tick_of("ts"), *labels).agg(F.count("*").alias("n_events"))
+    per_tick = freeze(reports.fillna("unknown", labels).groupBy(tick_of("ts"), *labels).agg(F.count("*").alias("n_events")))
     return trailing_sums(per_tick, labels, INCREASE_SECONDS, for_every_tick(per_tick.select(*labels).distinct(), per_tick))
 
 
 def alert_rates(alerts: DataFrame) -> DataFrame:
     """The number and rate of alerts of each severity over the last five minutes."""
-    per_tick = alerts.groupBy(tick_of("ts"), "severity").agg(F.count("*").alias("n_alerts"))
+    per_tick = freeze(alerts.groupBy(tick_of("ts"), "severity").agg(F.count("*").alias("n_alerts")))
     severities = alerts.sparkSession.range(1).select(F.explode(F.lit(list(SEVERITY_NAMES))).alias("severity"))
     sums = trailing_sums(per_tick, ["severity"], INCREASE_SECONDS, for_every_tick(severities, per_tick))
     return sums.withColumn("alerts_per_s", F.col("n_alerts") / INCREASE_SECONDS)
@@ -44,7 +45,7 @@ def alert_rates(alerts: DataFrame) -> DataFrame:
 
 def seconds_since_drift(scores: DataFrame, reports: DataFrame) -> DataFrame:
     """At every tick of the scoring period, the time since the last drift report or else since the start."""
-    period = scores.agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at"))
+    period = freeze(scores.agg(F.min("ts").alias("started_at"), F.max("ts").alias("ended_at")))
     ends = period.selectExpr("explode(array(started_at, ended_at)) AS ts").select(tick_of("ts"))
     latest = reports.groupBy(tick_of("ts")).agg(F.expr("struct(unix_micros(max(ts)) AS time) AS entry"))
     axis = for_every_tick(period.select("started_at"), ends)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import MICROS
-from tillwatch.functions.json_fields import is_given_sql, number_sql, typed_sql, with_json_object
+from tillwatch.functions.json_fields import evaluated_once, is_given_sql, number_sql, typed_sql, with_json_object
 from tillwatch.functions.risk import FIELD_DEFAULTS, or_default
 from tillwatch.schemas import ENVELOPE, RAW_TRANSACTIONS, REJECTED_MESSAGES
 
@@ -29,9 +29,10 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     missing fields are null. Only ``ts`` is filled in: by the arrival time, if it is missing or off the calendar.
     """
     parsed = with_json_object(messages, "payload", [*NUMERIC_FIELDS, *_OTHER_FIELDS], "_json")
-    typed = parsed.selectExpr(
+    numbers = f"transform(array({', '.join(f'_json.{name}' for name in NUMERIC_FIELDS)}), field -> {number_sql('field')})"
+    typed = parsed.withColumn("_numbers", evaluated_once(F.expr(numbers))).selectExpr(
         "*",
-        *(f"{number_sql(f'_json.{name}')} AS {name}" for name in NUMERIC_FIELDS),
+        *(f"_numbers[{index}] AS {name}" for index, name in enumerate(NUMERIC_FIELDS)),
         *(f"{typed_sql(f'_json.{name}', kind)} AS {name}" for name, kind in _OTHER_FIELDS.items()),
     )
     unreadable = " ".join(f"WHEN {name} IS NULL AND {is_given_sql(f'_json.{name}')} THEN '{name}'" for name in NUMERIC_FIELDS)

@@ -94,7 +94,7 @@ def _arrived_earlier(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     sum by arrival lets each half count the other. A pane of n rows costs n log n.
     """
     pane = ["user_id", PANE]
-    affected = in_panes(wanted, "ts", WINDOW_SECONDS).where(IS_OWN)
+    affected = in_panes(wanted, "ts", WINDOW_SECONDS).where(IS_OWN).select(*pane).distinct()
     members = freeze(in_panes(rows, "ts", WINDOW_SECONDS).join(affected, pane, "left_semi").drop("ts"))
     ranked = running(members, [OFFSET, IS_OWN, *ARRIVAL_ORDER], pane, before={"rank": Count()}, after={"rest": Count()})
     halvings = (

@@ -22,7 +22,7 @@ from tillwatch.ordering.folds import STATE, State, as_state, closing_states, fol
 from tillwatch.ordering.periods import with_periods
 from tillwatch.ordering.summaries import Moments
 from tillwatch.schemas import EVENT_ORDER, Schema, ddl
-from tillwatch.session import freeze, ship_package
+from tillwatch.session import freeze, ship_package, side_by_side
 
 MONITORED_FEATURES = ("amount", "amount_zscore", "anomaly_score")
 COOLDOWN_SECONDS = 300
@@ -74,15 +74,16 @@ def _tested_buckets(buckets: DataFrame, is_last: bool) -> DataFrame:
         was_tested = minutes["is_tested"].to_numpy()
         drifts, first = drifting_buckets(*closed, n_tested=was_tested.sum())
         return (
-            minutes.drop_columns("is_tested")
+            minutes.drop_columns(["is_tested", "task"])
             .append_column("is_tested", pa.array(was_tested | (position < n_closed)))
             .append_column("is_drift", pa.array(np.isin(position, drifts)))
             .append_column("is_kept", pa.array(position >= first))
             .cast(to_arrow_schema(schema))
         )
 
-    by_feature = buckets.select(*MINUTE_BUCKETS).repartition(len(MONITORED_FEATURES), "feature")
-    return by_feature.groupBy("feature").applyInArrow(test, schema)
+    task = F.array_position(F.lit(list(MONITORED_FEATURES)), F.col("feature")).cast("int").alias("task")
+    by_feature = buckets.select(*MINUTE_BUCKETS, task).repartitionById(len(MONITORED_FEATURES), "task")
+    return by_feature.groupBy("task").applyInArrow(test, schema)
 
 
 class Findings(NamedTuple):
@@ -109,21 +110,31 @@ class Watcher:
 
         The newest minute may still get rows, so it is tested only if these scores are the last.
         """
+        (shifts, minutes), (error_drifts, errors) = side_by_side(
+            scores.sparkSession,
+            lambda: self._watch_features(scores, clock, is_last),
+            lambda: self._watch_errors(scores, clock),
+        )
+        reports = shifts.unionByName(error_drifts)
+        triggers = freeze(cooled_down_triggers(reports, self.last_trigger))
+        (last_trigger,) = triggers.agg(F.coalesce(F.unix_micros(F.max("ts")), F.lit(self.last_trigger))).first()
+        return Findings(reports, triggers, Watcher(minutes, errors, last_trigger))
+
+    def _watch_features(self, scores: DataFrame, clock: str, is_last: bool) -> tuple[DataFrame, DataFrame]:
         buckets = _minute_buckets(scores, clock)
-        minutes = freeze(_tested_buckets(buckets if self.minutes is None else _joined_buckets(self.minutes, buckets), is_last))
+        if self.minutes is not None:
+            buckets = _joined_buckets(self.minutes, buckets)
+        tested = freeze(_tested_buckets(buckets, is_last))
+        reports = tested.where("is_drift").selectExpr("feature", "last.msg_id", "last.ts", *_DATA_DRIFT)
+        return reports, tested.where("is_kept").select(*MINUTE_BUCKETS)
 
+    def _watch_errors(self, scores: DataFrame, clock: str) -> tuple[DataFrame, State]:
         outcomes = scores.select(F.col(clock).alias("ts"), "msg_id", is_prediction_error().alias("_is_error"))
         verdicts = fold_rows(outcomes, ErrorRateDetector(), EVENT_ORDER, resumed={(): as_state(self.errors)})
-        verdicts = freeze(verdicts.where(f"_verdict = {DRIFT} OR {STATE} IS NOT NULL").hint("rebalance"))
-
-        data = minutes.where("is_drift").selectExpr("feature", "last.msg_id", "last.ts", *_DATA_DRIFT)
-        concept = verdicts.where(f"_verdict = {DRIFT}").selectExpr("'error_rate' AS feature", "msg_id", "ts", *_CONCEPT_DRIFT)
-        reports = data.unionByName(concept)
-        triggers = freeze(cooled_down_triggers(reports, self.last_trigger))
-
-        (last_trigger,) = triggers.agg(F.coalesce(F.unix_micros(F.max("ts")), F.lit(self.last_trigger))).first()
-        errors = closing_states(verdicts, EVENT_ORDER).get((), self.errors)
-        return Findings(reports, triggers, Watcher(minutes.where("is_kept").select(*MINUTE_BUCKETS), errors, last_trigger))
+        is_drift = F.col("_verdict") == DRIFT
+        notable = freeze(verdicts.where(is_drift | F.col(STATE).isNotNull()).hint("rebalance"))
+        reports = notable.where(is_drift).selectExpr("'error_rate' AS feature", "msg_id", "ts", *_CONCEPT_DRIFT)
+        return reports, closing_states(notable, EVENT_ORDER).get((), self.errors)
 
 
 def cooled_down_triggers(reports: DataFrame, last_trigger: int | None = None) -> DataFrame:

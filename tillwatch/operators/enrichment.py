@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY, HOUR, MINUTE
 from tillwatch.functions.numbers import finite_sql
-from tillwatch.functions.risk import (
-    BURST_PAYMENTS_PER_HOUR,
-    FEATURE_DECIMALS,
-    USUAL_PAYMENTS_PER_HOUR,
-    or_default,
-    risk_features,
-)
-from tillwatch.ordering.periods import with_periods
-from tillwatch.ordering.summaries import Count, Moments, sample_std
+from tillwatch.functions.risk import FEATURE_DECIMALS, risk_features
+from tillwatch.ordering.summaries import Moments, sample_std
 from tillwatch.ordering.trailing import trailing
-from tillwatch.schemas import DERIVED_FEATURES, EVENT_ORDER
+from tillwatch.schemas import DERIVED_FEATURES
 
 WINDOW_SECONDS = MINUTE
 LONG_WINDOWS = {"1h": HOUR, "24h": DAY}
@@ -74,26 +67,3 @@ def long_window_zscores(transactions: DataFrame, windows: Mapping[str, int] = LO
             for figure in ("n", "mean", "std", "zscore")
         )
     )
-
-
-def hourly_velocity(transactions: DataFrame) -> DataFrame:
-    """The user's number of payments in the trailing hour, beside the number that the sender claims."""
-    rows = of_known_users(transactions).select(
-        "msg_id", "user_id", "ts", or_default("transactions_last_hour").alias("claimed")
-    )
-    return trailing(rows, ["user_id"], "ts", HOUR, {"n_last_hour": Count()}).selectExpr(
-        "msg_id",
-        "user_id",
-        "n_last_hour",
-        f"n_last_hour / {USUAL_PAYMENTS_PER_HOUR} AS velocity_ratio",
-        f"n_last_hour > {BURST_PAYMENTS_PER_HOUR} AS is_burst",
-        "claimed",
-    )
-
-
-def lazily_reset_velocity(transactions: DataFrame, seconds: int = WINDOW_SECONDS) -> DataFrame:
-    """A counter per user that starts again at the first payment ``seconds`` or more after its last reset."""
-    rows = of_known_users(transactions).select("msg_id", "user_id", "ts")
-    return with_periods(rows, EVENT_ORDER, ["user_id"], F.lit(seconds)).selectExpr(
-        "msg_id", "user_id", "period_start AS reset_at", "period_position AS tx_count"
-    )

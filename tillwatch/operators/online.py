@@ -29,7 +29,7 @@ from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Count, Moments, sample_std
 from tillwatch.ordering.trailing import CHUNK, IS_OWN, in_overlapping_chunks
 from tillwatch.schemas import EVENT_ORDER
-from tillwatch.session import freeze, ship_package
+from tillwatch.session import freeze, ship_package, side_by_side
 
 SCORE_DECIMALS = 6
 SAVE_EVERY_ROWS = 1_000
@@ -137,10 +137,14 @@ class Scorer:
     def score(self, events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Scorer]:
         """Score, flag and learn the events. Gives them with their scores, and the scorer that comes after them."""
         scored = freeze(self._with_scores(events, order, []))
-        flagged = freeze(steer(scored.drop("features", "_number", "_prior"), order, resumed={(): as_state(self.threshold)}))
-        threshold = closing_states(flagged, order).get((), self.threshold)
+        resumed = {(): as_state(self.threshold)}
+        flagged, learned = side_by_side(
+            events.sparkSession,
+            lambda: freeze(steer(scored.drop("features", "_number", "_prior"), order, resumed=resumed)),
+            lambda: self._after_learning(scored, order[0]),
+        )
         result = flagged.drop(STATE).withColumn("model_version", F.lit(self.version).cast("bigint"))
-        return result, replace(self._after_learning(scored, order[0]), threshold=threshold)
+        return result, replace(learned, threshold=closing_states(flagged, order).get((), self.threshold))
 
     def _loaded_forest(self) -> Forest | None:
         return Forest.from_nodes(pa.array(self.nodes, NODE_TYPE)) if self.nodes else None

@@ -11,6 +11,7 @@ from tillwatch.operators.charts import INCREASE_SECONDS, RATE_SECONDS, RETRAININ
 from tillwatch.operators.ticks import tick_of, trailing_sums
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Max
+from tillwatch.session import freeze
 
 SERIES = ("instance_name", "metric", "label_set")
 
@@ -30,8 +31,8 @@ _BOUND_LABEL = r"\Ale=(\+Inf|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?
 
 def _increases(samples: DataFrame) -> DataFrame:
     """How much each counter rose in each tick's window, over all instances. A counter that fell has restarted from 0."""
-    readings = samples.where(is_finite("reading")).select(*SERIES, "ts", "reading")
-    steps = running(readings, ["ts"], SERIES, before={"previous": Max("struct(ts, reading)")}).where("previous.ts < ts")
+    readings = freeze(samples.where(is_finite("reading")).select(*SERIES, "ts", "reading").distinct())
+    steps = running(readings, ["ts"], SERIES, before={"previous": Max("struct(ts, reading)")}).dropna(subset="previous")
     per_tick = steps.groupBy(tick_of("ts"), "metric", "label_set").agg(
         F.expr("sum(if(reading < previous.reading, reading, reading - previous.reading)) AS increase"),
         F.expr("count_if(reading < previous.reading) AS n_restarts"),

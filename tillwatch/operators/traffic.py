@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -33,15 +35,26 @@ def schedule_phases(transactions: DataFrame, cycle: Cycle = FULL_CYCLE, short_cy
     )
 
 
-def phase_changes(transactions: DataFrame) -> DataFrame:
-    """The transactions at which the phase changes. Traffic starts as normal, and unknown phases are passed over."""
-    coded = transactions.select(*EVENT_ORDER, phase_code().alias("code"))
-    before = {"event_number": Count(), "last": Max("struct(ts, msg_id, code)").only("code IS NOT NULL")}
-    previous, names = F.expr("coalesce(last.code, 0)"), F.lit(list(PHASES))
+def phase_changes(
+    transactions: DataFrame,
+    order: Sequence[str] = EVENT_ORDER,
+    n_before: int = 0,
+    phase_before: str = PHASES[0],
+) -> DataFrame:
+    """The transactions at which the phase changes, numbered on from those before. Unknown phases are passed over."""
+    coded = transactions.select(*dict.fromkeys([*order, *EVENT_ORDER]), phase_code().alias("code"))
+    before = {"number": Count(), "last": Max(f"struct({', '.join(order)}, code)").only("code IS NOT NULL")}
+    names = F.lit(list(PHASES))
     return (
-        running(coded, EVENT_ORDER, before=before)
-        .where(F.col("code") != previous)
-        .withColumns({"previous_phase": F.get(names, previous), "phase": F.get(names, "code")})
+        running(coded, order, before=before)
+        .withColumns(
+            {
+                "event_number": F.col("number") + n_before,
+                "previous_phase": F.coalesce(F.get(names, "last.code"), F.lit(phase_before)),
+                "phase": F.get(names, "code"),
+            }
+        )
+        .where("phase != previous_phase")
         .select(*PHASE_TRANSITIONS)
     )
 

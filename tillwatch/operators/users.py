@@ -12,7 +12,6 @@ from tillwatch.operators.enrichment import AMOUNT, of_known_users
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Count, Sum
 from tillwatch.schemas import EVENT_ORDER, Schema
-from tillwatch.sources.inputs import no_rows
 
 # The average assumed for a user's first payment.
 NEW_USER_AVERAGE = 150.0
@@ -20,6 +19,16 @@ NEW_USER_AVERAGE = 150.0
 # The chance that a payment during an attack is fraud although no rule says so.
 ATTACK_FRAUD_PERCENT = 15
 
+LABELLED_PAYMENTS: Schema = {
+    "msg_id": "bigint",
+    "user_id": "bigint",
+    "n_before": "bigint",
+    "user_avg": "double",
+    "amount_vs_user_avg": "double",
+    "label_rule": "string",
+    "rule_label": "int",
+}
+
 USER_TOTALS: Schema = {"user_id": "bigint", "n_payments": "bigint", "total_amount": "double"}
 
 USER_PROFILES = USER_TOTALS | {
@@ -35,14 +44,16 @@ def with_user_average(payments: DataFrame, order: Sequence[str], totals: DataFra
 
     ``totals`` sums up the payments that came before all of these.
     """
-    earlier = no_rows(payments.sparkSession, USER_TOTALS) if totals is None else totals
-    summed = running(payments, order, ["user_id"], before={"_n": Count(), "_total": Sum(AMOUNT)})
-    average = f"coalesce(try_divide(_total + coalesce(total_amount, 0), n_before), {NEW_USER_AVERAGE}D)"
+    rows = payments.selectExpr("*", "1L AS n_payments", f"{AMOUNT} AS total_amount")
+    if totals is not None:
+        # Having no time, a user's total sorts first. A join would bring all of a busy user's rows together.
+        rows = rows.unionByName(totals, allowMissingColumns=True)
     return (
-        summed.join(earlier, "user_id", "left")
-        .withColumn("n_before", F.expr("_n + coalesce(n_payments, 0)"))
-        .selectExpr(*payments.columns, "n_before", f"{average} AS user_avg")
+        running(rows, order, ["user_id"], before={"n_before": Sum("n_payments"), "_total": Sum("total_amount")})
+        .where("msg_id IS NOT NULL")
+        .withColumn("user_avg", F.coalesce(F.try_divide("_total", "n_before"), F.lit(NEW_USER_AVERAGE)))
         .withColumn("amount_vs_user_avg", F.expr(f"if(user_avg > 0, {AMOUNT} / user_avg, 1D)"))
+        .drop("n_payments", "total_amount", "_total")
     )
 
 
@@ -53,18 +64,16 @@ def add_to_totals(totals: DataFrame, payments: DataFrame) -> DataFrame:
     return totals.unionByName(added).groupBy("user_id").agg(*sums)
 
 
-def label_by_rules(transactions: DataFrame) -> DataFrame:
-    """Label payments by the fraud rules. The chance label during attacks is a hash, so that reruns agree."""
-    rows = with_user_average(of_known_users(transactions), EVENT_ORDER)
+def with_rule_labels(averaged: DataFrame) -> DataFrame:
+    """Add ``label_rule`` and ``rule_label``. The chance label during attacks is a hash, so that reruns agree."""
     by_chance = f"phase <=> 'attack' AND pmod(xxhash64(msg_id), 100) < {ATTACK_FRAUD_PERCENT}"
-    return rows.withColumn("label_rule", label_rule(F.expr(AMOUNT), F.col("user_avg"))).selectExpr(
-        "msg_id",
-        "user_id",
-        "user_avg",
-        "amount_vs_user_avg",
-        "label_rule",
-        f"int(label_rule != 'none' OR {by_chance}) AS rule_label",
-    )
+    ruled = averaged.withColumn("label_rule", label_rule(F.expr(AMOUNT), F.col("user_avg")))
+    return ruled.withColumn("rule_label", F.expr(f"int(label_rule != 'none' OR {by_chance})"))
+
+
+def label_by_rules(transactions: DataFrame) -> DataFrame:
+    """Label the payments that name a user by the fraud rules, going through them by event time."""
+    return with_rule_labels(with_user_average(of_known_users(transactions), EVENT_ORDER))
 
 
 def add_to_profiles(profiles: DataFrame, payments: DataFrame) -> DataFrame:

@@ -82,6 +82,13 @@ def _ranked_within_reach(history: DataFrame, order: Sequence[str], requests: Dat
         # Says nothing new, but unlike the block numbers it reaches the scan.
         reached = reached.where(F.col(time) >= instant(blocks.cuts[min(in_reach) - 1][0]))
 
+    # Copies of a row are ranked as one, and no request can reach more than ``depth`` of them.
     so_far = Window.partitionBy(BLOCK).orderBy(time, is_row, *order[1:]).rowsBetween(Window.unboundedPreceding, 0)
-    rank = F.get(constant_array(starts, LongType()), F.col(BLOCK)) + F.count_if(is_row).over(so_far)
-    return reached.withColumn("_rank", rank).drop(BLOCK)
+    rank = F.get(constant_array(starts, LongType()), F.col(BLOCK)) + F.sum("_copies").over(so_far)
+    return (
+        reached.groupBy(*reached.columns)
+        .agg(F.count_if(is_row).alias("_copies"))
+        .withColumn("_rank", rank)
+        .withColumn("_rank", F.expr(f"explode(sequence(_rank - greatest(least(_copies, {depth}) - 1, 0), _rank))"))
+        .drop(BLOCK, "_copies")
+    )

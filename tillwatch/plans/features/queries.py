@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.features import feature_columns
 from tillwatch.jobs.enrich import enrich_traffic
 from tillwatch.jobs.ingest import ingest_messages, quarantine_messages
-from tillwatch.operators import delivery, enrichment, users
+from tillwatch.operators import delivery, enrichment, users, velocity
 from tillwatch.plans import fresh_layout
 from tillwatch.schemas import DERIVED_FEATURES, RAW_TRANSACTIONS, REJECTED_MESSAGES
 from tillwatch.sources.inputs import input_path, read_input
@@ -43,17 +43,18 @@ def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def label_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each payment's label by the fraud rules, which measure its amount against the user's average before it."""
-    return users.label_by_rules(read_input(spark, data_dir, "raw_transactions"))
+    labelled = users.label_by_rules(read_input(spark, data_dir, "raw_transactions"))
+    return labelled.select(*users.LABELLED_PAYMENTS).drop("n_before")
 
 
 def user_velocity_last_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """The user's measured number of payments in the trailing hour, beside the one that the sender claims."""
-    return enrichment.hourly_velocity(read_input(spark, data_dir, "raw_transactions"))
+    return velocity.hourly_velocity(read_input(spark, data_dir, "raw_transactions"))
 
 
 def user_velocity_lazy_reset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-user counter that starts again at the first payment a minute or more after its last reset."""
-    return enrichment.lazily_reset_velocity(read_input(spark, data_dir, "raw_transactions"))
+    return velocity.lazily_reset_velocity(read_input(spark, data_dir, "raw_transactions"))
 
 
 def user_long_window_zscores(spark: SparkSession, data_dir: str) -> DataFrame:

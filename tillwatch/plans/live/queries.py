@@ -6,21 +6,24 @@ started again for the second, so every result has been through a restart.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM, is_at_least
 from tillwatch.jobs.history import store_history_days
 from tillwatch.operators.training import RUN_OUTCOMES
+from tillwatch.operators.users import LABELLED_PAYMENTS
+from tillwatch.operators.velocity import COUNTED_PAYMENTS
 from tillwatch.plans import fresh_layout
-from tillwatch.schemas import INPUT_TABLES, SCORED_EVENTS
+from tillwatch.schemas import INPUT_TABLES, PHASE_TRANSITIONS, SCORED_EVENTS, Schema
 from tillwatch.sources.inputs import input_path, read_input
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.model_store import ModelStore
 from tillwatch.sources.tables import Table, alerts_table, drift_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
-from tillwatch.streaming import alerts, archive, charts, drift, enrich, retrain, score, system
+from tillwatch.streaming import alerts, archive, charts, drift, enrich, retrain, score, system, traffic
 from tillwatch.streaming.replay import ARRIVAL_CLOCK, replay
 from tillwatch.streaming.runner import Feed
 
@@ -50,12 +53,33 @@ def enrich_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return Topic(spark, at.features, enrich.EXACT_FEATURES, PARQUET).read().drop("is_high_risk_merchant", "is_odd_hour")
 
 
+def label_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every arriving payment's label by the fraud rules, with the user's running average that they rest on."""
+    at = fresh_layout(spark, "labeller")
+    for feed in _replayed(spark, data_dir, "raw_transactions", at):
+        traffic.start_labeller(spark, feed, at.features).awaitTermination()
+    return Topic(spark, at.features, LABELLED_PAYMENTS, PARQUET).read()
+
+
 def user_average_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every arriving amount against its user's running average."""
-    at = fresh_layout(spark, "averages")
+    return label_transactions_stream(spark, data_dir).drop("label_rule", "rule_label")
+
+
+def user_velocity_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lazily reset per-user counter as a live service keeps it, by the arrival clock."""
+    at = fresh_layout(spark, "velocity")
     for feed in _replayed(spark, data_dir, "raw_transactions", at):
-        enrich.start_user_averages(spark, feed, at.features).awaitTermination()
-    return Topic(spark, at.features, enrich.USER_AVERAGES, PARQUET).read()
+        traffic.start_velocity_counter(spark, feed, at.features).awaitTermination()
+    return Topic(spark, at.features, COUNTED_PAYMENTS, PARQUET).read()
+
+
+def phase_transitions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The changes of phase in the order of arrival, where a late payment can flip the phase back for a moment."""
+    at = fresh_layout(spark, "phases")
+    for feed in _replayed(spark, data_dir, "raw_transactions", at):
+        traffic.start_phase_announcer(spark, feed, at.phases_topic).awaitTermination()
+    return Topic(spark, at.phases_topic, PHASE_TRANSITIONS).read().select(*PHASE_TRANSITIONS)
 
 
 def score_transactions_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -142,28 +166,42 @@ def archive_scored_events_stream(spark: SparkSession, data_dir: str) -> DataFram
     return added.select(*dict.fromkeys(["event_id", "ts", "event_date", *SCORED_EVENTS]))
 
 
+def _chart(spark: SparkSession, data_dir: str, source: str, start: Callable, schema: Schema) -> DataFrame:
+    """The table that a chart service keeps from a source, which is replayed by arrival or else by its own time."""
+    at = fresh_layout(spark, "chart")
+    table = f"{at.root}/tables/chart"
+    position = ARRIVAL_CLOCK if "arrived_at" in INPUT_TABLES[source] else "unix_micros(ts)"
+    for feed in _replayed(spark, data_dir, source, at, position):
+        start(spark, feed, table).awaitTermination()
+    return Table(spark, table, schema).read().select(*schema)
+
+
 def anomaly_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live anomaly-rate chart by event time, without the rows that came too late."""
-    at = fresh_layout(spark, "rates")
-    table = f"{at.root}/tables/anomaly_rates"
-    for feed in _replayed(spark, data_dir, "anomaly_scores", at):
-        charts.start_anomaly_rates(spark, feed, table, f"{at.root}/quarantine/too_late").awaitTermination()
-    return Table(spark, table, charts.ANOMALY_RATES).read().select(*charts.ANOMALY_RATES)
+    start = partial(charts.start_anomaly_rates, too_late=fresh_layout(spark, "too-late").root)
+    return _chart(spark, data_dir, "anomaly_scores", start, charts.ANOMALY_RATES)
 
 
 def score_heatmap_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live score heatmap: the rate of arriving scores under each bound, over a trailing minute."""
-    at = fresh_layout(spark, "heatmap")
-    table = f"{at.root}/tables/score_heatmap"
-    for feed in _replayed(spark, data_dir, "anomaly_scores", at):
-        charts.start_score_heatmap(spark, feed, table).awaitTermination()
-    return Table(spark, table, charts.HEATMAP_CELLS).read().select(*charts.HEATMAP_CELLS)
+    return _chart(spark, data_dir, "anomaly_scores", charts.start_score_heatmap, charts.HEATMAP_CELLS)
+
+
+def score_histogram_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lifetime histogram of each model version's scores, kept up to date as they arrive."""
+    return _chart(spark, data_dir, "anomaly_scores", charts.start_score_histogram, charts.SCORE_BUCKETS)
+
+
+def alert_rates_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chart of alerts per severity over the last five minutes."""
+    return _chart(spark, data_dir, "alerts", charts.start_alert_rates, charts.ALERT_RATES)
+
+
+def drift_increase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chart of drift reports per type and feature over the last five minutes."""
+    return _chart(spark, data_dir, "drift_events", charts.start_drift_increase, charts.DRIFT_INCREASE)
 
 
 def latest_gauges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every gauge, such as threshold, model version and phase, for each instance."""
-    at = fresh_layout(spark, "gauges")
-    table = f"{at.root}/tables/gauges"
-    for feed in _replayed(spark, data_dir, "metric_samples", at, "unix_micros(ts)"):
-        charts.start_gauges(spark, feed, table).awaitTermination()
-    return Table(spark, table, charts.GAUGES).read().select(*charts.GAUGES)
+    return _chart(spark, data_dir, "metric_samples", charts.start_gauges, charts.GAUGES)

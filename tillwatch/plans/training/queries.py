@@ -9,7 +9,7 @@ from tillwatch.models.forest import FEATURES
 from tillwatch.operators import evaluation, fitting, training
 from tillwatch.plans import fresh_layout
 from tillwatch.sources.inputs import input_path, read_input, spread
-from tillwatch.sources.model_store import ModelStore
+from tillwatch.sources.model_store import ModelStore, newest_model
 
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,6 +27,13 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrain_with_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each trigger would have led to if challengers had not learned the rows of their own shadow test."""
+    history, triggers = (read_input(spark, data_dir, table) for table in ("scored_events", "retraining_triggers"))
+    active = newest_model(read_input(spark, data_dir, "saved_models"))
+    return training.retrain(history, triggers, active, holdout=True).select(*training.RUN_OUTCOMES)
+
+
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """The retraining input: the newest 50,000 scored events as clean vectors, with the shadow test's rows marked."""
     return training.newest_samples(read_input(spark, data_dir, "scored_events")).selectExpr(

@@ -10,8 +10,11 @@ import threading
 import uuid
 import weakref
 import zipfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.sources.files import Location
@@ -65,6 +68,13 @@ def freeze(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once and give their results, so that small ones do not leave cores idle."""
+    with ThreadPoolExecutor(len(actions)) as threads:
+        results = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [result.result() for result in results]
+
+
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python tasks, whether or not it is installed on the executors."""
     with _setup_lock:

@@ -41,18 +41,17 @@ class Topic:
         """Whether the batch has been published."""
         return self._folder(batch).exists()
 
-    def publish(self, rows: DataFrame, batch: int | str) -> None:
-        """Publish the rows as the named batch, unless an earlier attempt already has."""
-        self._folder(batch).create_once(lambda draft: self._write(rows, draft))
-
-    def publish_new(self, rows: DataFrame) -> None:
-        """Publish the rows for which the topic has no equal message yet."""
-        if self.location.names():
-            published = self.read().select(encode_message(self.schema).alias("_published"))
+    def publish(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Publish the rows as the numbered batch, unless an earlier attempt already has.
+
+        Without a number, only those rows are published for which the topic has no equal message yet.
+        """
+        if batch is None and self.location.names():
+            published = self.read().select(encode_message(self.schema).alias("_published")).distinct()
             rows = rows.join(published, encode_message(self.schema) == published["_published"], "left_anti")
             if rows.isEmpty():
                 return
-        self.publish(rows, uuid.uuid4().hex)
+        self._folder(uuid.uuid4().hex if batch is None else batch).create_once(lambda draft: self._write(rows, draft))
 
     def _folder(self, batch: int | str) -> Location:
         return self.location / f"batch-{batch:0>10}"

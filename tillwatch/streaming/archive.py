@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.history import history_rows, unseen_events
 from tillwatch.schemas import ANOMALY_SCORES
+from tillwatch.session import side_by_side
 from tillwatch.sources.tables import Table, history_table
 from tillwatch.streaming.runner import Feed
 
@@ -19,7 +20,10 @@ def start_archiver(spark: SparkSession, feed: Feed, history: str, quarantine: st
     table, without_id = history_table(spark, history), Table(spark, quarantine, ANOMALY_SCORES)
 
     def handle(scores: DataFrame, batch: int) -> None:
-        without_id.insert_new(scores.where("event_id IS NULL"), ["msg_id"])
-        table.append(history_rows(unseen_events(scores.where("event_id IS NOT NULL"), table.read())))
+        side_by_side(
+            spark,
+            lambda: without_id.insert_new(scores.where("event_id IS NULL"), ["msg_id"]),
+            lambda: table.append(history_rows(unseen_events(scores.where("event_id IS NOT NULL"), table.read()))),
+        )
 
     return feed.start(feed.stream(spark, ANOMALY_SCORES), handle)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,10 +11,11 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.clock import seconds_between
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.panels import SCORE_BOUNDS, cumulative_counts
-from tillwatch.operators.charts import RATE_SECONDS, per_score_bound
+from tillwatch.functions.severity import SEVERITY_NAMES
+from tillwatch.operators.charts import INCREASE_SECONDS, RATE_SECONDS, per_score_bound, score_distribution
 from tillwatch.operators.scrapes import SERIES, latest_gauges
 from tillwatch.operators.ticks import TICK_SECONDS, tick_of, trailing_sums
-from tillwatch.schemas import ANOMALY_SCORES, METRIC_SAMPLES, Schema
+from tillwatch.schemas import ALERTS, ANOMALY_SCORES, DRIFT_EVENTS, METRIC_SAMPLES, Schema
 from tillwatch.session import freeze
 from tillwatch.sources.tables import Table
 from tillwatch.sources.topics import PARQUET, Topic
@@ -23,6 +26,9 @@ MAX_DELAY_SECONDS = 600
 _WINDOW_COUNTS: Schema = {"tick": "timestamp", "n_events": "bigint", "n_anomalies": "bigint"}
 ANOMALY_RATES = _WINDOW_COUNTS | {"anomalies_per_s": "double"}
 HEATMAP_CELLS: Schema = {"tick": "timestamp", "le": "string", "n_cumulative": "bigint", "rate_per_s": "double"}
+SCORE_BUCKETS: Schema = {"model_version": "bigint", "le": "string", "n_cumulative": "bigint", "n_bucket": "bigint"}
+ALERT_RATES: Schema = {"tick": "timestamp", "severity": "string", "n_alerts": "bigint", "alerts_per_s": "double"}
+DRIFT_INCREASE: Schema = {"tick": "timestamp", "drift_type": "string", "feature": "string", "n_events": "bigint"}
 GAUGES = dict.fromkeys(SERIES, "string") | {"reading": "double", "read_at": "timestamp", "is_stale": "boolean"}
 
 _GAUGE_BUCKETS = 4
@@ -60,26 +66,58 @@ def start_anomaly_rates(
     return feed.start(feed.stream(spark, ANOMALY_SCORES), handle)
 
 
+def _per_tick(rows: DataFrame, time: str, seconds: int, labels: Sequence[str], aggregate: Column) -> DataFrame:
+    """A streaming aggregate over each tick's window. Windows are forgotten once the stream has passed them.
+
+    Spark's windows hold their start and not their end; moving each row back a microsecond turns that around.
+    """
+    return (
+        rows.withColumn("moved_back", F.expr(f"timestamp_micros(unix_micros({time}) - 1)"))
+        .withWatermark("moved_back", f"{MAX_DELAY_SECONDS} seconds")
+        .groupBy(F.window("moved_back", f"{seconds} seconds", f"{TICK_SECONDS} seconds"), *labels)
+        .agg(aggregate)
+        .withColumn("tick", F.col("window.end"))
+        .drop("window")
+    )
+
+
+def _keep_current(feed: Feed, changes: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
+    return feed.start(changes, lambda rows, batch: table.upsert(rows, key), mode="update")
+
+
 def start_score_heatmap(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep, per tick and bound, the rate of the scores at or below it that arrived in the minute before."""
-    cells = Table(spark, table, HEATMAP_CELLS, time="tick")
-    # Spark's windows hold their start and not their end; moving each row back a microsecond turns that around.
-    histograms = (
-        feed.stream(spark, ANOMALY_SCORES)
-        .where(is_finite("anomaly_score"))
-        .selectExpr("timestamp_micros(unix_micros(arrived_at) - 1) AS moved_back", "anomaly_score")
-        .withWatermark("moved_back", f"{TICK_SECONDS} seconds")
-        .groupBy(F.window("moved_back", f"{RATE_SECONDS} seconds", f"{TICK_SECONDS} seconds"))
-        .agg(cumulative_counts("anomaly_score", SCORE_BOUNDS).alias("counts"))
-        .selectExpr("window.end AS tick", "counts")
-    )
-    changed = per_score_bound(histograms).withColumn("rate_per_s", F.col("n_cumulative") / RATE_SECONDS)
-    return feed.start(changed, lambda rows, batch: cells.upsert(rows, ["tick", "le"]), mode="update")
+    scores = feed.stream(spark, ANOMALY_SCORES).where(is_finite("anomaly_score"))
+    counts = cumulative_counts("anomaly_score", SCORE_BOUNDS).alias("counts")
+    cells = per_score_bound(_per_tick(scores, "arrived_at", RATE_SECONDS, [], counts))
+    rates = cells.withColumn("rate_per_s", F.col("n_cumulative") / RATE_SECONDS)
+    return _keep_current(feed, rates, Table(spark, table, HEATMAP_CELLS, time="tick"), ["tick", "le"])
+
+
+def start_score_histogram(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
+    """Keep the histogram of all scores so far, for each model version."""
+    buckets = Table(spark, table, SCORE_BUCKETS, partition="model_version")
+    return _keep_current(feed, score_distribution(feed.stream(spark, ANOMALY_SCORES)), buckets, ["model_version", "le"])
+
+
+def start_alert_rates(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
+    """Keep the number and rate of alerts per severity over the five minutes before each tick that has any."""
+    graded = feed.stream(spark, ALERTS).where(F.col("severity").isin(*SEVERITY_NAMES))
+    counts = _per_tick(graded, "ts", INCREASE_SECONDS, ["severity"], F.count("*").alias("n_alerts"))
+    rates = counts.withColumn("alerts_per_s", F.col("n_alerts") / INCREASE_SECONDS)
+    return _keep_current(feed, rates, Table(spark, table, ALERT_RATES, time="tick"), ["tick", "severity"])
+
+
+def start_drift_increase(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
+    """Keep the number of drift reports per type and feature over the five minutes before each tick that has any."""
+    labels = ["drift_type", "feature"]
+    reports = feed.stream(spark, DRIFT_EVENTS).fillna("unknown", labels)
+    counts = _per_tick(reports, "ts", INCREASE_SECONDS, labels, F.count("*").alias("n_events"))
+    return _keep_current(feed, counts, Table(spark, table, DRIFT_INCREASE, time="tick"), ["tick", *labels])
 
 
 def start_gauges(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep a row per gauge and instance with its latest reading, in whatever order the readings come."""
-    gauges = Table(spark, table, GAUGES | {"bucket": "int"}, partition="bucket")
     bucket = F.pmod(F.hash(*SERIES), F.lit(_GAUGE_BUCKETS))
-    changed = latest_gauges(feed.stream(spark, METRIC_SAMPLES)).withColumn("bucket", bucket)
-    return feed.start(changed, lambda rows, batch: gauges.upsert(rows, SERIES), mode="update")
+    gauges = latest_gauges(feed.stream(spark, METRIC_SAMPLES)).withColumn("bucket", bucket)
+    return _keep_current(feed, gauges, Table(spark, table, GAUGES | {"bucket": "int"}, partition="bucket"), SERIES)

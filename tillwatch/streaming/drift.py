@@ -1,48 +1,39 @@
-"""The drift service."""
+"""The drift service.
+
+Micro-batches take the even steps of its state and its topics. The odd step after one is for the end of the input.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch import schemas
+from tillwatch.jobs.drift import DriftOutputs
 from tillwatch.operators.drift import MINUTE_BUCKETS, MONITORED_FEATURES, Watcher
+from tillwatch.schemas import ANOMALY_SCORES, ENVELOPE
 from tillwatch.sources.inputs import no_rows
-from tillwatch.sources.tables import drift_table
-from tillwatch.sources.topics import Topic
+from tillwatch.sources.snapshots import Snapshots
 from tillwatch.streaming.runner import Feed
 
 
-class _Steps:
-    """Micro-batches take the even steps. The odd step after one is free for the end of the input."""
-
-    def __init__(self, spark: SparkSession, feed: Feed, table: str, reports: str, triggers: str):
-        self.state = feed.state(spark)
-        self._table = drift_table(spark, table)
-        self._reports = Topic(spark, reports, schemas.DRIFT_EVENTS | schemas.SOURCE_MESSAGE)
-        self._triggers = Topic(spark, triggers, schemas.RETRAINING_TRIGGERS)
-
-    def take(self, step: int, scores: DataFrame) -> None:
-        last = self.state.latest(before=step)
-        watcher = Watcher(last.rows(MINUTE_BUCKETS), **last.values())
-        reports, triggers, watcher = watcher.watch(scores, "arrived_at", is_last=step % 2 == 1)
-        self._table.insert_new(reports, ["feature", "msg_id"])
-        self._reports.publish(reports, step)
-        self._triggers.publish(triggers, step)
-        self.state.save(step, watcher.minutes, {"errors": watcher.errors, "last_trigger": watcher.last_trigger})
+def _take_step(step: int, scores: DataFrame, state: Snapshots, outputs: DriftOutputs) -> None:
+    last = state.latest(before=step)
+    findings = Watcher(last.rows(MINUTE_BUCKETS), **last.values()).watch(scores, "arrived_at", is_last=step % 2 == 1)
+    outputs.write(findings, step)
+    watcher = findings.watcher
+    state.save(step, watcher.minutes, {"errors": watcher.errors, "last_trigger": watcher.last_trigger})
 
 
 def start_drift_watcher(spark: SparkSession, feed: Feed, table: str, reports: str, triggers: str) -> StreamingQuery:
     """Run the four detectors over arriving scores; record and publish drift reports, and ask for retraining."""
-    steps = _Steps(spark, feed, table, reports, triggers)
-    scores = feed.stream(spark, schemas.ANOMALY_SCORES)
-    watched = scores.select(*schemas.ENVELOPE, *MONITORED_FEATURES, "is_anomaly", "anomaly_label")
-    return feed.start(watched, lambda batch, number: steps.take(2 * number, batch))
+    state, outputs = feed.state(spark), DriftOutputs(spark, table, reports, triggers)
+    scores = feed.stream(spark, ANOMALY_SCORES).select(*ENVELOPE, *MONITORED_FEATURES, "is_anomaly", "anomaly_label")
+    return feed.start(scores, lambda rows, batch: _take_step(2 * batch, rows, state, outputs))
 
 
 def finish_drift_watcher(spark: SparkSession, feed: Feed, table: str, reports: str, triggers: str) -> None:
     """Once the input has ended and the watcher has stopped, test the last minute too."""
-    steps = _Steps(spark, feed, table, reports, triggers)
-    last = steps.state.latest().step
+    state = feed.state(spark)
+    last = state.latest().step
     if last is not None and last % 2 == 0:
-        steps.take(last + 1, no_rows(spark, schemas.ANOMALY_SCORES))
+        _take_step(last + 1, no_rows(spark, ANOMALY_SCORES), state, DriftOutputs(spark, table, reports, triggers))

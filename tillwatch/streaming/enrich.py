@@ -1,4 +1,4 @@
-"""The feature service, and the running average per user."""
+"""The feature service."""
 
 from __future__ import annotations
 
@@ -8,22 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch import schemas
 from tillwatch.jobs.ingest import decode_or_quarantine, rejected_messages_table
 from tillwatch.operators.arrival_windows import WINDOW_ENTRIES, enrich_arrivals
-from tillwatch.operators.enrichment import as_published, of_known_users
-from tillwatch.operators.users import USER_TOTALS, add_to_totals, with_user_average
+from tillwatch.operators.enrichment import as_published
 from tillwatch.session import freeze
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
 
 EXACT_FEATURES = {"msg_id": "bigint", "user_id": "bigint", "ts": "timestamp"} | schemas.DERIVED_FEATURES
 
-USER_AVERAGES: schemas.Schema = {
-    "msg_id": "bigint",
-    "user_id": "bigint",
-    "n_before": "bigint",
-    "user_avg": "double",
-    "amount_vs_user_avg": "double",
-}
-
 
 def start_enricher(spark: SparkSession, feed: Feed, output: str, quarantine: str, exact_output: str = "") -> StreamingQuery:
     """Decode raw messages, keep a 60-second window per user and publish enriched JSON messages.
@@ -43,16 +34,3 @@ def start_enricher(spark: SparkSession, feed: Feed, output: str, quarantine: str
         windows.save(batch, rows=entries)
 
     return feed.start(feed.stream(spark, schemas.RAW_MESSAGES), handle)
-
-
-def start_user_averages(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
-    """Measure every arriving amount against its user's average so far. Users are never forgotten."""
-    state, topic = feed.state(spark), Topic(spark, output, USER_AVERAGES, PARQUET)
-
-    def handle(payments: DataFrame, batch: int) -> None:
-        totals = state.latest(before=batch).rows(USER_TOTALS)
-        topic.publish(with_user_average(payments, schemas.ARRIVAL_ORDER, totals), batch)
-        state.save(batch, rows=add_to_totals(totals, payments))
-
-    payments = of_known_users(feed.stream(spark, schemas.RAW_TRANSACTIONS))
-    return feed.start(payments.select(*schemas.ENVELOPE, "user_id", "amount"), handle)

@@ -107,12 +107,17 @@ def _payment(draw: random.Random, number: int, is_attack: bool) -> dict:
     }
 
 
+def non_finite(row: dict) -> list[str]:
+    """The fields that are NaN or infinite."""
+    return [name for name, value in row.items() if isinstance(value, float) and not math.isfinite(value)]
+
+
 def as_messages(rows: Sequence[dict]) -> list[dict]:
     """Payments as raw messages. Non-finite numbers are spelled as strings."""
 
     def payload(row: dict) -> str:
         fields = {name: row.get(name) for name in RAW_TRANSACTIONS if name not in (*ENVELOPE, "ts")}
-        spelled = {name: str(value) for name, value in fields.items() if isinstance(value, float) and not math.isfinite(value)}
+        spelled = {name: str(fields[name]) for name in non_finite(fields)}
         return json.dumps(fields | spelled | {"ingestion_timestamp": row["ts"] / SECOND})
 
     return [{"msg_id": row["msg_id"], "arrived_at": row["arrived_at"], "payload": payload(row)} for row in rows]

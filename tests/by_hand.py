@@ -39,6 +39,11 @@ def segment(row: dict) -> str:
     return row["merchant_category"] if row["merchant_category"] in known else "other"
 
 
+def decodable(rows: Iterable[dict]) -> list[dict]:
+    """The payments whose message the feature service accepts."""
+    return [row for row in rows if row["user_id"] is not None and row["amount"] in (None, clean(row["amount"]))]
+
+
 def is_error(row: dict) -> bool:
     return bool(row["is_anomaly"]) != (row["anomaly_label"] or 0)
 
@@ -135,7 +140,8 @@ def severity(score: float | None) -> str:
 def fired_alerts(rows: Iterable[dict], clock: str) -> list[tuple[int, str]]:
     """The message and severity of each alert."""
     flagged, fired = in_order((row for row in rows if row["is_anomaly"]), clock), []
-    for (_, grade), group in grouped(flagged, lambda row: (row["user_id"] or 0, severity(row["anomaly_score"]))).items():
+    groups = grouped(flagged, lambda row: (row["user_id"] or 0, severity(row["anomaly_score"])))
+    for (_, grade), group in groups.items():
         starts = period_starts([row[clock] for row in group], QUIET_SECONDS[grade])
         fired += [(group[starts.index(start)]["msg_id"], grade) for start in set(starts)]
     return fired

@@ -36,8 +36,13 @@ def tuples(result: Result, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    exact = [(value is None, value) for value in row if not isinstance(value, float) and value is not None]
-    return [(type(value).__name__, value) for _, value in exact], [f"{v:.6g}" if isinstance(v, float) else str(v) for v in row]
+    """Exact values first, so that the last digits of a double do not decide the order."""
+    exact = [(type(value).__name__, value) for value in row if not isinstance(value, float) and value is not None]
+    return exact, [f"{value:.6g}" if isinstance(value, float) else str(value) for value in row]
+
+
+def _sorted(rows: Result | Iterable[Sequence]) -> list:
+    return tuples(rows) if isinstance(rows, Result) else sorted(rows, key=_sort_key)
 
 
 def _agree(left: object, right: object, tolerance: float) -> bool:
@@ -50,7 +55,7 @@ def assert_rows(actual: Result | Iterable[Sequence], expected: Result | Iterable
     """Both hold the same rows, doubles up to a tolerance."""
     if isinstance(actual, Result) and isinstance(expected, Result):
         assert actual.schema.names == expected.schema.names
-    left, right = (tuples(rows) if isinstance(rows, Result) else sorted(rows, key=_sort_key) for rows in (actual, expected))
+    left, right = _sorted(actual), _sorted(expected)
     assert len(left) == len(right)
     for got, wanted in zip(left, right):
         assert all(_agree(*pair, tolerance) for pair in zip(got, wanted, strict=True)), f"{got} != {wanted}"

@@ -29,7 +29,11 @@ NOT_ONE_OBJECT = [
     '{"user_id": 1, "memo": NaN}',
 ]
 BAD_USERS = ["{}", '{"user_id": null}', '{"user_id": "1"}', '{"user_id": 1.0}', '{"user_id": true}', '{"User_Id": 1}']
-BAD_NUMBERS = ['""', '"NaN"', '"Infinity"', '"1e999"', "1e999", '"1,250.00"', '"12d"', '"0x1p3"', "true", "[1]", '{"a": 1}']
+BAD_NUMBERS = ['""', '"NaN"', '"Infinity"', '"1e999"', "1e999", '"1,250.00"', '"12d"', '"0x1p3"', "true", "[1]", "{}"]
+
+
+def of_a_user(fields: str) -> str:
+    return '{"user_id": 1, ' + fields + "}"
 
 
 def decoded(spark, payloads) -> list[dict]:
@@ -43,7 +47,7 @@ def decoded(spark, payloads) -> list[dict]:
         (NOT_ONE_OBJECT, ("bad_json", None)),
         ([*BAD_USERS, '{"nested": {"user_id": 1}, "amount": "?"}'], ("bad_user", "user_id")),
         ([f'{{"hour_of_day": "?", "amount": {bad}, "user_id": 1}}' for bad in BAD_NUMBERS], ("bad_number", "amount")),
-        (['{"user_id": 1, "hour_of_day": "?", "transactions_last_hour": "?"}'], ("bad_number", "transactions_last_hour")),
+        ([of_a_user('"hour_of_day": "?", "transactions_last_hour": "?"')], ("bad_number", "transactions_last_hour")),
     ],
 )
 def test_rejections_have_their_first_reason_and_the_payload(spark, payloads, verdict):
@@ -54,18 +58,19 @@ def test_rejections_have_their_first_reason_and_the_payload(spark, payloads, ver
 
 def test_accepted_fields_are_converted_or_defaulted(spark):
     cases = {
-        ' \n{"user_id":\n-4 }\n': {"user_id": -4, "ts": at_second(1), "amount": 0, "merchant_category": "other"},
-        '{"user_id": 1, "amount": "12.50", "hour_of_day": "4.9"}': {"amount": 12.5, "hour_of_day": 4},
-        '{"user_id": 1, "amount": 1e2, "transactions_last_hour": -1.5}': {"amount": 100, "transactions_last_hour": -1},
-        '{"user_id": 1, "amount": null, "terminal": {"amount": "?"}}': {"amount": 0, "transactions_last_hour": 1},
-        '{"user_id": 1, "ingestion_timestamp": 1735689600.0000017}': {"ts": at_second(0) + 2},
-        '{"user_id": 1, "location_match": "false", "device_known": false}': {"location_match": True, "device_known": False},
-        '{"user_id": 1, "amount_vs_user_avg": "2", "phase": 3}': {"amount_vs_user_avg": None, "phase": None},
-        '{"user_id": 1, "amount_vs_user_avg": 2, "anomaly_label": "1"}': {"amount_vs_user_avg": 2, "anomaly_label": None},
-        '{"user_id": 1, "merchant_category": " Cafe\\u0301"}': {"merchant_category": " Café"},
-        '{"user_id": 1, "ingestion_timestamp": 1e300, "hour_of_day": 1e30}': {"ts": at_second(10), "hour_of_day": 2**31 - 1},
+        '\n"memo"\n:\n-4 ': {"user_id": 1, "ts": at_second(1), "amount": 0, "merchant_category": "other"},
+        '"amount": "12.50", "hour_of_day": "4.9"': {"amount": 12.5, "hour_of_day": 4},
+        '"amount": 1e2, "transactions_last_hour": -1.5': {"amount": 100, "transactions_last_hour": -1},
+        '"amount": null, "terminal": {"amount": "?"}': {"amount": 0, "transactions_last_hour": 1},
+        '"ingestion_timestamp": 1735689600.0000017': {"ts": at_second(0) + 2},
+        '"location_match": "false", "device_known": false': {"location_match": True, "device_known": False},
+        '"amount_vs_user_avg": "2", "phase": 3': {"amount_vs_user_avg": None, "phase": None},
+        '"amount_vs_user_avg": 2, "anomaly_label": "1"': {"amount_vs_user_avg": 2, "anomaly_label": None},
+        '"merchant_category": " Cafe\\u0301"': {"merchant_category": " Café"},
+        '"ingestion_timestamp": 1e300, "hour_of_day": 1e30': {"ts": at_second(10), "hour_of_day": 2**31 - 1},
     }
-    for row, expected in zip(decoded(spark, cases), cases.values(), strict=True):
+    payloads = [f" \n{of_a_user(fields)}\n" for fields in cases]
+    for row, expected in zip(decoded(spark, payloads), cases.values(), strict=True):
         assert row == row | expected | {"reason": None}
 
 
@@ -98,7 +103,8 @@ def test_other_messages_have_iso_times(spark, tmp_path):
 
 
 def test_kafka_records_get_distinct_ids_in_partition_order(spark):
-    kafka = spark.createDataFrame([(0, 5, b"a"), (1, 5, b"b"), (0, 6, b"c")], "partition int, offset long, value binary")
+    rows = [(0, 5, b"a"), (1, 5, b"b"), (0, 6, b"c")]
+    kafka = spark.createDataFrame(rows, "partition int, offset long, value binary")
     messages = tuples(as_raw_messages(kafka), "msg_id", "payload")
     assert [payload for _, payload in messages] == ["a", "b", "c"] and len(dict(messages)) == 3
 

@@ -73,7 +73,8 @@ def test_a_step_is_reported_soon_and_steady_features_never(spark):
 
 
 def test_one_cooldown_covers_all_kinds_of_drift_and_is_not_extended(spark):
-    kinds = [(0, "concept"), (0, "data"), (299.999999, "data"), (300, "concept"), (300, None), (450, "data"), (600, None)]
+    kinds = [(0, "concept"), (0, "data"), (299.999999, "data")]
+    kinds += [(300, "concept"), (300, None), (450, "data"), (600, None)]
     reports = frame(spark, DRIFT_EVENTS, events(*({"t": second, "drift_type": kind} for second, kind in kinds)))
     assert tuples(drift.cooled_down_triggers(reports).drop("msg_id")) == [
         (at_second(0), "data", "medium", 2),

@@ -54,7 +54,8 @@ def test_active_users_count_once_per_period(spark):
         own = [row for row in rows if 0 <= row["ts"] - period["period_start"] < length and row["user_id"] is not None]
         assert period["n_rows"] == len(own)
         assert math.isclose(period["n_users"], len({row["user_id"] for row in own}), rel_tol=0.04)
-        assert math.isclose(period["n_flagged_users"], len({r["user_id"] for r in own if r["is_anomaly"]}), rel_tol=0.04)
+        flagged = {row["user_id"] for row in own if row["is_anomaly"]}
+        assert math.isclose(period["n_flagged_users"], len(flagged), rel_tol=0.04)
 
 
 def test_noisy_users_stand_out_among_more_users_than_the_sketch_tracks(spark):

@@ -65,7 +65,7 @@ def test_the_feature_job_keeps_inputs_as_they_are_and_writes_nothing_twice(spark
 def scrambled(n_rows: int, span: float) -> list[dict]:
     """One user's payments, whose times have nothing to do with their arrival."""
     draw = random.Random(5)
-    rows = ({"t": draw.randrange(span), "arrival": number // 3, "amount": draw.uniform(0, 500)} for number in range(n_rows))
+    rows = ({"t": draw.randrange(span), "arrival": n // 3, "amount": draw.uniform(0, 500)} for n in range(n_rows))
     return events(*rows)
 
 
@@ -98,7 +98,8 @@ def test_incomplete_windows_equal_a_comparison_of_all_pairs(spark, block_rows, r
     block_rows(600)
     expected = []
     for row in rows:
-        full = [other for other in rows if other["user_id"] == row["user_id"] and 0 <= row["ts"] - other["ts"] < 60 * SECOND]
+        own = [other for other in rows if other["user_id"] == row["user_id"]]
+        full = [other for other in own if 0 <= row["ts"] - other["ts"] < 60 * SECOND]
         seen = [other for other in full if (other["arrived_at"], other["msg_id"]) <= (row["arrived_at"], row["msg_id"])]
         if len(seen) < len(full):
             means = (sum(by_hand.clean(other["amount"]) for other in window) / len(window) for window in (seen, full))

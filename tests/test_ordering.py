@@ -68,7 +68,8 @@ def test_trailing_windows_equal_sliding_frames(payments, block_rows, seconds):
     over = f"OVER (PARTITION BY user_id ORDER BY unix_micros(ts) RANGE {seconds * SECOND - 1} PRECEDING)"
     aggregates = ("count(*)", "avg(amount)", "stddev_samp(amount)", "max(amount)")
     expected = payments.selectExpr("msg_id", *(f"{aggregate} {over}" for aggregate in aggregates))
-    assert_rows(result.select("msg_id", "moments.n", "moments.mean", sample_std("moments"), "highest"), tuples(expected))
+    actual = result.select("msg_id", "moments.n", "moments.mean", sample_std("moments"), "highest")
+    assert_rows(actual, tuples(expected))
 
 
 def test_a_crowd_at_one_instant_shares_its_window_but_not_its_task(spark, block_rows):
@@ -94,11 +95,15 @@ def test_row_windows_reach_across_chunks(payments, block_rows):
     assert_rows(result.select("msg_id", "n_window", "n_matching"), tuples(expected))
 
 
-@pytest.mark.parametrize(
-    "gap",
-    [lambda draw: draw.expovariate(1 / 40), lambda draw: draw.choice([0, 0, 1, 60]), lambda draw: 0.3, lambda draw: 0.07],
-    ids=["sparse", "tied", "chains that never meet", "blocks shorter than a period"],
-)
+GAPS = {
+    "sparse": lambda draw: draw.expovariate(1 / 40),
+    "tied": lambda draw: draw.choice([0, 0, 1, 60]),
+    "chains that never meet": lambda draw: 0.3,
+    "blocks shorter than a period": lambda draw: 0.07,
+}
+
+
+@pytest.mark.parametrize("gap", GAPS.values(), ids=GAPS)
 def test_periods_equal_one_pass_in_order(spark, block_rows, gap):
     block_rows(400)
     draw, clock = random.Random(3), 0
@@ -106,7 +111,8 @@ def test_periods_equal_one_pass_in_order(spark, block_rows, gap):
     expected = []
     for own in by_hand.grouped(rows, lambda row: row["user_id"]).values():
         starts = by_hand.period_starts([row["ts"] for row in own], 60)
-        expected += [(row["msg_id"], start, i - starts.index(start) + 1) for i, (row, start) in enumerate(zip(own, starts))]
+        for index, start in enumerate(starts):
+            expected.append((own[index]["msg_id"], start, index - starts.index(start) + 1))
     result = with_periods(frame(spark, RAW_TRANSACTIONS, rows), EVENT_ORDER, ["user_id"], F.lit(60))
     assert_rows(result.select("msg_id", "period_start", "period_position"), expected)
 
@@ -138,3 +144,10 @@ def test_recent_rows_of_each_request(spark, payments, block_rows, positions):
     assert_rows(recent.requests.select("request", "n_samples"), enumerate(map(len, wanted)))
     expected = [(request, *item) for request, ids in enumerate(wanted) for item in enumerate(ids, start=1)]
     assert_rows(recent.rows().select("request", "recency", "msg_id"), expected)
+
+
+def test_copies_count_separately_among_recent_rows(spark):
+    rows = events({"t": 1}, *[{"t": 2, "msg_id": 2}] * 500, {"t": 3, "msg_id": 3})
+    requests = frame(spark, {"as_of": "timestamp"}, [{"as_of": at_second(second)} for second in (1, 3)])
+    recent = RecentRows(frame(spark, RAW_TRANSACTIONS, rows).select(*EVENT_ORDER), EVENT_ORDER, requests, 4)
+    assert [row[-1] for row in tuples(recent.rows(), "as_of", "recency", "msg_id")] == [1, 3, 2, 2, 2]

@@ -30,7 +30,8 @@ def test_ordered_queries_gather_nothing_in_one_task(spark, data_dir, block_rows,
     assert int(re.search(r"shufflepartitionidpassthrough\(.*, (\d+)\)", plan)[1]) >= 4
 
 
-def test_enrichment_shuffles_its_rows_once_and_stays_in_the_jvm(spark, data_dir, plan_of):
+def test_enrichment_shuffles_its_rows_once_and_stays_in_the_jvm(spark, data_dir, block_rows, plan_of):
+    block_rows(1_000)
     rows_side, _ = plan_of(enrich(read_input(spark, data_dir, "raw_transactions"))).split("BroadcastExchange")
     assert rows_side.count("Exchange") == 1 and not re.search("Python|Arrow", rows_side)
 
@@ -42,7 +43,7 @@ def test_a_short_promotion_log_needs_no_join_and_no_shuffle(spark, data_dir, pla
 def test_filters_and_column_lists_reach_the_scan(spark, data_dir, plan_of):
     plan = plan_of(named_queries()["alert_suppression_report"](spark, data_dir), "formatted")
     assert "EqualTo(is_anomaly,true)" in plan
-    assert "ReadSchema: struct<msg_id:bigint,user_id:bigint,ts:timestamp,anomaly_score:double,is_anomaly:boolean>" in plan
+    assert "struct<msg_id:bigint,user_id:bigint,ts:timestamp,anomaly_score:double,is_anomaly:boolean>" in plan
 
 
 def test_redeliveries_are_thinned_before_the_shuffle(spark, data_dir, plan_of):

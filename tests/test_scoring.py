@@ -11,7 +11,7 @@ from tillwatch.jobs.retrain import train_model
 from tillwatch.jobs.score import save_deviation_states, score_events
 from tillwatch.models.forest import FEATURES
 from tillwatch.operators.fitting import walk_forward
-from tillwatch.operators.online import Scorer, score_per_key
+from tillwatch.operators.online import Scorer
 from tillwatch.plans import named_queries
 from tillwatch.schemas import ENRICHED_FEATURES, EVENT_ORDER
 from tillwatch.sources.inputs import read_input
@@ -56,8 +56,9 @@ def test_each_merchant_category_has_a_model_of_its_own(spark, block_rows):
     block_rows(300)
     rows = by_hand.in_order(traffic(1_400))
     segmented = frame(spark, ENRICHED_FEATURES, rows).withColumn("segment", merchant_segment())
-    expected = [score for own in by_hand.grouped(rows, by_hand.segment).values() for score in by_hand.online_scores(own)]
-    assert_rows(score_per_key(segmented, EVENT_ORDER, ["segment"]).select(*SCORES), expected)
+    segments = by_hand.grouped(rows, by_hand.segment)
+    expected = [score for own in segments.values() for score in by_hand.online_scores(own)]
+    assert_rows(Scorer().with_scores(segmented, EVENT_ORDER, ["segment"]).select(*SCORES), expected)
 
 
 def test_each_day_is_scored_by_the_last_earlier_day_that_has_rows(spark):

@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.builders import NAN, SECOND, as_messages, at_second, events, frame, stored, traffic
+from tests.builders import NAN, SECOND, as_messages, at_second, events, frame, non_finite, stored, traffic
 from tests.compare import assert_rows, records, tuples
 from tests.test_training import OUTCOME, history, runs_by_hand, triggers_after
 from tillwatch import schemas
@@ -62,7 +62,7 @@ def test_the_enricher(spark, feed, play, at):
     outputs = at.enriched_topic, at.rejected_messages, at.features
     play(schemas.RAW_MESSAGES, as_messages(rows), [150, 300], lambda: enrich.start_enricher(spark, feed, *outputs))
 
-    usable = [row for row in rows if row["user_id"] is not None and row["amount"] in (None, by_hand.clean(row["amount"]))]
+    usable = by_hand.decodable(rows)
     expected = by_hand.windows_on_arrival(usable)
     statistics = "msg_id", "amount_mean_60s", "amount_std_60s", "amount_zscore"
     published = Topic(spark, at.enriched_topic, schemas.ENRICHED_FEATURES).read()
@@ -75,7 +75,11 @@ def test_the_enricher(spark, feed, play, at):
 def test_user_averages_outlast_any_pause(spark, feed, play, at):
     rows = events({"amount": 10.0}, {"amount": NAN, "t": -500, "arrival": 2}, {"amount": 30.0, "arrival": 9e6})
     play(schemas.RAW_TRANSACTIONS, rows, [1, 2], lambda: start_labeller(spark, feed, at.features))
-    expected = [(1, 1, 0, 150.0, 10 / 150, "none", 0), (2, 1, 1, 10.0, 0.0, "none", 0), (3, 1, 2, 5.0, 6.0, "amount_spike", 1)]
+    expected = [
+        (1, 1, 0, 150.0, 10 / 150, "none", 0),
+        (2, 1, 1, 10.0, 0.0, "none", 0),
+        (3, 1, 2, 5.0, 6.0, "amount_spike", 1),
+    ]
     assert_rows(Topic(spark, at.features, LABELLED_PAYMENTS, PARQUET).read(), expected)
 
 
@@ -91,12 +95,13 @@ def test_the_phase_and_the_numbering_go_on_in_the_next_batch(spark, feed, play,
     rows = events(*({"phase": phase} for phase in ["normal", "drift", None, "drift", "Attack", "attack"]))
     play(schemas.RAW_TRANSACTIONS, rows, [2, 3], lambda: start_phase_announcer(spark, feed, at.phases_topic))
     announced = Topic(spark, at.phases_topic, schemas.PHASE_TRANSITIONS).read()
-    assert tuples(announced, "event_number", "previous_phase", "phase") == [(1, "normal", "drift"), (5, "drift", "attack")]
+    changes = tuples(announced, "event_number", "previous_phase", "phase")
+    assert changes == [(1, "normal", "drift"), (5, "drift", "attack")]
 
 
 def test_the_scorer(spark, feed, play, at):
-    rows = arrivals(900)
-    play(schemas.ENRICHED_FEATURES, rows, [120, 610], lambda: score.start_scorer(spark, feed, at.scores_topic, at.models))
+    rows, outputs = arrivals(900), (at.scores_topic, at.models)
+    play(schemas.ENRICHED_FEATURES, rows, [120, 610], lambda: score.start_scorer(spark, feed, *outputs))
     published = Topic(spark, at.scores_topic, score.SCORE_MESSAGES).read()
     figures = "msg_id", "tree_score", "deviation_score", "anomaly_score", "threshold_used", "is_anomaly"
     assert_rows(published.select(*figures), by_hand.flagged_online(rows))
@@ -107,12 +112,13 @@ def test_the_scorer(spark, feed, play, at):
 def test_a_running_scorer_takes_up_a_promotion(spark, tmp_path, at, start):
     rows, store = arrivals(60), ModelStore(spark, at.models)
     live = Feed(str(tmp_path / "source"), at.restart("scorer"), interval_seconds=0)
-    source, promoted = Topic(spark, live.source, schemas.ENRICHED_FEATURES), frame(spark, schemas.ENRICHED_FEATURES, rows)
+    source = Topic(spark, live.source, schemas.ENRICHED_FEATURES)
+    promoted = fit_models(frame(spark, schemas.ENRICHED_FEATURES, rows), F.lit(5))
     query = start(spark, live, at.scores_topic, at.models)
     try:
         source.publish(frame(spark, schemas.ENRICHED_FEATURES, rows[:20]), 0)
         query.processAllAvailable()
-        store.add(fit_models(promoted, F.lit(5)).withColumn("saved_at", F.timestamp_seconds(F.lit(0))))
+        store.add(promoted.withColumn("saved_at", F.timestamp_seconds(F.lit(0))))
         source.publish(frame(spark, schemas.ENRICHED_FEATURES, rows[20:]), 1)
         query.processAllAvailable()
     finally:
@@ -136,7 +142,8 @@ def test_merchant_thresholds(spark, feed, play, at, block_rows):
 
 def test_the_drift_watcher(spark, feed, play, at):
     rows = arrivals(1_200)
-    rows += [rows[0] | {"msg_id": -n, "arrived_at": rows[-1]["arrived_at"] + 90 * SECOND, "amount": 9e4} for n in range(1, 9)]
+    last_minute = rows[-1]["arrived_at"] + 90 * SECOND
+    rows += [rows[0] | {"msg_id": -n, "arrived_at": last_minute, "amount": 9e4} for n in range(1, 9)]
     outputs = at.drift, at.drift_topic, at.triggers_topic
     play(schemas.ANOMALY_SCORES, rows, [640, 642], lambda: drift.start_drift_watcher(spark, feed, *outputs))
     for _ in range(2):
@@ -144,7 +151,8 @@ def test_the_drift_watcher(spark, feed, play, at):
 
     expected = by_hand.drift_reports(rows, "arrived_at")
     assert ("amount", -1) in [report[:2] for report in expected]
-    assert_rows(drift_table(spark, at.drift).read().select("feature", "msg_id", "ts", "drift_type", "detector"), expected)
+    recorded = drift_table(spark, at.drift).read()
+    assert_rows(recorded.select("feature", "msg_id", "ts", "drift_type", "detector"), expected)
     assert Topic(spark, at.drift_topic, schemas.DRIFT_EVENTS).read().count() == len(expected)
     triggered = set(by_hand.period_starts(sorted(report[2] for report in expected), 300))
     assert_rows(Topic(spark, at.triggers_topic, schemas.RETRAINING_TRIGGERS).read().select("ts"), zip(triggered))
@@ -192,11 +200,7 @@ def test_the_alert_router_also_after_dying_between_outputs_and_state(spark, feed
 def test_the_forwarder(spark, feed, play, at):
     rows = arrivals(500)
     play(schemas.ANOMALY_SCORES, rows, [300, 400], lambda: alerts.start_forwarder(spark, feed, at.anomalies_topic))
-    expected = [
-        {name: None if isinstance(value, float) and value != by_hand.clean(value) else value for name, value in row.items()}
-        for row in rows
-        if row["is_anomaly"]
-    ]
+    expected = [row | dict.fromkeys(non_finite(row)) for row in rows if row["is_anomaly"]]
     forwarded = Topic(spark, at.anomalies_topic, alerts.FORWARDED_ANOMALIES).read()
     assert_rows(forwarded.drop("value"), frame(spark, alerts.FORWARDED_ANOMALIES, expected))
 
@@ -242,7 +246,8 @@ def test_the_score_heatmap(spark, feed, play, tmp_path):
 
 
 def test_an_older_reading_never_replaces_a_newer_gauge(spark, feed, play, tmp_path):
-    readings = [("a", 5, 1.0), ("b", 5, 2.0), ("a", 4, 9.0), ("b", 6, NAN), ("c", 1, None), ("n_total", 1, 1.0), ("a", 5, 1.0)]
+    readings = [("a", 5, 1.0), ("b", 5, 2.0), ("a", 4, 9.0), ("b", 6, NAN)]
+    readings += [("c", 1, None), ("n_total", 1, 1.0), ("a", 5, 1.0)]
     samples = ({"metric": metric, "t": second, "reading": reading} for metric, second, reading in readings)
     table = str(tmp_path / "gauges")
     rows = events(*samples, instance_name="scorer-1", label_set="")

@@ -42,12 +42,14 @@ def test_the_closed_loop_scores_each_period_with_what_was_promoted_before_it(spa
     scored = records(replay_closed_loop(spark, source, str(tmp_path / "no-models"), at.root, period))
     promotions = tuples(promotion_log(spark, at.promotions).read(), "trained_at", "version")
 
-    assert sorted(row["msg_id"] for row in scored) == sorted(row["msg_id"] for row in rows if row["user_id"] is not None)
+    of_known_users = [row["msg_id"] for row in rows if row["user_id"] is not None]
+    assert sorted(row["msg_id"] for row in scored) == sorted(of_known_users)
     for row in scored:
         period_start = row["ts"] - row["ts"] % (period * SECOND)
         assert row["model_version"] == max((version for when, version in promotions if when < period_start), default=1)
     assert len({row["model_version"] for row in scored}) > 1
-    assert {(row["ts"], row["active_version"]) for row in scored if row["retraining_status"] == "promoted"} == set(promotions)
+    promoted = {(row["ts"], row["active_version"]) for row in scored if row["retraining_status"] == "promoted"}
+    assert promoted == set(promotions)
 
     zscores = dict(tuples(spark.read.parquet(at.features), "msg_id", "amount_zscore"))
     reports = by_hand.drift_reports((row | {"amount_zscore": zscores[row["msg_id"]]} for row in scored), "ts")
@@ -74,7 +76,7 @@ def test_all_services_run_live_and_then_drain_after_a_stop(spark, tmp_path, at):
     source.publish(frame(spark, RAW_MESSAGES, as_messages(rows[800:])), 1)
     (n,) = run_services(spark, source.location.uri, at.root, drain=True, input_ended=True).collect()
 
-    usable = [row for row in rows if row["user_id"] is not None and row["amount"] in (None, by_hand.clean(row["amount"]))]
+    usable = by_hand.decodable(rows)
     assert (n.n_enriched, n.n_scored, n.n_rejected) == (len(usable), len(usable), len(rows) - len(usable))
     assert n.n_archived == len({row["event_id"] for row in usable} - {None})
     assert 0 < n.n_alerts <= n.n_alerts + n.n_suppressed == n.n_flagged

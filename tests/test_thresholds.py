@@ -70,9 +70,11 @@ def test_every_way_for_the_threshold_to_settle(spark):
         "ceiling": ([0.99] * 10, (0.95, 25, "at_limit")),
         "floor": ([], (0.5, 20, "at_limit")),
     }
-    rows = [{"phase": name, "anomaly_score": s} for name, (high, _) in groups.items() for s in (high + [0.1] * 100)[:100]]
+    scores = {name: high + [0.1] * (100 - len(high)) for name, (high, _) in groups.items()}
+    rows = [{"phase": name, "anomaly_score": score} for name in groups for score in scores[name]]
     result = thresholds.settle(frame(spark, SCORED_EVENTS, events(*rows, model_version=1)))
-    assert_rows(result.select("phase", "threshold", "n_moves", "outcome"), [(name, *g[1]) for name, g in groups.items()])
+    expected = [(name, *stop) for name, (_, stop) in groups.items()]
+    assert_rows(result.select("phase", "threshold", "n_moves", "outcome"), expected)
 
 
 def test_a_sweep_of_no_rows_still_lists_every_threshold(spark):

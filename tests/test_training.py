@@ -66,10 +66,10 @@ def test_each_run_faces_the_winner_of_the_runs_before(spark, block_rows, holdout
 
 
 def test_the_store_and_the_log_change_only_on_promotion(spark, tmp_path, at):
-    rows = history(1_400 + 600)
-    ends = [499, 730, 1_400]
-    runs = [retrain_once(spark, stored(tmp_path, SCORED_EVENTS, rows[:end]), at.models, at.promotions, "data") for end in ends]
-    assert [run.first().status for run in runs] == ["insufficient_data", "promoted", "lower_precision"]
+    rows = history(2_000)
+    for end, status in [(499, "insufficient_data"), (730, "promoted"), (1_400, "lower_precision")]:
+        run = retrain_once(spark, stored(tmp_path, SCORED_EVENTS, rows[:end]), at.models, at.promotions, "data")
+        assert run.first().status == status
 
     mean, std = by_hand.mean_and_std([by_hand.clean(row["amount"]) for row in rows[:730]])
     assert_rows(ModelStore(spark, at.models).read().drop("nodes"), [(1, rows[729]["ts"], 730, mean, std)])
@@ -90,8 +90,8 @@ def test_models_that_do_not_fit_one_broadcast_are_used_in_turn(spark, models):
 
 
 def test_rescoring_touches_only_older_versions_and_only_once(spark, tmp_path, at, models):
-    rows = history(300) + history(5)
-    store_history_days(spark, stored(tmp_path, SCORED_EVENTS, [row | {"threshold_used": 0.9} for row in rows]), at.history)
+    rows = [row | {"threshold_used": 0.9} for row in history(300) + history(300)[:5]]
+    store_history_days(spark, stored(tmp_path, SCORED_EVENTS, rows), at.history)
     saved = stored(tmp_path, SAVED_MODELS, models)
     first = rescore_history(spark, at.history, saved)
     assert_rows(

@@ -86,22 +86,23 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
-        option = f"--{parameter.name.replace('_', '-')}"
-        if parameter.annotation is Feed:
+        option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
+        if kind is Feed:
             _add_options(parser, Feed)
-        elif parameter.annotation is bool:
+        elif kind is bool:
             parser.add_argument(option, action="store_true")
         elif parameter.default is parameter.empty:
-            parser.add_argument(option, type=parameter.annotation, required=True)
+            parser.add_argument(option, type=kind, required=True)
         else:
-            parser.add_argument(option, type=parameter.annotation, default=parameter.default, help="default: %(default)r")
+            parser.add_argument(option, type=kind, default=parameter.default, help="default: %(default)r")
 
 
 def _arguments(function: Callable, options: argparse.Namespace) -> dict:
-    return {
-        parameter.name: Feed(**_arguments(Feed, options)) if parameter.annotation is Feed else vars(options)[parameter.name]
-        for parameter in _parameters(function)
-    }
+    arguments = {}
+    for parameter in _parameters(function):
+        is_feed = parameter.annotation is Feed
+        arguments[parameter.name] = Feed(**_arguments(Feed, options)) if is_feed else getattr(options, parameter.name)
+    return arguments
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,13 +44,13 @@ def features_json() -> Column:
     return F.to_json(F.struct(*feature_columns()))
 
 
-def with_stored_features(history: DataFrame) -> DataFrame:
+def with_stored_features(history: DataFrame, names: Sequence[str] = FEATURES) -> DataFrame:
     """Add the ``features`` array from ``features_json``, and ``used_fallback`` where that holds no keys."""
-    fields = ", ".join(f"_stored.{name}" for name in FEATURES)
+    fields = ", ".join(f"_stored.{name}" for name in names)
     stored = f"transform(array({fields}), field -> coalesce({number_sql('field', booleans=True)}, 0D))"
-    fallback = ", ".join(_clean_sql(FALLBACK_FEATURES.get(name, "0")) for name in FEATURES)
+    fallback = ", ".join(_clean_sql(FALLBACK_FEATURES.get(name, "0")) for name in names)
     return (
-        with_json_object(history, "features_json", FEATURES, "_stored")
+        with_json_object(history, "features_json", names, "_stored")
         .withColumn("used_fallback", F.expr(r"_stored IS NULL OR features_json RLIKE r'^\s*\{\s*\}'"))
         .withColumn("features", F.expr(f"if(used_fallback, array({fallback}), {stored})"))
         .drop("_stored")

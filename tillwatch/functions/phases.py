@@ -34,11 +34,6 @@ def phase_code() -> Column:
     return F.nullif(F.array_position(F.lit(list(PHASES)), F.col("phase")) - 1, F.lit(-1)).cast("int")
 
 
-def is_known_phase() -> Column:
-    """Whether ``phase`` is exactly one of the three."""
-    return F.col("phase").isin(*PHASES)
-
-
 def phase_or_unknown() -> Column:
     """``phase`` as written, for grouping."""
     return F.expr("coalesce(phase, 'unknown') AS phase")

@@ -14,9 +14,10 @@ from tillwatch.sources.tables import Table
 def enrich_or_quarantine(spark: SparkSession, source: str, quarantine: str) -> DataFrame:
     """Store the transactions that name no user, and give the others with their unrounded features."""
     transactions = read_parquet(spark, source, RAW_TRANSACTIONS)
+    without_user = Table(spark, quarantine, RAW_TRANSACTIONS)
     _, enriched = side_by_side(
         spark,
-        lambda: Table(spark, quarantine, RAW_TRANSACTIONS).insert_new(transactions.where("user_id IS NULL"), ["msg_id"]),
+        lambda: without_user.insert_new(transactions.where("user_id IS NULL"), ["msg_id"]),
         lambda: freeze(enrich(transactions)),
     )
     return enriched
@@ -25,5 +26,5 @@ def enrich_or_quarantine(spark: SparkSession, source: str, quarantine: str) -> D
 def enrich_traffic(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Add each user's 60-second amount statistics, risk flags and a raw risk score to stored transactions."""
     enriched = enrich_or_quarantine(spark, source, quarantine)
-    Table(spark, output, ENRICHED_FEATURES).insert_new(as_published(enriched), ["msg_id"])
+    Table(spark, output, ENRICHED_FEATURES, bulk=True).insert_new(as_published(enriched), ["msg_id"])
     return enriched

@@ -33,7 +33,7 @@ def alert_on_transactions(
     start_threshold: float = FIXED_THRESHOLD,
     least_severity: str = DEFAULT_NOTIFY_FROM,
 ) -> DataFrame:
-    """Enrich raw transactions, score them online, steer the threshold and fire alerts, with all outputs under one root."""
+    """Enrich raw transactions, score them online, steer the threshold and fire alerts, all under one root."""
     layout = Layout(root)
     enriched = enrich_or_quarantine(spark, source, layout.payments_without_user)
     events = as_published(enriched.withColumn("exact_zscore", F.col("amount_zscore")))
@@ -42,7 +42,7 @@ def alert_on_transactions(
     judged, _ = side_by_side(
         spark,
         lambda: judge_and_store(scored, alerts),
-        lambda: history_table(spark, layout.history).insert_new(history_rows(scored), ["msg_id"]),
+        lambda: history_table(spark, layout.history, bulk=True).insert_new(history_rows(scored), ["msg_id"]),
     )
     return scored.join(judged.select("msg_id", "severity", "fired"), "msg_id", "left").fillna({"fired": False})
 
@@ -60,7 +60,7 @@ def replay_closed_loop(spark: SparkSession, source: str, models: str, root: str,
     )
     starts = sorted(start for (start,) in periods.distinct().collect())
     events = Table(spark, layout.features, ENRICHED_FEATURES)
-    history, reports = history_table(spark, layout.history), drift_table(spark, layout.drift)
+    history, reports = history_table(spark, layout.history, bulk=True), drift_table(spark, layout.drift)
     outcomes = Table(spark, layout.retraining_runs, RUN_OUTCOMES)
 
     active = ModelStore(spark, models).newest()

@@ -20,7 +20,7 @@ def store_history_days(spark: SparkSession, source: str, history: str) -> DataFr
 
 def rescore_history(spark: SparkSession, history: str, models: str) -> DataFrame:
     """Give the rows that older models scored the active model's verdict, rewriting only the days that have any."""
-    table, model = history_table(spark, history), ModelStore(spark, models).newest()
+    table, model = history_table(spark, history, bulk=True), ModelStore(spark, models).newest()
 
     def rescored(stored: DataFrame) -> DataFrame:
         is_stale = F.expr(f"model_version IS NULL OR model_version < {model.version}")

@@ -29,7 +29,7 @@ def ingest_messages(spark: SparkSession, source: str, output: str, quarantine: s
     """Decode raw messages, quarantine the bad ones, fill defaults and store the transactions by day."""
     messages = spread(read_parquet(spark, source, RAW_MESSAGES))
     transactions = decode_or_quarantine(messages, rejected_messages_table(spark, quarantine))
-    table = Table(spark, output, RAW_TRANSACTIONS)
+    table = Table(spark, output, RAW_TRANSACTIONS, bulk=True)
     table.insert_new(decoding.with_defaults(transactions), ["msg_id"])
     return table.read()
 

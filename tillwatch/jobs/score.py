@@ -38,7 +38,7 @@ def score_events(
 ) -> DataFrame:
     """Score and learn enriched events, flag them against a self-adjusting threshold, and save the model."""
     scored = score_and_save(read_parquet(spark, source, ENRICHED_FEATURES), models, start_threshold)
-    Table(spark, output, ANOMALY_SCORES).insert_new(scored, ["msg_id"])
+    Table(spark, output, ANOMALY_SCORES, bulk=True).insert_new(scored, ["msg_id"])
     return scored
 
 

@@ -10,6 +10,8 @@ import pyarrow as pa
 
 from tillwatch.models.forest import FEATURES, Forest
 
+FIRST_VERSION = 1
+
 TREE_WEIGHT = 0.7
 DEVIATION_WEIGHT = 0.3
 

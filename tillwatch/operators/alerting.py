@@ -26,7 +26,8 @@ ALERT_FEATURES = (
 )
 
 # The columns of a scored event that alerting needs.
-ALERT_INPUTS = (*ENVELOPE, "ts", "event_id", "user_id", "amount", "phase", "anomaly_score", "is_anomaly", *ALERT_FEATURES)
+_PAYMENT = ("ts", "event_id", "user_id", "amount", "phase")
+ALERT_INPUTS = (*ENVELOPE, *_PAYMENT, "anomaly_score", "is_anomaly", *ALERT_FEATURES)
 
 RECENT_ALERTS = 20
 
@@ -118,9 +119,8 @@ def newest_alerts(alerts: DataFrame, limit: int = RECENT_ALERTS) -> DataFrame:
 
 def with_user_history(alerts: DataFrame, history: DataFrame, seconds: int = DAY) -> DataFrame:
     """For each user and moment with alerts, a summary of that user's scored events in the time before it."""
-    mixed = history.selectExpr("user_id", "ts", "amount", "anomaly_score", "is_anomaly", "true AS is_event").unionByName(
-        alerts.selectExpr("user_id", "ts", "false AS is_event"), allowMissingColumns=True
-    )
+    events = history.selectExpr("user_id", "ts", "amount", "anomaly_score", "is_anomaly", "true AS is_event")
+    mixed = events.unionByName(alerts.selectExpr("user_id", "ts", "false AS is_event"), allowMissingColumns=True)
     moments = of_known_users(mixed).groupBy("user_id", "ts").agg(
         F.expr("count_if(NOT is_event) AS n_alerts"),
         F.expr("count_if(is_event) AS events"),

@@ -84,6 +84,7 @@ def enrich_arrivals(arrivals: DataFrame, entries: DataFrame) -> tuple[DataFrame,
 
 
 def _with_windows(marked: DataFrame) -> DataFrame:
+    """Add the moments of each row's ``_window``: what its block works out, merged with what lasts through it."""
     ship_package(marked.sparkSession)
     blocks = Blocks(marked, _ORDER, ["user_id"])
     own = "struct(_n AS n, _mean AS mean, _m2 AS m2)"
@@ -105,10 +106,11 @@ def _with_windows(marked: DataFrame) -> DataFrame:
 def _block_survivors(marked: DataFrame, blocks: Blocks) -> DataFrame:
     """The entries that are still in a window at the end of their block, for users who go on in the next."""
     crossing = blocks.place_cut_keys(marked.select("user_id", *_ORDER, "_time", "_expels_to", "_amount"))
-    reach = {(row[0], row[1]): row[2] for row in crossing.groupBy(BLOCK, "user_id").max("_expels_to").collect()}
+    per_block = crossing.groupBy(BLOCK, "user_id").max("_expels_to").collect()
+    reach = {(block, user): expels_to for block, user, expels_to in per_block}
     later = Frame(f"PARTITION BY {BLOCK} ORDER BY {', '.join(f'{name} DESC' for name in _ORDER)}", "1 PRECEDING")
     return (
-        blocks.gather(crossing.where(blocks.matches_cut(["user_id"])))
+        blocks.gather(crossing.where(blocks.has_cut_key()))
         .withColumn("_is_expelled", F.expr(f"max(_expels_to) {later} >= _time"))
         .where("_is_expelled IS NOT true")
         .select(*crossing.columns, _fate(blocks, reach).alias("_fate"))
@@ -147,15 +149,17 @@ def _lasting_moments(survivors: DataFrame) -> DataFrame:
         .withColumn(BLOCK, F.expr("explode(sequence(_from + 1, _spans_to))"))
     )
     so_far = amounts.of_parts("_part", Frame(f"PARTITION BY {BLOCK} ORDER BY _from, _spans_to"))
-    return parts.withColumn("_lasting", F.expr(so_far)).groupBy(BLOCK, "user_id").agg(F.max("_lasting").alias("_lasting"))
+    whole = F.max_by("_so_far", "_so_far.n").alias("_lasting")
+    return parts.withColumn("_so_far", F.expr(so_far)).groupBy(BLOCK, "user_id").agg(whole)
 
 
 def _remaining_entries(marked: DataFrame) -> DataFrame:
     """The entries that no later arrival has expelled, of the users who are not idle by now."""
     rows = marked.select(*WINDOW_ENTRIES, "_is_new", "_expels_to")
     idle_for = seconds_between("coalesce(_last_arrival, arrived_at)", "_now")
+    later = {"_expelled_to": Max("_expels_to"), "_last_arrival": Max("arrived_at")}
     return (
-        running(rows, _ORDER, ["user_id"], after={"_expelled_to": Max("_expels_to"), "_last_arrival": Max("arrived_at")})
+        running(rows, _ORDER, ["user_id"], after=later)
         .withColumn("_now", rows.agg(F.max("arrived_at")).scalar())
         .where(F.expr("(_expelled_to >= unix_micros(ts)) IS NOT true") & (idle_for < IDLE_SECONDS))
         .select(*WINDOW_ENTRIES)

@@ -21,7 +21,9 @@ RETRAINING_SECONDS = 10 * MINUTE
 def throughput(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     """Events produced, events processed and anomalies per second, over a trailing minute."""
     produced = transactions.groupBy(tick_of("ts")).agg(F.count("*").alias("produced"))
-    processed = scores.groupBy(tick_of("ts")).agg(F.count("*").alias("processed"), F.count_if("is_anomaly").alias("anomalies"))
+    processed = scores.groupBy(tick_of("ts")).agg(
+        F.count("*").alias("processed"), F.count_if("is_anomaly").alias("anomalies")
+    )
     per_tick = freeze(produced.unionByName(processed, allowMissingColumns=True))
     axis = for_every_tick(scores.sparkSession.range(1).drop("id"), per_tick)
     rates = (f"{name} / {RATE_SECONDS} AS {name}_per_s" for name in ("produced", "processed", "anomalies"))
@@ -31,8 +33,10 @@ def throughput(transactions: DataFrame, scores: DataFrame) -> DataFrame:
 def drift_increase(reports: DataFrame) -> DataFrame:
     """The drift reports of the last five minutes, for every pair of type and feature that ever occurs."""
     labels = ["drift_type", "feature"]
-    per_tick = freeze(reports.fillna("unknown", labels).groupBy(tick_of("ts"), *labels).agg(F.count("*").alias("n_events")))
-    return trailing_sums(per_tick, labels, INCREASE_SECONDS, for_every_tick(per_tick.select(*labels).distinct(), per_tick))
+    labelled = reports.fillna("unknown", labels)
+    per_tick = freeze(labelled.groupBy(tick_of("ts"), *labels).agg(F.count("*").alias("n_events")))
+    axis = for_every_tick(per_tick.select(*labels).distinct(), per_tick)
+    return trailing_sums(per_tick, labels, INCREASE_SECONDS, axis)
 
 
 def alert_rates(alerts: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import MICROS
@@ -28,34 +28,45 @@ def decode_payloads(messages: DataFrame) -> DataFrame:
     Numeric fields may be spelled as strings. Any other field of the wrong JSON type counts as missing, and
     missing fields are null. Only ``ts`` is filled in: by the arrival time, if it is missing or off the calendar.
     """
+    stated_time = f"timestamp_micros(bigint(CAST(ingestion_timestamp AS decimal(18, 6)) * {MICROS}))"
+    is_on_calendar = "ingestion_timestamp BETWEEN {} AND {}".format(*_CALENDAR)
+    converted = {
+        "ts": F.expr(f"if({is_on_calendar}, {stated_time}, arrived_at)"),
+        "hour_of_day": _whole_part("hour_of_day"),
+        "transactions_last_hour": _whole_part("transactions_last_hour"),
+    }
+    checked = _with_fields(messages).withColumns(converted | _verdict())
+    return checked.selectExpr(*RAW_TRANSACTIONS, "reason", "bad_field", "payload")
+
+
+def _with_fields(messages: DataFrame) -> DataFrame:
+    """Add ``_json`` and a column for each known field, null where the field cannot be read."""
     parsed = with_json_object(messages, "payload", [*NUMERIC_FIELDS, *_OTHER_FIELDS], "_json")
-    numbers = f"transform(array({', '.join(f'_json.{name}' for name in NUMERIC_FIELDS)}), field -> {number_sql('field')})"
-    typed = parsed.withColumn("_numbers", evaluated_once(F.expr(numbers))).selectExpr(
+    stated = ", ".join(f"_json.{name}" for name in NUMERIC_FIELDS)
+    numbers = F.expr(f"transform(array({stated}), field -> {number_sql('field')})")
+    return parsed.withColumn("_numbers", evaluated_once(numbers)).selectExpr(
         "*",
         *(f"_numbers[{index}] AS {name}" for index, name in enumerate(NUMERIC_FIELDS)),
         *(f"{typed_sql(f'_json.{name}', kind)} AS {name}" for name, kind in _OTHER_FIELDS.items()),
     )
-    unreadable = " ".join(f"WHEN {name} IS NULL AND {is_given_sql(f'_json.{name}')} THEN '{name}'" for name in NUMERIC_FIELDS)
-    stated_time = f"timestamp_micros(bigint(CAST(ingestion_timestamp AS decimal(18, 6)) * {MICROS}))"
-    derived = {
-        "bad_field": f"CASE WHEN _json IS NULL THEN NULL WHEN user_id IS NULL THEN 'user_id' {unreadable} END",
-        "ts": f"if(ingestion_timestamp BETWEEN {_CALENDAR[0]} AND {_CALENDAR[1]}, {stated_time}, arrived_at)",
-        "hour_of_day": _whole_part_sql("hour_of_day"),
-        "transactions_last_hour": _whole_part_sql("transactions_last_hour"),
-    }
-    reason = """CASE
-        WHEN _json IS NULL THEN 'bad_json'
-        WHEN user_id IS NULL THEN 'bad_user'
-        WHEN bad_field IS NOT NULL THEN 'bad_number'
-    END AS reason"""
-    return typed.withColumns({name: F.expr(sql) for name, sql in derived.items()}).selectExpr(
-        *RAW_TRANSACTIONS, reason, "bad_field", "payload"
-    )
 
 
-def _whole_part_sql(number: str) -> str:
+def _verdict() -> dict[str, Column]:
+    """The reason and the field of the first check that fails."""
+    checks = [
+        ("_json IS NULL", "'bad_json'", "NULL"),
+        ("user_id IS NULL", "'bad_user'", "'user_id'"),
+    ]
+    for name in NUMERIC_FIELDS:
+        checks.append((f"{name} IS NULL AND {is_given_sql(f'_json.{name}')}", "'bad_number'", f"'{name}'"))
+    reasons = " ".join(f"WHEN {fails} THEN {reason}" for fails, reason, _ in checks)
+    fields = " ".join(f"WHEN {fails} THEN {field}" for fails, _, field in checks)
+    return {"reason": F.expr(f"CASE {reasons} END"), "bad_field": F.expr(f"CASE {fields} END")}
+
+
+def _whole_part(name: str) -> Column:
     low, high = _INT_RANGE
-    return f"int(CASE WHEN {number} < {low} THEN {low} WHEN {number} > {high} THEN {high} ELSE {number} END)"
+    return F.expr(f"int(CASE WHEN {name} < {low} THEN {low} WHEN {name} > {high} THEN {high} ELSE {name} END)")
 
 
 def accepted(decoded: DataFrame) -> DataFrame:

@@ -36,7 +36,7 @@ def audit_deliveries(topics: Mapping[str, DataFrame]) -> DataFrame:
     hour = period_start("arrived_at", HOUR).alias("hour_start")
     delay = seconds_between("ts", "arrived_at")
 
-    arrivals = messages.withColumn("event_id", F.col("event_id").isNotNull()).withColumnRenamed("event_id", "has_id")
+    arrivals = messages.withColumn("has_id", F.col("event_id").isNotNull())
     per_hour = (
         running(arrivals, ARRIVAL_ORDER, ["user_id", "topic"], before={"newest_ts": Max("ts")})
         .groupBy("topic", hour)
@@ -112,15 +112,19 @@ def _arrived_earlier(rows: DataFrame, wanted: DataFrame) -> DataFrame:
         .where(f"{IS_OWN} OR is_upper")
     )
     # A window has the own rows ranked below its payment, and the guests ranked above it.
-    sides = {"own": f"{IS_OWN} AND NOT is_upper", "guest": f"NOT {IS_OWN}"}
+    is_lower_own, is_guest = f"{IS_OWN} AND NOT is_upper", f"NOT {IS_OWN}"
     sums = {
-        f"{figure}_{side}": summary.only(condition)
-        for figure, summary in (("n", Count()), ("sum", Sum("amount")))
-        for side, condition in sides.items()
+        "n_own": Count().only(is_lower_own),
+        "sum_own": Sum("amount").only(is_lower_own),
+        "n_guest": Count().only(is_guest),
+        "sum_guest": Sum("amount").only(is_guest),
     }
     return (
         running(halvings, ARRIVAL_ORDER, [*pane, "level", "piece"], before=sums)
         .where(IS_OWN)
         .groupBy("msg_id")
-        .agg(*(F.expr(f"sum(if(is_upper, {figure}_own, {figure}_guest)) AS {figure}_earlier") for figure in ("n", "sum")))
+        .agg(
+            F.expr("sum(if(is_upper, n_own, n_guest)) AS n_earlier"),
+            F.expr("sum(if(is_upper, sum_own, sum_guest)) AS sum_earlier"),
+        )
     )

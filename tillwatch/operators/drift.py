@@ -207,5 +207,6 @@ def user_error_states(scores: DataFrame) -> DataFrame:
     return (
         fold_rows(outcomes, ErrorRateDetector(), EVENT_ORDER, ["user_id"])
         .where(f"_verdict != {STABLE}")
-        .selectExpr("msg_id", "user_id", "ts", f"if(_verdict = {DRIFT}, 'drift', 'warning') AS state", "n_seen", "n_errors")
+        .withColumn("state", F.expr(f"if(_verdict = {DRIFT}, 'drift', 'warning')"))
+        .select("msg_id", "user_id", "ts", "state", "n_seen", "n_errors")
     )

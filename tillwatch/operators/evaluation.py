@@ -23,9 +23,10 @@ def confusion_counts(flagged: Column, fraud: Column, weight: Column | int = 1) -
 
 def quality_of_flags(scores: DataFrame) -> DataFrame:
     """The live flags against the labels, per day, model version and phase. Each event counts once."""
+    version = F.expr("coalesce(model_version, 0) AS model_version")
     return (
         first_deliveries(scores)
-        .groupBy(utc_date("ts").alias("event_date"), F.expr("coalesce(model_version, 0) AS model_version"), phase_or_unknown())
+        .groupBy(utc_date("ts").alias("event_date"), version, phase_or_unknown())
         .agg(*confusion_counts(is_flagged(), is_fraud()))
         .selectExpr(
             "*",

@@ -15,7 +15,7 @@ from tillwatch.models.forest import HEIGHT, N_SLOTS, Forest, as_matrix, seeded_f
 from tillwatch.operators.enrichment import AMOUNT
 from tillwatch.operators.scoring import score_with_assigned
 from tillwatch.ordering.asof import greatest_so_far
-from tillwatch.schemas import NODES_TYPE, SAVED_MODELS
+from tillwatch.schemas import MODEL, NODES_TYPE
 from tillwatch.session import freeze, ship_package
 
 
@@ -45,14 +45,16 @@ def fit_models(events: DataFrame, version: Column) -> DataFrame:
         nodes = seeded_forest().with_masses(counts["slot"].to_numpy(), counts["n"].to_numpy()).to_nodes()
         return pa.table({"version": counts["group"][:1], "nodes": pa.ListArray.from_arrays([0, len(nodes)], nodes)})
 
-    trees = _slot_counts(events, version, None).groupBy("group").applyInArrow(grow, f"version bigint, nodes {NODES_TYPE}")
+    counts = _slot_counts(events, version, None)
+    trees = counts.groupBy("group").applyInArrow(grow, f"version bigint, nodes {NODES_TYPE}")
     amounts = events.groupBy(version.cast("bigint").alias("version")).agg(
         F.max("ts").alias("saved_at"),
         F.count("*").alias("amount_n"),
         F.expr(f"avg({AMOUNT}) AS amount_mean"),
         F.expr(f"coalesce(stddev_samp({AMOUNT}), 0D) AS amount_std"),
     )
-    return amounts.join(trees, "version").select(*SAVED_MODELS)
+    halves = amounts.unionByName(trees, allowMissingColumns=True)
+    return halves.groupBy("version").agg(*(F.any_value(name, True).alias(name) for name in ("saved_at", *MODEL)))
 
 
 def walk_forward(events: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import seconds_between
-from tillwatch.operators.scoring import FIRST_VERSION
+from tillwatch.models.ensemble import FIRST_VERSION
 from tillwatch.operators.traffic import phase_changes
 from tillwatch.ordering.asof import greatest_so_far, next_time
 from tillwatch.ordering.running import running
@@ -37,7 +37,8 @@ def version_mismatches(scores: DataFrame, promotions: DataFrame) -> DataFrame:
     END AS status"""
     return (
         with_active_version(used, "arrived_at", promotions)
-        .groupBy(F.col("active_version").alias("expected_version"), F.col("model_version").alias("used_version"), F.expr(status))
+        .selectExpr("*", "active_version AS expected_version", "model_version AS used_version", status)
+        .groupBy("expected_version", "used_version", "status")
         .agg(
             F.count("*").alias("n_rows"),
             F.count_if("is_anomaly").alias("n_anomalies"),
@@ -63,7 +64,12 @@ def reconcile_versions(models: DataFrame, promotions: DataFrame, history: DataFr
     )
 
 
-def response_times(transactions: DataFrame, reports: DataFrame, triggers: DataFrame, promotions: DataFrame) -> DataFrame:
+def response_times(
+    transactions: DataFrame,
+    reports: DataFrame,
+    triggers: DataFrame,
+    promotions: DataFrame,
+) -> DataFrame:
     """For each stretch of one phase, the first drift report in it, the trigger after that and then the promotion."""
     changes = freeze(phase_changes(transactions).select("msg_id", "ts", "phase"))
     starts = changes.selectExpr("unix_micros(ts) AS since", "struct(unix_micros(ts) AS start, msg_id) AS entry")

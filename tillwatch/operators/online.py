@@ -19,10 +19,9 @@ from pyspark.sql.types import StructType
 
 from tillwatch.functions.features import feature_vector
 from tillwatch.models.controller import EventController
-from tillwatch.models.ensemble import FULL_DEVIATION, Model, anomaly_score
-from tillwatch.models.forest import FEATURES, NODE_TYPE, WINDOW_ROWS, Forest, as_matrix, seeded_forest
+from tillwatch.models.ensemble import FIRST_VERSION, FULL_DEVIATION, Model, anomaly_score
+from tillwatch.models.forest import NODE_TYPE, WINDOW_ROWS, Forest, as_matrix, seeded_forest
 from tillwatch.operators.enrichment import AMOUNT
-from tillwatch.operators.scoring import FIRST_VERSION
 from tillwatch.operators.thresholds import steer
 from tillwatch.ordering.folds import STATE, State, as_state, closing_states
 from tillwatch.ordering.running import running
@@ -90,7 +89,7 @@ def _with_tree_scores(numbered: DataFrame, keys: Sequence[str], forest: Forest |
     return chunks.groupBy(*keys, CHUNK).applyInArrow(score, schema).drop(CHUNK, IS_OWN)
 
 
-def score_windows(events: DataFrame, forest: Forest) -> DataFrame:
+def score_windows(events: DataFrame, forest: Forest | None) -> DataFrame:
     """Keep the forest's splits, and score each window of events by the masses of the window before."""
     vectors = events.select(*EVENT_ORDER, feature_vector().alias("features"))
     numbered = running(vectors, EVENT_ORDER, before={"_number": Count()}).drop("ts")
@@ -136,7 +135,7 @@ class Scorer:
 
     def score(self, events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Scorer]:
         """Score, flag and learn the events. Gives them with their scores, and the scorer that comes after them."""
-        scored = freeze(self._with_scores(events, order, []))
+        scored = freeze(self.with_scores(events, order))
         resumed = {(): as_state(self.threshold)}
         flagged, learned = side_by_side(
             events.sparkSession,
@@ -146,10 +145,8 @@ class Scorer:
         result = flagged.drop(STATE).withColumn("model_version", F.lit(self.version).cast("bigint"))
         return result, replace(learned, threshold=closing_states(flagged, order).get((), self.threshold))
 
-    def _loaded_forest(self) -> Forest | None:
-        return Forest.from_nodes(pa.array(self.nodes, NODE_TYPE)) if self.nodes else None
-
-    def _with_scores(self, events: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
+    def with_scores(self, events: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+        """Add the tree, deviation and anomaly scores. With keys, each key has its own copy of this scorer."""
         learned = "struct({}L AS n, double('{!r}') AS mean, double('{!r}') AS m2)".format(*self.amounts)
         numbered = running(events, order, keys, before={"_prior": _AMOUNTS}).withColumns(
             {
@@ -165,6 +162,9 @@ class Scorer:
             .withColumn("anomaly_score", F.round(score, SCORE_DECIMALS))
         )
 
+    def _loaded_forest(self) -> Forest | None:
+        return Forest.from_nodes(pa.array(self.nodes, NODE_TYPE)) if self.nodes else None
+
     def _after_learning(self, scored: DataFrame, time: str) -> Scorer:
         n_numbered = len(self.recent) + scored.count()
         n_kept = WINDOW_ROWS + n_numbered % WINDOW_ROWS
@@ -177,8 +177,3 @@ class Scorer:
             return self
         recent = [*self.recent, *(row.features for row in newest)][-n_kept:]
         return replace(self, amounts=tuple(newest[-1].amounts), recent=recent, clock=newest[-1].clock)
-
-
-def score_per_key(events: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
-    """Add the scores of one fresh online model per key."""
-    return Scorer()._with_scores(events, order, keys)

@@ -7,18 +7,16 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import feature_vector, with_stored_features
-from tillwatch.models.ensemble import FIXED_THRESHOLD, Model, anomaly_score
+from tillwatch.models.ensemble import FIRST_VERSION, FIXED_THRESHOLD, Model, anomaly_score
 from tillwatch.models.forest import as_matrix
 from tillwatch.ordering.asof import greatest_so_far
 from tillwatch.session import ship_package
 from tillwatch.sources.model_store import model_groups
 
-FIRST_VERSION = 1
-
 
 def _with_scores(rows: DataFrame, models: dict[int, Model]) -> DataFrame:
     """Score each row's ``features`` with the model of its ``model_version``; 0 if there is none."""
@@ -73,12 +71,15 @@ def score_as_of_arrival(events: DataFrame, saves: DataFrame) -> DataFrame:
 
     Before any save, a scorer has only an untrained model: version 1, which scores everything 0.
     """
-    first_saves = saves.groupBy("version").agg(F.min("saved_at").alias("saved_at"))
     log = saves.selectExpr("unix_micros(saved_at) AS since", "struct(version) AS entry")
     dated = greatest_so_far(events, "unix_micros(arrived_at)", log, "_saved")
     dated = dated.withColumn("model_version", F.col("_saved.version")).drop("_saved")
     lowest, highest = dated.agg(F.min("model_version"), F.max("model_version")).first()
-    in_use = saves.where(F.col("version").between(lowest, highest)).join(first_saves, ["version", "saved_at"], "left_semi")
+    in_use = (
+        saves.where(F.col("version").between(lowest, highest))
+        .withColumn("_save", F.row_number().over(Window.partitionBy("version").orderBy("saved_at", "amount_n")))
+        .where("_save = 1")
+    )
     untrained = dated.where("model_version IS NULL").withColumns(
         {"model_version": F.lit(FIRST_VERSION).cast("bigint"), "features": feature_vector()}
     )

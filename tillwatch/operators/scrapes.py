@@ -30,7 +30,7 @@ _BOUND_LABEL = r"\Ale=(\+Inf|[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?
 
 
 def _increases(samples: DataFrame) -> DataFrame:
-    """How much each counter rose in each tick's window, over all instances. A counter that fell has restarted from 0."""
+    """How much each counter rose in each tick's window, over all instances. One that fell has restarted from 0."""
     readings = freeze(samples.where(is_finite("reading")).select(*SERIES, "ts", "reading").distinct())
     steps = running(readings, ["ts"], SERIES, before={"previous": Max("struct(ts, reading)")}).dropna(subset="previous")
     per_tick = steps.groupBy(tick_of("ts"), "metric", "label_set").agg(

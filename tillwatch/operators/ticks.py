@@ -26,11 +26,10 @@ def in_trailing_windows(per_tick: DataFrame, seconds: int | str) -> DataFrame:
 def for_every_tick(series: DataFrame, covered: DataFrame) -> DataFrame:
     """Repeat each row for all ticks from the first to the last of ``covered``, a day at a time."""
     span = covered.agg(F.struct(F.min("tick").alias("first"), F.max("tick").alias("last"))).scalar()
-    return (
-        series.withColumn("_span", span)
-        .selectExpr("*", f"explode(sequence(_span.first, _span.last, {DAY})) AS _from")
-        .selectExpr(*series.columns, f"explode(sequence(_from, least(_from + {DAY - 1}, _span.last), {TICK_SECONDS})) AS tick")
-    )
+    days = f"explode(sequence(_span.first, _span.last, {DAY})) AS _from"
+    ticks = f"explode(sequence(_from, least(_from + {DAY - 1}, _span.last), {TICK_SECONDS})) AS tick"
+    per_day = series.withColumn("_span", span).selectExpr("*", days)
+    return per_day.repartition(series.sparkSession.sparkContext.defaultParallelism).selectExpr(*series.columns, ticks)
 
 
 def trailing_sums(

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite_sql
-from tillwatch.functions.phases import FULL_CYCLE, PHASES, SHORT_CYCLE, Cycle, is_known_phase, phase_code, scheduled_phase
+from tillwatch.functions.phases import FULL_CYCLE, PHASES, SHORT_CYCLE, Cycle, phase_code, scheduled_phase
 from tillwatch.functions.risk import is_fraud
 from tillwatch.models.forest import FEATURES
 from tillwatch.ordering.running import running
@@ -62,14 +62,16 @@ def phase_changes(
 def label_rates(transactions: DataFrame, length: int = LABEL_RATE_WINDOW) -> DataFrame:
     """For every transaction, the share of fraud labels among the last ``length`` of the whole stream."""
     counted = count_in_last_rows(transactions.select(*EVENT_ORDER, "anomaly_label"), EVENT_ORDER, is_fraud(), length)
-    return counted.selectExpr("msg_id", "ts", "n_window", "n_matching AS n_labelled", "n_matching / n_window AS label_rate")
+    return counted.selectExpr(
+        "msg_id", "ts", "n_window", "n_matching AS n_labelled", "n_matching / n_window AS label_rate"
+    )
 
 
 def profile_features(enriched: DataFrame) -> DataFrame:
     """Each model feature's distribution per phase, and its shift from normal traffic in standard deviations."""
     pairs = ", ".join(f"'{name}', {finite_sql(f'double({name})')}" for name in FEATURES)
     profile = (
-        enriched.where(is_known_phase())
+        enriched.where(F.col("phase").isin(*PHASES))
         .selectExpr("phase", f"stack({len(FEATURES)}, {pairs}) AS (feature, value)")
         .groupBy("phase", "feature")
         .agg(

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
+from tillwatch.functions.clock import instant
 from tillwatch.functions.features import feature_vector, with_stored_features
-from tillwatch.models.ensemble import Model
+from tillwatch.models.ensemble import FIRST_VERSION, Model
 from tillwatch.models.forest import FEATURES, WINDOW_ROWS, as_matrix, seeded_forest
 from tillwatch.ordering.newest import RecentRows
 from tillwatch.schemas import EVENT_ORDER, MODEL, NODES_TYPE, SCORED_EVENTS, Schema, ddl
@@ -43,19 +47,26 @@ _VERDICTS: Schema = {
     "active_version": "bigint",
 }
 
-_AMOUNT_FEATURE = f"features[{FEATURES.index('amount')}]"
+# The amount is the first feature.
+_AMOUNT_FEATURE = "features[0]"
+_END_OF_TIME = 2**62
 _SAMPLE = "struct(recency, coalesce(anomaly_label, 0) AS label, features)"
 
 
 def _as_of_now(spark: SparkSession) -> DataFrame:
-    return spark.sql("SELECT timestamp_micros(4611686018427387904L) AS as_of")
+    return spark.range(1).select(instant(_END_OF_TIME).alias("as_of"))
 
 
-def _training_windows(history: DataFrame, requests: DataFrame, depth: int) -> RecentRows:
+def _training_windows(
+    history: DataFrame,
+    requests: DataFrame,
+    depth: int,
+    features: Sequence[str] = FEATURES,
+) -> RecentRows:
     """Rows of equal time are ordered by all other columns, so that every run picks the same ones."""
 
     def as_samples(rows: DataFrame) -> DataFrame:
-        return with_stored_features(rows).drop(*SCORED_EVENTS.keys() - {"ts", "event_id", "anomaly_label"})
+        return with_stored_features(rows, features).drop(*SCORED_EVENTS.keys() - {"ts", "event_id", "anomaly_label"})
 
     return RecentRows(history.selectExpr(*SCORED_EVENTS), list(SCORED_EVENTS), requests, depth, as_samples)
 
@@ -83,7 +94,7 @@ def _amount_moments(recent: RecentRows, skipped: int) -> DataFrame:
 
 def moments_by_trigger(history: DataFrame, triggers: DataFrame, depth: int = TRAINING_ROWS) -> DataFrame:
     """For each trigger, the deviation model of the history as it stood then."""
-    recent = _training_windows(history, triggers.selectExpr("msg_id", "ts AS as_of"), depth)
+    recent = _training_windows(history, triggers.selectExpr("msg_id", "ts AS as_of"), depth, ["amount"])
     status = f"if(n_samples < {MIN_TRAINING_ROWS}, '{INSUFFICIENT_DATA}', 'trained') AS status"
     return _amount_moments(recent, 0).selectExpr("msg_id", "n_samples", status, "amount_mean", "amount_std")
 
@@ -144,34 +155,42 @@ def _shadow_rows(samples: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
     return as_matrix(samples.field("features")), samples.field("label").to_numpy()
 
 
+def _contest(champion: Model | None, entries: pa.RecordBatch, index: int) -> tuple[dict, Model | None]:
+    """The verdict on one challenger, and the champion after it.
+
+    A challenger without a version gets the next one. Without a champion, it only has to match itself.
+    """
+    if entries["n_samples"][index].as_py() < MIN_TRAINING_ROWS:
+        return {"status": INSUFFICIENT_DATA}, champion
+    challenger, rows = Model.from_row(entries, index), _shadow_rows(entries["samples"][index].values)
+    counts = {"old_correct": (champion or challenger).n_correct(*rows), "new_correct": challenger.n_correct(*rows)}
+    if counts["new_correct"] < counts["old_correct"]:
+        return counts | {"status": LOWER_PRECISION}, champion
+    if challenger.version is None:
+        challenger = replace(challenger, version=champion.version + 1 if champion else FIRST_VERSION)
+    return counts | {"status": PROMOTED}, challenger
+
+
 def _hold_contests(challengers: DataFrame, first_champion: Model | None) -> DataFrame:
     """Let each challenger in turn face the champion on its own shadow samples.
 
-    Who is champion depends on all contests before, so they are held one after another, but on one small row
-    each. A challenger without a version gets the next one; without a champion, it only has to match itself.
+    Who is champion depends on all contests before, so they are held one after another, but on one small row each.
     """
     ship_package(challengers.sparkSession)
+    schema = StructType.fromDDL(ddl(_VERDICTS))
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        champion, version = first_champion, first_champion and first_champion.version
-        for batch in batches:
+        champion = first_champion
+        for entries in batches:
             verdicts = []
-            for index, turn in enumerate(batch["turn"].to_pylist()):
-                verdict = {"turn": turn, "status": INSUFFICIENT_DATA, "champion_version": version}
-                if batch["n_samples"][index].as_py() >= MIN_TRAINING_ROWS:
-                    challenger, rows = Model.from_row(batch, index), _shadow_rows(batch["samples"][index].values)
-                    old, new = (champion or challenger).n_correct(*rows), challenger.n_correct(*rows)
-                    verdict |= {"status": PROMOTED if new >= old else LOWER_PRECISION, "old_correct": old, "new_correct": new}
-                    if new >= old:
-                        champion = challenger
-                        version = (version or 0) + 1 if challenger.version is None else challenger.version
-                verdicts.append(verdict | {"active_version": version})
-            yield pa.RecordBatch.from_pylist(verdicts, verdict_schema)
-
-    kinds = {"bigint": pa.int64(), "int": pa.int32(), "string": pa.string()}
-    verdict_schema = pa.schema({name: kinds[kind] for name, kind in _VERDICTS.items()})
+            for index, turn in enumerate(entries["turn"].to_pylist()):
+                before = {"turn": turn, "champion_version": champion and champion.version}
+                verdict, champion = _contest(champion, entries, index)
+                verdicts.append(before | verdict | {"active_version": champion and champion.version})
+            yield pa.RecordBatch.from_pylist(verdicts, to_arrow_schema(schema))
+
     in_turn = challengers.select("turn", "version", "n_samples", "samples", *MODEL).repartition(1)
-    return in_turn.sortWithinPartitions("turn").mapInArrow(hold, ddl(_VERDICTS))
+    return in_turn.sortWithinPartitions("turn").mapInArrow(hold, schema)
 
 
 def replay_promotions(events: DataFrame, models: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.risk import label_rule
 from tillwatch.operators.enrichment import AMOUNT, of_known_users
 from tillwatch.ordering.running import running
-from tillwatch.ordering.summaries import Count, Sum
+from tillwatch.ordering.summaries import Sum
 from tillwatch.schemas import EVENT_ORDER, Schema
 
 # The average assumed for a user's first payment.

@@ -14,7 +14,9 @@ BLOCK = "_block"
 
 BLOCK_ROWS_SETTING = "spark.tillwatch.blockRows"
 DEFAULT_BLOCK_ROWS = 2_000_000
-MIN_BLOCK_ROWS = 4_000
+
+# A smaller block takes less time than it takes to schedule one.
+MIN_BLOCK_ROWS = 20_000
 
 # Everything that is collected or broadcast per block is bounded by this.
 MAX_BLOCKS = 50_000
@@ -36,7 +38,8 @@ def with_count_below(rows: DataFrame, name: str, value: str, ascending: Column,
     """
     search = rows.withColumns({"_ascending": ascending, "_sought": F.expr(value), name: F.lit(0)})
     for stride in (1 << bit for bit in reversed(range(size.bit_length()))):
-        search = search.withColumn(name, F.expr(f"{name} + if(get(_ascending, {name} + {stride - 1}) < _sought, {stride}, 0)"))
+        is_below = f"get(_ascending, {name} + {stride - 1}) < _sought"
+        search = search.withColumn(name, F.expr(f"{name} + if({is_below}, {stride}, 0)"))
     return search.selectExpr(*rows.columns, f"explode(array({name})) AS {name}")
 
 
@@ -98,10 +101,13 @@ class Blocks:
         """Place only the rows of keys that may span several blocks: at most two such keys per block."""
         return self.place(rows.where(f"{self._key_hash} IN ({', '.join(map(str, sorted(self._cut_hashes)))})"))
 
-    def matches_cut(self, columns: Sequence[str]) -> Column:
-        """Whether a placed row equals, in these columns, the cut that ends its block."""
-        cut = F.get(self._cuts, F.col(BLOCK))
-        matches = cut.isNotNull()
-        for name in columns:
-            matches &= cut[name].eqNullSafe(F.expr(f"{self._position}.{name}"))
-        return matches
+    def has_cut_key(self) -> Column:
+        """Whether a placed row has the key of the cut that ends its block."""
+        if not self.keys:
+            return F.col(BLOCK) < len(self.cuts)
+        cut, position = F.get(self._cuts, BLOCK), F.expr(self._position)
+        return cut.dropFields(*self.order).eqNullSafe(position.dropFields(*self.order))
+
+    def is_at_cut(self) -> Column:
+        """Whether a placed row has the very position of the cut that ends its block."""
+        return F.get(self._cuts, BLOCK).eqNullSafe(F.expr(self._position))

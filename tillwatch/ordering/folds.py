@@ -148,7 +148,7 @@ def _opening_states(rows: DataFrame, blocks: Blocks, fold: Fold, resumed: Mappin
         for block, key in enumerate(cut_keys)
         if block == 0 or key != cut_keys[block - 1]
     }
-    crossing = blocks.place_cut_keys(rows).where(blocks.matches_cut(blocks.keys))
+    crossing = blocks.place_cut_keys(rows).where(blocks.has_cut_key())
     crossing = blocks.gather(crossing.select(*dict.fromkeys([BLOCK, *blocks.order, *fold.inputs]))).persist()
     cores = rows.sparkSession.sparkContext.defaultParallelism
 

@@ -61,6 +61,7 @@ def running(
         .selectExpr("*", *(local(item) for item in wanted if item.direction == "ASC"))
     )
     if blocks.count == 1:
+        # Nothing is carried: nulls of the summaries' types.
         result = result.selectExpr("*", *(f"if(false, _local_{w.name}, NULL) AS _carried_{w.name}" for w in wanted))
     else:
         carried = _carried(_in_parts(blocks.place_cut_keys(rows), blocks, peers), keys, wanted)
@@ -87,15 +88,16 @@ def _in_parts(placed: DataFrame, blocks: Blocks, peers: bool) -> DataFrame:
     if not peers:
         return placed.withColumn(_PART, F.expr(f"2 * {BLOCK}"))
     scattered = f"if({_IS_TIED}, pmod(hash({', '.join(placed.columns)}), {blocks.count}), {BLOCK})"
-    tied = blocks.matches_cut(blocks.keys + blocks.order)
-    return placed.withColumn(_PART, 2 * F.col(BLOCK) + tied.cast("int")).withColumn(BLOCK, F.expr(scattered))
+    part = 2 * F.col(BLOCK) + blocks.is_at_cut().cast("int")
+    return placed.withColumn(_PART, part).withColumn(BLOCK, F.expr(scattered))
 
 
 def _carried(rows: DataFrame, keys: Sequence[str], wanted: list[_Wanted]) -> DataFrame:
     """For each part of a key that spans blocks, the summaries of the key's other parts."""
 
     def from_other_parts(item: _Wanted) -> str:
-        layout = _layout([*keys, f"{_PART} >= 0"], [_PART], item.direction)
+        # At most two rows per block, so without keys they may share a task.
+        layout = _layout(keys or [f"{_PART} >= 0"], [_PART], item.direction)
         without_own = item.summary.of_parts(f"_of_{item.name}", Frame(layout, "1 PRECEDING"))
         for_tied = item.summary.of_parts(f"_of_{item.name}", Frame(layout, item.end))
         return f"if({_IS_TIED}, {for_tied}, {without_own}) AS _carried_{item.name}"

@@ -1,4 +1,7 @@
-WITH moments AS (SELECT user_id, ts AS alert_ts, count(*) AS n_alerts FROM alerts WHERE user_id IS NOT NULL GROUP BY ALL)
+WITH moments AS (
+    SELECT user_id, ts AS alert_ts, count(*) AS n_alerts
+    FROM alerts WHERE user_id IS NOT NULL GROUP BY ALL
+)
 SELECT m.*, count(s.ts) AS n_events, count(*) FILTER (is_anomaly) AS n_anomalies,
     coalesce(sum(amount) FILTER (isfinite(amount)), 0) AS total_amount,
     max(anomaly_score) FILTER (isfinite(anomaly_score)) AS max_score,

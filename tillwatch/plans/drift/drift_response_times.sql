@@ -11,7 +11,8 @@ reported AS (
     GROUP BY ALL
 ),
 triggered AS (
-    SELECT *, (SELECT min(ts) FROM retraining_triggers WHERE ts >= drift_at AND ts < deadline) AS trigger_at FROM reported
+    SELECT *, (SELECT min(ts) FROM retraining_triggers WHERE ts >= drift_at AND ts < deadline) AS trigger_at
+    FROM reported
 ),
 promoted AS (
     SELECT *, (SELECT min(trained_at) FROM model_versions WHERE trained_at >= trigger_at AND trained_at < deadline)

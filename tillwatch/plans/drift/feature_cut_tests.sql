@@ -1,5 +1,6 @@
 WITH readings AS (
-    SELECT feature, epoch_us(ts) // 60000000 AS minute_no, minute_no // 1440 AS day_no, if(isfinite(stated), stated, 0) AS x
+    SELECT feature, epoch_us(ts) // 60000000 AS minute_no, minute_no // 1440 AS day_no,
+        if(isfinite(stated), stated, 0) AS x
     FROM (
         SELECT ts, unnest(['amount', 'amount_zscore', 'anomaly_score']) AS feature,
             unnest([amount, amount_zscore, anomaly_score]) AS stated
@@ -11,7 +12,9 @@ splits AS (
         avg(x) OVER earlier AS mean_before, avg(x) OVER later AS mean_after,
         var_pop(x) OVER (PARTITION BY feature, day_no) AS v
     FROM readings
-    WINDOW earlier AS (PARTITION BY feature, day_no ORDER BY minute_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
+    WINDOW earlier AS (
+            PARTITION BY feature, day_no ORDER BY minute_no RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING
+        ),
         later AS (PARTITION BY feature, day_no ORDER BY minute_no DESC)
     QUALIFY row_number() OVER (PARTITION BY feature, minute_no) = 1 AND n0 >= 5 AND n1 >= 5
 )

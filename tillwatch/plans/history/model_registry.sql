@@ -1,5 +1,6 @@
 WITH known AS (
-    SELECT version FROM saved_models UNION SELECT version FROM model_versions UNION SELECT model_version FROM scored_events
+    SELECT version FROM saved_models UNION SELECT version FROM model_versions
+    UNION SELECT model_version FROM scored_events
 )
 SELECT k.version,
     k.version IN (SELECT version FROM saved_models) AS has_model,

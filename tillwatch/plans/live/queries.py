@@ -29,11 +29,20 @@ from tillwatch.streaming.runner import Feed
 
 _N_BATCHES = 2
 
+# The order in which the tables that have no time of arrival are replayed.
+_POSITIONS = {
+    "retraining_triggers": "msg_id",
+    "alerts": "unix_micros(ts)",
+    "drift_events": "unix_micros(ts)",
+    "metric_samples": "unix_micros(ts)",
+}
 
-def _replayed(spark: SparkSession, data_dir: str, table: str, at: Layout, position: str = ARRIVAL_CLOCK) -> Iterator[Feed]:
+
+def _replayed(spark: SparkSession, data_dir: str, table: str, at: Layout) -> Iterator[Feed]:
     """Give the feed of the table's topic each time that it has a new batch."""
     feed = Feed(f"{at.root}/topics/{table}", at.restart("service"), PARQUET, drain=True)
     topic = Topic(spark, feed.source, INPUT_TABLES[table], PARQUET)
+    position = _POSITIONS.get(table, ARRIVAL_CLOCK)
     return (feed for _ in replay(read_input(spark, data_dir, table), topic, _N_BATCHES, position))
 
 
@@ -127,7 +136,7 @@ def retrain_on_triggers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     at = fresh_layout(spark, "retrainer")
     history = input_path(data_dir, "scored_events")
     ModelStore(spark, at.models).add(read_input(spark, data_dir, "saved_models"))
-    for feed in _replayed(spark, data_dir, "retraining_triggers", at, "msg_id"):
+    for feed in _replayed(spark, data_dir, "retraining_triggers", at):
         retrain.start_retrainer(spark, feed, history, at.models, at.promotions, at.retraining_runs).awaitTermination()
     return Topic(spark, at.retraining_runs, RUN_OUTCOMES, PARQUET).read().drop("ts")
 
@@ -167,11 +176,10 @@ def archive_scored_events_stream(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def _chart(spark: SparkSession, data_dir: str, source: str, start: Callable, schema: Schema) -> DataFrame:
-    """The table that a chart service keeps from a source, which is replayed by arrival or else by its own time."""
+    """The table that a chart service keeps from a source."""
     at = fresh_layout(spark, "chart")
     table = f"{at.root}/tables/chart"
-    position = ARRIVAL_CLOCK if "arrived_at" in INPUT_TABLES[source] else "unix_micros(ts)"
-    for feed in _replayed(spark, data_dir, source, at, position):
+    for feed in _replayed(spark, data_dir, source, at):
         start(spark, feed, table).awaitTermination()
     return Table(spark, table, schema).read().select(*schema)
 

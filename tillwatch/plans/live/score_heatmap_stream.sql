@@ -4,7 +4,8 @@ WITH counted AS (
     WHERE isfinite(anomaly_score)
 ),
 compared AS (
-    SELECT *, unnest(['0.0', '0.1', '0.2', '0.3', '0.4', '0.5', '0.6', '0.7', '0.8', '0.9', '1.0', '+Inf']) AS le FROM counted
+    SELECT *, unnest(['0.0', '0.1', '0.2', '0.3', '0.4', '0.5', '0.6', '0.7', '0.8', '0.9', '1.0', '+Inf']) AS le
+    FROM counted
 )
 SELECT to_timestamp(t) AS tick, le, count(*) FILTER (anomaly_score <= le::DOUBLE) AS n_cumulative,
     n_cumulative / 60 AS rate_per_s

@@ -8,11 +8,17 @@ panels (panel, reading, yellow, red) AS (
     UNION ALL SELECT 'threshold', arg_min(threshold_used, recency), 0.8, 0.9 FROM scores WHERE isfinite(threshold_used)
     UNION ALL SELECT 'drift_events', count(*), 5, 20 FROM drift_events
     UNION ALL SELECT 'seconds_since_drift',
-        (epoch_us(greatest(max(ts), (SELECT max(ts) FROM scores))) - epoch_us(max(ts))) / 1e6, 300, 600 FROM drift_events
-    UNION ALL SELECT 'phase', arg_min(list_position(['normal', 'drift', 'attack'], phase) - 1, recency), 1, 2 FROM scores
+        (epoch_us(greatest(max(ts), (SELECT max(ts) FROM scores))) - epoch_us(max(ts))) / 1e6, 300, 600
+        FROM drift_events
+    UNION ALL SELECT 'phase', arg_min(list_position(['normal', 'drift', 'attack'], phase) - 1, recency), 1,
+        2 FROM scores
 )
 SELECT panel, reading,
-    CASE WHEN red IS NULL THEN 'blue' WHEN reading >= red THEN 'red' WHEN reading >= yellow THEN 'yellow' ELSE 'green' END
-        AS colour,
+    CASE
+        WHEN red IS NULL THEN 'blue'
+        WHEN reading >= red THEN 'red'
+        WHEN reading >= yellow THEN 'yellow'
+        ELSE 'green'
+    END AS colour,
     if(panel = 'phase', ['NORMAL', 'DRIFT', 'ATTACK'][reading::BIGINT + 1], NULL) AS caption
 FROM panels

@@ -27,9 +27,9 @@ def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 def transactions_to_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole event path: each raw payment's z-score, anomaly score, threshold, severity and whether it fired."""
     root = fresh_layout(spark, "event-path").root
-    return alert_on_transactions(spark, input_path(data_dir, "raw_transactions"), root).selectExpr(
-        "msg_id", "user_id", "ts", "exact_zscore AS amount_zscore", "anomaly_score", "threshold_used", "severity", "fired"
-    )
+    events = alert_on_transactions(spark, input_path(data_dir, "raw_transactions"), root)
+    verdict = "anomaly_score", "threshold_used", "severity", "fired"
+    return events.selectExpr("msg_id", "user_id", "ts", "exact_zscore AS amount_zscore", *verdict)
 
 
 def closed_loop_replay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,7 +53,7 @@ def score_by_merchant_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from one online model per merchant category, so that a payment is judged against its own kind."""
     events = read_input(spark, data_dir, "enriched_features")
     segmented = events.select(*EVENT_ORDER, *FEATURES, merchant_segment().alias("segment"))
-    return online.score_per_key(segmented, EVENT_ORDER, ["segment"]).select("msg_id", "segment", *_SCORES)
+    return online.Scorer().with_scores(segmented, EVENT_ORDER, ["segment"]).select("msg_id", "segment", *_SCORES)
 
 
 def deviation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

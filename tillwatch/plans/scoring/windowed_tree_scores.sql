@@ -2,7 +2,10 @@ WITH RECURSIVE models AS (SELECT * FROM saved_models ORDER BY version DESC LIMIT
 -- include: event_features,
 pairs AS (SELECT msg_id AS id, unnest((SELECT list(version) FROM models)) AS version FROM enriched_features),
 -- include: tree_paths,
-windows AS (SELECT msg_id AS id, (row_number() OVER (ORDER BY ts, msg_id) - 1) // 250 AS window_no FROM enriched_features),
+windows AS (
+    SELECT msg_id AS id, (row_number() OVER (ORDER BY ts, msg_id) - 1) // 250 AS window_no
+    FROM enriched_features
+),
 visits AS (SELECT * FROM paths JOIN windows USING (id)),
 counted AS (SELECT window_no + 1 AS window_no, tree, node, count(*) AS n FROM visits GROUP BY ALL),
 stops AS (

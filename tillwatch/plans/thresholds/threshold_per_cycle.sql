@@ -1,5 +1,6 @@
 WITH RECURSIVE cycles AS (
-    SELECT cycle_no, count(*) AS n_rows, max(ts) AS last_ts, list(if(isfinite(anomaly_score), anomaly_score, 0)) AS scores
+    SELECT cycle_no, count(*) AS n_rows, max(ts) AS last_ts,
+        list(if(isfinite(anomaly_score), anomaly_score, 0)) AS scores
     FROM (SELECT *, (row_number() OVER (ORDER BY ts, msg_id) - 1) // 100 AS cycle_no FROM anomaly_scores)
     GROUP BY cycle_no
 ),

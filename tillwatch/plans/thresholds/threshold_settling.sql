@@ -13,7 +13,8 @@ walk AS (
     FROM walk w JOIN rates r ON r.model_version = w.model_version AND r.phase = w.phase AND r.pct = w.next_pct
     WHERE NOT list_contains(w.visited, r.pct)
 )
-SELECT model_version, phase, n_rows, pct / 100 AS threshold, rate AS flagged_rate, (len(visited) - 1)::INTEGER AS n_moves,
+SELECT model_version, phase, n_rows, pct / 100 AS threshold, rate AS flagged_rate,
+    (len(visited) - 1)::INTEGER AS n_moves,
     CASE WHEN next_pct IS NULL THEN 'in_band' WHEN next_pct BETWEEN 50 AND 95 THEN 'oscillates' ELSE 'at_limit' END
         AS outcome
 FROM walk

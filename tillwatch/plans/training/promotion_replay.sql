@@ -28,7 +28,10 @@ contests AS (
     LEFT JOIN results challenger ON challenger.turn = m.turn AND challenger.version = m.version
 )
 SELECT version, champion_version, old_correct, new_correct,
-    CASE WHEN new_correct IS NULL THEN 'insufficient_data' WHEN winner = version THEN 'promoted' ELSE 'lower_precision' END
-        AS status
+    CASE
+        WHEN new_correct IS NULL THEN 'insufficient_data'
+        WHEN winner = version THEN 'promoted'
+        ELSE 'lower_precision'
+    END AS status
 FROM contests
 WHERE turn > 1

@@ -20,7 +20,9 @@ DAY_COLUMN = "event_date"
 class Table:
     """A plain Parquet folder with one writer at a time, partitioned by the UTC date of a time column.
 
-    A table without a time names one of its own columns as ``partition`` instead.
+    A table without a time names one of its own columns as ``partition`` instead. Rows are normally shuffled so
+    that a small partition gets one file per write. A ``bulk`` table takes whole streams, whose tasks are large
+    enough to write their own files, and saves that shuffle.
     """
 
     def __init__(
@@ -32,10 +34,11 @@ class Table:
         time: str = "ts",
         partition: str = DAY_COLUMN,
         file_order: Sequence[str] = (),
+        bulk: bool = False,
     ):
         self.location = Location(spark, path)
         self.schema = schema | {partition: schema.get(partition, "date")}
-        self._time, self._partition, self._file_order = time, partition, file_order
+        self._time, self._partition, self._file_order, self._bulk = time, partition, file_order, bulk
         self._placed_here: set[str] = set()
 
     def read(self) -> DataFrame:
@@ -114,16 +117,16 @@ class Table:
         return rows if self._partition in rows.columns else rows.withColumn(DAY_COLUMN, utc_date(self._time))
 
     def _write(self, rows: DataFrame, target: Location) -> None:
-        # Rebalancing gathers a small partition into one file and splits a large one over many tasks.
-        balanced = conform(self._with_partition(rows), self.schema).hint("rebalance", self._partition)
+        rows = conform(self._with_partition(rows), self.schema)
+        balanced = rows if self._bulk else rows.hint("rebalance", self._partition)
         ordered = balanced.sortWithinPartitions(self._partition, *self._file_order)
         ordered.write.mode("append").partitionBy(self._partition).parquet(target.uri)
 
 
-def history_table(spark: SparkSession, path: str) -> Table:
+def history_table(spark: SparkSession, path: str, bulk: bool = False) -> Table:
     """The scored events that retraining reads. File statistics narrow a look-up by user and time."""
     schema = schemas.SCORED_EVENTS | schemas.SOURCE_MESSAGE | {"rescored": "boolean"}
-    return Table(spark, path, schema, file_order=("user_id", "ts"))
+    return Table(spark, path, schema, file_order=("user_id", "ts"), bulk=bulk)
 
 
 def alerts_table(spark: SparkSession, path: str) -> Table:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -9,14 +11,20 @@ from tillwatch import schemas
 from tillwatch.jobs.ingest import decode_or_quarantine, rejected_messages_table
 from tillwatch.operators.arrival_windows import WINDOW_ENTRIES, enrich_arrivals
 from tillwatch.operators.enrichment import as_published
-from tillwatch.session import freeze
+from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
 
 EXACT_FEATURES = {"msg_id": "bigint", "user_id": "bigint", "ts": "timestamp"} | schemas.DERIVED_FEATURES
 
 
-def start_enricher(spark: SparkSession, feed: Feed, output: str, quarantine: str, exact_output: str = "") -> StreamingQuery:
+def start_enricher(
+    spark: SparkSession,
+    feed: Feed,
+    output: str,
+    quarantine: str,
+    exact_output: str = "",
+) -> StreamingQuery:
     """Decode raw messages, keep a 60-second window per user and publish enriched JSON messages.
 
     The messages have their features to four decimals. ``exact_output``, if given, also gets them unrounded.
@@ -27,8 +35,8 @@ def start_enricher(spark: SparkSession, feed: Feed, output: str, quarantine: str
     def handle(messages: DataFrame, batch: int) -> None:
         arrivals = decode_or_quarantine(messages, rejected)
         enriched, entries = enrich_arrivals(arrivals, windows.latest(before=batch).rows(WINDOW_ENTRIES))
+        enriched, entries = side_by_side(spark, partial(freeze, enriched), partial(freeze, entries))
         if exact_output:
-            enriched = freeze(enriched)
             Topic(spark, exact_output, EXACT_FEATURES, PARQUET).publish(enriched, batch)
         topic.publish(as_published(enriched), batch)
         windows.save(batch, rows=entries)

@@ -21,7 +21,13 @@ def as_raw_messages(records: DataFrame) -> DataFrame:
     )
 
 
-def start_intake(spark: SparkSession, feed: Feed, servers: str, output: str, starting_offsets: str = "latest") -> StreamingQuery:
+def start_intake(
+    spark: SparkSession,
+    feed: Feed,
+    servers: str,
+    output: str,
+    starting_offsets: str = "latest",
+) -> StreamingQuery:
     """Copy the Kafka topic that the source names into a topic of raw messages."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": feed.source, "startingOffsets": starting_offsets}
     records = spark.readStream.format("kafka").options(**options).load()

@@ -12,6 +12,8 @@ from tillwatch.schemas import Schema
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.topics import JSON, Topic
 
+Handler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,7 +42,7 @@ class Feed:
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}
         return writer.option("checkpointLocation", f"{self.restart}/progress").trigger(**trigger).start()
 
-    def start(self, stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> StreamingQuery:
+    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with every micro-batch that has rows, and its number. The batch is read only once."""
 
         def handle_cached(batch: DataFrame, number: int) -> None:

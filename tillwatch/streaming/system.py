@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections import ChainMap
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch import schemas
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.jobs.ingest import rejected_messages_table
-from tillwatch.models.ensemble import FIXED_THRESHOLD
-from tillwatch.operators.scoring import FIRST_VERSION
+from tillwatch.models.ensemble import FIRST_VERSION, FIXED_THRESHOLD
 from tillwatch.operators.training import RUN_OUTCOMES
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.model_store import ModelStore, promotion_log
@@ -26,7 +26,8 @@ from tillwatch.streaming.retrain import start_retrainer
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.score import start_scorer
 
-Starter = Callable[[], StreamingQuery]
+Services = Mapping[Callable[..., StreamingQuery], tuple]
+"""Functions that start a service, each with its arguments after the session."""
 
 
 def run_services(
@@ -49,40 +50,45 @@ def run_services(
     def feed(service: str, topic: str, topic_format: str = JSON) -> Feed:
         return Feed(topic, at.restart(service), topic_format, drain)
 
-    watcher = (spark, feed("watcher", at.scores_topic), at.drift, at.drift_topic, at.triggers_topic)
-    router = (spark, feed("router", at.scores_topic), at.alerts, at.outbox, at.alert_tallies, least_severity)
-    retrainer = (spark, feed("retrainer", at.triggers_topic), at.history, at.models, at.promotions, at.retraining_runs)
-    stages: list[list[Starter]] = [
-        [lambda: start_enricher(spark, feed("enricher", source, source_format), at.enriched_topic, at.rejected_messages)],
-        [lambda: start_scorer(spark, feed("scorer", at.enriched_topic), at.scores_topic, at.models, start_threshold)],
-        [
-            lambda: start_drift_watcher(*watcher),
-            lambda: start_alert_router(*router),
-            lambda: start_archiver(spark, feed("archiver", at.scores_topic), at.history, at.scores_without_id),
-            lambda: start_forwarder(spark, feed("forwarder", at.scores_topic), at.anomalies_topic),
-        ],
-        [lambda: start_retrainer(*retrainer)],
+    enricher = feed("enricher", source, source_format), at.enriched_topic, at.rejected_messages
+    scorer = feed("scorer", at.enriched_topic), at.scores_topic, at.models, start_threshold
+    watcher = feed("watcher", at.scores_topic), at.drift, at.drift_topic, at.triggers_topic
+    router = feed("router", at.scores_topic), at.alerts, at.outbox, at.alert_tallies, least_severity
+    archiver = feed("archiver", at.scores_topic), at.history, at.scores_without_id
+    forwarder = feed("forwarder", at.scores_topic), at.anomalies_topic
+    retrainer = feed("retrainer", at.triggers_topic), at.history, at.models, at.promotions, at.retraining_runs
+
+    stages: list[Services] = [
+        {start_enricher: enricher},
+        {start_scorer: scorer},
+        {
+            start_drift_watcher: watcher,
+            start_alert_router: router,
+            start_archiver: archiver,
+            start_forwarder: forwarder,
+        },
+        {start_retrainer: retrainer},
     ]
     if drain:
         for stage in stages:
-            if input_ended and stage is stages[-1]:
-                finish_drift_watcher(*watcher)
-            with _running(stage) as queries:
+            with _running(spark, stage) as queries:
                 for query in queries:
                     query.awaitTermination()
+            if input_ended and start_drift_watcher in stage:
+                finish_drift_watcher(spark, *watcher)
     else:
-        with _running([start for stage in stages for start in stage]) as queries:
-            while not any(query.awaitTermination(1) for query in queries):
+        with _running(spark, ChainMap(*stages)) as queries:
+            while not any(query.awaitTermination(timeout=1) for query in queries):
                 continue
     return written_counts(spark, root)
 
 
 @contextmanager
-def _running(starters: list[Starter]) -> Iterator[list[StreamingQuery]]:
+def _running(spark: SparkSession, services: Services) -> Iterator[list[StreamingQuery]]:
     queries: list[StreamingQuery] = []
     try:
-        for start in starters:
-            queries.append(start())
+        for start, arguments in services.items():
+            queries.append(start(spark, *arguments))
         yield queries
     finally:
         for query in queries:
@@ -93,6 +99,7 @@ def written_counts(spark: SparkSession, root: str) -> DataFrame:
     """One row that counts what the services have written."""
     at = Layout(root)
     scores = Topic(spark, at.scores_topic, {"is_anomaly": "boolean"}).read()
+    tallies = Table(spark, at.alert_tallies, schemas.ALERT_TALLIES).read()
     figures = {
         "n_rejected": (rejected_messages_table(spark, at.rejected_messages).read(), "count(*)"),
         "n_enriched": (Topic(spark, at.enriched_topic, schemas.SOURCE_MESSAGE).read(), "count(*)"),
@@ -100,7 +107,7 @@ def written_counts(spark: SparkSession, root: str) -> DataFrame:
         "n_archived": (history_table(spark, at.history).read(), "count(*)"),
         "n_flagged": (scores, "count_if(is_anomaly)"),
         "n_alerts": (alerts_table(spark, at.alerts).read(), "count(*)"),
-        "n_suppressed": (Table(spark, at.alert_tallies, schemas.ALERT_TALLIES).read(), "coalesce(sum(n_suppressed), 0)"),
+        "n_suppressed": (tallies, "coalesce(sum(n_suppressed), 0)"),
         "n_drift_events": (drift_table(spark, at.drift).read(), "count(*)"),
         "n_triggers": (Topic(spark, at.triggers_topic, schemas.RETRAINING_TRIGGERS).read(), "count(*)"),
         "n_runs": (Topic(spark, at.retraining_runs, RUN_OUTCOMES, PARQUET).read(), "count(*)"),

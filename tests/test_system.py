@@ -17,7 +17,7 @@ from tillwatch.schemas import RAW_MESSAGES, RAW_TRANSACTIONS, RETRAINING_TRIGGER
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import alerts_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
-from tillwatch.streaming.system import run_services, written_counts
+from tillwatch.streaming.system import live_dashboard, run_services, written_counts
 
 
 def test_the_event_path_chains_its_stages_and_stores_nothing_twice(spark, tmp_path, at):
@@ -83,6 +83,8 @@ def test_all_services_run_live_and_then_drain_after_a_stop(spark, tmp_path, at):
     assert 0 < n.n_promotions <= n.n_runs == n.n_triggers <= n.n_drift_events
     assert n.final_version == 1 + n.n_promotions
     assert written_counts(spark, at.root).collect() == [n]
+    panels = dict(tuples(live_dashboard(spark, at.root), "panel", "reading"))
+    assert (panels["anomalies_detected"], panels["drift_events"]) == (n.n_flagged, n.n_drift_events)
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)

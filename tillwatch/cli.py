@@ -15,7 +15,7 @@ from tillwatch.jobs.enrich import enrich_traffic
 from tillwatch.jobs.event_path import alert_on_transactions, replay_closed_loop
 from tillwatch.jobs.history import rescore_history, store_history_days
 from tillwatch.jobs.ingest import ingest_messages, quarantine_messages
-from tillwatch.jobs.retrain import retrain_once, train_model
+from tillwatch.jobs.retrain import import_models, retrain_once, train_model
 from tillwatch.jobs.score import save_deviation_states, score_events
 from tillwatch.jobs.users import update_profiles
 from tillwatch.plans import named_queries
@@ -43,6 +43,7 @@ COMMANDS: dict[str, Callable] = {
     "detect-drift": watch_for_drift,
     "request-retraining": request_retraining,
     "announce-phases": announce_phases,
+    "import-models": import_models,
     "train": train_model,
     "retrain": retrain_once,
     "route-alerts": route_anomalies,
@@ -55,6 +56,8 @@ COMMANDS: dict[str, Callable] = {
     "event-path": alert_on_transactions,
     "closed-loop": replay_closed_loop,
     "stream-all": system.run_services,
+    "stream-counts": system.written_counts,
+    "stream-dashboard": system.live_dashboard,
     "stream-enrich": enrich.start_enricher,
     "stream-label": traffic.start_labeller,
     "stream-velocity": traffic.start_velocity_counter,

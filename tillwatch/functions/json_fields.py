@@ -73,28 +73,24 @@ def typed_sql(variant: str, kind: str) -> str:
     return f"if(schema_of_variant({variant}) {fitting[kind]}, try_variant_get({variant}, '$', '{kind}'), NULL)"
 
 
-def _time_field(schema: Schema) -> tuple[str, str]:
-    """Payments carry their time as epoch seconds, all other messages as ISO 8601 text."""
-    return ("ingestion_timestamp", "decimal(19, 6)") if "amount" in schema else ("timestamp", "timestamp")
-
-
 def encode_message(schema: Schema) -> Column:
-    """A row as one line of JSON with a key for every column. Non-finite numbers, which JSON lacks, are null."""
-    time_name, time_kind = _time_field(schema)
+    """A row as one line of JSON with a key for every column. Non-finite numbers, which JSON lacks, are null.
+
+    The ``ts`` of a payment becomes ``ingestion_timestamp``, in epoch seconds; any other ``timestamp``, in ISO 8601.
+    """
     fields = {name: f"{finite_sql(name) if kind == 'double' else name} AS {name}" for name, kind in schema.items()}
-    time = "ts" if time_kind == "timestamp" else "unix_micros(ts) * 0.000001"
-    fields["ts"] = f"{time} AS {time_name}"
-    return F.to_json(F.expr(f"struct({', '.join(fields[name] for name in schema)})"), _MESSAGE_FORMAT)
+    if "ts" in schema:
+        is_payment = "amount" in schema
+        fields["ts"] = "unix_micros(ts) * 0.000001 AS ingestion_timestamp" if is_payment else "ts AS timestamp"
+    return F.to_json(F.expr(f"struct({', '.join(fields.values())})"), _MESSAGE_FORMAT)
 
 
 def decode_messages(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
-    """Add the columns that ``encode_message`` wrote into the text."""
-    time_name, time_kind = _time_field(schema)
-    on_wire = {name: kind for name, kind in schema.items() if name != "ts"} | {time_name: time_kind}
-    fields = {name: f"_message.{name}" for name in on_wire}
-    time = fields[time_name]
-    fields["ts"] = time if time_kind == "timestamp" else f"timestamp_micros(try_cast({time} * {MICROS} AS bigint))"
+    """Add the schema's columns, which may be any of those that ``encode_message`` wrote into the text."""
+    on_wire, fields = dict(schema), {name: f"_message.{name}" for name in schema}
+    if on_wire.pop("ts", None):
+        on_wire |= {"timestamp": "timestamp", "ingestion_timestamp": "decimal(18, 6)"}
+        ingested = f"timestamp_micros(bigint(_message.ingestion_timestamp * {MICROS}))"
+        fields["ts"] = f"coalesce({ingested}, _message.timestamp) AS ts"
     parsed = F.from_json(text, ddl(on_wire), {"timeZone": "UTC"})
-    return lines.select("*", evaluated_once(parsed).alias("_message")).selectExpr(
-        *lines.columns, *(f"{fields[name]} AS {name}" for name in schema)
-    )
+    return lines.select("*", evaluated_once(parsed).alias("_message")).selectExpr(*lines.columns, *fields.values())

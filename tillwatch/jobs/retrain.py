@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.training import PROMOTED, retrain
-from tillwatch.schemas import ENRICHED_FEATURES, MODEL, SCORED_EVENTS
+from tillwatch.schemas import ENRICHED_FEATURES, MODEL, SAVED_MODELS, SCORED_EVENTS
 from tillwatch.session import freeze
 from tillwatch.sources.inputs import read_parquet, spread
 from tillwatch.sources.model_store import ModelStore, promotion_log
@@ -51,6 +51,13 @@ def retrain_once(
     return run
 
 
+def import_models(spark: SparkSession, source: str, models: str) -> DataFrame:
+    """Add the models of a Parquet table to a model store, unless it has them."""
+    store = ModelStore(spark, models)
+    store.add(read_parquet(spark, source, SAVED_MODELS))
+    return store.read()
+
+
 def train_model(spark: SparkSession, source: str, models: str) -> DataFrame:
     """Fit a model on all enriched events and save it as the next version. Gives its row as loaded back."""
     store = ModelStore(spark, models)

@@ -80,7 +80,11 @@ class ErrorRateDetector(Fold):
 
     def predict(self, opening: State, sketch: tuple[int, int], trial: Trial | None) -> tuple[State, bool]:
         counts, best = (opening[0] + sketch[0], opening[1] + sketch[1]), opening[2:]
+        if trial and trial.closing[0] < sketch[0]:
+            # The trial was reset. Where resets are frequent, runs soon share one and agree from there on.
+            return trial.closing, False
         if not trial or trial.opening[:2] != opening[:2]:
             return (*counts, *best), False
         own_best, peak = trial.notes
-        return (*counts, *min(best, own_best, key=lambda b: b[0] + b[1])), peak <= best[0] + DRIFT_ERRORS * best[1]
+        passes_quietly = peak <= best[0] + DRIFT_ERRORS * best[1]
+        return (*counts, *min(best, own_best, key=lambda moment: moment[0] + moment[1])), passes_quietly

@@ -78,7 +78,7 @@ def notifications(alerts: DataFrame, least_severity: str = DEFAULT_NOTIFY_FROM)
 
 
 def tallies(judged: DataFrame) -> DataFrame:
-    """How many events fired and were suppressed per severity, under the id and time of the last of them."""
+    """How many events fired and were suppressed per severity in one run, under the id and time of the last."""
     return judged.groupBy("severity").agg(
         F.expr("max_by(msg_id, struct(fired_at, msg_id)) AS msg_id"),
         F.expr("max(fired_at) AS ts"),

@@ -150,7 +150,8 @@ def _opening_states(rows: DataFrame, blocks: Blocks, fold: Fold, resumed: Mappin
     }
     crossing = blocks.place_cut_keys(rows).where(blocks.has_cut_key())
     crossing = blocks.gather(crossing.select(*dict.fromkeys([BLOCK, *blocks.order, *fold.inputs]))).persist()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    per_pass = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def trial(opening: State, columns: list[np.ndarray]) -> Trial:
         return Trial(opening, fold.run(opening, *columns)[1], fold.notes(opening, *columns))
@@ -166,7 +167,7 @@ def _opening_states(rows: DataFrame, blocks: Blocks, fold: Fold, resumed: Mappin
         sketches = _per_block(crossing, blocks.order, fold.inputs, first_look)
         trials = {block: sketches.pop(block) for block in known}
         while True:
-            closings, doubtful = _follow_chain(fold, len(cut_keys), known, sketches, trials, cores)
+            closings, doubtful = _follow_chain(fold, len(cut_keys), known, sketches, trials, per_pass)
             if not doubtful:
                 return {(block + 1, *key): closings[block] for block, key in enumerate(cut_keys)}
             trials |= try_out(doubtful)
@@ -182,7 +183,10 @@ def _follow_chain(
     trials: dict[int, Trial],
     max_doubtful: int,
 ) -> tuple[list[State], dict[int, State]]:
-    """The blocks' closing states as far as known, and the assumed opening states of the doubtful blocks."""
+    """The blocks' closing states as far as known, and the assumed opening states of the doubtful blocks.
+
+    Guesses get worse along the chain, so it ends once there are as many doubtful blocks as can be tried at once.
+    """
     closings, doubtful = [], {}
     for block in range(n_blocks):
         opening, trial = known[block] if block in known else closings[-1], trials.get(block)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM, is_at_least
 from tillwatch.jobs.history import store_history_days
+from tillwatch.jobs.retrain import import_models
 from tillwatch.operators.training import RUN_OUTCOMES
 from tillwatch.operators.users import LABELLED_PAYMENTS
 from tillwatch.operators.velocity import COUNTED_PAYMENTS
@@ -20,7 +21,6 @@ from tillwatch.plans import fresh_layout
 from tillwatch.schemas import INPUT_TABLES, PHASE_TRANSITIONS, SCORED_EVENTS, Schema
 from tillwatch.sources.inputs import input_path, read_input
 from tillwatch.sources.layout import Layout
-from tillwatch.sources.model_store import ModelStore
 from tillwatch.sources.tables import Table, alerts_table, drift_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming import alerts, archive, charts, drift, enrich, retrain, score, system, traffic
@@ -135,7 +135,7 @@ def retrain_on_triggers_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of each trigger at the live retraining service, which works on a copy of the model store."""
     at = fresh_layout(spark, "retrainer")
     history = input_path(data_dir, "scored_events")
-    ModelStore(spark, at.models).add(read_input(spark, data_dir, "saved_models"))
+    import_models(spark, input_path(data_dir, "saved_models"), at.models)
     for feed in _replayed(spark, data_dir, "retraining_triggers", at):
         retrain.start_retrainer(spark, feed, history, at.models, at.promotions, at.retraining_runs).awaitTermination()
     return Topic(spark, at.retraining_runs, RUN_OUTCOMES, PARQUET).read().drop("ts")

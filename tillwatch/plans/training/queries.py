@@ -4,18 +4,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs.retrain import retrain_once, train_model
+from tillwatch.jobs.retrain import import_models, retrain_once, train_model
 from tillwatch.models.forest import FEATURES
 from tillwatch.operators import evaluation, fitting, training
 from tillwatch.plans import fresh_layout
 from tillwatch.sources.inputs import input_path, read_input, spread
-from tillwatch.sources.model_store import ModelStore, newest_model
+from tillwatch.sources.model_store import newest_model
 
 
 def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome of the retraining job, run on a copy of the model store."""
     at = fresh_layout(spark, "retrain")
-    ModelStore(spark, at.models).add(read_input(spark, data_dir, "saved_models"))
+    import_models(spark, input_path(data_dir, "saved_models"), at.models)
     return retrain_once(spark, input_path(data_dir, "scored_events"), at.models, at.promotions).selectExpr(
         "status",
         f"if(status = '{training.PROMOTED}', active_version, NULL) AS version",

@@ -40,4 +40,4 @@ def start_alert_router(
         outputs.write(judged, batch)
         state.save(batch, rows=running_quiet_times(judged, quiet_times))
 
-    return feed.start(feed.stream(spark, ANOMALY_SCORES).where("is_anomaly").select(*ALERT_INPUTS), handle)
+    return feed.start(feed.stream(spark, ANOMALY_SCORES, ALERT_INPUTS).where("is_anomaly"), handle)

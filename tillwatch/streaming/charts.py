@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -87,7 +87,7 @@ def _keep_current(feed: Feed, changes: DataFrame, table: Table, key: Sequence[st
 
 def start_score_heatmap(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep, per tick and bound, the rate of the scores at or below it that arrived in the minute before."""
-    scores = feed.stream(spark, ANOMALY_SCORES).where(is_finite("anomaly_score"))
+    scores = feed.stream(spark, ANOMALY_SCORES, ["arrived_at", "anomaly_score"]).where(is_finite("anomaly_score"))
     counts = cumulative_counts("anomaly_score", SCORE_BOUNDS).alias("counts")
     cells = per_score_bound(_per_tick(scores, "arrived_at", RATE_SECONDS, [], counts))
     rates = cells.withColumn("rate_per_s", F.col("n_cumulative") / RATE_SECONDS)
@@ -101,7 +101,10 @@ def start_score_histogram(spark: SparkSession, feed: Feed, table: str) -> Stream
 
 
 def start_alert_rates(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep the number and rate of alerts per severity over the five minutes before each tick that has any."""
+    """Keep the number and rate of alerts per severity over the five minutes before each tick that has any.
+
+    The source may be the alerts table, read as a Parquet topic.
+    """
     graded = feed.stream(spark, ALERTS).where(F.col("severity").isin(*SEVERITY_NAMES))
     counts = _per_tick(graded, "ts", INCREASE_SECONDS, ["severity"], F.count("*").alias("n_alerts"))
     rates = counts.withColumn("alerts_per_s", F.col("n_alerts") / INCREASE_SECONDS)

@@ -27,7 +27,7 @@ def _take_step(step: int, scores: DataFrame, state: Snapshots, outputs: DriftOut
 def start_drift_watcher(spark: SparkSession, feed: Feed, table: str, reports: str, triggers: str) -> StreamingQuery:
     """Run the four detectors over arriving scores; record and publish drift reports, and ask for retraining."""
     state, outputs = feed.state(spark), DriftOutputs(spark, table, reports, triggers)
-    scores = feed.stream(spark, ANOMALY_SCORES).select(*ENVELOPE, *MONITORED_FEATURES, "is_anomaly", "anomaly_label")
+    scores = feed.stream(spark, ANOMALY_SCORES, [*ENVELOPE, *MONITORED_FEATURES, "is_anomaly", "anomaly_label"])
     return feed.start(scores, lambda rows, batch: _take_step(2 * batch, rows, state, outputs))
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +29,10 @@ class Feed:
     drain: bool = False
     interval_seconds: int = 5
 
-    def stream(self, spark: SparkSession, schema: Schema) -> DataFrame:
-        """The input messages."""
-        return Topic(spark, self.source, schema, self.source_format).stream()
+    def stream(self, spark: SparkSession, schema: Schema, columns: Sequence[str] = ()) -> DataFrame:
+        """The input messages. If columns are named, only those are decoded."""
+        needed = {name: schema[name] for name in columns or schema}
+        return Topic(spark, self.source, needed, self.source_format).stream()
 
     def state(self, spark: SparkSession) -> Snapshots:
         """The service's state."""

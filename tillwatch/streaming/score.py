@@ -81,5 +81,5 @@ def start_merchant_thresholds(spark: SparkSession, feed: Feed, output: str) -> S
         controllers |= closing_states(flagged, ARRIVAL_ORDER, ["segment"])
         state.save(batch, values={segment: controller for (segment,), controller in controllers.items()})
 
-    scores = feed.stream(spark, ANOMALY_SCORES)
+    scores = feed.stream(spark, ANOMALY_SCORES, [*ARRIVAL_ORDER, "merchant_category", "anomaly_score"])
     return feed.start(scores.select(*ARRIVAL_ORDER, merchant_segment().alias("segment"), "anomaly_score"), handle)

@@ -13,6 +13,7 @@ from tillwatch import schemas
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.jobs.ingest import rejected_messages_table
 from tillwatch.models.ensemble import FIRST_VERSION, FIXED_THRESHOLD
+from tillwatch.operators.dashboard import headline_figures
 from tillwatch.operators.training import RUN_OUTCOMES
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.model_store import ModelStore, promotion_log
@@ -115,3 +116,10 @@ def written_counts(spark: SparkSession, root: str) -> DataFrame:
         "final_version": (ModelStore(spark, at.models).read(), f"coalesce(max(version), {FIRST_VERSION})"),
     }
     return spark.range(1).select(*(rows.selectExpr(sql).scalar().alias(name) for name, (rows, sql) in figures.items()))
+
+
+def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's headline figures from what the services have written."""
+    at = Layout(root)
+    scores = Topic(spark, at.scores_topic, schemas.ANOMALY_SCORES).read()
+    return headline_figures(scores, drift_table(spark, at.drift).read())

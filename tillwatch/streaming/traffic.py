@@ -37,7 +37,7 @@ def start_velocity_counter(spark: SparkSession, feed: Feed, output: str) -> Stre
         topic.publish(counted, batch)
         state.save(batch, rows=counters)
 
-    return feed.start(of_known_users(feed.stream(spark, RAW_TRANSACTIONS)).select(*ARRIVAL_ORDER, "user_id"), handle)
+    return feed.start(of_known_users(feed.stream(spark, RAW_TRANSACTIONS, [*ARRIVAL_ORDER, "user_id"])), handle)
 
 
 def start_phase_announcer(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
@@ -51,4 +51,4 @@ def start_phase_announcer(spark: SparkSession, feed: Feed, output: str) -> Strea
         (phase,) = changes.agg(F.coalesce(F.max_by("phase", "event_number"), F.lit(so_far["phase_before"]))).first()
         state.save(batch, values={"n_before": so_far["n_before"] + payments.count(), "phase_before": phase})
 
-    return feed.start(feed.stream(spark, RAW_TRANSACTIONS).select(*ARRIVAL_ORDER, "ts", "phase"), handle)
+    return feed.start(feed.stream(spark, RAW_TRANSACTIONS, [*ARRIVAL_ORDER, "ts", "phase"]), handle)

@@ -37,13 +37,13 @@ def test_quiet_times_are_per_user_and_severity_and_are_not_extended(spark):
         ({"t": 62, "user_id": None}, True),
         ({"t": 63, "user_id": 0}, False),
     ]
-    judged = alerting.judge_anomalies(anomalies(spark, *(row for row, _ in cases)), "ts")
-    assert [fired for _, fired in tuples(judged, "msg_id", "fired")] == [fired for _, fired in cases]
+    triaged = alerting.triage_anomalies(anomalies(spark, *(row for row, _ in cases)), "ts")
+    assert [fired for _, fired in tuples(triaged, "msg_id", "fired")] == [fired for _, fired in cases]
 
 
 def test_quiet_times_that_have_run_out_are_forgotten(spark):
     rows = anomalies(spark, {"t": 0}, {"t": 0, "anomaly_score": 0.9}, {"t": 60, "user_id": 2})
-    running = alerting.running_quiet_times(alerting.judge_anomalies(rows, "ts"), no_rows(spark, alerting.QUIET_TIMES))
+    running = alerting.running_quiet_times(alerting.triage_anomalies(rows, "ts"), no_rows(spark, alerting.QUIET_TIMES))
     assert tuples(running, "alerted_user", "severity") == [(1, "HIGH"), (2, "CRITICAL")]
 
 

@@ -1,16 +1,18 @@
 """Work that is split into blocks gives what one pass in order would."""
 
 import random
+from bisect import bisect_left
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from tests import by_hand
 from tests.builders import BUSY_USER, SECOND, at_second, events, frame, traffic
 from tests.compare import assert_rows, tuples
 from tillwatch.operators.enrichment import AMOUNT
 from tillwatch.ordering.asof import greatest_so_far, next_time
-from tillwatch.ordering.blocks import BLOCK, Blocks
+from tillwatch.ordering.blocks import BLOCK, Blocks, with_count_below
 from tillwatch.ordering.newest import RecentRows
 from tillwatch.ordering.periods import with_periods
 from tillwatch.ordering.running import running
@@ -24,6 +26,13 @@ def payments(spark):
     return frame(spark, RAW_TRANSACTIONS, traffic(900)).selectExpr("msg_id", "user_id", "ts", f"{AMOUNT} AS amount")
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 7, 8, 9, 1_000])
+def test_the_search_counts_the_elements_below(spark, size):
+    ascending = sorted(random.Random(size).choices(range(2_000), k=size))
+    found = with_count_below(spark.range(-1, 2_001), "n", "id", ascending, LongType())
+    assert_rows(found, [(value, bisect_left(ascending, value)) for value in range(-1, 2_001)])
+
+
 def test_a_busy_key_is_split_over_blocks_of_equal_size(payments, block_rows):
     block_rows(100)
     placed = Blocks(payments, EVENT_ORDER, ["user_id"]).place(payments)

@@ -15,7 +15,7 @@ from tillwatch.sources.topics import Topic
 
 
 class AlertOutputs:
-    """Where judged anomalies go: the alerts table, the notification outbox and the tallies. Nothing is sent."""
+    """Where triaged anomalies go: the alerts table, the notification outbox and the tallies. Nothing is sent."""
 
     def __init__(self, spark: SparkSession, table: str, outbox: str, tallies: str, least_severity: str):
         self.table = alerts_table(spark, table)
@@ -23,23 +23,23 @@ class AlertOutputs:
         self.tallies = Table(spark, tallies, schemas.ALERT_TALLIES)
         self.least_severity = least_severity
 
-    def write(self, judged: DataFrame, batch: int | None = None) -> None:
+    def write(self, triaged: DataFrame, batch: int | None = None) -> None:
         """Store what is not stored yet. An alert's row has its time of firing, its message the payment's time."""
-        fired = judged.where("fired")
+        fired = triaged.where("fired")
         stored = alerting.alert_rows(fired.withColumn("ts", F.col("fired_at")))
         side_by_side(
-            judged.sparkSession,
+            triaged.sparkSession,
             lambda: self.table.insert_new(stored, ["msg_id"]),
             lambda: self.outbox.publish(alerting.notifications(fired, self.least_severity), batch),
-            lambda: self.tallies.insert_new(alerting.tallies(judged), ["severity", "msg_id"]),
+            lambda: self.tallies.insert_new(alerting.tallies(triaged), ["severity", "msg_id"]),
         )
 
 
-def judge_and_store(scores: DataFrame, outputs: AlertOutputs) -> DataFrame:
-    """Judge the flagged events by event time, write the outcome and give it."""
-    judged = freeze(alerting.judge_anomalies(scores.select(*alerting.ALERT_INPUTS), "ts"))
-    outputs.write(judged)
-    return judged
+def triage_and_store(scores: DataFrame, outputs: AlertOutputs) -> DataFrame:
+    """Triage the flagged events by event time, write the outcome and give it."""
+    triaged = freeze(alerting.triage_anomalies(scores.select(*alerting.ALERT_INPUTS), "ts"))
+    outputs.write(triaged)
+    return triaged
 
 
 def route_anomalies(
@@ -52,7 +52,7 @@ def route_anomalies(
 ) -> DataFrame:
     """Grade flagged events, suppress repeats per user and severity, store the alerts and queue notifications."""
     scores = read_parquet(spark, source, schemas.ANOMALY_SCORES)
-    return judge_and_store(scores, AlertOutputs(spark, table, outbox, tallies, least_severity)).where("fired")
+    return triage_and_store(scores, AlertOutputs(spark, table, outbox, tallies, least_severity)).where("fired")
 
 
 def store_alert_days(spark: SparkSession, source: str, table: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import DAY, MICROS, period_start
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
-from tillwatch.jobs.alerts import AlertOutputs, judge_and_store
+from tillwatch.jobs.alerts import AlertOutputs, triage_and_store
 from tillwatch.jobs.enrich import enrich_or_quarantine, enrich_traffic
 from tillwatch.jobs.retrain import promoted_models, record_promotions
 from tillwatch.jobs.score import score_and_save
@@ -39,12 +39,12 @@ def alert_on_transactions(
     events = as_published(enriched.withColumn("exact_zscore", F.col("amount_zscore")))
     scored = score_and_save(events, layout.models, start_threshold)
     alerts = AlertOutputs(spark, layout.alerts, layout.outbox, layout.alert_tallies, least_severity)
-    judged, _ = side_by_side(
+    triaged, _ = side_by_side(
         spark,
-        lambda: judge_and_store(scored, alerts),
+        lambda: triage_and_store(scored, alerts),
         lambda: history_table(spark, layout.history, bulk=True).insert_new(history_rows(scored), ["msg_id"]),
     )
-    return scored.join(judged.select("msg_id", "severity", "fired"), "msg_id", "left").fillna({"fired": False})
+    return scored.join(triaged.select("msg_id", "severity", "fired"), "msg_id", "left").fillna({"fired": False})
 
 
 def replay_closed_loop(spark: SparkSession, source: str, models: str, root: str, poll_seconds: int = DAY) -> DataFrame:

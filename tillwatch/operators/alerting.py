@@ -39,7 +39,7 @@ def graded_anomalies(scores: DataFrame) -> DataFrame:
     return scores.where("is_anomaly").withColumn("severity", severity())
 
 
-def judge_anomalies(scores: DataFrame, clock: str, quiet_times: DataFrame | None = None) -> DataFrame:
+def triage_anomalies(scores: DataFrame, clock: str, quiet_times: DataFrame | None = None) -> DataFrame:
     """The flagged events with their ``severity``, their time by ``clock`` as ``fired_at``, and whether they ``fired``.
 
     An alert silences its user at its severity for that severity's quiet time; events without a user count as
@@ -58,11 +58,11 @@ def judge_anomalies(scores: DataFrame, clock: str, quiet_times: DataFrame | None
     )
 
 
-def running_quiet_times(judged: DataFrame, earlier: DataFrame) -> DataFrame:
-    """The quiet times, old and new, that have not run out by the time of the last judged event."""
-    now = judged.agg(F.unix_micros(F.max("fired_at"))).scalar()
+def running_quiet_times(triaged: DataFrame, earlier: DataFrame) -> DataFrame:
+    """The quiet times, old and new, that have not run out by the time of the last triaged event."""
+    now = triaged.agg(F.unix_micros(F.max("fired_at"))).scalar()
     has_run_out = F.unix_micros("fired_at") + quiet_seconds() * MICROS <= now
-    return judged.where("fired").select(*QUIET_TIMES).unionByName(earlier).where(~has_run_out.eqNullSafe(True))
+    return triaged.where("fired").select(*QUIET_TIMES).unionByName(earlier).where(~has_run_out.eqNullSafe(True))
 
 
 def alert_rows(fired: DataFrame) -> DataFrame:
@@ -77,9 +77,9 @@ def notifications(alerts: DataFrame, least_severity: str = DEFAULT_NOTIFY_FROM)
     return alerts.where(is_at_least(least_severity)).withColumn("message", notification_text())
 
 
-def tallies(judged: DataFrame) -> DataFrame:
+def tallies(triaged: DataFrame) -> DataFrame:
     """How many events fired and were suppressed per severity in one run, under the id and time of the last."""
-    return judged.groupBy("severity").agg(
+    return triaged.groupBy("severity").agg(
         F.expr("max_by(msg_id, struct(fired_at, msg_id)) AS msg_id"),
         F.expr("max(fired_at) AS ts"),
         F.expr("count_if(fired) AS n_fired"),
@@ -89,8 +89,8 @@ def tallies(judged: DataFrame) -> DataFrame:
 
 def suppression_by_hour(scores: DataFrame) -> DataFrame:
     """Per hour and severity, how many anomalies became alerts and how many the quiet times suppressed."""
-    judged = judge_anomalies(scores.select("msg_id", "ts", "user_id", "anomaly_score", "is_anomaly"), "ts")
-    return judged.groupBy(period_start("ts", HOUR).alias("hour_start"), "severity").agg(
+    triaged = triage_anomalies(scores.select("msg_id", "ts", "user_id", "anomaly_score", "is_anomaly"), "ts")
+    return triaged.groupBy(period_start("ts", HOUR).alias("hour_start"), "severity").agg(
         F.count("*").alias("n_flagged"),
         F.expr("count_if(fired) AS n_fired"),
         F.expr("count_if(NOT fired) AS n_suppressed"),

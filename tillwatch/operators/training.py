@@ -38,7 +38,7 @@ RUN_OUTCOMES: Schema = {
 }
 RETRAINING_RUNS = RUN_OUTCOMES | MODEL
 
-_VERDICTS: Schema = {
+_DECISIONS: Schema = {
     "turn": "bigint",
     "status": "string",
     "old_correct": "int",
@@ -177,7 +177,7 @@ def _hold_contests(challengers: DataFrame, first_champion: Model | None) -> Data
     Who is champion depends on all contests before, so they are held one after another, but on one small row each.
     """
     ship_package(challengers.sparkSession)
-    schema = StructType.fromDDL(ddl(_VERDICTS))
+    schema = StructType.fromDDL(ddl(_DECISIONS))
 
     def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         champion = first_champion

@@ -31,9 +31,8 @@ def greatest_so_far(
     log = log.select("since", "entry")
     known = sorted(log.limit(max_inlined + 1).collect())
     if len(known) <= max_inlined:
-        starts = constant_array([row.since for row in known], LongType())
         leaders = [entry.asDict() for entry in accumulate((row.entry for row in known), max)]
-        reached = with_count_below(rows, name, f"{position} + 1", starts, len(known))
+        reached = with_count_below(rows, name, f"{position} + 1", [row.since for row in known], LongType())
         return reached.withColumn(name, F.get(constant_array(leaders, log.schema["entry"].dataType), F.col(name) - 1))
 
     mixed = rows.selectExpr("*", f"{position} AS _position").unionByName(

@@ -30,16 +30,18 @@ def constant_array(values: list, element_type: DataType) -> Column:
     return F.from_json(F.lit(json.dumps(values)), ArrayType(element_type))
 
 
-def with_count_below(rows: DataFrame, name: str, value: str, ascending: Column, size: int) -> DataFrame:
-    """Add how many elements of a sorted constant array are below the value, by binary search.
+def with_count_below(rows: DataFrame, name: str, value: str, ascending: list, element_type: DataType) -> DataFrame:
+    """Add how many elements of a sorted list are below the value, by binary search.
 
-    The search is spelled out step by step, as a lambda would not be compiled. The closing ``explode`` keeps the
-    optimizer from substituting the steps into each other when the result is filtered on.
+    The search is spelled out step by step, as a lambda would not be compiled. Each step holds only the elements
+    that it can come to, so the plan has the list once. The closing ``explode`` keeps the optimizer from
+    substituting the steps into each other when the result is filtered on.
     """
-    search = rows.withColumns({"_ascending": ascending, "_sought": F.expr(value), name: F.lit(0)})
-    for stride in (1 << bit for bit in reversed(range(size.bit_length()))):
-        is_below = f"get(_ascending, {name} + {stride - 1}) < _sought"
-        search = search.withColumn(name, F.expr(f"{name} + if({is_below}, {stride}, 0)"))
+    search = rows.selectExpr("*", f"{value} AS _sought", f"0 AS {name}")
+    for stride in (1 << bit for bit in reversed(range(len(ascending).bit_length()))):
+        pivots = constant_array(ascending[stride - 1 :: 2 * stride], element_type)
+        goes_up = F.get(pivots, name) < F.col("_sought")
+        search = search.withColumn(name, F.expr(f"2 * {name}") + F.when(goes_up, 1).otherwise(0))
     return search.selectExpr(*rows.columns, f"explode(array({name})) AS {name}")
 
 
@@ -74,8 +76,8 @@ class Blocks:
         self.count = len(quantiles) + 1
         self.cuts = [quantile[:-1] for quantile in quantiles]
         self._cut_hashes = {quantile[-1] for quantile in quantiles}
-        self._cuts = constant_array([dict(zip(columns, cut)) for cut in self.cuts], positions.schema)
-        self._position = f"struct({', '.join(fields)})"
+        self._cut_structs = [dict(zip(columns, cut)) for cut in self.cuts]
+        self._position, self._position_type = f"struct({', '.join(fields)})", positions.schema
 
     def _quantiles(self, positions: DataFrame, wanted: int) -> list[tuple]:
         share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_BLOCK * wanted) / self.n_rows)
@@ -91,7 +93,7 @@ class Blocks:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Add each row's block number."""
-        return with_count_below(rows, BLOCK, self._position, self._cuts, len(self.cuts))
+        return with_count_below(rows, BLOCK, self._position, self._cut_structs, self._position_type)
 
     def gather(self, placed: DataFrame) -> DataFrame:
         """Give every block a task of its own."""
@@ -105,9 +107,12 @@ class Blocks:
         """Whether a placed row has the key of the cut that ends its block."""
         if not self.keys:
             return F.col(BLOCK) < len(self.cuts)
-        cut, position = F.get(self._cuts, BLOCK), F.expr(self._position)
+        cut, position = self._closing_cut(), F.expr(self._position)
         return cut.dropFields(*self.order).eqNullSafe(position.dropFields(*self.order))
 
     def is_at_cut(self) -> Column:
         """Whether a placed row has the very position of the cut that ends its block."""
-        return F.get(self._cuts, BLOCK).eqNullSafe(F.expr(self._position))
+        return self._closing_cut().eqNullSafe(F.expr(self._position))
+
+    def _closing_cut(self) -> Column:
+        return F.get(constant_array(self._cut_structs, self._position_type), BLOCK)

@@ -38,7 +38,7 @@ def running(
     """Add summaries of the key's rows before, up to and including, or after each row.
 
     This equals a window over ``PARTITION BY keys ORDER BY order``, but each task sees one block. What the
-    other blocks contribute is pre-aggregated into at most two rows per block and broadcast.
+    other blocks contribute is pre-aggregated into at most three rows per block and broadcast.
 
     The order must be unique within a key, unless ``peers`` is set: then it is a single whole-number column,
     and rows of equal order all get the same result.
@@ -96,7 +96,7 @@ def _carried(rows: DataFrame, keys: Sequence[str], wanted: list[_Wanted]) -> Dat
     """For each part of a key that spans blocks, the summaries of the key's other parts."""
 
     def from_other_parts(item: _Wanted) -> str:
-        # At most two rows per block, so without keys they may share a task.
+        # At most three rows per block, so without keys they may share a task.
         layout = _layout(keys or [f"{_PART} >= 0"], [_PART], item.direction)
         without_own = item.summary.of_parts(f"_of_{item.name}", Frame(layout, "1 PRECEDING"))
         for_tied = item.summary.of_parts(f"_of_{item.name}", Frame(layout, item.end))

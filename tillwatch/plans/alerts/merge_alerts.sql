@@ -1,5 +1,5 @@
 WITH RECURSIVE clocked AS (SELECT *, epoch_us(arrived_at) AS us FROM anomaly_scores WHERE event_id IS NOT NULL),
--- include: judged_anomalies
+-- include: triaged_anomalies
 SELECT ts, event_id, user_id, anomaly_score, severity, amount, phase, 'stored' AS origin FROM alerts
 UNION ALL
 SELECT ts, event_id, user_id, anomaly_score, severity, amount, phase, 'inserted'

@@ -20,4 +20,4 @@ firings AS (
     WHERE a.us >= f.us + a.quiet_s * 1000000
     GROUP BY ALL
 ),
-judged_anomalies AS (SELECT *, msg_id IN (SELECT msg_id FROM firings) AS fired FROM anomalies)
+triaged_anomalies AS (SELECT *, msg_id IN (SELECT msg_id FROM firings) AS fired FROM anomalies)

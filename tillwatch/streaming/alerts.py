@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillwatch.functions.json_fields import encode_message
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.jobs.alerts import AlertOutputs
-from tillwatch.operators.alerting import ALERT_INPUTS, QUIET_TIMES, judge_anomalies, running_quiet_times
+from tillwatch.operators.alerting import ALERT_INPUTS, QUIET_TIMES, triage_anomalies, running_quiet_times
 from tillwatch.schemas import ANOMALY_SCORES
 from tillwatch.session import freeze
 from tillwatch.streaming.runner import Feed
@@ -36,8 +36,8 @@ def start_alert_router(
 
     def handle(anomalies: DataFrame, batch: int) -> None:
         quiet_times = state.latest(before=batch).rows(QUIET_TIMES)
-        judged = freeze(judge_anomalies(anomalies, "arrived_at", quiet_times))
-        outputs.write(judged, batch)
-        state.save(batch, rows=running_quiet_times(judged, quiet_times))
+        triaged = freeze(triage_anomalies(anomalies, "arrived_at", quiet_times))
+        outputs.write(triaged, batch)
+        state.save(batch, rows=running_quiet_times(triaged, quiet_times))
 
     return feed.start(feed.stream(spark, ANOMALY_SCORES, ALERT_INPUTS).where("is_anomaly"), handle)

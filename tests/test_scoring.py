@@ -37,6 +37,14 @@ def test_the_scoring_job_equals_scoring_and_learning_one_event_at_a_time(spark,
     assert loaded == pytest.approx([by_hand.tree_score(rows[0], by_hand.masses(rows[5_000:5_250]))])
 
 
+def test_the_threshold_is_steered_in_order_over_the_tasks_that_scored_the_rows(spark, block_rows):
+    block_rows(7_000)
+    scored, _ = Scorer().score(frame(spark, ENRICHED_FEATURES, traffic(25_000)), EVENT_ORDER)
+    rows = by_hand.in_order(records(scored))
+    steps = [(row["rolling_rate"], row["threshold_used"], row["is_anomaly"]) for row in rows]
+    assert len(steps) == 25_000 and steps == by_hand.thresholds(row["anomaly_score"] for row in rows)
+
+
 def test_a_scorer_goes_on_where_it_stopped_however_small_the_batches(spark):
     rows, scorer, scored = by_hand.in_order(traffic(800)), Scorer(), []
     for start, end in [(0, 1), (1, 1), (1, 250), (250, 499), (499, 800)]:
@@ -58,7 +66,7 @@ def test_each_merchant_category_has_a_model_of_its_own(spark, block_rows):
     segmented = frame(spark, ENRICHED_FEATURES, rows).withColumn("segment", merchant_segment())
     segments = by_hand.grouped(rows, by_hand.segment)
     expected = [score for own in segments.values() for score in by_hand.online_scores(own)]
-    assert_rows(Scorer().with_scores(segmented, EVENT_ORDER, ["segment"]).select(*SCORES), expected)
+    assert_rows(Scorer().score_per_key(segmented, EVENT_ORDER, ["segment"]).select(*SCORES), expected)
 
 
 def test_each_day_is_scored_by_the_last_earlier_day_that_has_rows(spark):

@@ -144,17 +144,17 @@ class Forest:
         holds_rows = ~self.is_inner & (self.mass > 0)
         return self.with_masses(self.first_slot[holds_rows], self.mass[holds_rows])
 
-    def scores_by_window_before(self, rows: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """Score the rows of windows 1, 2, ... by the masses of the full window before. Window 0 gets NaN."""
-        scores, is_scored, n_sets = np.full(len(rows), np.nan), windows > 0, windows.max()
-        if n_sets:
+    def scores_by_window_before(self, rows: np.ndarray) -> np.ndarray:
+        """Score consecutive rows by the masses of the window before their own. The first window gets NaN."""
+        scores, windows = np.full(len(rows), np.nan), np.arange(len(rows)) // WINDOW_ROWS
+        if windows[-1]:
             slots = self.slots(rows) + (windows * N_SLOTS)[:, None]
-            levels = self._descend(*np.unique(slots, return_counts=True), n_sets, WINDOW_ROWS)
+            levels = self._descend(*np.unique(slots, return_counts=True), windows[-1], WINDOW_ROWS)
             nodes, first, mass, stops = map(np.concatenate, zip(*levels))
             cells = np.flatnonzero(stops)[np.argsort(first[stops])]
             density = np.ldexp(mass[cells], self.depth[nodes[cells]] - HEIGHT)
-            reached = np.searchsorted(first[cells], slots[is_scored] - N_SLOTS, side="right") - 1
-            scores[is_scored] = 1 - density[reached].sum(axis=1) / (N_TREES * WINDOW_ROWS)
+            reached = np.searchsorted(first[cells], slots[WINDOW_ROWS:] - N_SLOTS, side="right") - 1
+            scores[WINDOW_ROWS:] = 1 - density[reached].sum(axis=1) / (N_TREES * WINDOW_ROWS)
         return scores
 
 

@@ -89,7 +89,8 @@ def _with_windows(marked: DataFrame) -> DataFrame:
     blocks = Blocks(marked, _ORDER, ["user_id"])
     own = "struct(_n AS n, _mean AS mean, _m2 AS m2)"
     if blocks.count == 1:
-        return run_blocks(blocks.place(marked), blocks, _Window(), {}).withColumn("_window", F.expr(own))
+        windowed = run_blocks(blocks.in_order(blocks.place(marked)), blocks.keys, _Window(), {})
+        return windowed.withColumn("_window", F.expr(own))
 
     survivors = freeze(_block_survivors(marked, blocks))
     guests = survivors.where(F.col("_expelled_in").isNotNull()).withColumns(
@@ -97,7 +98,7 @@ def _with_windows(marked: DataFrame) -> DataFrame:
     )
     placed = blocks.place(marked).unionByName(guests.drop("_expelled_in", "_spans_to"), allowMissingColumns=True)
     return (
-        run_blocks(placed, blocks, _Window(), {})
+        run_blocks(blocks.in_order(placed), blocks.keys, _Window(), {})
         .join(F.broadcast(_lasting_moments(survivors)), [BLOCK, "user_id"], "left")
         .withColumn("_window", F.expr(Moments("_amount").merged("_lasting", own)))
     )

@@ -9,10 +9,11 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -22,11 +23,12 @@ from tillwatch.models.controller import EventController
 from tillwatch.models.ensemble import FIRST_VERSION, FULL_DEVIATION, Model, anomaly_score
 from tillwatch.models.forest import NODE_TYPE, WINDOW_ROWS, Forest, as_matrix, seeded_forest
 from tillwatch.operators.enrichment import AMOUNT
-from tillwatch.operators.thresholds import steer
+from tillwatch.operators.thresholds import steer_in_place
+from tillwatch.ordering.blocks import block_count
 from tillwatch.ordering.folds import STATE, State, as_state, closing_states
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Count, Moments, sample_std
-from tillwatch.ordering.trailing import CHUNK, IS_OWN, in_overlapping_chunks
+from tillwatch.ordering.trailing import CHUNK, IS_OWN, OVERLAPS_PER_CHUNK, in_overlapping_chunks
 from tillwatch.schemas import EVENT_ORDER
 from tillwatch.session import freeze, ship_package, side_by_side
 
@@ -65,35 +67,57 @@ def deviation_states(events: DataFrame, every: int = SAVE_EVERY_ROWS) -> DataFra
     )
 
 
-def _with_tree_scores(numbered: DataFrame, keys: Sequence[str], forest: Forest | None, earlier: list) -> DataFrame:
+class _Tasks(NamedTuple):
+    """Over how many tasks a stream's chunks are shared out, in order."""
+
+    count: int
+    n_chunks: int
+
+    @classmethod
+    def for_rows(cls, spark: SparkSession, n_rows: int) -> _Tasks:
+        n_chunks = max(1, math.ceil(n_rows / (WINDOW_ROWS * OVERLAPS_PER_CHUNK)))
+        return cls(min(block_count(spark, n_rows), n_chunks), n_chunks)
+
+
+def _with_tree_scores(
+    numbered: DataFrame,
+    keys: Sequence[str],
+    forest: Forest | None,
+    earlier: Sequence[Sequence[float]] = (),
+    tasks: _Tasks | None = None,
+) -> DataFrame:
     """Add ``tree_score`` to rows with ``features`` and a ``_number``, which counts on from the earlier vectors.
 
-    The first window is scored by the forest's own masses. Without a forest, tasks use the seeded one.
+    The first window is scored by the forest's own masses. Without a forest, the seeded one is used. With
+    ``tasks``, the rows come out in order from the first partition to the last.
     """
     ship_package(numbered.sparkSession)
     chunks = in_overlapping_chunks(numbered, "_number", WINDOW_ROWS)
+    if tasks:
+        task = F.expr(f"int({CHUNK} * {tasks.count} div {tasks.n_chunks})")
+        chunks, keys = chunks.withColumn("_task", task).repartitionById(tasks.count, "_task"), ["_task"]
     schema = StructType([*chunks.schema]).add("tree_score", "double")
 
     def score(chunk: pa.Table) -> pa.Table:
-        trees, rows, numbers = forest or seeded_forest(), as_matrix(chunk["features"]), chunk["_number"].to_numpy()
+        chunk = chunk.sort_by("_number")
+        trees, rows = forest or seeded_forest(), as_matrix(chunk["features"])
         is_first = chunk[CHUNK][0].as_py() == 0
         if is_first and earlier:
-            rows, numbers = np.vstack([rows, earlier]), np.append(numbers, np.arange(len(earlier)))
-        windows = (numbers - numbers.min()) // WINDOW_ROWS
-        scores = trees.scores_by_window_before(rows, windows)
+            rows = np.vstack([earlier, rows])
+        scores = trees.scores_by_window_before(rows)
         if is_first:
-            scores[windows == 0] = forest.trimmed().scores(rows[windows == 0]) if forest else 0
-        scored = chunk.append_column("tree_score", pa.array(scores[: len(chunk)]))
+            scores[:WINDOW_ROWS] = forest.trimmed().scores(rows[:WINDOW_ROWS]) if forest else 0
+        scored = chunk.append_column("tree_score", pa.array(scores[-len(chunk) :]))
         return scored.filter(chunk[IS_OWN]).cast(to_arrow_schema(schema))
 
-    return chunks.groupBy(*keys, CHUNK).applyInArrow(score, schema).drop(CHUNK, IS_OWN)
+    return chunks.groupBy(*keys, CHUNK).applyInArrow(score, schema).drop(CHUNK, IS_OWN, "_task")
 
 
 def score_windows(events: DataFrame, forest: Forest | None) -> DataFrame:
     """Keep the forest's splits, and score each window of events by the masses of the window before."""
     vectors = events.select(*EVENT_ORDER, feature_vector().alias("features"))
     numbered = running(vectors, EVENT_ORDER, before={"_number": Count()}).drop("ts")
-    return _with_tree_scores(numbered, [], forest, []).selectExpr(
+    return _with_tree_scores(numbered, [], forest).selectExpr(
         "msg_id", f"_number div {WINDOW_ROWS} AS window_no", "tree_score"
     )
 
@@ -135,18 +159,29 @@ class Scorer:
 
     def score(self, events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Scorer]:
         """Score, flag and learn the events. Gives them with their scores, and the scorer that comes after them."""
-        scored = freeze(self.with_scores(events, order))
-        resumed = {(): as_state(self.threshold)}
+        spark, n_numbered = events.sparkSession, len(self.recent) + events.count()
+        tasks = _Tasks.for_rows(spark, n_numbered)
+        scored = freeze(self._with_scores(events, order, [], tasks))
+        scores = scored.drop("features", "_number", "_prior")
         flagged, learned = side_by_side(
-            events.sparkSession,
-            lambda: freeze(steer(scored.drop("features", "_number", "_prior"), order, resumed=resumed)),
-            lambda: self._after_learning(scored, order[0]),
+            spark,
+            lambda: freeze(steer_in_place(scores, tasks.count, as_state(self.threshold))),
+            lambda: self._after_learning(scored, n_numbered, order[0]),
         )
         result = flagged.drop(STATE).withColumn("model_version", F.lit(self.version).cast("bigint"))
         return result, replace(learned, threshold=closing_states(flagged, order).get((), self.threshold))
 
-    def with_scores(self, events: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
-        """Add the tree, deviation and anomaly scores. With keys, each key has its own copy of this scorer."""
+    def score_per_key(self, events: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
+        """Add the tree, deviation and anomaly scores of one copy of this scorer for each key."""
+        return self._with_scores(events, order, keys).drop("features", "_number", "_prior")
+
+    def _with_scores(
+        self,
+        events: DataFrame,
+        order: Sequence[str],
+        keys: Sequence[str],
+        tasks: _Tasks | None = None,
+    ) -> DataFrame:
         learned = "struct({}L AS n, double('{!r}') AS mean, double('{!r}') AS m2)".format(*self.amounts)
         numbered = running(events, order, keys, before={"_prior": _AMOUNTS}).withColumns(
             {
@@ -157,7 +192,7 @@ class Scorer:
         )
         score = anomaly_score(F.col("tree_score"), F.col("deviation_score"))
         return (
-            _with_tree_scores(numbered, keys, self._loaded_forest(), self.recent)
+            _with_tree_scores(numbered, keys, self._loaded_forest(), self.recent, tasks)
             .withColumn("deviation_score", _deviation_score("_prior"))
             .withColumn("anomaly_score", F.round(score, SCORE_DECIMALS))
         )
@@ -165,8 +200,7 @@ class Scorer:
     def _loaded_forest(self) -> Forest | None:
         return Forest.from_nodes(pa.array(self.nodes, NODE_TYPE)) if self.nodes else None
 
-    def _after_learning(self, scored: DataFrame, time: str) -> Scorer:
-        n_numbered = len(self.recent) + scored.count()
+    def _after_learning(self, scored: DataFrame, n_numbered: int, time: str) -> Scorer:
         n_kept = WINDOW_ROWS + n_numbered % WINDOW_ROWS
         learned = _AMOUNTS.merged("_prior", f"struct(1L AS n, {AMOUNT} AS mean, 0D AS m2)")
         tail = scored.where(F.col("_number") >= n_numbered - n_kept).selectExpr(

@@ -26,7 +26,7 @@ from tillwatch.models.controller import (
 )
 from tillwatch.models.ensemble import FIXED_THRESHOLD
 from tillwatch.operators.evaluation import ACCURACY, confusion_counts
-from tillwatch.ordering.folds import State, fold_rows
+from tillwatch.ordering.folds import State, fold_in_place, fold_rows
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Count
 from tillwatch.ordering.trailing import count_in_last_rows
@@ -43,8 +43,19 @@ def steer(
     resumed: Mapping[tuple, State] | None = None,
 ) -> DataFrame:
     """Set ``rolling_rate``, ``threshold_used`` and ``is_anomaly`` by one per-event controller for each key."""
-    rows = scores.drop("threshold_used", "is_anomaly").withColumn("_score", finite_or_zero("anomaly_score"))
-    steered = fold_rows(rows, EventController(), order, keys, resumed)
+    return _flagged(fold_rows(_unflagged(scores), EventController(), order, keys, resumed))
+
+
+def steer_in_place(frozen: DataFrame, n_blocks: int, state: State) -> DataFrame:
+    """The same by one controller, without a shuffle, for frozen scores whose partitions lie in order."""
+    return _flagged(fold_in_place(_unflagged(frozen), n_blocks, EventController(), {(): state}))
+
+
+def _unflagged(scores: DataFrame) -> DataFrame:
+    return scores.drop("threshold_used", "is_anomaly").withColumn("_score", finite_or_zero("anomaly_score"))
+
+
+def _flagged(steered: DataFrame) -> DataFrame:
     return steered.withColumn("is_anomaly", F.expr("_score > threshold_used")).drop("_score")
 
 

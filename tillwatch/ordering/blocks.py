@@ -45,7 +45,7 @@ def with_count_below(rows: DataFrame, name: str, value: str, ascending: list, el
     return search.selectExpr(*rows.columns, f"explode(array({name})) AS {name}")
 
 
-def _block_count(spark: SparkSession, n_rows: int, max_rows: float) -> int:
+def block_count(spark: SparkSession, n_rows: int, max_rows: float = math.inf) -> int:
     """Enough blocks to keep them below the configured size, and to use all cores unless the input is tiny."""
     block_rows = min(max_rows, int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_BLOCK_ROWS))
@@ -71,7 +71,7 @@ class Blocks:
 
         self.n_rows = positions.count()
         self._key_hash = f"xxhash64({', '.join(['0', *self.keys])})"
-        wanted = _block_count(rows.sparkSession, self.n_rows, max_rows)
+        wanted = block_count(rows.sparkSession, self.n_rows, max_rows)
         quantiles = self._quantiles(positions, wanted) if wanted > 1 else []
         self.count = len(quantiles) + 1
         self.cuts = [quantile[:-1] for quantile in quantiles]
@@ -99,6 +99,10 @@ class Blocks:
         """Give every block a task of its own."""
         return placed.repartitionById(self.count, BLOCK)
 
+    def in_order(self, placed: DataFrame) -> DataFrame:
+        """Gather the blocks and sort each."""
+        return self.gather(placed).sortWithinPartitions(*self.keys, *self.order)
+
     def place_cut_keys(self, rows: DataFrame) -> DataFrame:
         """Place only the rows of keys that may span several blocks: at most two such keys per block."""
         return self.place(rows.where(f"{self._key_hash} IN ({', '.join(map(str, sorted(self._cut_hashes)))})"))

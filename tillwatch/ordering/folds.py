@@ -78,10 +78,22 @@ def fold_rows(
     ``resumed`` gives the states that a few keys go on from. Where it is given, even empty, the result has one
     more column, from which ``closing_states`` reads the states to resume from next time.
     """
-    ship_package(rows.sparkSession)
-    blocks = Blocks(rows, order, keys)
-    openings = _opening_states(rows, blocks, fold, resumed or {}) if blocks.count > 1 else {}
-    return run_blocks(blocks.place(rows), blocks, fold, openings, resumed).drop(BLOCK)
+    blocks, openings = Blocks(rows, order, keys), {}
+    if blocks.count > 1:
+        crossing = blocks.in_order(blocks.place_cut_keys(rows).where(blocks.has_cut_key()))
+        openings = _opening_states(crossing, blocks.cut_keys, fold, resumed or {})
+    return run_blocks(blocks.in_order(blocks.place(rows)), keys, fold, openings, resumed).drop(BLOCK)
+
+
+def fold_in_place(frozen: DataFrame, n_blocks: int, fold: Fold, resumed: Mapping[tuple, State]) -> DataFrame:
+    """Like ``fold_rows`` without keys and without a shuffle, for frozen rows that already lie in order.
+
+    Their partitions must be the blocks: consecutive, sorted and, if there are several, not empty.
+    """
+    placed, openings = frozen.withColumn(BLOCK, F.spark_partition_id()), {}
+    if n_blocks > 1:
+        openings = _opening_states(placed.where(F.col(BLOCK) < n_blocks - 1), [()] * (n_blocks - 1), fold, resumed)
+    return run_blocks(placed, [], fold, openings, resumed).drop(BLOCK)
 
 
 def closing_states(folded: DataFrame, order: Sequence[str], keys: Sequence[str] = ()) -> dict[tuple, State]:
@@ -96,18 +108,19 @@ def as_state(value: Any) -> State:
 
 
 def run_blocks(
-    placed: DataFrame,
-    blocks: Blocks,
+    in_order: DataFrame,
+    keys: Sequence[str],
     fold: Fold,
     openings: Mapping[tuple, State],
     resumed: Mapping[tuple, State] | None = None,
 ) -> DataFrame:
-    """Run every block from known states, given by block and key. Rows stream through in Arrow batches."""
+    """Run sorted blocks from known states, given by block and key. Rows stream through in Arrow batches."""
+    ship_package(in_order.sparkSession)
     added = StructType.fromDDL(ddl(fold.outputs))
     kinds = [to_arrow_type(field.dataType) for field in added]
     if resumed is not None:
         added = added.add(STATE, "string")
-    run_columns = [BLOCK, *blocks.keys]
+    run_columns = [BLOCK, *keys]
 
     def run_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         current, state = None, None
@@ -124,8 +137,7 @@ def run_blocks(
                 batch = batch.append_column(name, pa.array(np.concatenate(parts), kind, from_pandas=True))
             yield batch if resumed is None else batch.append_column(STATE, pa.array(states, pa.string()))
 
-    in_order = blocks.gather(placed).sortWithinPartitions(*blocks.keys, *blocks.order)
-    return in_order.mapInArrow(run_block, StructType([*placed.schema, *added]))
+    return in_order.mapInArrow(run_block, StructType([*in_order.schema, *added]))
 
 
 def _arrays(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> list[np.ndarray]:
@@ -140,18 +152,22 @@ def _runs(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[tuple,
     return zip(zip(*(column[starts].tolist() for column in columns)), starts, [*starts[1:], len(batch)])
 
 
-def _opening_states(rows: DataFrame, blocks: Blocks, fold: Fold, resumed: Mapping[tuple, State]) -> dict[tuple, State]:
-    """The state with which each key that crosses a cut enters the next block."""
-    cut_keys = blocks.cut_keys
+def _opening_states(
+    crossing: DataFrame,
+    cut_keys: Sequence[tuple],
+    fold: Fold,
+    resumed: Mapping[tuple, State],
+) -> dict[tuple, State]:
+    """The state with which each key that crosses a cut enters the next block, from its sorted rows before the cut."""
+    spark = crossing.sparkSession
+    ship_package(spark)
+    per_pass = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    crossing = crossing.select(BLOCK, *fold.inputs).persist()
     known = {
         block: resumed.get(key, fold.start)
         for block, key in enumerate(cut_keys)
         if block == 0 or key != cut_keys[block - 1]
     }
-    crossing = blocks.place_cut_keys(rows).where(blocks.has_cut_key())
-    crossing = blocks.gather(crossing.select(*dict.fromkeys([BLOCK, *blocks.order, *fold.inputs]))).persist()
-    spark = rows.sparkSession
-    per_pass = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def trial(opening: State, columns: list[np.ndarray]) -> Trial:
         return Trial(opening, fold.run(opening, *columns)[1], fold.notes(opening, *columns))
@@ -161,10 +177,10 @@ def _opening_states(rows: DataFrame, blocks: Blocks, fold: Fold, resumed: Mappin
 
     def try_out(assumed: dict[int, State]) -> dict[int, Trial]:
         chosen = crossing.where(f"{BLOCK} IN ({', '.join(map(str, assumed))})")
-        return _per_block(chosen, blocks.order, fold.inputs, lambda block, columns: trial(assumed[block], columns))
+        return _per_block(chosen, fold.inputs, lambda block, columns: trial(assumed[block], columns))
 
     try:
-        sketches = _per_block(crossing, blocks.order, fold.inputs, first_look)
+        sketches = _per_block(crossing, fold.inputs, first_look)
         trials = {block: sketches.pop(block) for block in known}
         while True:
             closings, doubtful = _follow_chain(fold, len(cut_keys), known, sketches, trials, per_pass)
@@ -203,17 +219,17 @@ def _follow_chain(
 
 
 def _per_block(
-    gathered: DataFrame,
-    order: Sequence[str],
+    in_order: DataFrame,
     inputs: Sequence[str],
     examine: Callable[[int, list[np.ndarray]], Any],
 ) -> dict[int, Any]:
-    """Collect one small finding per block."""
+    """Collect one small finding from each block that has rows."""
 
-    def finding(block: pa.Table) -> pa.Table:
-        number = block.column(BLOCK)[0].as_py()
-        columns = _arrays(block.sort_by([(name, "ascending") for name in order]), inputs)
-        return pa.table({"block": [number], "finding": [pickle.dumps(examine(number, columns))]})
+    def finding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            number = batches[0].column(BLOCK)[0].as_py()
+            found = examine(number, _arrays(pa.Table.from_batches(batches), inputs))
+            yield pa.record_batch({"block": [number], "finding": [pickle.dumps(found)]})
 
-    findings = gathered.groupBy(BLOCK).applyInArrow(finding, "block bigint, finding binary")
+    findings = in_order.mapInArrow(finding, "block bigint, finding binary")
     return {row.block: pickle.loads(row.finding) for row in findings.collect()}

@@ -14,7 +14,7 @@ from tillwatch.ordering.summaries import Count
 
 PANE, OFFSET, IS_OWN, CHUNK = "_pane", "_offset", "_is_own", "_chunk"
 
-_OVERLAPS_PER_CHUNK = 20
+OVERLAPS_PER_CHUNK = 20
 
 
 def in_panes(rows: DataFrame, time: str, seconds: int | str) -> DataFrame:
@@ -65,7 +65,7 @@ def trailing(rows: DataFrame, keys: Sequence[str], time: str, seconds: int | str
 
 def in_overlapping_chunks(numbered: DataFrame, number: str, overlap: int) -> DataFrame:
     """Group consecutively numbered rows into chunks, each with the ``overlap`` rows before it as guests."""
-    size = overlap * _OVERLAPS_PER_CHUNK
+    size = overlap * OVERLAPS_PER_CHUNK
     copies = f"if({number} % {size} >= {size - overlap}, array(true, false), array(true))"
     return numbered.selectExpr("*", f"explode({copies}) AS {IS_OWN}").selectExpr(
         "*", f"{number} div {size} + if({IS_OWN}, 0, 1) AS {CHUNK}"

@@ -53,7 +53,7 @@ def score_by_merchant_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores from one online model per merchant category, so that a payment is triaged against its own kind."""
     events = read_input(spark, data_dir, "enriched_features")
     segmented = events.select(*EVENT_ORDER, *FEATURES, merchant_segment().alias("segment"))
-    return online.Scorer().with_scores(segmented, EVENT_ORDER, ["segment"]).select("msg_id", "segment", *_SCORES)
+    return online.Scorer().score_per_key(segmented, EVENT_ORDER, ["segment"]).select("msg_id", "segment", *_SCORES)
 
 
 def deviation_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,10 @@ def start_labeller(spark: SparkSession, feed: Feed, output: str) -> StreamingQue
     state, topic = feed.state(spark), Topic(spark, output, users.LABELLED_PAYMENTS, PARQUET)
 
     def handle(payments: DataFrame, batch: int) -> None:
-        totals = state.latest(before=batch).rows(users.USER_TOTALS)
-        topic.publish(users.with_rule_labels(users.with_user_average(payments, ARRIVAL_ORDER, totals)), batch)
-        state.save(batch, rows=users.add_to_totals(totals, payments))
+        totals, paying = state.latest(before=batch).rows(users.USER_TOTALS), payments.select("user_id").distinct()
+        touched, untouched = freeze(totals.join(paying, "user_id", "semi")), totals.join(paying, "user_id", "anti")
+        topic.publish(users.with_rule_labels(users.with_user_average(payments, ARRIVAL_ORDER, touched)), batch)
+        state.save(batch, rows=untouched.unionByName(users.add_to_totals(touched, payments)))
 
     return feed.start(of_known_users(feed.stream(spark, RAW_TRANSACTIONS)).drop("event_id", "ts"), handle)
 

@@ -36,9 +36,10 @@ def tuples(result: Result, *columns: str) -> list[tuple]:
 
 
 def _sort_key(row: Sequence) -> tuple:
-    """Exact values first, so that the last digits of a double do not decide the order."""
+    """Exact values first, so that the last digits of a double decide the order only if nothing else does."""
     exact = [(type(value).__name__, value) for value in row if not isinstance(value, float) and value is not None]
-    return exact, [f"{value:.6g}" if isinstance(value, float) else str(value) for value in row]
+    rough = [f"{value:.6g}" if isinstance(value, float) else str(value) for value in row]
+    return exact, rough, repr(row)
 
 
 def _sorted(rows: Result | Iterable[Sequence]) -> list:

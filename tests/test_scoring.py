@@ -53,8 +53,8 @@ def test_a_scorer_goes_on_where_it_stopped_however_small_the_batches(spark):
     assert_rows(scored, by_hand.flagged_online(rows))
 
 
-def test_an_adopted_model_scores_the_first_window_with_its_own_masses(spark):
-    rows = by_hand.in_order(traffic(700))
+def test_a_saved_model_goes_on_learning_as_if_it_had_never_been_saved(spark):
+    rows = by_hand.in_order(traffic(1_100))
     _, trained = Scorer(version=4).score(frame(spark, ENRICHED_FEATURES, rows[:500]), EVENT_ORDER)
     scored, _ = Scorer().adopt(trained.model()).score(frame(spark, ENRICHED_FEATURES, rows[500:]), EVENT_ORDER)
     assert_rows(scored.select(*SCORES, "model_version"), [(*score, 4) for score in by_hand.online_scores(rows)[500:]])

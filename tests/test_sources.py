@@ -56,9 +56,9 @@ def test_a_rewrite_that_is_stopped_loses_and_doubles_no_row(spark, tmp_path, mon
 def test_writing_a_day_again_replaces_only_that_day_and_deletes_nothing(spark, tmp_path, at):
     rows = traffic(200)
     before = store_history_days(spark, stored(tmp_path, SCORED_EVENTS, rows), at.history)
-    old_files = sorted(before.inputFiles())
+    old_files = before.inputFiles()
     after = store_history_days(spark, stored(tmp_path, SCORED_EVENTS, rows[-3:]), at.history)
-    assert sorted(after.inputFiles())[0] == old_files[0]
+    assert set(after.inputFiles()) & set(old_files) == {file for file in old_files if "2024-12-31" in file} != set()
     assert after.where(F.col("event_date") == datetime.date(2025, 1, 1)).count() == 3
     assert {Path(file).name for file in old_files} < {file.name for file in Path(at.history).rglob("*.parquet")}
 

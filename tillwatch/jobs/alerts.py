@@ -37,7 +37,8 @@ class AlertOutputs:
 
 def triage_and_store(scores: DataFrame, outputs: AlertOutputs) -> DataFrame:
     """Triage the flagged events by event time, write the outcome and give it."""
-    triaged = freeze(alerting.triage_anomalies(scores.select(*alerting.ALERT_INPUTS), "ts"))
+    anomalies = freeze(scores.where("is_anomaly").select(*alerting.ALERT_INPUTS))
+    triaged = freeze(alerting.triage_anomalies(anomalies, "ts"))
     outputs.write(triaged)
     return triaged
 

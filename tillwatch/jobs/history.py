@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import utc_date
 from tillwatch.operators.scoring import rescore
 from tillwatch.sources.inputs import read_parquet, spread
 from tillwatch.sources.model_store import ModelStore
@@ -14,13 +15,15 @@ from tillwatch.sources.tables import DAY_COLUMN, history_table
 def store_history_days(spark: SparkSession, source: str, history: str) -> DataFrame:
     """Lay scored events out by day, each file ordered by user and time. Only the source's days are replaced."""
     table = history_table(spark, history)
-    table.replace_partitions(read_parquet(spark, source, table.schema).drop(DAY_COLUMN).fillna({"rescored": False}))
+    rows = read_parquet(spark, source, table.schema).withColumn(DAY_COLUMN, utc_date("ts")).fillna({"rescored": False})
+    # A file then holds a narrow range of users, and a busy user's day is split over several by time.
+    table.replace_partitions(rows.repartitionByRange(DAY_COLUMN, "user_id", "ts"))
     return table.read()
 
 
 def rescore_history(spark: SparkSession, history: str, models: str) -> DataFrame:
     """Give the rows that older models scored the active model's verdict, rewriting only the days that have any."""
-    table, model = history_table(spark, history, bulk=True), ModelStore(spark, models).newest()
+    table, model = history_table(spark, history), ModelStore(spark, models).newest()
 
     def rescored(stored: DataFrame) -> DataFrame:
         is_stale = F.expr(f"model_version IS NULL OR model_version < {model.version}")

@@ -144,6 +144,15 @@ class Forest:
         holds_rows = ~self.is_inner & (self.mass > 0)
         return self.with_masses(self.first_slot[holds_rows], self.mass[holds_rows])
 
+    def regrown(self) -> Forest:
+        """The complete trees that these were cut from, so that learning can go as deep as it needs.
+
+        Trees that were not drawn from the seed cannot be completed, and stay as they are.
+        """
+        complete, inner = seeded_forest(), self.is_inner
+        same_place = complete.roots[self.tree[inner]] + self.node[inner] - 1
+        return complete if np.array_equal(complete._split_at[same_place], self._split_at[inner]) else self
+
     def scores_by_window_before(self, rows: np.ndarray) -> np.ndarray:
         """Score consecutive rows by the masses of the window before their own. The first window gets NaN."""
         scores, windows = np.full(len(rows), np.nan), np.arange(len(rows)) // WINDOW_ROWS

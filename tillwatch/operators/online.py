@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -24,7 +24,7 @@ from tillwatch.models.ensemble import FIRST_VERSION, FULL_DEVIATION, Model, anom
 from tillwatch.models.forest import NODE_TYPE, WINDOW_ROWS, Forest, as_matrix, seeded_forest
 from tillwatch.operators.enrichment import AMOUNT
 from tillwatch.operators.thresholds import steer_in_place
-from tillwatch.ordering.blocks import block_count
+from tillwatch.ordering.blocks import Blocks
 from tillwatch.ordering.folds import STATE, State, as_state, closing_states
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Count, Moments, sample_std
@@ -36,6 +36,7 @@ SCORE_DECIMALS = 6
 SAVE_EVERY_ROWS = 1_000
 
 _AMOUNTS = Moments(AMOUNT)
+_WORKING_COLUMNS = ("features", "_number", "_prior")
 
 
 def _deviation_score(prior: str) -> Column:
@@ -70,13 +71,13 @@ def deviation_states(events: DataFrame, every: int = SAVE_EVERY_ROWS) -> DataFra
 class _Tasks(NamedTuple):
     """Over how many tasks a stream's chunks are shared out, in order."""
 
-    count: int
+    n_tasks: int
     n_chunks: int
 
     @classmethod
-    def for_rows(cls, spark: SparkSession, n_rows: int) -> _Tasks:
+    def for_rows(cls, n_rows: int, n_blocks: int) -> _Tasks:
         n_chunks = max(1, math.ceil(n_rows / (WINDOW_ROWS * OVERLAPS_PER_CHUNK)))
-        return cls(min(block_count(spark, n_rows), n_chunks), n_chunks)
+        return cls(min(n_blocks, n_chunks), n_chunks)
 
 
 def _with_tree_scores(
@@ -94,13 +95,13 @@ def _with_tree_scores(
     ship_package(numbered.sparkSession)
     chunks = in_overlapping_chunks(numbered, "_number", WINDOW_ROWS)
     if tasks:
-        task = F.expr(f"int({CHUNK} * {tasks.count} div {tasks.n_chunks})")
-        chunks, keys = chunks.withColumn("_task", task).repartitionById(tasks.count, "_task"), ["_task"]
+        task = F.expr(f"int({CHUNK} * {tasks.n_tasks} div {tasks.n_chunks})")
+        chunks, keys = chunks.withColumn("_task", task).repartitionById(tasks.n_tasks, "_task"), ["_task"]
     schema = StructType([*chunks.schema]).add("tree_score", "double")
 
     def score(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("_number")
-        trees, rows = forest or seeded_forest(), as_matrix(chunk["features"])
+        trees, rows = forest.regrown() if forest else seeded_forest(), as_matrix(chunk["features"])
         is_first = chunk[CHUNK][0].as_py() == 0
         if is_first and earlier:
             rows = np.vstack([earlier, rows])
@@ -114,7 +115,7 @@ def _with_tree_scores(
 
 
 def score_windows(events: DataFrame, forest: Forest | None) -> DataFrame:
-    """Keep the forest's splits, and score each window of events by the masses of the window before."""
+    """Go on learning with the forest's splits: score each window of events by the masses of the window before."""
     vectors = events.select(*EVENT_ORDER, feature_vector().alias("features"))
     numbered = running(vectors, EVENT_ORDER, before={"_number": Count()}).drop("ts")
     return _with_tree_scores(numbered, [], forest).selectExpr(
@@ -152,20 +153,21 @@ class Scorer:
     def model(self) -> Model:
         """The model that would score the next event."""
         n, mean, m2 = self.amounts
-        forest = self._loaded_forest() or seeded_forest()
-        has_window = len(self.recent) >= WINDOW_ROWS
-        forest = forest.fitted(np.array(self.recent[:WINDOW_ROWS])) if has_window else forest.trimmed()
+        forest = self._loaded_forest() or seeded_forest().trimmed()
+        if len(self.recent) >= WINDOW_ROWS:
+            forest = forest.regrown().fitted(np.array(self.recent[:WINDOW_ROWS]))
         return Model(self.version, n, mean, math.sqrt(m2 / (n - 1)) if n > 1 else 0.0, forest)
 
     def score(self, events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Scorer]:
         """Score, flag and learn the events. Gives them with their scores, and the scorer that comes after them."""
-        spark, n_numbered = events.sparkSession, len(self.recent) + events.count()
-        tasks = _Tasks.for_rows(spark, n_numbered)
-        scored = freeze(self._with_scores(events, order, [], tasks))
-        scores = scored.drop("features", "_number", "_prior")
+        blocks = Blocks(events, order)
+        n_numbered = len(self.recent) + blocks.n_rows
+        tasks = _Tasks.for_rows(n_numbered, blocks.count)
+        scored = freeze(self._with_scores(events, blocks, tasks))
+        scores = scored.drop(*_WORKING_COLUMNS)
         flagged, learned = side_by_side(
-            spark,
-            lambda: freeze(steer_in_place(scores, tasks.count, as_state(self.threshold))),
+            events.sparkSession,
+            lambda: freeze(steer_in_place(scores, tasks.n_tasks, as_state(self.threshold))),
             lambda: self._after_learning(scored, n_numbered, order[0]),
         )
         result = flagged.drop(STATE).withColumn("model_version", F.lit(self.version).cast("bigint"))
@@ -173,17 +175,11 @@ class Scorer:
 
     def score_per_key(self, events: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
         """Add the tree, deviation and anomaly scores of one copy of this scorer for each key."""
-        return self._with_scores(events, order, keys).drop("features", "_number", "_prior")
-
-    def _with_scores(
-        self,
-        events: DataFrame,
-        order: Sequence[str],
-        keys: Sequence[str],
-        tasks: _Tasks | None = None,
-    ) -> DataFrame:
+        return self._with_scores(events, Blocks(events, order, keys)).drop(*_WORKING_COLUMNS)
+
+    def _with_scores(self, events: DataFrame, blocks: Blocks, tasks: _Tasks | None = None) -> DataFrame:
         learned = "struct({}L AS n, double('{!r}') AS mean, double('{!r}') AS m2)".format(*self.amounts)
-        numbered = running(events, order, keys, before={"_prior": _AMOUNTS}).withColumns(
+        numbered = running(events, blocks.order, blocks.keys, before={"_prior": _AMOUNTS}, blocks=blocks).withColumns(
             {
                 "features": feature_vector(),
                 "_number": F.col("_prior.n") + len(self.recent),
@@ -192,7 +188,7 @@ class Scorer:
         )
         score = anomaly_score(F.col("tree_score"), F.col("deviation_score"))
         return (
-            _with_tree_scores(numbered, keys, self._loaded_forest(), self.recent, tasks)
+            _with_tree_scores(numbered, blocks.keys, self._loaded_forest(), self.recent, tasks)
             .withColumn("deviation_score", _deviation_score("_prior"))
             .withColumn("anomaly_score", F.round(score, SCORE_DECIMALS))
         )

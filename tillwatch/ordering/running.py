@@ -34,6 +34,7 @@ def running(
     after: Summaries | None = None,
     peers: bool = False,
     returned: str = "true",
+    blocks: Blocks | None = None,
 ) -> DataFrame:
     """Add summaries of the key's rows before, up to and including, or after each row.
 
@@ -44,10 +45,11 @@ def running(
     and rows of equal order all get the same result.
 
     Rows that fail the condition ``returned`` are dropped early, so only ``after`` summaries may count them.
+    A caller that has cut the rows into ``blocks`` already can pass those.
     """
     sides = [(after, "DESC", "1 PRECEDING"), (before, "ASC", "1 PRECEDING"), (through, "ASC", "CURRENT ROW")]
     wanted = [_Wanted(*item, direction, end) for side, direction, end in sides for item in (side or {}).items()]
-    blocks = Blocks(rows, order, keys)
+    blocks = blocks or Blocks(rows, order, keys)
 
     def local(item: _Wanted) -> str:
         layout = _layout([*keys, BLOCK, _PART], order, item.direction)

@@ -26,6 +26,8 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A long-running service checkpoints in every micro-batch.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A micro-batch runs more generated classes than the default cache holds, and would compile them all again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

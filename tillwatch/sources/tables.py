@@ -123,10 +123,10 @@ class Table:
         ordered.write.mode("append").partitionBy(self._partition).parquet(target.uri)
 
 
-def history_table(spark: SparkSession, path: str, bulk: bool = False) -> Table:
+def history_table(spark: SparkSession, path: str) -> Table:
     """The scored events that retraining reads. File statistics narrow a look-up by user and time."""
     schema = schemas.SCORED_EVENTS | schemas.SOURCE_MESSAGE | {"rescored": "boolean"}
-    return Table(spark, path, schema, file_order=("user_id", "ts"), bulk=bulk)
+    return Table(spark, path, schema, file_order=("user_id", "ts"), bulk=True)
 
 
 def alerts_table(spark: SparkSession, path: str) -> Table:

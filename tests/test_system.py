@@ -12,8 +12,9 @@ from tests.compare import assert_rows, records, tuples
 from tillwatch import cli
 from tillwatch.jobs.event_path import alert_on_transactions, replay_closed_loop
 from tillwatch.operators.enrichment import as_published, enrich
+from tillwatch.operators.online import Scorer
 from tillwatch.plans import named_queries
-from tillwatch.schemas import RAW_MESSAGES, RAW_TRANSACTIONS, RETRAINING_TRIGGERS
+from tillwatch.schemas import EVENT_ORDER, RAW_MESSAGES, RAW_TRANSACTIONS, RETRAINING_TRIGGERS
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import alerts_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
@@ -36,6 +37,30 @@ def test_the_event_path_chains_its_stages_and_stores_nothing_twice(spark, tmp_pa
     assert tuples(ModelStore(spark, at.models).read(), "version", "amount_n") == [(1, len(enriched))]
 
 
+def test_losing_all_shuffle_files_and_caches_between_steps_changes_nothing(spark, block_rows, monkeypatch):
+    block_rows(300)
+    payments, executor = frame(spark, RAW_TRANSACTIONS, traffic(900)), spark.sparkContext._jsc.sc().env()
+
+    def scores() -> list[tuple]:
+        scored, _ = Scorer().score(enrich(payments), EVENT_ORDER)
+        return tuples(scored, "msg_id", "amount_zscore", "anomaly_score", "threshold_used")
+
+    def with_loss_after(action):
+        def run(rows):
+            result = action(rows)
+            executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+            for cached in spark.sparkContext._jsc.getPersistentRDDs():
+                executor.blockManager().removeRdd(cached)
+            return result
+
+        return run
+
+    undisturbed = scores()
+    for name in ("checkpoint", "collect", "count"):
+        monkeypatch.setattr(type(payments), name, with_loss_after(getattr(type(payments), name)))
+    assert_rows(scores(), undisturbed)
+
+
 def test_the_closed_loop_scores_each_period_with_what_was_promoted_before_it(spark, tmp_path, at):
     rows, period = traffic(2_400, seconds_apart=3), 3_600
     source = stored(tmp_path, RAW_TRANSACTIONS, rows)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Inclusive upper bounds of the score histogram, as labelled.
@@ -45,21 +45,18 @@ def cumulative_counts(value: str, bounds: Sequence[str | float]) -> Column:
     return F.expr(f"array({counts})")
 
 
-def bucket_quantiles(buckets: str, total: str) -> list[Column]:
-    """P50, P95 and P99 from an array of ``(bound, n)`` with rising finite bounds and cumulative counts.
+def with_bucket_quantiles(histograms: DataFrame) -> DataFrame:
+    """Replace ``buckets``, an array of rising finite bounds with cumulative counts, by P50, P95 and P99.
 
-    A quantile is interpolated inside the first bucket that reaches it; beyond the last, it is that bound.
+    A quantile of ``n_observed`` is interpolated inside the first bucket that reaches it. If none does, it is the
+    last bound.
     """
-    spans = f"""transform({buckets}, (upper, i) -> struct(
-        coalesce(get({buckets}, i - 1).bound, 0D) AS low, coalesce(get({buckets}, i - 1).n, 0) AS n_low,
-        upper.bound AS high, upper.n AS n_high))"""
-    return [
-        F.expr(
-            f"""coalesce(
-                aggregate(
-                    slice(filter({spans}, s -> s.n_high >= {share}D * {total}), 1, 1), double(NULL),
-                    (_, s) -> s.low + (s.high - s.low) * ({share}D * {total} - s.n_low) / (s.n_high - s.n_low)),
-                try_element_at({buckets}, -1).bound) AS {name}"""
-        )
-        for name, share in QUANTILES.items()
-    ]
+    for name, share in QUANTILES.items():
+        rank = f"{share}D * n_observed"
+        reached = f"int(array_position(transform(buckets.n, n -> n >= {rank}), true)) - 1"
+        high, n_high = (f"get(buckets, {name}).{field}" for field in ("bound", "n"))
+        low, n_low = (f"coalesce(get(buckets, {name} - 1).{field}, 0)" for field in ("bound", "n"))
+        interpolated = f"{low} + ({high} - {low}) * ({rank} - {n_low}) / ({n_high} - {n_low})"
+        quantile = f"coalesce({interpolated}, try_element_at(buckets, -1).bound)"
+        histograms = histograms.withColumn(name, F.expr(reached)).withColumn(name, F.expr(quantile))
+    return histograms.drop("buckets")

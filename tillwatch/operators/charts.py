@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import MINUTE, seconds_between
 from tillwatch.functions.numbers import is_finite
-from tillwatch.functions.panels import DURATION_BOUNDS, SCORE_BOUNDS, bucket_quantiles, colour, cumulative_counts
+from tillwatch.functions.panels import DURATION_BOUNDS, SCORE_BOUNDS, colour, cumulative_counts, with_bucket_quantiles
 from tillwatch.functions.severity import SEVERITY_NAMES
 from tillwatch.operators.ticks import for_every_tick, tick_of, trailing_sums
 from tillwatch.ordering.asof import greatest_so_far
@@ -101,5 +101,6 @@ def duration_quantiles(timings: DataFrame) -> DataFrame:
     return (
         trailing_sums(per_tick, ["stage"], f"if(stage = 'retrain', {RETRAINING_SECONDS}, {RATE_SECONDS})")
         .selectExpr("*", f"CASE stage {' '.join(map(buckets_of, DURATION_BOUNDS))} END AS buckets")
-        .select("stage", "tick", "n_observed", *bucket_quantiles("buckets", "n_observed"))
+        .select("stage", "tick", "n_observed", "buckets")
+        .transform(with_bucket_quantiles)
     )

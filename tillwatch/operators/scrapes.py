@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import finite_sql, is_finite
-from tillwatch.functions.panels import bucket_quantiles
+from tillwatch.functions.panels import with_bucket_quantiles
 from tillwatch.operators.charts import INCREASE_SECONDS, RATE_SECONDS, RETRAINING_SECONDS
 from tillwatch.operators.ticks import tick_of, trailing_sums
 from tillwatch.ordering.running import running
@@ -60,7 +60,7 @@ def histogram_quantiles(samples: DataFrame) -> DataFrame:
             F.expr(f"sort_array({finite_buckets}) AS buckets"),
         )
         .where("n_observed > 0")
-        .select("metric", "tick", "n_observed", *bucket_quantiles("buckets", "n_observed"))
+        .transform(with_bucket_quantiles)
     )
 
 

@@ -18,6 +18,9 @@ DEFAULT_BLOCK_ROWS = 2_000_000
 # A smaller block takes less time than it takes to schedule one.
 MIN_BLOCK_ROWS = 20_000
 
+# Any longer input is split all the same, so that a trial on little data runs the plan that much data will.
+MAX_UNSPLIT_ROWS = 2_000
+
 # Everything that is collected or broadcast per block is bounded by this.
 MAX_BLOCKS = 50_000
 
@@ -49,7 +52,8 @@ def _block_count(spark: SparkSession, n_rows: int, max_rows: float) -> int:
     """Enough blocks to keep them below the configured size, and to use all cores unless the input is tiny."""
     block_rows = min(max_rows, int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_BLOCK_ROWS))
-    return min(MAX_BLOCKS, max(1, for_cores, math.ceil(n_rows / block_rows)))
+    fewest = 1 if n_rows <= MAX_UNSPLIT_ROWS else 2
+    return min(MAX_BLOCKS, max(fewest, for_cores, math.ceil(n_rows / block_rows)))
 
 
 class Blocks:

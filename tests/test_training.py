@@ -1,6 +1,7 @@
 """Retraining, promotion and the use of stored models."""
 
 import json
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -17,9 +18,9 @@ from tillwatch.schemas import ENRICHED_FEATURES, RETRAINING_TRIGGERS, SAVED_MODE
 from tillwatch.sources.model_store import ModelStore, model_groups, promotion_log
 
 
-def history(n_rows: int) -> list[dict]:
+def history(n_rows: int, seconds_apart: float = 5) -> list[dict]:
     """Scored events in time order, no two at the same instant."""
-    rows = by_hand.in_order(traffic(n_rows))
+    rows = by_hand.in_order(traffic(n_rows, seconds_apart=seconds_apart))
     return [row | {"ts": row["ts"] + n, "features_json": json.dumps(by_hand.vector(row))} for n, row in enumerate(rows)]
 
 
@@ -65,10 +66,20 @@ def test_each_run_faces_the_winner_of_the_runs_before(spark, block_rows, holdout
     assert_rows(runs.select(*OUTCOME), expected)
 
 
+def test_a_partitioned_history_is_read_only_as_far_as_the_triggers_reach(spark, tmp_path, at):
+    rows, ends = history(1_600, seconds_apart=400), [1_000, 1_200]
+    table = store_history_days(spark, stored(tmp_path, SCORED_EVENTS, rows), at.history)
+    for file in max(Path(at.history).glob("event_date=*")).glob("*.parquet"):
+        file.write_bytes(b"spoilt for the test, so that opening it fails")
+    runs = retrain(table, frame(spark, RETRAINING_TRIGGERS, triggers_after(rows, ends)), None, depth=600)
+    assert_rows(runs.select(*OUTCOME), runs_by_hand(rows, ends, depth=600))
+
+
 def test_the_store_and_the_log_change_only_on_promotion(spark, tmp_path, at):
     rows = history(2_000)
     for end, status in [(499, "insufficient_data"), (730, "promoted"), (1_400, "lower_precision")]:
-        run = retrain_once(spark, stored(tmp_path, SCORED_EVENTS, rows[:end]), at.models, at.promotions, "data")
+        store_history_days(spark, stored(tmp_path, SCORED_EVENTS, rows[:end]), at.history)
+        run = retrain_once(spark, at.history, at.models, at.promotions, "data")
         assert run.first().status == status
 
     mean, std = by_hand.mean_and_std([by_hand.clean(row["amount"]) for row in rows[:730]])

@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.training import PROMOTED, retrain
-from tillwatch.schemas import ENRICHED_FEATURES, MODEL, SAVED_MODELS, SCORED_EVENTS
+from tillwatch.schemas import ENRICHED_FEATURES, MODEL, SAVED_MODELS
 from tillwatch.session import freeze
 from tillwatch.sources.inputs import read_parquet, spread
 from tillwatch.sources.model_store import ModelStore, promotion_log
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import DAY_COLUMN, Table, history_table
 
 ACCURACY_DECIMALS = 4
 
@@ -43,8 +43,10 @@ def retrain_once(
     holdout: bool = False,
 ) -> DataFrame:
     """Fit a challenger on recent history, shadow-test it, and promote it if it is no worse than the active model."""
-    rows, store = read_parquet(spark, history, SCORED_EVENTS), ModelStore(spark, models)
-    trigger = rows.selectExpr("0L AS msg_id", "coalesce(max(ts), now()) AS ts").withColumn("reason", F.lit(reason))
+    table, store = history_table(spark, history), ModelStore(spark, models)
+    rows, days = table.read(), table.partitions()
+    latest = rows.where(F.col(DAY_COLUMN) == max(days)) if days else rows
+    trigger = latest.selectExpr("0L AS msg_id", "coalesce(max(ts), now()) AS ts").withColumn("reason", F.lit(reason))
     run = freeze(retrain(rows, freeze(trigger), store.newest(), holdout))
     if not promoted_models(run).isEmpty():
         record_promotions(run, store, promotion_log(spark, log))

@@ -9,13 +9,14 @@ from tillwatch.functions.clock import DAY, MICROS, instant, utc_date
 from tillwatch.operators.enrichment import of_known_users
 from tillwatch.operators.history import unseen_events
 from tillwatch.operators.users import USER_PROFILES, add_to_profiles
-from tillwatch.schemas import RAW_TRANSACTIONS, Schema
-from tillwatch.session import freeze
+from tillwatch.schemas import ENVELOPE, RAW_TRANSACTIONS, Schema
+from tillwatch.session import freeze, new_workspace
 from tillwatch.sources.inputs import read_parquet
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.tables import Table
 
 _COUNTED_EVENTS: Schema = {"event_id": "string", "load_day": "int"}
+_PENDING_PAYMENTS = ENVELOPE | {"user_id": "bigint", "ts": "timestamp", "amount": "double"} | _COUNTED_EVENTS
 
 
 def update_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -24,16 +25,20 @@ def update_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
     A day is done when the snapshot of the profiles after it exists, so a stopped run goes on with the first
     unfinished day. The source should hold whole days only.
     """
-    payments = of_known_users(read_parquet(spark, source, RAW_TRANSACTIONS))
-    payments = payments.select("msg_id", "arrived_at", "event_id", "user_id", "ts", "amount")
     profiles = Snapshots(spark, f"{output}/profiles")
-    counted = Table(spark, f"{output}/counted_events", _COUNTED_EVENTS, partition="load_day")
-
-    last_done = profiles.latest().step
-    days = sorted(day for (day,) in payments.select(F.unix_date(utc_date("arrived_at"))).distinct().collect())
-    for day in (day for day in days if last_done is None or day > last_done):
-        arrived = F.col("arrived_at").between(instant(day * DAY * MICROS), instant((day + 1) * DAY * MICROS - 1))
-        load = freeze(unseen_events(payments.where(arrived), counted.read().where(F.col("load_day") < day)))
-        counted.replace_partitions(load.where("event_id IS NOT NULL").withColumn("load_day", F.lit(day)))
+    counted = Table(spark, f"{output}/counted_events", _COUNTED_EVENTS, partition="load_day", bulk=True)
+    load_day, last_done = F.col("load_day"), profiles.latest().step
+
+    payments = of_known_users(read_parquet(spark, source, RAW_TRANSACTIONS))
+    if last_done is not None:
+        payments = payments.where(F.col("arrived_at") >= instant((last_done + 1) * DAY * MICROS))
+    # The source is read once, however many days it has to catch up on.
+    pending = Table(spark, new_workspace(spark, "loads"), _PENDING_PAYMENTS, partition="load_day", bulk=True)
+    pending.append(payments.withColumn("load_day", F.unix_date(utc_date("arrived_at"))))
+
+    for day in sorted(map(int, pending.partitions())):
+        load = freeze(unseen_events(pending.read().where(load_day == day), counted.read().where(load_day < day)))
+        counted.replace_partitions(load.where("event_id IS NOT NULL"))
         profiles.save(day, rows=add_to_profiles(profiles.latest().rows(USER_PROFILES), load))
+    pending.location.remove()
     return profiles.latest().rows(USER_PROFILES)

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillwatch.functions.clock import instant
+from tillwatch.functions.clock import instant, utc_date
 from tillwatch.functions.features import feature_vector, with_stored_features
 from tillwatch.models.ensemble import FIRST_VERSION, Model
 from tillwatch.models.forest import FEATURES, WINDOW_ROWS, as_matrix, seeded_forest
 from tillwatch.ordering.newest import RecentRows
 from tillwatch.schemas import EVENT_ORDER, MODEL, NODES_TYPE, SCORED_EVENTS, Schema, ddl
 from tillwatch.session import freeze, ship_package
+from tillwatch.sources.tables import DAY_COLUMN
 
 TRAINING_ROWS = 50_000
 MIN_TRAINING_ROWS = 500
@@ -57,6 +58,18 @@ def _as_of_now(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(instant(_END_OF_TIME).alias("as_of"))
 
 
+def _days_in_reach(history: DataFrame, triggers: DataFrame, depth: int) -> DataFrame:
+    """Leave out the days of a day-partitioned history that no trigger can need, so that their files stay closed."""
+    if DAY_COLUMN not in history.columns:
+        return history
+    day = F.col(DAY_COLUMN)
+    oldest, newest = triggers.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
+    for earlier, n_rows in sorted(history.where(day < oldest).groupBy(day).count().collect(), reverse=True):
+        if depth > 0:
+            oldest, depth = earlier, depth - n_rows
+    return history.where(day.isNull() | day.between(oldest, newest))
+
+
 def _training_windows(
     history: DataFrame,
     requests: DataFrame,
@@ -125,7 +138,7 @@ def retrain(
     ship_package(history.sparkSession)
     skipped = SHADOW_ROWS if holdout else 0
     requests = triggers.selectExpr("msg_id", "ts AS as_of", "coalesce(reason, 'unknown') AS reason")
-    recent = _training_windows(history, requests, depth)
+    recent = _training_windows(_days_in_reach(history, triggers, depth), requests, depth)
     samples = (
         recent.rows(skipped + 2 * WINDOW_ROWS)
         .groupBy("msg_id")

@@ -53,8 +53,7 @@ class ModelStore:
 
     def highest_version(self) -> int | None:
         """The highest version in the store, found without opening a file."""
-        folders = (name for name in self._table.location.names() if name.startswith("version="))
-        versions = sorted((int(name.partition("=")[2]) for name in folders), reverse=True)
+        versions = sorted(map(int, self._table.partitions()), reverse=True)
         return next((version for version in versions if (self._table.location / f"version={version}").names()), None)
 
     def newest(self) -> Model | None:

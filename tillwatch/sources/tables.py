@@ -93,6 +93,11 @@ class Table:
         self._placed_here.update(self._swap_in(name))
         (incoming / name).remove()
 
+    def partitions(self) -> list[str]:
+        """The partition values as their folders spell them. No file is opened."""
+        prefix = f"{self._partition}="
+        return [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter, applied before any file is opened, for the partitions that the rows fall into."""
         values = self._with_partition(rows).select(self._partition).distinct().collect()

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tillwatch.models.forest import FEATURES
 from tillwatch.schemas import ANOMALY_SCORES, ENVELOPE, RAW_TRANSACTIONS, Schema, ddl
 
 SECOND = 1_000_000
@@ -121,3 +122,17 @@ def as_messages(rows: Sequence[dict]) -> list[dict]:
         return json.dumps(fields | spelled | {"ingestion_timestamp": row["ts"] / SECOND})
 
     return [{"msg_id": row["msg_id"], "arrived_at": row["arrived_at"], "payload": payload(row)} for row in rows]
+
+
+def history(n_rows: int, seconds_apart: float = 5) -> list[dict]:
+    """Scored events with their stored features, in time order, no two at the same instant."""
+    rows = sorted(traffic(n_rows, seconds_apart=seconds_apart), key=lambda row: (row["ts"], row["msg_id"]))
+    for number, row in enumerate(rows):
+        features = {name: row[name] for name in FEATURES}
+        row |= {"ts": row["ts"] + number, "features_json": json.dumps(features | dict.fromkeys(non_finite(features)))}
+    return rows
+
+
+def triggers_after(rows: list[dict], ends: list[int]) -> list[dict]:
+    """Retraining triggers, each at the moment when so many of the rows exist."""
+    return [{"msg_id": number, "ts": rows[end - 1]["ts"] if end else 0} for number, end in enumerate(ends)]

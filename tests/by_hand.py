@@ -13,6 +13,7 @@ from tests.builders import SECOND
 from tillwatch.models.forest import FEATURES, seeded_forest
 
 QUIET_SECONDS = {"LOW": 600, "MEDIUM": 300, "HIGH": 120, "CRITICAL": 60}
+RUN_COLUMNS = ("msg_id", "n_samples", "status", "old_accuracy", "new_accuracy", "active_version")
 
 
 def clean(value: float | bool | None) -> float:
@@ -212,6 +213,30 @@ def flagged_online(rows: Sequence[dict]) -> list[tuple]:
     return [(*score, *step[1:]) for score, step in zip(scores, thresholds(score[-1] for score in scores))]
 
 
+def accuracy(learned: list[dict], shadow: list[dict]) -> float:
+    """The share of right flags from a model that has learned the rows, oldest first."""
+    end = len(learned) // 250 * 250
+    mass, amounts = masses(learned[end - 250 : end]), [clean(row["amount"]) for row in learned]
+    scores = [0.7 * tree_score(row, mass) + 0.3 * deviation_score(row, amounts) for row in shadow]
+    return sum((score > 0.7) == (row["anomaly_label"] or 0) for score, row in zip(scores, shadow)) / len(shadow)
+
+
+def retraining_runs(rows: list[dict], ends: list[int], depth: int = 50_000, held_out: int = 0) -> list[tuple]:
+    """The outcomes of triggers that come after so many rows, from an empty model store."""
+    runs, champion, version = [], None, None
+    for number, end in enumerate(ends):
+        window = rows[:end][-depth:]
+        if len(window) < 500:
+            runs.append((number, len(window), "insufficient_data", None, None, version))
+            continue
+        learned = window[: len(window) - held_out]
+        old, new = accuracy(champion or learned, window[-200:]), accuracy(learned, window[-200:])
+        if new >= old:
+            champion, version = learned, (version or 0) + 1
+        runs.append((number, len(window), "promoted" if new >= old else "lower_precision", old, new, version))
+    return runs
+
+
 def roc_auc(scores_and_labels: Iterable[tuple]) -> float:
     fraud, honest = (np.array([s for s, label in scores_and_labels if label == wanted]) for wanted in (1, 0))
     return float((np.sign(fraud[:, None] - honest) + 1).mean() / 2)

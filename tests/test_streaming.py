@@ -10,9 +10,20 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.builders import NAN, SECOND, as_messages, at_second, events, frame, non_finite, stored, traffic
+from tests.builders import (
+    NAN,
+    SECOND,
+    as_messages,
+    at_second,
+    events,
+    frame,
+    history,
+    non_finite,
+    stored,
+    traffic,
+    triggers_after,
+)
 from tests.compare import assert_rows, records, tuples
-from tests.test_training import OUTCOME, history, runs_by_hand, triggers_after
 from tillwatch import schemas
 from tillwatch.jobs.history import store_history_days
 from tillwatch.operators.fitting import fit_models
@@ -164,8 +175,8 @@ def test_the_retrainer(spark, feed, play, at, tmp_path):
     triggers = triggers_after(rows, ends)
     play(schemas.RETRAINING_TRIGGERS, triggers, [1, 3], lambda: retrain.start_retrainer(spark, feed, *outputs))
 
-    expected = runs_by_hand(rows, ends)
-    assert_rows(spark.read.parquet(f"{at.retraining_runs}/*").select(*OUTCOME), expected)
+    expected = by_hand.retraining_runs(rows, ends)
+    assert_rows(spark.read.parquet(f"{at.retraining_runs}/*").select(*by_hand.RUN_COLUMNS), expected)
     versions = range(1, expected[-1][-1] + 1)
     assert tuples(ModelStore(spark, at.models).read(), "version") == list(zip(versions))
     logged = tuples(promotion_log(spark, at.promotions).read(), "version", "trigger_reason")

@@ -1,13 +1,12 @@
 """Retraining, promotion and the use of stored models."""
 
-import json
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.builders import frame, stored, traffic
+from tests.builders import frame, history, stored, traffic, triggers_after
 from tests.compare import assert_rows, records, tuples
 from tillwatch.jobs.history import rescore_history, store_history_days
 from tillwatch.jobs.retrain import retrain_once
@@ -18,52 +17,15 @@ from tillwatch.schemas import ENRICHED_FEATURES, RETRAINING_TRIGGERS, SAVED_MODE
 from tillwatch.sources.model_store import ModelStore, model_groups, promotion_log
 
 
-def history(n_rows: int, seconds_apart: float = 5) -> list[dict]:
-    """Scored events in time order, no two at the same instant."""
-    rows = by_hand.in_order(traffic(n_rows, seconds_apart=seconds_apart))
-    return [row | {"ts": row["ts"] + n, "features_json": json.dumps(by_hand.vector(row))} for n, row in enumerate(rows)]
-
-
-def accuracy(learned: list[dict], shadow: list[dict]) -> float:
-    """The share of right flags from a model that has learned the rows, oldest first."""
-    end = len(learned) // 250 * 250
-    mass, amounts = by_hand.masses(learned[end - 250 : end]), [by_hand.clean(row["amount"]) for row in learned]
-    scores = [0.7 * by_hand.tree_score(row, mass) + 0.3 * by_hand.deviation_score(row, amounts) for row in shadow]
-    return sum((score > 0.7) == (row["anomaly_label"] or 0) for score, row in zip(scores, shadow)) / len(shadow)
-
-
-def runs_by_hand(rows: list[dict], ends: list[int], depth: int = 50_000, held_out: int = 0) -> list[tuple]:
-    """The outcomes of triggers that come after so many rows, from an empty model store."""
-    runs, champion, version = [], None, None
-    for number, end in enumerate(ends):
-        window = rows[:end][-depth:]
-        if len(window) < 500:
-            runs.append((number, len(window), "insufficient_data", None, None, version))
-            continue
-        learned = window[: len(window) - held_out]
-        old, new = accuracy(champion or learned, window[-200:]), accuracy(learned, window[-200:])
-        if new >= old:
-            champion, version = learned, (version or 0) + 1
-        runs.append((number, len(window), "promoted" if new >= old else "lower_precision", old, new, version))
-    return runs
-
-
-def triggers_after(rows: list[dict], ends: list[int]) -> list[dict]:
-    return [{"msg_id": number, "ts": rows[end - 1]["ts"] if end else 0} for number, end in enumerate(ends)]
-
-
-OUTCOME = ("msg_id", "n_samples", "status", "old_accuracy", "new_accuracy", "active_version")
-
-
 @pytest.mark.parametrize("holdout", [False, True])
 def test_each_run_faces_the_winner_of_the_runs_before(spark, block_rows, holdout):
     block_rows(200)
     rows, ends = history(2_000), [0, 499, 500, 730, 730, 1_400, 2_000, 900]
-    expected = runs_by_hand(rows, ends, depth=1_000, held_out=200 * holdout)
+    expected = by_hand.retraining_runs(rows, ends, depth=1_000, held_out=200 * holdout)
     assert {run[2] for run in expected} == {"insufficient_data", "promoted", "lower_precision"}
     triggers = frame(spark, RETRAINING_TRIGGERS, triggers_after(rows, ends))
     runs = retrain(frame(spark, SCORED_EVENTS, rows), triggers, None, holdout, depth=1_000)
-    assert_rows(runs.select(*OUTCOME), expected)
+    assert_rows(runs.select(*by_hand.RUN_COLUMNS), expected)
 
 
 def test_a_partitioned_history_is_read_only_as_far_as_the_triggers_reach(spark, tmp_path, at):
@@ -72,7 +34,7 @@ def test_a_partitioned_history_is_read_only_as_far_as_the_triggers_reach(spark,
     for file in max(Path(at.history).glob("event_date=*")).glob("*.parquet"):
         file.write_bytes(b"spoilt for the test, so that opening it fails")
     runs = retrain(table, frame(spark, RETRAINING_TRIGGERS, triggers_after(rows, ends)), None, depth=600)
-    assert_rows(runs.select(*OUTCOME), runs_by_hand(rows, ends, depth=600))
+    assert_rows(runs.select(*by_hand.RUN_COLUMNS), by_hand.retraining_runs(rows, ends, depth=600))
 
 
 def test_the_store_and_the_log_change_only_on_promotion(spark, tmp_path, at):
@@ -85,7 +47,7 @@ def test_the_store_and_the_log_change_only_on_promotion(spark, tmp_path, at):
     mean, std = by_hand.mean_and_std([by_hand.clean(row["amount"]) for row in rows[:730]])
     assert_rows(ModelStore(spark, at.models).read().drop("nodes"), [(1, rows[729]["ts"], 730, mean, std)])
     logged = promotion_log(spark, at.promotions).read().drop("event_date")
-    assert_rows(logged, [(1, rows[729]["ts"], "data", accuracy(rows[:730], rows[530:730]), 730)])
+    assert_rows(logged, [(1, rows[729]["ts"], "data", by_hand.accuracy(rows[:730], rows[530:730]), 730)])
 
 
 @pytest.fixture(scope="module")

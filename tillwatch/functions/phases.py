@@ -7,6 +7,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# In the order of their codes, which is also the order of a cycle.
 PHASES = ("normal", "drift", "attack")
 
 

@@ -5,11 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# What the risk features take as risky or usual.
 HIGH_RISK_MERCHANTS = ("crypto", "wire_transfer")
+ODD_HOURS = (0, 5)
+HIGH_ZSCORE = 3
 USUAL_PAYMENTS_PER_HOUR = 4
-BURST_PAYMENTS_PER_HOUR = 10
 FEATURE_DECIMALS = 4
 
+# The limits of the fraud rules. Their night is shorter than the features' odd hours.
+SPIKE_FACTOR = 5
+BURST_PAYMENTS_PER_HOUR = 10
+RISKY_MERCHANT_AMOUNT = 1_000
+NIGHT_HOURS = (1, 4)
+NIGHT_AMOUNT = 500
+
 # What a payment is taken to say where a field is missing.
 FIELD_DEFAULTS = {
     "amount": 0.0,
@@ -34,8 +43,9 @@ def is_high_risk_merchant() -> Column:
 def risk_features(zscore: Column) -> dict[str, Column]:
     """The features that need no window, and the count of warning signs (0 to 5) that they add up to."""
     risky_merchant = is_high_risk_merchant().cast("int")
-    odd_hour = or_default("hour_of_day").between(0, 5).cast("int")
-    other_signs = [~or_default("location_match"), ~or_default("device_known"), F.round(zscore, FEATURE_DECIMALS) > 3]
+    odd_hour = or_default("hour_of_day").between(*ODD_HOURS).cast("int")
+    stands_out = F.round(zscore, FEATURE_DECIMALS) > HIGH_ZSCORE
+    other_signs = [~or_default("location_match"), ~or_default("device_known"), stands_out]
     return {
         "tx_velocity_ratio": or_default("transactions_last_hour") / USUAL_PAYMENTS_PER_HOUR,
         "is_high_risk_merchant": risky_merchant,
@@ -47,11 +57,11 @@ def risk_features(zscore: Column) -> dict[str, Column]:
 def label_rule(amount: Column, user_avg: Column) -> Column:
     """The name of the first fraud rule that holds, else ``none``. A rule that meets a null does not hold."""
     return (
-        F.when(amount > 5 * user_avg, "amount_spike")
+        F.when(amount > SPIKE_FACTOR * user_avg, "amount_spike")
         .when(F.col("transactions_last_hour") > BURST_PAYMENTS_PER_HOUR, "velocity")
         .when(~F.col("location_match") & ~F.col("device_known"), "unknown_context")
-        .when(is_high_risk_merchant() & (amount > 1000), "risky_merchant")
-        .when(F.col("hour_of_day").between(1, 4) & (amount > 500), "night")
+        .when(is_high_risk_merchant() & (amount > RISKY_MERCHANT_AMOUNT), "risky_merchant")
+        .when(F.col("hour_of_day").between(*NIGHT_HOURS) & (amount > NIGHT_AMOUNT), "night")
         .otherwise("none")
     )
 

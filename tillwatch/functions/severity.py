@@ -20,6 +20,7 @@ class Severity(NamedTuple):
     icon: str
 
 
+# From the lowest to the highest: name, least score, quiet time in seconds, and icon in chat.
 SEVERITIES = (
     Severity("LOW", float("-inf"), 600, "⚠️"),
     Severity("MEDIUM", 0.80, 300, "🔶"),

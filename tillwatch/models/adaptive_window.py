@@ -10,9 +10,11 @@ from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from tillwatch.ordering.folds import Fold, State, Trial
 
+# The accepted chance of a false alarm, and the least number of rows on either side of a split.
 CONFIDENCE = 0.002
 MIN_SIDE_ROWS = 5
 
@@ -20,7 +22,13 @@ _EDGES_PER_SCALE = 2
 _LOOKAHEAD = 512
 
 
-def _is_cut(n_old, sum_old, n_all, sum_all, variance) -> np.ndarray:
+def _is_cut(
+    n_old: np.ndarray,
+    sum_old: np.ndarray,
+    n_all: ArrayLike,
+    sum_all: ArrayLike,
+    variance: ArrayLike,
+) -> np.ndarray:
     """Whether splits cut their windows, given the count and sum of the old side and of the whole.
 
     The paper's test is ``|difference of means| > sqrt(2 v L / m) + 2 L / (3 m)`` with ``m = n_old n_new / n_all``.

@@ -15,6 +15,7 @@ ALL_PCTS = range(LOWEST_PCT, HIGHEST_PCT + 1)
 # The target band for the share of flagged events.
 LOW_RATE, HIGH_RATE = 0.001, 0.05
 
+# The events that the rate covers, from how many it counts, and how many make one evaluation cycle.
 RATE_WINDOW = 1_000
 MIN_RATE_ROWS = 100
 CYCLE_ROWS = 100
@@ -23,8 +24,8 @@ _LOOKAHEAD = 2_048
 _SKETCH_STRETCH = 8_192
 
 
-def nudged(pct, rate):
-    """The threshold one step towards the target band; unchanged while the rate is NaN. Works on arrays too."""
+def nudged(pct: int | np.ndarray, rate: float | np.ndarray) -> int | np.ndarray:
+    """The threshold one step towards the target band; unchanged while the rate is NaN."""
     return pct + 1 * ((rate > HIGH_RATE) & (pct < HIGHEST_PCT)) - 1 * ((rate < LOW_RATE) & (pct > LOWEST_PCT))
 
 
@@ -69,6 +70,7 @@ class EventController(_Controller):
         """
         pct, n_marks, bits = state
         earlier = np.unpackbits(np.frombuffer(bits.to_bytes(RATE_WINDOW // 8), np.uint8))
+        # Running totals of the marks: a full window of earlier ones, then those of these rows.
         marked = np.concatenate([[0], np.cumsum(earlier, dtype=np.int64), np.zeros(len(scores), np.int64)])
         sizes = np.minimum(n_marks + np.arange(1.0, len(scores) + 1), RATE_WINDOW)
         sizes[sizes < MIN_RATE_ROWS] = np.nan

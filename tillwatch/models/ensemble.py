@@ -12,6 +12,7 @@ from tillwatch.models.forest import FEATURES, Forest
 
 FIRST_VERSION = 1
 
+# The shares of the two scores in the anomaly score.
 TREE_WEIGHT = 0.7
 DEVIATION_WEIGHT = 0.3
 

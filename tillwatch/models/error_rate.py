@@ -14,8 +14,10 @@ import numpy as np
 
 from tillwatch.ordering.folds import Fold, State, Trial
 
+# The rows needed before anything is tested, and the standard errors that mean a warning and a drift.
 MIN_TESTED_ROWS = 30
 WARNING_ERRORS, DRIFT_ERRORS = 2, 3
+
 STABLE, WARNING, DRIFT = 0, 1, 2
 
 _LOOKAHEAD = 4_096

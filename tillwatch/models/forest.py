@@ -13,6 +13,7 @@ from functools import cache
 import numpy as np
 import pyarrow as pa
 
+# The size of every forest, the rows that an online one learns from at a time, and the seed of its splits.
 N_TREES = 25
 HEIGHT = 15
 WINDOW_ROWS = 250

@@ -24,6 +24,7 @@ from tillwatch.ordering.summaries import Moments
 from tillwatch.schemas import EVENT_ORDER, Schema, ddl
 from tillwatch.session import freeze, ship_package, side_by_side
 
+# The features that are watched for shifts, and the least time between two retraining triggers.
 MONITORED_FEATURES = ("amount", "amount_zscore", "anomaly_score")
 COOLDOWN_SECONDS = 300
 

@@ -21,6 +21,7 @@ from tillwatch.schemas import EVENT_ORDER, MODEL, NODES_TYPE, SCORED_EVENTS, Sch
 from tillwatch.session import freeze, ship_package
 from tillwatch.sources.tables import DAY_COLUMN
 
+# The newest rows that a challenger learns, the fewest that suffice, and those that it is tested on.
 TRAINING_ROWS = 50_000
 MIN_TRAINING_ROWS = 500
 SHADOW_ROWS = 200

@@ -58,7 +58,9 @@ def _routes(times: np.ndarray, length: int, earliest_expiry: int, limit: int) ->
     return _Routes(n_rows, int(times[-1]), length, expiry_after, times[distinct], closings)
 
 
-class _Periods(Fold):
+class Periods(Fold):
+    """Opens a period at each row that comes when the current one has run out."""
+
     inputs = ("_time", "_length")
     outputs = {"_opened": "bigint", "period_position": "bigint"}
     start = (_LONG_AGO, 0)
@@ -103,6 +105,6 @@ def with_periods(
     """
     timed = rows.withColumns({"_time": F.unix_micros(order[0]), "_length": seconds.cast("bigint") * MICROS})
     resumed = None if last_opened is None else {(): (last_opened, 1)}
-    return fold_rows(timed, _Periods(), order, keys, resumed).selectExpr(
+    return fold_rows(timed, Periods(), order, keys, resumed).selectExpr(
         *rows.columns, "timestamp_micros(_opened) AS period_start", "period_position"
     )

@@ -10,8 +10,8 @@ from tests.compare import assert_rows, records, tuples
 from tillwatch.jobs.enrich import enrich_traffic
 from tillwatch.jobs.users import update_profiles
 from tillwatch.operators.arrival_windows import WINDOW_ENTRIES, enrich_arrivals
-from tillwatch.operators.delivery import incomplete_windows
 from tillwatch.operators.enrichment import enrich
+from tillwatch.operators.late_windows import incomplete_windows
 from tillwatch.operators.users import label_by_rules
 from tillwatch.schemas import RAW_TRANSACTIONS
 from tillwatch.sources.inputs import no_rows
@@ -105,7 +105,8 @@ def test_incomplete_windows_equal_a_comparison_of_all_pairs(spark, block_rows, r
             means = (sum(by_hand.clean(other["amount"]) for other in window) / len(window) for window in (seen, full))
             complete_at = max(other["arrived_at"] for other in full)
             expected.append((row["msg_id"], row["user_id"], len(seen), len(full), *means, complete_at))
-    assert_rows(incomplete_windows(frame(spark, RAW_TRANSACTIONS, rows)), expected)
+    for local_halvings in (3, 16):
+        assert_rows(incomplete_windows(frame(spark, RAW_TRANSACTIONS, rows), local_halvings), expected)
 
 
 def test_the_first_fraud_rule_that_holds_names_the_label(spark):

@@ -1,4 +1,4 @@
-"""Redelivered, late and out-of-order messages, and what they did to the windows."""
+"""Redelivered, late and out-of-order messages."""
 
 from __future__ import annotations
 
@@ -9,12 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import HOUR, period_start, seconds_between
-from tillwatch.operators.enrichment import AMOUNT, WINDOW_SECONDS, of_known_users
+from tillwatch.operators.enrichment import WINDOW_SECONDS
 from tillwatch.ordering.running import running
-from tillwatch.ordering.summaries import Count, Max, Sum
-from tillwatch.ordering.trailing import IS_OWN, OFFSET, PANE, in_panes, trailing
+from tillwatch.ordering.summaries import Max
 from tillwatch.schemas import ARRIVAL_ORDER
-from tillwatch.session import freeze
 
 
 def first_deliveries(messages: DataFrame) -> DataFrame:
@@ -64,67 +62,3 @@ def audit_deliveries(topics: Mapping[str, DataFrame]) -> DataFrame:
         "n_out_of_order",
         "max_delay_s",
     )
-
-
-def incomplete_windows(transactions: DataFrame) -> DataFrame:
-    """The payments that arrived before part of their 60-second window, with what they saw and should have seen."""
-    rows = of_known_users(transactions).selectExpr("msg_id", "arrived_at", "user_id", "ts", f"{AMOUNT} AS amount")
-    full = {"n_full": Count(), "sum_full": Sum("amount"), "last": Max("struct(arrived_at, msg_id)")}
-    incomplete = freeze(trailing(rows, ["user_id"], "ts", WINDOW_SECONDS, full).where("last.msg_id != msg_id"))
-    return (
-        incomplete.join(_arrived_earlier(rows, incomplete), "msg_id", "left")
-        .withColumn("n_seen", F.expr("1 + coalesce(n_earlier, 0)"))
-        .selectExpr(
-            "msg_id",
-            "user_id",
-            "n_seen",
-            "n_full",
-            "(amount + coalesce(sum_earlier, 0)) / n_seen AS mean_seen",
-            "sum_full / n_full AS mean_full",
-            "last.arrived_at AS complete_at",
-        )
-    )
-
-
-def _arrived_earlier(rows: DataFrame, wanted: DataFrame) -> DataFrame:
-    """For the wanted payments and their neighbours, the count and sum of their window's earlier arrivals.
-
-    That is a condition on two orders at once, which would take all pairs of rows. Instead, a pane's rows are
-    ranked by time and halved again and again. Any two of them part at exactly one halving, where a running
-    sum by arrival lets each half count the other. A pane of n rows costs n log n.
-    """
-    pane = ["user_id", PANE]
-    affected = in_panes(wanted, "ts", WINDOW_SECONDS).where(IS_OWN).select(*pane).distinct()
-    members = freeze(in_panes(rows, "ts", WINDOW_SECONDS).join(affected, pane, "left_semi").drop("ts"))
-    ranked = running(members, [OFFSET, IS_OWN, *ARRIVAL_ORDER], pane, before={"rank": Count()}, after={"rest": Count()})
-    halvings = (
-        freeze(ranked.drop(OFFSET))
-        .selectExpr("*", "explode(sequence(0, length(bin(rank + rest)) - 1)) AS level")
-        .selectExpr(
-            *pane,
-            "level",
-            "shiftright(rank, level + 1) AS piece",
-            "getbit(rank, level) = 1 AS is_upper",
-            *ARRIVAL_ORDER,
-            IS_OWN,
-            "amount",
-        )
-        .where(f"{IS_OWN} OR is_upper")
-    )
-    # A window has the own rows ranked below its payment, and the guests ranked above it.
-    is_lower_own, is_guest = f"{IS_OWN} AND NOT is_upper", f"NOT {IS_OWN}"
-    sums = {
-        "n_own": Count().only(is_lower_own),
-        "sum_own": Sum("amount").only(is_lower_own),
-        "n_guest": Count().only(is_guest),
-        "sum_guest": Sum("amount").only(is_guest),
-    }
-    return (
-        running(halvings, ARRIVAL_ORDER, [*pane, "level", "piece"], before=sums)
-        .where(IS_OWN)
-        .groupBy("msg_id")
-        .agg(
-            F.expr("sum(if(is_upper, n_own, n_guest)) AS n_earlier"),
-            F.expr("sum(if(is_upper, sum_own, sum_guest)) AS sum_earlier"),
-        )
-    )

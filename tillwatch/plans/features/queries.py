@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.functions.features import feature_columns
 from tillwatch.jobs.enrich import enrich_traffic
 from tillwatch.jobs.ingest import ingest_messages, quarantine_messages
-from tillwatch.operators import delivery, enrichment, users, velocity
+from tillwatch.operators import delivery, enrichment, late_windows, users, velocity
 from tillwatch.plans import fresh_layout
 from tillwatch.schemas import DERIVED_FEATURES, RAW_TRANSACTIONS, REJECTED_MESSAGES
 from tillwatch.sources.inputs import input_path, read_input
@@ -64,7 +64,7 @@ def user_long_window_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_data_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments whose 60-second window was incomplete when they arrived, and so need enriching again."""
-    return delivery.incomplete_windows(read_input(spark, data_dir, "raw_transactions"))
+    return late_windows.incomplete_windows(read_input(spark, data_dir, "raw_transactions"))
 
 
 def delivery_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,8 @@ panels (panel, reading, yellow, red) AS (
     UNION ALL SELECT 'seconds_since_drift',
         (epoch_us(greatest(max(ts), (SELECT max(ts) FROM scores))) - epoch_us(max(ts))) / 1e6, 300, 600
         FROM drift_events
-    UNION ALL SELECT 'phase', arg_min(list_position(['normal', 'drift', 'attack'], phase) - 1, recency), 1,
-        2 FROM scores
+    UNION ALL SELECT 'phase', arg_min(list_position(['normal', 'drift', 'attack'], phase) - 1, recency), 1, 2
+        FROM scores
 )
 SELECT panel, reading,
     CASE

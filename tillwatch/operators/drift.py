@@ -117,7 +117,8 @@ class Watcher:
             lambda: self._watch_errors(scores, clock),
         )
         reports = shifts.unionByName(error_drifts)
-        triggers = freeze(cooled_down_triggers(reports, self.last_trigger))
+        # A row's concept drift is known at once and its data drift only after its minute, perhaps a batch later.
+        triggers = freeze(cooled_down_triggers(reports, self.last_trigger, first_type="concept"))
         (last_trigger,) = triggers.agg(F.coalesce(F.unix_micros(F.max("ts")), F.lit(self.last_trigger))).first()
         return Findings(reports, triggers, Watcher(minutes, errors, last_trigger))
 
@@ -138,14 +139,14 @@ class Watcher:
         return reports, closing_states(notable, EVENT_ORDER).get((), self.errors)
 
 
-def cooled_down_triggers(reports: DataFrame, last_trigger: int | None = None) -> DataFrame:
+def cooled_down_triggers(reports: DataFrame, last_trigger: int | None = None, first_type: str = "data") -> DataFrame:
     """A retraining trigger for each drift report that comes five minutes or more after the last trigger.
 
-    Data drift goes first among reports of one instant. A trigger's time, in microseconds, is also its id.
+    ``first_type`` goes first among reports of one instant. A trigger's time, in microseconds, is also its id.
     """
-    per_instant = reports.selectExpr("ts", "coalesce(drift_type, 'unknown') AS reason").groupBy("ts").agg(
-        F.count("*").alias("n_reports"), F.expr("if(any(reason = 'data'), 'data', min(reason)) AS reason")
-    )
+    kind = F.expr("coalesce(drift_type, 'unknown')")
+    first_kind = F.when(F.bool_or(kind == first_type), first_type).otherwise(F.min(kind))
+    per_instant = reports.groupBy("ts").agg(F.count("*").alias("n_reports"), first_kind.alias("reason"))
     return (
         with_periods(freeze(per_instant), ["ts"], [], F.lit(COOLDOWN_SECONDS), last_trigger)
         .groupBy("period_start")

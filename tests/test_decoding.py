@@ -30,6 +30,7 @@ NOT_ONE_OBJECT = [
 ]
 BAD_USERS = ["{}", '{"user_id": null}', '{"user_id": "1"}', '{"user_id": 1.0}', '{"user_id": true}', '{"User_Id": 1}']
 BAD_NUMBERS = ['""', '"NaN"', '"Infinity"', '"1e999"', "1e999", '"1,250.00"', '"12d"', '"0x1p3"', "true", "[1]", "{}"]
+BAD_NUMBERS += ['{"a": 1, "a": 2}']
 
 
 def of_a_user(fields: str) -> str:
@@ -67,7 +68,9 @@ def test_accepted_fields_are_converted_or_defaulted(spark):
         '"amount_vs_user_avg": "2", "phase": 3': {"amount_vs_user_avg": None, "phase": None},
         '"amount_vs_user_avg": 2, "anomaly_label": "1"': {"amount_vs_user_avg": 2, "anomaly_label": None},
         '"merchant_category": " Cafe\\u0301"': {"merchant_category": " Café"},
-        '"ingestion_timestamp": 1e300, "hour_of_day": 1e30': {"ts": at_second(10), "hour_of_day": 2**31 - 1},
+        '"ingestion_timestamp": 1e300, "hour_of_day": 1e30': {"ts": at_second(10), "hour_of_day": 0},
+        '"ingestion_timestamp": 1741305600000': {"ts": 1741305600000 * 10**6},
+        '"hour_of_day": 1e12, "transactions_last_hour": 2e9': {"hour_of_day": 0, "transactions_last_hour": 2 * 10**9},
     }
     payloads = [f" \n{of_a_user(fields)}\n" for fields in cases]
     for row, expected in zip(decoded(spark, payloads), cases.values(), strict=True):

@@ -89,7 +89,7 @@ def decode_messages(lines: DataFrame, text: str, schema: Schema) -> DataFrame:
     """Add the schema's columns, which may be any of those that ``encode_message`` wrote into the text."""
     on_wire, fields = dict(schema), {name: f"_message.{name}" for name in schema}
     if on_wire.pop("ts", None):
-        on_wire |= {"timestamp": "timestamp", "ingestion_timestamp": "decimal(18, 6)"}
+        on_wire |= {"timestamp": "timestamp", "ingestion_timestamp": "decimal(19, 6)"}
         ingested = f"timestamp_micros(bigint(_message.ingestion_timestamp * {MICROS}))"
         fields["ts"] = f"coalesce({ingested}, _message.timestamp) AS ts"
     parsed = F.from_json(text, ddl(on_wire), {"timeZone": "UTC"})

@@ -35,7 +35,7 @@ IDLE_SECONDS = 2 * WINDOW_SECONDS
 WINDOW_ENTRIES: Schema = ENVELOPE | {"user_id": "bigint", "ts": "timestamp", "amount": "double"}
 
 _ORDER = ("arrived_at", "_is_new", "msg_id")
-_NOTHING, _EVERYTHING = -(2**62), 2**62
+_NOTHING, _EVERYTHING = 1 - 2**63, 2**63 - 1
 _FRACTION_BITS = 64
 _LARGEST_DOUBLE = int(sys.float_info.max)
 

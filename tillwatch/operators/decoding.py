@@ -17,23 +17,21 @@ _OTHER_FIELDS = {
     name: kind for name, kind in RAW_TRANSACTIONS.items() if name not in (*ENVELOPE, *NUMERIC_FIELDS, "ts")
 }
 
-# Epoch seconds of the years 1 to 9999.
-_CALENDAR = (-62_135_596_800, 253_402_300_799)
-_INT_RANGE = (-(2**31), 2**31 - 1)
+# A timestamp holds about so many seconds on either side of the epoch.
+_MAX_EPOCH_SECONDS = 9.2e12
 
 
 def decode_payloads(messages: DataFrame) -> DataFrame:
     """Add the transaction's columns to each message, and ``reason`` and ``bad_field`` to those that are rejected.
 
     Numeric fields may be spelled as strings. Any other field of the wrong JSON type counts as missing, and
-    missing fields are null. Only ``ts`` is filled in: by the arrival time, if it is missing or off the calendar.
+    so does a number that its column's type cannot hold. Missing fields are null, but ``ts`` is then the arrival time.
     """
-    stated_time = f"timestamp_micros(bigint(CAST(ingestion_timestamp AS decimal(18, 6)) * {MICROS}))"
-    is_on_calendar = "ingestion_timestamp BETWEEN {} AND {}".format(*_CALENDAR)
+    stated_time = f"timestamp_micros(bigint(CAST(ingestion_timestamp AS decimal(19, 6)) * {MICROS}))"
     converted = {
-        "ts": F.expr(f"if({is_on_calendar}, {stated_time}, arrived_at)"),
-        "hour_of_day": _whole_part("hour_of_day"),
-        "transactions_last_hour": _whole_part("transactions_last_hour"),
+        "ts": F.expr(f"if(abs(ingestion_timestamp) <= {_MAX_EPOCH_SECONDS}, {stated_time}, arrived_at)"),
+        "hour_of_day": F.col("hour_of_day").try_cast("int"),
+        "transactions_last_hour": F.col("transactions_last_hour").try_cast("int"),
     }
     checked = _with_fields(messages).withColumns(converted | _verdict())
     return checked.selectExpr(*RAW_TRANSACTIONS, "reason", "bad_field", "payload")
@@ -58,17 +56,14 @@ def _verdict() -> dict[str, Column]:
         ("user_id IS NULL", "'bad_user'", "'user_id'"),
     ]
     for name in NUMERIC_FIELDS:
-        checks.append((f"{name} IS NULL AND {is_given_sql(f'_json.{name}')}", "'bad_number'", f"'{name}'"))
+        # A value that no variant can hold, such as an object with a repeated key, is present all the same.
+        given = f"nvl2(_json.{name}, {is_given_sql(f'_json.{name}')}, get_json_object(payload, '$.{name}') IS NOT NULL)"
+        checks.append((f"{name} IS NULL AND {given}", "'bad_number'", f"'{name}'"))
     reasons = " ".join(f"WHEN {fails} THEN {reason}" for fails, reason, _ in checks)
     fields = " ".join(f"WHEN {fails} THEN {field}" for fails, _, field in checks)
     return {"reason": F.expr(f"CASE {reasons} END"), "bad_field": F.expr(f"CASE {fields} END")}
 
 
-def _whole_part(name: str) -> Column:
-    low, high = _INT_RANGE
-    return F.expr(f"int(CASE WHEN {name} < {low} THEN {low} WHEN {name} > {high} THEN {high} ELSE {name} END)")
-
-
 def accepted(decoded: DataFrame) -> DataFrame:
     """The transactions among decoded messages."""
     return decoded.where("reason IS NULL").selectExpr(*RAW_TRANSACTIONS)

@@ -3,10 +3,11 @@
 import numpy as np
 import pytest
 
-from tillwatch.models.adaptive_window import AdaptiveWindow
+from tests import by_hand
+from tillwatch.models.adaptive_window import AdaptiveWindow, drifting_buckets
 from tillwatch.models.controller import EventController
 from tillwatch.models.error_rate import ErrorRateDetector
-from tillwatch.ordering.folds import Trial
+from tillwatch.ordering.folds import Trial, follow_chain
 from tillwatch.ordering.periods import Periods
 
 N_ROWS = 3_000
@@ -63,3 +64,47 @@ def test_predictions_that_claim_certainty_are_right(name):
 def test_the_adaptive_window_keeps_a_logarithmic_state():
     _, (edges, _, _) = AdaptiveWindow().run(AdaptiveWindow.start, np.ones(200_000))
     assert (edges[0], edges[-1]) == (0, 200_000) and len(edges) < 40
+
+
+@pytest.mark.parametrize("name", ["error rate", "periods"])
+def test_many_keys_at_once_equal_one_run_for_each(name):
+    fold, make_columns = MACHINES[name]
+    for draw in map(np.random.default_rng, range(10)):
+        columns, offsets = make_columns(draw), np.unique([0, *draw.integers(N_ROWS, size=100), N_ROWS])
+        keys = list(zip(*(np.split(column, offsets[1:-1]) for column in columns)))[::-1]
+        together = fold.run_keys(N_ROWS - offsets[::-1], *map(np.concatenate, zip(*keys)))
+        np.testing.assert_array_equal(together, np.hstack([fold.run(fold.start, *key)[0] for key in keys]))
+
+
+def test_the_threshold_settles_over_200_blocks_in_a_few_passes():
+    fold, draw = EventController(), np.random.default_rng(0)
+    kinds, chosen = [draw.normal(level, 0.1, 10_000) for level in draw.uniform(0.4, 0.7, 20)], draw.choice(20, 200)
+    sketched = list(map(fold.sketch, kinds))
+    blocks, sketches = [kinds[kind] for kind in chosen], {block: sketched[kind] for block, kind in enumerate(chosen)}
+    trials, n_passes = {}, 0
+    while doubtful := follow_chain(fold, 200, {0: fold.start}, sketches, trials)[1]:
+        trials |= {block: Trial(state, fold.run(state, blocks[block])[1], None) for block, state in doubtful.items()}
+        n_passes += 1
+    assert n_passes <= 8
+    assert trials[199].closing == fold.run(fold.start, np.concatenate(blocks))[1]
+
+
+def test_skipping_splits_that_cannot_cut_changes_no_drift():
+    for draw in map(np.random.default_rng, range(12)):
+        means = np.repeat(draw.normal(0, 1, 4), 70) * draw.choice([0.3, 1, 30])
+        buckets = [draw.normal(mean, 1, draw.integers(1, 9)) for mean in means]
+        expected, first = [], 0
+        for newest in range(len(buckets)):
+            oldest = first
+            while by_hand.has_cut(np.concatenate(kept := buckets[first : newest + 1]), np.cumsum(list(map(len, kept)))):
+                first += 1
+            expected += [newest] * (first > oldest)
+        moments = np.array([(len(bucket), bucket.mean(), len(bucket) * bucket.var()) for bucket in buckets])
+        assert drifting_buckets(*moments.T, n_tested=0) == (expected, first)
+
+
+def test_a_shift_after_a_steady_month_is_found_at_once():
+    n, means = np.full(43_300, 100), np.random.default_rng(0).normal(0, 0.01, 43_300)
+    means[43_200:] += 1
+    drifts, first = drifting_buckets(n, means, 0.01 * n, n_tested=0)
+    assert drifts[0] == 43_200 and first == 43_200

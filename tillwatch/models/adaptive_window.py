@@ -20,6 +20,7 @@ MIN_SIDE_ROWS = 5
 
 _EDGES_PER_SCALE = 2
 _LOOKAHEAD = 512
+_TESTS_AT_ONCE = 1 << 18
 
 
 def _is_cut(
@@ -41,23 +42,70 @@ def _is_cut(
     return differs & (np.minimum(n_old, n_new) >= MIN_SIDE_ROWS)
 
 
+class _Totals(NamedTuple):
+    """The count, sum and variance of the values in the first bucket, the first two, and so on."""
+
+    counts: np.ndarray
+    sums: np.ndarray
+    variances: np.ndarray
+
+    @classmethod
+    def of(cls, n: np.ndarray, mean: np.ndarray, m2: np.ndarray) -> _Totals:
+        counts, sums = np.cumsum(n, dtype=float), np.cumsum(n * mean)
+        gaps = mean - np.append(mean[0], (sums / counts)[:-1])
+        return cls(counts, sums, np.cumsum(m2 + gaps**2 * n * (counts - n) / counts) / counts)
+
+    def cuts(self, splits: ArrayLike, ends: ArrayLike) -> np.ndarray:
+        """Whether the windows up to the buckets ``ends`` are cut after the buckets ``splits``."""
+        return _is_cut(self.counts[splits], self.sums[splits], *(column[ends] for column in self))
+
+    def first_cut(self, low: int, high: int) -> int | None:
+        """The first of the buckets from ``low`` to before ``high`` at which the window has a cut.
+
+        Each split is first tested once, with the mean, variance and size that favour a cut most among those
+        windows. In a steady stream that clears all but the newest splits, and only the rest meet every window.
+        """
+        counts, sums, variances = (column[low:high] for column in self)
+        n_old, sum_old = self.counts[:high], self.sums[:high]
+        extremes = (sums / counts).min(), (sums / counts).max()
+        tests = (_is_cut(n_old, sum_old, counts[0], mean * counts[0], 0.999 * variances.min()) for mean in extremes)
+        suspects = np.flatnonzero(np.logical_or(*tests) | (counts[0] - n_old < MIN_SIDE_ROWS))
+        for ends in np.array_split(np.arange(low, high), len(suspects) * (high - low) // _TESTS_AT_ONCE + 1):
+            cut = self.cuts(suspects, ends[:, None]).any(axis=1)
+            if cut.any():
+                return int(ends[cut.argmax()])
+        return None
+
+
+def _buckets_to_keep(n: np.ndarray, mean: np.ndarray, m2: np.ndarray) -> int:
+    """How many of a cut window's newest buckets are left when the oldest go, one by one, until no split cuts.
+
+    A few of the splits that cut vouch for many shorter windows at once. Only where they fail are all tested again.
+    """
+    totals, end = _Totals.of(n[::-1], mean[::-1], m2[::-1]), len(n) - 2
+    while len(cutting := np.flatnonzero(totals.cuts(np.arange(end), end))):
+        witnesses = cutting[[0, len(cutting) // 2], None]
+        end = np.flatnonzero(~totals.cuts(witnesses, np.arange(end)).any(axis=0))[-1]
+    return int(end) + 1
+
+
 def drifting_buckets(n: np.ndarray, mean: np.ndarray, m2: np.ndarray, n_tested: int) -> tuple[list[int], int]:
     """Grow a window by whole buckets, of which the first ``n_tested`` are in it already.
 
     Gives the buckets at which a drift showed, and the first bucket that is still in the window.
     """
-    sums = n * mean
-
-    def has_cut(window: slice) -> bool:
-        counts, totals = np.cumsum(n[window]), np.cumsum(sums[window])
-        between = n[window] @ (mean[window] - totals[-1] / counts[-1]) ** 2
-        return _is_cut(counts, totals, counts[-1], totals[-1], (m2[window].sum() + between) / counts[-1]).any()
-
-    drifts, first = [], 0
-    for newest in range(n_tested, len(n)):
-        if has_cut(slice(first, newest + 1)):
-            drifts.append(newest)
-            first = next(old for old in range(first + 1, newest + 1) if not has_cut(slice(old, newest + 1)))
+    drifts, first, size, totals = [], 0, int(n_tested), None
+    while first + size < len(n):
+        grown = min(size + min(max(size, 16), _LOOKAHEAD), len(n) - first)
+        if totals is None or grown > len(totals.counts):
+            totals = _Totals.of(*(column[first : first + 2 * grown] for column in (n, mean, m2)))
+        cut = totals.first_cut(size, grown)
+        if cut is None:
+            size = grown
+        else:
+            drifts.append(first + cut)
+            size = _buckets_to_keep(*(column[first : first + cut + 1] for column in (n, mean, m2)))
+            first, totals = drifts[-1] + 1 - size, None
     return drifts, first
 
 

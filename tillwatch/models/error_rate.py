@@ -71,6 +71,17 @@ class ErrorRateDetector(Fold):
                 low, state = low + _LOOKAHEAD, trace.state_after(-1)
         return outputs, state
 
+    def run_keys(self, offsets: np.ndarray, errors: np.ndarray) -> np.ndarray:
+        """Keys with too few rows to be tested are only counted, all at once."""
+        sizes, totals = np.diff(offsets), np.cumsum(np.append(0, errors))
+        first = np.repeat(offsets[:-1], sizes)
+        n_seen = np.arange(1, len(errors) + 1) - first
+        outputs = np.array([np.full(len(errors), STABLE), n_seen, totals[1:] - totals[first]])
+        for key in np.flatnonzero(sizes >= MIN_TESTED_ROWS):
+            own = slice(offsets[key], offsets[key + 1])
+            outputs[:, own] = self.run(self.start, errors[own])[0]
+        return outputs
+
     def sketch(self, errors: np.ndarray) -> tuple[int, int]:
         return len(errors), int(errors.sum())
 

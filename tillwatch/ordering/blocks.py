@@ -50,7 +50,10 @@ def with_count_below(rows: DataFrame, name: str, value: str, ascending: list, el
 
 def _block_count(spark: SparkSession, n_rows: int, max_rows: float) -> int:
     """Enough blocks to keep them below the configured size, and to use all cores unless the input is tiny."""
-    block_rows = min(max_rows, int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS))))
+    configured = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    if n_rows > configured * MAX_BLOCKS:
+        raise ValueError(f"{n_rows} rows need {BLOCK_ROWS_SETTING} of at least {math.ceil(n_rows / MAX_BLOCKS)}.")
+    block_rows = min(max_rows, configured)
     for_cores = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / MIN_BLOCK_ROWS))
     fewest = 1 if n_rows <= MAX_UNSPLIT_ROWS else 2
     return min(MAX_BLOCKS, max(fewest, for_cores, math.ceil(n_rows / block_rows)))

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import pickle
 from collections.abc import Callable, Iterator, Mapping, Sequence
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -51,6 +52,11 @@ class Fold:
         """Go through consecutive rows of one key; give the output columns and the state after them."""
         raise NotImplementedError
 
+    def run_keys(self, offsets: np.ndarray, *columns: np.ndarray) -> Sequence[Sequence]:
+        """The output columns for whole keys, each between two offsets. Folds with many small keys vectorise this."""
+        keys = ([column[low:high] for column in columns] for low, high in pairwise(offsets))
+        return list(map(np.concatenate, zip(*(self.run(self.start, *key)[0] for key in keys))))
+
     def sketch(self, *columns: np.ndarray) -> Any:
         """What ``predict`` should know about a block whatever state it opens with. Its size must be bounded."""
 
@@ -126,7 +132,14 @@ def run_blocks(
         current, state = None, None
         for batch in batches:
             columns, pieces, states = _arrays(batch, fold.inputs), [], [None] * len(batch)
-            for run, low, high in _runs(batch, run_columns):
+            offsets, names = _runs(batch, run_columns)
+            # A task holds one block, so the keys between a batch's first and last begin and end within the batch.
+            whole = offsets[1:-1] if resumed is None else []
+            for low, high in pairwise(offsets[[0, 1, -2, -1]] if len(whole) > 1 else offsets):
+                if len(whole) > 1 and low == whole[0]:
+                    pieces.append(fold.run_keys(whole - low, *(column[low:high] for column in columns)))
+                    continue
+                run = tuple(name[low : low + 1].item() for name in names)
                 if run != current:
                     current, state = run, openings.get(run, (resumed or {}).get(run[1:], fold.start))
                 piece, state = fold.run(state, *(column[low:high] for column in columns))
@@ -144,12 +157,11 @@ def _arrays(rows: pa.RecordBatch | pa.Table, names: Sequence[str]) -> list[np.nd
     return [rows.column(name).to_numpy(zero_copy_only=False) for name in names]
 
 
-def _runs(batch: pa.RecordBatch, names: Sequence[str]) -> Iterator[tuple[tuple, int, int]]:
-    """The stretches of rows that are equal in the named columns: their values, start and end."""
+def _runs(batch: pa.RecordBatch, names: Sequence[str]) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The offsets between the stretches of rows that are equal in the named columns, and those columns."""
     columns = _arrays(batch, names)
     changes = np.flatnonzero(np.any([column[1:] != column[:-1] for column in columns], axis=0)) + 1
-    starts = [0, *changes.tolist()]
-    return zip(zip(*(column[starts].tolist() for column in columns)), starts, [*starts[1:], len(batch)])
+    return np.concatenate([[0], changes, [len(batch)]]), columns
 
 
 def _opening_states(
@@ -159,9 +171,7 @@ def _opening_states(
     resumed: Mapping[tuple, State],
 ) -> dict[tuple, State]:
     """The state with which each key that crosses a cut enters the next block, from its sorted rows before the cut."""
-    spark = crossing.sparkSession
-    ship_package(spark)
-    per_pass = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ship_package(crossing.sparkSession)
     crossing = crossing.select(BLOCK, *fold.inputs).persist()
     known = {
         block: resumed.get(key, fold.start)
@@ -183,7 +193,7 @@ def _opening_states(
         sketches = _per_block(crossing, fold.inputs, first_look)
         trials = {block: sketches.pop(block) for block in known}
         while True:
-            closings, doubtful = _follow_chain(fold, len(cut_keys), known, sketches, trials, per_pass)
+            closings, doubtful = follow_chain(fold, len(cut_keys), known, sketches, trials)
             if not doubtful:
                 return {(block + 1, *key): closings[block] for block, key in enumerate(cut_keys)}
             trials |= try_out(doubtful)
@@ -191,17 +201,16 @@ def _opening_states(
         crossing.unpersist()
 
 
-def _follow_chain(
+def follow_chain(
     fold: Fold,
     n_blocks: int,
     known: dict[int, State],
     sketches: dict[int, Any],
     trials: dict[int, Trial],
-    max_doubtful: int,
 ) -> tuple[list[State], dict[int, State]]:
-    """The blocks' closing states as far as known, and the assumed opening states of the doubtful blocks.
+    """The blocks' known or predicted closing states, and the assumed opening states of the doubtful blocks.
 
-    Guesses get worse along the chain, so it ends once there are as many doubtful blocks as can be tried at once.
+    All of those are tried in one pass, so passes follow the longest stretch of wrong predictions, not the input.
     """
     closings, doubtful = [], {}
     for block in range(n_blocks):
@@ -213,8 +222,6 @@ def _follow_chain(
         closings.append(closing)
         if not certain:
             doubtful[block] = opening
-            if len(doubtful) == max_doubtful:
-                break
     return closings, doubtful
 
 

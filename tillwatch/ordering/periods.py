@@ -58,6 +58,21 @@ def _routes(times: np.ndarray, length: int, earliest_expiry: int, limit: int) ->
     return _Routes(n_rows, int(times[-1]), length, expiry_after, times[distinct], closings)
 
 
+def _openers(times: np.ndarray, lengths: np.ndarray, key_starts: np.ndarray) -> np.ndarray:
+    """For each row of some keys, the row that opened its period. A key's first row opens one.
+
+    On a clock that skips whatever exceeds a period, also between keys, all openers form a single chain. It is
+    followed by jumps that double.
+    """
+    later = np.minimum(times[1:], times[:-1] + lengths[:-1]) - times[:-1]
+    later[key_starts - 1] = lengths[key_starts - 1]
+    clock = np.concatenate([[0], np.cumsum(later)])[: len(times)]
+    jump, chain = np.append(np.searchsorted(clock, clock + lengths), len(times)), np.zeros(1, np.int64)
+    while chain[-1] < len(times):
+        chain, jump = np.concatenate([chain, jump[chain]]), jump[jump]
+    return np.repeat(chain[:-1], np.diff(chain))
+
+
 class Periods(Fold):
     """Opens a period at each row that comes when the current one has run out."""
 
@@ -65,14 +80,18 @@ class Periods(Fold):
     outputs = {"_opened": "bigint", "period_position": "bigint"}
     start = (_LONG_AGO, 0)
 
-    def run(self, state: Period, times: np.ndarray, lengths: np.ndarray) -> tuple[Sequence[list], Period]:
-        (opened, position), length = state, int(lengths[0])
-        openings, positions = [], []
-        for time in times.tolist():
-            opened, position = (time, 1) if time - opened >= length else (opened, position + 1)
-            openings.append(opened)
-            positions.append(position)
-        return (openings, positions), (opened, position)
+    def run(self, state: Period, times: np.ndarray, lengths: np.ndarray) -> tuple[Sequence[np.ndarray], Period]:
+        opened, position = state
+        n_old = 0 if opened == _LONG_AGO else int(np.searchsorted(times, opened + lengths[0]))
+        openings, positions = self.run_keys(np.array([0, len(times) - n_old]), times[n_old:], lengths[n_old:])
+        if n_old:
+            openings = np.concatenate([np.full(n_old, opened), openings])
+            positions = np.concatenate([position + 1 + np.arange(n_old), positions])
+        return (openings, positions), (int(openings[-1]), int(positions[-1]))
+
+    def run_keys(self, offsets: np.ndarray, times: np.ndarray, lengths: np.ndarray) -> Sequence[np.ndarray]:
+        opener = _openers(times, lengths, offsets[1:-1])
+        return times[opener], np.arange(1, len(times) + 1) - opener
 
     def sketch(self, times: np.ndarray, lengths: np.ndarray) -> _Routes:
         return _routes(times, int(lengths[0]), _LONG_AGO, _SKETCHED_ROUTES)

@@ -167,3 +167,10 @@ def test_profiles_are_those_of_one_load_after_a_stop_and_a_rerun(spark, tmp_path
         expected.append((user, len(own), sum(amounts), own[0]["ts"], own[-1]["ts"], own[-1]["msg_id"], amounts[-1]))
     for _ in range(2):
         assert_rows(update_profiles(spark, source, at.root), expected)
+
+
+def test_a_day_that_was_loaded_in_part_is_completed_by_the_next_run(spark, tmp_path, at):
+    rows = by_hand.in_order(traffic(300), "arrived_at")
+    update_profiles(spark, stored(tmp_path, RAW_TRANSACTIONS, rows[:200]), at.root)
+    whole = stored(tmp_path, RAW_TRANSACTIONS, rows)
+    assert_rows(update_profiles(spark, whole, at.root), update_profiles(spark, whole, str(tmp_path / "at-once")))

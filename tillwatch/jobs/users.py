@@ -15,30 +15,37 @@ from tillwatch.sources.inputs import read_parquet
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.tables import Table
 
-_COUNTED_EVENTS: Schema = {"event_id": "string", "load_day": "int"}
-_PENDING_PAYMENTS = ENVELOPE | {"user_id": "bigint", "ts": "timestamp", "amount": "double"} | _COUNTED_EVENTS
+_COUNTED_EVENTS: Schema = {"event_id": "string", "load": "int"}
+_PAYMENT: Schema = {"event_id": "string", "user_id": "bigint", "ts": "timestamp", "amount": "double"}
+_PENDING_PAYMENTS = ENVELOPE | _PAYMENT | {"load_day": "int"}
+
+# A payment without an event id is known by its message instead.
+_IDENTITY = "coalesce('event ' || event_id, 'message ' || msg_id)"
 
 
 def update_profiles(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Merge each day of arrivals that is not merged yet into the users' profiles. An event counts only once.
+    """Merge the arrivals that are not merged yet into the users' profiles, day by day. An event counts only once.
 
-    A day is done when the snapshot of the profiles after it exists, so a stopped run goes on with the first
-    unfinished day. The source should hold whole days only.
+    A load is done when the snapshot of the profiles after it exists, so a stopped run goes on with the first
+    unfinished one. The newest merged day stays open: whatever it has gained since is a load of its own.
     """
     profiles = Snapshots(spark, f"{output}/profiles")
-    counted = Table(spark, f"{output}/counted_events", _COUNTED_EVENTS, partition="load_day", bulk=True)
-    load_day, last_done = F.col("load_day"), profiles.latest().step
+    counted = Table(spark, f"{output}/counted_events", _COUNTED_EVENTS, partition="load", bulk=True)
 
-    payments = of_known_users(read_parquet(spark, source, RAW_TRANSACTIONS))
-    if last_done is not None:
-        payments = payments.where(F.col("arrived_at") >= instant((last_done + 1) * DAY * MICROS))
+    payments = of_known_users(read_parquet(spark, source, RAW_TRANSACTIONS)).withColumn("event_id", F.expr(_IDENTITY))
+    if merged := profiles.latest().values():
+        payments = payments.where(F.col("arrived_at") >= instant(merged["day"] * DAY * MICROS))
     # The source is read once, however many days it has to catch up on.
     pending = Table(spark, new_workspace(spark, "loads"), _PENDING_PAYMENTS, partition="load_day", bulk=True)
     pending.append(payments.withColumn("load_day", F.unix_date(utc_date("arrived_at"))))
 
     for day in sorted(map(int, pending.partitions())):
-        load = freeze(unseen_events(pending.read().where(load_day == day), counted.read().where(load_day < day)))
-        counted.replace_partitions(load.where("event_id IS NOT NULL"))
-        profiles.save(day, rows=add_to_profiles(profiles.latest().rows(USER_PROFILES), load))
+        last = profiles.latest()
+        number = 0 if last.step is None else last.step + 1
+        seen = counted.read().where(F.col("load") < number)
+        load = freeze(unseen_events(pending.read().where(F.col("load_day") == day), seen))
+        if not load.isEmpty():
+            counted.replace_partitions(load.withColumn("load", F.lit(number)))
+            profiles.save(number, rows=add_to_profiles(last.rows(USER_PROFILES), load), values={"day": day})
     pending.location.remove()
     return profiles.latest().rows(USER_PROFILES)

@@ -49,6 +49,7 @@ def test_a_rewrite_that_is_stopped_loses_and_doubles_no_row(spark, tmp_path, mon
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(Location, "move_to", move_until_stopped)
         Table(spark, path, SCHEMA).rewrite(renamed)
+    assert_rows(Table(spark, path, SCHEMA).read().drop("event_date"), three_days(spark, "new" if n_moves else "old"))
     Table(spark, path, SCHEMA).rewrite(renamed)
     assert_rows(Table(spark, path, SCHEMA).read().drop("event_date"), three_days(spark, "new"))
 

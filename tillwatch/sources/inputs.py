@@ -33,6 +33,6 @@ def conform(rows: DataFrame, schema: Schema) -> DataFrame:
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Before costly work on each row, share out an input of so few files that it could leave cores idle."""
+    """Before costly work on each row, share out an input of so few splits that it could leave cores idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 0 < len(rows.inputFiles()) < cores else rows
+    return rows.repartition(cores) if rows.inputFiles() and rows.rdd.getNumPartitions() < cores else rows

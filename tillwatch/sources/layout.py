@@ -18,6 +18,7 @@ class Layout:
         self.drift = f"{root}/tables/drift_events"
         self.retraining_runs = f"{root}/tables/retraining_runs"
         self.promotions = f"{root}/tables/model_versions"
+        self.timings = f"{root}/tables/stage_timings"
         self.models = f"{root}/models"
 
         self.enriched_topic = f"{root}/topics/enriched"

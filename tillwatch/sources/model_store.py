@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,10 +54,11 @@ class ModelStore:
         """Every save of every version."""
         return self._table.read()
 
-    def highest_version(self) -> int | None:
-        """The highest version in the store, found without opening a file."""
+    def highest_version(self, above: int | None = None) -> int | None:
+        """The highest version in the store, if any is ``above`` the given one. No file is opened."""
         versions = sorted(map(int, self._table.partitions()), reverse=True)
-        return next((version for version in versions if (self._table.location / f"version={version}").names()), None)
+        higher = (version for version in versions if above is None or version > above)
+        return next((version for version in higher if (self._table.location / f"version={version}").names()), None)
 
     def newest(self) -> Model | None:
         """The active model: the latest save of the highest version."""
@@ -66,9 +70,11 @@ class ModelStore:
         self._table.insert_new(models, ["amount_n", "saved_at"])
 
     def save(self, model: Model, saved_at: int) -> None:
-        """Add one model, as of a time in epoch microseconds."""
-        row = self._table.location.spark.createDataFrame(model.to_row())
-        self.add(row.withColumn("saved_at", F.timestamp_micros(F.lit(saved_at))))
+        """Add one model, as of a time in epoch microseconds. Its file is named after it, so nothing needs reading."""
+        time, content = pa.array([saved_at], pa.timestamp("us", "UTC")), io.BytesIO()
+        pq.write_table(model.to_row().drop_columns("version").append_column("saved_at", time), content)
+        target = self._table.location / f"version={model.version}/save-{model.amount_n}-{saved_at}.parquet"
+        target.create_once(lambda draft: draft.write(content.getvalue()))
 
 
 def promotion_log(spark: SparkSession, path: str) -> Table:

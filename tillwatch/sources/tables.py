@@ -16,6 +16,9 @@ from tillwatch.sources.inputs import conform, no_rows, read_parquet
 
 DAY_COLUMN = "event_date"
 
+# What a table needs besides its counts, if batches are to add to them.
+LAST_BATCH: Schema = {"last_batch": "bigint"}
+
 
 class Table:
     """A plain Parquet folder with one writer at a time, partitioned by the UTC date of a time column.
@@ -42,9 +45,15 @@ class Table:
         self._placed_here: set[str] = set()
 
     def read(self) -> DataFrame:
-        """All rows, with the partition column."""
+        """All rows, with the partition column. A rewrite that was cut short counts as done."""
         spark = self.location.spark
-        return read_parquet(spark, self.location.uri, self.schema) if self._has_rows() else no_rows(spark, self.schema)
+        rows = no_rows(spark, self.schema)
+        if self.location.names():
+            rows = read_parquet(spark, self.location.uri, self.schema)
+        for prepared in self._unfinished():
+            newer = read_parquet(spark, prepared.uri, self.schema)
+            rows = rows.where(~self.partitions_of(newer)).union(newer)
+        return rows
 
     def read_between(self, start: int, end: int) -> DataFrame:
         """The rows from one time up to another, in epoch microseconds. Only their days' files are opened."""
@@ -53,10 +62,12 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, whatever the table holds."""
+        self._finish_swaps()
         self._write(rows, self.location)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not yet in their partition. Only those partitions are read."""
+        self._finish_swaps()
         if self._has_rows():
             rows = self._with_partition(rows)
             stored = self.read().where(self.partitions_of(rows))
@@ -74,6 +85,22 @@ class Table:
 
         self.rewrite(merged)
 
+    def add_counts(self, counts: DataFrame, key: Sequence[str], batch: int, **derived: Column) -> None:
+        """Add a numbered batch's counts to the rows with their key, rewriting only their partitions.
+
+        Rows note their ``last_batch``, so a batch that is repeated adds nothing. ``derived`` columns follow the sums.
+        """
+        counts = self._with_partition(counts).withColumn("last_batch", F.lit(batch).cast("bigint"))
+        sums = [F.sum(name).alias(name) for name in counts.drop(*key, self._partition, "last_batch").columns]
+
+        def added(stored: DataFrame) -> DataFrame:
+            stored = stored.where(self.partitions_of(counts)).select(counts.columns)
+            fresh = counts.join(stored.where(F.col("last_batch") >= batch), list(key), "left_anti")
+            groups = stored.unionByName(fresh).groupBy(*dict.fromkeys([*key, self._partition]))
+            return groups.agg(*sums, F.max("last_batch").alias("last_batch")).withColumns(derived)
+
+        self.rewrite(added)
+
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of their partitions, and leave all other partitions alone."""
         self.rewrite(lambda stored: rows)
@@ -82,13 +109,11 @@ class Table:
         """Replace the partitions of the rows that ``change`` makes from the stored ones.
 
         The new partitions are complete under ``_incoming`` before the first is swapped in, and a swap that was
-        cut short is finished by the next call. Spark's dynamic overwrite deletes first, and could lose a day.
+        cut short is finished by the next write. Spark's dynamic overwrite deletes first, and could lose a day.
         Partitions from earlier runs are never deleted: they are kept under ``_replaced``.
         """
-        incoming = self.location / "_incoming"
-        for unfinished in incoming.names():
-            self._swap_in(unfinished)
-        name = uuid.uuid4().hex
+        self._finish_swaps()
+        incoming, name = self.location / "_incoming", uuid.uuid4().hex
         (incoming / name).create_once(lambda draft: self._write(change(self.read()), draft))
         self._placed_here.update(self._swap_in(name))
         (incoming / name).remove()
@@ -96,13 +121,22 @@ class Table:
     def partitions(self) -> list[str]:
         """The partition values as their folders spell them. No file is opened."""
         prefix = f"{self._partition}="
-        return [name.removeprefix(prefix) for name in self.location.names() if name.startswith(prefix)]
+        names = {name for folder in (self.location, *self._unfinished()) for name in folder.names()}
+        return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter, applied before any file is opened, for the partitions that the rows fall into."""
         values = self._with_partition(rows).select(self._partition).distinct().collect()
         return F.col(self._partition).isin([value for (value,) in values])
 
+    def _unfinished(self) -> list[Location]:
+        incoming = self.location / "_incoming"
+        return [incoming / name for name in incoming.names() if (incoming / name).names()]
+
+    def _finish_swaps(self) -> None:
+        for name in (self.location / "_incoming").names():
+            self._swap_in(name)
+
     def _swap_in(self, name: str) -> list[str]:
         prepared = self.location / f"_incoming/{name}"
         partitions = prepared.names()

@@ -136,3 +136,16 @@ def history(n_rows: int, seconds_apart: float = 5) -> list[dict]:
 def triggers_after(rows: list[dict], ends: list[int]) -> list[dict]:
     """Retraining triggers, each at the moment when so many of the rows exist."""
     return [{"msg_id": number, "ts": rows[end - 1]["ts"] if end else 0} for number, end in enumerate(ends)]
+
+
+def stump_model(version: int, second: float, flags_from: float) -> dict:
+    """A saved model that flags exactly the amounts from a limit on."""
+    stump = [
+        {"node": 1, "depth": 0, "feature": "amount", "split_at": flags_from, "mass": 250},
+        {"node": 2, "depth": 1, "mass": 250},
+        {"node": 3, "depth": 1, "mass": 0},
+    ]
+    # So wide a spread adds just enough to lift a tree score of 1 over the threshold.
+    amounts = {"amount_n": 250, "amount_mean": -1e4, "amount_std": 1e9}
+    nodes = [node | {"tree": tree} for tree in range(25) for node in stump]
+    return {"version": version, "saved_at": at_second(second), "nodes": nodes} | amounts

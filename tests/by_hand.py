@@ -237,6 +237,34 @@ def retraining_runs(rows: list[dict], ends: list[int], depth: int = 50_000, held
     return runs
 
 
+def closed_loop(rows: Sequence[dict]) -> list[tuple]:
+    """The message, model version and score of rows in time order, with a look for promotions every 500 rows."""
+    amounts = [clean(row["amount"]) for row in rows]
+    results, triggers, champion, version = [], [], None, 1
+    reigning, learned, mass = 1, [], Counter()
+    for start in range(0, len(rows), 250):
+        if start and start % 500 == 0:
+            scores = [result[2] for result in results]
+            flags = ({"anomaly_score": score, "is_anomaly": step[2]} for score, step in zip(scores, thresholds(scores)))
+            # The next row stands in for the rest of a minute that is still open.
+            seen = [*map(dict.__or__, rows, flags), rows[start] | {"anomaly_score": 0, "is_anomaly": False}]
+            times = sorted(report[2] for report in drift_reports(seen, "ts") if report[2] < rows[start]["ts"])
+            for time in sorted(set(period_starts(times, 300)))[len(triggers) :]:
+                triggers.append(time)
+                past = [row for row in rows if row["ts"] <= time]
+                if len(past) >= 500 and accuracy(past, past[-200:]) >= accuracy(champion or [], past[-200:]):
+                    champion, version = past, version + 1
+        if version > reigning:
+            end = len(champion) // 250 * 250
+            reigning, learned, mass = version, amounts[: len(champion)], masses(champion[end - 250 : end])
+        for row in rows[start : start + 250]:
+            score = 0.7 * tree_score(row, mass) + 0.3 * deviation_score(row, learned)
+            results.append((row["msg_id"], reigning, round(score, 6)))
+            learned.append(clean(row["amount"]))
+        mass = masses(rows[start : start + 250])
+    return results
+
+
 def roc_auc(scores_and_labels: Iterable[tuple]) -> float:
     fraud, honest = (np.array([s for s, label in scores_and_labels if label == wanted]) for wanted in (1, 0))
     return float((np.sign(fraud[:, None] - honest) + 1).mean() / 2)

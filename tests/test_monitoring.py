@@ -52,3 +52,25 @@ def test_headline_figures_take_the_last_usable_value_and_turn_at_their_limits(sp
         ("phase", 2.0, "red", "ATTACK"),
     ]
     assert_rows(figures, expected)
+
+
+def test_a_bound_without_a_step_in_the_window_is_passed_over(spark):
+    readings = [("le=1", 0, 0), ("le=1", 15, 2), ("le=2", 15, 7), ("le=4", 0, 0), ("le=4", 15, 10)]
+    readings += [("le=+Inf", 0, 0), ("le=+Inf", 15, 10)]
+    samples = ({"label_set": label, "t": second, "reading": reading} for label, second, reading in readings)
+    quantiles = scrapes.histogram_quantiles(frame(spark, METRIC_SAMPLES, events(*samples, metric="a_bucket")))
+    assert_rows(quantiles.select("n_observed", "p50").distinct(), [(10.0, 1 + 3 * (5 - 2) / (10 - 2))])
+
+
+def test_a_message_waits_from_its_sending_until_its_receipt(spark):
+    rows = events({"t": 1, "arrival": 31}, {"t": 15, "arrival": 60}, {"t": 20, "arrival": -500})
+    topics = {"a": frame(spark, RAW_TRANSACTIONS, rows), "empty": frame(spark, RAW_TRANSACTIONS, [])}
+    ticks = [(15, 2, 0, 2, 14.0), (30, 3, 1, 2, 29.0), (45, 3, 2, 1, 30.0), (60, 3, 3, 0, None)]
+    assert_rows(charts.backlogs(topics), [("a", at_second(tick), *figures) for tick, *figures in ticks])
+
+
+def test_duration_histograms_have_every_bound_of_every_stage(spark):
+    timings = frame(spark, STAGE_TIMINGS, events({"duration_s": 5.0}, {"duration_s": 700.0}, stage="retrain"))
+    buckets = {row[:2]: row[2:] for row in tuples(charts.duration_histograms(timings))}
+    assert len(buckets) == 27 and buckets["enrich", "1.0"] == (0, 0, 0.0)
+    assert (buckets["retrain", "5.0"], buckets["retrain", "+Inf"]) == ((1, 2, 705.0), (2, 2, 705.0))

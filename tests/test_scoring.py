@@ -9,9 +9,9 @@ from tests.compare import assert_rows, records, tuples
 from tillwatch.functions.features import merchant_segment
 from tillwatch.jobs.retrain import train_model
 from tillwatch.jobs.score import save_deviation_states, score_events
-from tillwatch.models.forest import FEATURES
+from tillwatch.models.forest import FEATURES, seeded_forest
 from tillwatch.operators.fitting import walk_forward
-from tillwatch.operators.online import Scorer
+from tillwatch.operators.online import Scorer, score_windows
 from tillwatch.plans import named_queries
 from tillwatch.schemas import ENRICHED_FEATURES, EVENT_ORDER
 from tillwatch.sources.inputs import read_input
@@ -60,6 +60,21 @@ def test_a_saved_model_goes_on_learning_as_if_it_had_never_been_saved(spark):
     assert_rows(scored.select(*SCORES, "model_version"), [(*score, 4) for score in by_hand.online_scores(rows)[500:]])
 
 
+def test_windowed_scores_stop_at_the_leaves_of_a_model_that_this_library_fitted(spark):
+    forest = seeded_forest().fitted(np.array([list(by_hand.vector(row).values()) for row in traffic(250, seed=5)]))
+    saved = {(node["tree"], node["node"]): node for node in forest.to_nodes().to_pylist()}
+    rows, expected = by_hand.in_order(traffic(700)), []
+    mass = {place: node["mass"] for place, node in saved.items()}
+    for start in range(0, len(rows), 250):
+        for row in rows[start : start + 250]:
+            paths = by_hand.seeded_paths(row)
+            ends = [next(at for at in path if mass[at] <= 25 or not saved[at]["feature"]) for path in paths]
+            total = sum(mass[at] * 2 ** saved[at]["depth"] for at in ends)
+            expected.append((row["msg_id"], start // 250, 1 - total / (25 * 250 * 2**15)))
+        mass = by_hand.masses(rows[start : start + 250])
+    assert_rows(score_windows(frame(spark, ENRICHED_FEATURES, rows), forest), expected)
+
+
 def test_each_merchant_category_has_a_model_of_its_own(spark, block_rows):
     block_rows(300)
     rows = by_hand.in_order(traffic(1_400))

@@ -2,6 +2,7 @@
 
 import json
 from collections import Counter
+from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
 
@@ -26,6 +27,7 @@ from tests.builders import (
 from tests.compare import assert_rows, records, tuples
 from tillwatch import schemas
 from tillwatch.jobs.history import store_history_days
+from tillwatch.operators.charts import alert_rates, drift_increase
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.users import LABELLED_PAYMENTS
 from tillwatch.operators.velocity import COUNTED_PAYMENTS, COUNTERS
@@ -33,7 +35,7 @@ from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.tables import alerts_table, drift_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
-from tillwatch.streaming import alerts, archive, charts, drift, enrich, retrain, score
+from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, retrain, score
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.traffic import start_labeller, start_phase_announcer, start_velocity_counter
 
@@ -231,6 +233,103 @@ def test_the_archiver(spark, feed, play, at, tmp_path):
     assert spark.read.parquet(at.scores_without_id).count() == len(deliveries[None])
 
 
+def test_the_archiver_knows_old_events_without_opening_the_history(spark, feed, at, tmp_path):
+    store_history_days(spark, stored(tmp_path, schemas.SCORED_EVENTS, events({"t": -9e5})), at.history)
+    topic, rows = Topic(spark, feed.source, schemas.ANOMALY_SCORES, PARQUET), events({}, {}, {"t": 9e5})
+    topic.publish(frame(spark, schemas.ANOMALY_SCORES, rows[1:2]), 0)
+    archive.start_archiver(spark, feed, at.history, at.scores_without_id).awaitTermination()
+
+    contents = {file: file.read_bytes() for file in Path(at.history).glob("event_date=*/*.parquet")}
+    for file in contents:
+        file.write_bytes(b"spoilt for the test, so that opening it fails")
+    days_later = [row | {"ts": at_second(9e5), "arrived_at": at_second(9e5)} for row in rows]
+    topic.publish(frame(spark, schemas.ANOMALY_SCORES, days_later), 1)
+    archive.start_archiver(spark, feed, at.history, at.scores_without_id).awaitTermination()
+    for file, content in contents.items():
+        file.write_bytes(content)
+    assert tuples(history_table(spark, at.history).read(), "event_id") == [("event-1",), ("event-2",), ("event-3",)]
+
+
+def test_a_trigger_waits_until_its_scores_are_archived(spark, feed, at):
+    rows = arrivals(600)
+    scores = Feed(at.scores_topic, at.restart("archiver"), PARQUET, drain=True)
+    Topic(spark, scores.source, schemas.ANOMALY_SCORES, PARQUET).publish(frame(spark, schemas.ANOMALY_SCORES, rows), 0)
+    trigger = frame(spark, schemas.RETRAINING_TRIGGERS, [{"msg_id": 1, "ts": rows[-1]["arrived_at"]}])
+    Topic(spark, feed.source, schemas.RETRAINING_TRIGGERS, PARQUET).publish(trigger, 0)
+    arguments = feed, at.history, at.models, at.promotions, at.retraining_runs, scores.restart
+
+    waiting = retrain.start_retrainer(spark, *arguments)
+    assert not waiting.awaitTermination(2)
+    waiting.stop()
+    waiting = retrain.start_retrainer(spark, *arguments)
+    archive.start_archiver(spark, scores, at.history, at.scores_without_id).awaitTermination()
+    assert waiting.awaitTermination(120)
+    archived = tuples(history_table(spark, at.history).read(), "ts")
+    n_samples = sum(ts <= rows[-1]["arrived_at"] for (ts,) in archived)
+    assert tuples(spark.read.parquet(f"{at.retraining_runs}/*"), "n_samples") == [(n_samples,)]
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches_also_after_a_stop_within_it(spark, feed):
+    rows, delivered = arrivals(110), []
+    Topic(spark, feed.source, schemas.RAW_MESSAGES, PARQUET).publish(frame(spark, schemas.RAW_MESSAGES, rows[::-1]), 0)
+
+    def deliver(messages, batch):
+        delivered.append((batch, [row["msg_id"] for row in by_hand.in_order(records(messages), "arrived_at")]))
+        if len(delivered) == 2:
+            raise OSError("stopped for the test")
+
+    stream = feed.stream(spark, schemas.RAW_MESSAGES)
+    with pytest.raises(StreamingQueryException):
+        replace(feed, max_messages=30).start(stream, deliver).awaitTermination()
+    replace(feed, max_messages=40).start(stream, deliver).awaitTermination()
+    ids = [row["msg_id"] for row in rows]
+    assert delivered == [(0, ids[:30]), (1, ids[30:60]), (1, ids[30:60]), (2, ids[60:100]), (3, ids[100:])]
+
+
+@pytest.mark.parametrize(
+    ("schema", "start", "in_one_batch", "count"),
+    [
+        (schemas.ALERTS, charts.start_alert_rates, alert_rates, "n_alerts"),
+        (schemas.DRIFT_EVENTS, charts.start_drift_increase, drift_increase, "n_events"),
+    ],
+)
+def test_five_minute_charts_count_rows_however_late(spark, feed, play, tmp_path, schema, start, in_one_batch, count):
+    rows = events(*({"t": second} for second in (9_000, 10, -20, 10, 8_990, 5)), severity="LOW", drift_type="data")
+    table = str(tmp_path / "chart")
+    play(schema, rows, [2, 4], lambda: start(spark, feed, table))
+    expected = in_one_batch(frame(spark, schema, rows)).where(F.col(count) > 0)
+    live = spark.read.parquet(table)
+    assert_rows(live.where(F.unix_micros("tick") <= at_second(9_000)).select(expected.columns), expected)
+    assert tuples(live.agg(F.sum(count))) == [(20 * len(rows),)]
+
+
+def test_throughput_counts_both_streams_whichever_runs_ahead(spark, feed, play, tmp_path):
+    rows, table, payments = arrivals(120), str(tmp_path / "chart"), str(tmp_path / "payments")
+    Topic(spark, payments, schemas.RAW_TRANSACTIONS, PARQUET).publish(frame(spark, schemas.RAW_TRANSACTIONS, rows), 0)
+    limited = replace(feed, max_messages=100)
+    play(schemas.ANOMALY_SCORES, rows, [40, 80], lambda: charts.start_throughput(spark, limited, table, payments))
+    sent, scored = (Counter(tick for row in rows for tick in ticks_of(row[clock])) for clock in ("ts", "arrived_at"))
+    expected = [(tick, sent[tick], scored[tick], sent[tick] / 60, scored[tick] / 60) for tick in sent | scored]
+    assert_rows(spark.read.parquet(table).select(*charts.THROUGHPUT), expected)
+
+
+def test_counters_keep_their_totals_and_quiet_times_over_restarts(spark, feed, play, tmp_path):
+    rows = events({"t": 0}, {"t": 1, "is_anomaly": False}, {"t": 59}, {"t": 60}, is_anomaly=True, anomaly_score=0.99)
+    table, *others = (str(tmp_path / name) for name in ("totals", "sent", "enriched", "drift", "triggers", "log"))
+    reports = frame(spark, schemas.DRIFT_EVENTS, events({"feature": "amount"}, {"feature": "other"}, drift_type="data"))
+    Topic(spark, others[2], schemas.DRIFT_EVENTS, PARQUET).publish(reports, 0)
+    play(schemas.ANOMALY_SCORES, rows, [2, 3], lambda: counters.start_counters(spark, feed, table, *others))
+    totals = tuples(counters.counters_table(spark, table).read(), *counters.TOTALS)
+    assert len(totals) == 15
+    assert [total for total in totals if total[2]] == [
+        ("alerts_deduplicated", "", 1),
+        ("alerts_fired", "CRITICAL", 2),
+        ("anomalies_detected", "", 3),
+        ("drift_events", "data/amount", 1),
+        ("events_processed", "", 4),
+    ]
+
+
 def ticks_of(time: int) -> list[int]:
     first = -(-time // (15 * SECOND))
     return [(first + step) * 15 * SECOND for step in range(4)]

@@ -7,10 +7,11 @@ import time
 import pytest
 
 from tests import by_hand
-from tests.builders import SECOND, as_messages, frame, stored, traffic
+from tests.builders import as_messages, frame, stored, traffic
 from tests.compare import assert_rows, records, tuples
 from tillwatch import cli
 from tillwatch.jobs.event_path import alert_on_transactions, replay_closed_loop
+from tillwatch.operators.charts import duration_quantiles
 from tillwatch.operators.enrichment import as_published, enrich
 from tillwatch.operators.online import Scorer
 from tillwatch.plans import named_queries
@@ -19,9 +20,10 @@ from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import alerts_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.system import live_dashboard, run_services, written_counts
+from tillwatch.streaming.timings import read_timings
 
 
-def test_the_event_path_chains_its_stages_and_stores_nothing_twice(spark, tmp_path, at):
+def test_the_event_path_chains_its_stages_and_stores_nothing_twice(spark, tmp_path, at, capsys):
     rows = traffic(900)
     source = stored(tmp_path, RAW_TRANSACTIONS, rows)
     for _ in range(2):
@@ -35,6 +37,8 @@ def test_the_event_path_chains_its_stages_and_stores_nothing_twice(spark, tmp_pa
     assert_rows(alerts_table(spark, at.alerts).read().select("msg_id", "severity"), fired)
     assert history_table(spark, at.history).read().count() == len(enriched)
     assert tuples(ModelStore(spark, at.models).read(), "version", "amount_n") == [(1, len(enriched))]
+    result.explain()
+    assert "Join" not in capsys.readouterr().out
 
 
 def test_losing_all_shuffle_files_and_caches_between_steps_changes_nothing(spark, block_rows, monkeypatch):
@@ -61,28 +65,32 @@ def test_losing_all_shuffle_files_and_caches_between_steps_changes_nothing(spark
     assert_rows(scores(), undisturbed)
 
 
-def test_the_closed_loop_scores_each_period_with_what_was_promoted_before_it(spark, tmp_path, at):
-    rows, period = traffic(2_400, seconds_apart=3), 3_600
-    source = stored(tmp_path, RAW_TRANSACTIONS, rows)
-    scored = records(replay_closed_loop(spark, source, str(tmp_path / "no-models"), at.root, period))
+def test_the_closed_loop_equals_a_sequential_loop_that_takes_up_promotions(spark, tmp_path, at):
+    source = stored(tmp_path, RAW_TRANSACTIONS, traffic(3_200, seconds_apart=3))
+    scored = records(replay_closed_loop(spark, source, str(tmp_path / "no-models"), at.root))
     promotions = tuples(promotion_log(spark, at.promotions).read(), "trained_at", "version")
 
-    of_known_users = [row["msg_id"] for row in rows if row["user_id"] is not None]
-    assert sorted(row["msg_id"] for row in scored) == sorted(of_known_users)
-    for row in scored:
-        period_start = row["ts"] - row["ts"] % (period * SECOND)
-        assert row["model_version"] == max((version for when, version in promotions if when < period_start), default=1)
-    assert len({row["model_version"] for row in scored}) > 1
+    expected = by_hand.closed_loop(by_hand.in_order(records(spark.read.parquet(at.features))))
+    assert_rows([(row["msg_id"], row["model_version"], row["anomaly_score"]) for row in scored], expected, 1.1e-6)
+    assert len({row["model_version"] for row in scored}) > 3
     promoted = {(row["ts"], row["active_version"]) for row in scored if row["retraining_status"] == "promoted"}
     assert promoted == set(promotions)
 
-    zscores = dict(tuples(spark.read.parquet(at.features), "msg_id", "amount_zscore"))
-    reports = by_hand.drift_reports((row | {"amount_zscore": zscores[row["msg_id"]]} for row in scored), "ts")
+    reports = by_hand.drift_reports(scored, "ts")
     assert sum(row["n_drift_reports"] for row in scored) == len(reports)
     triggered = set(by_hand.period_starts(sorted(report[2] for report in reports), 300))
     assert {row["ts"] for row in scored if row["retraining_status"]} == triggered
 
 
+def test_the_named_replay_uses_each_promotion_within_500_events(spark, data_dir):
+    rows = by_hand.in_order(records(named_queries()["closed_loop_replay"](spark, data_dir)))
+    promotions = [(row["ts"], row["active_version"]) for row in rows if row["retraining_status"] == "promoted"]
+    for start in range(0, len(rows), 500):
+        due = max((version for time, version in promotions if time < rows[start]["ts"]), default=rows[0]["model_version"])
+        assert {row["model_version"] for row in rows[start : start + 500]} == {due}
+    assert len({row["model_version"] for row in rows}) > len(rows) / 1_000
+
+
 def test_all_services_run_live_and_then_drain_after_a_stop(spark, tmp_path, at):
     rows = by_hand.in_order(traffic(1_500), "arrived_at")
     source = Topic(spark, str(tmp_path / "raw"), RAW_MESSAGES, PARQUET)
@@ -108,6 +116,9 @@ def test_all_services_run_live_and_then_drain_after_a_stop(spark, tmp_path, at):
     assert 0 < n.n_promotions <= n.n_runs == n.n_triggers <= n.n_drift_events
     assert n.final_version == 1 + n.n_promotions
     assert written_counts(spark, at.root).collect() == [n]
+    timed = dict(tuples(read_timings(spark, at.timings).where("duration_s > 0").groupBy("stage").count()))
+    assert timed["enrich"] == timed["infer"] == n.n_scored and n.n_promotions <= timed["retrain"] <= n.n_runs
+    assert {stage for (stage,) in tuples(duration_quantiles(read_timings(spark, at.timings)), "stage")} == set(timed)
     panels = dict(tuples(live_dashboard(spark, at.root), "panel", "reading"))
     assert (panels["anomalies_detected"], panels["drift_events"]) == (n.n_flagged, n.n_drift_events)
 

@@ -1,24 +1,30 @@
 """Retraining, promotion and the use of stored models."""
 
+import time
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.builders import frame, history, stored, traffic, triggers_after
+from tests.builders import SECOND, events, frame, history, stored, stump_model, traffic, triggers_after
 from tests.compare import assert_rows, records, tuples
 from tillwatch.jobs.history import rescore_history, store_history_days
 from tillwatch.jobs.retrain import retrain_once
+from tillwatch.operators import contests
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.scoring import score_with_each
 from tillwatch.operators.training import retrain
+from tillwatch.plans import named_queries
 from tillwatch.schemas import ENRICHED_FEATURES, RETRAINING_TRIGGERS, SAVED_MODELS, SCORED_EVENTS
 from tillwatch.sources.model_store import ModelStore, model_groups, promotion_log
 
 
 @pytest.mark.parametrize("holdout", [False, True])
-def test_each_run_faces_the_winner_of_the_runs_before(spark, block_rows, holdout):
+def test_each_run_faces_the_winner_of_the_runs_before(spark, block_rows, monkeypatch, holdout):
+    if holdout:
+        monkeypatch.setattr(contests, "_TESTS_AT_ONCE", 5)
+        monkeypatch.setattr(contests, "_FORESEEN_TESTS", 1)
     block_rows(200)
     rows, ends = history(2_000), [0, 499, 500, 730, 730, 1_400, 2_000, 900]
     expected = by_hand.retraining_runs(rows, ends, depth=1_000, held_out=200 * holdout)
@@ -31,23 +37,26 @@ def test_each_run_faces_the_winner_of_the_runs_before(spark, block_rows, holdout
 def test_a_partitioned_history_is_read_only_as_far_as_the_triggers_reach(spark, tmp_path, at):
     rows, ends = history(1_600, seconds_apart=400), [1_000, 1_200]
     table = store_history_days(spark, stored(tmp_path, SCORED_EVENTS, rows), at.history)
-    for file in max(Path(at.history).glob("event_date=*")).glob("*.parquet"):
+    oldest, *_, newest = sorted(Path(at.history).glob("event_date=*"))
+    for file in (*oldest.glob("*.parquet"), *newest.glob("*.parquet")):
         file.write_bytes(b"spoilt for the test, so that opening it fails")
     runs = retrain(table, frame(spark, RETRAINING_TRIGGERS, triggers_after(rows, ends)), None, depth=600)
     assert_rows(runs.select(*by_hand.RUN_COLUMNS), by_hand.retraining_runs(rows, ends, depth=600))
 
 
 def test_the_store_and_the_log_change_only_on_promotion(spark, tmp_path, at):
-    rows = history(2_000)
+    rows, started = history(2_000), time.time() * SECOND
     for end, status in [(499, "insufficient_data"), (730, "promoted"), (1_400, "lower_precision")]:
         store_history_days(spark, stored(tmp_path, SCORED_EVENTS, rows[:end]), at.history)
         run = retrain_once(spark, at.history, at.models, at.promotions, "data")
         assert run.first().status == status
 
+    ((promoted_at,),) = tuples(ModelStore(spark, at.models).read(), "saved_at")
+    assert started < promoted_at < time.time() * SECOND
     mean, std = by_hand.mean_and_std([by_hand.clean(row["amount"]) for row in rows[:730]])
-    assert_rows(ModelStore(spark, at.models).read().drop("nodes"), [(1, rows[729]["ts"], 730, mean, std)])
+    assert_rows(ModelStore(spark, at.models).read().drop("nodes"), [(1, promoted_at, 730, mean, std)])
     logged = promotion_log(spark, at.promotions).read().drop("event_date")
-    assert_rows(logged, [(1, rows[729]["ts"], "data", by_hand.accuracy(rows[:730], rows[530:730]), 730)])
+    assert_rows(logged, [(1, promoted_at, "data", by_hand.accuracy(rows[:730], rows[530:730]), 730)])
 
 
 @pytest.fixture(scope="module")
@@ -55,6 +64,31 @@ def models(spark) -> list[dict]:
     return records(fit_models(frame(spark, ENRICHED_FEATURES, traffic(600)), F.col("msg_id") % 3 + 1))
 
 
+def test_the_named_retraining_beats_a_model_that_flags_everything(spark, tmp_path):
+    rows = history(730)
+    stored(tmp_path, SCORED_EVENTS, rows, "scored_events")
+    stored(tmp_path, SAVED_MODELS, [stump_model(4, 0, flags_from=-1e9)], "saved_models")
+    mean, std = by_hand.mean_and_std([by_hand.clean(row["amount"]) for row in rows])
+    fraud_share = sum(row["anomaly_label"] == 1 for row in rows[-200:]) / 200
+    expected = "promoted", 5, 730, mean, std, fraud_share, by_hand.accuracy(rows, rows[-200:])
+    assert_rows(named_queries()["retrain_model"](spark, str(tmp_path)), [expected])
+
+
+def test_replayed_promotions_go_to_the_model_that_is_no_worse(spark, tmp_path):
+    rows = events(*({"amount": 10.0 * (n % 4), "anomaly_label": int(n % 4 == 3)} for n in range(600)))
+    saves = [(1, 0, 5), (2, 499, 25), (3, 500, 15), (5, 550, -5), (6, 600, 12), (8, 600, 25)]
+    stored(tmp_path, ENRICHED_FEATURES, rows, "enriched_features")
+    stored(tmp_path, SAVED_MODELS, [stump_model(*save) for save in saves], "saved_models")
+    expected = [
+        (2, 1, None, None, "insufficient_data"),
+        (3, 1, 100, 150, "promoted"),
+        (5, 3, 150, 50, "lower_precision"),
+        (6, 3, 150, 150, "promoted"),
+        (8, 6, 150, 200, "promoted"),
+    ]
+    assert_rows(named_queries()["promotion_replay"](spark, str(tmp_path)), expected)
+
+
 def test_models_that_do_not_fit_one_broadcast_are_used_in_turn(spark, models):
     table, rows = frame(spark, SAVED_MODELS, models), frame(spark, ENRICHED_FEATURES, traffic(50))
     apart = list(model_groups(table, max_nodes=10))

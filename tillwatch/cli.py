@@ -20,7 +20,7 @@ from tillwatch.jobs.score import save_deviation_states, score_events
 from tillwatch.jobs.users import update_profiles
 from tillwatch.plans import named_queries
 from tillwatch.session import build_session
-from tillwatch.streaming import alerts, archive, charts, drift, enrich, kafka, retrain, score, system, traffic
+from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, kafka, retrain, score, system, traffic
 from tillwatch.streaming.runner import Feed
 
 
@@ -72,6 +72,8 @@ COMMANDS: dict[str, Callable] = {
     "stream-alerts": alerts.start_alert_router,
     "stream-archive": archive.start_archiver,
     "stream-anomaly-rates": charts.start_anomaly_rates,
+    "stream-throughput": charts.start_throughput,
+    "stream-counters": counters.start_counters,
     "stream-heatmap": charts.start_score_heatmap,
     "stream-histogram": charts.start_score_histogram,
     "stream-alert-rates": charts.start_alert_rates,

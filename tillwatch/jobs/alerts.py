@@ -36,8 +36,8 @@ class AlertOutputs:
 
 
 def triage_and_store(scores: DataFrame, outputs: AlertOutputs) -> DataFrame:
-    """Triage the flagged events by event time, write the outcome and give it."""
-    anomalies = freeze(scores.where("is_anomaly").select(*alerting.ALERT_INPUTS))
+    """Triage the flagged events by event time, write the outcome and give it, with all their columns."""
+    anomalies = freeze(scores.where("is_anomaly"))
     triaged = freeze(alerting.triage_anomalies(anomalies, "ts"))
     outputs.write(triaged)
     return triaged
@@ -52,7 +52,7 @@ def route_anomalies(
     least_severity: str = DEFAULT_NOTIFY_FROM,
 ) -> DataFrame:
     """Grade flagged events, suppress repeats per user and severity, store the alerts and queue notifications."""
-    scores = read_parquet(spark, source, schemas.ANOMALY_SCORES)
+    scores = read_parquet(spark, source, schemas.ANOMALY_SCORES).select(*alerting.ALERT_INPUTS)
     return triage_and_store(scores, AlertOutputs(spark, table, outbox, tallies, least_severity)).where("fired")
 
 

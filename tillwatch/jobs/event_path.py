@@ -2,27 +2,22 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import DAY, MICROS, period_start
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.jobs.alerts import AlertOutputs, triage_and_store
 from tillwatch.jobs.enrich import enrich_or_quarantine, enrich_traffic
-from tillwatch.jobs.retrain import promoted_models, record_promotions
+from tillwatch.jobs.retrain import record_promotions
 from tillwatch.jobs.score import score_and_save
 from tillwatch.models.ensemble import FIXED_THRESHOLD
-from tillwatch.operators.drift import Watcher
 from tillwatch.operators.enrichment import as_published
+from tillwatch.operators.feedback import CHECK_EVERY_ROWS, replay_feedback
 from tillwatch.operators.history import history_rows
-from tillwatch.operators.online import Scorer
-from tillwatch.operators.training import RUN_OUTCOMES, retrain
-from tillwatch.schemas import ENRICHED_FEATURES, EVENT_ORDER
-from tillwatch.session import freeze, side_by_side
+from tillwatch.operators.training import RUN_OUTCOMES
+from tillwatch.session import side_by_side
 from tillwatch.sources.layout import Layout
-from tillwatch.sources.model_store import ModelStore, newest_model, promotion_log
+from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import Table, drift_table, history_table
 
 
@@ -44,49 +39,36 @@ def alert_on_transactions(
         lambda: triage_and_store(scored, alerts),
         lambda: history_table(spark, layout.history).insert_new(history_rows(scored), ["msg_id"]),
     )
-    return scored.join(triaged.select("msg_id", "severity", "fired"), "msg_id", "left").fillna({"fired": False})
+    unflagged = scored.where("NOT is_anomaly").selectExpr("*", "string(NULL) AS severity", "false AS fired")
+    return unflagged.union(triaged.select(unflagged.columns))
 
 
-def replay_closed_loop(spark: SparkSession, source: str, models: str, root: str, poll_seconds: int = DAY) -> DataFrame:
+def replay_closed_loop(
+    spark: SparkSession,
+    source: str,
+    models: str,
+    root: str,
+    check_every: int = CHECK_EVERY_ROWS,
+) -> DataFrame:
     """Replay stored traffic through the feedback loop: score, detect drift, retrain, promote and score on.
 
-    The scorer starts from the active model of ``models``, which is only read, and learns online. Every
-    ``poll_seconds`` of event time it takes up the latest promotion, as the live scorer does between batches.
+    The scorer starts from the active model of ``models``, which is only read, and learns online. After every
+    ``check_every`` events it takes up the latest promotion. Promotions are logged at their trigger's event time.
     Gives the scored events, each with the drift reports and the retraining that it set off.
     """
-    layout = Layout(root)
-    periods = enrich_traffic(spark, source, layout.features, layout.payments_without_user).select(
-        F.unix_micros(period_start("ts", poll_seconds))
+    at = Layout(root)
+    events = as_published(enrich_traffic(spark, source, at.features, at.payments_without_user))
+    scored, reports, runs, _ = replay_feedback(events, ModelStore(spark, models).newest(), check_every)
+    side_by_side(
+        spark,
+        lambda: history_table(spark, at.history).insert_new(history_rows(scored), ["msg_id"]),
+        lambda: drift_table(spark, at.drift).insert_new(reports, ["feature", "msg_id"]),
+        lambda: Table(spark, at.retraining_runs, RUN_OUTCOMES).insert_new(runs, ["msg_id"]),
+        lambda: record_promotions(runs, ModelStore(spark, at.models), promotion_log(spark, at.promotions), "ts"),
     )
-    starts = sorted(start for (start,) in periods.distinct().collect())
-    events = Table(spark, layout.features, ENRICHED_FEATURES)
-    history, reports = history_table(spark, layout.history), drift_table(spark, layout.drift)
-    outcomes = Table(spark, layout.retraining_runs, RUN_OUTCOMES)
-
-    active = ModelStore(spark, models).newest()
-    scorer, watcher = Scorer().adopt(active) if active else Scorer(), Watcher()
-    for start in starts:
-        scored, scorer = scorer.score(events.read_between(start, start + poll_seconds * MICROS), EVENT_ORDER)
-        (found, triggers, watcher), _ = side_by_side(
-            spark,
-            partial(watcher.watch, scored, "ts", is_last=start == starts[-1]),
-            partial(history.insert_new, history_rows(scored), ["msg_id"]),
-        )
-        runs = freeze(retrain(history.read(), triggers, active or scorer.model()))
-        promoted, *_ = side_by_side(
-            spark,
-            partial(newest_model, promoted_models(runs)),
-            partial(reports.insert_new, found, ["feature", "msg_id"]),
-            partial(outcomes.insert_new, runs, ["msg_id"]),
-            partial(record_promotions, runs, ModelStore(spark, layout.models), promotion_log(spark, layout.promotions)),
-        )
-        if promoted:
-            active, scorer = promoted, scorer.adopt(promoted)
-
     set_off = (
-        reports.read()
-        .groupBy("msg_id", "ts")
+        reports.groupBy("msg_id", "ts")
         .agg(F.count("*").alias("n_drift_reports"))
-        .join(outcomes.read().selectExpr("ts", "status AS retraining_status", "active_version"), "ts", "left")
+        .join(runs.selectExpr("ts", "status AS retraining_status", "active_version"), "ts", "left")
     )
-    return history.read().join(set_off, ["msg_id", "ts"], "left").fillna({"n_drift_reports": 0})
+    return scored.join(set_off, ["msg_id", "ts"], "left").fillna({"n_drift_reports": 0})

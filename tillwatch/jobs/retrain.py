@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.functions.clock import instant
+from tillwatch.operators.contests import PROMOTED
 from tillwatch.operators.fitting import fit_models
-from tillwatch.operators.training import PROMOTED, retrain
+from tillwatch.operators.training import retrain
 from tillwatch.schemas import ENRICHED_FEATURES, MODEL, SAVED_MODELS
 from tillwatch.session import freeze
 from tillwatch.sources.inputs import read_parquet, spread
@@ -16,17 +20,21 @@ from tillwatch.sources.tables import DAY_COLUMN, Table, history_table
 ACCURACY_DECIMALS = 4
 
 
-def promoted_models(runs: DataFrame) -> DataFrame:
-    """The challengers of the runs that promoted theirs, as a model table."""
-    return runs.where(F.col("status") == PROMOTED).selectExpr("active_version AS version", "ts AS saved_at", *MODEL)
+def decided(runs: DataFrame) -> DataFrame:
+    """Carry out the runs, and add the time on the wall clock at which that was done, as ``decided_at``."""
+    finished = freeze(runs)
+    return finished.withColumn("decided_at", instant(time.time_ns() // 1_000))
 
 
-def record_promotions(runs: DataFrame, store: ModelStore, log: Table) -> None:
+def record_promotions(runs: DataFrame, store: ModelStore, log: Table, clock: str = "decided_at") -> None:
     """Save the promoted models and then log them, so that the log never names a model that is not there."""
-    store.add(promoted_models(runs))
-    entries = runs.where(F.col("status") == PROMOTED).selectExpr(
+    promoted = runs.where(F.col("status") == PROMOTED)
+    if promoted.isEmpty():
+        return
+    store.add(promoted.selectExpr("active_version AS version", f"{clock} AS saved_at", *MODEL))
+    entries = promoted.selectExpr(
         "active_version AS version",
-        "ts AS trained_at",
+        f"{clock} AS trained_at",
         "reason AS trigger_reason",
         f"round(new_accuracy, {ACCURACY_DECIMALS}) AS precision_score",
         "n_samples",
@@ -47,9 +55,8 @@ def retrain_once(
     rows, days = table.read(), table.partitions()
     latest = rows.where(F.col(DAY_COLUMN) == max(days)) if days else rows
     trigger = latest.selectExpr("0L AS msg_id", "coalesce(max(ts), now()) AS ts").withColumn("reason", F.lit(reason))
-    run = freeze(retrain(rows, freeze(trigger), store.newest(), holdout))
-    if not promoted_models(run).isEmpty():
-        record_promotions(run, store, promotion_log(spark, log))
+    run = decided(retrain(rows, freeze(trigger), store.newest(), holdout))
+    record_promotions(run, store, promotion_log(spark, log))
     return run
 
 

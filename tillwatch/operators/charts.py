@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from tillwatch.functions.panels import DURATION_BOUNDS, SCORE_BOUNDS, colour, cu
 from tillwatch.functions.severity import SEVERITY_NAMES
 from tillwatch.operators.ticks import for_every_tick, tick_of, trailing_sums
 from tillwatch.ordering.asof import greatest_so_far
+from tillwatch.ordering.running import running
+from tillwatch.ordering.summaries import Min, Sum
 from tillwatch.session import freeze
 
 RATE_SECONDS = MINUTE
@@ -30,6 +35,29 @@ def throughput(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     return trailing_sums(per_tick, [], RATE_SECONDS, axis).selectExpr("tick", *rates)
 
 
+def backlogs(topics: Mapping[str, DataFrame]) -> DataFrame:
+    """At every tick of each topic's life, how many messages wait for their consumer, and since when the oldest has.
+
+    A message is received when it arrives, but never before it is sent. The oldest that waits is the oldest of all
+    that are received later, so no message is repeated for the ticks that it waits through.
+    """
+    steps = "stack(2, ts, true, NULL, greatest(ts, arrived_at), false, ts) AS (time, is_sending, sent_at)"
+    moves = reduce(DataFrame.union, (rows.selectExpr(f"'{name}' AS topic", steps) for name, rows in topics.items()))
+    counts = "count_if(is_sending) AS sent", "count_if(NOT is_sending) AS received", "min(sent_at) AS sent_at"
+    per_tick = freeze(moves.groupBy("topic", tick_of("time")).agg(*map(F.expr, counts)))
+
+    names = (per_tick.sparkSession.range(1).select(F.lit(name).alias("topic")) for name in topics)
+    axes = (for_every_tick(row, per_tick.where(F.col("topic") == name)) for row, name in zip(names, topics))
+    filled = freeze(reduce(DataFrame.union, axes).join(per_tick, ["topic", "tick"], "left").fillna(0))
+    so_far = {"n_sent": Sum("sent"), "n_received": Sum("received")}
+    wait = F.when(F.col("n_waiting") > 0, seconds_between("oldest", "tick"))
+    return (
+        running(filled, ["tick"], ["topic"], through=so_far, after={"oldest": Min("sent_at")})
+        .withColumns({"tick": F.timestamp_seconds("tick"), "n_waiting": F.col("n_sent") - F.col("n_received")})
+        .select("topic", "tick", *so_far, "n_waiting", wait.alias("oldest_wait_s"))
+    )
+
+
 def drift_increase(reports: DataFrame) -> DataFrame:
     """The drift reports of the last five minutes, for every pair of type and feature that ever occurs."""
     labels = ["drift_type", "feature"]
@@ -82,6 +110,19 @@ def score_distribution(scores: DataFrame) -> DataFrame:
     )
 
 
+def duration_histograms(timings: DataFrame) -> DataFrame:
+    """The lifetime histogram of every stage's durations, with their number and sum, even if it has none."""
+    buckets = []
+    for stage, bounds in DURATION_BOUNDS.items():
+        own = f"stage = '{stage}'"
+        totals = f"count_if({own}) AS n_observed, coalesce(sum(duration_s) FILTER (WHERE {own}), 0) AS sum_s"
+        for bound in (*map(float, bounds), "+Inf"):
+            below = f"count_if({own} AND duration_s <= double('{bound}')) AS n_cumulative"
+            buckets.append(f"struct('{stage}' AS stage, '{bound}' AS le, {below}, {totals})")
+    measured = timings.where(is_finite("duration_s"))
+    return measured.selectExpr(f"array({', '.join(buckets)}) AS buckets").select(F.inline("buckets"))
+
+
 def duration_quantiles(timings: DataFrame) -> DataFrame:
     """P50, P95 and P99 of each stage's recent durations, as its fixed buckets give them."""
     counter = {bound: f"n_{index}" for index, bound in enumerate(sorted(set().union(*DURATION_BOUNDS.values())))}

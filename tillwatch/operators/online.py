@@ -39,7 +39,8 @@ _AMOUNTS = Moments(AMOUNT)
 _WORKING_COLUMNS = ("features", "_number", "_prior")
 
 
-def _deviation_score(prior: str) -> Column:
+def deviation_score(prior: str) -> Column:
+    """From 0 to 1, how far the amount lies from the mean of the moments in the column ``prior``."""
     std = sample_std(prior)
     distance = F.expr(f"abs({AMOUNT} - {prior}.mean)")
     return F.when(std > 0, F.least(F.lit(1.0), distance / (FULL_DEVIATION * std))).otherwise(0.0)
@@ -53,7 +54,7 @@ def score_deviations(transactions: DataFrame) -> DataFrame:
         F.col("prior.n").alias("n_prior"),
         F.col("prior.mean").alias("prior_mean"),
         sample_std("prior").alias("prior_std"),
-        _deviation_score("prior").alias("deviation_score"),
+        deviation_score("prior").alias("deviation_score"),
     )
 
 
@@ -80,17 +81,19 @@ class _Tasks(NamedTuple):
         return cls(min(n_blocks, n_chunks), n_chunks)
 
 
-def _with_tree_scores(
+def with_tree_scores(
     numbered: DataFrame,
     keys: Sequence[str],
     forest: Forest | None,
     earlier: Sequence[Sequence[float]] = (),
     tasks: _Tasks | None = None,
+    regrow: bool = False,
 ) -> DataFrame:
     """Add ``tree_score`` to rows with ``features`` and a ``_number``, which counts on from the earlier vectors.
 
-    The first window is scored by the forest's own masses. Without a forest, the seeded one is used. With
-    ``tasks``, the rows come out in order from the first partition to the last.
+    The first window is scored by the forest's own masses. Without a forest, the seeded one is used. Later
+    windows stop at the forest's leaves, unless it may ``regrow``. With ``tasks``, the rows come out in order from
+    the first partition to the last.
     """
     ship_package(numbered.sparkSession)
     chunks = in_overlapping_chunks(numbered, "_number", WINDOW_ROWS)
@@ -101,7 +104,8 @@ def _with_tree_scores(
 
     def score(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("_number")
-        trees, rows = forest.regrown() if forest else seeded_forest(), as_matrix(chunk["features"])
+        trees = forest.regrown() if forest and regrow else forest or seeded_forest()
+        rows = as_matrix(chunk["features"])
         is_first = chunk[CHUNK][0].as_py() == 0
         if is_first and earlier:
             rows = np.vstack([earlier, rows])
@@ -118,7 +122,7 @@ def score_windows(events: DataFrame, forest: Forest | None) -> DataFrame:
     """Go on learning with the forest's splits: score each window of events by the masses of the window before."""
     vectors = events.select(*EVENT_ORDER, feature_vector().alias("features"))
     numbered = running(vectors, EVENT_ORDER, before={"_number": Count()}).drop("ts")
-    return _with_tree_scores(numbered, [], forest).selectExpr(
+    return with_tree_scores(numbered, [], forest).selectExpr(
         "msg_id", f"_number div {WINDOW_ROWS} AS window_no", "tree_score"
     )
 
@@ -164,14 +168,16 @@ class Scorer:
         n_numbered = len(self.recent) + blocks.n_rows
         tasks = _Tasks.for_rows(n_numbered, blocks.count)
         scored = freeze(self._with_scores(events, blocks, tasks))
-        scores = scored.drop(*_WORKING_COLUMNS)
-        flagged, learned = side_by_side(
-            events.sparkSession,
-            lambda: freeze(steer_in_place(scores, tasks.n_tasks, as_state(self.threshold))),
-            lambda: self._after_learning(scored, n_numbered, order[0]),
+
+        def steer() -> tuple[DataFrame, State]:
+            flagged = steer_in_place(scored.drop(*_WORKING_COLUMNS), tasks.n_tasks, as_state(self.threshold))
+            return flagged.drop(STATE), closing_states(flagged, order).get((), self.threshold)
+
+        (flagged, threshold), learned = side_by_side(
+            events.sparkSession, steer, lambda: self._after_learning(scored, n_numbered, order[0])
         )
-        result = flagged.drop(STATE).withColumn("model_version", F.lit(self.version).cast("bigint"))
-        return result, replace(learned, threshold=closing_states(flagged, order).get((), self.threshold))
+        result = flagged.withColumn("model_version", F.lit(self.version).cast("bigint"))
+        return result, replace(learned, threshold=threshold)
 
     def score_per_key(self, events: DataFrame, order: Sequence[str], keys: Sequence[str]) -> DataFrame:
         """Add the tree, deviation and anomaly scores of one copy of this scorer for each key."""
@@ -188,8 +194,8 @@ class Scorer:
         )
         score = anomaly_score(F.col("tree_score"), F.col("deviation_score"))
         return (
-            _with_tree_scores(numbered, blocks.keys, self._loaded_forest(), self.recent, tasks)
-            .withColumn("deviation_score", _deviation_score("_prior"))
+            with_tree_scores(numbered, blocks.keys, self._loaded_forest(), self.recent, tasks, regrow=True)
+            .withColumn("deviation_score", deviation_score("_prior"))
             .withColumn("anomaly_score", F.round(score, SCORE_DECIMALS))
         )
 

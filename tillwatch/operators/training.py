@@ -2,32 +2,29 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator, Sequence
-from dataclasses import replace
+from datetime import date
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from tillwatch.functions.clock import instant, utc_date
+from tillwatch.functions.clock import DAY, HOUR, MICROS, instant, period_start, utc_date
 from tillwatch.functions.features import feature_vector, with_stored_features
-from tillwatch.models.ensemble import FIRST_VERSION, Model
+from tillwatch.models.ensemble import Model
 from tillwatch.models.forest import FEATURES, WINDOW_ROWS, as_matrix, seeded_forest
+from tillwatch.operators.contests import INSUFFICIENT_DATA, MIN_TRAINING_ROWS, hold_contests, shadow_rows
 from tillwatch.ordering.newest import RecentRows
-from tillwatch.schemas import EVENT_ORDER, MODEL, NODES_TYPE, SCORED_EVENTS, Schema, ddl
+from tillwatch.schemas import EVENT_ORDER, MODEL, NODES_TYPE, SCORED_EVENTS, Schema
 from tillwatch.session import freeze, ship_package
 from tillwatch.sources.tables import DAY_COLUMN
 
-# The newest rows that a challenger learns, the fewest that suffice, and those that it is tested on.
+# The newest rows that a challenger learns, and those that it is tested on.
 TRAINING_ROWS = 50_000
-MIN_TRAINING_ROWS = 500
 SHADOW_ROWS = 200
 
-PROMOTED, LOWER_PRECISION, INSUFFICIENT_DATA = "promoted", "lower_precision", "insufficient_data"
-
 RUN_OUTCOMES: Schema = {
     "msg_id": "bigint",
     "ts": "timestamp",
@@ -40,18 +37,9 @@ RUN_OUTCOMES: Schema = {
 }
 RETRAINING_RUNS = RUN_OUTCOMES | MODEL
 
-_DECISIONS: Schema = {
-    "turn": "bigint",
-    "status": "string",
-    "old_correct": "int",
-    "new_correct": "int",
-    "champion_version": "bigint",
-    "active_version": "bigint",
-}
-
 # The amount is the first feature.
 _AMOUNT_FEATURE = "features[0]"
-_END_OF_TIME = 2**62
+_EPOCH, _END_OF_TIME = date(1970, 1, 1), 2**63 - 2
 _SAMPLE = "struct(recency, coalesce(anomaly_label, 0) AS label, features)"
 
 
@@ -59,16 +47,36 @@ def _as_of_now(spark: SparkSession) -> DataFrame:
     return spark.range(1).select(instant(_END_OF_TIME).alias("as_of"))
 
 
-def _days_in_reach(history: DataFrame, triggers: DataFrame, depth: int) -> DataFrame:
-    """Leave out the days of a day-partitioned history that no trigger can need, so that their files stay closed."""
-    if DAY_COLUMN not in history.columns:
-        return history
-    day = F.col(DAY_COLUMN)
-    oldest, newest = triggers.agg(F.min(utc_date("ts")), F.max(utc_date("ts"))).first()
-    for earlier, n_rows in sorted(history.where(day < oldest).groupBy(day).count().collect(), reverse=True):
-        if depth > 0:
-            oldest, depth = earlier, depth - n_rows
-    return history.where(day.isNull() | day.between(oldest, newest))
+def _within_reach(history: DataFrame, requests: DataFrame, depth: int) -> DataFrame:
+    """Leave out what no request can need, by filters that reach the scan.
+
+    A history that is partitioned by day is counted a day at a time, back from the oldest request, so the files of
+    days out of reach stay closed. Any other is counted by the hour, in one pass over its times.
+    """
+    oldest, newest = requests.agg(F.unix_micros(F.min("as_of")), F.unix_micros(F.max("as_of"))).first()
+    if oldest is None:
+        return history.limit(0)
+    before, days = history.where(F.col("ts") <= instant(oldest)), _stored_days(history)
+    if days:
+        bound = F.col(DAY_COLUMN)
+        history = history.where(bound <= utc_date(f"timestamp_micros({newest}L)"))
+        starts = (F.lit(day) for day in reversed(days) if (day - _EPOCH).days * DAY * MICROS <= oldest)
+        counts = ((start, before.where(bound == start).count()) for start in starts)
+    else:
+        bound = F.col("ts")
+        hours = before.groupBy(F.unix_micros(period_start("ts", HOUR)).alias("hour")).count()
+        counts = ((instant(hour), n_rows) for hour, n_rows in hours.orderBy(F.desc("hour")).head(depth))
+    for start, n_rows in counts:
+        depth -= n_rows
+        if depth <= 0:
+            return history.where(bound >= start)
+    return history
+
+
+def _stored_days(history: DataFrame) -> list[date]:
+    """The days of a partitioned history, in order, from the names of its files."""
+    files = " ".join(history.inputFiles()) if DAY_COLUMN in history.columns else ""
+    return sorted(map(date.fromisoformat, set(re.findall(rf"/{DAY_COLUMN}=([1-9]\d{{3}}-\d\d-\d\d)/", files))))
 
 
 def _training_windows(
@@ -82,7 +90,8 @@ def _training_windows(
     def as_samples(rows: DataFrame) -> DataFrame:
         return with_stored_features(rows, features).drop(*SCORED_EVENTS.keys() - {"ts", "event_id", "anomaly_label"})
 
-    return RecentRows(history.selectExpr(*SCORED_EVENTS), list(SCORED_EVENTS), requests, depth, as_samples)
+    needed = _within_reach(history, requests, depth).selectExpr(*SCORED_EVENTS)
+    return RecentRows(needed, list(SCORED_EVENTS), requests, depth, as_samples)
 
 
 def newest_samples(history: DataFrame, limit: int = TRAINING_ROWS) -> DataFrame:
@@ -136,10 +145,22 @@ def retrain(
     A challenger learns the history up to its trigger's time, oldest row first, so its trees hold the last full
     window. All challengers are fitted in parallel. With ``holdout`` they do not learn the shadow test's rows.
     """
-    ship_package(history.sparkSession)
-    skipped = SHADOW_ROWS if holdout else 0
-    requests = triggers.selectExpr("msg_id", "ts AS as_of", "coalesce(reason, 'unknown') AS reason")
-    recent = _training_windows(_days_in_reach(history, triggers, depth), requests, depth)
+    recent = _training_windows(history, _requests(triggers), depth)
+    return _run_challengers(recent, active, skipped=SHADOW_ROWS if holdout else 0)
+
+
+def retrain_on_vectors(vectors: DataFrame, triggers: DataFrame, active: Model) -> DataFrame:
+    """``retrain`` for events that have their ``features`` at hand, taken by time and then ``msg_id``."""
+    samples = vectors.selectExpr("ts", "msg_id AS event", "anomaly_label", "features")
+    return _run_challengers(RecentRows(samples, ["ts", "event"], _requests(triggers), TRAINING_ROWS), active)
+
+
+def _requests(triggers: DataFrame) -> DataFrame:
+    return triggers.selectExpr("msg_id", "ts AS as_of", "coalesce(reason, 'unknown') AS reason")
+
+
+def _run_challengers(recent: RecentRows, active: Model | None, skipped: int = 0) -> DataFrame:
+    ship_package(recent.requests.sparkSession)
     samples = (
         recent.rows(skipped + 2 * WINDOW_ROWS)
         .groupBy("msg_id")
@@ -153,7 +174,7 @@ def retrain(
         .selectExpr("*", "msg_id AS turn", "bigint(NULL) AS version")
     )
     return (
-        challengers.join(_hold_contests(challengers, active), "turn")
+        challengers.join(hold_contests(challengers, active), "turn")
         .withColumns(
             {
                 "ts": F.col("as_of"),
@@ -165,48 +186,6 @@ def retrain(
     )
 
 
-def _shadow_rows(samples: pa.StructArray) -> tuple[np.ndarray, np.ndarray]:
-    return as_matrix(samples.field("features")), samples.field("label").to_numpy()
-
-
-def _contest(champion: Model | None, entries: pa.RecordBatch, index: int) -> tuple[dict, Model | None]:
-    """The verdict on one challenger, and the champion after it.
-
-    A challenger without a version gets the next one. Without a champion, it only has to match itself.
-    """
-    if entries["n_samples"][index].as_py() < MIN_TRAINING_ROWS:
-        return {"status": INSUFFICIENT_DATA}, champion
-    challenger, rows = Model.from_row(entries, index), _shadow_rows(entries["samples"][index].values)
-    counts = {"old_correct": (champion or challenger).n_correct(*rows), "new_correct": challenger.n_correct(*rows)}
-    if counts["new_correct"] < counts["old_correct"]:
-        return counts | {"status": LOWER_PRECISION}, champion
-    if challenger.version is None:
-        challenger = replace(challenger, version=champion.version + 1 if champion else FIRST_VERSION)
-    return counts | {"status": PROMOTED}, challenger
-
-
-def _hold_contests(challengers: DataFrame, first_champion: Model | None) -> DataFrame:
-    """Let each challenger in turn face the champion on its own shadow samples.
-
-    Who is champion depends on all contests before, so they are held one after another, but on one small row each.
-    """
-    ship_package(challengers.sparkSession)
-    schema = StructType.fromDDL(ddl(_DECISIONS))
-
-    def hold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        champion = first_champion
-        for entries in batches:
-            verdicts = []
-            for index, turn in enumerate(entries["turn"].to_pylist()):
-                before = {"turn": turn, "champion_version": champion and champion.version}
-                verdict, champion = _contest(champion, entries, index)
-                verdicts.append(before | verdict | {"active_version": champion and champion.version})
-            yield pa.RecordBatch.from_pylist(verdicts, to_arrow_schema(schema))
-
-    in_turn = challengers.select("turn", "version", "n_samples", "samples", *MODEL).repartition(1)
-    return in_turn.sortWithinPartitions("turn").mapInArrow(hold, schema)
-
-
 def replay_promotions(events: DataFrame, models: DataFrame) -> DataFrame:
     """Let each saved model challenge the reigning one on the traffic just before it was saved."""
     oldest = models.orderBy("version").limit(1).toArrow()
@@ -216,7 +195,7 @@ def replay_promotions(events: DataFrame, models: DataFrame) -> DataFrame:
     recent = RecentRows(vectors, EVENT_ORDER, later.selectExpr("version", "saved_at AS as_of"), MIN_TRAINING_ROWS)
     samples = recent.rows(SHADOW_ROWS).groupBy("version").agg(F.expr(f"collect_list({_SAMPLE}) AS samples"))
     challengers = later.join(recent.requests, "version").join(samples, "version", "left")
-    return _hold_contests(challengers.withColumn("turn", F.col("version")), first).selectExpr(
+    return hold_contests(freeze(challengers.withColumn("turn", F.col("version"))), first).selectExpr(
         "turn AS version", "champion_version", "old_correct", "new_correct", "status"
     )
 
@@ -225,7 +204,7 @@ def shadow_test_models(history: DataFrame, models: DataFrame) -> DataFrame:
     """Every model's accuracy on the 200 newest rows, and whether it is no worse than the highest version's."""
     ship_package(history.sparkSession)
     newest = newest_samples(history, SHADOW_ROWS).selectExpr(f"{_SAMPLE} AS sample").toArrow()
-    rows, labels = _shadow_rows(newest["sample"].combine_chunks())
+    rows, labels = shadow_rows(newest["sample"].combine_chunks())
 
     def test(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

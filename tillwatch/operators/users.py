@@ -57,13 +57,6 @@ def with_user_average(payments: DataFrame, order: Sequence[str], totals: DataFra
     )
 
 
-def add_to_totals(totals: DataFrame, payments: DataFrame) -> DataFrame:
-    """Each user's count and sum after the payments."""
-    added = payments.selectExpr("user_id", "1L AS n_payments", f"{AMOUNT} AS total_amount")
-    sums = (F.sum(name).alias(name) for name in ("n_payments", "total_amount"))
-    return totals.unionByName(added).groupBy("user_id").agg(*sums)
-
-
 def with_rule_labels(averaged: DataFrame) -> DataFrame:
     """Add ``label_rule`` and ``rule_label``. The chance label during attacks is a hash, so that reruns agree."""
     by_chance = f"phase <=> 'attack' AND pmod(xxhash64(msg_id), 100) < {ATTACK_FRAUD_PERCENT}"

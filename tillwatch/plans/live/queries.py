@@ -6,41 +6,49 @@ started again for the second, so every result has been through a restart.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM, is_at_least
 from tillwatch.jobs.history import store_history_days
 from tillwatch.jobs.retrain import import_models
+from tillwatch.operators.charts import duration_histograms
 from tillwatch.operators.training import RUN_OUTCOMES
 from tillwatch.operators.users import LABELLED_PAYMENTS
 from tillwatch.operators.velocity import COUNTED_PAYMENTS
 from tillwatch.plans import fresh_layout
-from tillwatch.schemas import INPUT_TABLES, PHASE_TRANSITIONS, SCORED_EVENTS, Schema
+from tillwatch.schemas import INPUT_TABLES, PHASE_TRANSITIONS, RAW_MESSAGES, SCORED_EVENTS, Schema
+from tillwatch.session import side_by_side
 from tillwatch.sources.inputs import input_path, read_input
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.tables import Table, alerts_table, drift_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
-from tillwatch.streaming import alerts, archive, charts, drift, enrich, retrain, score, system, traffic
+from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, retrain, score, system, traffic
 from tillwatch.streaming.replay import ARRIVAL_CLOCK, replay
 from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.timings import read_timings
 
 _N_BATCHES = 2
 
-# The order in which the tables that have no time of arrival are replayed.
+# The order in which the tables that have no time of arrival are replayed. Alerts and reports come shuffled, as
+# backfills would bring them.
 _POSITIONS = {
     "retraining_triggers": "msg_id",
-    "alerts": "unix_micros(ts)",
-    "drift_events": "unix_micros(ts)",
+    "alerts": "hash(ts)",
+    "drift_events": "hash(ts)",
+    "model_versions": "unix_micros(trained_at)",
     "metric_samples": "unix_micros(ts)",
 }
 
 
 def _replayed(spark: SparkSession, data_dir: str, table: str, at: Layout) -> Iterator[Feed]:
     """Give the feed of the table's topic each time that it has a new batch."""
-    feed = Feed(f"{at.root}/topics/{table}", at.restart("service"), PARQUET, drain=True)
+    feed = Feed(f"{at.root}/topics/{table}", at.restart(table), PARQUET, drain=True)
     topic = Topic(spark, feed.source, INPUT_TABLES[table], PARQUET)
     position = _POSITIONS.get(table, ARRIVAL_CLOCK)
     return (feed for _ in replay(read_input(spark, data_dir, table), topic, _N_BATCHES, position))
@@ -54,6 +62,59 @@ def run_all_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts
 
 
+def drain_backlog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which batch delivers each raw message when a consumer catches up in about ten batches of bounded size."""
+    at = fresh_layout(spark, "catch-up")
+    *_, feed = _replayed(spark, data_dir, "raw_messages", at)
+    feed = replace(feed, max_messages=max(100, math.ceil(read_input(spark, data_dir, "raw_messages").count() / 10)))
+    delivered = Topic(spark, f"{at.root}/topics/delivered", RAW_MESSAGES | {"batch_no": "bigint"}, PARQUET)
+
+    def deliver(messages: DataFrame, batch: int) -> None:
+        delivered.publish(messages.withColumn("batch_no", F.lit(batch + 1)), batch)
+
+    feed.start(feed.stream(spark, RAW_MESSAGES), deliver).awaitTermination()
+    return delivered.read()
+
+
+def service_timings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Histograms of the durations that the live enricher, scorer and retrainer measure on their own work."""
+    at, retrained = fresh_layout(spark, "timed"), fresh_layout(spark, "timed-retraining")
+    import_models(spark, input_path(data_dir, "saved_models"), retrained.models)
+    retraining = input_path(data_dir, "scored_events"), retrained.models, at.promotions, at.retraining_runs
+
+    def run(table: str, start: Callable, *outputs: str) -> None:
+        for feed in _replayed(spark, data_dir, table, at):
+            start(spark, feed, *outputs, timings=at.timings).awaitTermination()
+
+    side_by_side(
+        spark,
+        partial(run, "raw_messages", enrich.start_enricher, at.enriched_topic, at.rejected_messages),
+        partial(run, "enriched_features", score.start_scorer, at.scores_topic, at.models),
+        partial(run, "retraining_triggers", retrain.start_retrainer, *retraining),
+    )
+    return duration_histograms(read_timings(spark, at.timings))
+
+
+def service_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The services' lifetime counters, with alerts fired and deduplicated, as a live service adds them up."""
+    at = fresh_layout(spark, "counters")
+    table = f"{at.root}/tables/counters"
+    others = "raw_transactions", "enriched_features", "drift_events", "retraining_triggers", "model_versions"
+    for scores, *feeds in zip(*(_replayed(spark, data_dir, name, at) for name in ("anomaly_scores", *others))):
+        counters.start_counters(spark, scores, table, *(feed.source for feed in feeds)).awaitTermination()
+    return counters.counters_table(spark, table).read().select(*counters.TOTALS)
+
+
+def throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chart of payments produced against scores processed per second, which shows if scoring keeps up."""
+    at = fresh_layout(spark, "throughput")
+    table = f"{at.root}/tables/chart"
+    feeds = (_replayed(spark, data_dir, name, at) for name in ("anomaly_scores", "raw_transactions"))
+    for scores, payments in zip(*feeds):
+        charts.start_throughput(spark, scores, table, payments.source).awaitTermination()
+    return Table(spark, table, charts.THROUGHPUT).read().select(*charts.THROUGHPUT)
+
+
 def enrich_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The features that the live feature service gives each accepted message, from its user's window on arrival."""
     at = fresh_layout(spark, "enricher")

@@ -19,6 +19,12 @@ def service_counters(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.lifetime_counters({table: read_input(spark, data_dir, table) for table in dashboard.COUNTERS})
 
 
+def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each topic's backlog over time: how many messages wait for their consumer, and for how long the oldest has."""
+    topics = "raw_transactions", "enriched_features", "anomaly_scores"
+    return charts.backlogs({topic: read_input(spark, data_dir, topic) for topic in topics})
+
+
 def throughput_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Events produced, events processed and anomalies per second, over a trailing minute."""
     return charts.throughput(*(read_input(spark, data_dir, table) for table in ("raw_transactions", "anomaly_scores")))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.retrain import import_models, retrain_once, train_model
 from tillwatch.models.forest import FEATURES
-from tillwatch.operators import evaluation, fitting, training
+from tillwatch.operators import contests, evaluation, fitting, training
 from tillwatch.plans import fresh_layout
 from tillwatch.sources.inputs import input_path, read_input, spread
 from tillwatch.sources.model_store import newest_model
@@ -18,7 +18,7 @@ def retrain_model(spark: SparkSession, data_dir: str) -> DataFrame:
     import_models(spark, input_path(data_dir, "saved_models"), at.models)
     return retrain_once(spark, input_path(data_dir, "scored_events"), at.models, at.promotions).selectExpr(
         "status",
-        f"if(status = '{training.PROMOTED}', active_version, NULL) AS version",
+        f"if(status = '{contests.PROMOTED}', active_version, NULL) AS version",
         "n_samples",
         "amount_mean",
         "amount_std",

@@ -28,6 +28,11 @@ SESSION_DEFAULTS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # A micro-batch runs more generated classes than the default cache holds, and would compile them all again.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Seen event ids and users' totals never expire, so they belong on disk, with only their changes uploaded.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

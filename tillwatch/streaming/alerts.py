@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.json_fields import encode_message
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.jobs.alerts import AlertOutputs
-from tillwatch.operators.alerting import ALERT_INPUTS, QUIET_TIMES, triage_anomalies, running_quiet_times
+from tillwatch.operators.alerting import ALERT_INPUTS, QUIET_TIMES, running_quiet_times, triage_anomalies
 from tillwatch.schemas import ANOMALY_SCORES
 from tillwatch.session import freeze
+from tillwatch.sources.topics import Topic
 from tillwatch.streaming.runner import Feed
 
 # The time of arrival is the consumer's own, so it is not forwarded.
@@ -19,8 +19,8 @@ FORWARDED_ANOMALIES = {name: kind for name, kind in ANOMALY_SCORES.items() if na
 
 def start_forwarder(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Forward flagged events to a topic, as JSON messages that decode back to the same values."""
-    messages = feed.stream(spark, ANOMALY_SCORES).where("is_anomaly").select(encode_message(FORWARDED_ANOMALIES))
-    return feed.start_writer(messages.writeStream.format("text").option("path", output))
+    anomalies = feed.stream(spark, ANOMALY_SCORES).where("is_anomaly")
+    return feed.start(anomalies, Topic(spark, output, FORWARDED_ANOMALIES).publish)
 
 
 def start_alert_router(

@@ -3,27 +3,56 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.history import history_rows, unseen_events
 from tillwatch.schemas import ANOMALY_SCORES
 from tillwatch.session import side_by_side
 from tillwatch.sources.tables import Table, history_table
+from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.totals import LifetimeTotals
+
+_DELIVERIES = LifetimeTotals("event_id", {"n_deliveries": "1L"})
 
 
 def start_archiver(spark: SparkSession, feed: Feed, history: str, quarantine: str) -> StreamingQuery:
     """Merge the score stream into the history, storing each event once. Events without an id are quarantined.
 
-    The table itself says what has been seen, so no redelivery is too late to be recognised.
+    The ids that the table holds at the first start are read once, and no id is ever forgotten. So no redelivery is
+    too late to be recognised, and a batch does not read the history.
     """
     table, without_id = history_table(spark, history), Table(spark, quarantine, ANOMALY_SCORES)
+    stored_ids = Topic(spark, f"{feed.restart}/stored_ids", {"event_id": "string"}, PARQUET)
+    if not stored_ids.has(0):
+        stored_ids.publish(table.read(), 0)
+    state, may_be_repeated = feed.state(spark), True
+
+    def new_events(batch: DataFrame) -> DataFrame:
+        scores, earlier = _DELIVERIES.separate(batch)
+        # A row that has only the last time of arrival moves the clock on, even if all scores were redeliveries.
+        clock = scores.agg(F.max("arrived_at").alias("arrived_at")).dropna()
+        new = unseen_events(scores, earlier.where("n_deliveries > 0"))
+        return new.unionByName(clock, allowMissingColumns=True)
 
     def handle(scores: DataFrame, batch: int) -> None:
-        side_by_side(
+        nonlocal may_be_repeated
+        rows = history_rows(scores.where("event_id IS NOT NULL"))
+        (clock,), *_ = side_by_side(
             spark,
-            lambda: without_id.insert_new(scores.where("event_id IS NULL"), ["msg_id"]),
-            lambda: table.append(history_rows(unseen_events(scores.where("event_id IS NOT NULL"), table.read()))),
+            scores.agg(F.unix_micros(F.max("arrived_at"))).first,
+            lambda: without_id.insert_new(scores.where("event_id IS NULL AND msg_id IS NOT NULL"), ["msg_id"]),
+            lambda: table.insert_new(rows, ["event_id"]) if may_be_repeated else table.append(rows),
         )
+        state.save(batch, values={"archived_until": clock})
+        may_be_repeated = False
+
+    stream = _DELIVERIES.beside(feed.stream(spark, ANOMALY_SCORES), stored_ids.stream())
+    return feed.start(stream, handle, "update", new_events)
+
 
-    return feed.start(feed.stream(spark, ANOMALY_SCORES), handle)
+def has_archived(spark: SparkSession, restart: str, arrival: int) -> bool:
+    """Whether the archiver with this restart folder has stored the scores up to an arrival, in epoch microseconds."""
+    progress = Feed(source="", restart=restart).state(spark).latest().values()
+    return bool(progress) and progress["archived_until"] >= arrival

@@ -1,0 +1,50 @@
+"""Working off whatever has piled up in a topic, in batches of bounded size."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.ordering.running import running
+from tillwatch.ordering.summaries import Count
+from tillwatch.schemas import ARRIVAL_ORDER
+from tillwatch.session import new_workspace
+from tillwatch.sources.files import Location
+from tillwatch.sources.snapshots import Snapshots
+
+
+def bounded_batches(backlog: DataFrame, trigger: int, limit: int, ledger: Snapshots) -> Iterator[tuple[DataFrame, int]]:
+    """The frozen rows of one of Spark's triggers as numbered batches of at most ``limit``, in the order of arrival.
+
+    Spark can limit a trigger only to whole files, whose order need not be that of arrival. A batch's range of rows
+    is entered in the ledger before it is given out. If the trigger is repeated after a stop, the last entered batch
+    comes again, with the same rows and number whatever the limit is now, and those before it do not.
+    """
+    last, n_rows = ledger.latest(), backlog.count()
+    entered = last.values()
+    if entered.get("trigger") == trigger:
+        number, low, high = last.step, entered["low"], entered["high"]
+    else:
+        number, low, high = trigger if last.step is None else last.step + 1, 0, min(limit, n_rows)
+
+    spool = None if high - low == n_rows else _spooled(backlog, low, high, limit)
+    part = 0
+    while low < n_rows:
+        ledger.save(number + part, values={"trigger": trigger, "low": low, "high": high})
+        reader = backlog.sparkSession.read.schema(backlog.schema)
+        yield reader.parquet(f"{spool.uri}/part={part}") if spool else backlog, number + part
+        part, low, high = part + 1, high, min(high + limit, n_rows)
+    if spool:
+        spool.remove()
+
+
+def _spooled(backlog: DataFrame, low: int, high: int, limit: int) -> Location:
+    """Write a folder per batch, so that the backlog is ordered once. The first has the rows from low to high."""
+    order = [*(name for name in ARRIVAL_ORDER if name in backlog.columns), "_tie"]
+    placed = running(backlog.withColumn("_tie", F.xxhash64(*backlog.columns)), order, before={"_place": Count()})
+    part = F.expr(f"if(_place < {high}, 0, (_place - {high}) div {limit} + 1) AS part")
+    spool = Location(backlog.sparkSession, new_workspace(backlog.sparkSession, "backlog"))
+    placed.where(F.col("_place") >= low).select(*backlog.columns, part).write.partitionBy("part").parquet(spool.uri)
+    return spool

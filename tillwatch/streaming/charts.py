@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,9 +16,9 @@ from tillwatch.functions.severity import SEVERITY_NAMES
 from tillwatch.operators.charts import INCREASE_SECONDS, RATE_SECONDS, per_score_bound, score_distribution
 from tillwatch.operators.scrapes import SERIES, latest_gauges
 from tillwatch.operators.ticks import TICK_SECONDS, tick_of, trailing_sums
-from tillwatch.schemas import ALERTS, ANOMALY_SCORES, DRIFT_EVENTS, METRIC_SAMPLES, Schema
+from tillwatch.schemas import ALERTS, ANOMALY_SCORES, DRIFT_EVENTS, ENVELOPE, METRIC_SAMPLES, RAW_TRANSACTIONS, Schema
 from tillwatch.session import freeze
-from tillwatch.sources.tables import Table
+from tillwatch.sources.tables import LAST_BATCH, Table
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
 
@@ -29,6 +30,13 @@ HEATMAP_CELLS: Schema = {"tick": "timestamp", "le": "string", "n_cumulative": "b
 SCORE_BUCKETS: Schema = {"model_version": "bigint", "le": "string", "n_cumulative": "bigint", "n_bucket": "bigint"}
 ALERT_RATES: Schema = {"tick": "timestamp", "severity": "string", "n_alerts": "bigint", "alerts_per_s": "double"}
 DRIFT_INCREASE: Schema = {"tick": "timestamp", "drift_type": "string", "feature": "string", "n_events": "bigint"}
+THROUGHPUT: Schema = {
+    "tick": "timestamp",
+    "n_produced": "bigint",
+    "n_processed": "bigint",
+    "produced_per_s": "double",
+    "processed_per_s": "double",
+}
 GAUGES = dict.fromkeys(SERIES, "string") | {"reading": "double", "read_at": "timestamp", "is_stale": "boolean"}
 
 _GAUGE_BUCKETS = 4
@@ -66,32 +74,63 @@ def start_anomaly_rates(
     return feed.start(feed.stream(spark, ANOMALY_SCORES), handle)
 
 
-def _per_tick(rows: DataFrame, time: str, seconds: int, labels: Sequence[str], aggregate: Column) -> DataFrame:
-    """A streaming aggregate over each tick's window. Windows are forgotten once the stream has passed them.
+def _add_to_chart(
+    feed: Feed,
+    rows: DataFrame,
+    chart: Table,
+    seconds: int,
+    labels: Sequence[str],
+    per_tick: Callable[[DataFrame], DataFrame],
+    **rates: str,
+) -> StreamingQuery:
+    """Add each batch's counts to the windows that hold them. ``rates`` name the counts to be shown per second.
 
-    Spark's windows hold their start and not their end; moving each row back a microsecond turns that around.
+    There is no watermark: however late a row comes, it corrects its ticks, and only their days are rewritten.
     """
-    return (
-        rows.withColumn("moved_back", F.expr(f"timestamp_micros(unix_micros({time}) - 1)"))
-        .withWatermark("moved_back", f"{MAX_DELAY_SECONDS} seconds")
-        .groupBy(F.window("moved_back", f"{seconds} seconds", f"{TICK_SECONDS} seconds"), *labels)
-        .agg(aggregate)
-        .withColumn("tick", F.col("window.end"))
-        .drop("window")
-    )
+    per_second = {rate: F.col(count) / seconds for rate, count in rates.items()}
+
+    def handle(batch: DataFrame, number: int) -> None:
+        windows = freeze(trailing_sums(per_tick(batch), labels, seconds))
+        chart.add_counts(windows, ["tick", *labels], number, **per_second)
+
+    return feed.start(rows, handle)
+
+
+def _chart_table(spark: SparkSession, path: str, schema: Schema) -> Table:
+    return Table(spark, path, schema | LAST_BATCH, time="tick")
 
 
 def _keep_current(feed: Feed, changes: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
     return feed.start(changes, lambda rows, batch: table.upsert(rows, key), mode="update")
 
 
+def start_throughput(spark: SparkSession, feed: Feed, table: str, transactions: str) -> StreamingQuery:
+    """Keep the payments produced against the scores processed in the minute before each tick.
+
+    The source is the topic of scores, which count when they arrive. Payments count when they were sent.
+    """
+    payments = replace(feed, source=transactions).stream(spark, RAW_TRANSACTIONS, [*ENVELOPE, "ts"])
+    scores = feed.stream(spark, ANOMALY_SCORES, list(ENVELOPE))
+    both = payments.selectExpr("*", "true AS is_payment").union(scores.selectExpr("*", "arrived_at AS ts", "false"))
+
+    def per_tick(rows: DataFrame) -> DataFrame:
+        counts = F.expr("count_if(is_payment) AS n_produced"), F.expr("count_if(NOT is_payment) AS n_processed")
+        return rows.groupBy(tick_of("ts")).agg(*counts)
+
+    rates = {"produced_per_s": "n_produced", "processed_per_s": "n_processed"}
+    return _add_to_chart(feed, both, _chart_table(spark, table, THROUGHPUT), RATE_SECONDS, [], per_tick, **rates)
+
+
 def start_score_heatmap(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep, per tick and bound, the rate of the scores at or below it that arrived in the minute before."""
-    scores = feed.stream(spark, ANOMALY_SCORES, ["arrived_at", "anomaly_score"]).where(is_finite("anomaly_score"))
-    counts = cumulative_counts("anomaly_score", SCORE_BOUNDS).alias("counts")
-    cells = per_score_bound(_per_tick(scores, "arrived_at", RATE_SECONDS, [], counts))
-    rates = cells.withColumn("rate_per_s", F.col("n_cumulative") / RATE_SECONDS)
-    return _keep_current(feed, rates, Table(spark, table, HEATMAP_CELLS, time="tick"), ["tick", "le"])
+    scores = feed.stream(spark, ANOMALY_SCORES, [*ENVELOPE, "anomaly_score"]).where(is_finite("anomaly_score"))
+
+    def per_tick(rows: DataFrame) -> DataFrame:
+        counts = cumulative_counts("anomaly_score", SCORE_BOUNDS).alias("counts")
+        return per_score_bound(rows.groupBy(tick_of("arrived_at")).agg(counts)).drop("n_bucket")
+
+    chart = _chart_table(spark, table, HEATMAP_CELLS)
+    return _add_to_chart(feed, scores, chart, RATE_SECONDS, ["le"], per_tick, rate_per_s="n_cumulative")
 
 
 def start_score_histogram(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
@@ -106,17 +145,23 @@ def start_alert_rates(spark: SparkSession, feed: Feed, table: str) -> StreamingQ
     The source may be the alerts table, read as a Parquet topic.
     """
     graded = feed.stream(spark, ALERTS).where(F.col("severity").isin(*SEVERITY_NAMES))
-    counts = _per_tick(graded, "ts", INCREASE_SECONDS, ["severity"], F.count("*").alias("n_alerts"))
-    rates = counts.withColumn("alerts_per_s", F.col("n_alerts") / INCREASE_SECONDS)
-    return _keep_current(feed, rates, Table(spark, table, ALERT_RATES, time="tick"), ["tick", "severity"])
+
+    def per_tick(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(tick_of("ts"), "severity").agg(F.count("*").alias("n_alerts"))
+
+    chart = _chart_table(spark, table, ALERT_RATES)
+    return _add_to_chart(feed, graded, chart, INCREASE_SECONDS, ["severity"], per_tick, alerts_per_s="n_alerts")
 
 
 def start_drift_increase(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the number of drift reports per type and feature over the five minutes before each tick that has any."""
     labels = ["drift_type", "feature"]
     reports = feed.stream(spark, DRIFT_EVENTS).fillna("unknown", labels)
-    counts = _per_tick(reports, "ts", INCREASE_SECONDS, labels, F.count("*").alias("n_events"))
-    return _keep_current(feed, counts, Table(spark, table, DRIFT_INCREASE, time="tick"), ["tick", *labels])
+
+    def per_tick(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(tick_of("ts"), *labels).agg(F.count("*").alias("n_events"))
+
+    return _add_to_chart(feed, reports, _chart_table(spark, table, DRIFT_INCREASE), INCREASE_SECONDS, labels, per_tick)
 
 
 def start_gauges(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:

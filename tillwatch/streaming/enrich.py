@@ -14,6 +14,7 @@ from tillwatch.operators.enrichment import as_published
 from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.timings import timed
 
 EXACT_FEATURES = {"msg_id": "bigint", "user_id": "bigint", "ts": "timestamp"} | schemas.DERIVED_FEATURES
 
@@ -24,15 +25,17 @@ def start_enricher(
     output: str,
     quarantine: str,
     exact_output: str = "",
+    timings: str = "",
 ) -> StreamingQuery:
     """Decode raw messages, keep a 60-second window per user and publish enriched JSON messages.
 
     The messages have their features to four decimals. ``exact_output``, if given, also gets them unrounded.
+    The table ``timings``, if given, gets a duration for each of them.
     """
     windows, rejected = feed.state(spark), rejected_messages_table(spark, quarantine)
     topic = Topic(spark, output, schemas.ENRICHED_FEATURES)
 
-    def handle(messages: DataFrame, batch: int) -> None:
+    def handle(messages: DataFrame, batch: int) -> DataFrame:
         arrivals = decode_or_quarantine(messages, rejected)
         enriched, entries = enrich_arrivals(arrivals, windows.latest(before=batch).rows(WINDOW_ENTRIES))
         enriched, entries = side_by_side(spark, partial(freeze, enriched), partial(freeze, entries))
@@ -40,5 +43,6 @@ def start_enricher(
             Topic(spark, exact_output, EXACT_FEATURES, PARQUET).publish(enriched, batch)
         topic.publish(as_published(enriched), batch)
         windows.save(batch, rows=entries)
+        return enriched
 
-    return feed.start(feed.stream(spark, schemas.RAW_MESSAGES), handle)
+    return feed.start(feed.stream(spark, schemas.RAW_MESSAGES), timed(handle, "enrich", timings))

@@ -30,7 +30,7 @@ def start_intake(
 ) -> StreamingQuery:
     """Copy the Kafka topic that the source names into a topic of raw messages."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": feed.source, "startingOffsets": starting_offsets}
-    records = spark.readStream.format("kafka").options(**options).load()
+    records = spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=feed.max_messages).load()
     return feed.start(as_raw_messages(records), Topic(spark, output, RAW_MESSAGES, PARQUET).publish)
 
 

@@ -2,30 +2,61 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.jobs.retrain import record_promotions
+from tillwatch.jobs.retrain import decided, record_promotions
+from tillwatch.operators.contests import INSUFFICIENT_DATA
 from tillwatch.operators.training import RETRAINING_RUNS, retrain
 from tillwatch.schemas import RETRAINING_TRIGGERS
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import history_table
 from tillwatch.sources.topics import PARQUET, Topic
+from tillwatch.streaming.archive import has_archived
 from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.timings import timed
+
+_POLL_SECONDS = 0.25
 
 
-def start_retrainer(spark: SparkSession, feed: Feed, history: str, models: str, log: str, runs: str) -> StreamingQuery:
+def start_retrainer(
+    spark: SparkSession,
+    feed: Feed,
+    history: str,
+    models: str,
+    log: str,
+    runs: str,
+    archiver_restart: str = "",
+    timings: str = "",
+) -> StreamingQuery:
     """Run one retraining per trigger, each against the model that the runs before it left active.
 
-    A batch's decisions are recorded under ``runs`` before they are carried out. After a stop they are carried
-    out again and not made again, so no trigger promotes twice.
+    If an archiver is filling the history, name its restart folder: triggers then wait until it has stored the scores
+    up to their time. A batch's decisions are recorded under ``runs`` before they are carried out. After a stop they
+    are carried out again and not made again, so no trigger promotes twice. The table ``timings``, if given, gets a
+    duration for each run that trains.
     """
     scored, store, promotions = history_table(spark, history), ModelStore(spark, models), promotion_log(spark, log)
-    decisions = Topic(spark, runs, RETRAINING_RUNS, PARQUET)
+    decisions = Topic(spark, runs, RETRAINING_RUNS | {"decided_at": "timestamp"}, PARQUET)
+    query = None
+
+    def await_archiver(triggers: DataFrame) -> None:
+        (newest,) = triggers.agg(F.unix_micros(F.max("ts"))).first()
+        while not has_archived(spark, archiver_restart, newest):
+            if query and not query.isActive:
+                raise InterruptedError("Stopped while waiting for the archiver. The triggers run after the restart.")
+            time.sleep(_POLL_SECONDS)
 
-    def handle(triggers: DataFrame, batch: int) -> None:
+    def handle(triggers: DataFrame, batch: int) -> DataFrame:
         if not decisions.has(batch):
-            decisions.publish(retrain(scored.read(), triggers, store.newest()), batch)
+            if archiver_restart:
+                await_archiver(triggers)
+            decisions.publish(decided(retrain(scored.read(), triggers, store.newest())), batch)
         record_promotions(decisions.read(batch), store, promotions)
+        return decisions.read(batch).where(F.col("status") != INSUFFICIENT_DATA)
 
-    return feed.start(feed.stream(spark, RETRAINING_TRIGGERS), handle)
+    query = feed.start(feed.stream(spark, RETRAINING_TRIGGERS), timed(handle, "retrain", timings))
+    return query

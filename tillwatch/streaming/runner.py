@@ -9,18 +9,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.schemas import Schema
+from tillwatch.session import freeze
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.topics import JSON, Topic
+from tillwatch.streaming.backlog import bounded_batches
 
 Handler = Callable[[DataFrame, int], None]
 
+MAX_MESSAGES = 10_000_000
+
 
 @dataclass(frozen=True)
 class Feed:
     """A service's input topic, and the folder from which the service resumes after a stop.
 
     With ``drain``, the service works off what the topic holds and stops. Otherwise it looks for more
-    every ``interval_seconds``.
+    every ``interval_seconds``. A batch has at most ``max_messages``; the others wait for a later one.
     """
 
     source: str
@@ -28,6 +32,11 @@ class Feed:
     source_format: str = JSON
     drain: bool = False
     interval_seconds: int = 5
+    max_messages: int = MAX_MESSAGES
+
+    def __post_init__(self) -> None:
+        if self.max_messages < 1:
+            raise ValueError("A batch must be allowed at least one message.")
 
     def stream(self, spark: SparkSession, schema: Schema, columns: Sequence[str] = ()) -> DataFrame:
         """The input messages. If columns are named, only those are decoded."""
@@ -43,14 +52,22 @@ class Feed:
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}
         return writer.option("checkpointLocation", f"{self.restart}/progress").trigger(**trigger).start()
 
-    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
-        """Call ``handle`` with every micro-batch that has rows, and its number. The batch is read only once."""
+    def start(
+        self,
+        stream: DataFrame,
+        handle: Handler,
+        mode: str = "append",
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> StreamingQuery:
+        """Call ``handle`` with every batch that has rows, and its number. The source is read only once.
+
+        A stream that carries totals from the state store is turned into plain rows by ``prepare`` first.
+        """
+        ledger = Snapshots(stream.sparkSession, f"{self.restart}/batches")
 
-        def handle_cached(batch: DataFrame, number: int) -> None:
-            try:
-                if batch.persist().count():
-                    handle(batch, number)
-            finally:
-                batch.unpersist()
+        def work_off(backlog: DataFrame, trigger: int) -> None:
+            backlog = freeze(prepare(freeze(backlog)) if prepare else backlog)
+            for rows, number in bounded_batches(backlog, trigger, self.max_messages, ledger):
+                handle(rows, number)
 
-        return self.start_writer(stream.writeStream.outputMode(mode).foreachBatch(handle_cached))
+        return self.start_writer(stream.writeStream.outputMode(mode).foreachBatch(work_off))

@@ -16,6 +16,7 @@ from tillwatch.session import freeze
 from tillwatch.sources.model_store import ModelStore
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.timings import timed
 
 SCORE_MESSAGES = ANOMALY_SCORES | {"tree_score": "double", "deviation_score": "double"}
 
@@ -34,31 +35,34 @@ def start_scorer(
     output: str,
     models: str,
     start_threshold: float = FIXED_THRESHOLD,
+    timings: str = "",
 ) -> StreamingQuery:
     """Score, learn and flag each arriving event, and publish it as a JSON message.
 
     The live model is saved under its version after every batch. Before a batch, the scorer takes up the
-    store's active model if that has a higher version, or if the scorer has never run.
+    store's active model if that has a higher version, or if the scorer has never run. The table ``timings``, if
+    given, gets a duration for each event.
     """
     state, store, topic = feed.state(spark), ModelStore(spark, models), Topic(spark, output, SCORE_MESSAGES)
     if state.latest().step is None:
         scorer, active = Scorer.fresh(start_threshold), store.newest()
         state.save(-1, values=vars(scorer.adopt(active) if active else scorer))
 
-    def handle(events: DataFrame, batch: int) -> None:
+    def handle(events: DataFrame, batch: int) -> DataFrame:
         # Taking up a model is a step of its own, so that a repeated batch is scored as it was published.
         adopted, learned = 2 * batch, 2 * batch + 1
         last = state.latest(before=learned)
         scorer = Scorer(**last.values())
-        if (store.highest_version() or 0) > scorer.version and last.step != adopted and not topic.has(batch):
+        if store.highest_version(above=scorer.version) is not None and last.step != adopted and not topic.has(batch):
             scorer = scorer.adopt(store.newest())
             state.save(adopted, values=vars(scorer))
         scored, scorer = scorer.score(events, ARRIVAL_ORDER)
         store.save(scorer.model(), scorer.clock)
         topic.publish(scored, batch)
         state.save(learned, values=vars(scorer))
+        return events
 
-    return feed.start(feed.stream(spark, ENRICHED_FEATURES), handle)
+    return feed.start(feed.stream(spark, ENRICHED_FEATURES), timed(handle, "infer", timings))
 
 
 def start_saved_model_scorer(spark: SparkSession, feed: Feed, output: str, models: str) -> StreamingQuery:

@@ -24,7 +24,7 @@ from tillwatch.streaming.archive import start_archiver
 from tillwatch.streaming.drift import finish_drift_watcher, start_drift_watcher
 from tillwatch.streaming.enrich import start_enricher
 from tillwatch.streaming.retrain import start_retrainer
-from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.runner import MAX_MESSAGES, Feed
 from tillwatch.streaming.score import start_scorer
 
 Services = Mapping[Callable[..., StreamingQuery], tuple]
@@ -40,6 +40,7 @@ def run_services(
     input_ended: bool = False,
     start_threshold: float = FIXED_THRESHOLD,
     least_severity: str = DEFAULT_NOTIFY_FROM,
+    max_messages: int = MAX_MESSAGES,
 ) -> DataFrame:
     """Run all services on a topic of raw messages, until one of them stops or fails; then stop the others.
 
@@ -49,10 +50,10 @@ def run_services(
     at = Layout(root)
 
     def feed(service: str, topic: str, topic_format: str = JSON) -> Feed:
-        return Feed(topic, at.restart(service), topic_format, drain)
+        return Feed(topic, at.restart(service), topic_format, drain, max_messages=max_messages)
 
-    enricher = feed("enricher", source, source_format), at.enriched_topic, at.rejected_messages
-    scorer = feed("scorer", at.enriched_topic), at.scores_topic, at.models, start_threshold
+    enricher = feed("enricher", source, source_format), at.enriched_topic, at.rejected_messages, "", at.timings
+    scorer = feed("scorer", at.enriched_topic), at.scores_topic, at.models, start_threshold, at.timings
     watcher = feed("watcher", at.scores_topic), at.drift, at.drift_topic, at.triggers_topic
     router = feed("router", at.scores_topic), at.alerts, at.outbox, at.alert_tallies, least_severity
     archiver = feed("archiver", at.scores_topic), at.history, at.scores_without_id
@@ -68,7 +69,7 @@ def run_services(
             start_archiver: archiver,
             start_forwarder: forwarder,
         },
-        {start_retrainer: retrainer},
+        {start_retrainer: (*retrainer, at.restart("archiver"), at.timings)},
     ]
     if drain:
         for stage in stages:

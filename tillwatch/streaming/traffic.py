@@ -8,25 +8,29 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.phases import PHASES
 from tillwatch.operators import users, velocity
-from tillwatch.operators.enrichment import of_known_users
+from tillwatch.operators.enrichment import AMOUNT, of_known_users
 from tillwatch.operators.traffic import phase_changes
 from tillwatch.schemas import ARRIVAL_ORDER, PHASE_TRANSITIONS, RAW_TRANSACTIONS
 from tillwatch.session import freeze
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
+from tillwatch.streaming.totals import LifetimeTotals
+
+# A batch's own sum is taken off the total again, which decimals do without error. What they cannot hold is the rest.
+_DECIMAL_PART = f"coalesce(try_cast({AMOUNT} AS decimal(26, 6)), 0)"
+_PAID = LifetimeTotals("user_id", {"n_payments": "1L", "exact": _DECIMAL_PART, "rest": f"{AMOUNT} - {_DECIMAL_PART}"})
 
 
 def start_labeller(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Measure every arriving amount against its user's average so far, and label it. Users are never forgotten."""
-    state, topic = feed.state(spark), Topic(spark, output, users.LABELLED_PAYMENTS, PARQUET)
 
-    def handle(payments: DataFrame, batch: int) -> None:
-        totals, paying = state.latest(before=batch).rows(users.USER_TOTALS), payments.select("user_id").distinct()
-        touched, untouched = freeze(totals.join(paying, "user_id", "semi")), totals.join(paying, "user_id", "anti")
-        topic.publish(users.with_rule_labels(users.with_user_average(payments, ARRIVAL_ORDER, touched)), batch)
-        state.save(batch, rows=untouched.unionByName(users.add_to_totals(touched, payments)))
+    def labelled(batch: DataFrame) -> DataFrame:
+        payments, paid = _PAID.separate(batch)
+        totals = freeze(paid.where("n_payments > 0").selectExpr("user_id", "n_payments", "exact + rest total_amount"))
+        return users.with_rule_labels(users.with_user_average(payments, ARRIVAL_ORDER, totals))
 
-    return feed.start(of_known_users(feed.stream(spark, RAW_TRANSACTIONS)).drop("event_id", "ts"), handle)
+    stream = _PAID.beside(of_known_users(feed.stream(spark, RAW_TRANSACTIONS)).drop("event_id", "ts"))
+    return feed.start(stream, Topic(spark, output, users.LABELLED_PAYMENTS, PARQUET).publish, "update", labelled)
 
 
 def start_velocity_counter(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:

@@ -15,6 +15,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from tillwatch.functions.features import feature_vector
 from tillwatch.models.ensemble import Model, anomaly_score
@@ -92,14 +93,16 @@ def _scored_under(vectors: DataFrame, swaps: DataFrame) -> DataFrame:
     """
     rows = _with_reign(vectors, swaps).withColumn("tree_score", F.expr("if(_reign = 0, _by_first, tree_score)"))
     rows = rows.drop("_swap", "_by_first")
+    schema = rows.schema
 
     def score_window(window: pa.Table, model: pa.Table) -> pa.Table:
         scores = Model.from_row(model, 0).forest.trimmed().scores(as_matrix(window["features"]))
-        return window.set_column(window.column_names.index("tree_score"), "tree_score", pa.array(scores))
+        scored = window.set_column(schema.names.index("tree_score"), "tree_score", pa.array(scores))
+        return scored.cast(to_arrow_schema(schema))
 
     opens_reign = F.col("_number") - F.col("_reign") < WINDOW_ROWS
     openings = rows.where(opens_reign).groupBy("_reign").cogroup(swaps.groupBy("_reign"))
-    rows = rows.where(~opens_reign).union(openings.applyInArrow(score_window, rows.schema)).drop("features")
+    rows = rows.where(~opens_reign).union(openings.applyInArrow(score_window, schema)).drop("features")
 
     # What a model has learned stands just before its first event. A join would bring a long reign together.
     learned = swaps.selectExpr("_reign", "_reign - 1 AS _number", f"{_LEARNED} AS _learned")

@@ -45,6 +45,11 @@ def store(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a join side that grows with the corpus, so that a trial on little data runs the plan that much data will."""
+    return rows.hint("merge")
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with the value computed once. Inside a lambda, Spark would compute it at every use."""
     return F.transform(F.array(value), body)[0]
@@ -66,11 +71,13 @@ def attach(
     Null keys match each other, and no name in ``lookup`` can clash with one in ``rows``. Both sides are shuffled
     for this join alone, which is what lets Spark's adaptive execution split a hot key over many tasks.
     """
-    name = _unused_name(rows)
-    found = F.col(name)
-    matches = reduce(and_, (key.eqNullSafe(found[field]) for field, key in keys.items()))
-    joined = rows.join(lookup.select(F.struct("*").alias(name)), matches, "left")
-    return with_fields(joined, record(found)).drop(name)
+    # The keys are worked out first, so that a text that is needed only for them is not shuffled.
+    sought = _unused_name(rows)
+    keyed = rows.withColumn(sought, F.struct(*(key.alias(field) for field, key in keys.items())))
+    found = _unused_name(keyed)
+    matches = reduce(and_, (F.col(sought)[field].eqNullSafe(F.col(found)[field]) for field in keys))
+    joined = keyed.join(lookup.select(F.struct("*").alias(found)), matches, "left")
+    return with_fields(joined, record(F.col(found))).drop(sought, found)
 
 
 def with_group_values(rows: DataFrame, key: str, **aggregates: Column) -> DataFrame:

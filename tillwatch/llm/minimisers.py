@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, expand, gram_hashes, groups, look_up, mix, offsets_of, sliding_minima
-from tillwatch.llm.frames import attach, bucket_bytes, bucket_count, store
+from tillwatch.llm.frames import attach, bucket_bytes, bucket_count, growing, store
 from tillwatch.llm.parcels import PARCEL_SCHEMA, pack, unpack
 from tillwatch.llm.spans import merge_spans, or_no_spans
 from tillwatch.llm.texts import byte_lengths, excerpts, flat_bytes, text_blocks, text_slices, utf8, words
@@ -72,7 +72,7 @@ class Corpus:
         """The documents with the fields of ``record(merged spans)``, from rows of ``SPAN_SCHEMA``."""
         merged = store(merge_spans(spans, "doc_id", "variant"), "repeated-spans")
         keys = {"doc_id": F.col("doc_id"), "variant": self.variant}
-        return attach(self.docs, merged, keys, lambda found: record(or_no_spans(found["spans"])))
+        return attach(self.docs, growing(merged), keys, lambda found: record(or_no_spans(found["spans"])))
 
 
 @dataclass(frozen=True)

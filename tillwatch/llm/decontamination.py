@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import expand, offsets_of, owners
-from tillwatch.llm.frames import attach, store
+from tillwatch.llm.frames import attach, growing, store
 from tillwatch.llm.qgram_search import PassageIndex
 from tillwatch.llm.texts import Ragged, folded_characters, text_slices, utf8
 from tillwatch.session import ship_package
@@ -94,7 +94,7 @@ def mark_contaminated(
             leak["min_edits"].alias("min_edits"),
         )
 
-    return attach(docs, store(leaks, "leaks"), keys, verdict)
+    return attach(docs, growing(store(leaks, "leaks")), keys, verdict)
 
 
 def _search(texts: DataFrame, share: DataFrame, rule: LeakRule) -> DataFrame:

@@ -174,10 +174,6 @@ class Routing:
         # In a fixed order, a task that is run again finds the same copies and so sends every run the same way.
         return corpus.texts().sortWithinPartitions("doc_id", "variant").mapInArrow(send, PARCEL_SCHEMA)
 
-    def deliver(self, rows: DataFrame) -> DataFrame:
-        """Shuffle rows so that each task holds one ``bucket``."""
-        return rows.repartitionById(self.buckets, F.col("bucket").cast("int"))
-
 
 def blank_copies(runs: pa.Table) -> pa.Table:
     """Empty the text of each run that also occurs, as a whole, in a document with a smaller id."""

@@ -6,17 +6,24 @@ columns and, last, at most one column of bytes, named ``text``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, groups
 from tillwatch.llm.texts import arrow_texts, byte_lengths, flat_bytes
 
 PARCEL_SCHEMA = "bucket long, numbers binary, text binary"
 
+# A bucket must fit into memory, but a task need not, so a large corpus gets far fewer tasks than buckets.
+MAX_BUCKETS_PER_TASK = 64
+
 
 def _layout(schema: pa.Schema) -> np.dtype:
     """A record's numbers. The length of its text stands in for the text."""
@@ -66,3 +73,22 @@ def unpack(parcels: pa.RecordBatch | pa.Table, schema: pa.Schema) -> pa.Table:
     if "text" in columns:
         columns["text"] = arrow_texts(b"".join(opened("text")), numbers["text"])
     return pa.table(columns, schema)
+
+
+def deliver(
+    parcels: DataFrame,
+    buckets: int,
+    receive: Callable[[Iterable[pa.RecordBatch]], Iterable[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """Shuffle the rows, and pass those of each ``bucket`` through one call of ``receive``."""
+    usual = int(parcels.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = math.ceil(buckets / min(max(buckets // usual, 1), MAX_BUCKETS_PER_TASK))
+
+    def bucket_by_bucket(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (batch.slice(*run) for batch in batches for run in zip(*groups(changes(batch["bucket"].to_numpy()))))
+        for _, own in groupby(pieces, lambda piece: piece["bucket"][0].as_py()):
+            yield from receive(own)
+
+    dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
+    return dealt.sortWithinPartitions("bucket").mapInArrow(bucket_by_bucket, schema)

@@ -6,6 +6,8 @@ sorted, so that equal ones lie side by side. No hash takes part in that comparis
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -15,6 +17,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import groups, sort_strings
 from tillwatch.llm.frames import bucket_bytes, let
 from tillwatch.llm.minimisers import SPAN_SCHEMA, Corpus, Routing, search_bucket, window_places
+from tillwatch.llm.parcels import deliver
 from tillwatch.llm.spans import covered, elements_outside
 from tillwatch.llm.texts import WORD_PATTERN, utf8
 
@@ -33,11 +36,9 @@ def remove_repeated_windows(docs: DataFrame, window: int = 13) -> DataFrame:
     """
     corpus = Corpus.of(docs)
     routing = Routing.plan(corpus, "word", window, SHARDS)
-    limit = bucket_bytes(docs.sparkSession)
-    spans = routing.deliver(routing.parcels(corpus)).mapInArrow(
-        lambda parcels: search_bucket(parcels, window, limit, lambda runs: _repeated_windows(runs, window)),
-        SPAN_SCHEMA,
-    )
+    find_repeats = partial(_repeated_windows, window=window)
+    search = partial(search_bucket, window=window, limit=bucket_bytes(docs.sparkSession), find_repeats=find_repeats)
+    spans = deliver(routing.parcels(corpus), routing.buckets, search, SPAN_SCHEMA)
     return corpus.with_spans(spans, _cut_words)
 
 

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from tillwatch.llm.arrays import changes, groups, portions
 from tillwatch.llm.frames import bucket_bytes, let
 from tillwatch.llm.minimisers import SPAN_SCHEMA, Corpus, Routing, search_bucket, window_places
+from tillwatch.llm.parcels import deliver
 from tillwatch.llm.spans import concat_bytes, covered, gaps
 from tillwatch.llm.suffix_arrays import Family, SuffixArray, levels_to_merge
 from tillwatch.llm.texts import flat_bytes, utf8
@@ -61,10 +62,11 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     corpus = Corpus.of(docs)
     routing = Routing.plan(corpus, "byte", min_bytes, SHARDS)
     limit = bucket_bytes(docs.sparkSession)
-    spans = routing.deliver(routing.parcels(corpus)).mapInArrow(
-        lambda parcels: search_bucket(parcels, min_bytes, limit, lambda runs: _feed(Family(min_bytes), runs, limit)),
-        SPAN_SCHEMA,
-    )
+
+    def search(parcels: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return search_bucket(parcels, min_bytes, limit, lambda runs: _feed(Family(min_bytes), runs, limit))
+
+    spans = deliver(routing.parcels(corpus), routing.buckets, search, SPAN_SCHEMA)
     return corpus.with_spans(spans, _cut_bytes)
 
 
@@ -109,7 +111,7 @@ class SuffixIndex:
             rows = rows.unionByName(arrays.withColumn("level", F.lit(number)), allowMissingColumns=True)
 
         update = partial(_update_bucket, depth=self.routing.window, kept=kept, limit=bucket_bytes(spark))
-        self.routing.deliver(rows).mapInArrow(update, f"{SPAN_SCHEMA}, {_LEVEL_SCHEMA}").write.parquet(folder)
+        deliver(rows, self.routing.buckets, update, f"{SPAN_SCHEMA}, {_LEVEL_SCHEMA}").write.parquet(folder)
 
         n_bytes = corpus.n_bytes + sum(level.n_bytes for level in self.levels[kept:])
         index = SuffixIndex(self.routing, (*self.levels[:kept], StoredLevel(folder, n_bytes)))

@@ -49,24 +49,29 @@ MAX_FREQUENT = 1_000_000
 
 @dataclass(frozen=True)
 class Corpus:
-    """Documents, their size, and a ``variant`` that tells different texts under one id apart."""
+    """Documents with their size."""
 
     docs: DataFrame
     n_bytes: int
-    variant: Column
+    has_unique_ids: bool
 
     @classmethod
     def of(cls, docs: DataFrame) -> Corpus:
-        """Measure the documents. Where ids are unique the variant is a constant, which costs nothing to shuffle."""
+        """Measure the documents."""
         ship_package(docs.sparkSession)
         n_bytes, unique = docs.agg(F.sum(F.length(utf8())), F.count("doc_id") == F.count_distinct("doc_id")).first()
-        return cls(docs, n_bytes or 0, F.lit(0).cast("long") if unique else F.xxhash64(utf8()))
+        return cls(docs, n_bytes or 0, unique)
+
+    @property
+    def variant(self) -> Column:
+        """Tells different texts under one id apart. Where there are none it is a constant, which packs to nothing."""
+        return F.lit(0).cast("long") if self.has_unique_ids else F.xxhash64(utf8())
 
     def texts(self) -> DataFrame:
-        """The bytes of each document that has an id."""
-        return self.docs.where(F.col("doc_id").isNotNull()).select(
-            F.col("doc_id").cast("long"), self.variant.alias("variant"), utf8().alias("text")
-        )
+        """The bytes of each document that has an id, once however often its row is repeated."""
+        identified = self.docs.where(F.col("doc_id").isNotNull())
+        texts = identified.select(F.col("doc_id").cast("long"), self.variant.alias("variant"), utf8().alias("text"))
+        return texts if self.has_unique_ids else texts.distinct()
 
     def with_spans(self, spans: DataFrame, record: Callable[[Column], Column]) -> DataFrame:
         """The documents with the fields of ``record(merged spans)``, from rows of ``SPAN_SCHEMA``."""

@@ -4,22 +4,20 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tillwatch.schemas import INPUT_TABLES
-from tillwatch.sources.inputs import input_path
-
 Result = DataFrame | pa.Table
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the folder's tables."""
     with duckdb.connect() as database:
-        for table in INPUT_TABLES:
-            database.read_parquet(input_path(data_dir, table)).create_view(table)
+        for table in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(table)).create_view(table.stem)
         return database.sql(statement).to_arrow_table()
 
 

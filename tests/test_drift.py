@@ -9,7 +9,8 @@ from tests.builders import at_second, events, frame, stored, traffic
 from tests.compare import assert_rows, records, tuples
 from tillwatch.jobs.drift import watch_for_drift
 from tillwatch.operators import drift
-from tillwatch.schemas import ANOMALY_SCORES, DRIFT_EVENTS, RETRAINING_TRIGGERS, SOURCE_MESSAGE
+from tillwatch.operators.lifecycle import response_times
+from tillwatch.schemas import ANOMALY_SCORES, DRIFT_EVENTS, INPUT_TABLES, RETRAINING_TRIGGERS, SOURCE_MESSAGE
 from tillwatch.sources.tables import drift_table
 from tillwatch.sources.topics import Topic
 
@@ -81,3 +82,15 @@ def test_one_cooldown_covers_all_kinds_of_drift_and_is_not_extended(spark):
         (at_second(300), "concept", "high", 2),
         (at_second(600), "unknown", "medium", 0),
     ]
+
+
+def test_each_response_follows_the_one_before_and_stays_within_its_phase(spark):
+    tables = {
+        "raw_transactions": events({"phase": "normal"}, {"t": 10, "phase": "drift"}, {"t": 50, "phase": "attack"}),
+        "drift_events": events({"t": 9}, {"t": 12.5}, {"t": 12.5}, {"t": 50}),
+        "retraining_triggers": events({"t": 11}, {"t": 20}, {"t": 50}),
+        "model_versions": [{"trained_at": at_second(second)} for second in (15, 60)],
+    }
+    found = response_times(*(frame(spark, INPUT_TABLES[name], rows) for name, rows in tables.items()))
+    expected = [("drift", 2, at_second(20), 2.5, None), ("attack", 1, at_second(50), 0.0, 10.0)]
+    assert_rows(found.select("phase", "n_drift_events", "trigger_at", "detect_s", "recover_s"), expected)

@@ -12,7 +12,7 @@ from tests.builders import BUSY_USER, SECOND, at_second, events, frame, traffic
 from tests.compare import assert_rows, tuples
 from tillwatch.operators.enrichment import AMOUNT
 from tillwatch.ordering.asof import greatest_so_far, next_time
-from tillwatch.ordering.blocks import BLOCK, Blocks, with_count_below
+from tillwatch.ordering.blocks import BLOCK, MAX_BLOCKS, Blocks, with_count_below
 from tillwatch.ordering.newest import RecentRows
 from tillwatch.ordering.periods import with_periods
 from tillwatch.ordering.running import running
@@ -160,3 +160,9 @@ def test_copies_count_separately_among_recent_rows(spark):
     requests = frame(spark, {"as_of": "timestamp"}, [{"as_of": at_second(second)} for second in (1, 3)])
     recent = RecentRows(frame(spark, RAW_TRANSACTIONS, rows).select(*EVENT_ORDER), EVENT_ORDER, requests, 4)
     assert [row[-1] for row in tuples(recent.rows(), "as_of", "recency", "msg_id")] == [1, 3, 2, 2, 2]
+
+
+def test_a_block_size_that_cannot_be_kept_is_refused(spark, block_rows):
+    block_rows(1)
+    with pytest.raises(ValueError, match="at least 2"):
+        Blocks(spark.range(MAX_BLOCKS + 1), ["id"])

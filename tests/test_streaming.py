@@ -96,6 +96,13 @@ def test_user_averages_outlast_any_pause(spark, feed, play, at):
     assert_rows(Topic(spark, at.features, LABELLED_PAYMENTS, PARQUET).read(), expected)
 
 
+def test_a_huge_amount_does_not_blur_the_average_before_it(spark, feed, play, at):
+    rows = events({"amount": 0.01}, {"amount": 1e15}, {"amount": 1e300, "user_id": 2})
+    play(schemas.RAW_TRANSACTIONS, rows, [1], lambda: start_labeller(spark, feed, at.features))
+    labelled = Topic(spark, at.features, LABELLED_PAYMENTS, PARQUET).read()
+    assert tuples(labelled, "msg_id", "user_avg") == [(1, 150.0), (2, 0.01), (3, 150.0)]
+
+
 def test_velocity_counters_go_on_in_the_next_batch_until_they_run_out(spark, feed, play, at):
     rows = events({"t": 0}, {"t": 0, "user_id": 2}, {"t": 0}, {"t": 59}, {"t": 59.5}, {"t": 60}, {"t": 61})
     play(schemas.RAW_TRANSACTIONS, rows, [2, 4], lambda: start_velocity_counter(spark, feed, at.features))
@@ -355,6 +362,13 @@ def test_the_score_heatmap(spark, feed, play, tmp_path):
     assert_rows(cells, Counter(tick for row in low for tick in ticks_of(row["arrived_at"])).items())
 
 
+def test_the_score_histogram_grows_with_each_batch(spark, feed, play, tmp_path):
+    rows, table = events(*({"anomaly_score": score} for score in (0.1, NAN, 0.15, 0.2, 7.0))), str(tmp_path / "buckets")
+    play(schemas.ANOMALY_SCORES, rows, [2, 3], lambda: charts.start_score_histogram(spark, feed, table))
+    filled = spark.read.parquet(table).where("n_bucket > 0").select(*charts.SCORE_BUCKETS)
+    assert_rows(filled, [(0, "0.1", 1, 1), (0, "0.2", 3, 2), (0, "+Inf", 4, 1)])
+
+
 def test_an_older_reading_never_replaces_a_newer_gauge(spark, feed, play, tmp_path):
     readings = [("a", 5, 1.0), ("b", 5, 2.0), ("a", 4, 9.0), ("b", 6, NAN)]
     readings += [("c", 1, None), ("n_total", 1, 1.0), ("a", 5, 1.0)]

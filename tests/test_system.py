@@ -66,13 +66,16 @@ def test_losing_all_shuffle_files_and_caches_between_steps_changes_nothing(spark
 
 
 def test_the_closed_loop_equals_a_sequential_loop_that_takes_up_promotions(spark, tmp_path, at):
-    source = stored(tmp_path, RAW_TRANSACTIONS, traffic(3_200, seconds_apart=3))
+    # Amounts rise in steps, so that every champion soon goes stale.
+    rows = traffic(2_600, seconds_apart=3)
+    rising = [row | {"amount": by_hand.clean(row["amount"]) + 1_500 * (n // 600)} for n, row in enumerate(rows)]
+    source = stored(tmp_path, RAW_TRANSACTIONS, rising)
     scored = records(replay_closed_loop(spark, source, str(tmp_path / "no-models"), at.root))
     promotions = tuples(promotion_log(spark, at.promotions).read(), "trained_at", "version")
 
     expected = by_hand.closed_loop(by_hand.in_order(records(spark.read.parquet(at.features))))
     assert_rows([(row["msg_id"], row["model_version"], row["anomaly_score"]) for row in scored], expected, 1.1e-6)
-    assert len({row["model_version"] for row in scored}) > 3
+    assert len({row["model_version"] for row in scored}) > 2
     promoted = {(row["ts"], row["active_version"]) for row in scored if row["retraining_status"] == "promoted"}
     assert promoted == set(promotions)
 

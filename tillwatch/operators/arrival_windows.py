@@ -11,9 +11,6 @@ holds a whole window.
 
 from __future__ import annotations
 
-import heapq
-import sys
-from collections.abc import Sequence
 from itertools import groupby
 
 import numpy as np
@@ -36,32 +33,62 @@ WINDOW_ENTRIES: Schema = ENVELOPE | {"user_id": "bigint", "ts": "timestamp", "am
 
 _ORDER = ("arrived_at", "_is_new", "msg_id")
 _NOTHING, _EVERYTHING = 1 - 2**63, 2**63 - 1
-_FRACTION_BITS = 64
-_LARGEST_DOUBLE = int(sys.float_info.max)
+
+
+def _expelled_at(times: np.ndarray, earliest: np.ndarray, expels_to: np.ndarray) -> np.ndarray:
+    """For each entry, the first row from ``earliest`` on that expels it, or the number of rows if none does."""
+    reach = [np.append(expels_to, _EVERYTHING)]
+    for level in range(len(expels_to).bit_length() - 1):
+        reach.append(np.maximum(reach[-1], np.append(reach[-1][1 << level :], [_EVERYTHING] * (1 << level))))
+    for level in reversed(range(len(reach))):
+        earliest = earliest + (reach[level][earliest] < times) * (1 << level)
+    return earliest
+
+
+@np.errstate(over="ignore", invalid="ignore")
+def _moments_by_row(amounts: np.ndarray, low: np.ndarray, high: np.ndarray, n_rows: int) -> tuple[np.ndarray, ...]:
+    """The count, mean and squared differences at each row, of entries that live from ``low`` to before ``high``.
+
+    A life is cut into aligned stretches of 1, 2, 4 ... rows, and a row merges the stretches that it lies in. Nothing
+    is ever subtracted, so a huge amount leaves no trace once it is expelled.
+    """
+    n, mean, m2, stretch = np.zeros(n_rows, np.int64), np.zeros(n_rows), np.zeros(n_rows), np.arange(n_rows)
+    while (alive := low < high).any():
+        amounts, low, high = amounts[alive], low[alive], high[alive]
+        is_odd = np.concatenate([low, high]) % 2 == 1
+        owner, values = np.concatenate([low, high - 1])[is_odd], np.tile(amounts, 2)[is_odd]
+        count, centre = np.bincount(owner, minlength=n_rows), np.zeros(n_rows)
+        centre[owner] = values
+        centre += np.bincount(owner, values / count[owner] - centre[owner] / count[owner], n_rows)
+        squares = np.bincount(owner, (values - centre[owner]) ** 2, n_rows)
+
+        count, centre = count[stretch], centre[stretch]
+        share, gap = count / np.maximum(n + count, 1), np.where((n > 0) & (count > 0), centre - mean, 0)
+        m2 += squares[stretch] + gap**2 * n * share
+        n, mean = n + count, mean + (centre * share - mean * share)
+        low, high, stretch = (low + 1) // 2, high // 2, stretch // 2
+    return n, mean, np.nan_to_num(m2)
 
 
 class _Window(Fold):
-    """Keeps the entries in a heap by time. Their sums are whole numbers, so taking one out leaves no error."""
+    """A state is the times and amounts of the entries in the window."""
 
     inputs = ("_time", "_expels_to", "_amount")
     outputs = {"_n": "bigint", "_mean": "double", "_m2": "double"}
-    start = None
-
-    def run(self, state: State, *columns: np.ndarray) -> tuple[Sequence[tuple], State]:
-        entries, total, squares = state or ([], 0, 0)
-        moments = []
-        for time, expels_to, amount in zip(*(column.tolist() for column in columns)):
-            while entries and entries[0][0] <= expels_to:
-                _, value = heapq.heappop(entries)
-                total, squares = total - value, squares - value * value
-            numerator, denominator = amount.as_integer_ratio()
-            value = (numerator << _FRACTION_BITS) // denominator
-            heapq.heappush(entries, (time, value))
-            total, squares = total + value, squares + value * value
-            n, scale = len(entries), len(entries) << 2 * _FRACTION_BITS
-            m2 = min(n * squares - total * total, _LARGEST_DOUBLE * scale) / scale if n > 1 else 0.0
-            moments.append((n, total / (n << _FRACTION_BITS), m2))
-        return list(zip(*moments)), (entries, total, squares)
+    start = (np.empty(0, np.int64), np.empty(0))
+
+    def run(self, state: State, times: np.ndarray, expels_to: np.ndarray, amounts: np.ndarray) -> tuple[tuple, State]:
+        joined = np.append(np.full(len(state[0]), -1), np.arange(len(times)))
+        times, amounts = np.append(state[0], times), np.append(state[1], amounts)
+        expelled = _expelled_at(times, joined + 1, expels_to)
+        stays = expelled == len(expels_to)
+        return _moments_by_row(amounts, np.maximum(joined, 0), expelled, len(expels_to)), (times[stays], amounts[stays])
+
+    def run_keys(self, offsets: np.ndarray, times: np.ndarray, expels_to: np.ndarray, amounts: np.ndarray) -> tuple:
+        """Many users are one whose window is emptied in between."""
+        emptied = expels_to.copy()
+        emptied[offsets[:-1]] = _EVERYTHING
+        return self.run(self.start, times, emptied, amounts)[0]
 
 
 def enrich_arrivals(arrivals: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:

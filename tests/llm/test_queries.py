@@ -1,18 +1,13 @@
 """The corpus queries against the plain SQL beside them."""
 
-import duckdb
 import pytest
 
-from tests.compare import assert_rows
+from tests.compare import assert_rows, run_sql
 from tillwatch.llm import queries
-from tillwatch.sources.inputs import input_path
 
 STATED = ("repeated_bytes", "repeated_lines", "repeated_word_windows", "similar_document_groups")
 
 
 @pytest.mark.parametrize("name", STATED)
 def test_query_matches_its_statement(spark, data_dir, name):
-    with duckdb.connect() as database:
-        database.read_parquet(input_path(data_dir, "documents")).create_view("documents")
-        expected = database.sql(queries.plain_sql(name)).to_arrow_table()
-    assert_rows(getattr(queries, name)(spark, data_dir), expected)
+    assert_rows(getattr(queries, name)(spark, data_dir), run_sql(data_dir, queries.plain_sql(name)))

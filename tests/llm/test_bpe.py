@@ -3,19 +3,26 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
+import regex
 import tiktoken
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, records, tuples
 from tests.llm.corpora import frame, prose, with_odd_rows
 from tillwatch.llm.bpe import Vocabulary, decode, encode
 from tillwatch.llm.queries import default_vocabulary, token_round_trip
+from tillwatch.llm.word_split import SPLIT_PATTERN, split_words
+
+FRAGMENTS = st.sampled_from([*"'''   \n\xa0stlrevSé7.🙂\0", "'ll", "'re", "'d"])
 
 
 def tiktoken_encoder(vocabulary: Vocabulary):
-    ranks, pattern = vocabulary.ranks, vocabulary.pattern
-    return tiktoken.Encoding("test", pat_str=pattern, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    ranks = vocabulary.ranks
+    return tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
 
 
 def check(spark, vocabulary, docs):
@@ -24,6 +31,14 @@ def check(spark, vocabulary, docs):
     assert_rows(encoded, [(doc_id, expected(text or ""), (text or "").encode()) for doc_id, text in docs])
 
 
+@settings(deadline=None, max_examples=1000)
+@given(st.lists(st.lists(FRAGMENTS).map("".join) | st.text(), min_size=1))
+def test_words_are_the_matches_of_the_pattern(texts):
+    words, numbered = split_words(pa.array([text.encode() for text in texts]))
+    found = [[words[number].as_py().decode() for number in numbers] for numbers in numbered.to_pylist()]
+    assert found == [regex.findall(SPLIT_PATTERN, text) for text in texts]
+
+
 def test_awkward_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, tiny_buckets):
     rng = random.Random(0)
     alphabet = "aAé語🙂'sStd1٣½ \t\n\r\x0b\x1c\x85  　​́\0.,-"

@@ -1,8 +1,9 @@
 """Byte-level BPE, with the merges done by Spark's higher-order functions over a literal rank map.
 
 Texts are taken in blocks. A block becomes one row that holds its distinct words and, per text, the numbers of its
-words. Spark merges each distinct word once and puts the texts' tokens together by those numbers, so nothing is
-shuffled and no frequent word weighs on any task.
+words. Spark merges each distinct word once and puts the texts' tokens together by those numbers, so no text is
+shuffled and no frequent word weighs on any task. Words that most blocks have are merged beforehand, by the same
+fold, and broadcast; which words those are changes no result.
 """
 
 from __future__ import annotations
@@ -10,62 +11,81 @@ from __future__ import annotations
 import base64
 import heapq
 import json
-import zlib
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.llm.arrays import offsets_of
 from tillwatch.llm.frames import bucket_bytes, let
 from tillwatch.llm.spans import concat_bytes
-from tillwatch.llm.texts import text_blocks, utf8
+from tillwatch.llm.texts import byte_lengths, flat_bytes, text_blocks, utf8
+from tillwatch.llm.word_split import split_words
 from tillwatch.session import ship_package
 
-# How the public 50k byte-level vocabularies split a text into words.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-
 # The fold takes quadratic time in a word's length. Longer words get the same merges from a heap.
 MAX_FOLDED_BYTES = 256
 
-# Spark searches a map from end to end, so the ranks are spread by checksum over this many small maps.
-_SMALL_MAPS = 1 << 15
-_NO_MERGE = (1 << 31) - 1
+# Common words are looked for in a sample of about so much text. At most so many, of this length, are broadcast.
+COMMON_SAMPLE_BYTES = 128 << 20
+MAX_COMMON_WORDS = 1_000_000
+MAX_COMMON_WORD_BYTES = 24
+
+# A part of a word is one integer: its token id in the low half, and above that the rank of merging it with the next.
+_ID_BITS = 32
+_NO_MERGE = ((1 << 31) - 1) << _ID_BITS
+_SPREAD_BITS = 7
+
+_TOKENS = pa.list_(pa.int32())
+_WORDS_SCHEMA = "unmerged array<array<long>>, merged array<array<int>>"
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Byte strings with their ranks, which are also their token ids, and the pattern that splits texts into words."""
+    """Byte strings with their ranks, which are also their token ids."""
 
     ranks: dict[bytes, int]
-    pattern: str = SPLIT_PATTERN
 
     def __post_init__(self) -> None:
         if any(bytes([value]) not in self.ranks for value in range(256)):
             raise ValueError("A byte-level vocabulary needs a token for each single byte.")
-        if regex.compile(self.pattern).groups:
-            raise ValueError("The split pattern must not have capturing groups.")
 
     @classmethod
-    def read(cls, path: str | Path, pattern: str = SPLIT_PATTERN) -> Vocabulary:
+    def read(cls, path: str | Path) -> Vocabulary:
         """From a ``.tiktoken`` file, whose lines hold a token in base64 and its rank."""
         lines = (line.split() for line in Path(path).read_bytes().splitlines() if line)
-        return cls({base64.b64decode(token): int(rank) for token, rank in lines}, pattern)
+        return cls({base64.b64decode(token): int(rank) for token, rank in lines})
+
+    @property
+    def n_maps(self) -> int:
+        """A power of two above all token ids."""
+        return 1 << max(self.ranks.values()).bit_length()
+
+    @cached_property
+    def whole_words(self) -> pa.Table:
+        """Each token as a word. Such a word is that token, whatever merging would make of it."""
+        tokens = pa.array([[rank] for rank in self.ranks.values()], _TOKENS)
+        return pa.table({"word": pa.array(list(self.ranks), pa.binary()), "tokens": tokens})
 
     def rank_map(self) -> Column:
-        """The ranks as a literal: an array of maps, indexed by the checksum of the bytes."""
-        maps = [[] for _ in range(_SMALL_MAPS)]
+        """For any two tokens that make up a third, the left one as a part with that rank, as a literal.
+
+        Spark searches a map from end to end, so this is an array of tiny maps. Both ids choose the map, in such a
+        way that the left id is enough as the key.
+        """
+        maps = [[] for _ in range(self.n_maps)]
         for piece, rank in self.ranks.items():
-            maps[zlib.crc32(piece) % _SMALL_MAPS].append({"k": _base64(piece), "v": rank})
-        entries = _literal(maps, "array<array<struct<k: binary, v: int>>>")
+            for cut in range(1, len(piece)):
+                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
+                if left is not None and right is not None:
+                    maps[(left << _SPREAD_BITS ^ right) % len(maps)].append({"k": left, "v": rank << _ID_BITS | left})
+        entries = _literal(maps, "array<array<struct<k: long, v: long>>>")
         return F.transform(entries, lambda few: F.map_from_entries(few))
 
     def pieces(self) -> Column:
@@ -84,19 +104,18 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     """
     spark = docs.sparkSession
     ship_package(spark)
-    shared, limit = spark.sparkContext.broadcast(vocabulary), 2 * bucket_bytes(spark)
-    texts = docs.select(F.struct(*keep).alias("kept"), utf8().alias("text"))
+    texts, limit = docs.select(F.struct(*keep).alias("kept"), utf8().alias("text")), bucket_bytes(spark)
+    word_tokens = _word_tokens(vocabulary)
+    shared = spark.sparkContext.broadcast((vocabulary, _common_words(texts.select("text"), vocabulary, word_tokens)))
 
     def index_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_block_row(block, shared.value) for block in text_blocks(batches, limit))
+        vocabulary, common = shared.value
+        for block in text_blocks(batches, limit):
+            words, numbers = split_words(block["text"])
+            yield _one_row(**_prepared(words, vocabulary, common), texts=numbers, kept=block["kept"].combine_chunks())
 
-    block_schema = T.StructType.fromDDL("words array<binary>, merged array<array<int>>, texts array<array<int>>")
+    block_schema = T.StructType.fromDDL(f"{_WORDS_SCHEMA}, texts array<array<int>>")
     blocks = texts.mapInArrow(index_words, block_schema.add("kept", T.ArrayType(texts.schema["kept"].dataType)))
-
-    word_tokens = let(
-        vocabulary.rank_map(),
-        lambda ranks: F.zip_with("words", "merged", lambda word, done: F.coalesce(done, _fold_merges(word, ranks))),
-    )
     encoded = let(
         word_tokens,
         lambda tokens: F.zip_with(
@@ -120,51 +139,73 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     )
 
 
-def _fold_merges(word: Column, ranks: Column) -> Column:
-    """A word's token ids: its bytes, in which the neighbours with the lowest rank are merged until none has a rank.
+def _common_words(texts: DataFrame, vocabulary: Vocabulary, word_tokens: Column) -> pa.Table:
+    """The words that most blocks of a sample have, with their tokens."""
+    spark = texts.sparkSession
+    limit, n_bytes = bucket_bytes(spark), texts.agg(F.sum(F.length("text"))).first()[0] or 1
+    sample = texts.sample(min(1.0, COMMON_SAMPLE_BYTES / n_bytes), seed=0)
 
-    Each part is one integer: the rank of merging it with the next part, above its offset in the word. The least is
-    thus the best merge, and the leftmost among equals. A null leads the list and the word's end closes it.
-    """
-    length = F.length(word)
+    def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (pa.record_batch({"word": split_words(block["text"])[0]}) for block in text_blocks(batches, limit))
+
+    def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (_one_row(**_prepared(batch["word"], vocabulary), word=batch["word"]) for batch in batches)
+
+    words = sample.mapInArrow(list_words, "word binary").where(F.length("word") <= MAX_COMMON_WORD_BYTES)
+    common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_COMMON_WORDS)
+    dealt = common.select("word").repartition(spark.sparkContext.defaultParallelism, "word")
+    rows = dealt.mapInArrow(prepare, f"{_WORDS_SCHEMA}, word array<binary>")
+    lists = rows.select("word", word_tokens.alias("tokens")).toArrow()
+    return pa.table({"word": pc.list_flatten(lists["word"]), "tokens": pc.list_flatten(lists["tokens"]).cast(_TOKENS)})
 
-    def rank(start: Column, end: Column) -> Column:
-        piece = F.substring(word, start + 1, end - start)
-        return ranks[F.crc32(piece).bitwiseAND(_SMALL_MAPS - 1)][piece]
 
-    def part(start: Column, next_end: Column) -> Column:
-        return F.shiftleft(F.coalesce(rank(start, next_end), F.lit(_NO_MERGE)).cast("long"), 32) + start
+def _word_tokens(vocabulary: Vocabulary) -> Column:
+    """For a row of ``_prepared`` words, the token ids of each."""
 
-    def offset(entry: Column) -> Column:
-        return entry.bitwiseAND(_NO_MERGE).cast("int")
+    def with_ranks(ranks: Column) -> Column:
+        return F.zip_with(
+            "merged", "unmerged", lambda done, word: F.coalesce(done, _fold_merges(word, ranks, vocabulary.n_maps))
+        )
+
+    return let(vocabulary.rank_map(), with_ranks)
+
+
+def _fold_merges(word: Column, ranks: Column, n_maps: int) -> Column:
+    """From the ids of a word's bytes, merge the neighbours with the lowest rank, leftmost first, until none has one.
+
+    The least part is the best merge, and a merge changes the rank of two parts only. A null leads the list, so that
+    every part has one before it. It is dropped when nothing is left to merge, which makes the remaining steps cheap.
+    """
+
+    def part(token: Column, following: Column) -> Column:
+        few = ranks[F.shiftleft(token, _SPREAD_BITS).bitwiseXOR(following).bitwiseAND(n_maps - 1)]
+        return F.coalesce(few[token], token.bitwiseOR(_NO_MERGE))
+
+    def token_of(entry: Column) -> Column:
+        return entry.bitwiseAND((1 << _ID_BITS) - 1)
 
     def merge_at(parts: Column, right: Column) -> Column:
-        before = part(offset(parts[right - 2]), offset(parts[right + 1]))
-        merged = part(offset(parts[right - 1]), offset(F.get(parts, right + 2)))
-        return F.concat(F.slice(parts, 1, right - 2), F.array(before, merged), F.slice(parts, right + 2, length))
+        best = parts[right - 1]
+        merged = F.shiftright(best, _ID_BITS)
+        changed = F.array(part(token_of(parts[right - 2]), merged), part(merged, token_of(F.get(parts, right + 1))))
+        pieces = F.array(F.slice(parts, 1, right - 2), changed, F.slice(parts, right + 2, MAX_FOLDED_BYTES))
+        return F.when(best < _NO_MERGE, F.flatten(pieces)).otherwise(F.slice(parts, 2, MAX_FOLDED_BYTES))
 
     def merge_best(parts: Column, _: Column) -> Column:
-        # Positions count from 1, so that of the left part is the index of the right one. It is 0 if none can merge.
-        best = F.least(F.array_min(parts), F.lit((_NO_MERGE << 32) - 1))
-        position = F.array_position(parts, best).cast("int")
-        return let(position, lambda right: F.when(right == 0, parts).otherwise(merge_at(parts, right)))
+        # Positions count from 1, so that of the left part is the index of the right one.
+        merged = let(F.array_position(parts, F.array_min(parts)).cast("int"), lambda right: merge_at(parts, right))
+        return F.when(parts[0].isNull(), merged).otherwise(parts)
 
     def token_ids(parts: Column) -> Column:
-        numbers = F.sequence(F.lit(1), F.size(parts) - 2)
-        return F.transform(numbers, lambda number: rank(offset(parts[number]), offset(parts[number + 1])))
+        return F.transform(parts, lambda entry: token_of(entry).cast("int"))
 
-    single_bytes = F.transform(
-        F.sequence(F.lit(-1), length), lambda at: F.when(at >= 0, part(at, F.when(at + 2 <= length, at + 2)))
-    )
-    whole = rank(F.lit(0), length)
-    folded = F.aggregate(F.array_repeat(F.lit(0), length - 1), single_bytes, merge_best, token_ids)
-    return F.when(length == 0, F.array()).when(whole.isNotNull(), F.array(whole)).otherwise(folded)
+    single_bytes = F.transform(word, lambda token, at: part(token, F.get(word, at + 1)))
+    start = F.flatten(F.array(F.array(F.lit(None).cast("long")), single_bytes))
+    return F.aggregate(word, start, merge_best, token_ids)
 
 
 def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     """The same tokens as ``_fold_merges`` gives, in O(n log n)."""
-    if word in ranks:
-        return [ranks[word]]
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     merges: list[tuple[int, int, int, int]] = []
@@ -187,22 +228,21 @@ def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return [ranks[word[start:end]] for start, end in end_of.items()]
 
 
-def _block_row(block: pa.Table, vocabulary: Vocabulary) -> pa.RecordBatch:
-    """A block's distinct words, the tokens of the overlong ones, and each text as numbers of words."""
-    split = regex.compile(vocabulary.pattern).findall
-    numbers = defaultdict(count().__next__)
-    texts = [
-        np.fromiter(map(numbers.__getitem__, split(text.as_py().decode(errors="replace"))), np.int32)
-        for text in block["text"]
-    ]
-    words = [word.encode() for word in numbers]
-    merged = [_merge_long_word(word, vocabulary.ranks) if len(word) > MAX_FOLDED_BYTES else None for word in words]
-    lists = {
-        "words": pa.array(words, pa.binary()),
-        "merged": pa.array(merged, pa.list_(pa.int32())),
-        "texts": pa.ListArray.from_arrays(offsets_of([len(text) for text in texts]), np.concatenate(texts)),
-        "kept": block["kept"].combine_chunks(),
-    }
+def _prepared(words: pa.Array, vocabulary: Vocabulary, *common: pa.Table) -> dict[str, pa.Array]:
+    """Each word either ``merged``, if it is a token itself, overlong or common, or ``unmerged``, as its bytes' ids."""
+    ranks = vocabulary.ranks
+    overlong = words.filter(byte_lengths(words) > MAX_FOLDED_BYTES)
+    tokens = pa.array([_merge_long_word(word, ranks) for word in overlong.to_pylist()], _TOKENS)
+    known = pa.concat_tables([vocabulary.whole_words, pa.table({"word": overlong, "tokens": tokens}), *common])
+    known = known.filter(pc.is_in(known["word"], value_set=words))
+    merged = known["tokens"].take(pc.index_in(words, value_set=known["word"].combine_chunks())).combine_chunks()
+
+    others = flat_bytes(pc.if_else(merged.is_null(), words, b""))
+    byte_ids = np.array([ranks[bytes([value])] for value in range(256)])
+    return {"unmerged": pa.ListArray.from_arrays(others.offsets, byte_ids[others.values]), "merged": merged}
+
+
+def _one_row(**lists: pa.Array) -> pa.RecordBatch:
     return pa.record_batch({name: pa.ListArray.from_arrays([0, len(items)], items) for name, items in lists.items()})
 
 

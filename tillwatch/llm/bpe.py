@@ -34,7 +34,7 @@ MAX_FOLDED_BYTES = 256
 
 # Common words are looked for in a sample of about so much text. At most so many, of this length, are broadcast.
 COMMON_SAMPLE_BYTES = 128 << 20
-MAX_COMMON_WORDS = 1_000_000
+MAX_COMMON_WORDS = 500_000
 MAX_COMMON_WORD_BYTES = 24
 
 # A part of a word is one integer: its token id in the low half, and above that the rank of merging it with the next.
@@ -112,6 +112,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
         vocabulary, common = shared.value
         for block in text_blocks(batches, limit):
             words, numbers = split_words(block["text"])
+            # The fold fills the executor's heap, so the worker beside it must not hoard freed memory.
+            pa.default_memory_pool().release_unused()
             yield _one_row(**_prepared(words, vocabulary, common), texts=numbers, kept=block["kept"].combine_chunks())
 
     block_schema = T.StructType.fromDDL(f"{_WORDS_SCHEMA}, texts array<array<int>>")

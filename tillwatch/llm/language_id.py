@@ -15,6 +15,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.json_fields import evaluated_once
 from tillwatch.llm.frames import attach, let, store
 from tillwatch.llm.language_model import UNDETERMINED, TextModel
 from tillwatch.llm.markup import declared_language, domain_of, host_of, suffix_of, visible_text
@@ -87,7 +88,7 @@ def identify_languages(
     def verdict(found: Column) -> Column:
         prior = F.zip_with(found["weights"], _posterior(evidence), lambda weight, own: F.log(_less(weight, own)))
         markup = F.coalesce(F.get(declared_given_language, declaration), F.array_repeat(F.lit(0.0), n))
-        return let(_posterior(_plus(_plus(evidence, prior), markup)), decide)
+        return evaluated_once(let(_posterior(_plus(_plus(evidence, prior), markup)), decide))
 
     def decide(posterior: Column) -> Column:
         confidence = F.coalesce(F.array_max(posterior), F.lit(0.0))

@@ -7,7 +7,7 @@ import time
 import pytest
 
 from tests import by_hand
-from tests.builders import as_messages, frame, stored, traffic
+from tests.builders import as_messages, frame, history, stored, traffic, triggers_after
 from tests.compare import assert_rows, records, tuples
 from tillwatch import cli
 from tillwatch.jobs.event_path import alert_on_transactions, replay_closed_loop
@@ -15,7 +15,7 @@ from tillwatch.operators.charts import duration_quantiles
 from tillwatch.operators.enrichment import as_published, enrich
 from tillwatch.operators.online import Scorer
 from tillwatch.plans import named_queries
-from tillwatch.schemas import EVENT_ORDER, RAW_MESSAGES, RAW_TRANSACTIONS, RETRAINING_TRIGGERS
+from tillwatch.schemas import EVENT_ORDER, INPUT_TABLES, RAW_MESSAGES, RAW_TRANSACTIONS, RETRAINING_TRIGGERS
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import alerts_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
@@ -89,11 +89,34 @@ def test_the_named_replay_uses_each_promotion_within_500_events(spark, data_dir)
     rows = by_hand.in_order(records(named_queries()["closed_loop_replay"](spark, data_dir)))
     promotions = [(row["ts"], row["active_version"]) for row in rows if row["retraining_status"] == "promoted"]
     for start in range(0, len(rows), 500):
-        due = max((version for time, version in promotions if time < rows[start]["ts"]), default=rows[0]["model_version"])
+        due = max([rows[0]["model_version"], *(version for when, version in promotions if when < rows[start]["ts"])])
         assert {row["model_version"] for row in rows[start : start + 500]} == {due}
     assert len({row["model_version"] for row in rows}) > len(rows) / 1_000
 
 
+def test_the_named_backlog_is_drained_in_order_in_full_batches(spark, tmp_path):
+    rows = as_messages(by_hand.in_order(traffic(250), "arrived_at"))
+    stored(tmp_path, RAW_MESSAGES, rows, "raw_messages")
+    expected = [(*row.values(), place // 100 + 1) for place, row in enumerate(rows)]
+    assert_rows(named_queries()["drain_backlog_stream"](spark, str(tmp_path)), expected)
+
+
+def test_the_named_timings_count_each_message_event_and_training_once(spark, tmp_path):
+    rows, past = traffic(60), history(600)
+    tables = {
+        "raw_messages": as_messages(rows),
+        "enriched_features": rows,
+        "scored_events": past,
+        "retraining_triggers": triggers_after(past, [499, 500, 600]),
+        "saved_models": [],
+    }
+    for name, content in tables.items():
+        stored(tmp_path, INPUT_TABLES[name], content, name)
+    totals = named_queries()["service_timings_stream"](spark, str(tmp_path)).where("le = '+Inf' AND sum_s > 0")
+    expected = {"enrich": len(by_hand.decodable(rows)), "infer": len(rows), "retrain": 2}
+    assert_rows(totals.select("stage", "n_cumulative", "n_observed"), [(stage, n, n) for stage, n in expected.items()])
+
+
 def test_all_services_run_live_and_then_drain_after_a_stop(spark, tmp_path, at):
     rows = by_hand.in_order(traffic(1_500), "arrived_at")
     source = Topic(spark, str(tmp_path / "raw"), RAW_MESSAGES, PARQUET)

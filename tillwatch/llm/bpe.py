@@ -84,9 +84,9 @@ class Vocabulary:
             for cut in range(1, len(piece)):
                 left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
                 if left is not None and right is not None:
-                    maps[(left << _SPREAD_BITS ^ right) % len(maps)].append({"k": left, "v": rank << _ID_BITS | left})
-        entries = _literal(maps, "array<array<struct<k: long, v: long>>>")
-        return F.transform(entries, lambda few: F.map_from_entries(few))
+                    maps[(left << _SPREAD_BITS ^ right) % len(maps)].append(rank << _ID_BITS | left)
+        parts = _literal(maps, "array<array<long>>")
+        return F.transform(parts, lambda few: F.map_from_arrays(F.transform(few, _token_of), few))
 
     def pieces(self) -> Column:
         """The bytes of each token id, as a literal array."""
@@ -172,6 +172,10 @@ def _word_tokens(vocabulary: Vocabulary) -> Column:
     return let(vocabulary.rank_map(), with_ranks)
 
 
+def _token_of(part: Column) -> Column:
+    return part.bitwiseAND((1 << _ID_BITS) - 1)
+
+
 def _fold_merges(word: Column, ranks: Column, n_maps: int) -> Column:
     """From the ids of a word's bytes, merge the neighbours with the lowest rank, leftmost first, until none has one.
 
@@ -183,13 +187,10 @@ def _fold_merges(word: Column, ranks: Column, n_maps: int) -> Column:
         few = ranks[F.shiftleft(token, _SPREAD_BITS).bitwiseXOR(following).bitwiseAND(n_maps - 1)]
         return F.coalesce(few[token], token.bitwiseOR(_NO_MERGE))
 
-    def token_of(entry: Column) -> Column:
-        return entry.bitwiseAND((1 << _ID_BITS) - 1)
-
     def merge_at(parts: Column, right: Column) -> Column:
         best = parts[right - 1]
         merged = F.shiftright(best, _ID_BITS)
-        changed = F.array(part(token_of(parts[right - 2]), merged), part(merged, token_of(F.get(parts, right + 1))))
+        changed = F.array(part(_token_of(parts[right - 2]), merged), part(merged, _token_of(F.get(parts, right + 1))))
         pieces = F.array(F.slice(parts, 1, right - 2), changed, F.slice(parts, right + 2, MAX_FOLDED_BYTES))
         return F.when(best < _NO_MERGE, F.flatten(pieces)).otherwise(F.slice(parts, 2, MAX_FOLDED_BYTES))
 
@@ -199,7 +200,7 @@ def _fold_merges(word: Column, ranks: Column, n_maps: int) -> Column:
         return F.when(parts[0].isNull(), merged).otherwise(parts)
 
     def token_ids(parts: Column) -> Column:
-        return F.transform(parts, lambda entry: token_of(entry).cast("int"))
+        return F.transform(parts, lambda entry: _token_of(entry).cast("int"))
 
     single_bytes = F.transform(word, lambda token, at: part(token, F.get(word, at + 1)))
     start = F.flatten(F.array(F.array(F.lit(None).cast("long")), single_bytes))

@@ -85,7 +85,7 @@ def kth_largest(keys: DataFrame, k: int) -> float:
     """The exact k-th largest ``key``: infinity for k = 0, and minus infinity if there are fewer.
 
     Each pass counts the keys between approximate quantiles and goes on in the one range that holds the k-th. Only
-    those counts reach the driver, however large k is.
+    those counts are collected, however large k is.
     """
     if k <= 0:
         return np.inf

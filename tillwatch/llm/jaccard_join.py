@@ -16,11 +16,11 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.components import connected_components, join_roots
-from tillwatch.llm.frames import attach, store, with_group_values
+from tillwatch.llm.frames import attach, growing, store, with_group_values
 from tillwatch.llm.shingles import sets_with_prefixes
 from tillwatch.llm.signature_tree import similar_sets
 
@@ -43,7 +43,7 @@ class JaccardJoin:
 
     threshold: Fraction
     tile_shingles: int
-    sizes: DataFrame
+    rows: DataFrame
     membership: DataFrame
     sets: DataFrame
 
@@ -58,20 +58,17 @@ class JaccardJoin:
         if shingle_words < 1 or not 0 < threshold <= 1:
             raise ValueError("Shingles need at least one word, and the threshold must lie in (0, 1].")
         exact = Fraction(threshold).limit_denominator(10_000)
-        described = sets_with_prefixes(docs, shingle_words, exact)
-        linkable = described.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
-        membership = with_group_values(linkable.select("doc_id", "digest"), "digest", representative=F.min("doc_id"))
-
-        alike = ("n_shingles", "family", "n_unique", "prefix", "shingles")
-        sets = linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in alike))
-        loads = linkable.select("digest", "family", "n_shingles").distinct().groupBy("family")
-        tiles = loads.agg(F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / tile_shingles).alias("n"))
-
-        def tile(family: Column) -> Column:
-            return F.struct(F.xxhash64("family", F.pmod(F.xxhash64("digest"), family["n"])).alias("tile"))
-
-        sets = store(attach(sets, tiles, {"family": F.col("family")}, tile), "distinct-sets")
-        return cls(exact, tile_shingles, described.select("doc_id", "n_shingles"), membership.drop("digest"), sets)
+        rows = sets_with_prefixes(docs, shingle_words, exact)
+        linkable = rows.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
+        least = F.min(F.struct("doc_id", "set_id", "n_shingles", "family", "n_unique", "prefix")).alias("least")
+        sets = store(linkable.groupBy("digest").agg(least).select("digest", "least.*"), "distinct-sets")
+        representatives = sets.select("digest", F.col("doc_id").alias("representative"))
+        membership = linkable.select("doc_id", "digest").join(representatives, "digest")
+
+        n_tiles = F.ceil(F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))) / tile_shingles)
+        tile = F.xxhash64("family", F.pmod(F.xxhash64("digest"), "n_tiles"))
+        sets = with_group_values(sets, "family", n_tiles=n_tiles).withColumn("tile", tile)
+        return cls(exact, tile_shingles, rows, store(membership.drop("digest"), "membership"), store(sets, "tiles"))
 
     def links(self) -> DataFrame:
         """Every link ``(a, b)`` between representatives, with ``a < b``. Near copies have quadratically many."""
@@ -89,12 +86,12 @@ class JaccardJoin:
         Of two linked sets that are still apart, one is apart from the hub, so no component stays split.
         """
         postings = self._postings()
-        earliest = F.min(F.struct("position", "doc_id", "tile", "n_shingles", "reach")).alias("hub")
+        earliest = F.min(F.struct("position", "doc_id", "set_id", "tile", "n_shingles", "reach")).alias("hub")
         shingles = postings.groupBy("shingle").agg(earliest, (F.min("tile") < F.max("tile")).alias("spread"))
         hubs = store(shingles.where("spread").select("shingle", "hub.*"), "hubs")
         postings = store(postings.join(hubs, "shingle", "left_semi"), "shared-prefixes")
 
-        sets = self.sets.withColumn("node", F.col("doc_id"))
+        sets = self.sets.select("set_id", "doc_id", "tile", F.col("doc_id").alias("node"))
         found = self._traverse(sets, self._visits(hubs, postings), True, _spanning_links)
         labels = connected_components(found.union(self.membership))
 
@@ -104,7 +101,7 @@ class JaccardJoin:
         found = store(found, "links-between-components")
         if not found.isEmpty():
             labels = connected_components(found.union(labels))
-        return _labelled(self.sizes, labels).withColumnRenamed("node", "component_id")
+        return _labelled(self.rows.select("doc_id", "n_shingles"), labels).withColumnRenamed("node", "component_id")
 
     def _postings(self) -> DataFrame:
         """Each set's prefix shingles. ``reach`` is the largest partner with which this can be the first in common."""
@@ -112,7 +109,8 @@ class JaccardJoin:
         position, size = F.col("n_unique") + F.col("at"), F.col("n_shingles")
         above, below = self.threshold.as_integer_ratio()
         reach = F.floor((size - position) * (above + below) / above) - size
-        return rows.select("shingle", "doc_id", "tile", "n_shingles", position.alias("position"), reach.alias("reach"))
+        owner = "set_id", "doc_id", "tile", "n_shingles"
+        return rows.select("shingle", *owner, position.alias("position"), reach.alias("reach"))
 
     @staticmethod
     def _visits(guests: DataFrame, postings: DataFrame) -> DataFrame:
@@ -122,7 +120,7 @@ class JaccardJoin:
         )
         meetings = guests.withColumnRenamed("tile", "home").join(hosts, "shingle")
         fitting = meetings.where("home != tile AND smallest <= reach AND n_shingles <= widest")
-        return fitting.select("doc_id", "home", "tile").distinct()
+        return fitting.select("set_id", "home", "tile").distinct()
 
     def _traverse(
         self, sets: DataFrame, visits: DataFrame, within_tiles: bool, condense: Callable[..., _Links]
@@ -131,10 +129,12 @@ class JaccardJoin:
         threshold, capacity = self.threshold, self.tile_shingles
         visits = store(visits, "visits")
         hosts = sets if within_tiles else sets.join(visits, "tile", "left_semi")
-        guests = sets.withColumnRenamed("tile", "home").join(visits, ["doc_id", "home"])
-        rows = hosts.select("tile", F.lit(False).alias("guest"), "node", "shingles").union(
-            guests.select("tile", F.lit(True), "node", "shingles")
+        guests = sets.drop("tile").join(visits, "set_id")
+        seats = hosts.select("set_id", "tile", F.lit(False).alias("guest"), "node").union(
+            guests.select("set_id", "tile", F.lit(True), "node")
         )
+        # The shingles are by far the widest column, so they are fetched last.
+        rows = growing(seats).join(self.rows.select("set_id", "shingles").dropna(), "set_id").drop("set_id")
 
         def search(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for links in _tile_links(batches, threshold, capacity, within_tiles):
@@ -152,7 +152,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: flo
     components = JaccardJoin.of(docs, shingle_words, threshold).components()
     per_id = components.groupBy("doc_id", "component_id").count().where(F.col("doc_id").isNotNull())
     exceptions = store(per_id.where("doc_id != component_id OR count > 1"), "near-duplicates")
-    single = docs.join(exceptions, "doc_id", "left_anti").select(docs.columns)
+    single = docs.join(growing(exceptions), "doc_id", "left_anti").select(docs.columns)
     repeated = exceptions.where("doc_id = component_id")
     if repeated.isEmpty():
         return single

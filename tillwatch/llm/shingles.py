@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm.arrays import changes, expand, gram_hashes, groups, look_up, mix, offsets_of, range_sums
 from tillwatch.llm.frames import bucket_bytes, bucket_count, store
-from tillwatch.llm.parcels import PARCEL_SCHEMA, pack, unpack
+from tillwatch.llm.parcels import PARCEL_SCHEMA, deliver, pack, unpack
 from tillwatch.llm.texts import Ragged, flat_bytes, text_blocks, text_slices, utf8, words
 from tillwatch.session import freeze, ship_package
 
@@ -60,7 +60,7 @@ def shingle_sets(texts: pa.Array | pa.ChunkedArray, width: int) -> Ragged:
 
 
 def sets_with_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> DataFrame:
-    """A stored table with a row per input row: ``doc_id``, ``n_shingles`` and, if the set could have a partner:
+    """A stored row per input row: a unique ``set_id``, ``doc_id``, ``n_shingles`` and, if it could have a partner:
 
     ``shingles`` (its hashes as bytes), their ``digest``, ``n_unique`` (how many no other row has), ``prefix`` (the
     rest of its prefix, in order) and ``family`` (its least shared hash, which near copies mostly agree on).
@@ -80,10 +80,10 @@ def sets_with_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Data
     census = _Census(width, threshold, bucket_count(spark, n_bytes), min(64, n_bytes.bit_length() + 4))
 
     counts = blocks.mapInArrow(census.count_blocks, PARCEL_SCHEMA)
-    totals = counts.repartitionById(census.buckets, F.col("bucket").cast("int")).mapInArrow(_add_up, PARCEL_SCHEMA)
+    totals = deliver(counts, census.buckets, _add_up, PARCEL_SCHEMA)
     answered = blocks.groupBy("bucket").cogroup(totals.groupBy("bucket"))
     sets = answered.applyInArrow(lambda block, answers: census.describe_block(block, answers), from_arrow_schema(_SET))
-    return store(sets, "shingle-sets")
+    return store(sets.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
 
 
 @dataclass(frozen=True)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import attach, let, store
+from tillwatch.llm.frames import attach, growing, let, store
 from tillwatch.llm.spans import covered, elements_outside, merge_spans, or_no_spans
 from tillwatch.llm.texts import utf8
 
@@ -33,9 +33,9 @@ def remove_repeated_lines(docs: DataFrame, window: int = 3) -> DataFrame:
     place = F.struct("doc_id", "variant", "start")
     extremes = windows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
     repeated = store(extremes.where(F.col("first") < F.col("last")).drop("last"), "repeated-line-windows")
-    later = windows.join(repeated, "digest").where(place > F.col("first"))
+    later = windows.join(growing(repeated), "digest").where(place > F.col("first"))
     spans = store(merge_spans(later.select(*keys, "start", "end").distinct(), *keys), "repeated-lines")
-    return attach(docs, spans, keys, lambda found: _cut_lines(or_no_spans(found["spans"])))
+    return attach(docs, growing(spans), keys, lambda found: _cut_lines(or_no_spans(found["spans"])))
 
 
 def _lines() -> Column:

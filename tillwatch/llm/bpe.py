@@ -14,6 +14,7 @@ import json
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -73,18 +74,33 @@ class Vocabulary:
         tokens = pa.array([[rank] for rank in self.ranks.values()], _TOKENS)
         return pa.table({"word": pa.array(list(self.ranks), pa.binary()), "tokens": tokens})
 
+    @cached_property
+    def merges(self) -> np.ndarray:
+        """For each token that merging can reach, the two that it is made from and its rank.
+
+        Bytes that end up as one token merge as they would on their own, so no other pair ever makes it up.
+        """
+        made_from = ((*_merge_by_heap(piece, self.ranks, fewest=2), rank) for piece, rank in self.ranks.items())
+        return np.array([merge for merge in made_from if len(merge) == 3], np.int64)
+
+    def never_joined(self) -> np.ndarray | None:
+        """Marks the pairs of bytes that no token holds. Cutting words there leaves far fewer distinct ones to merge.
+
+        None if merging cannot reach some token, since a piece of a word could then be taken for that whole word.
+        """
+        apart = np.ones(1 << 16, bool)
+        apart[[first | second << 8 for piece in self.ranks for first, second in pairwise(piece)]] = False
+        return apart if len(self.merges) + 256 == len(self.ranks) else None
+
     def rank_map(self) -> Column:
-        """For any two tokens that make up a third, the left one as a part with that rank, as a literal.
+        """For each merge, its left token as a part with its rank, as a literal.
 
         Spark searches a map from end to end, so this is an array of tiny maps. Both ids choose the map, in such a
         way that the left id is enough as the key.
         """
         maps = [[] for _ in range(self.n_maps)]
-        for piece, rank in self.ranks.items():
-            for cut in range(1, len(piece)):
-                left, right = self.ranks.get(piece[:cut]), self.ranks.get(piece[cut:])
-                if left is not None and right is not None:
-                    maps[(left << _SPREAD_BITS ^ right) % len(maps)].append(rank << _ID_BITS | left)
+        for left, right, rank in self.merges.tolist():
+            maps[(left << _SPREAD_BITS ^ right) % len(maps)].append(rank << _ID_BITS | left)
         parts = _literal(maps, "array<array<long>>")
         return F.transform(parts, lambda few: F.map_from_arrays(F.transform(few, _token_of), few))
 
@@ -105,13 +121,14 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     spark = docs.sparkSession
     ship_package(spark)
     texts, limit = docs.select(F.struct(*keep).alias("kept"), utf8().alias("text")), bucket_bytes(spark)
-    word_tokens = _word_tokens(vocabulary)
+    word_tokens, apart = _word_tokens(vocabulary), vocabulary.never_joined()
     shared = spark.sparkContext.broadcast((vocabulary, _common_words(texts.select("text"), vocabulary, word_tokens)))
+    pa.default_memory_pool().release_unused()
 
     def index_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, common = shared.value
         for block in text_blocks(batches, limit):
-            words, numbers = split_words(block["text"])
+            words, numbers = split_words(block["text"], apart)
             # The fold fills the executor's heap, so the worker beside it must not hoard freed memory.
             pa.default_memory_pool().release_unused()
             yield _one_row(**_prepared(words, vocabulary, common), texts=numbers, kept=block["kept"].combine_chunks())
@@ -143,12 +160,13 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
 
 def _common_words(texts: DataFrame, vocabulary: Vocabulary, word_tokens: Column) -> pa.Table:
     """The words that most blocks of a sample have, with their tokens."""
-    spark = texts.sparkSession
+    spark, apart = texts.sparkSession, vocabulary.never_joined()
     limit, n_bytes = bucket_bytes(spark), texts.agg(F.sum(F.length("text"))).first()[0] or 1
     sample = texts.sample(min(1.0, COMMON_SAMPLE_BYTES / n_bytes), seed=0)
 
     def list_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (pa.record_batch({"word": split_words(block["text"])[0]}) for block in text_blocks(batches, limit))
+        for block in text_blocks(batches, limit):
+            yield pa.record_batch({"word": split_words(block["text"], apart)[0]})
 
     def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_one_row(**_prepared(batch["word"], vocabulary), word=batch["word"]) for batch in batches)
@@ -207,8 +225,8 @@ def _fold_merges(word: Column, ranks: Column, n_maps: int) -> Column:
     return F.aggregate(word, start, merge_best, token_ids)
 
 
-def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
-    """The same tokens as ``_fold_merges`` gives, in O(n log n)."""
+def _merge_by_heap(word: bytes, ranks: dict[bytes, int], fewest: int = 1) -> list[int]:
+    """The merges of ``_fold_merges`` in O(n log n), down to ``fewest`` tokens at most."""
     end_of = {start: start + 1 for start in range(len(word))}
     start_of = {end: start for start, end in end_of.items()}
     merges: list[tuple[int, int, int, int]] = []
@@ -221,7 +239,7 @@ def _merge_long_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
 
     for border in range(1, len(word)):
         offer(border)
-    while merges:
+    while merges and len(end_of) > fewest:
         _, start, border, end = heapq.heappop(merges)
         if start_of.get(border) == start and end_of.get(border) == end:
             del start_of[border], end_of[border]
@@ -235,7 +253,7 @@ def _prepared(words: pa.Array, vocabulary: Vocabulary, *common: pa.Table) -> dic
     """Each word either ``merged``, if it is a token itself, overlong or common, or ``unmerged``, as its bytes' ids."""
     ranks = vocabulary.ranks
     overlong = words.filter(byte_lengths(words) > MAX_FOLDED_BYTES)
-    tokens = pa.array([_merge_long_word(word, ranks) for word in overlong.to_pylist()], _TOKENS)
+    tokens = pa.array([_merge_by_heap(word, ranks) for word in overlong.to_pylist()], _TOKENS)
     known = pa.concat_tables([vocabulary.whole_words, pa.table({"word": overlong, "tokens": tokens}), *common])
     known = known.filter(pc.is_in(known["word"], value_set=words))
     merged = known["tokens"].take(pc.index_in(words, value_set=known["word"].combine_chunks())).combine_chunks()

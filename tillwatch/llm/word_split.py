@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from tillwatch.llm.arrays import changes, groups, offsets_of
+from tillwatch.llm.arrays import changes, groups, offsets_of, overlapping
 from tillwatch.llm.texts import SPACE, arrow_texts, text_slices
 
 # How the public 50k byte-level vocabularies split a text, and the endings that this sets apart after an apostrophe.
@@ -19,12 +19,13 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 _OTHER, _LETTER, _NUMBER, _BLANK = range(4)
 
 
-def split_words(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, pa.Array]:
+def split_words(texts: pa.Array | pa.ChunkedArray, apart: np.ndarray | None = None) -> tuple[pa.Array, pa.Array]:
     """The distinct matches of ``SPLIT_PATTERN`` in some texts, and each text as the numbers of its matches.
 
     Whether a match starts at a character depends only on its neighbours, so this needs no Python step per word.
+    Matches are cut further between any two bytes that are marked in ``apart``, as a 16-bit little-endian number.
     """
-    words, counts = zip(*(_split_slice(texts[part]) for part in text_slices(texts)))
+    words, counts = zip(*(_split_slice(texts[part], apart) for part in text_slices(texts)))
     numbered = pa.concat_arrays(words).dictionary_encode()
     per_text = pa.ListArray.from_arrays(offsets_of(np.concatenate(counts)), numbered.indices)
     return numbered.dictionary.cast(pa.binary()), per_text
@@ -40,16 +41,20 @@ def _character_kinds() -> np.ndarray:
     return kinds
 
 
-def _split_slice(texts: pa.Array | pa.ChunkedArray) -> tuple[pa.Array, np.ndarray]:
+def _split_slice(texts: pa.Array | pa.ChunkedArray, apart: np.ndarray | None) -> tuple[pa.Array, np.ndarray]:
     strings = [text.decode(errors="replace") for text in texts.to_pylist()]
     joined, offsets = "".join(strings), offsets_of(list(map(len, strings)))
     characters = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     starts = _word_starts(characters, offsets)
 
     data = np.frombuffer(joined.encode(), np.uint8)
-    first_bytes = data & 0xC0 != 0x80
-    first_bytes[first_bytes.copy()] = starts
-    return arrow_texts(data, groups(first_bytes)[1]), np.diff(np.searchsorted(np.flatnonzero(starts), offsets))
+    marks = data & 0xC0 != 0x80
+    marks[marks.copy()] = starts
+    if apart is not None:
+        marks[1:] |= apart[overlapping(data, "<u2")]
+    first_bytes, lengths = groups(marks)
+    text_starts = offsets_of([len(string.encode()) for string in strings])
+    return arrow_texts(data, lengths), np.diff(np.searchsorted(first_bytes, text_starts))
 
 
 def _word_starts(characters: np.ndarray, offsets: np.ndarray) -> np.ndarray:

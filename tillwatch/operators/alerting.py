@@ -9,6 +9,7 @@ from tillwatch.functions.clock import DAY, HOUR, MICROS, period_start
 from tillwatch.functions.numbers import finite, finite_sql
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM, is_at_least, notification_text, quiet_seconds, severity
 from tillwatch.operators.enrichment import of_known_users
+from tillwatch.ordering.newest import newest_rows
 from tillwatch.ordering.periods import with_periods
 from tillwatch.ordering.summaries import Max, Sum
 from tillwatch.ordering.trailing import trailing
@@ -112,7 +113,7 @@ def missing_alerts(scores: DataFrame, stored: DataFrame) -> DataFrame:
 def newest_alerts(alerts: DataFrame, limit: int = RECENT_ALERTS) -> DataFrame:
     """The latest alerts, numbered by ``recency`` from 1."""
     shown = ["ts", "user_id", "severity", "amount", "anomaly_score"]
-    newest = alerts.select(*shown).orderBy(*map(F.desc, shown)).limit(limit)
+    newest = newest_rows(alerts.select(*shown), shown, limit)
     listed = newest.agg(F.sort_array(F.collect_list(F.struct(*shown)), asc=False).alias("alerts"))
     return listed.selectExpr("posexplode(alerts)").selectExpr("pos + 1 AS recency", "col.*")
 

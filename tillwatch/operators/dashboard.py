@@ -15,6 +15,7 @@ from tillwatch.functions.phases import PHASES, phase_code
 from tillwatch.functions.severity import SEVERITY_NAMES
 from tillwatch.models.controller import RATE_WINDOW
 from tillwatch.operators.drift import MONITORED_FEATURES
+from tillwatch.ordering.newest import newest_rows
 from tillwatch.schemas import EVENT_ORDER
 
 _DRIFT_LABELS = (*(("data", feature) for feature in MONITORED_FEATURES), ("concept", "error_rate"))
@@ -53,7 +54,7 @@ def _last(value: Column) -> Column:
 
 def headline_figures(scores: DataFrame, reports: DataFrame) -> DataFrame:
     """A row for each panel, with its reading, colour and caption."""
-    newest = scores.select(*EVENT_ORDER, "is_anomaly").orderBy(*map(F.desc, EVENT_ORDER)).limit(RATE_WINDOW)
+    newest = newest_rows(scores.select(*EVENT_ORDER, "is_anomaly"), EVENT_ORDER, RATE_WINDOW)
     figures = scores.agg(
         F.count("*").alias("n_events"),
         F.count_if("is_anomaly").alias("n_anomalies"),

@@ -1,8 +1,8 @@
-"""The newest rows of a history as it stood at each of many moments."""
+"""The newest rows of a history, now or as it stood at each of many moments."""
 
 from __future__ import annotations
 
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Callable, Sequence
 from itertools import accumulate
 
@@ -17,6 +17,30 @@ from tillwatch.session import freeze
 _RANKS_PER_SHELF = 250
 _BLOCK_ROWS = 5_000
 
+# So many rows may compete in one task. Their earliest time is sought in ever finer steps, given in microseconds.
+_MAX_CONTENDERS = 100_000
+_STEPS = (60_000_000, 10_000, 1)
+
+
+def newest_rows(rows: DataFrame, order: Sequence[str], limit: int, max_contenders: int = _MAX_CONTENDERS) -> DataFrame:
+    """The last ``limit`` rows by ``order``, which starts with a time. Rows without one count as the oldest.
+
+    A plain ``ORDER BY ... LIMIT`` sends that many rows of every file to one task. Counts per stretch of time first
+    give a lower bound, which reaches the scan, so that older files send nothing.
+    """
+    time = order[0]
+    for step in _STEPS:
+        start = F.expr(f"unix_micros({time}) - pmod(unix_micros({time}), {step}) AS start")
+        latest = rows.where(F.col(time).isNotNull()).groupBy(start).count().orderBy(F.desc("start")).head(limit)
+        totals = list(accumulate(stretch["count"] for stretch in latest))
+        enough = bisect_left(totals, limit)
+        if enough == len(totals):
+            break
+        rows = rows.where(F.col(time) >= instant(latest[enough]["start"]))
+        if totals[enough] <= max_contenders:
+            break
+    return rows.orderBy(*map(F.desc, order)).limit(limit)
+
 
 class RecentRows:
     """Up to ``depth`` newest rows for each request, among those with a time at or before its ``as_of``.

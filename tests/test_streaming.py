@@ -380,3 +380,19 @@ def test_an_older_reading_never_replaces_a_newer_gauge(spark, feed, play, tmp_pa
         spark.read.parquet(table).select("metric", "reading", "read_at", "is_stale"),
         [("a", 1.0, at_second(5), False), ("b", 2.0, at_second(5), True), ("c", None, None, True)],
     )
+
+
+def test_a_batch_of_gauges_leaves_the_files_of_silent_instances_alone(spark, feed, tmp_path):
+    topic, table = Topic(spark, feed.source, schemas.METRIC_SAMPLES, PARQUET), tmp_path / "gauges"
+
+    def files_after(batch, instances):
+        samples = ({"instance_name": f"scorer-{each}", "metric": metric} for each in instances for metric in "abcdef")
+        rows = events(*(sample | {"t": batch, "reading": float(batch)} for sample in samples), label_set="")
+        topic.publish(frame(spark, schemas.METRIC_SAMPLES, rows), batch)
+        charts.start_gauges(spark, feed, str(table)).awaitTermination()
+        return set(map(str, table.glob("bucket=*/*.parquet")))
+
+    earlier = files_after(0, range(10))
+    rewritten = spark.read.parquet(*files_after(1, [3]) - earlier)
+    assert tuples(rewritten, "instance_name", "reading") == [("scorer-3", 1.0)] * 6
+    assert spark.read.parquet(str(table)).count() == 60

@@ -39,7 +39,7 @@ THROUGHPUT: Schema = {
 }
 GAUGES = dict.fromkeys(SERIES, "string") | {"reading": "double", "read_at": "timestamp", "is_stale": "boolean"}
 
-_GAUGE_BUCKETS = 4
+_GAUGE_BUCKETS = 256
 
 
 def start_anomaly_rates(
@@ -165,7 +165,11 @@ def start_drift_increase(spark: SparkSession, feed: Feed, table: str) -> Streami
 
 
 def start_gauges(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep a row per gauge and instance with its latest reading, in whatever order the readings come."""
-    bucket = F.pmod(F.hash(*SERIES), F.lit(_GAUGE_BUCKETS))
+    """Keep a row per gauge and instance with its latest reading, in whatever order the readings come.
+
+    An instance's gauges are read together and fall silent together, so the table is bucketed by instance. A batch
+    rewrites only the buckets of the instances that it heard from.
+    """
+    bucket = F.pmod(F.hash("instance_name"), F.lit(_GAUGE_BUCKETS))
     gauges = latest_gauges(feed.stream(spark, METRIC_SAMPLES)).withColumn("bucket", bucket)
     return _keep_current(feed, gauges, Table(spark, table, GAUGES | {"bucket": "int"}, partition="bucket"), SERIES)

@@ -13,7 +13,7 @@ from tillwatch.jobs.history import rescore_history, store_history_days
 from tillwatch.jobs.retrain import retrain_once
 from tillwatch.operators import contests
 from tillwatch.operators.fitting import fit_models
-from tillwatch.operators.scoring import score_with_each
+from tillwatch.operators.scoring import score_with_assigned, score_with_each
 from tillwatch.operators.training import retrain
 from tillwatch.plans import named_queries
 from tillwatch.schemas import ENRICHED_FEATURES, RETRAINING_TRIGGERS, SAVED_MODELS, SCORED_EVENTS
@@ -94,6 +94,14 @@ def test_models_that_do_not_fit_one_broadcast_are_used_in_turn(spark, models):
     apart = list(model_groups(table, max_nodes=10))
     assert [list(group) for group in apart] == [[1], [2], [3]]
     assert_rows(score_with_each(rows, apart), score_with_each(rows, model_groups(table)))
+    assigned = rows.selectExpr("*", "msg_id % 4 AS model_version")
+    assert_rows(score_with_assigned(assigned, table, max_nodes=10), score_with_assigned(assigned, table))
+
+
+def test_only_the_last_group_of_models_stays_in_the_plan(spark, models, capsys):
+    table, rows = frame(spark, SAVED_MODELS, models), frame(spark, ENRICHED_FEATURES, traffic(50))
+    score_with_each(rows, model_groups(table, max_nodes=10)).explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
 
 
 def test_rescoring_touches_only_older_versions_and_only_once(spark, tmp_path, at, models):

@@ -39,9 +39,9 @@ def quality_of_flags(scores: DataFrame) -> DataFrame:
 
 def backtest(events: DataFrame, models: DataFrame) -> DataFrame:
     """Every model's flags on all events against the labels, per phase."""
-    return (
-        score_with_each(events, model_groups(models))
-        .groupBy(F.col("model_version").alias("version"), phase_or_unknown())
-        .agg(*confusion_counts(is_flagged(), is_fraud()))
-        .selectExpr("*", ACCURACY)
-    )
+
+    def counted(scored: DataFrame) -> DataFrame:
+        groups = scored.groupBy(F.col("model_version").alias("version"), phase_or_unknown())
+        return groups.agg(*confusion_counts(is_flagged(), is_fraud()))
+
+    return score_with_each(events, model_groups(models), counted).selectExpr("*", ACCURACY)

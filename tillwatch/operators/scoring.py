@@ -2,26 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.features import feature_vector, with_stored_features
 from tillwatch.models.ensemble import FIRST_VERSION, FIXED_THRESHOLD, Model, anomaly_score
 from tillwatch.models.forest import as_matrix
 from tillwatch.ordering.asof import greatest_so_far
-from tillwatch.session import ship_package
-from tillwatch.sources.model_store import model_groups
+from tillwatch.session import freeze, ship_package
+from tillwatch.sources.model_store import MAX_LOADED_NODES, model_groups
 
 
-def _with_scores(rows: DataFrame, models: dict[int, Model]) -> DataFrame:
-    """Score each row's ``features`` with the model of its ``model_version``; 0 if there is none."""
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(models)
+def _share(spark: SparkSession, models: dict[int, Model]) -> Broadcast:
+    ship_package(spark)
+    return spark.sparkContext.broadcast(models)
+
+
+def _with_scores(rows: DataFrame, shared: Broadcast) -> DataFrame:
+    """Score each row's ``features`` with the shared model of its ``model_version``; 0 if there is none."""
 
     @F.arrow_udf("struct<tree double, deviation double>")
     def score(versions: pa.Array, vectors: pa.Array) -> pa.Array:
@@ -41,29 +45,47 @@ def _with_scores(rows: DataFrame, models: dict[int, Model]) -> DataFrame:
     )
 
 
-def _united(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)
+def _in_turn(
+    events: DataFrame,
+    groups: Iterable[dict[int, Model]],
+    pair: Callable[[DataFrame, list[int]], DataFrame],
+    summarise: Callable[[DataFrame], DataFrame] = lambda scored: scored,
+) -> DataFrame:
+    """Score, group by group, the rows that ``pair`` makes from the events and a group's versions.
 
+    A group is worked off and released before the next is broadcast, so one group bounds the memory for all.
+    """
+    spark, vectors = events.sparkSession, events.withColumn("features", feature_vector())
+    results, shared = [], None
+    for models in groups:
+        if results:
+            results[-1] = freeze(results[-1])
+            shared.destroy()
+        shared = _share(spark, models)
+        results.append(summarise(_with_scores(pair(vectors, list(models)), shared)))
+    return reduce(DataFrame.unionByName, results) if results else _in_turn(events, [{}], pair, summarise)
+
+
+def score_with_each(
+    events: DataFrame,
+    groups: Iterable[dict[int, Model]],
+    summarise: Callable[[DataFrame], DataFrame] = lambda scored: scored,
+) -> DataFrame:
+    """Every event once for every model, with its version, scores and flag.
+
+    ``summarise`` is applied to the rows of each group of models, so that only its result needs storing.
+    """
 
-def score_with_each(events: DataFrame, groups: Iterable[dict[int, Model]]) -> DataFrame:
-    """Every event once for every model, with its version, scores and flag."""
-    vectors = events.withColumn("features", feature_vector())
-
-    def scored_by(models: dict[int, Model]) -> DataFrame:
-        versions = F.explode(F.lit(list(models)).cast("array<bigint>"))
-        return _with_scores(vectors.withColumn("model_version", versions), models)
+    def with_each(rows: DataFrame, versions: list[int]) -> DataFrame:
+        return rows.withColumn("model_version", F.explode(F.lit(versions).cast("array<bigint>")))
 
-    return _united([scored_by(models) for models in groups] or [scored_by({})])
+    return _in_turn(events, groups, with_each, summarise)
 
 
-def score_with_assigned(events: DataFrame, models: DataFrame) -> DataFrame:
+def score_with_assigned(events: DataFrame, models: DataFrame, max_nodes: int = MAX_LOADED_NODES) -> DataFrame:
     """Score each event with the model of its ``model_version``. Events whose version has no model are left out."""
-    vectors = events.withColumn("features", feature_vector())
-
-    def scored_by(group: dict[int, Model]) -> DataFrame:
-        return _with_scores(vectors.where(F.col("model_version").isin(list(group))), group)
-
-    return _united([scored_by(group) for group in model_groups(models)] or [scored_by({})])
+    groups = model_groups(models, max_nodes)
+    return _in_turn(events, groups, lambda rows, versions: rows.where(F.col("model_version").isin(versions)))
 
 
 def score_as_of_arrival(events: DataFrame, saves: DataFrame) -> DataFrame:
@@ -83,10 +105,11 @@ def score_as_of_arrival(events: DataFrame, saves: DataFrame) -> DataFrame:
     untrained = dated.where("model_version IS NULL").withColumns(
         {"model_version": F.lit(FIRST_VERSION).cast("bigint"), "features": feature_vector()}
     )
-    return score_with_assigned(dated, in_use).unionByName(_with_scores(untrained, {}))
+    unscored = _with_scores(untrained, _share(events.sparkSession, {}))
+    return score_with_assigned(dated, in_use).unionByName(unscored)
 
 
 def rescore(history: DataFrame, model: Model) -> DataFrame:
     """History rows with the version, score, flag and threshold that the model gives their stored features."""
     rows = with_stored_features(history).withColumn("model_version", F.lit(model.version).cast("bigint"))
-    return _with_scores(rows, {model.version: model}).select(*history.columns)
+    return _with_scores(rows, _share(history.sparkSession, {model.version: model})).select(*history.columns)

@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import unicodedata
 
 import pyarrow as pa
 import pytest
@@ -19,6 +20,9 @@ from tillwatch.llm.word_split import SPLIT_PATTERN, split_words
 
 FRAGMENTS = st.sampled_from([*"'''   \n\xa0stlrevSé7.🙂\0", "'ll", "'re", "'d"])
 
+# Pattern engines disagree on the letters of newer Unicode versions, so those are tested against tiktoken alone.
+ASSIGNED = st.characters(exclude_categories=("Cn", "Cs"))
+
 
 def tiktoken_encoder(vocabulary: Vocabulary):
     ranks = vocabulary.ranks
@@ -32,7 +36,7 @@ def check(spark, vocabulary, docs):
 
 
 @settings(deadline=None, max_examples=1000)
-@given(st.lists(st.lists(FRAGMENTS).map("".join) | st.text(), min_size=1))
+@given(st.lists(st.lists(FRAGMENTS).map("".join) | st.text(ASSIGNED), min_size=1))
 def test_words_are_the_matches_of_the_pattern(texts):
     words, numbered = split_words(pa.array([text.encode() for text in texts]))
     found = [[words[number].as_py().decode() for number in numbers] for numbers in numbered.to_pylist()]
@@ -48,6 +52,12 @@ def test_awkward_texts_encode_as_in_tiktoken_and_decode_to_themselves(spark, tin
     check(spark, default_vocabulary(), with_odd_rows(texts, rng))
 
 
+def test_the_newest_letters_and_digits_split_as_in_tiktoken(spark):
+    unassigned = "".join(each for each in map(chr, range(1 << 18)) if unicodedata.category(each) == "Cn")
+    text = " ".join(f"{each}'s" for each in regex.findall(r"[\p{L}\p{N}]", unassigned))
+    check(spark, default_vocabulary(), [(1, text)])
+
+
 def test_ranks_in_any_order_merge_one_pair_at_a_time(spark):
     rng = random.Random(1)
     pieces = sorted({"".join(rng.choices("ab", k=rng.randint(2, 5))).encode() for _ in range(40)})

@@ -7,7 +7,7 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 
 from tillwatch.llm.arrays import changes, groups, offsets_of, overlapping
 from tillwatch.llm.texts import SPACE, arrow_texts, text_slices
@@ -33,11 +33,15 @@ def split_words(texts: pa.Array | pa.ChunkedArray, apart: np.ndarray | None = No
 
 @cache
 def _character_kinds() -> np.ndarray:
-    everything = np.arange(sys.maxunicode + 1, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
-    kinds = np.full(len(everything), _OTHER, np.uint8)
-    for kind, pattern in ((_LETTER, r"\p{L}+"), (_NUMBER, r"\p{N}+"), (_BLANK, r"\s+")):
-        for match in regex.finditer(pattern, everything):
-            kinds[match.start() : match.end()] = kind
+    """The kind of each code point. Unicode keeps adding letters, so tiktoken is asked which ones it knows."""
+    kinds = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    everything = np.arange(len(kinds), dtype="<u4").tobytes().decode("utf-32-le", "ignore")
+    single_bytes = {bytes([value]): value for value in range(256)}
+    for kind, pattern in ((_LETTER, r"\p{L}"), (_NUMBER, r"\p{N}"), (_BLANK, r"\s")):
+        # With no merges, the ids are just the bytes of the matches.
+        matcher = tiktoken.Encoding(pattern, pat_str=pattern, mergeable_ranks=single_bytes, special_tokens={})
+        matched = bytes(matcher.encode_ordinary(everything)).decode()
+        kinds[np.frombuffer(matched.encode("utf-32-le"), "<u4")] = kind
     return kinds
 
 

@@ -6,6 +6,8 @@ import json
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -27,6 +29,9 @@ MAX_BLOCKS = 50_000
 _SAMPLES_PER_BLOCK = 32
 _MIN_SAMPLES = 2_000
 
+# The low bits of a monotonically increasing id number the rows of a partition.
+_ROW_NUMBERS = 1 << 33
+
 
 def constant_array(values: list, element_type: DataType) -> Column:
     """A long array constant, passed as one piece of JSON that the optimizer parses once."""
@@ -48,9 +53,14 @@ def with_count_below(rows: DataFrame, name: str, value: str, ascending: list, el
     return search.selectExpr(*rows.columns, f"explode(array({name})) AS {name}")
 
 
+def configured_block_rows(spark: SparkSession) -> int:
+    """How many rows a task takes in order-dependent steps."""
+    return int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+
+
 def _block_count(spark: SparkSession, n_rows: int, max_rows: float) -> int:
     """Enough blocks to keep them below the configured size, and to use all cores unless the input is tiny."""
-    configured = int(spark.conf.get(BLOCK_ROWS_SETTING, str(DEFAULT_BLOCK_ROWS)))
+    configured = configured_block_rows(spark)
     if n_rows > configured * MAX_BLOCKS:
         raise ValueError(f"{n_rows} rows need {BLOCK_ROWS_SETTING} of at least {math.ceil(n_rows / MAX_BLOCKS)}.")
     block_rows = min(max_rows, configured)
@@ -59,6 +69,45 @@ def _block_count(spark: SparkSession, n_rows: int, max_rows: float) -> int:
     return min(MAX_BLOCKS, max(fewest, for_cores, math.ceil(n_rows / block_rows)))
 
 
+def _survey(positions: DataFrame, block_rows: float) -> tuple[int, pa.Table]:
+    """The number of rows, and a sample in which each row has the ``_weight`` of those it stands for, from one scan.
+
+    Every row draws a random number, and every partition gives its count and the rows with the lowest draws: enough for
+    blocks of the given size, and at least a quota, by which small inputs are shared among the cores. As it goes, a
+    partition keeps what would qualify if it ended there. Later partitions get smaller quotas.
+    """
+    cores = positions.sparkSession.sparkContext.defaultParallelism
+    quota = F.expr(f"{max(_MIN_SAMPLES / cores, _SAMPLES_PER_BLOCK) * 4 * cores}D / ({cores} + _partition)")
+
+    def share(n_rows: Column) -> Column:
+        return F.least(F.greatest(quota / n_rows, F.lit(_SAMPLES_PER_BLOCK / block_rows)), F.lit(1.0))
+
+    drawn = positions.select(
+        F.struct("*", F.rand(0).alias("_draw")).alias("_row"),
+        F.spark_partition_id().alias("_partition"),
+        (F.monotonically_increasing_id() % _ROW_NUMBERS + 1).alias("_so_far"),
+    )
+    contenders = F.collect_list(F.when(F.col("_row._draw") < share(F.col("_so_far")), F.col("_row")))
+    partitions = (
+        drawn.groupBy("_partition")
+        .agg(F.count("*").alias("n"), contenders.alias("rows"))
+        .withColumn("share", share(F.col("n")))
+        .selectExpr("n", "filter(rows, row -> row._draw < share) AS rows")
+        .toArrow()
+    )
+    counts, rows = partitions["n"].to_numpy(), partitions["rows"].combine_chunks()
+    sizes = rows.value_lengths().to_numpy()
+    weights = pa.array(np.repeat(counts / np.maximum(sizes, 1), sizes))
+    return int(counts.sum()), pa.Table.from_struct_array(rows.flatten()).append_column("_weight", weights)
+
+
+def _quantiles(sample: pa.Table, columns: Sequence[str], n_blocks: int) -> list[tuple]:
+    sample = sample.sort_by([(name, "ascending") for name in columns], null_placement="at_start")
+    reached = np.cumsum(sample["_weight"].to_numpy())
+    chosen = sample.select(columns).take(np.searchsorted(reached, np.arange(1, n_blocks) * reached[-1] / n_blocks))
+    return list(dict.fromkeys(tuple(row.values()) for row in chosen.to_pylist()))
+
+
 class Blocks:
     """A split of rows, sorted by keys and then order, at sampled quantiles.
 
@@ -76,23 +125,20 @@ class Blocks:
         fields = [f"unix_micros({name}) AS {name}" if kinds[name] == "timestamp" else name for name in columns]
         positions = rows.selectExpr(*fields)
 
-        self.n_rows = positions.count()
         self._key_hash = f"xxhash64({', '.join(['0', *self.keys])})"
+        hashed = positions.selectExpr("*", f"{self._key_hash} AS _hash")
+        self.n_rows, sample = _survey(hashed, configured_block_rows(rows.sparkSession))
         wanted = _block_count(rows.sparkSession, self.n_rows, max_rows)
-        quantiles = self._quantiles(positions, wanted) if wanted > 1 else []
+        if len(sample) < min(self.n_rows, _SAMPLES_PER_BLOCK * wanted // 2):
+            # Only blocks well below the configured size need a denser sample.
+            _, sample = _survey(hashed, self.n_rows / wanted)
+        quantiles = _quantiles(sample, hashed.columns, wanted) if wanted > 1 else []
         self.count = len(quantiles) + 1
         self.cuts = [quantile[:-1] for quantile in quantiles]
         self._cut_hashes = {quantile[-1] for quantile in quantiles}
         self._cut_structs = [dict(zip(columns, cut)) for cut in self.cuts]
         self._position, self._position_type = f"struct({', '.join(fields)})", positions.schema
 
-    def _quantiles(self, positions: DataFrame, wanted: int) -> list[tuple]:
-        share = min(1.0, max(_MIN_SAMPLES, _SAMPLES_PER_BLOCK * wanted) / self.n_rows)
-        sample = positions.sample(share, seed=0).selectExpr("*", f"{self._key_hash} AS _hash").toArrow()
-        sample = sample.sort_by([(name, "ascending") for name in sample.column_names], null_placement="at_start")
-        chosen = sample.take([block * len(sample) // wanted for block in range(1, wanted)])
-        return list(dict.fromkeys(tuple(row.values()) for row in chosen.to_pylist()))
-
     @property
     def cut_keys(self) -> list[tuple]:
         """For each block but the last, the only key that can go on in the next block."""

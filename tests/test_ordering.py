@@ -3,6 +3,8 @@
 import random
 from bisect import bisect_left
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
@@ -10,9 +12,11 @@ from pyspark.sql.types import LongType
 from tests import by_hand
 from tests.builders import BUSY_USER, SECOND, at_second, events, frame, traffic
 from tests.compare import assert_rows, tuples
+from tillwatch.models.error_rate import ErrorRateDetector
 from tillwatch.operators.enrichment import AMOUNT
 from tillwatch.ordering.asof import greatest_so_far, next_time
 from tillwatch.ordering.blocks import BLOCK, MAX_BLOCKS, Blocks, with_count_below
+from tillwatch.ordering.folds import fold_rows
 from tillwatch.ordering.newest import RecentRows
 from tillwatch.ordering.periods import with_periods
 from tillwatch.ordering.running import running
@@ -40,6 +44,33 @@ def test_a_busy_key_is_split_over_blocks_of_equal_size(payments, block_rows):
     assert placed.where(F.col("user_id") == BUSY_USER).select(BLOCK).distinct().count() >= 3
 
 
+def test_one_scan_gives_the_count_and_even_cuts_however_uneven_the_partitions(spark, block_rows):
+    block_rows(10_000)
+    scanned = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            scanned.add(len(batch))
+            yield batch
+
+    rows = spark.range(2_000, numPartitions=5).union(spark.range(2_000, 200_000, 1, 1)).mapInArrow(counted, "id long")
+    blocks = Blocks(rows, ["id"])
+    assert blocks.n_rows == scanned.value == 200_000 and blocks.count == 20
+    assert np.diff([0, *(cut for (cut,) in blocks.cuts), 200_000]).max() < 16_000
+    assert running(rows, ["id"], before={"n": Count()}, blocks=blocks).where("n = id").count() == 200_000
+    assert scanned.value == 3 * 200_000
+
+
+def test_frequent_resets_of_a_busy_key_are_followed_through_legs_of_blocks(spark, block_rows):
+    block_rows(1_000)
+    draw, fold = np.random.default_rng(1), ErrorRateDetector()
+    errors, users = draw.random(24_000) < np.repeat(draw.uniform(0, 0.6, 60), 400), np.arange(24_000) // 15_000
+    rows = spark.createDataFrame(pa.table({"user": users, "n": np.arange(24_000), "_is_error": errors}))
+    folded = fold_rows(rows, fold, ["n"], ["user"]).toArrow().sort_by("n")
+    expected = np.hstack([fold.run(fold.start, errors[users == user])[0] for user in (0, 1)])
+    np.testing.assert_array_equal([folded[name] for name in fold.outputs], expected)
+
+
 @pytest.mark.parametrize("keys", [[], ["user_id"]])
 @pytest.mark.parametrize("size", [70, 10_000])
 def test_running_summaries_equal_plain_windows(payments, block_rows, keys, size):

@@ -1,13 +1,16 @@
 """What lets state machines be split into blocks: cuts do not change a run, and certain predictions are right."""
 
+from collections.abc import Sequence
+from itertools import accumulate
+
 import numpy as np
 import pytest
 
 from tests import by_hand
 from tillwatch.models.adaptive_window import AdaptiveWindow, drifting_buckets
 from tillwatch.models.controller import EventController
-from tillwatch.models.error_rate import ErrorRateDetector
-from tillwatch.ordering.folds import Trial, follow_chain
+from tillwatch.models.error_rate import DRIFT, ErrorRateDetector
+from tillwatch.ordering.folds import Fold, Trial
 from tillwatch.ordering.periods import Periods
 
 N_ROWS = 3_000
@@ -76,17 +79,58 @@ def test_many_keys_at_once_equal_one_run_for_each(name):
         np.testing.assert_array_equal(together, np.hstack([fold.run(fold.start, *key)[0] for key in keys]))
 
 
-def test_the_threshold_settles_over_200_blocks_in_a_few_passes():
-    fold, draw = EventController(), np.random.default_rng(0)
-    kinds, chosen = [draw.normal(level, 0.1, 10_000) for level in draw.uniform(0.4, 0.7, 20)], draw.choice(20, 200)
-    sketched = list(map(fold.sketch, kinds))
-    blocks, sketches = [kinds[kind] for kind in chosen], {block: sketched[kind] for block, kind in enumerate(chosen)}
-    trials, n_passes = {}, 0
-    while doubtful := follow_chain(fold, 200, {0: fold.start}, sketches, trials)[1]:
-        trials |= {block: Trial(state, fold.run(state, blocks[block])[1], None) for block, state in doubtful.items()}
-        n_passes += 1
-    assert n_passes <= 8
-    assert trials[199].closing == fold.run(fold.start, np.concatenate(blocks))[1]
+def passes_to_settle(fold: Fold, kinds: list[np.ndarray], chosen: Sequence[int]) -> int:
+    """The passes after the first look in which blocks, each of one of some kinds, get their true closing states."""
+    passes = []
+
+    def visit(legs, examine):
+        passes.append(legs)
+        found = (examine(leg, ([kinds[chosen[block]]] for block in leg)) for leg in legs)
+        return {block: finding for findings in found for block, finding in findings.items()}
+
+    in_sequence = accumulate(chosen, lambda state, kind: fold.run(state, kinds[kind])[1], initial=fold.start)
+    assert fold.closings(len(chosen), {0: fold.start}, visit) == list(in_sequence)[1:]
+    return len(passes) - 1
+
+
+class RememberingController(EventController):
+    """Runs each stretch of memory only once from each state, as the tests' blocks repeat, and counts the rows."""
+
+    def __init__(self):
+        super().__init__()
+        self.n_rows, self.known = 0, {}
+
+    def run(self, state, scores):
+        key = state, scores.ctypes.data, len(scores)
+        if key not in self.known:
+            self.n_rows, self.known[key] = self.n_rows + len(scores), super().run(state, scores)[1]
+        return (), self.known[key]
+
+
+@pytest.mark.parametrize("n_blocks", [200, 2_000])
+def test_the_threshold_settles_in_three_passes_at_most(n_blocks):
+    draw = np.random.default_rng(0)
+    kinds = [draw.normal(level, 0.1, 10_000) for level in draw.uniform(0.4, 0.7, 20)]
+    assert passes_to_settle(RememberingController(), kinds, draw.choice(20, n_blocks)) <= 3
+
+
+def test_a_rerun_of_a_long_block_ends_where_it_meets_a_guess():
+    fold, (before, block) = RememberingController(), np.random.default_rng(0).normal(0.6, 0.1, (2, 500_000))
+    _, opening = fold.run(fold.start, before)
+    fold.n_rows = 0
+    met, closed = fold._until_met({opening}, [block])
+    assert not closed and fold.n_rows < len(block)
+    assert fold.run(opening, block) == fold.run(met[opening], block)
+
+
+@pytest.mark.parametrize(("n_levels", "most_passes"), [(1, 1), (100, 6), (2_000, 6)])
+def test_the_error_detector_settles_over_200_blocks_however_often_it_drifts(n_levels, most_passes):
+    draw, fold = np.random.default_rng(0), ErrorRateDetector()
+    errors = draw.random(400_000) < np.repeat(draw.uniform(0.05, 0.4, n_levels), 400_000 // n_levels)
+    errors = errors if n_levels > 1 else np.arange(400_000) % 5 == 0
+    n_drifts = (fold.run(fold.start, errors)[0][0] == DRIFT).sum()
+    assert n_drifts > 10 if n_levels > 1 else n_drifts == 0
+    assert passes_to_settle(fold, np.split(errors, 200), range(200)) <= most_passes
 
 
 def test_skipping_splits_that_cannot_cut_changes_no_drift():

@@ -1,4 +1,8 @@
-"""The self-adjusting threshold, which keeps the recent share of flagged events inside a target band."""
+"""The self-adjusting threshold, which keeps the recent share of flagged events inside a target band.
+
+A controller soon forgets which events it marked, while its threshold can stay for good. Its guesses at a state are
+therefore all thresholds, each with a rate inside the band.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +10,8 @@ from collections.abc import Sequence
 
 import numpy as np
 
-from tillwatch.ordering.folds import Fold, State, Trial
+from tillwatch.ordering.coupling import CoupledFold
+from tillwatch.ordering.folds import State
 
 # Thresholds are whole hundredths, so that steps add up exactly.
 LOWEST_PCT, START_PCT, HIGHEST_PCT = 50, 70, 95
@@ -20,8 +25,8 @@ RATE_WINDOW = 1_000
 MIN_RATE_ROWS = 100
 CYCLE_ROWS = 100
 
+_REMEMBERED_CYCLES = RATE_WINDOW // CYCLE_ROWS - 1
 _LOOKAHEAD = 2_048
-_SKETCH_STRETCH = 8_192
 
 
 def nudged(pct: int | np.ndarray, rate: float | np.ndarray) -> int | np.ndarray:
@@ -29,41 +34,18 @@ def nudged(pct: int | np.ndarray, rate: float | np.ndarray) -> int | np.ndarray:
     return pct + 1 * ((rate > HIGH_RATE) & (pct < HIGHEST_PCT)) - 1 * ((rate < LOW_RATE) & (pct > LOWEST_PCT))
 
 
-class _Controller(Fold):
-    """A state is the threshold and the recent marks. Marks are soon forgotten, while a threshold can stay for
-    good. So a block is sketched by running it from every threshold; runs that meet go on as one.
-    """
-
-    def calm(self, pct: int) -> State:
-        """A state with this threshold and a rate inside the band."""
-        raise NotImplementedError
-
-    def sketch(self, *columns: np.ndarray) -> dict[int, State]:
-        states = {pct: self.calm(pct) for pct in ALL_PCTS}
-        for low in range(0, len(columns[0]), _SKETCH_STRETCH):
-            stretch = [column[low : low + _SKETCH_STRETCH] for column in columns]
-            moved = {state: self.run(state, *stretch)[1] for state in set(states.values())}
-            states = {pct: moved[state] for pct, state in states.items()}
-        return states
-
-    def predict(self, opening: State, sketch: dict[int, State], trial: Trial | None) -> tuple[State, bool]:
-        return (trial.closing if trial and trial.opening[0] == opening[0] else sketch[opening[0]]), False
-
-
-class EventController(_Controller):
+class EventController(CoupledFold):
     """Takes a step after every event. A state is the threshold, the number of recent marks, and those as bits."""
 
     inputs = ("_score",)
     outputs = {"rolling_rate": "double", "threshold_used": "double"}
+    guesses = tuple((pct, RATE_WINDOW, 1) for pct in ALL_PCTS)
 
     def __init__(self, start_pct: int = START_PCT):
         if start_pct not in ALL_PCTS:
             raise ValueError(f"The threshold must lie between {LOWEST_PCT / 100} and {HIGHEST_PCT / 100}.")
         self.start = (start_pct, 0, 0)
 
-    def calm(self, pct: int) -> State:
-        return pct, RATE_WINDOW, 1
-
     def run(self, state: State, scores: np.ndarray) -> tuple[Sequence[np.ndarray], State]:
         """The threshold rests or ramps for long stretches. Assume that it goes on as at the last event, work out
         the marks and rates that follow, and keep them up to the first event at which they say otherwise.
@@ -91,16 +73,13 @@ class EventController(_Controller):
         return (rates, pcts / 100), (pct, min(n_marks + len(scores), RATE_WINDOW), bits)
 
 
-class CycleController(_Controller):
+class CycleController(CoupledFold):
     """Takes a step after every cycle. A state is the threshold and the flagged counts of the recent cycles."""
 
     inputs = ("n_rows", "_n_above")
     outputs = {"threshold_used": "double", "n_flagged": "int", "rolling_rate": "double", "next_threshold": "double"}
     start = (START_PCT, ())
-    _REMEMBERED = RATE_WINDOW // CYCLE_ROWS - 1
-
-    def calm(self, pct: int) -> State:
-        return pct, (1,) * self._REMEMBERED
+    guesses = tuple((pct, (1,) * _REMEMBERED_CYCLES) for pct in ALL_PCTS)
 
     def run(self, state: State, sizes: np.ndarray, counts: np.ndarray) -> tuple[Sequence[tuple], State]:
         (pct, recent), steps = state, []
@@ -109,5 +88,5 @@ class CycleController(_Controller):
             rate = (sum(recent) + n_flagged) / (CYCLE_ROWS * len(recent) + size)
             following = nudged(pct, rate)
             steps.append((pct / 100, n_flagged, rate, following / 100))
-            pct, recent = following, (*recent, n_flagged)[-self._REMEMBERED :]
+            pct, recent = following, (*recent, n_flagged)[-_REMEMBERED_CYCLES:]
         return list(zip(*steps)), (pct, recent)

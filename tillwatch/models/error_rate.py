@@ -52,11 +52,16 @@ def _trace(state: State, errors: np.ndarray) -> _Trace:
 
 
 class ErrorRateDetector(Fold):
-    """A state is the rows and errors since the last reset, and the rate and standard error at the best moment."""
+    """A state is the rows and errors since the last reset, and the rate and standard error at the best moment.
+
+    Runs that were reset at different rows seldom meet again, so frequent drifts defeat predictions. But a row is one
+    bit, and a leg of 64 blocks weighs no more than one block of doubles.
+    """
 
     inputs = ("_is_error",)
     outputs = {"_verdict": "int", "n_seen": "bigint", "n_errors": "bigint"}
     start = (0, 0, math.inf, math.inf)
+    longest_leg = 64
 
     def run(self, state: State, errors: np.ndarray) -> tuple[Sequence[np.ndarray], State]:
         outputs, low = np.empty((3, len(errors)), np.int64), 0
@@ -94,7 +99,7 @@ class ErrorRateDetector(Fold):
     def predict(self, opening: State, sketch: tuple[int, int], trial: Trial | None) -> tuple[State, bool]:
         counts, best = (opening[0] + sketch[0], opening[1] + sketch[1]), opening[2:]
         if trial and trial.closing[0] < sketch[0]:
-            # The trial was reset. Where resets are frequent, runs soon share one and agree from there on.
+            # The trial was reset, and the true run may be so at the same row.
             return trial.closing, False
         if not trial or trial.opening[:2] != opening[:2]:
             return (*counts, *best), False

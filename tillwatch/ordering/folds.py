@@ -5,13 +5,17 @@ rows through one task: each block is first reduced to a small sketch, from which
 predicted. Wherever a prediction is not certain, the block is tried out from its predicted opening state, all
 such blocks in parallel, until the chain of states holds from end to end. Every pass settles at least the
 first doubtful block, so a poor prediction costs time and never changes a result.
+
+Where predictions keep failing and rows are narrow, a task tries a *leg* of consecutive blocks, each from the closing
+state of the one before. Legs grow from pass to pass, and a pass settles at least the first.
 """
 
 from __future__ import annotations
 
 import json
 import pickle
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from functools import partial
 from itertools import pairwise
 from typing import Any, NamedTuple
 
@@ -20,15 +24,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructType
 
-from tillwatch.ordering.blocks import BLOCK, Blocks
+from tillwatch.ordering.blocks import BLOCK, Blocks, constant_array
 from tillwatch.schemas import Schema, ddl
 from tillwatch.session import ship_package
 
 State = Any
 STATE = "_state"
 
+# If the input has this column, the rows that it marks also get the state after them.
+KEEPS_STATE = "_keeps_state"
+
+Examine = Callable[[range, Iterator[list[np.ndarray]]], dict[int, Any]]
+"""Gives a small finding for each block of a leg, from their columns."""
+
+Visit = Callable[[Sequence[range], Examine], dict[int, Any]]
+"""Makes one pass: examines some legs in parallel, and gives all their findings."""
+
+_LEG_GROWTH = 4
+
 
 class Trial(NamedTuple):
     """The outcome of running a block from an assumed opening state."""
@@ -41,12 +56,14 @@ class Trial(NamedTuple):
 class Fold:
     """A state machine over the ``inputs`` columns, which it gets as NumPy arrays.
 
-    States that pass between blocks or micro-batches are small nested tuples of numbers.
+    States that pass between blocks or micro-batches are small nested tuples of numbers. One task can hold the inputs
+    of ``longest_leg`` blocks.
     """
 
     inputs: Sequence[str]
     outputs: Schema
     start: State
+    longest_leg = 1
 
     def run(self, state: State, *columns: np.ndarray) -> tuple[Sequence[Sequence], State]:
         """Go through consecutive rows of one key; give the output columns and the state after them."""
@@ -71,6 +88,37 @@ class Fold:
         """Whether two states are the same."""
         return first == second
 
+    def closings(self, n_blocks: int, known: dict[int, State], visit: Visit) -> list[State]:
+        """The state after each block. A block opens with its ``known`` state, or else as the one before it closed."""
+
+        def trial(opening: State, columns: list[np.ndarray]) -> Trial:
+            return Trial(opening, self.run(opening, *columns)[1], self.notes(opening, *columns))
+
+        def first_look(block: int, columns: list[np.ndarray]) -> Any:
+            return trial(known[block], columns) if block in known else self.sketch(*columns)
+
+        def relay(assumed: dict[int, State], leg: range, blocks: Iterator[list[np.ndarray]]) -> dict[int, Trial]:
+            state, tried = assumed[leg.start], {}
+            for block, columns in zip(leg, blocks):
+                tried[block] = trial(known.get(block, state), columns)
+                state = tried[block].closing
+            return tried
+
+        sketches = each_block(visit, range(n_blocks), first_look)
+        trials, length = {block: sketches.pop(block) for block in known}, 1
+        while True:
+            closings, doubtful = follow_chain(self, n_blocks, known, sketches, trials)
+            if not doubtful:
+                return closings
+            trials |= visit(_legs(doubtful, length, n_blocks), partial(relay, doubtful))
+            length = min(_LEG_GROWTH * length, self.longest_leg)
+
+
+def each_block(visit: Visit, blocks: Iterable[int], examine: Callable[[int, list[np.ndarray]], Any]) -> dict[int, Any]:
+    """Make a pass in which each of the blocks is examined by itself."""
+    legs = [range(block, block + 1) for block in blocks]
+    return visit(legs, lambda leg, columns: {leg.start: examine(leg.start, next(columns))})
+
 
 def fold_rows(
     rows: DataFrame,
@@ -133,6 +181,8 @@ def run_blocks(
         for batch in batches:
             columns, pieces, states = _arrays(batch, fold.inputs), [], [None] * len(batch)
             offsets, names = _runs(batch, run_columns)
+            if resumed is not None and KEEPS_STATE in batch.schema.names:
+                offsets = np.union1d(offsets, np.flatnonzero(*_arrays(batch, [KEEPS_STATE])) + 1)
             # A task holds one block, so the keys between a batch's first and last begin and end within the batch.
             whole = offsets[1:-1] if resumed is None else []
             for low, high in pairwise(offsets[[0, 1, -2, -1]] if len(whole) > 1 else offsets):
@@ -178,25 +228,9 @@ def _opening_states(
         for block, key in enumerate(cut_keys)
         if block == 0 or key != cut_keys[block - 1]
     }
-
-    def trial(opening: State, columns: list[np.ndarray]) -> Trial:
-        return Trial(opening, fold.run(opening, *columns)[1], fold.notes(opening, *columns))
-
-    def first_look(block: int, columns: list[np.ndarray]) -> Any:
-        return trial(known[block], columns) if block in known else fold.sketch(*columns)
-
-    def try_out(assumed: dict[int, State]) -> dict[int, Trial]:
-        chosen = crossing.where(f"{BLOCK} IN ({', '.join(map(str, assumed))})")
-        return _per_block(chosen, fold.inputs, lambda block, columns: trial(assumed[block], columns))
-
     try:
-        sketches = _per_block(crossing, fold.inputs, first_look)
-        trials = {block: sketches.pop(block) for block in known}
-        while True:
-            closings, doubtful = follow_chain(fold, len(cut_keys), known, sketches, trials)
-            if not doubtful:
-                return {(block + 1, *key): closings[block] for block, key in enumerate(cut_keys)}
-            trials |= try_out(doubtful)
+        closings = fold.closings(len(cut_keys), known, partial(_visit, crossing, fold.inputs))
+        return {(block + 1, *key): closings[block] for block, key in enumerate(cut_keys)}
     finally:
         crossing.unpersist()
 
@@ -225,18 +259,39 @@ def follow_chain(
     return closings, doubtful
 
 
-def _per_block(
-    in_order: DataFrame,
-    inputs: Sequence[str],
-    examine: Callable[[int, list[np.ndarray]], Any],
-) -> dict[int, Any]:
-    """Collect one small finding from each block that has rows."""
+def _legs(doubtful: Iterable[int], length: int, n_blocks: int) -> list[range]:
+    """The fewest legs of up to a length that cover the doubtful blocks, which come in order."""
+    legs: list[range] = []
+    for block in doubtful:
+        if not legs or block not in legs[-1]:
+            legs.append(range(block, min(block + length, n_blocks)))
+    return legs
 
-    def finding(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if batches := list(batches):
-            number = batches[0].column(BLOCK)[0].as_py()
-            found = examine(number, _arrays(pa.Table.from_batches(batches), inputs))
-            yield pa.record_batch({"block": [number], "finding": [pickle.dumps(found)]})
 
-    findings = in_order.mapInArrow(finding, "block bigint, finding binary")
-    return {row.block: pickle.loads(row.finding) for row in findings.collect()}
+def _visit(in_order: DataFrame, inputs: Sequence[str], legs: Sequence[range], examine: Examine) -> dict[int, Any]:
+    """Single blocks are examined where they lie. Those of longer legs travel as one row each, flags as bits."""
+    leg_from, schema = {leg.start: leg for leg in legs}, "block int, content binary"
+    are_single = all(len(leg) == 1 for leg in legs)
+
+    def packed(block: int, content: Any) -> pa.RecordBatch:
+        return pa.record_batch({"block": pa.array([block], pa.int32()), "content": [pickle.dumps(content)]})
+
+    def findings(first: int, blocks: Iterable[pa.Table]) -> pa.RecordBatch:
+        return packed(first, examine(leg_from[first], (_arrays(block, inputs) for block in blocks)))
+
+    def of_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            number, rows = batches[0].column(BLOCK)[0].as_py(), pa.Table.from_batches(batches).select(inputs)
+            yield findings(number, [rows]) if are_single else packed(number, rows.combine_chunks())
+
+    def of_leg(leg: pa.Table) -> pa.Table:
+        leg = leg.sort_by("block")
+        return pa.table(findings(leg["block"][0].as_py(), (pickle.loads(rows.as_py()) for rows in leg["content"])))
+
+    first_of = {block: leg.start for leg in legs for block in leg}
+    found = in_order.where(f"{BLOCK} IN ({', '.join(map(str, first_of))})").mapInArrow(of_block, schema)
+    if not are_single:
+        firsts = constant_array([first_of.get(block) for block in range(legs[-1].stop)], IntegerType())
+        gathered = found.withColumn("leg", F.get(firsts, "block")).repartition(len(legs), "leg")
+        found = gathered.groupBy("leg").applyInArrow(of_leg, schema)
+    return {block: finding for row in found.collect() for block, finding in pickle.loads(row.content).items()}

@@ -58,7 +58,7 @@ def replay_closed_loop(
     """
     at = Layout(root)
     events = as_published(enrich_traffic(spark, source, at.features, at.payments_without_user))
-    scored, reports, runs, _ = replay_feedback(events, ModelStore(spark, models).newest(), check_every)
+    scored, reports, runs, *_ = replay_feedback(events, ModelStore(spark, models).newest(), check_every)
     side_by_side(
         spark,
         lambda: history_table(spark, at.history).insert_new(history_rows(scored), ["msg_id"]),

@@ -1,50 +1,74 @@
 """The feedback loop over stored traffic: scores show drift, drift promotes models, and those give the later scores.
 
-Going from one promotion to the next would take hundreds of small steps a day. Instead, all events are scored at once
-under an assumed schedule of model swaps, drift and promotions are worked out from those scores, and that gives a new
-schedule. A swap depends only on the events before it, so every pass settles at least one more, and a schedule that
-reproduces itself is the one of a sequential run. Few passes are needed, as most drift shows in the features, and a
-challenger learns features and labels, none of which depend on the scores.
+The replay keeps a settled prefix of the traffic, with the state after it. A pass scores a bounded stretch ahead under
+the model swaps that are foreseen so far, and works out which swaps those scores really bring about. A swap depends only
+on the events before it, so everything up to the first page on which the two differ is settled, at least one page. The
+swaps that were found beyond it are the forecast for the next pass.
+
+The stretch follows what recent passes settled, so all passes together score less than three times the traffic.
+Scoring, steering and fitting run in tasks. The decisions follow each other by their nature, and Spark's driver takes
+them from a summary per minute and a model per trigger.
 """
 
 from __future__ import annotations
 
-from itertools import count
+import io
+import json
+from bisect import bisect_left, bisect_right
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, field, replace
+from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-
-from tillwatch.functions.features import feature_vector
-from tillwatch.models.ensemble import Model, anomaly_score
-from tillwatch.models.forest import WINDOW_ROWS, as_matrix
-from tillwatch.operators.contests import PROMOTED
-from tillwatch.operators.drift import Watcher
-from tillwatch.operators.enrichment import AMOUNT
-from tillwatch.operators.online import SCORE_DECIMALS, Scorer, deviation_score, with_tree_scores
-from tillwatch.operators.thresholds import steer
-from tillwatch.operators.training import retrain_on_vectors
+from pyspark.sql.types import StructType
+
+from tillwatch.functions.clock import MICROS, MINUTE
+from tillwatch.models.adaptive_window import drifting_buckets
+from tillwatch.models.controller import EventController
+from tillwatch.models.ensemble import Model
+from tillwatch.models.error_rate import ErrorRateDetector
+from tillwatch.models.forest import WINDOW_ROWS
+from tillwatch.operators.contests import INSUFFICIENT_DATA, LOWER_PRECISION, PROMOTED
+from tillwatch.operators.drift import COOLDOWN_SECONDS, MONITORED_FEATURES
+from tillwatch.operators.online import Scorer
+from tillwatch.operators.pages import SCORES, Challenger, Page, PagedTraffic, Reign, Spread, Turn
+from tillwatch.operators.training import RETRAINING_RUNS, SHADOW_ROWS
 from tillwatch.ordering.asof import greatest_so_far
-from tillwatch.ordering.running import running
-from tillwatch.ordering.summaries import Count, Max, Moments
-from tillwatch.schemas import EVENT_ORDER, MODEL
-from tillwatch.session import freeze
+from tillwatch.ordering.folds import as_state
+from tillwatch.schemas import DRIFT_EVENTS, SOURCE_MESSAGE, Schema, ddl
+from tillwatch.sources.files import Location
+from tillwatch.sources.inputs import read_parquet
 
 # The scorer looks for a promoted model after every so many events.
 CHECK_EVERY_ROWS = 500
 
-_LEARNED = "struct(amount_n AS n, amount_mean AS mean, pow(amount_std, 2) * greatest(amount_n - 1, 0) AS m2)"
+# A stretch moves halfway towards this multiple of what the last pass settled. The first is at most a tenth of the
+# traffic, so all of them add up to at most 2.9 times the traffic.
+_OVERREACH = 2.7
+_FIRST_PAGES = 32
+
+# A stretch takes no page that starts more than so many cooldowns ahead, which bounds the challengers that are held.
+_MAX_COOLDOWNS = 256
+
+_SETTLED: Schema = {"since": "bigint", "pass_no": "bigint", "version": "bigint"}
 
 
 class Replay(NamedTuple):
-    """The scored events, the drift reports and the retraining runs, and how many passes they took."""
+    """The scored events, drift reports and retraining runs, the passes that they took, and the rows in those."""
 
     scored: DataFrame
     reports: DataFrame
     runs: DataFrame
     n_passes: int
+    n_scored: int
 
 
 def replay_feedback(events: DataFrame, active: Model | None, check_every: int = CHECK_EVERY_ROWS) -> Replay:
@@ -55,65 +79,170 @@ def replay_feedback(events: DataFrame, active: Model | None, check_every: int =
     if check_every < 1 or check_every % WINDOW_ROWS:
         raise ValueError(f"Models can be swapped only between windows of {WINDOW_ROWS} events.")
     active = active or Scorer().model()
-    numbered = running(events, EVENT_ORDER, before={"_number": Count()}).withColumn("features", feature_vector())
-    by_first = with_tree_scores(numbered, [], active.forest, regrow=True).withColumnRenamed("tree_score", "_by_first")
-    vectors = freeze(with_tree_scores(by_first, [], None))
+    traffic = PagedTraffic(events, active, check_every)
+    loop, stretch = _Loop(traffic, active), min(max(traffic.n_pages / 10, 1), _FIRST_PAGES)
+    while loop.page < traffic.n_pages:
+        stretch = (stretch + _OVERREACH * loop.advance(int(stretch))) / 2
+
+    log = loop.settled.read().selectExpr("since", "struct(pass_no, version) AS entry")
+    final = greatest_so_far(traffic.scores(), "_number", log, "_settled").where("pass_no = _settled.pass_no")
+    scores = final.select("_number", *SCORES, F.col("_settled.version").alias("model_version"))
+    scored = traffic.events.drop(*SCORES, "model_version").join(scores, "_number").drop("_number")
+    return Replay(scored, loop.reports.read(), loop.runs.read(), traffic.n_passes, traffic.n_scored)
+
+
+class _Loop:
+    """The state after the settled pages, and what is foreseen beyond them."""
+
+    def __init__(self, traffic: PagedTraffic, first: Model):
+        self._traffic, self.page = traffic, 0
+        self._turn, self._watch = _opening(Reign(None, first)), _Watch()
+        self._threshold, self._errors = EventController().start, ErrorRateDetector.start
+        self._foreseen: list[Reign] = []
+        self._challengers: dict[int, Challenger] = {}
+        spark = traffic.events.sparkSession
+        self.settled = _Journal(spark, f"{traffic.folder}/settled", _SETTLED)
+        self.reports = _Journal(spark, f"{traffic.folder}/reports", DRIFT_EVENTS | SOURCE_MESSAGE)
+        self.runs = _Journal(spark, f"{traffic.folder}/runs", RETRAINING_RUNS)
+
+    def advance(self, n_pages: int) -> int:
+        """Make a pass over up to so many pages, and tell how many it settled."""
+        pages = self._traffic.pages(self.page, n_pages)
+        horizon = pages[0].starts_at + _MAX_COOLDOWNS * COOLDOWN_SECONDS * MICROS
+        pages = [page for page in pages if page.starts_at <= horizon]
+        *assumed, _ = _turns(self._turn, pages, self._foreseen)
+        minutes = self._traffic.score(self.page, assumed, self._threshold, self._errors)
+
+        _, _, triggers = self._watch.after(minutes, pages[-1].ends_at)
+        runs, reigns = self._retrain(triggers, pages)
+        turns = list(_turns(self._turn, pages, reigns))
+        agree = [turn.reign.promoted_at == guess.reign.promoted_at for turn, guess in zip(turns, assumed)]
+        n_settled = [*agree, False].index(False)
+
+        self._foreseen = reigns + [reign for reign in self._foreseen if reign.promoted_at >= pages[-1].ends_at]
+        self._settle(pages[:n_settled], turns, minutes, runs)
+        return n_settled
+
+    def _retrain(self, triggers: dict[int, str], pages: Sequence[Page]) -> tuple[list[dict], list[Reign]]:
+        """The run of each trigger, and the reigns that they start. A challenger depends on its time alone."""
+        starts = [page.starts_at for page in pages]
+        if unfitted := triggers.keys() - self._challengers.keys():
+            page_of = {time: self.page + bisect_right(starts, time) - 1 for time in unfitted}
+            self._challengers |= self._traffic.challengers(page_of)
+
+        champion, runs, reigns = self._turn.reign.model, [], []
+        for time, reason in triggers.items():
+            n_samples, model, test = self._challengers[time]
+            run = {"msg_id": time, "ts": time, "reason": reason, "n_samples": n_samples, "status": INSUFFICIENT_DATA}
+            if model:
+                old, new = (rival.n_correct(*test) / SHADOW_ROWS for rival in (champion, model))
+                run |= {"old_accuracy": old, "new_accuracy": new, "status": LOWER_PRECISION}
+                if new >= old:
+                    champion = replace(model, version=champion.version + 1)
+                    run |= {"status": PROMOTED, "model": champion}
+                    reigns.append(Reign(time, champion))
+            runs.append(run | {"active_version": champion.version})
+        return runs, reigns
+
+    def _settle(self, pages: Sequence[Page], turns: Sequence[Turn], minutes: list[dict], runs: list[dict]) -> None:
+        self.page, self._turn, until = pages[-1].number + 1, turns[len(pages)], pages[-1].ends_at
+        minutes = [minute for minute in minutes if minute["page"] < self.page]
+        self._watch, reports, _ = self._watch.after(minutes, until)
+        if self.page < self._traffic.n_pages:
+            self._threshold, self._errors = (as_state(json.loads(minutes[-1][of])) for of in ("threshold", "errors"))
+        self._foreseen = [reign for reign in self._foreseen if reign.promoted_at >= until]
+        self._challengers = {time: fitted for time, fitted in self._challengers.items() if time >= until}
+
+        pass_no, size = self._traffic.n_passes - 1, self._traffic.page_rows
+        marks = ((page.number, turn.reign.model) for page, turn in zip(pages, turns) if turn.opens or page is pages[0])
+        self.settled.add([{"since": at * size, "pass_no": pass_no, "version": model.version} for at, model in marks])
+        self.reports.add(reports)
+        done = (run for run in runs if run["ts"] < until)
+        self.runs.add([run | run["model"].to_row().to_pylist()[0] if "model" in run else run for run in done])
+
+
+@dataclass(frozen=True)
+class _Watch:
+    """The features' adaptive windows, the share of the minute that is still open, and the cooldown.
+
+    ``tied_drift`` is the time of an error drift whose instant goes on beyond the pages that have been watched.
+    """
 
-    first = events.sparkSession.createDataFrame(active.to_row())
-    swaps = first = first.selectExpr("0L AS _reign", "timestamp(NULL) AS promoted_at", "version", *MODEL)
-    for n_passes in count(1):
-        scored = freeze(steer(freeze(_scored_under(vectors, swaps)), EVENT_ORDER))
-        reports, triggers, _ = Watcher().watch(scored, "ts", is_last=True)
-        runs = freeze(retrain_on_vectors(vectors, triggers, active))
-        assumed, swaps = swaps, freeze(first.unionByName(_swaps(vectors, runs, check_every)))
-        # Version numbers may still differ, but they change no score.
-        if assumed.union(swaps).groupBy("_reign", "promoted_at").count().where("count = 1").isEmpty():
-            labelled = _with_reign(scored, swaps).withColumn("model_version", F.col("_swap.version"))
-            return Replay(labelled.drop("_number", "_swap", "_reign"), reports, runs, n_passes)
+    windows: dict[str, np.ndarray] = field(default_factory=lambda: dict.fromkeys(MONITORED_FEATURES, np.empty((0, 3))))
+    open_minute: Sequence[dict] = ()
+    tied_drift: frozenset[int] = frozenset()
+    last_trigger: float = -np.inf
 
+    def after(self, shares: list[dict], until: float) -> tuple[_Watch, list[dict], dict[int, str]]:
+        """Go on up to the time of the next event. Gives the new watch, the reports, and each trigger's reason."""
+        by_minute = groupby([*self.open_minute, *shares], key=itemgetter("minute"))
+        minutes = [reduce(_joined_shares, same) for _, same in by_minute]
+        closed = [minute for minute in minutes if minute["minute"] + MINUTE * MICROS <= until]
 
-def _swaps(vectors: DataFrame, runs: DataFrame, check_every: int) -> DataFrame:
-    """The promoted models that some check finds, each with the number of its first event as ``_reign``."""
-    promoted = runs.where(F.col("status") == PROMOTED).selectExpr("ts AS promoted_at", "active_version version", *MODEL)
-    log = promoted.selectExpr("unix_micros(promoted_at) + 1 AS since", "struct(version) AS entry")
-    checks = vectors.where(F.col("_number") % check_every == 0).select("_number", "ts")
-    found = greatest_so_far(checks, "unix_micros(ts)", log, "found")
-    return found.groupBy("found.version").agg(F.min("_number").alias("_reign")).join(promoted, "version")
+        drifts = [event for share in shares for event in share["drifts"]]
+        reports, windows = [_report(event, "error_rate", "concept", "DDM") for event in drifts], {}
+        for feature, window in self.windows.items():
+            buckets = np.vstack([window, *(tuple(minute[feature]) for minute in closed)])
+            cuts, first = drifting_buckets(*buckets.T, n_tested=len(window))
+            reports += [_report(closed[cut - len(window)]["last"], feature, "data", "ADWIN") for cut in cuts]
+            windows[feature] = buckets[first:]
 
+        concept = self.tied_drift | {event.micros for event in drifts}
+        triggers, last_trigger = {}, self.last_trigger
+        for time in sorted(concept | {report["ts"] for report in reports}):
+            if last_trigger + COOLDOWN_SECONDS * MICROS <= time < until:
+                triggers[time], last_trigger = "concept" if time in concept else "data", time
+        return _Watch(windows, minutes[len(closed) :], concept & {until}, last_trigger), reports, triggers
 
-def _with_reign(rows: DataFrame, swaps: DataFrame) -> DataFrame:
-    log = swaps.selectExpr("_reign AS since", "struct(_reign, version) AS entry")
-    return greatest_so_far(rows, "_number", log, "_swap").withColumn("_reign", F.col("_swap._reign"))
 
+class _Journal:
+    """Rows that each pass adds to a table in the shared folder, so that they need not be kept in memory."""
 
-def _scored_under(vectors: DataFrame, swaps: DataFrame) -> DataFrame:
-    """The events' scores if each model takes over at its ``_reign`` and goes on learning.
+    def __init__(self, spark: SparkSession, path: str, schema: Schema):
+        self._location, self._schema, self._n_files = Location(spark, path), schema, 0
+        self._arrow_schema = to_arrow_schema(StructType.fromDDL(ddl(schema)))
+        self._location.make_folder()
 
-    A model's own masses score only its first window. Later ones are scored by the window before, whoever reigns.
-    """
-    rows = _with_reign(vectors, swaps).withColumn("tree_score", F.expr("if(_reign = 0, _by_first, tree_score)"))
-    rows = rows.drop("_swap", "_by_first")
-    schema = rows.schema
-
-    def score_window(window: pa.Table, model: pa.Table) -> pa.Table:
-        scores = Model.from_row(model, 0).forest.trimmed().scores(as_matrix(window["features"]))
-        scored = window.set_column(schema.names.index("tree_score"), "tree_score", pa.array(scores))
-        return scored.cast(to_arrow_schema(schema))
-
-    opens_reign = F.col("_number") - F.col("_reign") < WINDOW_ROWS
-    openings = rows.where(opens_reign).groupBy("_reign").cogroup(swaps.groupBy("_reign"))
-    rows = rows.where(~opens_reign).union(openings.applyInArrow(score_window, schema)).drop("features")
-
-    # What a model has learned stands just before its first event. A join would bring a long reign together.
-    learned = swaps.selectExpr("_reign", "_reign - 1 AS _number", f"{_LEARNED} AS _learned")
-    amounts = Moments(AMOUNT).only("_learned IS NULL")
-    mixed = freeze(rows.unionByName(learned, allowMissingColumns=True))
-    score = anomaly_score(F.col("tree_score"), F.col("deviation_score"))
-    return (
-        running(mixed, ["_number"], ["_reign"], before={"_since": amounts, "_prior": Max("_learned")})
-        .where("_learned IS NULL")
-        .withColumn("_prior", F.expr(amounts.merged("_prior", "_since")))
-        .withColumn("deviation_score", deviation_score("_prior"))
-        .withColumn("anomaly_score", F.round(score, SCORE_DECIMALS))
-        .drop("_learned", "_since", "_prior")
-    )
+    def add(self, rows: list[dict]) -> None:
+        if rows:
+            content = io.BytesIO()
+            pq.write_table(pa.Table.from_pylist(rows, self._arrow_schema), content)
+            (self._location / f"part-{self._n_files}.parquet").write(content.getvalue())
+            self._n_files += 1
+
+    def read(self) -> DataFrame:
+        return read_parquet(self._location.spark, self._location.uri, self._schema)
+
+
+def _turns(turn: Turn, pages: Sequence[Page], reigns: Sequence[Reign]) -> Iterator[Turn]:
+    """How each page and the one after them is scored, given the first page's turn and the later reigns."""
+    times = [reign.promoted_at for reign in reigns]
+    yield turn
+    for page in pages:
+        n_begun = bisect_left(times, page.ends_at)
+        if n_begun and times[n_begun - 1] != turn.reign.promoted_at:
+            turn = _opening(reigns[n_begun - 1])
+        else:
+            turn = Turn(turn.reign, False, _joined(turn.learned, page.amounts))
+        yield turn
+
+
+def _opening(reign: Reign) -> Turn:
+    n, mean, std = reign.model.amount_n, reign.model.amount_mean, reign.model.amount_std
+    return Turn(reign, True, (n, mean, std * std * max(n - 1, 0)))
+
+
+def _joined(first: Spread, second: Spread) -> Spread:
+    if not first[0]:
+        return second
+    n, gap = first[0] + second[0], second[1] - first[1]
+    return n, first[1] + gap * second[0] / n, first[2] + second[2] + gap * gap * first[0] * second[0] / n
+
+
+def _joined_shares(first: dict, second: dict) -> dict:
+    return second | {name: _joined(first[name], second[name]) for name in MONITORED_FEATURES}
+
+
+def _report(event: Row, feature: str, drift_type: str, detector: str) -> dict:
+    kind = {"feature": feature, "drift_type": drift_type, "detector": detector}
+    return kind | {"ts": event.micros, "msg_id": event.msg_id}

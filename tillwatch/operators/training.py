@@ -149,12 +149,6 @@ def retrain(
     return _run_challengers(recent, active, skipped=SHADOW_ROWS if holdout else 0)
 
 
-def retrain_on_vectors(vectors: DataFrame, triggers: DataFrame, active: Model) -> DataFrame:
-    """``retrain`` for events that have their ``features`` at hand, taken by time and then ``msg_id``."""
-    samples = vectors.selectExpr("ts", "msg_id AS event", "anomaly_label", "features")
-    return _run_challengers(RecentRows(samples, ["ts", "event"], _requests(triggers), TRAINING_ROWS), active)
-
-
 def _requests(triggers: DataFrame) -> DataFrame:
     return triggers.selectExpr("msg_id", "ts AS as_of", "coalesce(reason, 'unknown') AS reason")
 

@@ -43,12 +43,13 @@ def test_the_filter_and_the_band_lose_no_match(monkeypatch, q, rate, hits_at_onc
         for passage in passages * 20
     ]
     texts += ["", passages[3][:60], passages[3][60:]]
-    index = PassageIndex.build(characters(passages), q, rate)
+    budgets = np.array([min(int(rate * len(passage)), len(passage) // q - 1) for passage in passages])
+    index = PassageIndex.build(characters(passages), q, budgets)
     found = {}
     for text, passage, edits in (match for matches in index.search(characters(texts)) for match in zip(*matches)):
         found[text, passage] = min(edits, found.get((text, passage), edits))
     distances = {(i, j): fewest_edits(each, text) for i, text in enumerate(texts) for j, each in enumerate(passages)}
-    assert found == {pair: edits for pair, edits in distances.items() if edits <= index.budgets[pair[1]]}
+    assert found == {pair: edits for pair, edits in distances.items() if edits <= budgets[pair[1]]}
     assert 30 < len(found) < 100
 
 
@@ -74,6 +75,27 @@ def test_whole_edited_and_partial_leaks_are_found(spark, index_characters):
     assert_rows(marked.select("doc_id", "text", "contaminated", "item_ids"), cases)
 
 
+def test_items_of_every_short_length_equal_a_full_alignment_within_a_tenth(spark):
+    rng = random.Random(3)
+    benchmark = [(length, "".join(rng.choices("abcdefgh", k=length))) for length in (1, 5, 9, *range(18, 43))]
+    texts = [f"yz{with_typos(rng, item, edits)}zy" for length, item in benchmark for edits in {0, length // 10}]
+    texts += [f"y{item[:7]}x{item[8:15]}x{item[16:23]}x{item[24:]}y" for _, item in benchmark]
+    expected = []
+    for doc_id, text in enumerate(texts):
+        close = [length for length, item in benchmark if length >= 20 and fewest_edits(item, text) <= length // 10]
+        expected.append((doc_id, bool(close), close, [size for size, item in benchmark if size < 20 and item in text]))
+    marked = mark_contaminated(frame(spark, list(enumerate(texts))), items(spark, benchmark))
+    assert_rows(marked.select("doc_id", "contaminated", "item_ids", "weak_item_ids"), expected)
+
+
+def test_a_short_item_contaminates_if_it_says_much_or_is_the_whole_document(spark):
+    question = "世界上最高的山峰位于哪两个国家的边界上"
+    docs = frame(spark, [(1, question), (2, f"请问{question}呢"), (3, "Who is Bo?"), (4, "So who is Bo, then?")])
+    marked = mark_contaminated(docs, items(spark, [(1, question), (2, "who is bo")]))
+    expected = [(1, True, [1], []), (2, True, [1], []), (3, True, [2], []), (4, False, [], [2])]
+    assert_rows(marked.select("doc_id", "contaminated", "item_ids", "weak_item_ids"), expected)
+
+
 def test_empty_tables(spark):
     assert tuples(mark_contaminated(frame(spark, []), items(spark, [(1, "word " * 30)]))) == []
     assert tuples(mark_contaminated(frame(spark, [(1, "a")]), items(spark, [])), "contaminated") == [(False,)]

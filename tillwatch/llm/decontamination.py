@@ -14,16 +14,16 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import expand, offsets_of, owners
 from tillwatch.llm.frames import attach, growing, store
-from tillwatch.llm.qgram_search import PassageIndex
-from tillwatch.llm.texts import Ragged, folded_characters, text_slices, utf8
+from tillwatch.llm.qgram_search import PassageIndex, longest_safe_q
+from tillwatch.llm.texts import Ragged, byte_lengths, folded_characters, text_slices, utf8
 from tillwatch.session import ship_package
 from tillwatch.sources.inputs import no_rows
 
-# Passages of so many characters are searched for at once. Their index, which is broadcast, stays under 100 MB.
+# Passages of so many characters are searched for at once. Their indexes, which are broadcast, take under 100 MB each.
 INDEX_CHARACTERS = 2_000_000
 
 _LETTERS_AND_DIGITS = "LMN"
-_MATCH_COLUMNS = {"doc_id": "long", "variant": "long", "passage": "string", "edits": "long"}
+_MATCH_COLUMNS = {"doc_id": "long", "variant": "long", "passage": "string", "edits": "long", "is_proof": "boolean"}
 
 
 @dataclass(frozen=True)
@@ -33,17 +33,20 @@ class LeakRule:
     Both are compared in lower case, with one space for anything but letters and digits. An item is cut into passages
     that overlap by half and have from ``passage_chars`` to twice as many characters; a shorter item is one passage.
     It is quoted if some passage occurs with at most ``max_edit_rate`` edits per character. An item that occurs whole
-    within that rate always has such a passage. Items under ``min_chars`` prove nothing and are passed over.
+    within that rate always has such a passage. Passages too short for the lemma to hold with ``q`` get a smaller one.
+
+    An item under ``min_bytes`` of UTF-8 occurs by chance. It must match exactly, and is weak evidence unless it is the
+    whole document.
     """
 
     max_edit_rate: float = 0.1
     q: int = 8
     passage_chars: int = 100
-    min_chars: int = 20
+    min_bytes: int = 20
 
     def __post_init__(self) -> None:
-        if not (1 <= self.q <= self.min_chars <= self.passage_chars <= 4096 and 0 <= self.max_edit_rate * self.q < 1):
-            raise ValueError("Need 1 <= q <= min_chars <= passage_chars <= 4096, and under one edit in q characters.")
+        if not (1 <= self.q <= self.min_bytes <= self.passage_chars <= 4096 and 0 <= self.max_edit_rate * self.q < 1):
+            raise ValueError("Need 1 <= q <= min_bytes <= passage_chars <= 4096, and under one edit in q characters.")
 
     def passages(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each item's passages."""
@@ -51,19 +54,33 @@ class LeakRule:
             folded = folded_characters(items["text"], _LETTERS_AND_DIGITS)
             lengths = folded.lengths - 2
             halves = 2 * np.maximum(lengths // self.passage_chars, 1)
-            counts = np.where(lengths >= self.min_chars, halves - 1, 0)
+            counts = np.where(lengths > 0, halves - 1, 0)
             item, half = owners(counts), expand(np.zeros_like(counts), counts)
             starts, ends = (folded.starts[item] + 1 + at * lengths[item] // halves[item] for at in (half, half + 2))
             text = folded.values.tobytes().decode("utf-32-le")
             passages = pa.array([text[start:end] for start, end in zip(starts, ends)], pa.string())
             yield pa.record_batch({"item_id": items["item_id"].take(item), "passage": passages})
 
+    def indexes(self, passages: pa.Array) -> list[tuple[PassageIndex, pa.Array]]:
+        """An index for each q that some passages need, with those passages."""
+        lengths = np.array([len(passage) for passage in passages.to_pylist()])
+        budgets = (lengths * self.max_edit_rate + 1e-9).astype(np.int64) * (byte_lengths(passages) >= self.min_bytes)
+        needed, indexes = np.minimum(longest_safe_q(lengths, budgets), self.q), []
+        for q in np.unique(needed).tolist():
+            own = passages.filter(needed == q)
+            characters = np.frombuffer("".join(own.to_pylist()).encode("utf-32-le"), np.uint32)
+            laid_out = Ragged(characters, offsets_of(lengths[needed == q]))
+            indexes.append((PassageIndex.build(laid_out, q, budgets[needed == q]), own))
+        return indexes
+
 
 def mark_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), index_characters: int = INDEX_CHARACTERS
 ) -> DataFrame:
     """Adds ``contaminated``, the sorted ``item_ids`` that a document quotes, and ``min_edits`` of its closest passage.
 
+    Items that are only weak evidence do not contaminate, and are listed apart as ``weak_item_ids``.
+
     The benchmark has ``item_id`` and ``text``. Documents are searched where they lie. A benchmark too large for one
     index is searched in shares, one scan each, with the same result.
 
@@ -84,14 +101,17 @@ def mark_contaminated(
     found = (_search(texts, distinct.where(share == number), rule) for number in range(shares))
     matches = reduce(DataFrame.union, found, no_rows(spark, _MATCH_COLUMNS)).join(passages, "passage")
     leaks = matches.groupBy(*keys).agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids"), F.min("edits").alias("min_edits")
+        F.expr("sort_array(collect_set(item_id) FILTER (WHERE is_proof)) AS item_ids"),
+        F.expr("min(edits) FILTER (WHERE is_proof) AS min_edits"),
+        F.expr("sort_array(collect_set(item_id) FILTER (WHERE NOT is_proof)) AS weak_item_ids"),
     )
 
     def verdict(leak: Column) -> Column:
         return F.struct(
-            leak.isNotNull().alias("contaminated"),
+            leak["min_edits"].isNotNull().alias("contaminated"),
             F.coalesce(leak["item_ids"], F.array()).alias("item_ids"),
             leak["min_edits"].alias("min_edits"),
+            F.coalesce(leak["weak_item_ids"], F.array()).alias("weak_item_ids"),
         )
 
     return attach(docs, growing(store(leaks, "leaks")), keys, verdict)
@@ -102,17 +122,18 @@ def _search(texts: DataFrame, share: DataFrame, rule: LeakRule) -> DataFrame:
     passages = share.toArrow()["passage"].combine_chunks()
     if not len(passages):
         return no_rows(texts.sparkSession, _MATCH_COLUMNS)
-    strings = passages.to_pylist()
-    characters = np.frombuffer("".join(strings).encode("utf-32-le"), np.uint32)
-    index = PassageIndex.build(Ragged(characters, offsets_of(list(map(len, strings)))), rule.q, rule.max_edit_rate)
-    shared = texts.sparkSession.sparkContext.broadcast((index, passages))
+    shared = texts.sparkSession.sparkContext.broadcast(rule.indexes(passages))
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index, passages = shared.value
         for docs in (batch[rows] for batch in batches for rows in text_slices(batch["text"])):
-            for text, passage, edits in index.search(folded_characters(docs["text"], _LETTERS_AND_DIGITS)):
-                columns = [docs["doc_id"].take(text), docs["variant"].take(text), passages.take(passage), edits]
-                yield pa.record_batch(columns, names=list(_MATCH_COLUMNS))
+            folded = folded_characters(docs["text"], _LETTERS_AND_DIGITS)
+            for index, indexed in shared.value:
+                for text, passage, edits in index.search(folded):
+                    quoted = indexed.take(passage)
+                    is_whole = index.passages.lengths[passage] == folded.lengths[text] - 2
+                    is_proof = is_whole | (byte_lengths(quoted) >= rule.min_bytes)
+                    columns = [docs["doc_id"].take(text), docs["variant"].take(text), quoted, edits, is_proof]
+                    yield pa.record_batch(columns, names=list(_MATCH_COLUMNS))
 
     matches = store(texts.mapInArrow(scan, no_rows(texts.sparkSession, _MATCH_COLUMNS).schema), "benchmark-matches")
     shared.destroy()

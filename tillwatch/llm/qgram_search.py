@@ -24,9 +24,9 @@ _DIAGONAL_BITS = 40
 _FAR = 1 << 14
 
 
-def edit_budgets(lengths: np.ndarray, q: int, max_edit_rate: float) -> np.ndarray:
-    """The edits allowed in passages of these lengths. In very short ones, no more than leave one q-gram whole."""
-    return np.minimum(np.floor(lengths * max_edit_rate + 1e-9).astype(np.int64), lengths // q - 1)
+def longest_safe_q(lengths: np.ndarray, budgets: np.ndarray) -> np.ndarray:
+    """For each passage, the largest q for which its edits must leave a q-gram whole."""
+    return lengths // (budgets + 1)
 
 
 @dataclass(frozen=True)
@@ -40,15 +40,17 @@ class PassageIndex:
     places: Ragged
 
     @classmethod
-    def build(cls, passages: Ragged, q: int, max_edit_rate: float) -> PassageIndex:
-        """Index passages of at least ``q`` characters."""
+    def build(cls, passages: Ragged, q: int, budgets: np.ndarray) -> PassageIndex:
+        """Index passages, each with the number of edits that it is allowed."""
+        if (longest_safe_q(passages.lengths, budgets) < q).any():
+            raise ValueError(f"Some passage could match without sharing any {q}-gram.")
         counts = passages.lengths - q + 1
         hash_bits = min(int(counts.sum()).bit_length() + 4, 23)
         slots = _slots(passages.values, q, hash_bits)[expand(passages.starts, counts)]
         # Adding a position in the text to such a place gives the hit.
         places = (owners(counts) << _DIAGONAL_BITS) - expand(np.zeros_like(counts), counts)
         by_slot = Ragged(places[np.argsort(slots)], offsets_of(np.bincount(slots, minlength=1 << hash_bits)))
-        return cls(passages, edit_budgets(passages.lengths, q, max_edit_rate), q, hash_bits, by_slot)
+        return cls(passages, budgets, q, hash_bits, by_slot)
 
     @property
     def _half_band_bits(self) -> int:

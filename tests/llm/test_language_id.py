@@ -83,4 +83,23 @@ def test_reading_addresses_and_markup(spark):
     host = host_of(F.lit("HTTPS://name@WWW.Example.co.uk.:8080/a?b=//c"))
     columns = host, domain_of(host), suffix_of(host), declared_language(F.lit(html)), visible_text(F.lit(html))
     *found, text = spark.range(1).select(*columns).first()
-    assert (*found, text.split()) == ("www.example.co.uk", "example.co.uk", "uk", "es", ["a", "b"])
+    assert (*found, text.split()) == ("www.example.co.uk", "example.co.uk", "uk", "es", ["a&", "b"])
+
+
+def test_only_whole_tag_names_hide_text_and_references_are_decoded(spark):
+    cases = [
+        ("<nav-bar>one</nav-bar>two", "one two"),
+        ("<footer-links/>one<script src='a'/>two", "one two"),
+        ("one<NAV class='a'>menu</nav >two<footer>end", "one two"),
+        ("gr&ouml;&szlig;er &#20013;&#x6587; &lt;b&gt; R&D", "größer 中文 <b> R&D"),
+        ("", ""),
+        (None, None),
+    ]
+    pages = spark.createDataFrame([case[:1] for case in cases], "html string")
+    assert_rows(pages.select("html", F.trim(F.regexp_replace(visible_text(F.col("html")), " +", " "))), cases)
+
+
+def test_a_very_long_page_with_clashing_columns_is_read_to_its_end(spark, two_languages):
+    html = f"<nav-bar>{'<br>' * 200_000}<script>{FRENCH * 20_000}</script>{GERMAN}"
+    pages = frame(spark, [(1, html)]).withColumnRenamed("text", "html").withColumn("url", F.lit("a.org"))
+    assert tuples(identify_page_languages(pages, two_languages), "language", "host") == [("de", "extra")]

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import re
+from html import unescape
+
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Comments, elements that hold no running text, all other tags, and character references.
-_NOT_TEXT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w{1,32};"
-_ROOT_LANGUAGE = r"""(?i)<html\b[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
-_META_LANGUAGE = r"""(?i)<meta\b(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+# Comments, elements that hold no running text, and all other tags.
+_NOT_TEXT = r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer)(?:\s[^<>]*+)?(?<!/)>.*?(?:</\1\s*>|\z)|<[^<>]*+>"
+_REFERENCE = re.compile(r"&#?\w{1,32};?")
+_ROOT_LANGUAGE = r"""(?i)<html(?=\s)[^<>]*?[\s:]lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
+_META_LANGUAGE = r"""(?i)<meta(?=\s)(?=[^<>]*content-language)[^<>]*?\scontent\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 
 
 def _first_group(text: Column, pattern: str) -> Column:
@@ -16,8 +21,14 @@ def _first_group(text: Column, pattern: str) -> Column:
 
 
 def visible_text(html: Column) -> Column:
-    """A page's running text."""
-    return F.regexp_replace(html, _NOT_TEXT, " ")
+    """A page's running text, with its character references decoded."""
+
+    @F.arrow_udf("string")
+    def decoded(texts: pa.Array) -> pa.Array:
+        plain = (None if text is None else text.decode(errors="replace") for text in texts.to_pylist())
+        return pa.array((text and _REFERENCE.sub(lambda name: unescape(name[0]), text) for text in plain), pa.string())
+
+    return decoded(F.regexp_replace(html, _NOT_TEXT, " ").cast("binary"))
 
 
 def declared_language(html: Column) -> Column:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,6 +42,16 @@ class ChatTemplate:
 
         return F.array_join(F.transform(turns, digits), "")
 
+    def has_markers(self, turns: Column) -> Column:
+        """Whether some role or text holds what opens or ends a turn, and could so pass for several turns."""
+        markers = [marker.strip() for marker in (self.before_role, self.end_of_turn) if marker.strip()]
+
+        def is_marked(turn: Column) -> Column:
+            found = (turn[field].contains(marker) for field in ("role", "text") for marker in markers)
+            return reduce(or_, found, F.lit(False))
+
+        return F.exists(turns, is_marked)
+
     def _body(self, turn: Column) -> Column:
         return F.concat(turn["text"], F.lit(self.end_of_turn))
 
@@ -51,7 +63,8 @@ def format_preferences(chosen: DataFrame, rejected: DataFrame, template: ChatTem
     trained turn, it also takes that turn's header. ``chosen`` and ``rejected`` render the rest, so that the prompt
     followed by either is its whole conversation, and ``chosen_mask`` and ``rejected_mask`` mark their characters
     that count for the loss. No pair is dropped: ``status`` is ``ok``, ``unpaired`` (a side has no turns),
-    ``identical``, or ``nothing_to_learn`` (a side has no trained turn after the prompt).
+    ``has_markers`` (a role or text holds the template's markers, and would forge turns), ``identical``, or
+    ``nothing_to_learn`` (a side has no trained turn after the prompt).
 
     A null text is empty and a null role is ``unknown``. Turns are ordered by number, nulls first, then by role and
     text. Repeated rows count once. Rows without a ``conv_id`` belong to no pair. Other columns are ignored. Texts
@@ -82,6 +95,7 @@ def _split_pair(shared: Column, template: ChatTemplate) -> Column:
     opening = F.when(answers[0] & answers[1], template.header(F.lit(template.trained_role))).otherwise("")
     status = (
         F.when((F.size("chosen") == 0) | (F.size("rejected") == 0), "unpaired")
+        .when(template.has_markers(F.concat(*SIDES)), "has_markers")
         .when(F.size(rests[0]) + F.size(rests[1]) == 0, "identical")
         .when(learns[0] & learns[1], "ok")
         .otherwise("nothing_to_learn")

@@ -7,9 +7,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, records, tuples
-from tillwatch.llm.multiprobe import HashFamily, HashTables
+from tillwatch.llm import neighbours
+from tillwatch.llm.multiprobe import Cell, HashFamily, unit_vectors
 from tillwatch.llm.neighbours import nearest_neighbours
 from tillwatch.llm.queries import embedding_neighbours, read_table
+from tillwatch.llm.texts import Ragged
 
 
 def table(spark, rows):
@@ -50,18 +52,36 @@ def test_recall_and_ties_with_many_shards_and_a_third_of_the_rows_alike(spark, t
 
 def test_probes_start_at_the_own_bucket_and_meet_few_rows_of_clustered_data():
     vectors, family = clustered(3000), HashFamily(radius=0.3)
-    tables = HashTables(family, np.arange(3000), vectors)
-    positions = family.project(vectors[:20] / np.linalg.norm(vectors[:20], axis=1, keepdims=True))
-    for own, probes in zip(family.buckets(positions), family.probe_sequences(positions)):
+    positions = family.project(unit_vectors(vectors))
+    cell = Cell(np.arange(3000), vectors, Ragged(family.buckets(positions).ravel(), family.tables * np.arange(3001)))
+    for own, probes in zip(family.buckets(positions), family.probe_sequences(positions[:20])):
         assert probes[0] in own and len(set(probes)) == len(probes) > family.tables
-        assert len(tables.candidates(probes)) < 150
+        assert len(cell.candidates(probes)) < 150
+
+
+def test_over_128_cells_few_rows_are_reranked_and_only_strays_search_wider(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "bucket_count", lambda spark, n_bytes: 128)
+    vectors = clustered(9_000)
+    vectors[[50, 100]] = np.random.default_rng(1).standard_normal((2, 32))
+    rows = table(spark, list(enumerate(vectors.tolist())))
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0")).toArrow()
+    assert recall(found, vectors) >= 0.95
+    reranked = dict(tuples(found, "query_id", "n_reranked"))
+    assert np.mean(list(reranked.values())) < 0.05 * len(vectors)
+    assert np.median(list(reranked.values())) < 0.02 * len(vectors) < min(reranked[50], reranked[100])
+
+
+def test_very_long_vectors_meet_only_their_like(spark):
+    long = np.random.default_rng(0).standard_normal(20_000)
+    rows = table(spark, [(0, long.tolist()), (1, (2 * long).tolist()), (2, (-long).tolist()), (3, [1.0])])
+    assert_rows(nearest_neighbours(rows, rows.where("vec_id = 0"), k=1).drop("n_reranked"), [(0, 1, 1, 1.0)])
 
 
 def test_odd_rows_take_no_part_and_few_candidates_are_all_returned(spark):
     usable = 2 * [(0, [1.0, 0.0]), (1, [-1e300, 0.0]), (2, [0.0, 1e-300]), (3, [0.0, 2.0]), (3, [5.0, 0.0])]
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [1.0, 0.0, 0.0]]
     rows = table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 4)])
-    found = nearest_neighbours(rows, rows.where("vec_id NOT BETWEEN 1 AND 3"))
+    found = nearest_neighbours(rows, rows.where("vec_id NOT BETWEEN 1 AND 3")).drop("n_reranked")
     assert_rows(found, [(0, 1, 2, 0.0), (0, 2, 3, 0.0), (0, 3, 1, -1.0)])
     assert found.dtypes == [("query_id", "bigint"), ("rank", "int"), ("vec_id", "bigint"), ("score", "double")]
 

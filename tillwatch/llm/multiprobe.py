@@ -8,9 +8,8 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tillwatch.llm.arrays import expand
-
-_QUERIES_AT_ONCE = 16
+from tillwatch.llm.arrays import expand, owners
+from tillwatch.llm.texts import Ragged
 
 # The standard normal distribution function, to interpolate in.
 _DEVIATIONS = np.linspace(-8, 8, 1601)
@@ -27,10 +26,10 @@ class HashFamily:
     """
 
     radius: float = 1.0
-    tables: int = 32
-    hashes: int = 12
+    tables: int = 6
+    hashes: int = 10
     slot_radii: float = 2.5
-    probes: int = 64
+    probes: int = 256
     success: float = 0.97
     seed: int = 0
 
@@ -87,35 +86,34 @@ def rescaled(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return vectors, np.sqrt((vectors * vectors).sum(axis=1))
 
 
-class HashTables:
-    """The index of one shard of vectors."""
+def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    """The vectors scaled to length 1."""
+    vectors, lengths = rescaled(vectors)
+    return vectors / lengths[:, None]
+
+
+class Cell:
+    """Some buckets of the index, from vectors that each come with those of their buckets that lie here."""
 
-    def __init__(self, family: HashFamily, ids: np.ndarray, vectors: np.ndarray):
-        self.family, self.ids = family, ids
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, buckets: Ragged):
+        self.ids = ids
         self.vectors, self.lengths = rescaled(vectors)
-        parts = np.array_split(self.vectors / self.lengths[:, None], len(ids) // 4096 + 1)
-        buckets = np.concatenate([family.buckets(family.project(part)) for part in parts]).ravel()
-        order = np.argsort(buckets)
-        self.buckets, self.rows = buckets[order], order // family.tables
-
-    def search(self, ids: np.ndarray, vectors: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For each query, the ids and cosines of its ``k`` best candidates. If it meets too few, all rows count."""
-        vectors, lengths = rescaled(vectors)
-        for start in range(0, len(ids), _QUERIES_AT_ONCE):
-            some = slice(start, start + _QUERIES_AT_ONCE)
-            sequences = self.family.probe_sequences(self.family.project(vectors[some] / lengths[some, None]))
-            for own_id, vector, length, buckets in zip(ids[some], vectors[some], lengths[some], sequences):
-                rows = self.candidates(buckets)
-                rows = rows[self.ids[rows] != own_id]
-                if len(rows) < k:
-                    rows = np.flatnonzero(self.ids != own_id)
-                # Row by row, equal vectors get equal scores to the last bit. A matrix product does not promise that.
-                scores = np.einsum("ij,j->i", self.vectors[rows], vector) / (self.lengths[rows] * length)
-                if len(rows) > k:
-                    good = scores >= np.partition(scores, -k)[-k]
-                    rows, scores = rows[good], scores[good]
-                best = np.lexsort([self.ids[rows], -scores])[:k]
-                yield self.ids[rows[best]], scores[best]
+        order = np.argsort(buckets.values)
+        self.buckets, self.rows = buckets.values[order], owners(buckets.lengths)[order]
+
+    def search(self, own_id: int, query: np.ndarray, probes: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and cosines of the ``k`` best rows in the probed buckets, and how many rows were compared."""
+        (vector,), (length,) = rescaled(query[None])
+        rows = self.candidates(probes)
+        rows = rows[self.ids[rows] != own_id]
+        n_compared = len(rows)
+        # Row by row, equal vectors get equal scores to the last bit. A matrix product does not promise that.
+        scores = np.einsum("ij,j->i", self.vectors[rows], vector) / (self.lengths[rows] * length)
+        if n_compared > k:
+            good = scores >= np.partition(scores, -k)[-k]
+            rows, scores = rows[good], scores[good]
+        best = np.lexsort([self.ids[rows], -scores])[:k]
+        return self.ids[rows[best]], scores[best], n_compared
 
     def candidates(self, buckets: np.ndarray) -> np.ndarray:
         """The rows in any of the buckets, each once."""

@@ -1,26 +1,36 @@
 """Approximate nearest neighbours by cosine, with multiprobe p-stable hashing and exact reranking.
 
-Vectors are dealt by id into shards of bounded size, each with its own hash tables, so a bucket that holds a third
-of all rows weighs on no task more than on another. Queries visit the shards in blocks of bounded size.
+The buckets of all tables are dealt into cells of bounded size, a crowded bucket in several shards. A query's probes
+are worked out once, and it goes only to the cells that hold one of them. Vectors in buckets that no query probes stay
+where they are. Queries whose merged candidates are too few or too far are searched again with wider buckets.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.llm.frames import bucket_bytes, store
-from tillwatch.llm.multiprobe import HashFamily, HashTables, rescaled
+from tillwatch.llm.frames import bucket_bytes, bucket_count, growing, store
+from tillwatch.llm.multiprobe import Cell, HashFamily, unit_vectors
+from tillwatch.llm.texts import flat_lists
 from tillwatch.session import ship_package
 
-# The radius is fitted on at most this many vectors, and on no more than fit into one shard.
-FIT_SAMPLE_ROWS = 20_000
-_FIT_QUERIES = 200
+# The radius is fitted on at most this many queries, which are sent to every task.
+FIT_QUERIES = 128
+
+# An answer is trusted if its last neighbour lies within this many radii. Unit vectors are at most 2 apart.
+_TRUSTED_RADII = 1.25
+_FARTHEST = 2.0
+
+_SHARDS_PER_CELL = 4
+_ROWS_AT_ONCE = 256
 
 
 def nearest_neighbours(
@@ -28,50 +38,42 @@ def nearest_neighbours(
     queries: DataFrame,
     k: int = 5,
     family: HashFamily = HashFamily(),
-    fit_sample_rows: int = FIT_SAMPLE_ROWS,
+    fit_queries: int = FIT_QUERIES,
 ) -> DataFrame:
     """For each query the ``k`` nearest vectors found: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
     Both tables have ``vec_id`` and ``embedding``. The score is the exact cosine in double precision, and ties go to
     the smaller id. A query never finds its own id, and gets fewer than ``k`` rows only if there are no more.
-    The family's radius is fitted on a sample of the vectors, unless ``fit_sample_rows`` is 0.
+    ``n_reranked`` counts the cosines that the search which answered it took. The family's radius is fitted on a sample
+    of the queries against all vectors, unless ``fit_queries`` is 0.
 
     A row takes no part if its id is null, or its vector is null, empty, zero, or has a null or non-finite
-    component. Of rows with equal ids, the least vector counts. Only vectors of equal length are compared.
+    component. Of rows with equal ids, the least vector counts. Vectors may have any length, and only those of equal
+    length are compared.
     """
     if k < 1:
         raise ValueError("Ask for at least one neighbour.")
-    spark = vectors.sparkSession
-    ship_package(spark)
-    vectors, queries = store(_usable(vectors), "vectors"), store(_usable(queries), "query-vectors")
-    limit = 2 * bucket_bytes(spark)
-    if fit_sample_rows:
-        family = replace(family, radius=_neighbour_distance(vectors, k, fit_sample_rows, limit))
-
-    def parts(rows: DataFrame, at_least: int) -> int:
-        return max(at_least, math.ceil((rows.agg(F.sum(8 * F.col("length") + 64)).first()[0] or 0) / limit))
-
-    shards, blocks = parts(vectors, spark.sparkContext.defaultParallelism), parts(queries, 1)
-
-    def cells(rows: DataFrame, dealt: str, n_dealt: int, copied: str, n_copied: int) -> GroupedData:
-        rows = rows.withColumn(dealt, F.pmod(F.xxhash64("vec_id"), n_dealt).cast("int"))
-        rows = rows.withColumn(copied, F.explode(F.sequence(F.lit(0), F.lit(n_copied - 1))))
-        return rows.repartition(shards * blocks, "length", "shard", "block").groupBy("length", "shard", "block")
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        found = list(HashTables(family, *_matrix(shard)).search(*_matrix(block), k)) if shard and block else []
-        return pa.table(
-            {
-                "query_id": np.repeat(block["vec_id"].to_numpy()[: len(found)], [len(ids) for ids, _ in found]),
-                "vec_id": np.concatenate([np.empty(0, np.int64), *(ids for ids, _ in found)]),
-                "score": np.concatenate([np.empty(0), *(scores for _, scores in found)]),
-            }
-        )
-
-    indexed, asking = cells(vectors, "shard", shards, "block", blocks), cells(queries, "block", blocks, "shard", shards)
-    found = indexed.cogroup(asking).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    ship_package(vectors.sparkSession)
+    # Ties go to the smaller id, so later copies of a vector can be in no answer.
+    copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
+    vectors = store(_usable(vectors).withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy"), "vectors")
+    waiting, answers, least_radius = store(_usable(queries), "query-vectors"), [], 1e-3
+
+    while True:
+        fitted = _neighbour_distance(vectors, waiting, k, fit_queries) if fit_queries else family.radius
+        radius = max(fitted, least_radius)
+        if radius >= _FARTHEST:
+            answers.append(_search(vectors, waiting, k, replace(family, tables=1, hashes=0)))
+            break
+        found = store(_search(vectors, waiting, k, replace(family, radius=radius)), "neighbours")
+        is_near = F.col("score") >= 1 - (_TRUSTED_RADII * radius) ** 2 / 2
+        answered = growing(found.where((F.col("rank") == k) & is_near).select("query_id"))
+        answers.append(found.join(answered, "query_id", "left_semi"))
+        waiting = store(waiting.join(answered.toDF("vec_id"), "vec_id", "left_anti"), "query-vectors")
+        if waiting.isEmpty():
+            break
+        least_radius = 2 * radius
+    return reduce(DataFrame.union, answers)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -82,24 +84,90 @@ def _usable(rows: DataFrame) -> DataFrame:
     return one_per_id.withColumn("length", F.size(vector))
 
 
-def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    return rows["vec_id"].to_numpy(), rows["embedding"].combine_chunks().flatten().to_numpy().reshape(len(rows), -1)
-
+def _search(vectors: DataFrame, queries: DataFrame, k: int, family: HashFamily) -> DataFrame:
+    """Each query's ranked best among the rows of the buckets that it probes."""
+    spark, bucket = vectors.sparkSession, ["length", "bucket"]
+    entries = store(_in_buckets(vectors, family, family.buckets), "index-entries")
+    sizes = entries.groupBy(*bucket).agg(F.sum(8 * F.col("length") + 64).alias("n_bytes"))
+    sizes = sizes.withColumn("n_shards", F.ceil(F.col("n_bytes") * _SHARDS_PER_CELL / bucket_bytes(spark)))
+    probes = store(_in_buckets(queries, family, family.probe_sequences).join(growing(sizes), bucket), "probes")
+    probed = probes.drop("vec_id").distinct()
+    n_cells = bucket_count(spark, probed.agg(F.sum("n_bytes")).first()[0] or 0)
+
+    def in_cells(shards: DataFrame, rows: DataFrame) -> DataFrame:
+        """Each row once for every cell that has one of its shards, with those shards' buckets."""
+        cell = F.pmod(F.xxhash64("bucket", "shard"), n_cells).cast("int").alias("cell")
+        visits = shards.groupBy("vec_id", cell).agg(F.collect_set("bucket").alias("buckets"))
+        return rows.join(growing(visits), "vec_id").repartition(n_cells, "length", "cell")
+
+    held = entries.join(growing(probed), bucket).withColumn("shard", F.pmod(F.xxhash64("vec_id"), "n_shards"))
+    asked = probes.withColumn("shard", F.expr("explode(sequence(0L, n_shards - 1))"))
+
+    def rerank(members: pa.Table, visitors: pa.Table) -> pa.Table:
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0), np.empty(0, np.int64))]
+        if members and visitors:
+            cell, probes = Cell(*_matrix(members), flat_lists(members["buckets"])), flat_lists(visitors["buckets"])
+            for number, (own_id, query) in enumerate(zip(*_matrix(visitors))):
+                ids, scores, n_compared = cell.search(own_id, query, probes[number], k)
+                found.append((np.full(len(ids), own_id), ids, scores, n_compared * (np.arange(len(ids)) == 0)))
+        return pa.table(list(map(np.concatenate, zip(*found))), names=["query_id", "vec_id", "score", "n"])
+
+    members, visitors = (in_cells(*side).groupBy("length", "cell") for side in ((held, vectors), (asked, queries)))
+    of_query = Window.partitionBy("query_id")
+    rank = F.row_number().over(of_query.orderBy(F.desc("score"), "vec_id"))
+    return (
+        members.cogroup(visitors)
+        .applyInArrow(rerank, "query_id long, vec_id long, score double, n long")
+        .groupBy("query_id", "vec_id")
+        .agg(F.max("score").alias("score"), F.sum("n").alias("n"))
+        .select("query_id", rank.alias("rank"), "vec_id", "score", F.sum("n").over(of_query).alias("n_reranked"))
+        .where(F.col("rank") <= k)
+    )
+
+
+def _in_buckets(rows: DataFrame, family: HashFamily, choose: Callable[[np.ndarray], Iterable[np.ndarray]]) -> DataFrame:
+    """Each row's id beside every bucket that ``choose`` gives for its projections."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for ids, units in _unit_blocks(batches):
+            buckets = list(choose(family.project(units)))
+            ids = np.repeat(ids, list(map(len, buckets)))
+            lengths = np.full(len(ids), units.shape[1], np.int32)
+            yield pa.record_batch({"vec_id": ids, "length": lengths, "bucket": np.concatenate(buckets)})
+
+    return rows.mapInArrow(hashed, "vec_id long, length int, bucket long")
 
-def _neighbour_distance(vectors: DataFrame, k: int, sample_rows: int, sample_bytes: int) -> float:
-    """How far apart unit vectors and their k-th neighbours are, in nine cases of ten.
 
-    Copies count once. Neighbours in a sample are further apart than in the whole table, which errs towards recall.
-    """
-    usual = vectors.groupBy("length").count().orderBy(F.desc("count"), "length").first()
-    if usual is None:
-        return 1.0
-    wanted = max(2, min(sample_rows, sample_bytes // (8 * usual["length"])))
-    drawn = F.pmod(F.xxhash64("vec_id", F.lit("fit")), usual["count"]) < wanted
-    sample = vectors.where((F.col("length") == usual["length"]) & drawn).orderBy("vec_id").limit(wanted).toArrow()
-    if len(sample) < 2:
-        return 1.0
-    scaled, lengths = rescaled(np.unique(_matrix(sample)[1], axis=0))
-    units = scaled / lengths[:, None]
-    cosines = np.sort(units[:: len(units) // _FIT_QUERIES + 1] @ units.T)[:, -min(k + 1, len(units))]
-    return max(math.sqrt(max(2 - 2 * np.quantile(cosines, 0.1), 0)), 1e-3)
+def _matrix(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    return rows["vec_id"].to_numpy(), flat_lists(rows["embedding"]).values.reshape(len(rows), -1)
+
+
+def _unit_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ids and unit vectors of a few rows of one length at a time."""
+    for batch in batches:
+        lengths = batch["length"].to_numpy()
+        for length in np.unique(lengths):
+            ids, vectors = _matrix(pa.table(batch.filter(lengths == length)))
+            for start in range(0, len(ids), _ROWS_AT_ONCE):
+                yield ids[start : start + _ROWS_AT_ONCE], unit_vectors(vectors[start : start + _ROWS_AT_ONCE])
+
+
+def _neighbour_distance(vectors: DataFrame, queries: DataFrame, k: int, n_sampled: int) -> float:
+    """How far apart, as unit vectors, sampled queries and their k-th nearest of all rows are in nine cases of ten."""
+    drawn = queries.select("vec_id").orderBy(F.xxhash64("vec_id"), "vec_id").limit(n_sampled)
+    sample = list(_unit_blocks(queries.join(F.broadcast(drawn), "vec_id").toArrow().combine_chunks().to_batches()))
+
+    def closest(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = [np.full((len(own_ids), k), -1.0) for own_ids, _ in sample]
+        for ids, units in _unit_blocks(batches):
+            for number, (own_ids, asking) in enumerate(sample):
+                if asking.shape[1] == units.shape[1]:
+                    cosines = np.where(own_ids[:, None] == ids, -1, asking @ units.T)
+                    best[number] = np.partition(np.hstack([best[number], cosines]), -k)[:, -k:]
+        for (own_ids, _), cosines in zip(sample, best):
+            yield pa.record_batch({"query_id": np.repeat(own_ids, k), "score": cosines.ravel()})
+
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score")))
+    ranked = vectors.mapInArrow(closest, "query_id long, score double").withColumn("rank", rank)
+    cosines = [row.score for row in ranked.where(F.col("rank") == k).collect()]
+    return math.sqrt(max(2 - 2 * np.quantile(cosines or [-1.0], 0.1), 0))

@@ -87,6 +87,12 @@ def flat_bytes(texts: pa.Array | pa.ChunkedArray) -> Ragged:
     return Ragged(np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0])
 
 
+def flat_lists(lists: pa.ChunkedArray) -> Ragged:
+    """The numbers of Arrow lists, none of which is null."""
+    whole = lists.combine_chunks()
+    return Ragged(whole.flatten().to_numpy(), offsets_of(whole.value_lengths().to_numpy()))
+
+
 def arrow_texts(data: np.ndarray | pa.Buffer | bytes, lengths: np.ndarray) -> pa.Array:
     """Bytes laid end to end, as Arrow texts of the given lengths."""
     buffers = [None, pa.py_buffer(offsets_of(lengths)), pa.py_buffer(data)]

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.bpe import Vocabulary, decode, encode
 from tillwatch.llm.decontamination import mark_contaminated
+from tillwatch.llm.frames import store
 from tillwatch.llm.importance import labelled_target, resample
 from tillwatch.llm.jaccard_join import JaccardJoin
 from tillwatch.llm.language_id import identify_languages, identify_page_languages
@@ -21,8 +22,17 @@ from tillwatch.llm.line_dedup import remove_repeated_lines
 from tillwatch.llm.neighbours import nearest_neighbours
 from tillwatch.llm.substring_dedup import remove_repeated_windows
 from tillwatch.llm.suffix_dedup import remove_repeated_bytes
+from tillwatch.llm.target_resampling import draw_like_target
+from tillwatch.llm.toxicity import ToxicityModel
+from tillwatch.llm.whitening import Whitening
 from tillwatch.sources.inputs import input_path
 
+# The score from which a text is taken to be toxic.
+TOXIC_FROM = 0.7
+
+# The grid on which embeddings are quantised: its steps per unit, and the number that stands for zero.
+GRID_STEPS, GRID_ZERO = 64, 1_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One of the corpus tables of a data folder."""
@@ -112,3 +122,51 @@ def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     share = labels.agg(F.avg((F.col("quality") == 1).cast("double"))).first()[0] or 0.0
     sample = resample(docs, target, round(share * docs.count()))
     return sample.select("doc_id", "log_weight", "sampling_key", "selected")
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each quantised embedding's first 16 whitened components, fitted on the ``n`` distinct ones.
+
+    ``deviation`` is its exact squared distance from their mean, times n squared; null if that exceeds 64 bits.
+    ``explained`` and ``identity_error`` tell how much each component holds and how white the result is. A vector with
+    an entry beyond the grid's 64 bits takes no part.
+    """
+    entry = f"if(abs(c) < {2**62 // GRID_STEPS}, floor({GRID_STEPS} * double(c)) + {GRID_ZERO}, NULL)"
+    on_grid = f"transform(embedding, c -> {entry}) AS embedding"
+    vectors = store(read_table(spark, data_dir, "embeddings").selectExpr("vec_id", on_grid), "quantised")
+    distinct = store(vectors.select("embedding").distinct(), "distinct-vectors")
+    whitening = Whitening.fit(distinct, n_components=16)
+
+    entries = distinct.where(whitening.covers()).selectExpr("posexplode(embedding)")
+    sums = F.lit([total for _, total in sorted(entries.groupBy("pos").agg(F.try_sum("col")).collect())])
+    n = F.lit(whitening.n).cast("long")
+    gaps = F.zip_with("embedding", sums.cast("array<long>"), lambda x, s: F.try_subtract(F.try_multiply(n, x), s))
+    deviation = F.aggregate(gaps, F.lit(0).cast("long"), lambda total, gap: F.try_add(total, F.try_multiply(gap, gap)))
+    return (
+        whitening.apply(vectors.where(whitening.covers()))
+        .select("vec_id", deviation.alias("deviation"), "whitened")
+        .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+        .select(
+            "vec_id",
+            (F.col("place") + 1).alias("component"),
+            n.alias("n"),
+            "deviation",
+            "whitened",
+            F.get(F.lit(whitening.explained.tolist()).cast("array<double>"), "place").alias("explained"),
+            F.lit(whitening.identity_error(distinct)).alias("identity_error"),
+        )
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A third of the ids is ``held_out`` from training, so that the model can be judged."""
+    docs, held_out = read_table(spark, data_dir, "documents"), F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    model = ToxicityModel.fit(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("toxicity") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(docs).select("doc_id", held_out.alias("held_out"), F.col("toxicity").alias("score"), predicted)
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark's texts, and its rank if it is among the 5 % that are drawn."""
+    draw = draw_like_target(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    return draw.select("doc_id", "n_features", "weight", "score", "rank")

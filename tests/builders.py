@@ -76,6 +76,11 @@ def traffic(n_rows: int, seed: int = 1, seconds_apart: float = 5) -> list[dict]:
     return rows
 
 
+def arrivals(n_rows: int, **options) -> list[dict]:
+    """Traffic in the order of arrival."""
+    return sorted(traffic(n_rows, **options), key=lambda row: (row["arrived_at"], row["msg_id"]))
+
+
 def _payment(draw: random.Random, number: int, is_attack: bool) -> dict:
     is_fraud = draw.random() < (0.25 if is_attack else 0.03)
     amount = round(draw.gauss(2_000, 600) if is_fraud else draw.gauss(200, 80), 2)

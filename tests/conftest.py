@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import os
+from itertools import pairwise
+from pathlib import Path
 
 import pytest
 
+from tests.builders import frame
 from tillwatch.ordering.blocks import BLOCK_ROWS_SETTING
 from tillwatch.session import build_session
 from tillwatch.sources.layout import Layout
+from tillwatch.sources.topics import PARQUET, Topic
+from tillwatch.streaming.runner import Feed
 
 
 @pytest.fixture(scope="session")
@@ -42,3 +47,29 @@ def block_rows(spark):
 @pytest.fixture
 def at(tmp_path) -> Layout:
     return Layout(str(tmp_path / "out"))
+
+
+@pytest.fixture
+def feed(tmp_path) -> Feed:
+    return Feed(str(tmp_path / "source"), str(tmp_path / "restart"), PARQUET, drain=True)
+
+
+@pytest.fixture
+def play(spark, feed):
+    """Runs a service on batches of rows, with a restart after each. The second batch is run twice.
+
+    Spark repeats a batch whose commit marker is missing, as it is if the service dies just before writing it.
+    """
+
+    def run(schema, rows, cuts, start):
+        for number, (low, high) in enumerate(pairwise([0, *cuts, len(rows)])):
+            Topic(spark, feed.source, schema, PARQUET).publish(frame(spark, schema, rows[low:high][::-1]), number)
+            start().awaitTermination()
+            if number == 1:
+                commits = Path(feed.restart, "progress", "commits")
+                latest = max(int(marker.name) for marker in commits.glob("[0-9]*"))
+                for marker in (commits / str(latest), commits / f".{latest}.crc"):
+                    marker.unlink(missing_ok=True)
+                start().awaitTermination()
+
+    return run

@@ -14,7 +14,6 @@ from tillwatch.operators.enrichment import enrich
 from tillwatch.operators.late_windows import incomplete_windows
 from tillwatch.operators.users import label_by_rules
 from tillwatch.schemas import RAW_TRANSACTIONS
-from tillwatch.sources.inputs import no_rows
 from tillwatch.sources.snapshots import Snapshots
 
 STATISTICS = ("msg_id", "amount_mean_60s", "amount_std_60s", "amount_zscore")
@@ -79,17 +78,18 @@ DISORDER = {
 @pytest.mark.parametrize("rows", DISORDER.values(), ids=DISORDER)
 def test_windows_on_arrival_carry_over_blocks_and_batches(spark, block_rows, rows):
     block_rows(40)
-    arrivals, entries, measured = by_hand.in_order(rows, "arrived_at"), no_rows(spark, WINDOW_ENTRIES), []
-    for batch in (arrivals[:400], arrivals[400:]):
-        enriched, entries = enrich_arrivals(frame(spark, RAW_TRANSACTIONS, batch), entries)
+    arrivals, kept, measured = by_hand.in_order(rows, "arrived_at"), [], []
+    for number, batch in enumerate([arrivals[:380], arrivals[380:400], arrivals[400:]]):
+        panes = frame(spark, WINDOW_ENTRIES | {"pane": "bigint"}, kept) if kept else None
+        enriched, entries = enrich_arrivals(frame(spark, RAW_TRANSACTIONS, batch), panes)
         measured += tuples(enriched, *STATISTICS)
-        entries = frame(spark, WINDOW_ENTRIES, records(entries))
+        kept += [entry | {"pane": number} for entry in records(entries)]
     assert_rows(measured, by_hand.windows_on_arrival(rows))
 
 
 def test_idle_users_and_expelled_entries_are_forgotten(spark):
     rows = events({"t": 0}, {"t": 0.1, "user_id": 2}, {"t": 60, "user_id": 3}, {"t": 120, "user_id": 3})
-    _, entries = enrich_arrivals(frame(spark, RAW_TRANSACTIONS, rows), no_rows(spark, WINDOW_ENTRIES))
+    _, entries = enrich_arrivals(frame(spark, RAW_TRANSACTIONS, rows))
     assert tuples(entries, "msg_id") == [(2,), (4,)]
 
 

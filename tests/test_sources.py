@@ -25,14 +25,6 @@ def three_days(spark, phase: str):
     return frame(spark, SCHEMA, events({"t": -1}, {"t": 0}, {"t": 1}, {"t": 86_400}, phase=phase))
 
 
-def test_an_upsert_replaces_its_keys_and_keeps_the_rest(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "table"), SCHEMA)
-    table.upsert(three_days(spark, "old").where("msg_id < 4"), ["msg_id"])
-    for _ in range(2):
-        table.upsert(three_days(spark, "new").where("msg_id > 2"), ["msg_id"])
-    assert tuples(table.read(), "msg_id", "phase") == [(1, "old"), (2, "old"), (3, "new"), (4, "new")]
-
-
 @pytest.mark.parametrize("n_moves", [0, 1, 2, 3, 6])
 def test_a_rewrite_that_is_stopped_loses_and_doubles_no_row(spark, tmp_path, monkeypatch, n_moves):
     path, move, moves = str(tmp_path / "table"), Location.move_to, iter(range(n_moves))

@@ -3,7 +3,6 @@
 import json
 from collections import Counter
 from dataclasses import replace
-from itertools import pairwise
 from pathlib import Path
 
 import pytest
@@ -14,6 +13,7 @@ from tests import by_hand
 from tests.builders import (
     NAN,
     SECOND,
+    arrivals,
     as_messages,
     at_second,
     events,
@@ -21,12 +21,12 @@ from tests.builders import (
     history,
     non_finite,
     stored,
-    traffic,
     triggers_after,
 )
 from tests.compare import assert_rows, records, tuples
 from tillwatch import schemas
 from tillwatch.jobs.history import store_history_days
+from tillwatch.operators import arrival_windows
 from tillwatch.operators.charts import alert_rates, drift_increase
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.users import LABELLED_PAYMENTS
@@ -40,36 +40,6 @@ from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.traffic import start_labeller, start_phase_announcer, start_velocity_counter
 
 
-@pytest.fixture
-def feed(tmp_path) -> Feed:
-    return Feed(str(tmp_path / "source"), str(tmp_path / "restart"), PARQUET, drain=True)
-
-
-@pytest.fixture
-def play(spark, feed):
-    """Runs a service on batches of rows, with a restart after each. The second batch is run twice.
-
-    Spark repeats a batch whose commit marker is missing, as it is if the service dies just before writing it.
-    """
-
-    def run(schema, rows, cuts, start):
-        for number, (low, high) in enumerate(pairwise([0, *cuts, len(rows)])):
-            Topic(spark, feed.source, schema, PARQUET).publish(frame(spark, schema, rows[low:high][::-1]), number)
-            start().awaitTermination()
-            if number == 1:
-                commits = Path(feed.restart, "progress", "commits")
-                latest = max(int(marker.name) for marker in commits.glob("[0-9]*"))
-                for marker in (commits / str(latest), commits / f".{latest}.crc"):
-                    marker.unlink(missing_ok=True)
-                start().awaitTermination()
-
-    return run
-
-
-def arrivals(n_rows: int, **options) -> list[dict]:
-    return by_hand.in_order(traffic(n_rows, **options), "arrived_at")
-
-
 def test_the_enricher(spark, feed, play, at):
     rows = arrivals(400)
     outputs = at.enriched_topic, at.rejected_messages, at.features
@@ -85,6 +55,42 @@ def test_the_enricher(spark, feed, play, at):
     assert spark.read.parquet(at.rejected_messages).count() == len(rows) - len(usable)
 
 
+def test_panes_expire_whole_and_hand_on_only_the_entries_that_are_dated_ahead(spark, feed, at):
+    # User 1 stays active with one payment from the future. User 2's goes with a pause, and so does user 3's for good.
+    script = [(1, 0, 9_000), (2, 1, 9_000), (3, 2, 9_000), (1, 100, 100), (2, 150, 150), (1, 150, -500)]
+    script += [(1, 200, 130), (2, 240, 240), (1, 300, 300), (1, 400, 400), (1, 490, 490), (3, 490, 490)]
+    rows = events(*({"user_id": user, "arrival": came, "t": sent, "amount": sent / 7} for user, came, sent in script))
+    feed, messages = replace(feed, max_messages=3), frame(spark, schemas.RAW_MESSAGES, as_messages(rows))
+    feed.output(spark, feed.source, schemas.RAW_MESSAGES).publish(messages, 0)
+    enrich.start_enricher(spark, feed, at.enriched_topic, at.rejected_messages, at.features).awaitTermination()
+
+    exact = Topic(spark, at.features, enrich.EXACT_FEATURES).read()
+    statistics = "msg_id", "amount_mean_60s", "amount_std_60s", "amount_zscore"
+    assert_rows(exact.select(*statistics), by_hand.windows_on_arrival(rows))
+    panes = spark.read.parquet(f"{feed.restart}/panes/rows")
+    kept = dict(tuples(panes.groupBy("pane").agg(F.sort_array(F.collect_list("msg_id")))))
+    # Pane 1 has only just expired, and stays in case the last batch is repeated.
+    assert kept == {1: [4, 5, 6], 2: [1, 8, 9], 3: [1, 11, 12]}
+
+
+def test_a_small_batch_writes_little_however_full_the_windows_are(spark, feed, at, monkeypatch):
+    rows = events(*({"t": n / 20, "user_id": n % 3 and n, "amount": float(n)} for n in range(1, 1_231)))
+    topic, freeze, frozen = Topic(spark, feed.source, schemas.RAW_MESSAGES), arrival_windows.freeze, []
+
+    def counted(rows):
+        frozen.append(freeze(rows))
+        return frozen[-1]
+
+    for batch, messages in enumerate([as_messages(rows[:1_200]), as_messages(rows[1_200:])]):
+        topic.publish(frame(spark, schemas.RAW_MESSAGES, messages), batch)
+        enrich.start_enricher(spark, feed, at.enriched_topic, at.rejected_messages).awaitTermination()
+        monkeypatch.setattr(arrival_windows, "freeze", counted)
+    assert tuples(spark.read.parquet(f"{feed.restart}/panes/rows").groupBy("pane").count()) == [(0, 1_200), (1, 30)]
+    assert max(rows.count() for rows in frozen) == 40
+    published = Topic(spark, at.enriched_topic, schemas.ENRICHED_FEATURES).read()
+    assert_rows(published.select("msg_id", "amount_mean_60s"), [row[:2] for row in by_hand.windows_on_arrival(rows)])
+
+
 def test_user_averages_outlast_any_pause(spark, feed, play, at):
     rows = events({"amount": 10.0}, {"amount": NAN, "t": -500, "arrival": 2}, {"amount": 30.0, "arrival": 9e6})
     play(schemas.RAW_TRANSACTIONS, rows, [1, 2], lambda: start_labeller(spark, feed, at.features))
@@ -176,6 +182,9 @@ def test_the_drift_watcher(spark, feed, play, at):
     assert Topic(spark, at.drift_topic, schemas.DRIFT_EVENTS).read().count() == len(expected)
     triggered = set(by_hand.period_starts(sorted(report[2] for report in expected), 300))
     assert_rows(Topic(spark, at.triggers_topic, schemas.RETRAINING_TRIGGERS).read().select("ts"), zip(triggered))
+    minutes = spark.read.option("recursiveFileLookup", "true").parquet(f"{feed.restart}/minutes")
+    assert minutes.count() == minutes.select("feature", "minute").distinct().count() > 20
+    assert spark.read.parquet(f"{feed.restart}/snapshots/step-4").count() == 3
 
 
 def test_the_retrainer(spark, feed, play, at, tmp_path):
@@ -276,23 +285,6 @@ def test_a_trigger_waits_until_its_scores_are_archived(spark, feed, at):
     assert tuples(spark.read.parquet(f"{at.retraining_runs}/*"), "n_samples") == [(n_samples,)]
 
 
-def test_a_backlog_is_worked_off_in_bounded_batches_also_after_a_stop_within_it(spark, feed):
-    rows, delivered = arrivals(110), []
-    Topic(spark, feed.source, schemas.RAW_MESSAGES, PARQUET).publish(frame(spark, schemas.RAW_MESSAGES, rows[::-1]), 0)
-
-    def deliver(messages, batch):
-        delivered.append((batch, [row["msg_id"] for row in by_hand.in_order(records(messages), "arrived_at")]))
-        if len(delivered) == 2:
-            raise OSError("stopped for the test")
-
-    stream = feed.stream(spark, schemas.RAW_MESSAGES)
-    with pytest.raises(StreamingQueryException):
-        replace(feed, max_messages=30).start(stream, deliver).awaitTermination()
-    replace(feed, max_messages=40).start(stream, deliver).awaitTermination()
-    ids = [row["msg_id"] for row in rows]
-    assert delivered == [(0, ids[:30]), (1, ids[30:60]), (1, ids[30:60]), (2, ids[60:100]), (3, ids[100:])]
-
-
 @pytest.mark.parametrize(
     ("schema", "start", "in_one_batch", "count"),
     [
@@ -305,19 +297,20 @@ def test_five_minute_charts_count_rows_however_late(spark, feed, play, tmp_path,
     table = str(tmp_path / "chart")
     play(schema, rows, [2, 4], lambda: start(spark, feed, table))
     expected = in_one_batch(frame(spark, schema, rows)).where(F.col(count) > 0)
-    live = spark.read.parquet(table)
+    live = charts.read_chart(spark, in_one_batch.__name__, table)
     assert_rows(live.where(F.unix_micros("tick") <= at_second(9_000)).select(expected.columns), expected)
     assert tuples(live.agg(F.sum(count))) == [(20 * len(rows),)]
 
 
 def test_throughput_counts_both_streams_whichever_runs_ahead(spark, feed, play, tmp_path):
     rows, table, payments = arrivals(120), str(tmp_path / "chart"), str(tmp_path / "payments")
-    Topic(spark, payments, schemas.RAW_TRANSACTIONS, PARQUET).publish(frame(spark, schemas.RAW_TRANSACTIONS, rows), 0)
     limited = replace(feed, max_messages=100)
+    limited.output(spark, payments, schemas.RAW_TRANSACTIONS).publish(frame(spark, schemas.RAW_TRANSACTIONS, rows), 0)
+    limited.output(spark, feed.source, schemas.ANOMALY_SCORES)
     play(schemas.ANOMALY_SCORES, rows, [40, 80], lambda: charts.start_throughput(spark, limited, table, payments))
     sent, scored = (Counter(tick for row in rows for tick in ticks_of(row[clock])) for clock in ("ts", "arrived_at"))
     expected = [(tick, sent[tick], scored[tick], sent[tick] / 60, scored[tick] / 60) for tick in sent | scored]
-    assert_rows(spark.read.parquet(table).select(*charts.THROUGHPUT), expected)
+    assert_rows(charts.read_chart(spark, "throughput", table), expected)
 
 
 def test_counters_keep_their_totals_and_quiet_times_over_restarts(spark, feed, play, tmp_path):
@@ -326,7 +319,7 @@ def test_counters_keep_their_totals_and_quiet_times_over_restarts(spark, feed, p
     reports = frame(spark, schemas.DRIFT_EVENTS, events({"feature": "amount"}, {"feature": "other"}, drift_type="data"))
     Topic(spark, others[2], schemas.DRIFT_EVENTS, PARQUET).publish(reports, 0)
     play(schemas.ANOMALY_SCORES, rows, [2, 3], lambda: counters.start_counters(spark, feed, table, *others))
-    totals = tuples(counters.counters_table(spark, table).read(), *counters.TOTALS)
+    totals = tuples(counters.read_counters(spark, table))
     assert len(totals) == 15
     assert [total for total in totals if total[2]] == [
         ("alerts_deduplicated", "", 1),
@@ -342,30 +335,31 @@ def ticks_of(time: int) -> list[int]:
     return [(first + step) * 15 * SECOND for step in range(4)]
 
 
-def test_anomaly_rates_keep_late_rows_up_to_the_limit_and_forget_closed_windows(spark, feed, play, tmp_path):
+def test_anomaly_rates_keep_late_rows_up_to_the_limit_and_remember_no_window(spark, feed, play, tmp_path):
     rows, table, too_late = arrivals(700), str(tmp_path / "rates"), str(tmp_path / "late")
     play(schemas.ANOMALY_SCORES, rows, [250, 500], lambda: charts.start_anomaly_rates(spark, feed, table, too_late))
 
     timely = [row for row in rows if row["arrived_at"] - row["ts"] <= 600 * SECOND]
     expected = Counter(tick for row in timely for tick in ticks_of(row["ts"]))
-    assert_rows(spark.read.parquet(table).select("tick", "n_events"), expected.items())
+    assert_rows(charts.read_chart(spark, "anomaly_rates", table).select("tick", "n_events"), expected.items())
     assert spark.read.parquet(f"{too_late}/*").count() == len(rows) - len(timely) > 0
-    (oldest,), *_ = tuples(feed.state(spark).latest().rows({"tick": "timestamp"}))
-    assert oldest >= rows[-1]["arrived_at"] - 600 * SECOND
+    assert [folder.name for folder in Path(feed.restart).iterdir()] == ["progress"]
+    assert not Path(feed.restart, "progress", "state").exists()
 
 
 def test_the_score_heatmap(spark, feed, play, tmp_path):
     rows, table = arrivals(300), str(tmp_path / "heatmap")
     play(schemas.ANOMALY_SCORES, rows, [100, 200], lambda: charts.start_score_heatmap(spark, feed, table))
     low = [row for row in rows if row["anomaly_score"] == by_hand.clean(row["anomaly_score"]) <= 0.3]
-    cells = spark.read.parquet(table).where("le = '0.3' AND n_cumulative > 0").select("tick", "n_cumulative")
+    heatmap = charts.read_chart(spark, "heatmap", table)
+    cells = heatmap.where("le = '0.3' AND n_cumulative > 0").select("tick", "n_cumulative")
     assert_rows(cells, Counter(tick for row in low for tick in ticks_of(row["arrived_at"])).items())
 
 
 def test_the_score_histogram_grows_with_each_batch(spark, feed, play, tmp_path):
     rows, table = events(*({"anomaly_score": score} for score in (0.1, NAN, 0.15, 0.2, 7.0))), str(tmp_path / "buckets")
     play(schemas.ANOMALY_SCORES, rows, [2, 3], lambda: charts.start_score_histogram(spark, feed, table))
-    filled = spark.read.parquet(table).where("n_bucket > 0").select(*charts.SCORE_BUCKETS)
+    filled = charts.read_chart(spark, "histogram", table).where("n_bucket > 0")
     assert_rows(filled, [(0, "0.1", 1, 1), (0, "0.2", 3, 2), (0, "+Inf", 4, 1)])
 
 
@@ -377,7 +371,7 @@ def test_an_older_reading_never_replaces_a_newer_gauge(spark, feed, play, tmp_pa
     rows = events(*samples, instance_name="scorer-1", label_set="")
     play(schemas.METRIC_SAMPLES, rows, [2, 4], lambda: charts.start_gauges(spark, feed, table))
     assert_rows(
-        spark.read.parquet(table).select("metric", "reading", "read_at", "is_stale"),
+        charts.read_chart(spark, "gauges", table).select("metric", "reading", "read_at", "is_stale"),
         [("a", 1.0, at_second(5), False), ("b", 2.0, at_second(5), True), ("c", None, None, True)],
     )
 
@@ -390,9 +384,9 @@ def test_a_batch_of_gauges_leaves_the_files_of_silent_instances_alone(spark, fee
         rows = events(*(sample | {"t": batch, "reading": float(batch)} for sample in samples), label_set="")
         topic.publish(frame(spark, schemas.METRIC_SAMPLES, rows), batch)
         charts.start_gauges(spark, feed, str(table)).awaitTermination()
-        return set(map(str, table.glob("bucket=*/*.parquet")))
+        return set(map(str, table.rglob("*.parquet")))
 
     earlier = files_after(0, range(10))
-    rewritten = spark.read.parquet(*files_after(1, [3]) - earlier)
-    assert tuples(rewritten, "instance_name", "reading") == [("scorer-3", 1.0)] * 6
-    assert spark.read.parquet(str(table)).count() == 60
+    added = spark.read.parquet(*files_after(1, [3]) - earlier)
+    assert tuples(added.select("instance_name", "latest.reading")) == [("scorer-3", 1.0)] * 6
+    assert charts.read_chart(spark, "gauges", str(table)).count() == 60

@@ -19,6 +19,8 @@ from tillwatch.schemas import EVENT_ORDER, INPUT_TABLES, RAW_MESSAGES, RAW_TRANS
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import alerts_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
+from tillwatch.streaming.charts import read_chart
+from tillwatch.streaming.counters import read_counters
 from tillwatch.streaming.system import live_dashboard, run_services, written_counts
 from tillwatch.streaming.timings import read_timings
 
@@ -147,6 +149,19 @@ def test_all_services_run_live_and_then_drain_after_a_stop(spark, tmp_path, at):
     assert {stage for (stage,) in tuples(duration_quantiles(read_timings(spark, at.timings)), "stage")} == set(timed)
     panels = dict(tuples(live_dashboard(spark, at.root), "panel", "reading"))
     assert (panels["anomalies_detected"], panels["drift_events"]) == (n.n_flagged, n.n_drift_events)
+    assert dict(tuples(read_counters(spark, at.live("counters")).groupBy("counter").sum("total"))) == {
+        "events_produced": len(rows),
+        "events_enriched": n.n_enriched,
+        "events_processed": n.n_scored,
+        "anomalies_detected": n.n_flagged,
+        "alerts_fired": n.n_alerts,
+        "alerts_deduplicated": n.n_suppressed,
+        "drift_events": n.n_drift_events,
+        "retraining_runs": n.n_runs,
+        "model_promotions": n.n_promotions,
+    }
+    charted = {"throughput": 4 * n.n_scored, "alert_rates": 20 * n.n_alerts, "drift_increase": 20 * n.n_drift_events}
+    assert {name: read_chart(spark, name, at.live(name)).groupBy().sum().first()[0] for name in charted} == charted
 
 
 @pytest.mark.parametrize("command", cli.COMMANDS)

@@ -14,6 +14,11 @@ from tillwatch.sources.tables import Table, alerts_table
 from tillwatch.sources.topics import Topic
 
 
+def fired_alerts(triaged: DataFrame) -> DataFrame:
+    """The rows of the alerts that fired, each at its time of firing."""
+    return alerting.alert_rows(triaged.where("fired").withColumn("ts", F.col("fired_at")))
+
+
 class AlertOutputs:
     """Where triaged anomalies go: the alerts table, the notification outbox and the tallies. Nothing is sent."""
 
@@ -25,12 +30,10 @@ class AlertOutputs:
 
     def write(self, triaged: DataFrame, batch: int | None = None) -> None:
         """Store what is not stored yet. An alert's row has its time of firing, its message the payment's time."""
-        fired = triaged.where("fired")
-        stored = alerting.alert_rows(fired.withColumn("ts", F.col("fired_at")))
         side_by_side(
             triaged.sparkSession,
-            lambda: self.table.insert_new(stored, ["msg_id"]),
-            lambda: self.outbox.publish(alerting.notifications(fired, self.least_severity), batch),
+            lambda: self.table.insert_new(fired_alerts(triaged), ["msg_id"]),
+            lambda: self.outbox.publish(alerting.notifications(triaged.where("fired"), self.least_severity), batch),
             lambda: self.tallies.insert_new(alerting.tallies(triaged), ["severity", "msg_id"]),
         )
 

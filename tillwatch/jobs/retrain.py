@@ -32,14 +32,18 @@ def record_promotions(runs: DataFrame, store: ModelStore, log: Table, clock: str
     if promoted.isEmpty():
         return
     store.add(promoted.selectExpr("active_version AS version", f"{clock} AS saved_at", *MODEL))
-    entries = promoted.selectExpr(
+    log.insert_new(promotion_entries(runs, clock), ["version", "trained_at"])
+
+
+def promotion_entries(runs: DataFrame, clock: str = "decided_at") -> DataFrame:
+    """The runs that promoted a model, as the log records them."""
+    return runs.where(F.col("status") == PROMOTED).selectExpr(
         "active_version AS version",
         f"{clock} AS trained_at",
         "reason AS trigger_reason",
         f"round(new_accuracy, {ACCURACY_DECIMALS}) AS precision_score",
         "n_samples",
     )
-    log.insert_new(entries, ["version", "trained_at"])
 
 
 def retrain_once(

@@ -7,10 +7,15 @@ two minutes starts with an empty window.
 A busy user's payments are split into blocks. An entry that outlives its own block is sent to the one block in
 which it will be expelled, and counts for the blocks in between through a pre-aggregated summary. No task
 holds a whole window.
+
+Between batches, entries lie in the pane of the batch that brought them. Panes are never changed: an entry notes how far
+its batch has expelled, from which the dead entries of older panes are recognised. A batch takes up singly only the
+entries that it expels itself, and all others as one summary per user.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from itertools import groupby
 
 import numpy as np
@@ -18,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import MICROS, seconds_between
+from tillwatch.functions.clock import MICROS
 from tillwatch.operators.enrichment import AMOUNT, WINDOW_SECONDS, with_features
 from tillwatch.ordering.blocks import BLOCK, Blocks
 from tillwatch.ordering.folds import Fold, State, run_blocks
@@ -26,10 +31,14 @@ from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Frame, Max, Moments
 from tillwatch.schemas import ENVELOPE, Schema
 from tillwatch.session import freeze, ship_package
+from tillwatch.sources.panes import PANE
 
 IDLE_SECONDS = 2 * WINDOW_SECONDS
 
-WINDOW_ENTRIES: Schema = ENVELOPE | {"user_id": "bigint", "ts": "timestamp", "amount": "double"}
+# By then its user has been idle or has paid a minute later, so an entry is dead unless some payment was misdated.
+PANE_SECONDS = WINDOW_SECONDS + IDLE_SECONDS
+
+WINDOW_ENTRIES: Schema = ENVELOPE | {"user_id": "bigint", "ts": "timestamp", "amount": "double", "expels_to": "bigint"}
 
 _ORDER = ("arrived_at", "_is_new", "msg_id")
 _NOTHING, _EVERYTHING = 1 - 2**63, 2**63 - 1
@@ -91,23 +100,71 @@ class _Window(Fold):
         return self.run(self.start, times, emptied, amounts)[0]
 
 
-def enrich_arrivals(arrivals: DataFrame, entries: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Enrich payments that arrived after the given window entries. Gives them, and the entries left after them."""
-    mixed = arrivals.withColumn("_is_new", F.lit(True)).unionByName(
-        entries.withColumn("_is_new", F.lit(False)), allowMissingColumns=True
-    )
+def enrich_arrivals(arrivals: DataFrame, panes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    """Enrich payments that arrived after the entries of some panes. Gives them, and the entries of their own pane."""
+    mixed, known = arrivals.withColumn("_is_new", F.lit(True)), {"_previous": Max("arrived_at")}
+    if panes is not None:
+        mixed = mixed.unionByName(freeze(_recalled(panes, arrivals)), allowMissingColumns=True)
+        known["_kept"] = Max("_untouched")
     expels_to = f"""CASE
         WHEN NOT _is_new THEN {_NOTHING}
-        WHEN unix_micros(arrived_at) - unix_micros(_previous) >= {IDLE_SECONDS * MICROS} THEN {_EVERYTHING}
-        ELSE unix_micros(ts) - {WINDOW_SECONDS * MICROS}
+        WHEN {_is_soon('_previous', 'unix_micros(arrived_at)')} THEN unix_micros(ts) - {WINDOW_SECONDS * MICROS}
+        ELSE {_EVERYTHING}
     END AS _expels_to"""
     marked = freeze(
-        running(mixed, _ORDER, ["user_id"], before={"_previous": Max("arrived_at")}).selectExpr(
-            *mixed.columns, expels_to, "unix_micros(ts) AS _time", f"{AMOUNT} AS _amount"
+        running(mixed, _ORDER, ["user_id"], before=known)
+        .where("ts IS NOT NULL")
+        .selectExpr(*arrivals.columns, "_is_new", *known, expels_to, "unix_micros(ts) AS _time", f"{AMOUNT} AS _amount")
+    )
+    window = "_window" if panes is None else Moments("_amount").merged("_kept", "_window")
+    windowed = _with_windows(marked).where("_is_new").selectExpr(*arrivals.columns, f"{window} AS _window")
+    return with_features(windowed, "_window"), _remaining_entries(marked.where("_is_new"))
+
+
+def outliving_entries(panes: DataFrame, newest: DataFrame, expiring: Sequence[int], now: int) -> DataFrame:
+    """The few entries of expiring panes that are still alive after the newest entries, to be kept with those."""
+    all_panes = panes.unionByName(newest.withColumn(PANE, F.lit(_EVERYTHING)))
+    fates = _fates(all_panes).where(_is_soon("_last_arrival", f"{now}L"))
+    alive = _alive(panes.where(F.col(PANE).isin(*expiring)), fates)
+    return alive.withColumn("expels_to", F.lit(_NOTHING)).select(*WINDOW_ENTRIES)
+
+
+def _is_soon(arrival: str, micros: str) -> str:
+    """SQL that tells whether a user who arrived then is not yet idle at a later time."""
+    return f"{micros} - unix_micros({arrival}) < {IDLE_SECONDS * MICROS}"
+
+
+def _fates(panes: DataFrame) -> DataFrame:
+    """For each user and pane, how far the later panes have expelled, and the user's last arrival."""
+    newest_first = f"PARTITION BY user_id ORDER BY {PANE} DESC"
+    return panes.groupBy("user_id", PANE).agg(
+        F.expr(f"max(max(expels_to)) {Frame(newest_first, '1 PRECEDING')} AS _expelled_to"),
+        F.expr(f"max(max(arrived_at)) {Frame(newest_first, 'UNBOUNDED FOLLOWING')} AS _last_arrival"),
+    )
+
+
+def _alive(entries: DataFrame, fates: DataFrame) -> DataFrame:
+    return entries.join(fates, ["user_id", PANE]).where("(_expelled_to >= unix_micros(ts)) IS NOT true")
+
+
+def _recalled(panes: DataFrame, arrivals: DataFrame) -> DataFrame:
+    """The live entries that the arrivals may expel, and a row without a time for each user's ``_untouched`` others."""
+    reach = arrivals.groupBy("user_id").agg(
+        F.expr("min(arrived_at) AS _first"),
+        F.expr("unix_micros(max(arrived_at)) AS _last"),
+        F.expr(f"unix_micros(max(ts)) - {WINDOW_SECONDS * MICROS} AS _reach"),
+    )
+    fates = _fates(panes).join(reach, "user_id").where(_is_soon("_last_arrival", "unix_micros(_first)"))
+    is_untouched = f"unix_micros(ts) > _reach AND {_is_soon('_first', '_last')}"
+    return (
+        _alive(panes, fates)
+        .groupBy("user_id", F.expr(f"if({is_untouched}, NULL, struct(msg_id, arrived_at, ts, amount)) AS _single"))
+        .agg(F.max("arrived_at").alias("arrived_at"), F.expr(f"{Moments(AMOUNT).of_rows()} AS _moments"))
+        .selectExpr(
+            *("user_id", "arrived_at", "_single.msg_id", "_single.ts", "_single.amount", "false AS _is_new"),
+            "if(_single IS NULL, _moments, NULL) AS _untouched",
         )
     )
-    windowed = _with_windows(marked).where("_is_new").select(*arrivals.columns, "_window")
-    return with_features(windowed, "_window"), _remaining_entries(marked)
 
 
 def _with_windows(marked: DataFrame) -> DataFrame:
@@ -183,12 +240,12 @@ def _lasting_moments(survivors: DataFrame) -> DataFrame:
 
 def _remaining_entries(marked: DataFrame) -> DataFrame:
     """The entries that no later arrival has expelled, of the users who are not idle by now."""
-    rows = marked.select(*WINDOW_ENTRIES, "_is_new", "_expels_to")
-    idle_for = seconds_between("coalesce(_last_arrival, arrived_at)", "_now")
+    rows = marked.select(*_ORDER, "user_id", "ts", "amount", "_expels_to")
     later = {"_expelled_to": Max("_expels_to"), "_last_arrival": Max("arrived_at")}
     return (
-        running(rows, _ORDER, ["user_id"], after=later)
-        .withColumn("_now", rows.agg(F.max("arrived_at")).scalar())
-        .where(F.expr("(_expelled_to >= unix_micros(ts)) IS NOT true") & (idle_for < IDLE_SECONDS))
+        running(rows, _ORDER, ["user_id"], through={"expels_to": Max("_expels_to")}, after=later)
+        .withColumn("_now", rows.agg(F.unix_micros(F.max("arrived_at"))).scalar())
+        .where("(_expelled_to >= unix_micros(ts)) IS NOT true")
+        .where(_is_soon("coalesce(_last_arrival, arrived_at)", "_now"))
         .select(*WINDOW_ENTRIES)
     )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import seconds_between
 from tillwatch.functions.numbers import finite
-from tillwatch.functions.panels import colour
+from tillwatch.functions.panels import COLOUR_LIMITS, colour
 from tillwatch.functions.phases import PHASES, phase_code
 from tillwatch.functions.severity import SEVERITY_NAMES
 from tillwatch.models.controller import RATE_WINDOW
@@ -35,17 +35,18 @@ COUNTERS: dict[str, Sequence[tuple[str, str, str]]] = {
 }
 
 
-def lifetime_counters(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """The services' labelled counters, from one pass over each table that they wrote."""
+def count_rows(rows: DataFrame, counters: Sequence[tuple[str, str, str]]) -> DataFrame:
+    """The total of each of some counters, from one pass over the rows."""
+    totals = (
+        f"struct('{counter}' AS counter, '{labels}' AS label_set, count_if({condition}) AS total)"
+        for counter, labels, condition in counters
+    )
+    return rows.selectExpr(f"array({', '.join(totals)}) AS totals").select(F.inline("totals"))
 
-    def counted(table: str) -> DataFrame:
-        totals = (
-            f"struct('{counter}' AS counter, '{labels}' AS label_set, count_if({condition}) AS total)"
-            for counter, labels, condition in COUNTERS[table]
-        )
-        return tables[table].selectExpr(f"array({', '.join(totals)}) AS totals").select(F.inline("totals"))
 
-    return reduce(DataFrame.union, map(counted, COUNTERS))
+def lifetime_counters(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """The services' labelled counters, from one pass over each table that they wrote."""
+    return reduce(DataFrame.union, (count_rows(tables[table], counters) for table, counters in COUNTERS.items()))
 
 
 def _last(value: Column) -> Column:
@@ -56,36 +57,35 @@ def headline_figures(scores: DataFrame, reports: DataFrame) -> DataFrame:
     """A row for each panel, with its reading, colour and caption."""
     newest = newest_rows(scores.select(*EVENT_ORDER, "is_anomaly"), EVENT_ORDER, RATE_WINDOW)
     figures = scores.agg(
-        F.count("*").alias("n_events"),
-        F.count_if("is_anomaly").alias("n_anomalies"),
+        F.count("*").alias("events_processed"),
+        F.count_if("is_anomaly").alias("anomalies_detected"),
         F.max("ts").alias("now"),
         _last(F.col("model_version")).alias("model_version"),
         _last(finite("threshold_used")).alias("threshold"),
         _last(phase_code()).alias("phase"),
     ).withColumns(
         {
-            "percent": newest.selectExpr("try_divide(100 * count_if(is_anomaly), count(*))").scalar(),
+            "anomaly_rate_percent": newest.selectExpr("try_divide(100 * count_if(is_anomaly), count(*))").scalar(),
             "drift": reports.selectExpr("struct(count(*) AS n, max(ts) AS last)").scalar(),
         }
     )
     readings = {
-        "events_processed": F.col("n_events"),
-        "anomalies_detected": F.col("n_anomalies"),
-        "anomaly_rate_percent": F.col("percent"),
-        "model_version": F.col("model_version"),
-        "threshold": F.col("threshold"),
         "drift_events": F.col("drift.n"),
         "seconds_since_drift": seconds_between("drift.last", "greatest(now, drift.last)"),
-        "phase": F.col("phase"),
     }
+    return as_panels(figures.withColumns(readings))
+
+
+def as_panels(figures: DataFrame) -> DataFrame:
+    """Turn one row with a column for each panel, the phase as its code, into the panels' rows."""
     captions = {"phase": F.upper(F.get(F.lit(list(PHASES)), "phase"))}
     panels = (
         F.struct(
             F.lit(panel).alias("panel"),
-            reading.cast("double").alias("reading"),
-            colour(panel, reading).alias("colour"),
+            F.col(panel).cast("double").alias("reading"),
+            colour(panel, F.col(panel)).alias("colour"),
             captions.get(panel, F.lit(None).cast("string")).alias("caption"),
         )
-        for panel, reading in readings.items()
+        for panel in (*COLOUR_LIMITS, "model_version")
     )
     return figures.select(F.inline(F.array(*panels)))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import finite_sql, is_finite
+from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.panels import with_bucket_quantiles
 from tillwatch.operators.charts import INCREASE_SECONDS, RATE_SECONDS, RETRAINING_SECONDS
 from tillwatch.operators.ticks import tick_of, trailing_sums
@@ -65,15 +65,7 @@ def histogram_quantiles(samples: DataFrame) -> DataFrame:
 
 
 def latest_gauges(samples: DataFrame) -> DataFrame:
-    """Each gauge's latest finite reading, and whether a later one was unreadable. Works on a stream too."""
-    reading = finite_sql("reading")
-    return (
-        samples.where(f"NOT {_IS_COUNTER} AND NOT {_IS_BUCKET}")
-        .selectExpr(*SERIES, "ts", "reading", f"nvl2({reading}, ts, NULL) AS read_at")
-        .groupBy(*SERIES)
-        .agg(
-            F.expr("max_by(reading, read_at) AS reading"),
-            F.expr("max(read_at) AS read_at"),
-            F.expr("NOT max(ts) <=> max(read_at) AS is_stale"),
-        )
-    )
+    """Each gauge's ``latest`` finite reading with its time, and when it was last sampled, readably or not."""
+    latest = F.max(F.when(is_finite("reading"), F.expr("struct(ts AS read_at, reading)")))
+    gauges = samples.where(f"NOT {_IS_COUNTER} AND NOT {_IS_BUCKET}")
+    return gauges.groupBy(*SERIES).agg(latest.alias("latest"), F.max("ts").alias("sampled_at"))

@@ -12,10 +12,10 @@ from tillwatch.functions.clock import DAY, MICROS
 TICK_SECONDS = 15
 
 
-def tick_of(time: str) -> Column:
+def tick_of(time: str, seconds: int = TICK_SECONDS) -> Column:
     """The first tick at or after the time, as a column ``tick`` of epoch seconds."""
     micros = f"unix_micros({time})"
-    return F.expr(f"({micros} + pmod(-{micros}, {TICK_SECONDS * MICROS})) div {MICROS} AS tick")
+    return F.expr(f"({micros} + pmod(-{micros}, {seconds * MICROS})) div {MICROS} AS tick")
 
 
 def in_trailing_windows(per_tick: DataFrame, seconds: int | str) -> DataFrame:

@@ -8,7 +8,6 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +21,15 @@ from tillwatch.operators.training import RUN_OUTCOMES
 from tillwatch.operators.users import LABELLED_PAYMENTS
 from tillwatch.operators.velocity import COUNTED_PAYMENTS
 from tillwatch.plans import fresh_layout
-from tillwatch.schemas import INPUT_TABLES, PHASE_TRANSITIONS, RAW_MESSAGES, SCORED_EVENTS, Schema
+from tillwatch.schemas import INPUT_TABLES, PHASE_TRANSITIONS, RAW_MESSAGES, SCORED_EVENTS
 from tillwatch.session import side_by_side
 from tillwatch.sources.inputs import input_path, read_input
 from tillwatch.sources.layout import Layout
-from tillwatch.sources.tables import Table, alerts_table, drift_table, history_table
+from tillwatch.sources.live_tables import Figures, LiveTable
+from tillwatch.sources.tables import alerts_table, drift_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, retrain, score, system, traffic
+from tillwatch.streaming.dashboard import read_refreshes, start_dashboard
 from tillwatch.streaming.replay import ARRIVAL_CLOCK, replay
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.timings import read_timings
@@ -49,24 +50,26 @@ _POSITIONS = {
 def _replayed(spark: SparkSession, data_dir: str, table: str, at: Layout) -> Iterator[Feed]:
     """Give the feed of the table's topic each time that it has a new batch."""
     feed = Feed(f"{at.root}/topics/{table}", at.restart(table), PARQUET, drain=True)
-    topic = Topic(spark, feed.source, INPUT_TABLES[table], PARQUET)
     position = _POSITIONS.get(table, ARRIVAL_CLOCK)
+    topic = Topic(spark, feed.source, INPUT_TABLES[table], PARQUET, order=[position] if position == "msg_id" else ())
     return (feed for _ in replay(read_input(spark, data_dir, table), topic, _N_BATCHES, position))
 
 
 def run_all_services_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts of what all services, linked by topics, write from the raw messages."""
+    """Counts of what the services from enrichment to retraining, linked by topics, write from the raw messages."""
     at = fresh_layout(spark, "services")
     for number, feed in enumerate(_replayed(spark, data_dir, "raw_messages", at), start=1):
-        counts = system.run_services(spark, feed.source, at.root, drain=True, input_ended=number == _N_BATCHES)
+        has_ended = number == _N_BATCHES
+        counts = system.run_services(spark, feed.source, at.root, drain=True, input_ended=has_ended, unmonitored=True)
     return counts
 
 
 def drain_backlog_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which batch delivers each raw message when a consumer catches up in about ten batches of bounded size."""
-    at = fresh_layout(spark, "catch-up")
-    *_, feed = _replayed(spark, data_dir, "raw_messages", at)
-    feed = replace(feed, max_messages=max(100, math.ceil(read_input(spark, data_dir, "raw_messages").count() / 10)))
+    at, backlog = fresh_layout(spark, "catch-up"), read_input(spark, data_dir, "raw_messages")
+    limit = max(100, math.ceil(backlog.count() / 10))
+    feed = Feed(at.intake_topic, at.restart("consumer"), drain=True, max_messages=limit)
+    feed.output(spark, feed.source, RAW_MESSAGES, PARQUET).publish(backlog, 0)
     delivered = Topic(spark, f"{at.root}/topics/delivered", RAW_MESSAGES | {"batch_no": "bigint"}, PARQUET)
 
     def deliver(messages: DataFrame, batch: int) -> None:
@@ -102,7 +105,15 @@ def service_counters_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     others = "raw_transactions", "enriched_features", "drift_events", "retraining_triggers", "model_versions"
     for scores, *feeds in zip(*(_replayed(spark, data_dir, name, at) for name in ("anomaly_scores", *others))):
         counters.start_counters(spark, scores, table, *(feed.source for feed in feeds)).awaitTermination()
-    return counters.counters_table(spark, table).read().select(*counters.TOTALS)
+    return counters.read_counters(spark, table)
+
+
+def live_dashboard_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures that the live dashboard service stores for every 10-second refresh."""
+    at = fresh_layout(spark, "dashboard")
+    for scores, reports in zip(*(_replayed(spark, data_dir, name, at) for name in ("anomaly_scores", "drift_events"))):
+        start_dashboard(spark, scores, at.live("dashboard"), reports.source).awaitTermination()
+    return read_refreshes(spark, at.live("dashboard"))
 
 
 def throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +123,7 @@ def throughput_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     feeds = (_replayed(spark, data_dir, name, at) for name in ("anomaly_scores", "raw_transactions"))
     for scores, payments in zip(*feeds):
         charts.start_throughput(spark, scores, table, payments.source).awaitTermination()
-    return Table(spark, table, charts.THROUGHPUT).read().select(*charts.THROUGHPUT)
+    return LiveTable(spark, table, charts.THROUGHPUT).read()
 
 
 def enrich_messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -236,13 +247,13 @@ def archive_scored_events_stream(spark: SparkSession, data_dir: str) -> DataFram
     return added.select(*dict.fromkeys(["event_id", "ts", "event_date", *SCORED_EVENTS]))
 
 
-def _chart(spark: SparkSession, data_dir: str, source: str, start: Callable, schema: Schema) -> DataFrame:
+def _chart(spark: SparkSession, data_dir: str, source: str, start: Callable, figures: Figures) -> DataFrame:
     """The table that a chart service keeps from a source."""
     at = fresh_layout(spark, "chart")
     table = f"{at.root}/tables/chart"
     for feed in _replayed(spark, data_dir, source, at):
         start(spark, feed, table).awaitTermination()
-    return Table(spark, table, schema).read().select(*schema)
+    return LiveTable(spark, table, figures).read()
 
 
 def anomaly_rate_stream(spark: SparkSession, data_dir: str) -> DataFrame:

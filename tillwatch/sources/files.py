@@ -2,24 +2,59 @@
 
 from __future__ import annotations
 
+import copy
+import re
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import SparkSession
 
+_PART_FILE = re.compile(r"part-(\d+)-.*[-.]c(\d+)\.[a-z.0-9]+")
+
+
+def in_written_order(names: Iterable[str]) -> list[str]:
+    """The files of one write by task, and within a task by turn. Those that Spark did not name come first."""
+
+    def place(name: str) -> tuple:
+        numbers = _PART_FILE.fullmatch(name)
+        return tuple(map(int, numbers.groups())) if numbers else (), name
+
+    return sorted(names, key=place)
+
 
 class Location:
     """A path, local or remote."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        given = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        given = self._new_path(str(path))
         self._system = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._system.makeQualified(given)
         self.uri: str = self._path.toString()
 
     def __truediv__(self, name: str) -> Location:
-        return Location(self.spark, f"{self.uri}/{name}")
+        return self._at(f"{self.uri}/{name}")
+
+    def _at(self, uri: str) -> Location:
+        other = copy.copy(self)
+        other.uri, other._path = uri, self._new_path(uri)
+        return other
+
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.uri.rsplit("/", 1)[-1]
+
+    def modified_at(self) -> int:
+        """When the file was last changed, in epoch milliseconds."""
+        return self._system.getFileStatus(self._path).getModificationTime()
+
+    def date(self, epoch_millis: int) -> None:
+        """Set when the file was last changed."""
+        self._system.setTimes(self._path, epoch_millis, -1)
+        if self.modified_at() != epoch_millis:
+            raise OSError(f"The file system of {self.uri} cannot date a file to the millisecond.")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -68,7 +103,7 @@ class Location:
         """
         if self.exists():
             return False
-        draft = Location(self.spark, f"{self._path.getParent().toString()}/.draft-{uuid.uuid4().hex}")
+        draft = self._at(f"{self.uri.removesuffix(self.name)}.draft-{uuid.uuid4().hex}")
         try:
             fill(draft)
             draft.move_to(self)

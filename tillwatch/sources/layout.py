@@ -21,17 +21,25 @@ class Layout:
         self.timings = f"{root}/tables/stage_timings"
         self.models = f"{root}/models"
 
+        self.intake_topic = f"{root}/topics/intake"
         self.enriched_topic = f"{root}/topics/enriched"
         self.scores_topic = f"{root}/topics/scores"
         self.anomalies_topic = f"{root}/topics/anomalies"
         self.drift_topic = f"{root}/topics/drift"
         self.triggers_topic = f"{root}/topics/triggers"
+        self.alerts_topic = f"{root}/topics/alerts"
+        self.promotions_topic = f"{root}/topics/promotions"
         self.phases_topic = f"{root}/topics/phases"
         self.outbox = f"{root}/outbox"
 
         self.rejected_messages = f"{root}/quarantine/messages"
         self.payments_without_user = f"{root}/quarantine/without_user"
         self.scores_without_id = f"{root}/quarantine/without_event_id"
+        self.late_scores = f"{root}/quarantine/too_late"
+
+    def live(self, name: str) -> str:
+        """Where the counters, the dashboard or a chart are kept."""
+        return f"{self.root}/live/{name}"
 
     def restart(self, service: str) -> str:
         """Where a service keeps its offsets and state."""

@@ -16,9 +16,6 @@ from tillwatch.sources.inputs import conform, no_rows, read_parquet
 
 DAY_COLUMN = "event_date"
 
-# What a table needs besides its counts, if batches are to add to them.
-LAST_BATCH: Schema = {"last_batch": "bigint"}
-
 
 class Table:
     """A plain Parquet folder with one writer at a time, partitioned by the UTC date of a time column.
@@ -62,62 +59,44 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, whatever the table holds."""
-        self._finish_swaps()
+        self.finish_swaps()
         self._write(rows, self.location)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Add the rows whose key is not yet in their partition. Only those partitions are read."""
-        self._finish_swaps()
+        self.finish_swaps()
         if self._has_rows():
             rows = self._with_partition(rows)
             stored = self.read().where(self.partitions_of(rows))
             rows = rows.join(stored, [self._partition, *key], "left_anti")
         self.append(rows)
 
-    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Put the rows in place of those with the same key, rewriting only their partitions."""
-
-        def merged(stored: DataFrame) -> DataFrame:
-            changed = conform(self._with_partition(rows), self.schema)
-            if not self._has_rows():
-                return changed
-            return changed.unionByName(stored.where(self.partitions_of(changed)).join(changed, list(key), "left_anti"))
-
-        self.rewrite(merged)
-
-    def add_counts(self, counts: DataFrame, key: Sequence[str], batch: int, **derived: Column) -> None:
-        """Add a numbered batch's counts to the rows with their key, rewriting only their partitions.
-
-        Rows note their ``last_batch``, so a batch that is repeated adds nothing. ``derived`` columns follow the sums.
-        """
-        counts = self._with_partition(counts).withColumn("last_batch", F.lit(batch).cast("bigint"))
-        sums = [F.sum(name).alias(name) for name in counts.drop(*key, self._partition, "last_batch").columns]
-
-        def added(stored: DataFrame) -> DataFrame:
-            stored = stored.where(self.partitions_of(counts)).select(counts.columns)
-            fresh = counts.join(stored.where(F.col("last_batch") >= batch), list(key), "left_anti")
-            groups = stored.unionByName(fresh).groupBy(*dict.fromkeys([*key, self._partition]))
-            return groups.agg(*sums, F.max("last_batch").alias("last_batch")).withColumns(derived)
-
-        self.rewrite(added)
-
     def replace_partitions(self, rows: DataFrame) -> None:
         """Make the rows the whole content of their partitions, and leave all other partitions alone."""
         self.rewrite(lambda stored: rows)
 
     def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the partitions of the rows that ``change`` makes from the stored ones.
+        """Replace the partitions of the rows that ``change`` makes from the stored ones."""
+        self.swap_in(lambda draft: self._write(change(self.read()), draft))
+
+    def swap_in(self, fill: Callable[[Location], None]) -> None:
+        """Replace the partitions whose folders ``fill`` writes. A read of them that spans the swap may fail.
 
         The new partitions are complete under ``_incoming`` before the first is swapped in, and a swap that was
         cut short is finished by the next write. Spark's dynamic overwrite deletes first, and could lose a day.
         Partitions from earlier runs are never deleted: they are kept under ``_replaced``.
         """
-        self._finish_swaps()
+        self.finish_swaps()
         incoming, name = self.location / "_incoming", uuid.uuid4().hex
-        (incoming / name).create_once(lambda draft: self._write(change(self.read()), draft))
-        self._placed_here.update(self._swap_in(name))
+        (incoming / name).create_once(fill)
+        self._placed_here.update(self._move_in(name))
         (incoming / name).remove()
 
+    def finish_swaps(self) -> None:
+        """Complete a swap that was cut short."""
+        for name in (self.location / "_incoming").names():
+            self._move_in(name)
+
     def partitions(self) -> list[str]:
         """The partition values as their folders spell them. No file is opened."""
         prefix = f"{self._partition}="
@@ -133,11 +112,7 @@ class Table:
         incoming = self.location / "_incoming"
         return [incoming / name for name in incoming.names() if (incoming / name).names()]
 
-    def _finish_swaps(self) -> None:
-        for name in (self.location / "_incoming").names():
-            self._swap_in(name)
-
-    def _swap_in(self, name: str) -> list[str]:
+    def _move_in(self, name: str) -> list[str]:
         prepared = self.location / f"_incoming/{name}"
         partitions = prepared.names()
         for partition in partitions:

@@ -1,70 +1,167 @@
-"""Topics: folders through which services pass messages, one subfolder for each published batch."""
+"""Topics: folders through which services pass messages, one subfolder for each published batch.
+
+A batch is written as *segments*: files of bounded size that follow each other in the order of arrival, and whose
+modification times say so. Spark's file source takes files by those times. Its own limit of files per trigger and its
+own offset log therefore bound what a consumer takes, and everything else waits in the topic.
+"""
 
 from __future__ import annotations
 
+import json
+import logging
+import math
+import time
 import uuid
+from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.functions.json_fields import decode_messages, encode_message
+from tillwatch.ordering.running import running
+from tillwatch.ordering.summaries import Count
 from tillwatch.schemas import Schema, ddl
-from tillwatch.sources.files import Location
+from tillwatch.sources.files import Location, in_written_order
 from tillwatch.sources.inputs import conform
 
 JSON, PARQUET = "json", "parquet"
 
+MAX_MESSAGES = 10_000_000
+
+# A segment is the work of one task. A full batch has enough of them to be shared among six topics.
+_MAX_SEGMENT_MESSAGES = 100_000
+_MIN_SEGMENTS_PER_BATCH = 6
+
+_DECLARATION = "_topic.json"
+
+_log = logging.getLogger(__name__)
+
+
+def segment_size(max_messages: int) -> Fraction:
+    """The mean size of segments that fill a batch exactly. They take turns at the whole numbers around it."""
+    n_segments = max(_MIN_SEGMENTS_PER_BATCH, math.ceil(max_messages / _MAX_SEGMENT_MESSAGES))
+    return Fraction(max_messages, min(n_segments, max_messages))
+
 
 class Topic:
-    """Messages of one schema, as JSON lines or as Parquet.
+    """Messages of one schema, as JSON lines or as Parquet, with one writer at a time.
 
-    A batch appears all at once and after the batches before it, so a stream that reads the topic gets the
-    messages in the order of their batches.
+    A batch appears all at once and after the batches before it. Its segments go by ``order``: by default the messages'
+    time and then their id. The first writer declares the format, and the ``max_messages`` that segments are cut for.
+    What is declared counts from then on, whatever is passed here.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: Schema, file_format: str = JSON):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: Schema,
+        file_format: str = JSON,
+        max_messages: int = MAX_MESSAGES,
+        order: Sequence[str] = (),
+    ):
         if file_format not in (JSON, PARQUET):
             raise ValueError(f"A topic's format is {JSON} or {PARQUET}, not {file_format}.")
         self.location = Location(spark, path)
         self.schema = schema
-        self._file_format = file_format
+        self._order = order
+        self._settings, self._is_declared = {"format": file_format, "max_messages": max_messages}, False
+
+    def is_declared(self) -> bool:
+        """Whether a writer has made the folder a topic. Any other folder may have files of any size and order."""
+        if not self._is_declared and (declaration := self.location / _DECLARATION).exists():
+            self._settings, self._is_declared = json.loads(declaration.read()), True
+        return self._is_declared
+
+    def declare(self) -> Topic:
+        """Make the folder a topic, unless it is one."""
+        if not self.is_declared():
+            (self.location / _DECLARATION).create_once(lambda draft: draft.write(json.dumps(self._settings).encode()))
+        return self
 
     def read(self, batch: int | None = None) -> DataFrame:
         """All messages so far, or those of one batch. Those of a JSON topic also have their text, as ``value``."""
         return self._load(self.location.spark.read, self.location if batch is None else self._folder(batch))
 
-    def stream(self) -> DataFrame:
-        """The messages as a stream."""
-        return self._load(self.location.spark.readStream, self.location).selectExpr(*self.schema)
+    def stream(self, max_messages: int | None = None, shares: int = 1) -> DataFrame:
+        """The same as a stream that takes at most ``max_messages`` at a time, or one of some shares of that."""
+        reader = self.location.spark.readStream
+        if max_messages and (n_segments := self._segments_within(max_messages)):
+            reader = reader.option("maxFilesPerTrigger", max(n_segments // shares, 1))
+        return self._load(reader, self.location)
 
     def has(self, batch: int) -> bool:
         """Whether the batch has been published."""
         return self._folder(batch).exists()
 
     def publish(self, rows: DataFrame, batch: int | None = None) -> None:
-        """Publish the rows as the numbered batch, unless an earlier attempt already has.
+        """Publish the rows as the numbered batch, unless an earlier attempt already has. They are read more than once.
 
         Without a number, only those rows are published for which the topic has no equal message yet.
         """
+        self.declare()
         if batch is None and self.location.names():
             published = self.read().select(encode_message(self.schema).alias("_published")).distinct()
             rows = rows.join(published, encode_message(self.schema) == published["_published"], "left_anti")
             if rows.isEmpty():
                 return
-        self._folder(uuid.uuid4().hex if batch is None else batch).create_once(lambda draft: self._write(rows, draft))
+        folder = self._folder(uuid.uuid4().hex if batch is None else batch)
+        folder.create_once(lambda draft: self._write_segments(rows, draft))
+
+    def _segments_within(self, max_messages: int) -> int | None:
+        if not self.is_declared() and self.location.names():
+            _log.warning("%s is no topic, so no limit applies to it. An intake makes one from it.", self.location.uri)
+            return None
+        size = segment_size(self._settings["max_messages"] if self.is_declared() else max_messages)
+        if size > max_messages:
+            raise ValueError(
+                f"{self.location.uri} has segments of {math.ceil(size)} messages. To take only {max_messages} at a "
+                "time, give its writer that limit from the start, or pass it through an intake."
+            )
+        return max_messages // size
 
     def _folder(self, batch: int | str) -> Location:
         return self.location / f"batch-{batch:0>10}"
 
+    def _write_segments(self, rows: DataFrame, target: Location) -> None:
+        size = segment_size(self._settings["max_messages"])
+        n_segments = (rows.count() - 1) // size + 1
+        if n_segments == 0:
+            target.make_folder()
+        elif n_segments == 1:
+            self._write(rows.coalesce(1), target)
+        else:
+            segment = F.expr(f"int(_place * {size.denominator} div {size.numerator})")
+            self._write(self._numbered(rows).repartitionById(n_segments, segment), target)
+            _date_in_order(target)
+
+    def _numbered(self, rows: DataFrame) -> DataFrame:
+        clock = "arrived_at" if "arrived_at" in rows.columns else "ts"
+        order = self._order or [name for name in (clock, "msg_id") if name in rows.columns]
+        needed = rows.select(*dict.fromkeys([*self.schema, *order]), F.xxhash64(*self.schema).alias("_tie"))
+        return running(needed, [*order, "_tie"], before={"_place": Count()})
+
     def _write(self, rows: DataFrame, target: Location) -> None:
-        if self._file_format == JSON:
+        if self._settings["format"] == JSON:
             rows.select(encode_message(self.schema)).write.text(target.uri)
         else:
             conform(rows, self.schema).write.parquet(target.uri)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
-        self.location.make_folder()
+        if not self.is_declared():
+            self.location.make_folder()
         reader = reader.option("recursiveFileLookup", "true")
-        if self._file_format == JSON:
+        if self._settings["format"] == JSON:
             return decode_messages(reader.text(folder.uri), "value", self.schema)
         return reader.schema(ddl(self.schema)).parquet(folder.uri)
+
+
+def _date_in_order(folder: Location) -> None:
+    """Date the segments a millisecond apart, and let those milliseconds pass, so that the next batch is younger."""
+    segments = [folder / name for name in in_written_order(folder.names())]
+    written = max(segment.modified_at() for segment in segments)
+    for number, segment in enumerate(segments):
+        segment.date(written + number)
+    time.sleep(len(segments) / 1_000)

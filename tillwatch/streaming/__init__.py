@@ -2,7 +2,7 @@
 
 State that grows for good, such as seen ids and users' totals, is aggregated in Spark's state store. Going through
 rows in order is not left to it, because it gives each key to a single task, and one user or the one global model
-would then set the pace. Services apply the batch operators to each micro-batch instead, with their small or expiring
-state as a snapshot per batch. Outputs are written first, in a way that can be repeated, so a restart loses and
-repeats nothing.
+would then set the pace. Services apply the batch operators to each micro-batch instead, with small state as a
+snapshot per batch and expiring state in panes. Every write can be repeated, and a repeated batch finds the state of its
+first attempt, so a restart loses and repeats nothing.
 """

@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
-from tillwatch.jobs.alerts import AlertOutputs
+from tillwatch.jobs.alerts import AlertOutputs, fired_alerts
 from tillwatch.operators.alerting import ALERT_INPUTS, QUIET_TIMES, running_quiet_times, triage_anomalies
-from tillwatch.schemas import ANOMALY_SCORES
-from tillwatch.session import freeze
-from tillwatch.sources.topics import Topic
+from tillwatch.schemas import ALERTS, ANOMALY_SCORES, NOTIFICATIONS
+from tillwatch.session import freeze, side_by_side
 from tillwatch.streaming.runner import Feed
 
 # The time of arrival is the consumer's own, so it is not forwarded.
@@ -20,7 +19,7 @@ FORWARDED_ANOMALIES = {name: kind for name, kind in ANOMALY_SCORES.items() if na
 def start_forwarder(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Forward flagged events to a topic, as JSON messages that decode back to the same values."""
     anomalies = feed.stream(spark, ANOMALY_SCORES).where("is_anomaly")
-    return feed.start(anomalies, Topic(spark, output, FORWARDED_ANOMALIES).publish)
+    return feed.start(anomalies, feed.output(spark, output, FORWARDED_ANOMALIES).publish)
 
 
 def start_alert_router(
@@ -30,14 +29,24 @@ def start_alert_router(
     outbox: str,
     tallies: str,
     least_severity: str = DEFAULT_NOTIFY_FROM,
+    announcements: str = "",
 ) -> StreamingQuery:
-    """Grade arriving anomalies, suppress repeats by the arrival clock, store alerts and queue notifications."""
+    """Grade arriving anomalies, suppress repeats by the arrival clock, store alerts and queue notifications.
+
+    The topic ``announcements``, if given, gets every alert that fires.
+    """
+    feed.output(spark, outbox, NOTIFICATIONS)
+    topic = feed.output(spark, announcements, ALERTS) if announcements else None
     state, outputs = feed.state(spark), AlertOutputs(spark, table, outbox, tallies, least_severity)
 
     def handle(anomalies: DataFrame, batch: int) -> None:
         quiet_times = state.latest(before=batch).rows(QUIET_TIMES)
         triaged = freeze(triage_anomalies(anomalies, "arrived_at", quiet_times))
-        outputs.write(triaged, batch)
-        state.save(batch, rows=running_quiet_times(triaged, quiet_times))
+        side_by_side(
+            spark,
+            lambda: outputs.write(triaged, batch),
+            lambda: topic and topic.publish(fired_alerts(triaged), batch),
+            lambda: state.save(batch, rows=running_quiet_times(triaged, quiet_times)),
+        )
 
     return feed.start(feed.stream(spark, ANOMALY_SCORES, ALERT_INPUTS).where("is_anomaly"), handle)

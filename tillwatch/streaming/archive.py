@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.history import history_rows, unseen_events
 from tillwatch.schemas import ANOMALY_SCORES
-from tillwatch.session import side_by_side
+from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.tables import Table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
@@ -25,31 +25,30 @@ def start_archiver(spark: SparkSession, feed: Feed, history: str, quarantine: st
     """
     table, without_id = history_table(spark, history), Table(spark, quarantine, ANOMALY_SCORES)
     stored_ids = Topic(spark, f"{feed.restart}/stored_ids", {"event_id": "string"}, PARQUET)
-    if not stored_ids.has(0):
-        stored_ids.publish(table.read(), 0)
+    stored_ids.location.create_once(lambda draft: table.read().select("event_id").write.parquet(draft.uri))
     state, may_be_repeated = feed.state(spark), True
 
-    def new_events(batch: DataFrame) -> DataFrame:
-        scores, earlier = _DELIVERIES.separate(batch)
-        # A row that has only the last time of arrival moves the clock on, even if all scores were redeliveries.
-        clock = scores.agg(F.max("arrived_at").alias("arrived_at")).dropna()
-        new = unseen_events(scores, earlier.where("n_deliveries > 0"))
-        return new.unionByName(clock, allowMissingColumns=True)
-
-    def handle(scores: DataFrame, batch: int) -> None:
+    def handle(with_totals: DataFrame, batch: int) -> None:
         nonlocal may_be_repeated
-        rows = history_rows(scores.where("event_id IS NOT NULL"))
-        (clock,), *_ = side_by_side(
+        scores, earlier = _DELIVERIES.separate(with_totals)
+        (clock,), new = side_by_side(
             spark,
             scores.agg(F.unix_micros(F.max("arrived_at"))).first,
-            lambda: without_id.insert_new(scores.where("event_id IS NULL AND msg_id IS NOT NULL"), ["msg_id"]),
+            lambda: freeze(unseen_events(scores, earlier.where("n_deliveries > 0"))),
+        )
+        if clock is None:
+            return
+        rows = history_rows(new.where("event_id IS NOT NULL"))
+        side_by_side(
+            spark,
+            lambda: without_id.insert_new(new.where("event_id IS NULL"), ["msg_id"]),
             lambda: table.insert_new(rows, ["event_id"]) if may_be_repeated else table.append(rows),
         )
         state.save(batch, values={"archived_until": clock})
         may_be_repeated = False
 
-    stream = _DELIVERIES.beside(feed.stream(spark, ANOMALY_SCORES), stored_ids.stream())
-    return feed.start(stream, handle, "update", new_events)
+    stream = _DELIVERIES.beside(feed.stream(spark, ANOMALY_SCORES, shares=2), stored_ids.stream())
+    return feed.start(stream, handle, "update")
 
 
 def has_archived(spark: SparkSession, restart: str, arrival: int) -> bool:

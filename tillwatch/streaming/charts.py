@@ -1,4 +1,8 @@
-"""Services that keep the dashboard's tables current."""
+"""Services that keep the dashboard's charts current.
+
+Each adds its batch's own figures to a live table, and remembers nothing else. There is no watermark: however late a
+row comes, it corrects its ticks.
+"""
 
 from __future__ import annotations
 
@@ -16,30 +20,56 @@ from tillwatch.functions.severity import SEVERITY_NAMES
 from tillwatch.operators.charts import INCREASE_SECONDS, RATE_SECONDS, per_score_bound, score_distribution
 from tillwatch.operators.scrapes import SERIES, latest_gauges
 from tillwatch.operators.ticks import tick_of, trailing_sums
-from tillwatch.schemas import ALERTS, ANOMALY_SCORES, DRIFT_EVENTS, ENVELOPE, METRIC_SAMPLES, RAW_TRANSACTIONS, Schema
-from tillwatch.session import freeze
-from tillwatch.sources.tables import LAST_BATCH, Table
-from tillwatch.sources.topics import PARQUET, Topic
+from tillwatch.schemas import ALERTS, ANOMALY_SCORES, DRIFT_EVENTS, METRIC_SAMPLES, RAW_TRANSACTIONS
+from tillwatch.sources.live_tables import Figures, LiveTable
+from tillwatch.sources.topics import PARQUET
 from tillwatch.streaming.runner import Feed
 
 MAX_DELAY_SECONDS = 600
 
-_WINDOW_COUNTS: Schema = {"tick": "timestamp", "n_events": "bigint", "n_anomalies": "bigint"}
-ANOMALY_RATES = _WINDOW_COUNTS | {"anomalies_per_s": "double"}
-HEATMAP_CELLS: Schema = {"tick": "timestamp", "le": "string", "n_cumulative": "bigint", "rate_per_s": "double"}
-SCORE_BUCKETS: Schema = {"model_version": "bigint", "le": "string", "n_cumulative": "bigint", "n_bucket": "bigint"}
-ALERT_RATES: Schema = {"tick": "timestamp", "severity": "string", "n_alerts": "bigint", "alerts_per_s": "double"}
-DRIFT_INCREASE: Schema = {"tick": "timestamp", "drift_type": "string", "feature": "string", "n_events": "bigint"}
-THROUGHPUT: Schema = {
-    "tick": "timestamp",
-    "n_produced": "bigint",
-    "n_processed": "bigint",
-    "produced_per_s": "double",
-    "processed_per_s": "double",
+
+def _per_tick(labels: Sequence[str], counts: Sequence[str], seconds: int = RATE_SECONDS, **rates: str) -> Figures:
+    """Counts over the window before each tick. ``rates`` name those that are also shown per second."""
+    per_second = (f"{count} / {seconds} AS {rate}" for rate, count in rates.items())
+    key = {"tick": "timestamp"} | dict.fromkeys(labels, "string")
+    return Figures(key, dict.fromkeys(counts, "bigint"), shown=("*", *per_second))
+
+
+ANOMALY_RATES = _per_tick([], ["n_events", "n_anomalies"], anomalies_per_s="n_anomalies")
+THROUGHPUT = _per_tick([], ["n_produced", "n_processed"], produced_per_s="n_produced", processed_per_s="n_processed")
+HEATMAP_CELLS = _per_tick(["le"], ["n_cumulative"], rate_per_s="n_cumulative")
+ALERT_RATES = _per_tick(["severity"], ["n_alerts"], INCREASE_SECONDS, alerts_per_s="n_alerts")
+DRIFT_INCREASE = _per_tick(["drift_type", "feature"], ["n_events"])
+SCORE_BUCKETS = Figures({"model_version": "bigint", "le": "string"}, {"n_cumulative": "bigint", "n_bucket": "bigint"})
+GAUGES = Figures(
+    dict.fromkeys(SERIES, "string"),
+    maxima={"latest": "struct<read_at timestamp, reading double>", "sampled_at": "timestamp"},
+    shown=(*SERIES, "latest.reading", "latest.read_at", "NOT sampled_at <=> latest.read_at AS is_stale"),
+)
+
+CHARTS = {
+    "anomaly_rates": ANOMALY_RATES,
+    "throughput": THROUGHPUT,
+    "heatmap": HEATMAP_CELLS,
+    "histogram": SCORE_BUCKETS,
+    "alert_rates": ALERT_RATES,
+    "drift_increase": DRIFT_INCREASE,
+    "gauges": GAUGES,
 }
-GAUGES = dict.fromkeys(SERIES, "string") | {"reading": "double", "read_at": "timestamp", "is_stale": "boolean"}
 
-_GAUGE_BUCKETS = 256
+
+def read_chart(spark: SparkSession, name: str, table: str) -> DataFrame:
+    """The current rows of a live chart, also while its service runs."""
+    if name not in CHARTS:
+        raise ValueError(f"There is no chart {name}, only {', '.join(CHARTS)}.")
+    return LiveTable(spark, table, CHARTS[name]).read()
+
+
+def _keep(
+    feed: Feed, rows: DataFrame, table: str, figures: Figures, contribution: Callable[[DataFrame], DataFrame]
+) -> StreamingQuery:
+    chart = LiveTable(rows.sparkSession, table, figures)
+    return feed.start_writer(rows.writeStream.foreachBatch(lambda new, batch: chart.add(contribution(new), batch)))
 
 
 def start_anomaly_rates(
@@ -54,122 +84,74 @@ def start_anomaly_rates(
     Lateness is measured against each row's own arrival. A watermark would make it depend on the batching,
     would be thrown ahead by one event dated in the future, and could not hand over the rows it drops.
     """
-    state, rates = feed.state(spark), Table(spark, table, ANOMALY_RATES, time="tick")
-    set_aside = Topic(spark, too_late, ANOMALY_SCORES, PARQUET)
+    rates, set_aside = LiveTable(spark, table, ANOMALY_RATES), feed.output(spark, too_late, ANOMALY_SCORES, PARQUET)
     is_too_late = seconds_between("ts", "arrived_at") > max_delay_seconds
 
     def handle(scores: DataFrame, batch: int) -> None:
         set_aside.publish(scores.where(is_too_late), batch)
         counts = F.count("*").alias("n_events"), F.count_if("is_anomaly").alias("n_anomalies")
-        windows = freeze(
-            trailing_sums(scores.where(~is_too_late).groupBy(tick_of("ts")).agg(*counts), [], RATE_SECONDS)
-            .unionByName(state.latest(before=batch).rows(_WINDOW_COUNTS))
-            .groupBy("tick")
-            .agg(F.sum("n_events").alias("n_events"), F.sum("n_anomalies").alias("n_anomalies"))
-        )
-        rates.upsert(windows.withColumn("anomalies_per_s", F.col("n_anomalies") / RATE_SECONDS), ["tick"])
-        now = scores.agg(F.unix_seconds(F.max("arrived_at"))).scalar()
-        state.save(batch, rows=windows.where(F.unix_seconds("tick") >= now - max_delay_seconds))
+        per_tick = scores.where(~is_too_late).groupBy(tick_of("ts")).agg(*counts)
+        rates.add(trailing_sums(per_tick, [], RATE_SECONDS), batch)
 
     return feed.start(feed.stream(spark, ANOMALY_SCORES), handle)
 
 
-def _add_to_chart(
-    feed: Feed,
-    rows: DataFrame,
-    chart: Table,
-    seconds: int,
-    labels: Sequence[str],
-    per_tick: Callable[[DataFrame], DataFrame],
-    **rates: str,
-) -> StreamingQuery:
-    """Add each batch's counts to the windows that hold them. ``rates`` name the counts to be shown per second.
-
-    There is no watermark: however late a row comes, it corrects its ticks, and only their days are rewritten.
-    """
-    per_second = {rate: F.col(count) / seconds for rate, count in rates.items()}
-
-    def handle(batch: DataFrame, number: int) -> None:
-        windows = freeze(trailing_sums(per_tick(batch), labels, seconds))
-        chart.add_counts(windows, ["tick", *labels], number, **per_second)
-
-    return feed.start(rows, handle)
-
-
-def _chart_table(spark: SparkSession, path: str, schema: Schema) -> Table:
-    return Table(spark, path, schema | LAST_BATCH, time="tick")
-
-
-def _keep_current(feed: Feed, changes: DataFrame, table: Table, key: Sequence[str]) -> StreamingQuery:
-    return feed.start(changes, lambda rows, batch: table.upsert(rows, key), mode="update")
-
-
 def start_throughput(spark: SparkSession, feed: Feed, table: str, transactions: str) -> StreamingQuery:
     """Keep the payments produced against the scores processed in the minute before each tick.
 
     The source is the topic of scores, which count when they arrive. Payments count when they were sent.
     """
-    payments = replace(feed, source=transactions).stream(spark, RAW_TRANSACTIONS, [*ENVELOPE, "ts"])
-    scores = feed.stream(spark, ANOMALY_SCORES, list(ENVELOPE))
-    both = payments.selectExpr("*", "true AS is_payment").union(scores.selectExpr("*", "arrived_at AS ts", "false"))
+    payments = replace(feed, source=transactions).stream(spark, RAW_TRANSACTIONS, ["ts"], shares=2)
+    scores = feed.stream(spark, ANOMALY_SCORES, ["arrived_at"], shares=2)
+    both = payments.selectExpr("ts", "true AS is_payment").union(scores.selectExpr("arrived_at", "false"))
 
-    def per_tick(rows: DataFrame) -> DataFrame:
+    def windows(rows: DataFrame) -> DataFrame:
         counts = F.expr("count_if(is_payment) AS n_produced"), F.expr("count_if(NOT is_payment) AS n_processed")
-        return rows.groupBy(tick_of("ts")).agg(*counts)
+        return trailing_sums(rows.groupBy(tick_of("ts")).agg(*counts), [], RATE_SECONDS)
 
-    rates = {"produced_per_s": "n_produced", "processed_per_s": "n_processed"}
-    return _add_to_chart(feed, both, _chart_table(spark, table, THROUGHPUT), RATE_SECONDS, [], per_tick, **rates)
+    return _keep(feed, both, table, THROUGHPUT, windows)
 
 
 def start_score_heatmap(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep, per tick and bound, the rate of the scores at or below it that arrived in the minute before."""
-    scores = feed.stream(spark, ANOMALY_SCORES, [*ENVELOPE, "anomaly_score"]).where(is_finite("anomaly_score"))
+    scores = feed.stream(spark, ANOMALY_SCORES, ["arrived_at", "anomaly_score"]).where(is_finite("anomaly_score"))
 
-    def per_tick(rows: DataFrame) -> DataFrame:
+    def windows(rows: DataFrame) -> DataFrame:
         counts = cumulative_counts("anomaly_score", SCORE_BOUNDS).alias("counts")
-        return per_score_bound(rows.groupBy(tick_of("arrived_at")).agg(counts)).drop("n_bucket")
+        per_tick = per_score_bound(rows.groupBy(tick_of("arrived_at")).agg(counts)).drop("n_bucket")
+        return trailing_sums(per_tick, ["le"], RATE_SECONDS)
 
-    chart = _chart_table(spark, table, HEATMAP_CELLS)
-    return _add_to_chart(feed, scores, chart, RATE_SECONDS, ["le"], per_tick, rate_per_s="n_cumulative")
+    return _keep(feed, scores, table, HEATMAP_CELLS, windows)
 
 
 def start_score_histogram(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the histogram of all scores so far, for each model version."""
-    buckets = Table(spark, table, SCORE_BUCKETS, partition="model_version")
-    return _keep_current(feed, score_distribution(feed.stream(spark, ANOMALY_SCORES)), buckets, ["model_version", "le"])
+    scores = feed.stream(spark, ANOMALY_SCORES, ["model_version", "anomaly_score"])
+    return _keep(feed, scores, table, SCORE_BUCKETS, score_distribution)
 
 
 def start_alert_rates(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep the number and rate of alerts per severity over the five minutes before each tick that has any.
-
-    The source may be the alerts table, read as a Parquet topic.
-    """
-    graded = feed.stream(spark, ALERTS).where(F.col("severity").isin(*SEVERITY_NAMES))
+    """Keep the number and rate of alerts per severity over the five minutes before each tick that has any."""
+    graded = feed.stream(spark, ALERTS, ["ts", "severity"]).where(F.col("severity").isin(*SEVERITY_NAMES))
 
-    def per_tick(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(tick_of("ts"), "severity").agg(F.count("*").alias("n_alerts"))
+    def windows(rows: DataFrame) -> DataFrame:
+        per_tick = rows.groupBy(tick_of("ts"), "severity").agg(F.count("*").alias("n_alerts"))
+        return trailing_sums(per_tick, ["severity"], INCREASE_SECONDS)
 
-    chart = _chart_table(spark, table, ALERT_RATES)
-    return _add_to_chart(feed, graded, chart, INCREASE_SECONDS, ["severity"], per_tick, alerts_per_s="n_alerts")
+    return _keep(feed, graded, table, ALERT_RATES, windows)
 
 
 def start_drift_increase(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep the number of drift reports per type and feature over the five minutes before each tick that has any."""
     labels = ["drift_type", "feature"]
-    reports = feed.stream(spark, DRIFT_EVENTS).fillna("unknown", labels)
 
-    def per_tick(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(tick_of("ts"), *labels).agg(F.count("*").alias("n_events"))
+    def windows(rows: DataFrame) -> DataFrame:
+        per_tick = rows.groupBy(tick_of("ts"), *labels).agg(F.count("*").alias("n_events"))
+        return trailing_sums(per_tick, labels, INCREASE_SECONDS)
 
-    return _add_to_chart(feed, reports, _chart_table(spark, table, DRIFT_INCREASE), INCREASE_SECONDS, labels, per_tick)
+    return _keep(feed, feed.stream(spark, DRIFT_EVENTS).fillna("unknown", labels), table, DRIFT_INCREASE, windows)
 
 
 def start_gauges(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
-    """Keep a row per gauge and instance with its latest reading, in whatever order the readings come.
-
-    An instance's gauges are read together and fall silent together, so the table is bucketed by instance. A batch
-    rewrites only the buckets of the instances that it heard from.
-    """
-    bucket = F.pmod(F.hash("instance_name"), F.lit(_GAUGE_BUCKETS))
-    gauges = latest_gauges(feed.stream(spark, METRIC_SAMPLES)).withColumn("bucket", bucket)
-    return _keep_current(feed, gauges, Table(spark, table, GAUGES | {"bucket": "int"}, partition="bucket"), SERIES)
+    """Keep a row per gauge and instance with its latest reading, in whatever order the readings come."""
+    return _keep(feed, feed.stream(spark, METRIC_SAMPLES), table, GAUGES, latest_gauges)

@@ -10,20 +10,27 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.operators.alerting import QUIET_TIMES, running_quiet_times, triage_anomalies
-from tillwatch.operators.dashboard import lifetime_counters
-from tillwatch.schemas import ARRIVAL_ORDER, INPUT_TABLES, Schema
+from tillwatch.operators.dashboard import COUNTERS, count_rows
+from tillwatch.schemas import ARRIVAL_ORDER, INPUT_TABLES
 from tillwatch.session import freeze
-from tillwatch.sources.tables import LAST_BATCH, Table
+from tillwatch.sources.live_tables import Figures, LiveTable
 from tillwatch.streaming.runner import Feed
 
-TOTALS: Schema = {"counter": "string", "label_set": "string", "total": "bigint"}
+TOTALS = Figures({"counter": "string", "label_set": "string"}, {"total": "bigint"})
 
 _GRADED_BY = (*ARRIVAL_ORDER, "user_id", "anomaly_score", "is_anomaly")
 
+_COUNTED = [
+    (counter, labels, f"topic = '{topic}' AND {condition}")
+    for topic, counters in (COUNTERS | {"suppressed": [("alerts_deduplicated", "", "true")]}).items()
+    for counter, labels, condition in counters
+]
 
-def counters_table(spark: SparkSession, path: str) -> Table:
-    """The current total of every counter."""
-    return Table(spark, path, TOTALS | LAST_BATCH, partition="counter")
+
+def read_counters(spark: SparkSession, table: str) -> DataFrame:
+    """The current total of every counter, also while the service runs and before its first batch."""
+    zeros = count_rows(spark.range(0), [(counter, labels, "false") for counter, labels, _ in _COUNTED])
+    return TOTALS.merge(LiveTable(spark, table, TOTALS).read().union(zeros))
 
 
 def start_counters(
@@ -40,27 +47,27 @@ def start_counters(
 
     Each batch adds its own counts to the table. Alerts are counted as the router fires them, by the arrival clock.
     """
-    state, totals = feed.state(spark), counters_table(spark, table)
+    state, totals = feed.state(spark), LiveTable(spark, table, TOTALS)
     topics = {
         "anomaly_scores": (feed.source, _GRADED_BY),
-        "raw_transactions": (transactions, ARRIVAL_ORDER),
-        "enriched_features": (enriched, ARRIVAL_ORDER),
-        "drift_events": (drift, ["ts", "drift_type", "feature"]),
+        "raw_transactions": (transactions, ["msg_id"]),
+        "enriched_features": (enriched, ["msg_id"]),
+        "drift_events": (drift, ["drift_type", "feature"]),
         "retraining_triggers": (triggers, ["msg_id"]),
         "model_versions": (promotions, ["version"]),
     }
-    streams = (
-        replace(feed, source=source).stream(spark, INPUT_TABLES[name], columns).withColumn("topic", F.lit(name))
-        for name, (source, columns) in topics.items()
-    )
+
+    def messages_of(topic: str) -> DataFrame:
+        source, columns = topics[topic]
+        stream = replace(feed, source=source).stream(spark, INPUT_TABLES[topic], columns, shares=len(topics))
+        return stream.withColumn("topic", F.lit(topic))
 
     def handle(messages: DataFrame, batch: int) -> None:
         quiet_times = state.latest(before=batch).rows(QUIET_TIMES)
         triaged = freeze(triage_anomalies(messages.select(*_GRADED_BY), "arrived_at", quiet_times))
-        arrived = {name: messages.where(F.col("topic") == name) for name in topics}
-        counts = lifetime_counters(arrived | {"alerts": triaged.where("fired")})
-        deduplicated = triaged.selectExpr("'alerts_deduplicated'", "''", "count_if(NOT fired)")
-        totals.add_counts(freeze(counts.union(deduplicated)), ["counter", "label_set"], batch)
+        alerts = triaged.selectExpr("if(fired, 'alerts', 'suppressed') AS topic", "severity")
+        totals.add(count_rows(messages.unionByName(alerts, allowMissingColumns=True), _COUNTED), batch)
         state.save(batch, rows=running_quiet_times(triaged, quiet_times))
 
-    return feed.start(reduce(partial(DataFrame.unionByName, allowMissingColumns=True), streams), handle)
+    unite = partial(DataFrame.unionByName, allowMissingColumns=True)
+    return feed.start(reduce(unite, map(messages_of, topics)), handle)

@@ -6,34 +6,74 @@ Micro-batches take the even steps of its state and its topics. The odd step afte
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.clock import instant
 from tillwatch.jobs.drift import DriftOutputs
 from tillwatch.operators.drift import MINUTE_BUCKETS, MONITORED_FEATURES, Watcher
-from tillwatch.schemas import ANOMALY_SCORES, ENVELOPE
+from tillwatch.schemas import ANOMALY_SCORES, DRIFT_EVENTS, ENVELOPE, RETRAINING_TRIGGERS
+from tillwatch.session import side_by_side
 from tillwatch.sources.inputs import no_rows
-from tillwatch.sources.snapshots import Snapshots
+from tillwatch.sources.live_tables import Figures, LiveTable
 from tillwatch.streaming.runner import Feed
 
+_IDENTITY = {"feature": "string", "minute": "timestamp", "step": "bigint"}
+_CONTENT = {name: kind for name, kind in MINUTE_BUCKETS.items() if name not in _IDENTITY}
+TESTED_MINUTES = Figures(_IDENTITY, maxima=_CONTENT)
 
-def _take_step(step: int, scores: DataFrame, state: Snapshots, outputs: DriftOutputs) -> None:
-    last = state.latest(before=step)
-    findings = Watcher(last.rows(MINUTE_BUCKETS), **last.values()).watch(scores, "arrived_at", is_last=step % 2 == 1)
-    outputs.write(findings, step)
-    watcher = findings.watcher
-    state.save(step, watcher.minutes, {"errors": watcher.errors, "last_trigger": watcher.last_trigger})
+# A minute that goes on after the input seemed to have ended has two buckets, which their last rows tell apart.
+_POSITION = "array(unix_micros(minute), unix_micros(last.ts), last.msg_id)"
+
+
+class _Steps:
+    """The watcher's steps. A tested minute is written once. A snapshot has the open one, and each window's ends."""
+
+    def __init__(self, spark: SparkSession, feed: Feed, outputs: DriftOutputs):
+        self.state, self._outputs = feed.state(spark), outputs
+        self._tested = LiveTable(spark, f"{feed.restart}/minutes", TESTED_MINUTES)
+
+    def take(self, step: int, scores: DataFrame) -> None:
+        last = self.state.latest(before=step)
+        memory, minutes = last.values(), last.rows(MINUTE_BUCKETS)
+        oldest, newest = memory.pop("oldest", {}), memory.pop("newest", {})
+        if oldest:
+            is_needed = (F.col("step") < step) & (F.col("minute") >= instant(min(oldest.values())[0]))
+            stored = self._tested.merged().where(is_needed).drop("step")
+            minutes = minutes.unionByName(stored.where(_compared(">=", oldest)))
+        findings = Watcher(minutes, **memory).watch(scores, "arrived_at", is_last=step % 2 == 1)
+        watcher = findings.watcher
+        tested = watcher.minutes.where("is_tested")
+        ends, *_ = side_by_side(
+            scores.sparkSession,
+            tested.groupBy("feature").agg(F.expr(f"min({_POSITION})"), F.expr(f"max({_POSITION})")).collect,
+            lambda: self._tested.add(tested.where(_compared(">", newest)).withColumn("step", F.lit(step)), step),
+            lambda: self._outputs.write(findings, step),
+        )
+        memory = {"errors": watcher.errors, "last_trigger": watcher.last_trigger}
+        memory |= {"oldest": {row[0]: row[1] for row in ends}, "newest": {row[0]: row[2] for row in ends}}
+        self.state.save(step, watcher.minutes.where("NOT is_tested"), memory)
+
+
+def _compared(comparison: str, positions: dict[str, list[int]]) -> str:
+    """SQL that compares a minute with the position given for its feature; true if there is none."""
+    bounds = ((feature, ", ".join(f"{part}L" for part in position)) for feature, position in positions.items())
+    tests = (f"(feature != '{feature}' OR {_POSITION} {comparison} array({bound}))" for feature, bound in bounds)
+    return " AND ".join(["true", *tests])
 
 
 def start_drift_watcher(spark: SparkSession, feed: Feed, table: str, reports: str, triggers: str) -> StreamingQuery:
     """Run the four detectors over arriving scores; record and publish drift reports, and ask for retraining."""
-    state, outputs = feed.state(spark), DriftOutputs(spark, table, reports, triggers)
+    feed.output(spark, reports, DRIFT_EVENTS)
+    feed.output(spark, triggers, RETRAINING_TRIGGERS)
+    steps = _Steps(spark, feed, DriftOutputs(spark, table, reports, triggers))
     scores = feed.stream(spark, ANOMALY_SCORES, [*ENVELOPE, *MONITORED_FEATURES, "is_anomaly", "anomaly_label"])
-    return feed.start(scores, lambda rows, batch: _take_step(2 * batch, rows, state, outputs))
+    return feed.start(scores, lambda rows, batch: steps.take(2 * batch, rows))
 
 
 def finish_drift_watcher(spark: SparkSession, feed: Feed, table: str, reports: str, triggers: str) -> None:
     """Once the input has ended and the watcher has stopped, test the last minute too."""
-    state = feed.state(spark)
-    last = state.latest().step
+    steps = _Steps(spark, feed, DriftOutputs(spark, table, reports, triggers))
+    last = steps.state.latest().step
     if last is not None and last % 2 == 0:
-        _take_step(last + 1, no_rows(spark, ANOMALY_SCORES), state, DriftOutputs(spark, table, reports, triggers))
+        steps.take(last + 1, no_rows(spark, ANOMALY_SCORES))

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
+from tillwatch.functions.clock import MICROS
 from tillwatch.jobs.ingest import decode_or_quarantine, rejected_messages_table
-from tillwatch.operators.arrival_windows import WINDOW_ENTRIES, enrich_arrivals
+from tillwatch.operators.arrival_windows import PANE_SECONDS, WINDOW_ENTRIES, enrich_arrivals, outliving_entries
 from tillwatch.operators.enrichment import as_published
 from tillwatch.session import freeze, side_by_side
-from tillwatch.sources.topics import PARQUET, Topic
+from tillwatch.sources.panes import Panes
+from tillwatch.sources.topics import PARQUET
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.timings import timed
 
@@ -32,17 +33,32 @@ def start_enricher(
     The messages have their features to four decimals. ``exact_output``, if given, also gets them unrounded.
     The table ``timings``, if given, gets a duration for each of them.
     """
-    windows, rejected = feed.state(spark), rejected_messages_table(spark, quarantine)
-    topic = Topic(spark, output, schemas.ENRICHED_FEATURES)
+    panes, rejected = Panes(spark, f"{feed.restart}/panes", WINDOW_ENTRIES), rejected_messages_table(spark, quarantine)
+    topic = feed.output(spark, output, schemas.ENRICHED_FEATURES)
+    exact = feed.output(spark, exact_output, EXACT_FEATURES, PARQUET) if exact_output else None
 
-    def handle(messages: DataFrame, batch: int) -> DataFrame:
-        arrivals = decode_or_quarantine(messages, rejected)
-        enriched, entries = enrich_arrivals(arrivals, windows.latest(before=batch).rows(WINDOW_ENTRIES))
-        enriched, entries = side_by_side(spark, partial(freeze, enriched), partial(freeze, entries))
-        if exact_output:
-            Topic(spark, exact_output, EXACT_FEATURES, PARQUET).publish(enriched, batch)
+    def publish(enriched: DataFrame, batch: int) -> DataFrame:
+        if exact:
+            exact.publish(enriched, batch)
         topic.publish(as_published(enriched), batch)
-        windows.save(batch, rows=entries)
         return enriched
 
+    def remember(entries: DataFrame, arrivals: DataFrame, batch: int, clocks: dict[int, int]) -> None:
+        (now,) = arrivals.agg(F.unix_micros(F.max("arrived_at"))).first()
+        if now is None:
+            return
+        staying = {pane: clock for pane, clock in clocks.items() if now - clock < PANE_SECONDS * MICROS}
+        if expiring := sorted(clocks.keys() - staying.keys()):
+            entries = freeze(entries)
+            entries = entries.union(outliving_entries(panes.read(clocks), entries, expiring, now))
+        panes.add(entries, batch, staying | {batch: now})
+
+    def handle(messages: DataFrame, batch: int) -> DataFrame:
+        arrivals, clocks = decode_or_quarantine(messages, rejected), panes.open_before(batch)
+        enriched, entries = enrich_arrivals(arrivals, panes.read(clocks) if clocks else None)
+        published, _ = side_by_side(
+            spark, lambda: publish(freeze(enriched), batch), lambda: remember(entries, arrivals, batch, clocks)
+        )
+        return published
+
     return feed.start(feed.stream(spark, schemas.RAW_MESSAGES), timed(handle, "enrich", timings))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.schemas import RAW_MESSAGES
+from tillwatch.schemas import RAW_MESSAGES, SOURCE_MESSAGE
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
 
@@ -31,11 +31,11 @@ def start_intake(
     """Copy the Kafka topic that the source names into a topic of raw messages."""
     options = {"kafka.bootstrap.servers": servers, "subscribe": feed.source, "startingOffsets": starting_offsets}
     records = spark.readStream.format("kafka").options(**options, maxOffsetsPerTrigger=feed.max_messages).load()
-    return feed.start(as_raw_messages(records), Topic(spark, output, RAW_MESSAGES, PARQUET).publish)
+    return feed.start(as_raw_messages(records), feed.output(spark, output, RAW_MESSAGES, PARQUET).publish)
 
 
 def start_outlet(spark: SparkSession, feed: Feed, servers: str, kafka_topic: str) -> StreamingQuery:
     """Copy the messages of a JSON topic, unchanged and at least once, to a Kafka topic."""
-    lines = spark.readStream.option("recursiveFileLookup", "true").text(feed.source)
+    lines = Topic(spark, feed.source, SOURCE_MESSAGE).stream(feed.max_messages).select("value")
     options = {"kafka.bootstrap.servers": servers, "kafka.acks": "all", "topic": kafka_topic}
     return feed.start_writer(lines.writeStream.format("kafka").options(**options))

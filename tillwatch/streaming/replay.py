@@ -7,7 +7,6 @@ from collections.abc import Iterator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.sources.inputs import spread
 from tillwatch.sources.topics import Topic
 
 ARRIVAL_CLOCK = "unix_micros(arrived_at)"
@@ -22,5 +21,5 @@ def replay(rows: DataFrame, topic: Topic, n_batches: int, position: str = ARRIVA
     (starts,) = rows.agg(F.percentile_approx(F.expr(position), shares)).first()
     batch = sum(((F.expr(position) > start).cast("int") for start in (starts or [])[1:]), F.lit(0))
     for number in range(n_batches):
-        topic.publish(spread(rows.where(batch == number)), number)
+        topic.publish(rows.where(batch == number), number)
         yield number

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.jobs.retrain import decided, record_promotions
+from tillwatch.jobs.retrain import decided, promotion_entries, record_promotions
 from tillwatch.operators.contests import INSUFFICIENT_DATA
 from tillwatch.operators.training import RETRAINING_RUNS, retrain
-from tillwatch.schemas import RETRAINING_TRIGGERS
+from tillwatch.schemas import MODEL_VERSIONS, RETRAINING_TRIGGERS
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import history_table
 from tillwatch.sources.topics import PARQUET, Topic
@@ -31,16 +31,18 @@ def start_retrainer(
     runs: str,
     archiver_restart: str = "",
     timings: str = "",
+    announcements: str = "",
 ) -> StreamingQuery:
     """Run one retraining per trigger, each against the model that the runs before it left active.
 
     If an archiver is filling the history, name its restart folder: triggers then wait until it has stored the scores
     up to their time. A batch's decisions are recorded under ``runs`` before they are carried out. After a stop they
     are carried out again and not made again, so no trigger promotes twice. The table ``timings``, if given, gets a
-    duration for each run that trains.
+    duration for each run that trains, and the topic ``announcements`` every promotion.
     """
     scored, store, promotions = history_table(spark, history), ModelStore(spark, models), promotion_log(spark, log)
     decisions = Topic(spark, runs, RETRAINING_RUNS | {"decided_at": "timestamp"}, PARQUET)
+    topic = feed.output(spark, announcements, MODEL_VERSIONS) if announcements else None
     query = None
 
     def await_archiver(triggers: DataFrame) -> None:
@@ -56,6 +58,8 @@ def start_retrainer(
                 await_archiver(triggers)
             decisions.publish(decided(retrain(scored.read(), triggers, store.newest())), batch)
         record_promotions(decisions.read(batch), store, promotions)
+        if topic:
+            topic.publish(promotion_entries(decisions.read(batch)), batch)
         return decisions.read(batch).where(F.col("status") != INSUFFICIENT_DATA)
 
     query = feed.start(feed.stream(spark, RETRAINING_TRIGGERS), timed(handle, "retrain", timings))

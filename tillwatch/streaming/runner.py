@@ -11,20 +11,18 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tillwatch.schemas import Schema
 from tillwatch.session import freeze
 from tillwatch.sources.snapshots import Snapshots
-from tillwatch.sources.topics import JSON, Topic
-from tillwatch.streaming.backlog import bounded_batches
+from tillwatch.sources.topics import JSON, MAX_MESSAGES, Topic
 
 Handler = Callable[[DataFrame, int], None]
 
-MAX_MESSAGES = 10_000_000
-
 
 @dataclass(frozen=True)
 class Feed:
     """A service's input topic, and the folder from which the service resumes after a stop.
 
     With ``drain``, the service works off what the topic holds and stops. Otherwise it looks for more
-    every ``interval_seconds``. A batch has at most ``max_messages``; the others wait for a later one.
+    every ``interval_seconds``. A batch has at most ``max_messages``; the others wait in the topic for a later one.
+    ``source_format`` counts only if the source does not declare its own.
     """
 
     source: str
@@ -38,10 +36,18 @@ class Feed:
         if self.max_messages < 1:
             raise ValueError("A batch must be allowed at least one message.")
 
-    def stream(self, spark: SparkSession, schema: Schema, columns: Sequence[str] = ()) -> DataFrame:
-        """The input messages. If columns are named, only those are decoded."""
+    def stream(self, spark: SparkSession, schema: Schema, columns: Sequence[str] = (), shares: int = 1) -> DataFrame:
+        """The input messages. If columns are named, only those are decoded.
+
+        A query that scans several streams, or one several times, names how many ``shares`` its limit has.
+        """
         needed = {name: schema[name] for name in columns or schema}
-        return Topic(spark, self.source, needed, self.source_format).stream()
+        topic = Topic(spark, self.source, needed, self.source_format)
+        return topic.stream(self.max_messages, shares).selectExpr(*needed)
+
+    def output(self, spark: SparkSession, path: str, schema: Schema, file_format: str = JSON) -> Topic:
+        """Declare a topic for the service to write, which consumers with the same limit can read."""
+        return Topic(spark, path, schema, file_format, self.max_messages).declare()
 
     def state(self, spark: SparkSession) -> Snapshots:
         """The service's state."""
@@ -52,22 +58,12 @@ class Feed:
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}
         return writer.option("checkpointLocation", f"{self.restart}/progress").trigger(**trigger).start()
 
-    def start(
-        self,
-        stream: DataFrame,
-        handle: Handler,
-        mode: str = "append",
-        prepare: Callable[[DataFrame], DataFrame] | None = None,
-    ) -> StreamingQuery:
-        """Call ``handle`` with every batch that has rows, and its number. The source is read only once.
-
-        A stream that carries totals from the state store is turned into plain rows by ``prepare`` first.
-        """
-        ledger = Snapshots(stream.sparkSession, f"{self.restart}/batches")
+    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
+        """Call ``handle`` with every batch that has rows, and its number. The source is read only once."""
 
-        def work_off(backlog: DataFrame, trigger: int) -> None:
-            backlog = freeze(prepare(freeze(backlog)) if prepare else backlog)
-            for rows, number in bounded_batches(backlog, trigger, self.max_messages, ledger):
-                handle(rows, number)
+        def run(rows: DataFrame, batch: int) -> None:
+            rows = freeze(rows)
+            if not rows.isEmpty():
+                handle(rows, batch)
 
-        return self.start_writer(stream.writeStream.outputMode(mode).foreachBatch(work_off))
+        return self.start_writer(stream.writeStream.outputMode(mode).foreachBatch(run))

@@ -14,7 +14,7 @@ from tillwatch.ordering.folds import as_state, closing_states
 from tillwatch.schemas import ANOMALY_SCORES, ARRIVAL_ORDER, ENRICHED_FEATURES, Schema
 from tillwatch.session import freeze
 from tillwatch.sources.model_store import ModelStore
-from tillwatch.sources.topics import PARQUET, Topic
+from tillwatch.sources.topics import PARQUET
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.timings import timed
 
@@ -43,7 +43,7 @@ def start_scorer(
     store's active model if that has a higher version, or if the scorer has never run. The table ``timings``, if
     given, gets a duration for each event.
     """
-    state, store, topic = feed.state(spark), ModelStore(spark, models), Topic(spark, output, SCORE_MESSAGES)
+    state, store, topic = feed.state(spark), ModelStore(spark, models), feed.output(spark, output, SCORE_MESSAGES)
     if state.latest().step is None:
         scorer, active = Scorer.fresh(start_threshold), store.newest()
         state.save(-1, values=vars(scorer.adopt(active) if active else scorer))
@@ -58,7 +58,7 @@ def start_scorer(
             state.save(adopted, values=vars(scorer))
         scored, scorer = scorer.score(events, ARRIVAL_ORDER)
         store.save(scorer.model(), scorer.clock)
-        topic.publish(scored, batch)
+        topic.publish(freeze(scored), batch)
         state.save(learned, values=vars(scorer))
         return events
 
@@ -67,16 +67,16 @@ def start_scorer(
 
 def start_saved_model_scorer(spark: SparkSession, feed: Feed, output: str, models: str) -> StreamingQuery:
     """Score arriving events with saved models, switching to each higher version as it appears in the store."""
-    store, topic = ModelStore(spark, models), Topic(spark, output, SCORE_MESSAGES)
+    store, topic = ModelStore(spark, models), feed.output(spark, output, SCORE_MESSAGES)
     return feed.start(
         feed.stream(spark, ENRICHED_FEATURES),
-        lambda events, batch: topic.publish(score_as_of_arrival(events, store.read()), batch),
+        lambda events, batch: topic.publish(freeze(score_as_of_arrival(events, store.read())), batch),
     )
 
 
 def start_merchant_thresholds(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Flag arriving scores against one self-adjusting threshold per merchant category."""
-    state, topic = feed.state(spark), Topic(spark, output, SEGMENT_FLAGS, PARQUET)
+    state, topic = feed.state(spark), feed.output(spark, output, SEGMENT_FLAGS, PARQUET)
 
     def handle(scores: DataFrame, batch: int) -> None:
         controllers = {(segment,): as_state(saved) for segment, saved in state.latest(before=batch).values().items()}

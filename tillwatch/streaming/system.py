@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections import ChainMap
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -13,21 +14,25 @@ from tillwatch import schemas
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.jobs.ingest import rejected_messages_table
 from tillwatch.models.ensemble import FIRST_VERSION, FIXED_THRESHOLD
-from tillwatch.operators.dashboard import headline_figures
 from tillwatch.operators.training import RUN_OUTCOMES
+from tillwatch.sources.files import Location
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import Table, alerts_table, drift_table, history_table
-from tillwatch.sources.topics import JSON, PARQUET, Topic
+from tillwatch.sources.topics import JSON, MAX_MESSAGES, PARQUET, Topic
+from tillwatch.streaming import charts
 from tillwatch.streaming.alerts import start_alert_router, start_forwarder
 from tillwatch.streaming.archive import start_archiver
+from tillwatch.streaming.counters import start_counters
+from tillwatch.streaming.dashboard import read_panels, start_dashboard
 from tillwatch.streaming.drift import finish_drift_watcher, start_drift_watcher
 from tillwatch.streaming.enrich import start_enricher
+from tillwatch.streaming.intake import start_folder_intake
 from tillwatch.streaming.retrain import start_retrainer
-from tillwatch.streaming.runner import MAX_MESSAGES, Feed
+from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.score import start_scorer
 
-Services = Mapping[Callable[..., StreamingQuery], tuple]
+Services = dict[Callable[..., StreamingQuery], tuple]
 """Functions that start a service, each with its arguments after the session."""
 
 
@@ -41,26 +46,34 @@ def run_services(
     start_threshold: float = FIXED_THRESHOLD,
     least_severity: str = DEFAULT_NOTIFY_FROM,
     max_messages: int = MAX_MESSAGES,
+    unmonitored: bool = False,
 ) -> DataFrame:
-    """Run all services on a topic of raw messages, until one of them stops or fails; then stop the others.
+    """Run all services on raw messages, until one of them stops or fails; then stop the others.
 
-    With ``drain`` they work off what the source holds, stage by stage, and return. ``input_ended`` then also
-    has the last minute tested for drift. Gives the counts of what has been written under the root.
+    A source that is a plain folder goes through an intake first. The counters, the dashboard and the charts are kept
+    too, unless the run is ``unmonitored``; a later run then catches them up. With ``drain`` the services work off what
+    the source holds, stage by stage, and return. ``input_ended`` then also has the last minute tested for drift. Gives
+    the counts of what has been written under the root.
     """
     at = Layout(root)
 
     def feed(service: str, topic: str, topic_format: str = JSON) -> Feed:
         return Feed(topic, at.restart(service), topic_format, drain, max_messages=max_messages)
 
-    enricher = feed("enricher", source, source_format), at.enriched_topic, at.rejected_messages, "", at.timings
+    stages: list[Services] = []
+    if Location(spark, at.restart("intake")).exists() or not Topic(spark, source, schemas.RAW_MESSAGES).is_declared():
+        stages.append({start_folder_intake: (feed("intake", source, source_format), at.intake_topic)})
+        source = at.intake_topic
+
+    enricher = feed("enricher", source), at.enriched_topic, at.rejected_messages, "", at.timings
     scorer = feed("scorer", at.enriched_topic), at.scores_topic, at.models, start_threshold, at.timings
     watcher = feed("watcher", at.scores_topic), at.drift, at.drift_topic, at.triggers_topic
-    router = feed("router", at.scores_topic), at.alerts, at.outbox, at.alert_tallies, least_severity
+    router = feed("router", at.scores_topic), at.alerts, at.outbox, at.alert_tallies, least_severity, at.alerts_topic
     archiver = feed("archiver", at.scores_topic), at.history, at.scores_without_id
     forwarder = feed("forwarder", at.scores_topic), at.anomalies_topic
     retrainer = feed("retrainer", at.triggers_topic), at.history, at.models, at.promotions, at.retraining_runs
 
-    stages: list[Services] = [
+    stages += [
         {start_enricher: enricher},
         {start_scorer: scorer},
         {
@@ -69,8 +82,10 @@ def run_services(
             start_archiver: archiver,
             start_forwarder: forwarder,
         },
-        {start_retrainer: (*retrainer, at.restart("archiver"), at.timings)},
+        {start_retrainer: (*retrainer, at.restart("archiver"), at.timings, at.promotions_topic)},
     ]
+    if not unmonitored:
+        stages.append(_monitors(at, source, feed))
     if drain:
         for stage in stages:
             with _running(spark, stage) as queries:
@@ -79,12 +94,30 @@ def run_services(
             if input_ended and start_drift_watcher in stage:
                 finish_drift_watcher(spark, *watcher)
     else:
-        with _running(spark, ChainMap(*stages)) as queries:
+        # Writers start before their readers, who thus find every topic declared.
+        with _running(spark, reduce(or_, stages)) as queries:
             while not any(query.awaitTermination(timeout=1) for query in queries):
                 continue
     return written_counts(spark, root)
 
 
+def _monitors(at: Layout, messages: str, feed: Callable[[str, str], Feed]) -> Services:
+    def keeping(name: str, topic: str, *others: str) -> tuple:
+        return feed(name, topic), at.live(name), *others
+
+    counted = messages, at.enriched_topic, at.drift_topic, at.triggers_topic, at.promotions_topic
+    return {
+        start_counters: keeping("counters", at.scores_topic, *counted),
+        start_dashboard: keeping("dashboard", at.scores_topic, at.drift_topic),
+        charts.start_anomaly_rates: keeping("anomaly_rates", at.scores_topic, at.late_scores),
+        charts.start_throughput: keeping("throughput", at.scores_topic, at.enriched_topic),
+        charts.start_score_heatmap: keeping("heatmap", at.scores_topic),
+        charts.start_score_histogram: keeping("histogram", at.scores_topic),
+        charts.start_alert_rates: keeping("alert_rates", at.alerts_topic),
+        charts.start_drift_increase: keeping("drift_increase", at.drift_topic),
+    }
+
+
 @contextmanager
 def _running(spark: SparkSession, services: Services) -> Iterator[list[StreamingQuery]]:
     queries: list[StreamingQuery] = []
@@ -98,7 +131,7 @@ def _running(spark: SparkSession, services: Services) -> Iterator[list[Streaming
 
 
 def written_counts(spark: SparkSession, root: str) -> DataFrame:
-    """One row that counts what the services have written."""
+    """One row that counts what the services have written, from the outputs themselves, as an audit."""
     at = Layout(root)
     scores = Topic(spark, at.scores_topic, {"is_anomaly": "boolean"}).read()
     tallies = Table(spark, at.alert_tallies, schemas.ALERT_TALLIES).read()
@@ -120,7 +153,5 @@ def written_counts(spark: SparkSession, root: str) -> DataFrame:
 
 
 def live_dashboard(spark: SparkSession, root: str) -> DataFrame:
-    """The dashboard's headline figures from what the services have written."""
-    at = Layout(root)
-    scores = Topic(spark, at.scores_topic, schemas.ANOMALY_SCORES).read()
-    return headline_figures(scores, drift_table(spark, at.drift).read())
+    """The newest headline figures of the services under a root, with their colours. No message is read."""
+    return read_panels(spark, Layout(root).live("dashboard"))

@@ -19,7 +19,7 @@ class LifetimeTotals:
     def beside(self, stream: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
         """The stream and, in update mode, a row with the new totals of each key that a batch has.
 
-        The stream ``earlier`` counts towards the totals only.
+        That scans the stream twice. The stream ``earlier`` counts towards the totals only.
         """
         counted = stream if earlier is None else stream.select(earlier.columns).union(earlier)
         sums = F.struct(*(F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()))

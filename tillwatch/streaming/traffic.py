@@ -12,7 +12,7 @@ from tillwatch.operators.enrichment import AMOUNT, of_known_users
 from tillwatch.operators.traffic import phase_changes
 from tillwatch.schemas import ARRIVAL_ORDER, PHASE_TRANSITIONS, RAW_TRANSACTIONS
 from tillwatch.session import freeze
-from tillwatch.sources.topics import PARQUET, Topic
+from tillwatch.sources.topics import PARQUET
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.totals import LifetimeTotals
 
@@ -23,19 +23,20 @@ _PAID = LifetimeTotals("user_id", {"n_payments": "1L", "exact": _DECIMAL_PART, "
 
 def start_labeller(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Measure every arriving amount against its user's average so far, and label it. Users are never forgotten."""
+    topic = feed.output(spark, output, users.LABELLED_PAYMENTS, PARQUET)
 
-    def labelled(batch: DataFrame) -> DataFrame:
-        payments, paid = _PAID.separate(batch)
+    def handle(rows: DataFrame, batch: int) -> None:
+        payments, paid = _PAID.separate(rows)
         totals = freeze(paid.where("n_payments > 0").selectExpr("user_id", "n_payments", "exact + rest total_amount"))
-        return users.with_rule_labels(users.with_user_average(payments, ARRIVAL_ORDER, totals))
+        topic.publish(freeze(users.with_rule_labels(users.with_user_average(payments, ARRIVAL_ORDER, totals))), batch)
 
-    stream = _PAID.beside(of_known_users(feed.stream(spark, RAW_TRANSACTIONS)).drop("event_id", "ts"))
-    return feed.start(stream, Topic(spark, output, users.LABELLED_PAYMENTS, PARQUET).publish, "update", labelled)
+    stream = _PAID.beside(of_known_users(feed.stream(spark, RAW_TRANSACTIONS, shares=2)).drop("event_id", "ts"))
+    return feed.start(stream, handle, "update")
 
 
 def start_velocity_counter(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Count each user's arrivals, starting again at the first that comes a minute or more after the last reset."""
-    state, topic = feed.state(spark), Topic(spark, output, velocity.COUNTED_PAYMENTS, PARQUET)
+    state, topic = feed.state(spark), feed.output(spark, output, velocity.COUNTED_PAYMENTS, PARQUET)
 
     def handle(payments: DataFrame, batch: int) -> None:
         counted, counters = velocity.count_arrivals(payments, state.latest(before=batch).rows(velocity.COUNTERS))
@@ -47,7 +48,7 @@ def start_velocity_counter(spark: SparkSession, feed: Feed, output: str) -> Stre
 
 def start_phase_announcer(spark: SparkSession, feed: Feed, output: str) -> StreamingQuery:
     """Publish a message whenever an arriving payment has another phase than the one before it."""
-    state, topic = feed.state(spark), Topic(spark, output, PHASE_TRANSITIONS)
+    state, topic = feed.state(spark), feed.output(spark, output, PHASE_TRANSITIONS)
 
     def handle(payments: DataFrame, batch: int) -> None:
         so_far = {"n_before": 0, "phase_before": PHASES[0]} | state.latest(before=batch).values()

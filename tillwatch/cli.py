@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.jobs.alerts import backfill_alerts, queue_notifications, route_anomalies, store_alert_days
+from tillwatch.jobs.compaction import compact_closed_days, user_history
 from tillwatch.jobs.drift import announce_phases, request_retraining, watch_for_drift
 from tillwatch.jobs.enrich import enrich_traffic
 from tillwatch.jobs.event_path import alert_on_transactions, replay_closed_loop
@@ -21,6 +22,8 @@ from tillwatch.jobs.users import update_profiles
 from tillwatch.plans import named_queries
 from tillwatch.session import build_session
 from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, kafka, retrain, score, system, traffic
+from tillwatch.streaming.dashboard import read_refreshes, start_dashboard
+from tillwatch.streaming.intake import start_folder_intake
 from tillwatch.streaming.runner import Feed
 
 
@@ -52,12 +55,18 @@ COMMANDS: dict[str, Callable] = {
     "notify": queue_notifications,
     "store-history": store_history_days,
     "rescore-history": rescore_history,
+    "compact-history": compact_closed_days,
+    "user-history": user_history,
     "update-profiles": update_profiles,
     "event-path": alert_on_transactions,
     "closed-loop": replay_closed_loop,
     "stream-all": system.run_services,
     "stream-counts": system.written_counts,
     "stream-dashboard": system.live_dashboard,
+    "show-counters": counters.read_counters,
+    "show-chart": charts.read_chart,
+    "show-refreshes": read_refreshes,
+    "stream-intake": start_folder_intake,
     "stream-enrich": enrich.start_enricher,
     "stream-label": traffic.start_labeller,
     "stream-velocity": traffic.start_velocity_counter,
@@ -74,6 +83,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-anomaly-rates": charts.start_anomaly_rates,
     "stream-throughput": charts.start_throughput,
     "stream-counters": counters.start_counters,
+    "stream-refreshes": start_dashboard,
     "stream-heatmap": charts.start_score_heatmap,
     "stream-histogram": charts.start_score_histogram,
     "stream-alert-rates": charts.start_alert_rates,

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.clock import utc_date
+from tillwatch.functions.clock import period_start, utc_date
 from tillwatch.operators.scoring import rescore
+from tillwatch.ordering.running import running
+from tillwatch.ordering.summaries import Count
+from tillwatch.session import freeze
 from tillwatch.sources.inputs import read_parquet, spread
 from tillwatch.sources.model_store import ModelStore
 from tillwatch.sources.tables import DAY_COLUMN, history_table
@@ -21,6 +24,15 @@ def store_history_days(spark: SparkSession, source: str, history: str) -> DataFr
     return table.read()
 
 
+def append_in_slots(events: DataFrame, history: str, seconds: int) -> None:
+    """Append scored events as an archiver with that interval would have: a file for each slot of time."""
+    table = history_table(events.sparkSession, history)
+    slotted = events.withColumn("_slot", period_start("ts", seconds)).selectExpr("*", "NULL msg_id", "false rescored")
+    slots = freeze(slotted.select("_slot").distinct())
+    tasks = running(slots, ["_slot"], before={"_task": Count()})
+    table.append(slotted.join(tasks, "_slot").repartitionById(max(slots.count(), 1), F.col("_task").cast("int")))
+
+
 def rescore_history(spark: SparkSession, history: str, models: str) -> DataFrame:
     """Give the rows that older models scored the active model's verdict, rewriting only the days that have any."""
     table, model = history_table(spark, history), ModelStore(spark, models).newest()

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.clock import seconds_between
-from tillwatch.jobs.history import rescore_history, store_history_days
+from tillwatch.jobs.compaction import MAX_FILE_ROWS, compact_closed_days, rows_in_files
+from tillwatch.jobs.history import append_in_slots, rescore_history, store_history_days
 from tillwatch.jobs.users import update_profiles
 from tillwatch.operators import history, lifecycle
 from tillwatch.plans import fresh_layout
+from tillwatch.schemas import SCORED_EVENTS
 from tillwatch.sources.inputs import input_path, read_input
 
 
@@ -18,6 +22,14 @@ def scored_events_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.daily_summary(store_history_days(spark, input_path(data_dir, "scored_events"), table))
 
 
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each scored event lies after a history of three-minute files has had its closed days compacted."""
+    table, events = fresh_layout(spark, "compaction").history, read_input(spark, data_dir, "scored_events")
+    append_in_slots(events, table, seconds=180)
+    compact_closed_days(spark, table, min(max(math.ceil(events.count() / 10), 1), MAX_FILE_ROWS))
+    return rows_in_files(spark, table).select("event_date", "compacted", "file_no", "row_no", *SCORED_EVENTS)
+
+
 def rescore_history_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """A copy of the history after the newest model has rescored, in place, what older models left."""
     table = fresh_layout(spark, "rescore").history

@@ -2,13 +2,15 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tests import by_hand
 from tests.builders import at_second, events, frame, stored, traffic
 from tests.compare import assert_rows, records, tuples
 from tillwatch.jobs.drift import watch_for_drift
-from tillwatch.operators import drift
+from tillwatch.models.adaptive_window import drifting_buckets
+from tillwatch.operators import drift, window_search
 from tillwatch.operators.lifecycle import response_times
 from tillwatch.schemas import ANOMALY_SCORES, DRIFT_EVENTS, INPUT_TABLES, RETRAINING_TRIGGERS, SOURCE_MESSAGE
 from tillwatch.sources.tables import drift_table
@@ -94,3 +96,23 @@ def test_each_response_follows_the_one_before_and_stays_within_its_phase(spark):
     found = response_times(*(frame(spark, INPUT_TABLES[name], rows) for name, rows in tables.items()))
     expected = [("drift", 2, at_second(20), 2.5, None), ("attack", 1, at_second(50), 0.0, 10.0)]
     assert_rows(found.select("phase", "n_drift_events", "trigger_at", "detect_s", "recover_s"), expected)
+
+
+@pytest.mark.parametrize(("n_levels", "most_passes"), [(1, 1), (2, 2), (100, 3)])
+def test_a_search_in_ranges_finds_the_drifts_of_one_task_in_few_passes(spark, monkeypatch, n_levels, most_passes):
+    draw, doubtful, looks = np.random.default_rng(0), window_search._doubtful, []
+    means = np.repeat(draw.normal(size=n_levels), 15_000 // n_levels) + draw.normal(0, 0.1, 15_000)
+    moments = np.array([np.full(15_000, 100), means, np.full(15_000, 100)])
+    monkeypatch.setattr(window_search, "_doubtful", lambda *known: looks.append(1) or doubtful(*known))
+    assert window_search.search_in_ranges(spark, moments, n_tested=100) == drifting_buckets(*moments, n_tested=100)
+    assert len(looks) - 1 <= most_passes
+
+
+def test_a_long_backlog_between_short_batches_gives_the_reports_of_one_pass(spark, monkeypatch):
+    monkeypatch.setattr(drift, "is_worth_sharing", lambda n_minutes, n_tested: n_minutes - n_tested > 50)
+    monkeypatch.setattr(window_search, "_MIN_RANGE_MINUTES", 30)
+    rows, watcher, reports = by_hand.in_order(traffic(1_500)), drift.Watcher(), []
+    for low, high in [(0, 200), (200, 1_400), (1_400, 1_500)]:
+        found, _, watcher = watcher.watch(frame(spark, ANOMALY_SCORES, rows[low:high]), "ts", is_last=high == 1_500)
+        reports += tuples(found, *REPORT)
+    assert_rows(reports, by_hand.drift_reports(rows, "ts"))

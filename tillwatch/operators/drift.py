@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -18,6 +20,7 @@ from tillwatch.functions.risk import is_prediction_error
 from tillwatch.models.adaptive_window import CONFIDENCE, MIN_SIDE_ROWS, AdaptiveWindow, drifting_buckets
 from tillwatch.models.error_rate import DRIFT, STABLE, ErrorRateDetector
 from tillwatch.operators.enrichment import of_known_users
+from tillwatch.operators.window_search import is_worth_sharing, search_in_ranges
 from tillwatch.ordering.folds import STATE, State, as_state, closing_states, fold_rows
 from tillwatch.ordering.periods import with_periods
 from tillwatch.ordering.summaries import Moments
@@ -38,6 +41,9 @@ MINUTE_BUCKETS: Schema = {
     "is_tested": "boolean",
 }
 
+_MOMENTS = ("n", "mean", "m2")
+_WINDOW_ORDER = [("minute", "ascending"), ("is_tested", "descending")]
+
 _DATA_DRIFT = ("'data' AS drift_type", "'ADWIN' AS detector")
 _CONCEPT_DRIFT = ("'concept' AS drift_type", "'DDM' AS detector")
 
@@ -64,21 +70,48 @@ def _joined_buckets(older: DataFrame, newer: DataFrame) -> DataFrame:
 
 
 def _tested_buckets(buckets: DataFrame, is_last: bool) -> DataFrame:
-    """Run the adaptive window over each feature's minutes. There are 1,440 a day, whatever the traffic."""
-    ship_package(buckets.sparkSession)
-    schema = StructType.fromDDL(ddl(MINUTE_BUCKETS | {"is_drift": "boolean", "is_kept": "boolean"}))
+    """The frozen buckets after the adaptive window has run over them. There are 1,440 a day, whatever the traffic.
+
+    A feature's task tests a short backlog itself, and defers a long one to a search by many tasks.
+    """
+    spark = buckets.sparkSession
+    ship_package(spark)
+    tested = freeze(_with_verdicts(buckets, is_last, {}))
+    deferred = tested.where("is_deferred").select("feature", *dict(_WINDOW_ORDER), *_MOMENTS).toArrow()
+    if not len(deferred):
+        return tested
+
+    def search(feature: str) -> tuple[list[int], int]:
+        minutes = deferred.filter(pc.field("feature") == feature).sort_by(_WINDOW_ORDER)
+        return search_in_ranges(spark, *_closed_moments(minutes, is_last))
+
+    features = deferred["feature"].unique().to_pylist()
+    found = side_by_side(spark, *(partial(search, feature) for feature in features))
+    finished = _with_verdicts(tested.where("is_deferred"), is_last, dict(zip(features, found)))
+    return freeze(tested.where("NOT is_deferred").union(finished))
+
+
+def _closed_moments(minutes: pa.Table, is_last: bool) -> tuple[np.ndarray, int]:
+    """The moments of a feature's sorted minutes but for one that is still open, and how many are tested already."""
+    closed = minutes[: len(minutes) - (not is_last)]
+    return np.array([closed[name].to_numpy() for name in _MOMENTS]), int(minutes["is_tested"].to_numpy().sum())
+
+
+def _with_verdicts(buckets: DataFrame, is_last: bool, found: dict[str, tuple[list[int], int]]) -> DataFrame:
+    schema = StructType.fromDDL(ddl(MINUTE_BUCKETS | dict.fromkeys(("is_drift", "is_kept", "is_deferred"), "boolean")))
 
     def test(minutes: pa.Table) -> pa.Table:
-        minutes = minutes.sort_by([("minute", "ascending"), ("is_tested", "descending")])
-        n_closed, position = len(minutes) - (not is_last), np.arange(len(minutes))
-        closed = (minutes[name].to_numpy()[:n_closed] for name in ("n", "mean", "m2"))
-        was_tested = minutes["is_tested"].to_numpy()
-        drifts, first = drifting_buckets(*closed, n_tested=was_tested.sum())
+        minutes, position = minutes.sort_by(_WINDOW_ORDER), np.arange(len(minutes))
+        (moments, n_tested), verdict = _closed_moments(minutes, is_last), found.get(minutes["feature"][0].as_py())
+        is_deferred = not verdict and is_worth_sharing(moments.shape[1], n_tested)
+        n_done = n_tested if is_deferred else moments.shape[1]
+        drifts, first = verdict or drifting_buckets(*moments[:, :n_done], n_tested)
         return (
             minutes.drop_columns(["is_tested", "task"])
-            .append_column("is_tested", pa.array(was_tested | (position < n_closed)))
+            .append_column("is_tested", pa.array(position < max(n_tested, n_done)))
             .append_column("is_drift", pa.array(np.isin(position, drifts)))
             .append_column("is_kept", pa.array(position >= first))
+            .append_column("is_deferred", pa.repeat(is_deferred, len(minutes)))
             .cast(to_arrow_schema(schema))
         )
 
@@ -126,7 +159,7 @@ class Watcher:
         buckets = _minute_buckets(scores, clock)
         if self.minutes is not None:
             buckets = _joined_buckets(self.minutes, buckets)
-        tested = freeze(_tested_buckets(buckets, is_last))
+        tested = _tested_buckets(buckets, is_last)
         reports = tested.where("is_drift").selectExpr("feature", "last.msg_id", "last.ts", *_DATA_DRIFT)
         return reports, tested.where("is_kept").select(*MINUTE_BUCKETS)
 

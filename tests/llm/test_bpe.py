@@ -89,3 +89,8 @@ def test_all_documents_have_the_digests_of_tiktoken(spark, data_dir, documents):
         return doc["doc_id"], len(ids), *digests
 
     assert_rows(token_round_trip(spark, data_dir), map(described, records(documents)))
+
+
+def test_a_kept_column_gives_way_to_the_token_ids(spark):
+    vocabulary, docs = default_vocabulary(), frame(spark, [(1, "a b")]).withColumn("token_ids", F.lit("extra"))
+    assert_rows(encode(docs, vocabulary, keep=("key", "token_ids")), [("extra", tiktoken_encoder(vocabulary)("a b"))])

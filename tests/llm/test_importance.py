@@ -74,3 +74,10 @@ def test_odd_rows_and_empty_tables(spark):
     rows = tuples(resample(docs, frame(spark, []), 1), "doc_id", "log_weight", "selected")
     assert Counter(rows) == {(1, None, False): 1, (2, None, False): 1, (None, 0.0, True): 2}
     assert tuples(resample(frame(spark, []), docs, 3)) == []
+
+
+@pytest.mark.parametrize("labels", [[], [(1, None, None)]])
+def test_without_a_good_label_nothing_is_drawn(spark, tmp_path, labels):
+    frame(spark, [(1, "a b"), (2, "c")]).write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame(labels, "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    assert tuples(quality_sample(spark, str(tmp_path)), "doc_id", "selected") == [(1, False), (2, False)]

@@ -103,3 +103,9 @@ def test_a_very_long_page_with_clashing_columns_is_read_to_its_end(spark, two_la
     html = f"<nav-bar>{'<br>' * 200_000}<script>{FRENCH * 20_000}</script>{GERMAN}"
     pages = frame(spark, [(1, html)]).withColumnRenamed("text", "html").withColumn("url", F.lit("a.org"))
     assert tuples(identify_page_languages(pages, two_languages), "language", "host") == [("de", "extra")]
+
+
+def test_a_tie_goes_to_the_first_code(spark):
+    model = TextModel.fit(spark.createDataFrame([("nn", GERMAN), ("nb", GERMAN)], "lang string, text string"))
+    found = identify_languages(frame(spark, [(1, GERMAN)]), model, F.col("text"), F.lit("a.org"))
+    assert_rows(found.select("language", "confidence", "accepted"), [("nb", 0.5, False)])

@@ -35,6 +35,18 @@ def test_an_empty_input_gives_an_empty_output(spark, data_dir, documents, name,
     assert tuples(store(stage(spark, documents.limit(0), data_dir), name)) == []
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_each_stage_by_itself_takes_null_empty_and_very_long_texts(spark, data_dir, documents, name, stage):
+    english = " ".join(row.text for row in documents.where("lang = 'en'").orderBy("doc_id").head(5)).split()
+    texts = [None, "", " ".join(random.Random(0).choices(english, k=100_000))]
+    docs = spark.createDataFrame([(n, text, None, None, None) for n, text in enumerate(texts)], documents.schema)
+    result = stage(spark, docs, data_dir)
+    if name == "tokenize":
+        assert tuples(result.where("round_trip").selectExpr("doc_id", "n_tokens > 0")) == [(0, 0), (1, 0), (2, 1)]
+    else:
+        assert tuples(result, "doc_id", "text") == list(enumerate(texts))[2 if name == "language_id" else 0 :]
+
+
 def test_the_whole_pipeline_keeps_most_documents_and_encodes_them_losslessly(spark, data_dir, documents):
     rows = records(corpus_pipeline.run(spark, data_dir))
     assert 0.75 < len(rows) / documents.count() < 0.95

@@ -113,9 +113,10 @@ def identified_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's likeness to those labelled good and harmless, and whether it is drawn for training.
+    """Each document's likeness to those labelled good, and whether it is drawn for training.
 
-    The sample is as large a share of the corpus as the labels call good.
+    The sample is as large a share of the corpus as the labels call good, so without any such label nothing is drawn.
+    Toxic documents are kept out of the target, but well-written ones are drawn all the same: see ``toxicity_scores``.
     """
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     target = labelled_target(docs, labels.where("quality = 1 AND toxic IS DISTINCT FROM 1"))

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.clock import period_start, utc_date
 from tillwatch.operators.scoring import rescore
+from tillwatch.ordering.blocks import configured_block_rows
 from tillwatch.ordering.running import running
-from tillwatch.ordering.summaries import Count
+from tillwatch.ordering.summaries import Sum
 from tillwatch.session import freeze
 from tillwatch.sources.inputs import read_parquet, spread
 from tillwatch.sources.model_store import ModelStore
@@ -25,12 +26,15 @@ def store_history_days(spark: SparkSession, source: str, history: str) -> DataFr
 
 
 def append_in_slots(events: DataFrame, history: str, seconds: int) -> None:
-    """Append scored events as an archiver with that interval would have: a file for each slot of time."""
+    """Append scored events as an archiver with that interval would have: each slot of time in files of its own."""
     table = history_table(events.sparkSession, history)
     slotted = events.withColumn("_slot", period_start("ts", seconds)).selectExpr("*", "NULL msg_id", "false rescored")
-    slots = freeze(slotted.select("_slot").distinct())
-    tasks = running(slots, ["_slot"], before={"_task": Count()})
-    table.append(slotted.join(tasks, "_slot").repartitionById(max(slots.count(), 1), F.col("_task").cast("int")))
+    n_files = F.ceil(F.count("*") / configured_block_rows(events.sparkSession))
+    slots = freeze(slotted.groupBy("_slot").agg(n_files.alias("_n_files")))
+    (n_tasks,) = slots.agg(F.sum("_n_files")).first()
+    task = F.col("_first_task") + F.pmod(F.hash(*events.columns), "_n_files")
+    dealt = slotted.join(running(slots, ["_slot"], before={"_first_task": Sum("_n_files")}), "_slot")
+    table.append(dealt.repartitionById(n_tasks or 1, task.cast("int")))
 
 
 def rescore_history(spark: SparkSession, history: str, models: str) -> DataFrame:

@@ -48,7 +48,7 @@ class ModelStore:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = Table(spark, path, SAVED_MODELS, partition="version")
+        self._table = Table(spark, path, SAVED_MODELS, partition="version", bulk=True)
 
     def read(self) -> DataFrame:
         """Every save of every version."""
@@ -67,7 +67,8 @@ class ModelStore:
 
     def add(self, models: DataFrame) -> None:
         """Add saves that the store does not hold yet."""
-        self._table.insert_new(models, ["amount_n", "saved_at"])
+        spread = models.repartition(models.sparkSession.sparkContext.defaultParallelism, "version")
+        self._table.insert_new(spread, ["amount_n", "saved_at"])
 
     def save(self, model: Model, saved_at: int) -> None:
         """Add one model, as of a time in epoch microseconds. Its file is named after it, so nothing needs reading."""

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillwatch.functions.json_fields import decode_messages, encode_message
+from tillwatch.ordering.blocks import Blocks
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Count
 from tillwatch.schemas import Schema, ddl
@@ -127,27 +128,31 @@ class Topic:
 
     def _write_segments(self, rows: DataFrame, target: Location) -> None:
         size = segment_size(self._settings["max_messages"])
-        n_segments = (rows.count() - 1) // size + 1
-        if n_segments == 0:
+        n_messages = rows.count()
+        if n_messages == 0:
             target.make_folder()
-        elif n_segments == 1:
-            self._write(rows.coalesce(1), target)
+        elif n_messages <= size:
+            # The few messages may come from a large scan, which a mere coalesce would leave to one task.
+            self._write(self._encoded(rows).repartition(1), target)
         else:
-            segment = F.expr(f"int(_place * {size.denominator} div {size.numerator})")
-            self._write(self._numbered(rows).repartitionById(n_segments, segment), target)
+            self._write(self._encoded(self._in_segments(rows, size)), target)
             _date_in_order(target)
 
-    def _numbered(self, rows: DataFrame) -> DataFrame:
+    def _in_segments(self, rows: DataFrame, size: Fraction) -> DataFrame:
         clock = "arrived_at" if "arrived_at" in rows.columns else "ts"
         order = self._order or [name for name in (clock, "msg_id") if name in rows.columns]
         needed = rows.select(*dict.fromkeys([*self.schema, *order]), F.xxhash64(*self.schema).alias("_tie"))
-        return running(needed, [*order, "_tie"], before={"_place": Count()})
+        blocks = Blocks(needed, [*order, "_tie"])
+        numbered = running(needed, blocks.order, before={"_place": Count()}, blocks=blocks)
+        segment = F.expr(f"int(_place * {size.denominator} div {size.numerator})")
+        return numbered.repartitionById((blocks.n_rows - 1) // size + 1, segment)
 
-    def _write(self, rows: DataFrame, target: Location) -> None:
-        if self._settings["format"] == JSON:
-            rows.select(encode_message(self.schema)).write.text(target.uri)
-        else:
-            conform(rows, self.schema).write.parquet(target.uri)
+    def _encoded(self, rows: DataFrame) -> DataFrame:
+        is_json = self._settings["format"] == JSON
+        return rows.select(encode_message(self.schema)) if is_json else conform(rows, self.schema)
+
+    def _write(self, encoded: DataFrame, target: Location) -> None:
+        encoded.write.save(target.uri, "text" if self._settings["format"] == JSON else PARQUET)
 
     def _load(self, reader: DataFrameReader | DataStreamReader, folder: Location) -> DataFrame:
         if not self.is_declared():

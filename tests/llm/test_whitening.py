@@ -77,6 +77,12 @@ def test_without_variance_there_is_no_component(spark, tmp_path, vectors):
     assert tuples(whitened_embeddings(spark, str(tmp_path))) == []
 
 
+def test_fewer_vectors_than_components_give_no_component_made_of_rounding(spark):
+    rows = table(spark, (np.random.default_rng(0).integers(-20, 20, (10, 64)) + 1e6).tolist())
+    whitening = Whitening.fit(rows, n_components=16)
+    assert len(whitening.variances) == 9 and whitening.identity_error(rows) < 1e-12
+
+
 def test_overlong_vectors_are_refused(spark):
     with pytest.raises(ValueError, match="entries"):
         Whitening.fit(table(spark, [[1.0] * (MAX_LENGTH + 1)]), n_components=1)

@@ -37,7 +37,7 @@ _SPARE_DIRECTIONS = 8
 _LARGEST_ENTRY = 1e140
 
 # A variance below this share of the largest is rounding.
-_NO_VARIANCE = 1e-20
+_NO_VARIANCE = 1e-14
 
 
 @dataclass(frozen=True)
@@ -56,9 +56,9 @@ class Whitening:
 
         A vector takes no part if it is null or empty, has an entry that is null, not finite or beyond 1e140, or has
         another length than most (the shorter of equally common ones). If that length exceeds ``MAX_LENGTH``, the fit
-        is refused. Repeated rows count each time. Directions without variance cannot be scaled and are left out, so an
-        empty table or a single vector gives no component. Tied variances get any orthogonal directions. A component's
-        largest entry is positive.
+        is refused. Repeated rows count each time. Directions with under 1e-14 of the largest variance are left out, so
+        an empty table or a single vector gives no component. Tied variances get any orthogonal directions. A
+        component's largest entry is positive.
         """
         if n_components < 1:
             raise ValueError("Ask for at least one component.")

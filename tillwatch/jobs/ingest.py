@@ -17,20 +17,17 @@ def rejected_messages_table(spark: SparkSession, path: str) -> Table:
     return Table(spark, path, REJECTED_MESSAGES, time="arrived_at")
 
 
-def decode_or_quarantine(messages: DataFrame, quarantine: Table) -> DataFrame:
-    """Parse the messages once; store the rejected ones and give the others as transactions."""
-    payload_if_rejected = F.expr("nvl2(reason, payload, NULL)")
-    decoded = freeze(decoding.decode_payloads(messages).withColumn("payload", payload_if_rejected))
-    quarantine.insert_new(decoding.rejected(decoded), ["msg_id"])
-    return decoding.accepted(decoded)
+def decode_once(messages: DataFrame) -> DataFrame:
+    """The messages parsed and frozen. Only the rejected ones keep their payload."""
+    return freeze(decoding.decode_payloads(messages).withColumn("payload", F.expr("nvl2(reason, payload, NULL)")))
 
 
 def ingest_messages(spark: SparkSession, source: str, output: str, quarantine: str) -> DataFrame:
     """Decode raw messages, quarantine the bad ones, fill defaults and store the transactions by day."""
-    messages = spread(read_parquet(spark, source, RAW_MESSAGES))
-    transactions = decode_or_quarantine(messages, rejected_messages_table(spark, quarantine))
+    decoded = decode_once(spread(read_parquet(spark, source, RAW_MESSAGES)))
+    rejected_messages_table(spark, quarantine).insert_new(decoding.rejected(decoded), ["msg_id"])
     table = Table(spark, output, RAW_TRANSACTIONS, bulk=True)
-    table.insert_new(decoding.with_defaults(transactions), ["msg_id"])
+    table.insert_new(decoding.with_defaults(decoding.accepted(decoded)), ["msg_id"])
     return table.read()
 
 

@@ -24,6 +24,9 @@ MAX_SHARED_MINUTES = 2_000_000
 
 _MIN_RANGE_MINUTES = 1_440
 
+# What a test costs whatever its window, as a length of window.
+_BASE_COST_MINUTES = 50_000
+
 
 class _Search(NamedTuple):
     """The drifts in a range, and the oldest minute of the window before and after it."""
@@ -42,7 +45,9 @@ def search_in_ranges(spark: SparkSession, moments: np.ndarray, n_tested: int) ->
     """``drifting_buckets`` for the three rows of ``moments``, by a task for each core."""
     n_minutes = moments.shape[1]
     n_ranges = min(spark.sparkContext.defaultParallelism, (n_minutes - n_tested) // _MIN_RANGE_MINUTES + 1)
-    bounds = np.linspace(n_tested, n_minutes, n_ranges + 1, dtype=int).tolist()
+    # A test costs more the longer its window is, so later ranges are shorter.
+    work = np.linspace((n_tested + _BASE_COST_MINUTES) ** 2, (n_minutes + _BASE_COST_MINUTES) ** 2, n_ranges + 1)
+    bounds = (np.rint(np.sqrt(work)).astype(int) - _BASE_COST_MINUTES).tolist()
     shared, searches = spark.sparkContext.broadcast(moments), {}
 
     def searched(openings: list[tuple[int, int]]) -> dict[int, _Search]:

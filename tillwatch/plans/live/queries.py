@@ -1,7 +1,7 @@
 """Stored tables replayed through the live services.
 
 The whole table is published in the order of arrival, in two batches. The service is stopped after the first and
-started again for the second, so every result has been through a restart.
+started again for the second, so the result has been through a restart. Only the backlog is published at once.
 """
 
 from __future__ import annotations

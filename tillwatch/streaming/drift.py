@@ -34,6 +34,9 @@ class _Steps:
         self._tested = LiveTable(spark, f"{feed.restart}/minutes", TESTED_MINUTES)
 
     def take(self, step: int, scores: DataFrame) -> None:
+        if (self.state.latest().step or 0) > step:
+            # The batch is being repeated after the end of the input was taken care of.
+            return
         last = self.state.latest(before=step)
         memory, minutes = last.values(), last.rows(MINUTE_BUCKETS)
         oldest, newest = memory.pop("oldest", {}), memory.pop("newest", {})

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
 from tillwatch.functions.clock import MICROS
-from tillwatch.jobs.ingest import decode_or_quarantine, rejected_messages_table
+from tillwatch.jobs.ingest import decode_once, rejected_messages_table
 from tillwatch.operators.arrival_windows import PANE_SECONDS, WINDOW_ENTRIES, enrich_arrivals, outliving_entries
+from tillwatch.operators.decoding import accepted, rejected
 from tillwatch.operators.enrichment import as_published
 from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.panes import Panes
@@ -33,7 +34,7 @@ def start_enricher(
     The messages have their features to four decimals. ``exact_output``, if given, also gets them unrounded.
     The table ``timings``, if given, gets a duration for each of them.
     """
-    panes, rejected = Panes(spark, f"{feed.restart}/panes", WINDOW_ENTRIES), rejected_messages_table(spark, quarantine)
+    panes, set_aside = Panes(spark, f"{feed.restart}/panes", WINDOW_ENTRIES), rejected_messages_table(spark, quarantine)
     topic = feed.output(spark, output, schemas.ENRICHED_FEATURES)
     exact = feed.output(spark, exact_output, EXACT_FEATURES, PARQUET) if exact_output else None
 
@@ -53,12 +54,21 @@ def start_enricher(
             entries = entries.union(outliving_entries(panes.read(clocks), entries, expiring, now))
         panes.add(entries, batch, staying | {batch: now})
 
-    def handle(messages: DataFrame, batch: int) -> DataFrame:
-        arrivals, clocks = decode_or_quarantine(messages, rejected), panes.open_before(batch)
+    def enrich(arrivals: DataFrame, batch: int) -> DataFrame:
+        clocks = panes.open_before(batch)
         enriched, entries = enrich_arrivals(arrivals, panes.read(clocks) if clocks else None)
         published, _ = side_by_side(
             spark, lambda: publish(freeze(enriched), batch), lambda: remember(entries, arrivals, batch, clocks)
         )
         return published
 
+    def handle(messages: DataFrame, batch: int) -> DataFrame:
+        # Parsing is the costly step, and a batch may be a single segment.
+        cores = spark.sparkContext.defaultParallelism
+        decoded = decode_once(messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages)
+        enriched, _ = side_by_side(
+            spark, lambda: enrich(accepted(decoded), batch), lambda: set_aside.insert_new(rejected(decoded), ["msg_id"])
+        )
+        return enriched
+
     return feed.start(feed.stream(spark, schemas.RAW_MESSAGES), timed(handle, "enrich", timings))

@@ -25,6 +25,16 @@ def three_days(spark, phase: str):
     return frame(spark, SCHEMA, events({"t": -1}, {"t": 0}, {"t": 1}, {"t": 86_400}, phase=phase))
 
 
+def test_an_insert_looks_only_into_its_own_partitions(spark, tmp_path):
+    table = Table(spark, str(tmp_path), SCHEMA)
+    table.insert_new(three_days(spark, "old").where("msg_id < 3"), ["msg_id"])
+    # A folder of another partition column makes any listing of the whole table fail.
+    three_days(spark, "stray").write.parquet(str(tmp_path / "other=1"))
+    table.insert_new(three_days(spark, "new").where("msg_id > 1"), ["msg_id"])
+    days = table.read_partitions(["2025-01-01", "2025-01-02", "2025-01-03"])
+    assert tuples(days, "msg_id", "phase") == [(2, "old"), (3, "new"), (4, "new")]
+
+
 @pytest.mark.parametrize("n_moves", [0, 1, 2, 3, 6])
 def test_a_rewrite_that_is_stopped_loses_and_doubles_no_row(spark, tmp_path, monkeypatch, n_moves):
     path, move, moves = str(tmp_path / "table"), Location.move_to, iter(range(n_moves))

@@ -63,7 +63,7 @@ class ModelStore:
     def newest(self) -> Model | None:
         """The active model: the latest save of the highest version."""
         highest = self.highest_version()
-        return newest_model(self.read() if highest is None else self.read().where(F.col("version") == highest))
+        return newest_model(self.read() if highest is None else self._table.read_partitions([highest]))
 
     def add(self, models: DataFrame) -> None:
         """Add saves that the store does not hold yet."""

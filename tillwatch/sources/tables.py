@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.clock import instant, utc_date
-from tillwatch.schemas import Schema
+from tillwatch.schemas import Schema, ddl
 from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import conform, no_rows, read_parquet
 
@@ -52,6 +52,13 @@ class Table:
             rows = rows.where(~self.partitions_of(newer)).union(newer)
         return rows
 
+    def read_partitions(self, values: Iterable[object]) -> DataFrame:
+        """The rows of some partitions, without listing any other. No rewrite may be unfinished."""
+        spark, folders = self.location.spark, (self.location / f"{self._partition}={value}" for value in values)
+        paths = [folder.uri for folder in folders if folder.exists()]
+        reader = spark.read.schema(ddl(self.schema)).option("basePath", self.location.uri)
+        return reader.parquet(*paths).selectExpr(*self.schema) if paths else no_rows(spark, self.schema)
+
     def read_between(self, start: int, end: int) -> DataFrame:
         """The rows from one time up to another, in epoch microseconds. Only their days' files are opened."""
         days = F.col(DAY_COLUMN).between(*(utc_date(f"timestamp_micros({time}L)") for time in (start, end - 1)))
@@ -63,12 +70,12 @@ class Table:
         self._write(rows, self.location)
 
     def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not yet in their partition. Only those partitions are read."""
+        """Add the rows whose key is not yet in their partition. Only those partitions are listed and read."""
         self.finish_swaps()
-        if self._has_rows():
+        if self.location.exists():
             rows = self._with_partition(rows)
-            stored = self.read().where(self.partitions_of(rows))
-            rows = rows.join(stored, [self._partition, *key], "left_anti")
+            values = rows.select(F.col(self._partition).cast("string")).distinct().collect()
+            rows = rows.join(self.read_partitions(value for (value,) in values), [self._partition, *key], "left_anti")
         self.append(rows)
 
     def replace_partitions(self, rows: DataFrame) -> None:
@@ -124,9 +131,6 @@ class Table:
             (prepared / partition).move_to(live)
         return partitions
 
-    def _has_rows(self) -> bool:
-        return bool(self.location.names())
-
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows if self._partition in rows.columns else rows.withColumn(DAY_COLUMN, utc_date(self._time))
 

@@ -147,7 +147,7 @@ def written_counts(spark: SparkSession, root: str) -> DataFrame:
         "n_triggers": (Topic(spark, at.triggers_topic, schemas.RETRAINING_TRIGGERS).read(), "count(*)"),
         "n_runs": (Topic(spark, at.retraining_runs, RUN_OUTCOMES, PARQUET).read(), "count(*)"),
         "n_promotions": (promotion_log(spark, at.promotions).read(), "count(*)"),
-        "final_version": (ModelStore(spark, at.models).read(), f"coalesce(max(version), {FIRST_VERSION})"),
+        "final_version": (spark.range(1), f"{ModelStore(spark, at.models).highest_version() or FIRST_VERSION}L"),
     }
     return spark.range(1).select(*(rows.selectExpr(sql).scalar().alias(name) for name, (rows, sql) in figures.items()))
 

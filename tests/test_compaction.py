@@ -1,18 +1,21 @@
 """Compaction clusters the closed days of the history, and changes no row whatever happens."""
 
+from contextlib import nullcontext
 from itertools import groupby
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from tests.builders import BUSY_USER, at_second, events, frame, stored, traffic
 from tests.compare import assert_rows, records, tuples
 from tillwatch.jobs.compaction import compact_closed_days, user_history
 from tillwatch.plans import named_queries
-from tillwatch.schemas import SCORED_EVENTS
+from tillwatch.schemas import ANOMALY_SCORES, SCORED_EVENTS
 from tillwatch.sources.files import Location
 from tillwatch.sources.tables import history_table
+from tillwatch.streaming.archive import start_archiver
 
 DAY = 86_400
 
@@ -89,6 +92,50 @@ def test_a_stop_at_any_move_loses_and_doubles_no_row(spark, at, monkeypatch, n_m
     assert [len(files_of(at.history, day)) for day in (1, 2, 3)] == [1, 1, 1]
 
 
+@pytest.mark.parametrize("n_moves", [1, 2, 3, 4, None])
+def test_appends_between_all_moves_of_a_swap_stay_also_after_a_stop(spark, at, monkeypatch, n_moves):
+    rows = [row for day in (1, 1, 2) for row in append(at.history, day, traffic(10))]
+    move, moved = Location.move_to, []
+
+    def append_and_move(source, target):
+        if len(moved) == n_moves:
+            raise OSError("stopped for the test")
+        move(source, target)
+        moved.append(source)
+        rows.extend(append(at.history, 1, events({"event_id": f"late-{len(moved)}"})))
+
+    with monkeypatch.context() as patch, nullcontext() if n_moves is None else pytest.raises(OSError):
+        patch.setattr(Location, "move_to", append_and_move)
+        compact_closed_days(spark, at.history)
+    assert_holds(spark, at.history, rows)
+    history_table(spark, at.history).finish_swaps()
+    assert spark.read.parquet(at.history).count() == len(rows)
+
+
+def test_a_steady_read_starts_again_after_a_compaction_but_not_after_its_own_failure(spark, at):
+    rows, attempts = [row for day in (1, 1, 2) for row in append(at.history, day, traffic(10))], []
+
+    def count_across_a_compaction(listed):
+        attempts.append(compact_closed_days(spark, at.history).count())
+        return listed.count()
+
+    table = history_table(spark, at.history)
+    assert table.read_steadily(count_across_a_compaction) == len(rows) and attempts == [1, 0]
+    with pytest.raises(PySparkException, match="no_such_column"):
+        table.read_steadily(lambda listed: listed.select("no_such_column"))
+
+
+def test_the_archiver_compacts_crowded_days_once_its_clock_has_left_them(spark, feed, play, at):
+    past = [row for day in (1, 1, 1, 1, 2, 3, 3, 3, 3, 4) for row in append(at.history, day, traffic(5))]
+    sparse, open_day = files_of(at.history, 2), files_of(at.history, 3)
+    new = events({"t": 2 * DAY, "event_id": "first"}, {"t": 5, "arrival": 2 * DAY + 3_600, "event_id": "late"})
+    play(ANOMALY_SCORES, new, [1], lambda: start_archiver(spark, feed, at.history, at.scores_without_id, 4))
+
+    assert len(files_of(at.history, 1)) == 1
+    assert files_of(at.history, 2) == sparse and files_of(at.history, 3) > open_day
+    assert_rows(history_table(spark, at.history).read().select("event_id"), [(r["event_id"],) for r in past + new])
+
+
 def test_the_named_query_numbers_ordered_files_also_if_a_third_of_the_rows_are_one(spark, tmp_path):
     rows = traffic(200)
     rows += [rows[0] | {"user_id": BUSY_USER}] * 100

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Iterable
+from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
@@ -16,6 +18,9 @@ from tillwatch.sources.tables import DAY_COLUMN, Table, history_table
 
 MAX_FILE_ROWS = 1_000_000
 
+# A live history's day is rewritten once it has so many new files, and not for every straggler.
+CROWDED_FILES = 100
+
 # A look-up reads whole row groups, so a file has several, unless they would be too small to compress.
 _GROUPS_PER_FILE = 16
 _MIN_GROUP_ROWS = 100
@@ -29,20 +34,19 @@ def compact_closed_days(spark: SparkSession, history: str, file_rows: int = MAX_
 
     A day that has got no rows since it was compacted is left alone. Each day is swapped in as a whole, so a stop loses
     and doubles nothing, and the next run goes on with the days that are left. Files that come while a day is being
-    rewritten are carried over, but no write may fall into the moment of the swap. The small files are kept under the
-    table's ``_replaced`` folder. Gives each rewritten day with its number of files before and after.
+    rewritten or swapped stay in it. The small files are kept under the table's ``_replaced`` folder. Gives each
+    rewritten day with its number of files before and after.
     """
     if file_rows < 1:
         raise ValueError("A file must be allowed at least one row.")
-    table, rewritten = history_table(spark, history), []
-    table.finish_swaps()
-    columns = {name: kind for name, kind in table.schema.items() if name != DAY_COLUMN}
-    for day, folder in _days(table)[:-1]:
-        if not _is_compact(folder):
-            n_before = len(folder.names())
-            table.swap_in(partial(_write_clustered, folder, columns, file_rows))
-            rewritten.append((day, n_before, len(folder.names())))
-    return _by_day(spark, rewritten, "files_before int, files_after int")
+    table = history_table(spark, history)
+    return _by_day(spark, _compact(table, _days(table)[:-1], file_rows, 1), "files_before int, files_after int")
+
+
+def compact_crowded_days(table: Table, today: date, min_files: int = CROWDED_FILES) -> None:
+    """Compact the days before ``today`` that have got ``min_files`` files or more since they were last compacted."""
+    closed = [(day, folder) for day, folder in _days(table) if _in_calendar(day) < (today.year, today.month, today.day)]
+    _compact(table, closed, MAX_FILE_ROWS, min_files)
 
 
 def user_history(spark: SparkSession, history: str, user_id: int) -> DataFrame:
@@ -54,7 +58,7 @@ def rows_in_files(spark: SparkSession, history: str) -> DataFrame:
     """Every row with its ``file_no`` in its day, its ``row_no`` in that file, and whether the day is ``compacted``."""
     table, files = history_table(spark, history), []
     for day, folder in _days(table):
-        is_compact = _is_compact(folder)
+        is_compact = not _new_files(folder)
         files += [(day, name, is_compact, number) for number, name in enumerate(in_written_order(folder.names()), 1)]
     table.location.make_folder()
     stored = spark.read.schema(ddl(table.schema)).parquet(table.location.uri)
@@ -63,10 +67,27 @@ def rows_in_files(spark: SparkSession, history: str) -> DataFrame:
     return placed.join(numbers, [DAY_COLUMN, "file_name"]).drop("file_name")
 
 
+def _compact(
+    table: Table, days: Iterable[tuple[str, Location]], file_rows: int, min_files: int
+) -> list[tuple[str, int, int]]:
+    table.finish_swaps()
+    columns, rewritten = {name: kind for name, kind in table.schema.items() if name != DAY_COLUMN}, []
+    for day, folder in days:
+        if len(_new_files(folder)) >= min_files:
+            n_before = len(folder.names())
+            table.exchange_files(folder.name, partial(_write_clustered, folder, columns, file_rows))
+            rewritten.append((day, n_before, len(folder.names())))
+    return rewritten
+
+
 def _days(table: Table) -> list[tuple[str, Location]]:
     """The table's days, in the order of the calendar, with their folders."""
     days = {unquote(day): table.location / f"{DAY_COLUMN}={day}" for day in table.partitions() if day[0] != "_"}
-    return sorted(days.items(), key=lambda entry: tuple(map(int, entry[0].rsplit("-", 2))))
+    return sorted(days.items(), key=lambda entry: _in_calendar(entry[0]))
+
+
+def _in_calendar(day: str) -> tuple[int, ...]:
+    return tuple(map(int, day.rsplit("-", 2)))
 
 
 def _by_day(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
@@ -74,13 +95,14 @@ def _by_day(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
     return spelled.withColumn(DAY_COLUMN, F.col(DAY_COLUMN).cast("date"))
 
 
-def _is_compact(folder: Location) -> bool:
-    return (folder / _RECEIPT).exists() and json.loads((folder / _RECEIPT).read()) == folder.names()
+def _new_files(folder: Location) -> set[str]:
+    receipt = folder / _RECEIPT
+    return set(folder.names()).difference(json.loads(receipt.read()) if receipt.exists() else ())
 
 
-def _write_clustered(day: Location, columns: Schema, file_rows: int, draft: Location) -> None:
-    reader, target = day.spark.read.schema(ddl(columns)), draft / day.name
-    rows = reader.parquet(day.uri)
+def _write_clustered(day: Location, columns: Schema, file_rows: int, target: Location) -> set[str]:
+    """Write the day's rows anew, and name the files that they came from."""
+    rows = day.spark.read.schema(ddl(columns)).parquet(day.uri)
     # Where a row is stored breaks ties, so that even one user's rows at one instant are split among tasks.
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     order = F.asc_nulls_first("user_id"), F.desc("ts")
@@ -91,8 +113,4 @@ def _write_clustered(day: Location, columns: Schema, file_rows: int, draft: Loca
     sizes = {"maxRecordsPerFile": file_rows, "parquet.block.row.count.limit": group_rows}
     clustered.write.options(**sizes).parquet(target.uri)
     (target / _RECEIPT).write(json.dumps(target.names()).encode())
-
-    taken = {unquote(path).rsplit("/", 1)[-1] for path in rows.inputFiles()}
-    while late := set(day.names()) - taken:
-        reader.parquet(*((day / name).uri for name in late)).write.mode("append").parquet(target.uri)
-        taken |= late
+    return {unquote(path).rsplit("/", 1)[-1] for path in rows.inputFiles()}

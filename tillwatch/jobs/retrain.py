@@ -56,10 +56,14 @@ def retrain_once(
 ) -> DataFrame:
     """Fit a challenger on recent history, shadow-test it, and promote it if it is no worse than the active model."""
     table, store = history_table(spark, history), ModelStore(spark, models)
-    rows, days = table.read(), table.partitions()
-    latest = rows.where(F.col(DAY_COLUMN) == max(days)) if days else rows
-    trigger = latest.selectExpr("0L AS msg_id", "coalesce(max(ts), now()) AS ts").withColumn("reason", F.lit(reason))
-    run = decided(retrain(rows, freeze(trigger), store.newest(), holdout))
+
+    def decide(rows: DataFrame) -> DataFrame:
+        days = table.partitions()
+        latest = rows.where(F.col(DAY_COLUMN) == max(days)) if days else rows
+        trigger = latest.selectExpr("0L AS msg_id", "coalesce(max(ts), now()) AS ts")
+        return decided(retrain(rows, freeze(trigger.withColumn("reason", F.lit(reason))), store.newest(), holdout))
+
+    run = table.read_steadily(decide)
     record_promotions(run, store, promotion_log(spark, log))
     return run
 

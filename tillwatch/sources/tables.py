@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
+from typing import TypeVar
+from urllib.parse import unquote
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.clock import instant, utc_date
 from tillwatch.schemas import Schema, ddl
+from tillwatch.sources.exchanges import PENDING, REPLACED, Exchange
 from tillwatch.sources.files import Location
 from tillwatch.sources.inputs import conform, no_rows, read_parquet
 
 DAY_COLUMN = "event_date"
 
+Result = TypeVar("Result")
+
 
 class Table:
     """A plain Parquet folder with one writer at a time, partitioned by the UTC date of a time column.
@@ -50,14 +57,33 @@ class Table:
         for prepared in self._unfinished():
             newer = read_parquet(spark, prepared.uri, self.schema)
             rows = rows.where(~self.partitions_of(newer)).union(newer)
+        for exchange in Exchange.pending(self.location):
+            value = unquote(exchange.partition.removeprefix(f"{self._partition}="))
+            rows = rows.where(~F.col(self._partition).cast("string").eqNullSafe(value))
+            for base, files in exchange.files():
+                rows = rows.union(self._read_under(base, files))
         return rows
 
+    def read_steadily(self, compute: Callable[[DataFrame], Result]) -> Result:
+        """What ``compute`` makes of all rows. It starts again if files were exchanged under it.
+
+        It must have read all that it needs when it returns, and must be safe to repeat.
+        """
+        while True:
+            before = self._exchange_marks()
+            try:
+                result = compute(self.read())
+            except (PySparkException, Py4JJavaError):
+                if self._exchange_marks() == before:
+                    raise
+            else:
+                if self._exchange_marks() == before:
+                    return result
+
     def read_partitions(self, values: Iterable[object]) -> DataFrame:
         """The rows of some partitions, without listing any other. No rewrite may be unfinished."""
-        spark, folders = self.location.spark, (self.location / f"{self._partition}={value}" for value in values)
-        paths = [folder.uri for folder in folders if folder.exists()]
-        reader = spark.read.schema(ddl(self.schema)).option("basePath", self.location.uri)
-        return reader.parquet(*paths).selectExpr(*self.schema) if paths else no_rows(spark, self.schema)
+        folders = (self.location / f"{self._partition}={value}" for value in values)
+        return self._read_under(self.location, [folder for folder in folders if folder.exists()])
 
     def read_between(self, start: int, end: int) -> DataFrame:
         """The rows from one time up to another, in epoch microseconds. Only their days' files are opened."""
@@ -99,8 +125,18 @@ class Table:
         self._placed_here.update(self._move_in(name))
         (incoming / name).remove()
 
+    def exchange_files(self, folder: str, fill: Callable[[Location], Collection[str]]) -> None:
+        """Exchange files of a partition's folder: ``fill`` writes the new ones, and names those whose rows they hold.
+
+        Any other file stays, whenever it was appended. The outgoing files are kept under ``_replaced``.
+        """
+        self.finish_swaps()
+        Exchange.prepare(self.location, folder, fill).finish()
+
     def finish_swaps(self) -> None:
-        """Complete a swap that was cut short."""
+        """Complete a swap or an exchange that was cut short."""
+        for exchange in Exchange.pending(self.location):
+            exchange.finish()
         for name in (self.location / "_incoming").names():
             self._move_in(name)
 
@@ -108,6 +144,7 @@ class Table:
         """The partition values as their folders spell them. No file is opened."""
         prefix = f"{self._partition}="
         names = {name for folder in (self.location, *self._unfinished()) for name in folder.names()}
+        names |= {exchange.partition for exchange in Exchange.pending(self.location)}
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
     def partitions_of(self, rows: DataFrame) -> Column:
@@ -115,6 +152,17 @@ class Table:
         values = self._with_partition(rows).select(self._partition).distinct().collect()
         return F.col(self._partition).isin([value for (value,) in values])
 
+    def _read_under(self, base: Location, paths: Sequence[Location]) -> DataFrame:
+        if not paths:
+            return no_rows(base.spark, self.schema)
+        reader = base.spark.read.schema(ddl(self.schema)).option("basePath", base.uri)
+        return reader.parquet(*(path.uri for path in paths)).selectExpr(*self.schema)
+
+    def _exchange_marks(self) -> tuple[list[str], ...]:
+        """Names that change whenever an exchange moves a folder."""
+        pending = (self.location / PENDING).names()
+        return pending, (self.location / REPLACED).names(), self.location.names() if pending else []
+
     def _unfinished(self) -> list[Location]:
         incoming = self.location / "_incoming"
         return [incoming / name for name in incoming.names() if (incoming / name).names()]
@@ -127,7 +175,7 @@ class Table:
             if partition in self._placed_here:
                 live.remove()
             elif live.exists():
-                live.move_to(self.location / f"_replaced/{name}/{partition}")
+                live.move_to(self.location / f"{REPLACED}/{name}/{partition}")
             (prepared / partition).move_to(live)
         return partitions
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.functions.clock import DAY, HOUR, MICROS
+from tillwatch.jobs.compaction import CROWDED_FILES, compact_crowded_days
 from tillwatch.operators.history import history_rows, unseen_events
 from tillwatch.schemas import ANOMALY_SCORES
 from tillwatch.session import freeze, side_by_side
@@ -17,11 +21,16 @@ from tillwatch.streaming.totals import LifetimeTotals
 _DELIVERIES = LifetimeTotals("event_id", {"n_deliveries": "1L"})
 
 
-def start_archiver(spark: SparkSession, feed: Feed, history: str, quarantine: str) -> StreamingQuery:
+def start_archiver(
+    spark: SparkSession, feed: Feed, history: str, quarantine: str, compact_from_files: int = CROWDED_FILES
+) -> StreamingQuery:
     """Merge the score stream into the history, storing each event once. Events without an id are quarantined.
 
     The ids that the table holds at the first start are read once, and no id is ever forgotten. So no redelivery is
     too late to be recognised, and a batch does not read the history.
+
+    Once in each hour of the arrival clock, the days before it that have ``compact_from_files`` new files are compacted;
+    0 turns that off. This happens between two appends, so the table still has only one writer.
     """
     table, without_id = history_table(spark, history), Table(spark, quarantine, ANOMALY_SCORES)
     stored_ids = Topic(spark, f"{feed.restart}/stored_ids", {"event_id": "string"}, PARQUET)
@@ -44,8 +53,11 @@ def start_archiver(spark: SparkSession, feed: Feed, history: str, quarantine: st
             lambda: without_id.insert_new(new.where("event_id IS NULL"), ["msg_id"]),
             lambda: table.insert_new(rows, ["event_id"]) if may_be_repeated else table.append(rows),
         )
+        previous = state.latest(before=batch).values().get("archived_until")
         state.save(batch, values={"archived_until": clock})
         may_be_repeated = False
+        if compact_from_files and previous is not None and clock // (HOUR * MICROS) > previous // (HOUR * MICROS):
+            compact_crowded_days(table, date(1970, 1, 1) + timedelta(clock // (DAY * MICROS)), compact_from_files)
 
     stream = _DELIVERIES.beside(feed.stream(spark, ANOMALY_SCORES, shares=2), stored_ids.stream())
     return feed.start(stream, handle, "update")

@@ -56,7 +56,8 @@ def start_retrainer(
         if not decisions.has(batch):
             if archiver_restart:
                 await_archiver(triggers)
-            decisions.publish(decided(retrain(scored.read(), triggers, store.newest())), batch)
+            outcomes = scored.read_steadily(lambda rows: decided(retrain(rows, triggers, store.newest())))
+            decisions.publish(outcomes, batch)
         record_promotions(decisions.read(batch), store, promotions)
         if topic:
             topic.publish(promotion_entries(decisions.read(batch)), batch)

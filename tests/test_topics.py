@@ -1,5 +1,7 @@
 """A consumer takes no more than its limit from a topic, in the order of arrival, and leaves the rest there."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,10 +11,13 @@ from pyspark.errors import StreamingQueryException
 from tests import by_hand
 from tests.builders import arrivals, as_messages, events, frame, stored
 from tests.compare import records, tuples
-from tillwatch.schemas import DRIFT_EVENTS, RAW_MESSAGES
+from tillwatch import cli
+from tillwatch.schemas import ANOMALY_SCORES, DRIFT_EVENTS, RAW_MESSAGES, RAW_TRANSACTIONS
 from tillwatch.sources.files import in_written_order
 from tillwatch.sources.topics import JSON, MAX_MESSAGES, PARQUET, Topic, segment_size
+from tillwatch.streaming.charts import read_chart
 from tillwatch.streaming.counters import read_counters
+from tillwatch.streaming.intake import run_service
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.system import run_services
 
@@ -77,6 +82,59 @@ def test_a_limit_that_cannot_be_kept_is_never_ignored_in_silence(spark, feed, tm
     assert "no limit applies" in caplog.text
 
 
+def start_noting(spark, feed, delivered):
+    def deliver(messages, batch):
+        delivered.append([row["msg_id"] for row in by_hand.in_order(records(messages), "arrived_at")])
+
+    return feed.start(feed.stream(spark, RAW_MESSAGES), deliver)
+
+
+def test_a_single_service_on_a_plain_folder_is_bounded_when_draining_and_then_live(spark, feed):
+    rows, delivered, feed = arrivals(70), [], replace(feed, max_messages=24, interval_seconds=0)
+    ids = [row["msg_id"] for row in rows]
+    Path(feed.source).mkdir()
+    stored(Path(feed.source), RAW_MESSAGES, rows[:40])
+    run_service(spark, start_noting, feed, delivered)
+    assert delivered == [ids[:24], ids[24:40]]
+
+    stored(Path(feed.source), RAW_MESSAGES, rows[40:])
+    with ThreadPoolExecutor(1) as thread:
+        live = thread.submit(run_service, spark, start_noting, replace(feed, drain=False), delivered)
+        deadline = time.monotonic() + 120
+        while len(delivered) < 4 and not live.done() and time.monotonic() < deadline:
+            time.sleep(0.1)
+        spark.streams.active[0].stop()
+        live.result()
+    assert delivered[2:] == [ids[40:64], ids[64:]] and not spark.streams.active
+
+
+def test_a_service_that_has_read_a_topic_itself_is_not_moved_to_an_intake(spark, feed):
+    delivered, feed = [], replace(feed, max_messages=600)
+    feed.output(spark, feed.source, RAW_MESSAGES, PARQUET).publish(frame(spark, RAW_MESSAGES, arrivals(20)), 0)
+    run_service(spark, start_noting, feed, delivered)
+    with pytest.raises(ValueError, match="segments of 100 messages"):
+        run_service(spark, start_noting, replace(feed, max_messages=10), delivered)
+    assert list(map(len, delivered)) == [20] and not Path(feed.restart, "intakes").exists()
+
+
+def test_a_command_shares_its_limit_between_a_coarse_topic_and_a_plain_folder(spark, feed, tmp_path, at, monkeypatch):
+    rows, start_writer, queries = arrivals(30), Feed.start_writer, {}
+    Topic(spark, feed.source, ANOMALY_SCORES).publish(frame(spark, ANOMALY_SCORES, rows), 0)
+    (payments := tmp_path / "dropped").mkdir()
+    stored(payments, RAW_TRANSACTIONS, rows)
+
+    def noted(feed, writer):
+        return queries.setdefault(feed.restart, start_writer(feed, writer))
+
+    monkeypatch.setattr(Feed, "start_writer", noted)
+    options = {"source": feed.source, "restart": feed.restart, "table": at.live("throughput"), "transactions": payments}
+    options |= {"source-format": PARQUET, "max-messages": 24}
+    cli.main(["stream-throughput", "--drain", *(f"--{name}={value}" for name, value in options.items())])
+    assert taken_by(queries[feed.restart]) == [24, 24, 12]
+    chart = read_chart(spark, "throughput", at.live("throughput"))
+    assert tuples(chart.groupBy().sum("n_produced", "n_processed")) == [(4 * 30, 4 * 30)]
+
+
 def test_no_service_takes_more_than_the_limit_from_a_backlog_in_one_plain_file(spark, tmp_path, at, monkeypatch):
     rows, start_writer, queries = arrivals(150), Feed.start_writer, {}
     (source := tmp_path / "dropped").mkdir()

@@ -23,7 +23,7 @@ from tillwatch.plans import named_queries
 from tillwatch.session import build_session
 from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, kafka, retrain, score, system, traffic
 from tillwatch.streaming.dashboard import read_refreshes, start_dashboard
-from tillwatch.streaming.intake import start_folder_intake
+from tillwatch.streaming.intake import run_service, start_folder_intake
 from tillwatch.streaming.runner import Feed
 
 
@@ -120,6 +120,12 @@ def _arguments(function: Callable, options: argparse.Namespace) -> dict:
     return arguments
 
 
+def _is_consumer(function: Callable) -> bool:
+    """Whether the function starts a service that takes its input from a feed, under the limit."""
+    is_service = inspect.signature(function, eval_str=True).return_annotation is StreamingQuery
+    return is_service and _parameters(function)[0].annotation is Feed and function is not start_folder_intake
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="tillwatch", description="Payment fraud scoring on Spark.")
@@ -138,8 +144,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in named_queries().items():
             print(f"{name:30} {inspect.getdoc(query)}")
         return
-    function = COMMANDS[options.command]
-    result = function(SparkSession.getActiveSession() or build_session(), **_arguments(function, options))
+    function, spark = COMMANDS[options.command], SparkSession.getActiveSession() or build_session()
+    arguments = _arguments(function, options)
+    result = run_service(spark, function, **arguments) if _is_consumer(function) else function(spark, **arguments)
     if isinstance(result, StreamingQuery):
         try:
             result.awaitTermination()

@@ -33,7 +33,7 @@ MAX_MESSAGES = 10_000_000
 
 # A segment is the work of one task. A full batch has enough of them to be shared among six topics.
 _MAX_SEGMENT_MESSAGES = 100_000
-_MIN_SEGMENTS_PER_BATCH = 6
+MAX_SHARES = 6
 
 _DECLARATION = "_topic.json"
 
@@ -42,7 +42,7 @@ _log = logging.getLogger(__name__)
 
 def segment_size(max_messages: int) -> Fraction:
     """The mean size of segments that fill a batch exactly. They take turns at the whole numbers around it."""
-    n_segments = max(_MIN_SEGMENTS_PER_BATCH, math.ceil(max_messages / _MAX_SEGMENT_MESSAGES))
+    n_segments = max(MAX_SHARES, math.ceil(max_messages / _MAX_SEGMENT_MESSAGES))
     return Fraction(max_messages, min(n_segments, max_messages))
 
 
@@ -93,6 +93,10 @@ class Topic:
             reader = reader.option("maxFilesPerTrigger", max(n_segments // shares, 1))
         return self._load(reader, self.location)
 
+    def can_bound(self, max_messages: int, shares: int = 1) -> bool:
+        """Whether this is a topic whose segments fit into each of some shares of a limit."""
+        return self.is_declared() and segment_size(self._settings["max_messages"]) * shares <= max(max_messages, shares)
+
     def has(self, batch: int) -> bool:
         """Whether the batch has been published."""
         return self._folder(batch).exists()

@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.schemas import INPUT_TABLES
+from tillwatch.schemas import INPUT_TABLES, Schema
+from tillwatch.sources.files import Location
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.runner import Feed
 
@@ -16,5 +21,53 @@ def start_folder_intake(spark: SparkSession, feed: Feed, output: str, kind: str
     ``kind`` names the table whose columns the files have. Only this step takes whatever has come, as it must see all of
     that to put it in order. It keeps no state and does no other work.
     """
-    files = Topic(spark, feed.source, INPUT_TABLES[kind], feed.source_format).stream().drop("value")
-    return feed.start(files, feed.output(spark, output, INPUT_TABLES[kind], PARQUET).publish)
+    return _start_intake(spark, feed, output, INPUT_TABLES[kind])
+
+
+def needs_intake(spark: SparkSession, feed: Feed, intake_restart: str, shares: int = 1) -> bool:
+    """Whether a service must read through an intake to keep its limit.
+
+    Its offsets name files, so a service that has run keeps to the way that it took the first time.
+    """
+    if Location(spark, intake_restart).exists():
+        return True
+    return not feed.has_started(spark) and not Topic(spark, feed.source, {}).can_bound(feed.max_messages, shares)
+
+
+def run_service(spark: SparkSession, start: Callable[..., StreamingQuery], feed: Feed, *arguments, **options) -> None:
+    """Run the service that ``start`` starts, under the feed's limit whatever it reads, until it ends or fails.
+
+    Each of its sources that is a plain folder, or a topic with too large segments, gets an intake of its own in the
+    restart folder. When the service or an intake stops, so do the others.
+    """
+    admitted = _FeedWithIntakes(**asdict(feed))
+    try:
+        admitted.running.append(start(spark, admitted, *arguments, **options))
+        while not any(query.awaitTermination(timeout=1) for query in admitted.running):
+            continue
+    finally:
+        for query in admitted.running:
+            query.stop()
+
+
+@dataclass(frozen=True)
+class _FeedWithIntakes(Feed):
+    """Its copies for a service's other sources share the queries that are ``running``, and the sources' ``numbers``."""
+
+    running: list[StreamingQuery] = field(default_factory=list)
+    numbers: Iterator[int] = field(default_factory=count)
+
+    def stream(self, spark: SparkSession, schema: Schema, columns: Sequence[str] = (), shares: int = 1) -> DataFrame:
+        folder, source = f"{self.restart}/intakes/{next(self.numbers)}", self.source
+        if needs_intake(spark, self, folder, shares):
+            source = f"{folder}/topic"
+            self.running.append(_start_intake(spark, replace(self, restart=folder), source, schema))
+            if self.drain:
+                self.running[-1].awaitTermination()
+                self.running.pop()
+        return Feed.stream(replace(self, source=source), spark, schema, columns, shares)
+
+
+def _start_intake(spark: SparkSession, feed: Feed, output: str, schema: Schema) -> StreamingQuery:
+    files = Topic(spark, feed.source, schema, feed.source_format).stream().drop("value")
+    return feed.start(files, feed.output(spark, output, schema, PARQUET).publish)

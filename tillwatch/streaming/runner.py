@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillwatch.schemas import Schema
 from tillwatch.session import freeze
+from tillwatch.sources.files import Location
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.topics import JSON, MAX_MESSAGES, Topic
 
@@ -53,6 +54,10 @@ class Feed:
         """The service's state."""
         return Snapshots(spark, f"{self.restart}/snapshots")
 
+    def has_started(self, spark: SparkSession) -> bool:
+        """Whether the service has ever taken a batch."""
+        return bool(Location(spark, f"{self.restart}/progress/offsets").names())
+
     def start_writer(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on this feed's schedule."""
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}

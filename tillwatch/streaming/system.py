@@ -15,11 +15,10 @@ from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
 from tillwatch.jobs.ingest import rejected_messages_table
 from tillwatch.models.ensemble import FIRST_VERSION, FIXED_THRESHOLD
 from tillwatch.operators.training import RUN_OUTCOMES
-from tillwatch.sources.files import Location
 from tillwatch.sources.layout import Layout
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.tables import Table, alerts_table, drift_table, history_table
-from tillwatch.sources.topics import JSON, MAX_MESSAGES, PARQUET, Topic
+from tillwatch.sources.topics import JSON, MAX_MESSAGES, MAX_SHARES, PARQUET, Topic
 from tillwatch.streaming import charts
 from tillwatch.streaming.alerts import start_alert_router, start_forwarder
 from tillwatch.streaming.archive import start_archiver
@@ -27,7 +26,7 @@ from tillwatch.streaming.counters import start_counters
 from tillwatch.streaming.dashboard import read_panels, start_dashboard
 from tillwatch.streaming.drift import finish_drift_watcher, start_drift_watcher
 from tillwatch.streaming.enrich import start_enricher
-from tillwatch.streaming.intake import start_folder_intake
+from tillwatch.streaming.intake import needs_intake, start_folder_intake
 from tillwatch.streaming.retrain import start_retrainer
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.score import start_scorer
@@ -50,10 +49,10 @@ def run_services(
 ) -> DataFrame:
     """Run all services on raw messages, until one of them stops or fails; then stop the others.
 
-    A source that is a plain folder goes through an intake first. The counters, the dashboard and the charts are kept
-    too, unless the run is ``unmonitored``; a later run then catches them up. With ``drain`` the services work off what
-    the source holds, stage by stage, and return. ``input_ended`` then also has the last minute tested for drift. Gives
-    the counts of what has been written under the root.
+    A plain folder, or a topic whose segments are too large for the limit, goes through an intake first. The counters,
+    the dashboard and the charts are kept too, unless the run is ``unmonitored``; a later run then catches them up. With
+    ``drain`` the services work off what the source holds, stage by stage, and return. ``input_ended`` then also has the
+    last minute tested for drift. Gives the counts of what has been written under the root.
     """
     at = Layout(root)
 
@@ -61,7 +60,7 @@ def run_services(
         return Feed(topic, at.restart(service), topic_format, drain, max_messages=max_messages)
 
     stages: list[Services] = []
-    if Location(spark, at.restart("intake")).exists() or not Topic(spark, source, schemas.RAW_MESSAGES).is_declared():
+    if needs_intake(spark, feed("enricher", source), at.restart("intake"), MAX_SHARES):
         stages.append({start_folder_intake: (feed("intake", source, source_format), at.intake_topic)})
         source = at.intake_topic
 

@@ -31,6 +31,7 @@ from tillwatch.operators.charts import alert_rates, drift_increase
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.users import LABELLED_PAYMENTS
 from tillwatch.operators.velocity import COUNTED_PAYMENTS, COUNTERS
+from tillwatch.sources.live_tables import LiveTable
 from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.tables import alerts_table, drift_table, history_table
@@ -187,6 +188,33 @@ def test_the_drift_watcher(spark, feed, play, at):
     assert spark.read.parquet(f"{feed.restart}/snapshots/step-4").count() == 3
 
 
+def test_the_drift_watcher_reads_its_windows_once_a_minute_and_never_copies_them(spark, feed, at, monkeypatch):
+    steady = [{"t": 6 * n, "amount": 100.0 + n % 7} for n in range(1_000)]
+    jump = [{"t": 6_000 + n / 2, "amount": 900.0 + n % 7} for n in range(130)]
+    rows, topic = events(*steady, *jump), Topic(spark, feed.source, schemas.ANOMALY_SCORES, PARQUET)
+    merged, checkpoint, reads, copied = LiveTable.merged, type(topic.read()).checkpoint, [], []
+
+    def noted_checkpoint(buckets):
+        frozen = checkpoint(buckets)
+        if "is_kept" in frozen.columns:
+            copied.append(frozen.count())
+        return frozen
+
+    monkeypatch.setattr(LiveTable, "merged", lambda table: reads.append(len(copied)) or merged(table))
+    monkeypatch.setattr(type(topic.read()), "checkpoint", noted_checkpoint)
+    outputs = at.drift, at.drift_topic, at.triggers_topic
+    for batch, (low, high) in enumerate([(0, 1_010), (1_010, 1_050), (1_050, 1_100), (1_100, 1_130)]):
+        topic.publish(frame(spark, schemas.ANOMALY_SCORES, rows[low:high]), batch)
+        drift.start_drift_watcher(spark, feed, *outputs).awaitTermination()
+    drift.finish_drift_watcher(spark, feed, *outputs)
+
+    expected = by_hand.drift_reports(records(topic.read()), "arrived_at")
+    assert "amount" in [report[0] for report in expected]
+    recorded = drift_table(spark, at.drift).read()
+    assert_rows(recorded.select("feature", "msg_id", "ts", "drift_type", "detector"), expected)
+    assert reads == [3, 4] and copied[0] == 303 and max(copied[1:]) <= 12
+
+
 def test_the_retrainer(spark, feed, play, at, tmp_path):
     rows, ends = history(1_000), [100, 600, 600, 1_000]
     outputs = stored(tmp_path, schemas.SCORED_EVENTS, rows), at.models, at.promotions, at.retraining_runs

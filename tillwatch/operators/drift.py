@@ -69,14 +69,14 @@ def _joined_buckets(older: DataFrame, newer: DataFrame) -> DataFrame:
     )
 
 
-def _tested_buckets(buckets: DataFrame, is_last: bool) -> DataFrame:
+def _tested_buckets(buckets: DataFrame, is_last: bool, news_only: bool) -> DataFrame:
     """The frozen buckets after the adaptive window has run over them. There are 1,440 a day, whatever the traffic.
 
     A feature's task tests a short backlog itself, and defers a long one to a search by many tasks.
     """
     spark = buckets.sparkSession
     ship_package(spark)
-    tested = freeze(_with_verdicts(buckets, is_last, {}))
+    tested = freeze(_with_verdicts(buckets, is_last, news_only, {}))
     deferred = tested.where("is_deferred").select("feature", *dict(_WINDOW_ORDER), *_MOMENTS).toArrow()
     if not len(deferred):
         return tested
@@ -87,7 +87,7 @@ def _tested_buckets(buckets: DataFrame, is_last: bool) -> DataFrame:
 
     features = deferred["feature"].unique().to_pylist()
     found = side_by_side(spark, *(partial(search, feature) for feature in features))
-    finished = _with_verdicts(tested.where("is_deferred"), is_last, dict(zip(features, found)))
+    finished = _with_verdicts(tested.where("is_deferred"), is_last, news_only, dict(zip(features, found)))
     return freeze(tested.where("NOT is_deferred").union(finished))
 
 
@@ -97,7 +97,9 @@ def _closed_moments(minutes: pa.Table, is_last: bool) -> tuple[np.ndarray, int]:
     return np.array([closed[name].to_numpy() for name in _MOMENTS]), int(minutes["is_tested"].to_numpy().sum())
 
 
-def _with_verdicts(buckets: DataFrame, is_last: bool, found: dict[str, tuple[list[int], int]]) -> DataFrame:
+def _with_verdicts(
+    buckets: DataFrame, is_last: bool, news_only: bool, found: dict[str, tuple[list[int], int]]
+) -> DataFrame:
     schema = StructType.fromDDL(ddl(MINUTE_BUCKETS | dict.fromkeys(("is_drift", "is_kept", "is_deferred"), "boolean")))
 
     def test(minutes: pa.Table) -> pa.Table:
@@ -106,12 +108,14 @@ def _with_verdicts(buckets: DataFrame, is_last: bool, found: dict[str, tuple[lis
         is_deferred = not verdict and is_worth_sharing(moments.shape[1], n_tested)
         n_done = n_tested if is_deferred else moments.shape[1]
         drifts, first = verdict or drifting_buckets(*moments[:, :n_done], n_tested)
+        first_wanted = n_tested - 1 if news_only and not is_deferred else 0
         return (
             minutes.drop_columns(["is_tested", "task"])
             .append_column("is_tested", pa.array(position < max(n_tested, n_done)))
             .append_column("is_drift", pa.array(np.isin(position, drifts)))
             .append_column("is_kept", pa.array(position >= first))
             .append_column("is_deferred", pa.repeat(is_deferred, len(minutes)))
+            .filter((position >= first_wanted) | (position == first))
             .cast(to_arrow_schema(schema))
         )
 
@@ -139,14 +143,15 @@ class Watcher:
     errors: State = ErrorRateDetector.start
     last_trigger: int | None = None
 
-    def watch(self, scores: DataFrame, clock: str, is_last: bool) -> Findings:
+    def watch(self, scores: DataFrame, clock: str, is_last: bool, news_only: bool = False) -> Findings:
         """Go on through the scores, by the time column ``clock``, which becomes the ``ts`` of the findings.
 
-        The newest minute may still get rows, so it is tested only if these scores are the last.
+        The newest minute may still get rows, so it is tested only if these scores are the last. A caller that stores
+        the tested minutes itself asks for ``news_only``, and gets back only the first and last of those in a window.
         """
         (shifts, minutes), (error_drifts, errors) = side_by_side(
             scores.sparkSession,
-            lambda: self._watch_features(scores, clock, is_last),
+            lambda: self._watch_features(scores, clock, is_last, news_only),
             lambda: self._watch_errors(scores, clock),
         )
         reports = shifts.unionByName(error_drifts)
@@ -155,11 +160,13 @@ class Watcher:
         (last_trigger,) = triggers.agg(F.coalesce(F.unix_micros(F.max("ts")), F.lit(self.last_trigger))).first()
         return Findings(reports, triggers, Watcher(minutes, errors, last_trigger))
 
-    def _watch_features(self, scores: DataFrame, clock: str, is_last: bool) -> tuple[DataFrame, DataFrame]:
+    def _watch_features(
+        self, scores: DataFrame, clock: str, is_last: bool, news_only: bool
+    ) -> tuple[DataFrame, DataFrame]:
         buckets = _minute_buckets(scores, clock)
         if self.minutes is not None:
             buckets = _joined_buckets(self.minutes, buckets)
-        tested = _tested_buckets(buckets, is_last)
+        tested = _tested_buckets(buckets, is_last, news_only)
         reports = tested.where("is_drift").selectExpr("feature", "last.msg_id", "last.ts", *_DATA_DRIFT)
         return reports, tested.where("is_kept").select(*MINUTE_BUCKETS)
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.functions.clock import instant
+from tillwatch.functions.clock import MINUTE, instant, period_start
 from tillwatch.jobs.drift import DriftOutputs
 from tillwatch.operators.drift import MINUTE_BUCKETS, MONITORED_FEATURES, Watcher
 from tillwatch.schemas import ANOMALY_SCORES, DRIFT_EVENTS, ENVELOPE, RETRAINING_TRIGGERS
@@ -27,7 +27,10 @@ _POSITION = "array(unix_micros(minute), unix_micros(last.ts), last.msg_id)"
 
 
 class _Steps:
-    """The watcher's steps. A tested minute is written once. A snapshot has the open one, and each window's ends."""
+    """The watcher's steps. A tested minute is written once. A snapshot has the open one, and each window's ends.
+
+    The windows are read only by a step that closes a minute, and no step writes them again.
+    """
 
     def __init__(self, spark: SparkSession, feed: Feed, outputs: DriftOutputs):
         self.state, self._outputs = feed.state(spark), outputs
@@ -40,11 +43,12 @@ class _Steps:
         last = self.state.latest(before=step)
         memory, minutes = last.values(), last.rows(MINUTE_BUCKETS)
         oldest, newest = memory.pop("oldest", {}), memory.pop("newest", {})
-        if oldest:
+        is_last = step % 2 == 1
+        if oldest and (is_last or _closes_a_minute(scores, minutes)):
             is_needed = (F.col("step") < step) & (F.col("minute") >= instant(min(oldest.values())[0]))
             stored = self._tested.merged().where(is_needed).drop("step")
             minutes = minutes.unionByName(stored.where(_compared(">=", oldest)))
-        findings = Watcher(minutes, **memory).watch(scores, "arrived_at", is_last=step % 2 == 1)
+        findings = Watcher(minutes, **memory).watch(scores, "arrived_at", is_last, news_only=True)
         watcher = findings.watcher
         tested = watcher.minutes.where("is_tested")
         ends, *_ = side_by_side(
@@ -54,10 +58,17 @@ class _Steps:
             lambda: self._outputs.write(findings, step),
         )
         memory = {"errors": watcher.errors, "last_trigger": watcher.last_trigger}
-        memory |= {"oldest": {row[0]: row[1] for row in ends}, "newest": {row[0]: row[2] for row in ends}}
+        memory["oldest"] = oldest | {feature: first for feature, first, _ in ends}
+        memory["newest"] = newest | {feature: final for feature, _, final in ends}
         self.state.save(step, watcher.minutes.where("NOT is_tested"), memory)
 
 
+def _closes_a_minute(scores: DataFrame, open_buckets: DataFrame) -> bool:
+    """Whether the scores and the open buckets span several minutes, of which only the newest stays open."""
+    minutes = open_buckets.select("minute").union(scores.select(period_start("arrived_at", MINUTE)))
+    return bool(minutes.agg(F.min("minute") < F.max("minute")).first()[0])
+
+
 def _compared(comparison: str, positions: dict[str, list[int]]) -> str:
     """SQL that compares a minute with the position given for its feature; true if there is none."""
     bounds = ((feature, ", ".join(f"{part}L" for part in position)) for feature, position in positions.items())

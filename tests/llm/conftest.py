@@ -3,6 +3,7 @@
 import pytest
 
 from tillwatch.llm.frames import BUCKET_BYTES_SETTING
+from tillwatch.llm.parcels import FAN_OUT_SETTING
 from tillwatch.llm.queries import read_table
 
 
@@ -12,6 +13,7 @@ def tiny_buckets(spark):
     spark.conf.set(BUCKET_BYTES_SETTING, 4096)
     yield
     spark.conf.unset(BUCKET_BYTES_SETTING)
+    spark.conf.unset(FAN_OUT_SETTING)
 
 
 @pytest.fixture(scope="session")

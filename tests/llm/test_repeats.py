@@ -11,6 +11,7 @@ from tests.llm.brute_force import bytes_of, cut_repeats, words_of
 from tests.llm.corpora import CLASHING, frame, patchwork, prose
 from tillwatch.llm.frames import BUCKET_BYTES_SETTING
 from tillwatch.llm.minimisers import Corpus, Routing
+from tillwatch.llm.parcels import FAN_OUT_SETTING
 from tillwatch.llm.substring_dedup import remove_repeated_windows
 from tillwatch.llm.suffix_arrays import Family
 from tillwatch.llm.suffix_dedup import SuffixIndex, remove_repeated_bytes
@@ -40,6 +41,13 @@ def test_byte_strings_match_brute_force_in_many_buckets(spark, tiny_buckets, win
     check_bytes(remove_repeated_bytes(frame(spark, docs), window), cut_repeats(docs, bytes_of, window))
 
 
+def test_both_match_brute_force_through_relays(spark, tiny_buckets):
+    spark.conf.set(FAN_OUT_SETTING, 3)
+    docs = patchwork(6)
+    check_words(spark, docs, 13)
+    check_bytes(remove_repeated_bytes(frame(spark, docs)), cut_repeats(docs, bytes_of, 50))
+
+
 def test_very_long_texts_are_searched_to_their_end(spark):
     rng = random.Random(1)
     ending = prose(rng, 30)

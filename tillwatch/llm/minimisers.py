@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, expand, gram_hashes, groups, look_up, mix, offsets_of, sliding_minima
 from tillwatch.llm.frames import attach, bucket_bytes, bucket_count, growing, store
-from tillwatch.llm.parcels import PARCEL_SCHEMA, pack, unpack
+from tillwatch.llm.parcels import PARCEL_SCHEMA, Route, unpack
 from tillwatch.llm.spans import merge_spans, or_no_spans
 from tillwatch.llm.texts import byte_lengths, excerpts, flat_bytes, text_blocks, text_slices, utf8, words
 from tillwatch.session import ship_package
@@ -166,18 +166,19 @@ class Routing:
 
     def parcels(self, corpus: Corpus) -> DataFrame:
         """All runs of the corpus, packed by bucket. Those known to be copies are spread evenly instead."""
-        limit = bucket_bytes(corpus.docs.sparkSession)
-        shared = corpus.docs.sparkSession.sparkContext.broadcast(self)
+        spark = corpus.docs.sparkSession
+        limit, route = bucket_bytes(spark), Route.plan(spark, RUN, self.buckets)
+        shared = spark.sparkContext.broadcast(self)
 
         def send(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for block in text_blocks(batches, limit):
                 runs, minimisers = shared.value.cut(block)
                 runs = blank_copies(runs)
                 keys = np.where(byte_lengths(runs["text"]) > 0, minimisers, runs["doc_id"].to_numpy().view(np.uint64))
-                yield pack(runs, mix(keys) % shared.value.buckets)
+                yield route.send(runs, mix(keys) % shared.value.buckets)
 
         # In a fixed order, a task that is run again finds the same copies and so sends every run the same way.
-        return corpus.texts().sortWithinPartitions("doc_id", "variant").mapInArrow(send, PARCEL_SCHEMA)
+        return route.relayed(corpus.texts().sortWithinPartitions("doc_id", "variant").mapInArrow(send, PARCEL_SCHEMA))
 
 
 def blank_copies(runs: pa.Table) -> pa.Table:

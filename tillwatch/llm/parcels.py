@@ -2,21 +2,27 @@
 
 A record per word or byte window is smaller than the overhead of a Spark row. A table of such records has integer
 columns and, last, at most one column of bytes, named ``text``.
+
+Buckets grow in number with the corpus, and a sender's block does not, so its parcels would thin out to single records.
+A ``Route`` therefore passes them through relays, each of which gathers about a block's worth and packs it anew.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby
+from dataclasses import dataclass
+from functools import cached_property, partial
+from itertools import count, groupby
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import changes, groups
+from tillwatch.llm.arrays import changes, groups, mix
+from tillwatch.llm.frames import bucket_bytes
 from tillwatch.llm.texts import arrow_texts, byte_lengths, flat_bytes
 
 PARCEL_SCHEMA = "bucket long, numbers binary, text binary"
@@ -24,6 +30,13 @@ PARCEL_SCHEMA = "bucket long, numbers binary, text binary"
 # A bucket must fit into memory, but a task need not, so a large corpus gets far fewer tasks than buckets.
 MAX_BUCKETS_PER_TASK = 64
 
+# How many parcels a block may become. Beyond about this many, packing them costs more than another shuffle.
+FAN_OUT_SETTING = "spark.tillwatch.parcelFanOut"
+DEFAULT_FAN_OUT = 4_096
+
+_DESTINATION = pa.field("destination", pa.int64())
+_PARCELS_AT_ONCE = 64
+
 
 def _layout(schema: pa.Schema) -> np.dtype:
     """A record's numbers. The length of its text stands in for the text."""
@@ -92,3 +105,72 @@ def deliver(
 
     dealt = parcels.repartitionById(tasks, (F.col("bucket") % tasks).cast("int"))
     return dealt.sortWithinPartitions("bucket").mapInArrow(bucket_by_bucket, schema)
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way of records to about so many ``buckets``, whose numbers may be any integers: a butterfly network.
+
+    Each level has about as many relays as there are buckets. A record's next relay takes one more leading digit of its
+    number from the hash of the record's bucket, and keeps the remaining digits from the relay before. So all relays
+    carry about the same load, and the way depends on no order of arrival, which a repeated task could change.
+    """
+
+    schema: pa.Schema
+    buckets: int
+    fan_out: int
+    block_bytes: int
+
+    def __post_init__(self) -> None:
+        if self.fan_out < 2:
+            raise ValueError("A block must be allowed at least two parcels.")
+
+    @classmethod
+    def plan(cls, spark: SparkSession, schema: pa.Schema, buckets: int) -> Route:
+        """The route under the session's settings, which change no result."""
+        return cls(schema, buckets, int(spark.conf.get(FAN_OUT_SETTING, str(DEFAULT_FAN_OUT))), 4 * bucket_bytes(spark))
+
+    @cached_property
+    def widths(self) -> tuple[int, ...]:
+        """For each level of relays, over how many of them a bucket's records are spread. Few buckets need none."""
+        hops = next(hops for hops in count(1) if self.fan_out**hops >= self.buckets)
+        base = next(base for base in count(1) if base**hops >= self.buckets)
+        return tuple(base**level for level in range(hops - 1, 0, -1))
+
+    def send(self, records: pa.Table, buckets: np.ndarray) -> pa.RecordBatch:
+        """A block's parcels for the first hop."""
+        if not self.widths:
+            return pack(records, buckets)
+        addressed = records.add_column(0, _DESTINATION, pa.array(buckets.astype(np.int64)))
+        return self._towards(0, addressed, int(mix(buckets.astype(np.uint64)).sum()))
+
+    def relayed(self, sent: DataFrame) -> DataFrame:
+        """From the rows that ``send`` made, parcels that are addressed to the buckets themselves."""
+        for level in range(len(self.widths)):
+            sent = deliver(sent, self._n_relays, partial(self.pass_on, level=level), PARCEL_SCHEMA)
+        return sent
+
+    def pass_on(self, parcels: Iterable[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
+        """The work of one relay, a block at a time."""
+        schema, held, size = self.schema.insert(0, _DESTINATION), [], 0
+        for batch in parcels:
+            relay = batch["bucket"][0].as_py()
+            for start in range(0, len(batch), _PARCELS_AT_ONCE):
+                held.append(unpack(batch.slice(start, _PARCELS_AT_ONCE), schema))
+                size += held[-1].nbytes
+                if size >= self.block_bytes:
+                    yield self._towards(level + 1, pa.concat_tables(held), relay)
+                    held, size = [], 0
+        if held:
+            yield self._towards(level + 1, pa.concat_tables(held), relay)
+
+    @property
+    def _n_relays(self) -> int:
+        return self.widths[0] * self.widths[-1]
+
+    def _towards(self, level: int, addressed: pa.Table, origin: int) -> pa.RecordBatch:
+        buckets = addressed[_DESTINATION.name].to_numpy()
+        if level == len(self.widths):
+            return pack(addressed.drop_columns(_DESTINATION.name), buckets)
+        places, width = mix(buckets.astype(np.uint64)) % self._n_relays, self.widths[level]
+        return pack(addressed, places - places % width + origin % width)

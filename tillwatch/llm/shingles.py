@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillwatch.llm.arrays import changes, expand, gram_hashes, groups, look_up, mix, offsets_of, range_sums
 from tillwatch.llm.frames import bucket_bytes, bucket_count, store
-from tillwatch.llm.parcels import PARCEL_SCHEMA, deliver, pack, unpack
+from tillwatch.llm.parcels import PARCEL_SCHEMA, Route, deliver, pack, unpack
 from tillwatch.llm.texts import Ragged, flat_bytes, text_blocks, text_slices, utf8, words
 from tillwatch.session import freeze, ship_package
 
@@ -76,11 +77,12 @@ def sets_with_prefixes(docs: DataFrame, width: int, threshold: Fraction) -> Data
     doc_id = F.col("doc_id").cast("long")
     texts = docs.select(F.nvl(doc_id, F.lit(0)), doc_id.isNotNull(), utf8()).toDF(*_DOCUMENT.names)
     blocks = freeze(texts.mapInArrow(pack_blocks, f"{PARCEL_SCHEMA}, n_bytes long"))
-    n_bytes = blocks.agg(F.sum("n_bytes")).first()[0] or 0
-    census = _Census(width, threshold, bucket_count(spark, n_bytes), min(64, n_bytes.bit_length() + 4))
+    n_blocks, n_bytes = blocks.selectExpr("count(*)", "coalesce(sum(n_bytes), 0)").first()
+    outward, back = Route.plan(spark, _COUNT, bucket_count(spark, n_bytes)), Route.plan(spark, _TOTAL, n_blocks)
+    census = _Census(width, threshold, outward, min(64, n_bytes.bit_length() + 4))
 
-    counts = blocks.mapInArrow(census.count_blocks, PARCEL_SCHEMA)
-    totals = deliver(counts, census.buckets, _add_up, PARCEL_SCHEMA)
+    counts = outward.relayed(blocks.mapInArrow(census.count_blocks, PARCEL_SCHEMA))
+    totals = back.relayed(deliver(counts, outward.buckets, partial(_add_up, back=back), PARCEL_SCHEMA))
     answered = blocks.groupBy("bucket").cogroup(totals.groupBy("bucket"))
     sets = answered.applyInArrow(lambda block, answers: census.describe_block(block, answers), from_arrow_schema(_SET))
     return store(sets.withColumn("set_id", F.monotonically_increasing_id()), "shingle-sets")
@@ -92,7 +94,7 @@ class _Census:
 
     width: int
     threshold: Fraction
-    buckets: int
+    route: Route
     key_bits: int
 
     def _keys(self, sets: Ragged) -> np.ndarray:
@@ -106,7 +108,8 @@ class _Census:
             keys.sort()
             firsts, counts = groups(changes(keys))
             keys, block = keys[firsts], np.full(len(firsts), parcel["bucket"][0].as_py())
-            yield pack(pa.table([keys, counts, block], _COUNT), keys // ((1 << self.key_bits) // self.buckets + 1))
+            buckets = keys // ((1 << self.key_bits) // self.route.buckets + 1)
+            yield self.route.send(pa.table([keys, counts, block], _COUNT), buckets)
 
     def describe_block(self, parcel: pa.Table, answers: pa.Table) -> pa.Table:
         """The rows of ``sets_with_prefixes`` for one block."""
@@ -135,7 +138,7 @@ class _Census:
         return pa.Table.from_pylist(rows, _SET)
 
 
-def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterable[pa.RecordBatch], back: Route) -> Iterator[pa.RecordBatch]:
     """Tell each block the total of those of its keys in this bucket that more than one document has."""
     counts = pa.concat_tables([_COUNT.empty_table(), *(unpack(batch, _COUNT) for batch in batches)])
     counts = counts.take(np.argsort(counts["key"].to_numpy()))
@@ -143,4 +146,4 @@ def _add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     firsts, senders = groups(changes(keys))
     totals = np.repeat(np.add.reduceat(counts["count"].to_numpy(), firsts), senders)
     shared = totals > 1
-    yield pack(pa.table([keys[shared], totals[shared]], _TOTAL), counts["block"].to_numpy()[shared])
+    yield back.send(pa.table([keys[shared], totals[shared]], _TOTAL), counts["block"].to_numpy()[shared])

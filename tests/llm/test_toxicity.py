@@ -12,14 +12,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import by_hand
-from tests.compare import records, tuples
+from tests.compare import assert_rows, records, tuples
 from tests.llm.corpora import frame
 from tillwatch.llm import factorization, toxicity
 from tillwatch.llm.arrays import offsets_of
 from tillwatch.llm.factorization import FactorizationMachine
 from tillwatch.llm.queries import read_table, toxicity_scores
 from tillwatch.llm.texts import Ragged
-from tillwatch.llm.toxicity import ToxicityModel, Training, hashed_terms
+from tillwatch.llm.toxicity import ToxicityModel, Training, hashed_terms, threshold_report
 
 SETS = [[0, 2, 3], [], [1], [0, 1, 2, 3, 4], []]
 NEUTRAL = [f"w{number}" for number in range(200)]
@@ -113,3 +113,34 @@ def test_held_out_accuracy_on_the_stored_documents(spark, data_dir, documents):
     assert by_hand.roc_auc([(row["score"], row["toxic"]) for row in tested]) > 0.9
     assert np.mean([row["predicted"] == row["toxic"] for row in tested]) > 0.94
     assert not any(row["predicted"] > row["toxic"] for row in tested)
+
+
+def test_a_saved_model_scores_a_stream_alike_and_is_never_replaced(spark, tmp_path):
+    terms, parameters = hashed_terms(pa.array([b"w1 w2 w3"])).values, np.random.default_rng(2).standard_normal((3, 4))
+    model = ToxicityModel(terms, FactorizationMachine(-0.4, parameters[:, 0], parameters[:, 1:]))
+    folder, source, output, restart = (str(tmp_path / name) for name in ("model", "source", "output", "restart"))
+    model.save(spark, folder)
+    with pytest.raises(FileExistsError):
+        model.save(spark, folder)
+
+    docs = frame(spark, [(1, "w1 w2"), (2, "W3 w9"), (3, None)])
+    docs.write.parquet(source)
+    scored = ToxicityModel.load(spark, folder).score(spark.readStream.schema(docs.schema).parquet(source))
+    scored.writeStream.trigger(availableNow=True).start(output, checkpointLocation=restart).awaitTermination()
+    assert_rows(spark.read.parquet(output), model.score(docs))
+
+
+@pytest.mark.parametrize("n_rows", [0, 300])
+def test_the_threshold_report_equals_counting_also_on_the_hundredths(spark, n_rows):
+    rng = random.Random(3)
+    scores = [(n, [n // 3 / 100, math.nextafter((n // 3 + 1) / 100, 0), rng.random()][n % 3]) for n in range(n_rows)]
+    truth = {n: int(rng.random() < score) for n, score in scores[10:]}
+    scored = spark.createDataFrame([*scores, *scores[:20], (None, 0.5), (11, None)], "doc_id long, toxicity double")
+    expected, counted = [], [(score, truth[n]) for n, score in scores + scores[:20] if n in truth]
+    n_toxic = sum(toxic for _, toxic in counted)
+    for threshold in (step / 100 for step in range(101)):
+        flagged = [toxic for score, toxic in counted if score >= threshold]
+        shares = (sum(flagged) / whole if whole else None for whole in (len(flagged), n_toxic))
+        expected.append((threshold, len(flagged), sum(flagged), *shares))
+    labels = labels_of(spark, [*truth.items(), (None, 1), (0, None)])
+    assert_rows(threshold_report(scored.withColumn("toxic", F.lit("extra")), labels), expected)

@@ -106,3 +106,14 @@ def test_the_stored_embeddings_with_copies_and_odd_rows(spark, data_dir, tmp_pat
     np.testing.assert_allclose(columns["explained"][-1], variances[:-17:-1] / variances.sum())
     assert (columns["deviation"].T == (gaps**2).sum(axis=1)).all() and (columns["n"] == len(fitted)).all()
     assert (columns["component"] == np.arange(1, 17)).all() and columns["identity_error"].max() < 1e-12
+
+
+@pytest.mark.parametrize("n_vectors", [0, 40])
+def test_a_saved_fit_whitens_later_vectors_to_the_same_bits(spark, tmp_path, n_vectors):
+    vectors, folder = np.random.default_rng(5).standard_normal((50, 6)).tolist(), str(tmp_path / "fit")
+    with pytest.raises(FileNotFoundError):
+        Whitening.load(spark, folder)
+    fitted, later = Whitening.fit(table(spark, vectors[:n_vectors]), 3), table(spark, [*vectors[40:], None])
+    fitted.save(spark, folder)
+    loaded = Whitening.load(spark, folder)
+    assert loaded.n == n_vectors and loaded.apply(later).collect() == fitted.apply(later).collect()

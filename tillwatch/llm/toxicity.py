@@ -10,16 +10,17 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import changes, hash_ranges, look_up, offsets_of
 from tillwatch.llm.factorization import FactorizationMachine
 from tillwatch.llm.frames import store
+from tillwatch.llm.saved import load_arrays, save_arrays
 from tillwatch.llm.texts import SPACE, Ragged, flat_lists, folded_characters, text_slices, utf8
 from tillwatch.session import ship_package
 
@@ -84,6 +85,16 @@ class ToxicityModel:
                 machine = _mixed(shards, machine, mobility, training.min_steps, training.seed + number)
         return cls(terms, machine)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> ToxicityModel:
+        """The model that was saved in a folder."""
+        arrays = load_arrays(spark, folder, "toxicity")
+        return cls(arrays.pop("terms"), FactorizationMachine(**arrays))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder. It holds hashes of terms, and no text."""
+        save_arrays(spark, folder, "toxicity", terms=self.terms, **asdict(self.machine))
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Adds ``toxicity``, from 0 to 1, by the whole text alone and without a shuffle.
 
@@ -102,6 +113,31 @@ class ToxicityModel:
         return docs.withColumn("toxicity", toxicity(utf8()))
 
 
+def threshold_report(scored: DataFrame, labels: DataFrame) -> DataFrame:
+    """What each ``threshold`` in hundredths would flag among the labelled rows. Pass labels that were held out.
+
+    Gives ``n_flagged`` (those with that ``toxicity`` or more), ``n_caught`` (the toxic among them), ``precision`` and
+    ``recall``. A share of nothing is null. Labels are read as in training, and a row without a score is passed over.
+    Repeated rows each count. Only 101 rows of counts meet in one task.
+    """
+    scores = scored.select(F.col("doc_id").cast("long"), "toxicity").dropna().join(_verdicts(labels), "doc_id")
+    # A product may round across a hundredth, so the comparison with the threshold itself decides.
+    nearest = F.round(F.col("toxicity") * 100).cast("long")
+    step = nearest - (F.col("toxicity") < nearest / 100).cast("long")
+    graded = scores.select(step.alias("step"), "toxic").union(scored.sparkSession.range(101).selectExpr("id", "NULL"))
+    counts = graded.groupBy("step").agg(F.count("toxic").alias("n"), F.count_if("toxic").alias("n_toxic"))
+    from_top = Window.orderBy(F.desc("step"))
+    n_toxic = F.sum("n_toxic").over(from_top.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    flagged, caught = F.sum("n").over(from_top), F.sum("n_toxic").over(from_top)
+    return counts.select(
+        (F.col("step") / 100).alias("threshold"),
+        flagged.alias("n_flagged"),
+        caught.alias("n_caught"),
+        F.try_divide(caught, flagged).alias("precision"),
+        F.try_divide(caught, n_toxic).alias("recall"),
+    )
+
+
 def hashed_terms(texts: pa.Array) -> Ragged:
     """Each text's distinct terms in lower case: its words, and their stems, by which unseen forms are recognised."""
     folded = folded_characters(texts, "LMN")
@@ -126,10 +162,14 @@ def _numbered(hashes: Ragged, terms: np.ndarray) -> Ragged:
     return Ragged(numbers[is_known].astype(np.min_scalar_type(len(terms))), offsets_of(is_known)[hashes.offsets])
 
 
+def _verdicts(labels: DataFrame) -> DataFrame:
+    given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double")).dropna().where("toxic IN (0, 1)")
+    return given.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
+
+
 def _examples(docs: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     """The distinct labelled texts, stored as their ``terms``, a ``fingerprint`` of those, and ``toxic``."""
-    given = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("double")).dropna().where("toxic IN (0, 1)")
-    verdicts = given.groupBy("doc_id").agg(F.expr("max(toxic) = 1 AS toxic"))
+    verdicts = _verdicts(labels)
     drawn = verdicts.where(F.pmod(F.xxhash64("doc_id"), max(verdicts.count(), 1)) < training.max_rows)
     sample = F.broadcast(drawn.orderBy(F.hash("doc_id"), "doc_id").limit(training.max_rows))
 

@@ -11,15 +11,16 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import offsets_of
+from tillwatch.llm.saved import load_arrays, save_arrays
 from tillwatch.llm.spectra import Spectrum
 from tillwatch.session import ship_package
 
@@ -80,6 +81,15 @@ class Whitening:
         components *= np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(kept))])
         return cls(n, spectrum.mean, components, variances[kept], total_variance)
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Whitening:
+        """The whitening that was saved in a folder."""
+        return cls(**load_arrays(spark, folder, "whitening"))
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write this to a new folder. Vectors can be compared only if the same fit has whitened them."""
+        save_arrays(spark, folder, "whitening", **asdict(self))
+
     @property
     def explained(self) -> np.ndarray:
         """Each component's share of the total variance."""

@@ -1,5 +1,8 @@
 """Language identification: held-out accuracy, and what each kind of evidence adds. Sites and pages are made up."""
 
+import random
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -109,3 +112,41 @@ def test_a_tie_goes_to_the_first_code(spark):
     model = TextModel.fit(spark.createDataFrame([("nn", GERMAN), ("nb", GERMAN)], "lang string, text string"))
     found = identify_languages(frame(spark, [(1, GERMAN)]), model, F.col("text"), F.lit("a.org"))
     assert_rows(found.select("language", "confidence", "accepted"), [("nb", 0.5, False)])
+
+
+def posteriors_by_loops(languages, rows):
+    """Bayes' rule for rows of a host with three labels, a declaration and the text's log likelihoods."""
+    n = len(languages)
+    paths = [tuple(host.split(".")[::-1]) for host, _, _ in rows]
+    votes = [np.exp(np.array(evidence) - np.logaddexp.reduce(evidence)) for _, _, evidence in rows]
+    declarations = 10 * np.where(np.eye(n), 0.9, 0.1 / (n - 1))
+    for (_, declared, _), vote in zip(rows, votes):
+        if declared:
+            declarations[languages.index(declared)] += vote
+
+    def votes_under(prefix):
+        return sum(vote for path, vote in zip(paths, votes) if path[: len(prefix)] == prefix)
+
+    for (_, declared, _), path, vote in zip(rows, paths, votes):
+        weights = votes_under(()) + 1
+        for depth in (1, 2, 3):
+            own = votes_under(path[:depth])
+            others = (weights - own) * [10 if depth == 1 and language == path[0] else 1 for language in languages]
+            weights = own + 10 * others / others.sum()
+        joint = vote * (weights - vote)
+        if declared:
+            joint *= declarations[languages.index(declared)] / declarations.sum(axis=0)
+        yield languages[joint.argmax()], joint.max() / joint.sum()
+
+
+def test_posteriors_match_plain_loops_over_all_levels_of_the_address(spark, two_languages):
+    rng, texts = random.Random(0), [GERMAN, FRENCH, EITHER, EITHER, "der", "une", "das est"]
+    hosts = [f"{site}.{domain}.{suffix}" for site in "ab" for domain in ("xxxx", "yyyy") for suffix in ("fr", "test")]
+    made = [(n, rng.choice(hosts), rng.choice([None, "de", "fr"]), rng.choice(texts)) for n in range(80)]
+    rows = spark.createDataFrame(made, "n long, site string, code string, text string")
+    evidence = two_languages.log_likelihoods(spark, F.col("text").cast("binary"))
+    weighed = [row[1:] for row in sorted(rows.select("n", "site", "code", evidence).collect())]
+    expected = [(n, *verdict) for n, verdict in enumerate(posteriors_by_loops(two_languages.languages, weighed))]
+    found = identify_languages(rows, two_languages, F.col("text"), F.col("site"), F.col("code"))
+    assert_rows(found.select("n", "language", "confidence"), expected)
+    assert sum(confidence < 0.95 for _, _, confidence in expected) > 10

@@ -1,8 +1,14 @@
-"""Line deduplication on cases worked out by hand."""
+"""Line deduplication on cases worked out by hand, and against plain loops."""
+
+import random
+
+import pytest
+from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, tuples
-from tests.llm.corpora import CLASHING, frame
+from tests.llm.corpora import CLASHING, frame, with_odd_rows
 from tillwatch.llm.line_dedup import remove_repeated_lines
+from tillwatch.llm.texts import utf8
 
 
 def test_later_windows_go_and_everything_else_stays(spark):
@@ -27,6 +33,31 @@ def test_later_windows_go_and_everything_else_stays(spark):
     assert_rows(cut.select("doc_id", "text", "n_removed", "kept_text"), cases)
 
 
+def cut_by_loops(docs_in_order, window):
+    seen, results = set(), {}
+    for doc_id, text in dict.fromkeys(docs_in_order):
+        lines, gone = text.split("\n") if text else [], set()
+        filled = [(number, content) for number, line in enumerate(lines) if (content := line.strip(" \t\v\f\r"))]
+        for first in range(0 if doc_id is None else len(filled) - window + 1):
+            numbers, contents = zip(*filled[first : first + window])
+            if contents in seen:
+                gone.update(range(numbers[0], numbers[-1] + 1))
+            seen.add(contents)
+        kept = "\n".join(line for number, line in enumerate(lines) if number not in gone)
+        results[doc_id, text] = doc_id, len(lines), len(gone), None if text is None else kept
+    return [results[doc] for doc in docs_in_order]
+
+
+@pytest.mark.parametrize("window", [1, 3])
+def test_random_lines_match_plain_loops(spark, window):
+    rng, lines = random.Random(window), ["", " ", "a", " a\r", "A", "b\t", "é", "語", "a b", "\xa0", "c", "d"]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(14))) for _ in range(150)]
+    docs = frame(spark, with_odd_rows(texts, rng))
+    in_order = [tuple(row) for row in docs.orderBy("doc_id", F.xxhash64(utf8())).select("doc_id", "text").collect()]
+    cut = remove_repeated_lines(docs, window)
+    assert_rows(cut.select("doc_id", "n_lines", "n_removed", "kept_text"), cut_by_loops(in_order, window))
+
+
 def test_a_very_long_document_loses_its_many_repeats(spark):
     own = [f"own {number}" for number in range(30_000)]
     cut = remove_repeated_lines(frame(spark, [(1, "a\nb\nc"), (2, "\na\nb\nc\n".join(own))]))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import expand, gram_hashes, range_sums
-from tillwatch.llm.frames import let, store, with_fields
+from tillwatch.llm.frames import attach, growing, store
 from tillwatch.llm.texts import flat_bytes, is_blank, text_slices, tokens, utf8
 from tillwatch.session import ship_package
 
@@ -47,7 +47,7 @@ def resample(docs: DataFrame, target: DataFrame, k: int, seed: int = 0, hash_bit
     """Adds ``log_weight``, ``sampling_key`` (that plus Gumbel noise) and ``selected``, true for the top ``k`` keys.
 
     The raw model counts all documents and the target model all of ``target``. The noise is a hash of the seed, id
-    and text, so a run can be repeated.
+    and text, so a run can be repeated. Each text is weighed once, and finds its stored weight by that hash and its id.
 
     A null or empty text has no weight or key and is never selected; if fewer than ``k`` rows have a key, all of
     them are. A text of any length is read whole. A null id is an id like any other. Repeated rows tie, and rows that
@@ -69,16 +69,18 @@ def resample(docs: DataFrame, target: DataFrame, k: int, seed: int = 0, hash_bit
                 n_features[part] += counts
         return pa.array(sums, mask=n_features == 0)
 
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", utf8()), 12) + 0.5) / 2.0**52
-    noise = -F.log(-F.log(uniform))
-    keys = store(docs.select((log_weight(utf8()) + noise).alias("key")), "sampling-keys")
-    cutoff = kth_largest(keys.dropna(), k)
+    draw = F.xxhash64(F.lit(seed), "doc_id", utf8())
+    weighed = docs.select("doc_id", draw.alias("draw"), log_weight(utf8()).alias("weight"))
+    noise = -F.log(-F.log((F.shiftrightunsigned("draw", 12) + 0.5) / 2.0**52))
+    keys = store(weighed.withColumn("key", F.col("weight") + noise), "sampling-keys")
+    cutoff = kth_largest(keys.select("key").dropna(), k)
 
-    def verdict(weight: Column) -> Column:
-        selected = F.coalesce(weight + noise >= cutoff, F.lit(False))
-        return F.struct(weight.alias("log_weight"), (weight + noise).alias("sampling_key"), selected.alias("selected"))
+    def verdict(found: Column) -> Column:
+        selected = F.coalesce(found["key"] >= cutoff, F.lit(False)).alias("selected")
+        return F.struct(found["weight"].alias("log_weight"), found["key"].alias("sampling_key"), selected)
 
-    return with_fields(docs, let(log_weight(utf8()), verdict))
+    identity = {"doc_id": F.col("doc_id"), "draw": draw}
+    return attach(docs, growing(keys.dropDuplicates(list(identity))), identity, verdict)
 
 
 def kth_largest(keys: DataFrame, k: int) -> float:

@@ -1,5 +1,6 @@
 """A consumer takes no more than its limit from a topic, in the order of arrival, and leaves the rest there."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
@@ -17,7 +18,7 @@ from tillwatch.sources.files import in_written_order
 from tillwatch.sources.topics import JSON, MAX_MESSAGES, PARQUET, Topic, segment_size
 from tillwatch.streaming.charts import read_chart
 from tillwatch.streaming.counters import read_counters
-from tillwatch.streaming.intake import run_service
+from tillwatch.streaming.intake import run_service, start_folder_intake
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.system import run_services
 
@@ -82,6 +83,30 @@ def test_a_limit_that_cannot_be_kept_is_never_ignored_in_silence(spark, feed, tm
     assert "no limit applies" in caplog.text
 
 
+def drop_file(feed, rows, days_old):
+    Path(feed.source).mkdir(exist_ok=True)
+    written = time.time() - days_old * 86_400
+    os.utime(stored(Path(feed.source), RAW_MESSAGES, rows), (written, written))
+
+
+def test_an_intake_takes_a_file_that_is_moved_in_with_an_old_date(spark, feed, at):
+    rows = arrivals(8)
+    for part, days_old in [(rows[:5], 0), (rows[5:], 400)]:
+        drop_file(feed, part, days_old)
+        start_folder_intake(spark, feed, at.intake_topic).awaitTermination()
+    published = Topic(spark, at.intake_topic, RAW_MESSAGES).read()
+    assert tuples(published, "msg_id") == sorted((row["msg_id"],) for row in rows)
+
+
+def test_a_bounded_intake_takes_the_oldest_files_first_however_large(spark, feed, at):
+    rows = arrivals(9)
+    for part, days_old in [(rows[5:], 0), (rows[:3], 30), (rows[3:5], 20)]:
+        drop_file(feed, part, days_old)
+    intake = start_folder_intake(spark, replace(feed, max_intake_bytes=1), at.intake_topic)
+    intake.awaitTermination()
+    assert taken_by(intake) == [3, 2, 4]
+
+
 def start_noting(spark, feed, delivered):
     def deliver(messages, batch):
         delivered.append([row["msg_id"] for row in by_hand.in_order(records(messages), "arrived_at")])

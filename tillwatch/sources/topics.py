@@ -37,6 +37,9 @@ MAX_SHARES = 6
 
 _DECLARATION = "_topic.json"
 
+# Spark passes over files that are a week older than the newest it has taken. One that is moved in keeps its date.
+_ANY_FILE_AGE = "100000d"
+
 _log = logging.getLogger(__name__)
 
 
@@ -86,11 +89,18 @@ class Topic:
         """All messages so far, or those of one batch. Those of a JSON topic also have their text, as ``value``."""
         return self._load(self.location.spark.read, self.location if batch is None else self._folder(batch))
 
-    def stream(self, max_messages: int | None = None, shares: int = 1) -> DataFrame:
-        """The same as a stream that takes at most ``max_messages`` at a time, or one of some shares of that."""
+    def stream(self, max_messages: int | None = None, shares: int = 1, max_bytes: int = 0) -> DataFrame:
+        """The same as a stream that takes at most ``max_messages`` at a time, or one of some shares of that.
+
+        Without such a limit it takes the oldest files that fit into ``max_bytes``, if that is given, and one at least.
+        """
         reader = self.location.spark.readStream
+        if not self.is_declared():
+            reader = reader.option("maxFileAge", _ANY_FILE_AGE)
         if max_messages and (n_segments := self._segments_within(max_messages)):
             reader = reader.option("maxFilesPerTrigger", max(n_segments // shares, 1))
+        elif max_bytes:
+            reader = reader.option("maxBytesPerTrigger", max_bytes)
         return self._load(reader, self.location)
 
     def can_bound(self, max_messages: int, shares: int = 1) -> bool:

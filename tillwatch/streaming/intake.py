@@ -19,7 +19,8 @@ def start_folder_intake(spark: SparkSession, feed: Feed, output: str, kind: str
     """Publish a folder's files, of any size and order, as a topic that can be read under the limit.
 
     ``kind`` names the table whose columns the files have. Only this step takes whatever has come, as it must see all of
-    that to put it in order. It keeps no state and does no other work.
+    that to put it in order. It keeps no state and does no other work. If the files' dates already follow the order of
+    arrival, ``max_intake_bytes`` bounds this step too.
     """
     return _start_intake(spark, feed, output, INPUT_TABLES[kind])
 
@@ -69,5 +70,5 @@ class _FeedWithIntakes(Feed):
 
 
 def _start_intake(spark: SparkSession, feed: Feed, output: str, schema: Schema) -> StreamingQuery:
-    files = Topic(spark, feed.source, schema, feed.source_format).stream().drop("value")
+    files = Topic(spark, feed.source, schema, feed.source_format).stream(max_bytes=feed.max_intake_bytes).drop("value")
     return feed.start(files, feed.output(spark, output, schema, PARQUET).publish)

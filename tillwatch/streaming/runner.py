@@ -23,7 +23,8 @@ class Feed:
 
     With ``drain``, the service works off what the topic holds and stops. Otherwise it looks for more
     every ``interval_seconds``. A batch has at most ``max_messages``; the others wait in the topic for a later one.
-    ``source_format`` counts only if the source does not declare its own.
+    ``source_format`` counts only if the source does not declare its own. An intake takes at most ``max_intake_bytes``
+    of files at a time, and orders only those among themselves; 0 lets it take and order all that has come.
     """
 
     source: str
@@ -32,6 +33,7 @@ class Feed:
     drain: bool = False
     interval_seconds: int = 5
     max_messages: int = MAX_MESSAGES
+    max_intake_bytes: int = 0
 
     def __post_init__(self) -> None:
         if self.max_messages < 1:

@@ -46,6 +46,7 @@ def run_services(
     least_severity: str = DEFAULT_NOTIFY_FROM,
     max_messages: int = MAX_MESSAGES,
     unmonitored: bool = False,
+    max_intake_bytes: int = 0,
 ) -> DataFrame:
     """Run all services on raw messages, until one of them stops or fails; then stop the others.
 
@@ -54,10 +55,10 @@ def run_services(
     ``drain`` the services work off what the source holds, stage by stage, and return. ``input_ended`` then also has the
     last minute tested for drift. Gives the counts of what has been written under the root.
     """
-    at = Layout(root)
+    at, limits = Layout(root), {"max_messages": max_messages, "max_intake_bytes": max_intake_bytes}
 
     def feed(service: str, topic: str, topic_format: str = JSON) -> Feed:
-        return Feed(topic, at.restart(service), topic_format, drain, max_messages=max_messages)
+        return Feed(topic, at.restart(service), topic_format, drain, **limits)
 
     stages: list[Services] = []
     if needs_intake(spark, feed("enricher", source), at.restart("intake"), MAX_SHARES):

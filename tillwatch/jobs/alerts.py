@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.severity import DEFAULT_NOTIFY_FROM
+from tillwatch.jobs.appender import Appender
 from tillwatch.operators import alerting
 from tillwatch.session import freeze, side_by_side
 from tillwatch.sources.inputs import read_parquet
@@ -23,18 +24,18 @@ class AlertOutputs:
     """Where triaged anomalies go: the alerts table, the notification outbox and the tallies. Nothing is sent."""
 
     def __init__(self, spark: SparkSession, table: str, outbox: str, tallies: str, least_severity: str):
-        self.table = alerts_table(spark, table)
+        self.table = Appender(alerts_table(spark, table), ["msg_id"])
         self.outbox = Topic(spark, outbox, schemas.NOTIFICATIONS)
-        self.tallies = Table(spark, tallies, schemas.ALERT_TALLIES)
+        self.tallies = Appender(Table(spark, tallies, schemas.ALERT_TALLIES), ["severity", "msg_id"])
         self.least_severity = least_severity
 
     def write(self, triaged: DataFrame, batch: int | None = None) -> None:
         """Store what is not stored yet. An alert's row has its time of firing, its message the payment's time."""
         side_by_side(
             triaged.sparkSession,
-            lambda: self.table.insert_new(fired_alerts(triaged), ["msg_id"]),
+            lambda: self.table.add(fired_alerts(triaged)),
             lambda: self.outbox.publish(alerting.notifications(triaged.where("fired"), self.least_severity), batch),
-            lambda: self.tallies.insert_new(alerting.tallies(triaged), ["severity", "msg_id"]),
+            lambda: self.tallies.add(alerting.tallies(triaged)),
         )
 
 
@@ -66,6 +67,14 @@ def store_alert_days(spark: SparkSession, source: str, table: str) -> DataFrame:
     return alerts.read()
 
 
+def latest_alerts(spark: SparkSession, table: str, limit: int = alerting.RECENT_ALERTS) -> DataFrame:
+    """The newest alerts of a table, also while its service runs. Only their days are listed."""
+    alerts = alerts_table(spark, table)
+    return alerts.read_steadily(
+        lambda rows: freeze(alerting.newest_alerts(rows, limit)), lambda: alerts.read_back(limit)
+    )
+
+
 def backfill_alerts(spark: SparkSession, source: str, table: str) -> DataFrame:
     """Insert an alert for each flagged event that has none of its severity. No quiet time applies."""
     alerts = alerts_table(spark, table)

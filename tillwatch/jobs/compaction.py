@@ -1,24 +1,23 @@
-"""Compacting the history: a closed day's many small files become a few, clustered for look-ups by user."""
+"""Compacting tables: a closed day's many small files become a few, clustered for the table's usual look-ups."""
 
 from __future__ import annotations
 
 import json
 import math
 from collections.abc import Iterable
-from datetime import date
 from functools import partial
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.schemas import Schema, ddl
+from tillwatch.schemas import ddl
 from tillwatch.sources.files import Location, in_written_order
 from tillwatch.sources.tables import DAY_COLUMN, Table, history_table
 
 MAX_FILE_ROWS = 1_000_000
 
-# A live history's day is rewritten once it has so many new files, and not for every straggler.
+# A live table's day is rewritten once it has so many new files, and not for every straggler.
 CROWDED_FILES = 100
 
 # A look-up reads whole row groups, so a file has several, unless they would be too small to compress.
@@ -43,10 +42,9 @@ def compact_closed_days(spark: SparkSession, history: str, file_rows: int = MAX_
     return _by_day(spark, _compact(table, _days(table)[:-1], file_rows, 1), "files_before int, files_after int")
 
 
-def compact_crowded_days(table: Table, today: date, min_files: int = CROWDED_FILES) -> None:
-    """Compact the days before ``today`` that have got ``min_files`` files or more since they were last compacted."""
-    closed = [(day, folder) for day, folder in _days(table) if _in_calendar(day) < (today.year, today.month, today.day)]
-    _compact(table, closed, MAX_FILE_ROWS, min_files)
+def compact_crowded_days(table: Table, today: int, min_files: int = CROWDED_FILES) -> None:
+    """Compact the days before ``today``, counted from 1970, that have got ``min_files`` files since the last time."""
+    _compact(table, _days(table, before=today), MAX_FILE_ROWS, min_files)
 
 
 def user_history(spark: SparkSession, history: str, user_id: int) -> DataFrame:
@@ -71,23 +69,19 @@ def _compact(
     table: Table, days: Iterable[tuple[str, Location]], file_rows: int, min_files: int
 ) -> list[tuple[str, int, int]]:
     table.finish_swaps()
-    columns, rewritten = {name: kind for name, kind in table.schema.items() if name != DAY_COLUMN}, []
+    rewritten = []
     for day, folder in days:
         if len(_new_files(folder)) >= min_files:
             n_before = len(folder.names())
-            table.exchange_files(folder.name, partial(_write_clustered, folder, columns, file_rows))
+            table.exchange_files(folder.name, partial(_write_clustered, table, folder, file_rows))
             rewritten.append((day, n_before, len(folder.names())))
     return rewritten
 
 
-def _days(table: Table) -> list[tuple[str, Location]]:
+def _days(table: Table, before: float = math.inf) -> list[tuple[str, Location]]:
     """The table's days, in the order of the calendar, with their folders."""
-    days = {unquote(day): table.location / f"{DAY_COLUMN}={day}" for day in table.partitions() if day[0] != "_"}
-    return sorted(days.items(), key=lambda entry: _in_calendar(entry[0]))
-
-
-def _in_calendar(day: str) -> tuple[int, ...]:
-    return tuple(map(int, day.rsplit("-", 2)))
+    days = (day for number, day in table.days().items() if number < before)
+    return [(unquote(day), table.location / f"{DAY_COLUMN}={day}") for day in days]
 
 
 def _by_day(spark: SparkSession, rows: list[tuple], columns: str) -> DataFrame:
@@ -100,12 +94,13 @@ def _new_files(folder: Location) -> set[str]:
     return set(folder.names()).difference(json.loads(receipt.read()) if receipt.exists() else ())
 
 
-def _write_clustered(day: Location, columns: Schema, file_rows: int, target: Location) -> set[str]:
+def _write_clustered(table: Table, day: Location, file_rows: int, target: Location) -> set[str]:
     """Write the day's rows anew, and name the files that they came from."""
+    columns = {name: kind for name, kind in table.schema.items() if name != DAY_COLUMN}
     rows = day.spark.read.schema(ddl(columns)).parquet(day.uri)
     # Where a row is stored breaks ties, so that even one user's rows at one instant are split among tasks.
     placed = rows.withColumn("_place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
-    order = F.asc_nulls_first("user_id"), F.desc("ts")
+    order = *(F.asc_nulls_first(name) for name in table.file_order if name != table.time), F.desc(table.time)
     n_rows = rows.count()
     n_ranges = max(math.ceil(n_rows / file_rows), 1)
     group_rows = max(math.ceil(n_rows / n_ranges / _GROUPS_PER_FILE), _MIN_GROUP_ROWS)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
+from tillwatch.jobs.appender import Appender
 from tillwatch.operators.drift import Findings, Watcher, cooled_down_triggers
 from tillwatch.operators.traffic import phase_changes
 from tillwatch.session import freeze, side_by_side
@@ -17,7 +18,7 @@ class DriftOutputs:
     """Where findings go: the drift table, the topic of reports and the topic of retraining triggers."""
 
     def __init__(self, spark: SparkSession, table: str, reports: str, triggers: str):
-        self.table = drift_table(spark, table)
+        self.table = Appender(drift_table(spark, table), ["feature", "msg_id"])
         self.reports = Topic(spark, reports, schemas.DRIFT_EVENTS | schemas.SOURCE_MESSAGE)
         self.triggers = Topic(spark, triggers, schemas.RETRAINING_TRIGGERS)
 
@@ -25,7 +26,7 @@ class DriftOutputs:
         """Store and publish what is not there yet."""
         side_by_side(
             findings.reports.sparkSession,
-            lambda: self.table.insert_new(findings.reports, ["feature", "msg_id"]),
+            lambda: self.table.add(findings.reports),
             lambda: self.reports.publish(findings.reports, batch),
             lambda: self.triggers.publish(findings.triggers, batch),
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.clock import instant
 from tillwatch.operators.contests import PROMOTED
 from tillwatch.operators.fitting import fit_models
-from tillwatch.operators.training import retrain
+from tillwatch.operators.training import TRAINING_ROWS, retrain
 from tillwatch.schemas import ENRICHED_FEATURES, MODEL, SAVED_MODELS
 from tillwatch.session import freeze
 from tillwatch.sources.inputs import read_parquet, spread
@@ -61,9 +61,10 @@ def retrain_once(
         days = table.partitions()
         latest = rows.where(F.col(DAY_COLUMN) == max(days)) if days else rows
         trigger = latest.selectExpr("0L AS msg_id", "coalesce(max(ts), now()) AS ts")
-        return decided(retrain(rows, freeze(trigger.withColumn("reason", F.lit(reason))), store.newest(), holdout))
+        trigger = freeze(trigger.withColumn("reason", F.lit(reason)))
+        return decided(retrain(rows.drop(DAY_COLUMN), trigger, store.newest(), holdout))
 
-    run = table.read_steadily(decide)
+    run = table.read_steadily(decide, lambda: table.read_back(TRAINING_ROWS))
     record_promotions(run, store, promotion_log(spark, log))
     return run
 

@@ -7,13 +7,14 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from typing import TypeVar
 from urllib.parse import unquote
 
+import numpy as np
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions.clock import instant, utc_date
+from tillwatch.functions.clock import DAY, MICROS, instant, utc_date
 from tillwatch.schemas import Schema, ddl
 from tillwatch.sources.exchanges import PENDING, REPLACED, Exchange
 from tillwatch.sources.files import Location
@@ -21,6 +22,8 @@ from tillwatch.sources.inputs import conform, no_rows, read_parquet
 
 DAY_COLUMN = "event_date"
 
+_END_OF_TIME = 2**63 - 1
+
 Result = TypeVar("Result")
 
 
@@ -45,7 +48,7 @@ class Table:
     ):
         self.location = Location(spark, path)
         self.schema = schema | {partition: schema.get(partition, "date")}
-        self._time, self._partition, self._file_order, self._bulk = time, partition, file_order, bulk
+        self.time, self.file_order, self._partition, self._bulk = time, file_order, partition, bulk
         self._placed_here: set[str] = set()
 
     def read(self) -> DataFrame:
@@ -64,15 +67,34 @@ class Table:
                 rows = rows.union(self._read_under(base, files))
         return rows
 
-    def read_steadily(self, compute: Callable[[DataFrame], Result]) -> Result:
-        """What ``compute`` makes of all rows. It starts again if files were exchanged under it.
+    def read_back(self, n_rows: int, start: int | None = None, end: int | None = None) -> DataFrame:
+        """The days that hold all rows from one time to another, and the ``n_rows`` up to the first of those times.
+
+        Times are epoch microseconds; without them, these are the days of the newest rows. No other day is listed,
+        unless the table is not laid out by day or a rewrite is unfinished.
+        """
+        days, needed = self.days(), []
+        if not days or self._unfinished() or Exchange.pending(self.location):
+            return self.read()
+        start, end = (_END_OF_TIME if time is None else time for time in (start, end))
+        older = [day for day in days if day * DAY * MICROS <= end]
+        while older and n_rows > 0:
+            needed.append(days[day := older.pop()])
+            if older and day * DAY * MICROS <= start:
+                n_rows -= self.read_partitions(needed[-1:]).where(F.unix_micros(self.time) <= start).count()
+        return self.read_partitions(needed)
+
+    def read_steadily(
+        self, compute: Callable[[DataFrame], Result], read: Callable[[], DataFrame] | None = None
+    ) -> Result:
+        """What ``compute`` makes of all rows, or of those from ``read``. It starts again if files were exchanged.
 
         It must have read all that it needs when it returns, and must be safe to repeat.
         """
         while True:
             before = self._exchange_marks()
             try:
-                result = compute(self.read())
+                result = compute(read() if read else self.read())
             except (PySparkException, Py4JJavaError):
                 if self._exchange_marks() == before:
                     raise
@@ -88,19 +110,22 @@ class Table:
     def read_between(self, start: int, end: int) -> DataFrame:
         """The rows from one time up to another, in epoch microseconds. Only their days' files are opened."""
         days = F.col(DAY_COLUMN).between(*(utc_date(f"timestamp_micros({time}L)") for time in (start, end - 1)))
-        return self.read().where(days & F.col(self._time).between(instant(start), instant(end - 1))).drop(DAY_COLUMN)
+        return self.read().where(days & F.col(self.time).between(instant(start), instant(end - 1))).drop(DAY_COLUMN)
 
     def append(self, rows: DataFrame) -> None:
         """Add the rows, whatever the table holds."""
         self.finish_swaps()
         self._write(rows, self.location)
 
-    def insert_new(self, rows: DataFrame, key: Sequence[str]) -> None:
-        """Add the rows whose key is not yet in their partition. Only those partitions are listed and read."""
+    def insert_new(self, rows: DataFrame, key: Sequence[str], doubtful: Column | str = "true") -> None:
+        """Add the rows whose key is not yet in their partition. Only those partitions are listed and read.
+
+        A caller that knows most rows to be new names the ``doubtful`` ones. A partition without any is not read.
+        """
         self.finish_swaps()
         if self.location.exists():
             rows = self._with_partition(rows)
-            values = rows.select(F.col(self._partition).cast("string")).distinct().collect()
+            values = rows.where(doubtful).select(F.col(self._partition).cast("string")).distinct().collect()
             rows = rows.join(self.read_partitions(value for (value,) in values), [self._partition, *key], "left_anti")
         self.append(rows)
 
@@ -147,6 +172,11 @@ class Table:
         names |= {exchange.partition for exchange in Exchange.pending(self.location)}
         return sorted(name.removeprefix(prefix) for name in names if name.startswith(prefix))
 
+    def days(self) -> dict[int, str]:
+        """The days of a table with a time, oldest first: their numbers from 1970, and how their folders spell them."""
+        spelled = (day for day in self.partitions() if not day.startswith("_"))
+        return dict(sorted((int(np.datetime64(unquote(day), "D").astype(int)), day) for day in spelled))
+
     def partitions_of(self, rows: DataFrame) -> Column:
         """A filter, applied before any file is opened, for the partitions that the rows fall into."""
         values = self._with_partition(rows).select(self._partition).distinct().collect()
@@ -180,12 +210,12 @@ class Table:
         return partitions
 
     def _with_partition(self, rows: DataFrame) -> DataFrame:
-        return rows if self._partition in rows.columns else rows.withColumn(DAY_COLUMN, utc_date(self._time))
+        return rows if self._partition in rows.columns else rows.withColumn(DAY_COLUMN, utc_date(self.time))
 
     def _write(self, rows: DataFrame, target: Location) -> None:
         rows = conform(self._with_partition(rows), self.schema)
         balanced = rows if self._bulk else rows.hint("rebalance", self._partition)
-        ordered = balanced.sortWithinPartitions(self._partition, *self._file_order)
+        ordered = balanced.sortWithinPartitions(self._partition, *self.file_order)
         ordered.write.mode("append").partitionBy(self._partition).parquet(target.uri)
 
 

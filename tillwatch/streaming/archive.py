@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.functions.clock import DAY, HOUR, MICROS
+from tillwatch.jobs.appender import Appender
 from tillwatch.jobs.compaction import CROWDED_FILES, compact_crowded_days
 from tillwatch.operators.history import history_rows, unseen_events
 from tillwatch.schemas import ANOMALY_SCORES
@@ -32,7 +31,8 @@ def start_archiver(
     Once in each hour of the arrival clock, the days before it that have ``compact_from_files`` new files are compacted;
     0 turns that off. This happens between two appends, so the table still has only one writer.
     """
-    table, without_id = history_table(spark, history), Table(spark, quarantine, ANOMALY_SCORES)
+    table = history_table(spark, history)
+    without_id = Appender(Table(spark, quarantine, ANOMALY_SCORES), ["msg_id"], compact_from_files)
     stored_ids = Topic(spark, f"{feed.restart}/stored_ids", {"event_id": "string"}, PARQUET)
     stored_ids.location.create_once(lambda draft: table.read().select("event_id").write.parquet(draft.uri))
     state, may_be_repeated = feed.state(spark), True
@@ -50,14 +50,14 @@ def start_archiver(
         rows = history_rows(new.where("event_id IS NOT NULL"))
         side_by_side(
             spark,
-            lambda: without_id.insert_new(new.where("event_id IS NULL"), ["msg_id"]),
+            lambda: without_id.add(new.where("event_id IS NULL")),
             lambda: table.insert_new(rows, ["event_id"]) if may_be_repeated else table.append(rows),
         )
         previous = state.latest(before=batch).values().get("archived_until")
         state.save(batch, values={"archived_until": clock})
         may_be_repeated = False
         if compact_from_files and previous is not None and clock // (HOUR * MICROS) > previous // (HOUR * MICROS):
-            compact_crowded_days(table, date(1970, 1, 1) + timedelta(clock // (DAY * MICROS)), compact_from_files)
+            compact_crowded_days(table, clock // (DAY * MICROS), compact_from_files)
 
     stream = _DELIVERIES.beside(feed.stream(spark, ANOMALY_SCORES, shares=2), stored_ids.stream())
     return feed.start(stream, handle, "update")

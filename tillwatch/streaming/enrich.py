@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch import schemas
 from tillwatch.functions.clock import MICROS
+from tillwatch.jobs.appender import Appender
 from tillwatch.jobs.ingest import decode_once, rejected_messages_table
 from tillwatch.operators.arrival_windows import PANE_SECONDS, WINDOW_ENTRIES, enrich_arrivals, outliving_entries
 from tillwatch.operators.decoding import accepted, rejected
@@ -34,7 +35,8 @@ def start_enricher(
     The messages have their features to four decimals. ``exact_output``, if given, also gets them unrounded.
     The table ``timings``, if given, gets a duration for each of them.
     """
-    panes, set_aside = Panes(spark, f"{feed.restart}/panes", WINDOW_ENTRIES), rejected_messages_table(spark, quarantine)
+    panes = Panes(spark, f"{feed.restart}/panes", WINDOW_ENTRIES)
+    set_aside = Appender(rejected_messages_table(spark, quarantine), ["msg_id"])
     topic = feed.output(spark, output, schemas.ENRICHED_FEATURES)
     exact = feed.output(spark, exact_output, EXACT_FEATURES, PARQUET) if exact_output else None
 
@@ -67,7 +69,7 @@ def start_enricher(
         cores = spark.sparkContext.defaultParallelism
         decoded = decode_once(messages.repartition(cores) if messages.rdd.getNumPartitions() < cores else messages)
         enriched, _ = side_by_side(
-            spark, lambda: enrich(accepted(decoded), batch), lambda: set_aside.insert_new(rejected(decoded), ["msg_id"])
+            spark, lambda: enrich(accepted(decoded), batch), lambda: set_aside.add(rejected(decoded))
         )
         return enriched
 

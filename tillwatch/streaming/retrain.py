@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import time
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +11,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.jobs.retrain import decided, promotion_entries, record_promotions
 from tillwatch.operators.contests import INSUFFICIENT_DATA
-from tillwatch.operators.training import RETRAINING_RUNS, retrain
+from tillwatch.operators.training import RETRAINING_RUNS, TRAINING_ROWS, retrain
 from tillwatch.schemas import MODEL_VERSIONS, RETRAINING_TRIGGERS
 from tillwatch.sources.model_store import ModelStore, promotion_log
-from tillwatch.sources.tables import history_table
+from tillwatch.sources.tables import DAY_COLUMN, history_table
 from tillwatch.sources.topics import PARQUET, Topic
 from tillwatch.streaming.archive import has_archived
 from tillwatch.streaming.runner import Feed
@@ -45,8 +46,7 @@ def start_retrainer(
     topic = feed.output(spark, announcements, MODEL_VERSIONS) if announcements else None
     query = None
 
-    def await_archiver(triggers: DataFrame) -> None:
-        (newest,) = triggers.agg(F.unix_micros(F.max("ts"))).first()
+    def await_archiver(newest: int) -> None:
         while not has_archived(spark, archiver_restart, newest):
             if query and not query.isActive:
                 raise InterruptedError("Stopped while waiting for the archiver. The triggers run after the restart.")
@@ -54,9 +54,13 @@ def start_retrainer(
 
     def handle(triggers: DataFrame, batch: int) -> DataFrame:
         if not decisions.has(batch):
+            oldest, newest = triggers.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
             if archiver_restart:
-                await_archiver(triggers)
-            outcomes = scored.read_steadily(lambda rows: decided(retrain(rows, triggers, store.newest())))
+                await_archiver(newest)
+            outcomes = scored.read_steadily(
+                lambda rows: decided(retrain(rows.drop(DAY_COLUMN), triggers, store.newest())),
+                partial(scored.read_back, TRAINING_ROWS, oldest, newest),
+            )
             decisions.publish(outcomes, batch)
         record_promotions(decisions.read(batch), store, promotions)
         if topic:

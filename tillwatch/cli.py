@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.jobs.alerts import backfill_alerts, queue_notifications, route_anomalies, store_alert_days
+from tillwatch.jobs.alerts import backfill_alerts, latest_alerts, queue_notifications, route_anomalies, store_alert_days
 from tillwatch.jobs.compaction import compact_closed_days, user_history
 from tillwatch.jobs.drift import announce_phases, request_retraining, watch_for_drift
 from tillwatch.jobs.enrich import enrich_traffic
@@ -66,6 +66,7 @@ COMMANDS: dict[str, Callable] = {
     "show-counters": counters.read_counters,
     "show-chart": charts.read_chart,
     "show-refreshes": read_refreshes,
+    "show-alerts": latest_alerts,
     "stream-intake": start_folder_intake,
     "stream-enrich": enrich.start_enricher,
     "stream-label": traffic.start_labeller,
@@ -88,6 +89,7 @@ COMMANDS: dict[str, Callable] = {
     "stream-histogram": charts.start_score_histogram,
     "stream-alert-rates": charts.start_alert_rates,
     "stream-drift-increase": charts.start_drift_increase,
+    "stream-durations": charts.start_duration_quantiles,
     "stream-gauges": charts.start_gauges,
     "stream-from-kafka": kafka.start_intake,
     "stream-to-kafka": kafka.start_outlet,

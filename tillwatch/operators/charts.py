@@ -22,6 +22,9 @@ RATE_SECONDS = MINUTE
 INCREASE_SECONDS = 5 * MINUTE
 RETRAINING_SECONDS = 10 * MINUTE
 
+# For each bound of any stage, the column that counts the durations up to it.
+DURATION_COUNTERS = {bound: f"n_{index}" for index, bound in enumerate(sorted(set().union(*DURATION_BOUNDS.values())))}
+
 
 def throughput(transactions: DataFrame, scores: DataFrame) -> DataFrame:
     """Events produced, events processed and anomalies per second, over a trailing minute."""
@@ -125,23 +128,31 @@ def duration_histograms(timings: DataFrame) -> DataFrame:
 
 def duration_quantiles(timings: DataFrame) -> DataFrame:
     """P50, P95 and P99 of each stage's recent durations, as its fixed buckets give them."""
-    counter = {bound: f"n_{index}" for index, bound in enumerate(sorted(set().union(*DURATION_BOUNDS.values())))}
+    return quantiles_of_counts(duration_counts(timings))
+
+
+def duration_counts(timings: DataFrame) -> DataFrame:
+    """Per stage and tick, the recent durations in all and up to each bound. Those of separate batches add up."""
     per_tick = (
         timings.where(is_finite("duration_s") & F.col("stage").isin(*DURATION_BOUNDS))
         .groupBy(tick_of("ts"), "stage")
         .agg(
             F.count("*").alias("n_observed"),
-            *(F.expr(f"count_if(duration_s <= {bound}D) AS {name}") for bound, name in counter.items()),
+            *(F.expr(f"count_if(duration_s <= {bound}D) AS {name}") for bound, name in DURATION_COUNTERS.items()),
         )
     )
+    return trailing_sums(per_tick, ["stage"], f"if(stage = 'retrain', {RETRAINING_SECONDS}, {RATE_SECONDS})")
+
+
+def quantiles_of_counts(counts: DataFrame) -> DataFrame:
+    """P50, P95 and P99 for each row of ``duration_counts``."""
 
     def buckets_of(stage: str) -> str:
-        buckets = (f"struct({bound}D AS bound, {counter[bound]} AS n)" for bound in DURATION_BOUNDS[stage])
+        buckets = (f"struct({bound}D AS bound, {DURATION_COUNTERS[bound]} AS n)" for bound in DURATION_BOUNDS[stage])
         return f"WHEN '{stage}' THEN array({', '.join(buckets)})"
 
     return (
-        trailing_sums(per_tick, ["stage"], f"if(stage = 'retrain', {RETRAINING_SECONDS}, {RATE_SECONDS})")
-        .selectExpr("*", f"CASE stage {' '.join(map(buckets_of, DURATION_BOUNDS))} END AS buckets")
+        counts.selectExpr("*", f"CASE stage {' '.join(map(buckets_of, DURATION_BOUNDS))} END AS buckets")
         .select("stage", "tick", "n_observed", "buckets")
         .transform(with_bucket_quantiles)
     )

@@ -36,12 +36,13 @@ from tillwatch.streaming.timings import read_timings
 
 _N_BATCHES = 2
 
-# The order in which the tables that have no time of arrival are replayed. Alerts and reports come shuffled, as
-# backfills would bring them.
+# The order in which the tables that have no time of arrival are replayed. Alerts, reports and timings come
+# shuffled, as backfills would bring them.
 _POSITIONS = {
     "retraining_triggers": "msg_id",
     "alerts": "hash(ts)",
     "drift_events": "hash(ts)",
+    "stage_timings": "hash(ts)",
     "model_versions": "unix_micros(trained_at)",
     "metric_samples": "unix_micros(ts)",
 }
@@ -282,6 +283,11 @@ def drift_increase_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _chart(spark, data_dir, "drift_events", charts.start_drift_increase, charts.DRIFT_INCREASE)
 
 
+def duration_quantiles_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The live chart of P50, P95 and P99 of enrichment, inference and retraining time."""
+    return _chart(spark, data_dir, "stage_timings", charts.start_duration_quantiles, charts.DURATIONS)
+
+
 def latest_gauges_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current value of every gauge, such as threshold, model version and phase, for each instance."""
     return _chart(spark, data_dir, "metric_samples", charts.start_gauges, charts.GAUGES)

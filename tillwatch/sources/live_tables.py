@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import time
 from collections import deque
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, field
 from itertools import groupby
 from os.path import commonprefix
@@ -34,12 +34,12 @@ _ROLL_UP = "all"
 
 @dataclass(frozen=True)
 class Figures:
-    """What a live table holds for each ``key``, and the SQL expressions by which it is ``shown``."""
+    """What a live table holds for each ``key``, and the SQL expressions or the function by which it is ``shown``."""
 
     key: Schema
     sums: Schema = field(default_factory=dict)
     maxima: Schema = field(default_factory=dict)
-    shown: Sequence[str] = ("*",)
+    shown: Sequence[str] | Callable[[DataFrame], DataFrame] = ("*",)
 
     @property
     def schema(self) -> Schema:
@@ -63,7 +63,8 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The current rows, as they are shown. A filter on the key reaches the files."""
-        return self.merged().selectExpr(*self._figures.shown)
+        shown = self._figures.shown
+        return shown(self.merged()) if callable(shown) else self.merged().selectExpr(*shown)
 
     def merged(self) -> DataFrame:
         """The current rows, as they are stored."""

@@ -17,10 +17,18 @@ from tillwatch.functions.clock import seconds_between
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.panels import SCORE_BOUNDS, cumulative_counts
 from tillwatch.functions.severity import SEVERITY_NAMES
-from tillwatch.operators.charts import INCREASE_SECONDS, RATE_SECONDS, per_score_bound, score_distribution
+from tillwatch.operators.charts import (
+    DURATION_COUNTERS,
+    INCREASE_SECONDS,
+    RATE_SECONDS,
+    duration_counts,
+    per_score_bound,
+    quantiles_of_counts,
+    score_distribution,
+)
 from tillwatch.operators.scrapes import SERIES, latest_gauges
 from tillwatch.operators.ticks import tick_of, trailing_sums
-from tillwatch.schemas import ALERTS, ANOMALY_SCORES, DRIFT_EVENTS, METRIC_SAMPLES, RAW_TRANSACTIONS
+from tillwatch.schemas import ALERTS, ANOMALY_SCORES, DRIFT_EVENTS, METRIC_SAMPLES, RAW_TRANSACTIONS, STAGE_TIMINGS
 from tillwatch.sources.live_tables import Figures, LiveTable
 from tillwatch.sources.topics import PARQUET
 from tillwatch.streaming.runner import Feed
@@ -41,6 +49,7 @@ HEATMAP_CELLS = _per_tick(["le"], ["n_cumulative"], rate_per_s="n_cumulative")
 ALERT_RATES = _per_tick(["severity"], ["n_alerts"], INCREASE_SECONDS, alerts_per_s="n_alerts")
 DRIFT_INCREASE = _per_tick(["drift_type", "feature"], ["n_events"])
 SCORE_BUCKETS = Figures({"model_version": "bigint", "le": "string"}, {"n_cumulative": "bigint", "n_bucket": "bigint"})
+DURATIONS = replace(_per_tick(["stage"], ["n_observed", *DURATION_COUNTERS.values()]), shown=quantiles_of_counts)
 GAUGES = Figures(
     dict.fromkeys(SERIES, "string"),
     maxima={"latest": "struct<read_at timestamp, reading double>", "sampled_at": "timestamp"},
@@ -54,6 +63,7 @@ CHARTS = {
     "histogram": SCORE_BUCKETS,
     "alert_rates": ALERT_RATES,
     "drift_increase": DRIFT_INCREASE,
+    "durations": DURATIONS,
     "gauges": GAUGES,
 }
 
@@ -152,6 +162,15 @@ def start_drift_increase(spark: SparkSession, feed: Feed, table: str) -> Streami
     return _keep(feed, feed.stream(spark, DRIFT_EVENTS).fillna("unknown", labels), table, DRIFT_INCREASE, windows)
 
 
+def start_duration_quantiles(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
+    """Keep P50, P95 and P99 of each stage's recent durations, at each tick that has any.
+
+    Quantiles do not add up, so a batch stores its counts per bucket, and they are interpolated when the chart is read.
+    """
+    timings = feed.stream(spark, STAGE_TIMINGS, ["ts", "stage", "duration_s"])
+    return _keep(feed, timings, table, DURATIONS, duration_counts)
+
+
 def start_gauges(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep a row per gauge and instance with its latest reading, in whatever order the readings come."""
     return _keep(feed, feed.stream(spark, METRIC_SAMPLES), table, GAUGES, latest_gauges)

@@ -28,6 +28,8 @@ def timed(work: Callable[[DataFrame, int], DataFrame], stage: str, table: str) -
         if table and (n_done := done.count()):
             durations = spark.range(n_done, numPartitions=n_done // DEFAULT_BLOCK_ROWS + 1).select(
                 F.current_timestamp().alias("ts"),
+                # A stream over the table's files does not see the names of their folders.
+                F.lit(stage).alias("stage"),
                 F.lit(spark.sparkContext.applicationId).alias("instance_name"),
                 F.lit(seconds / n_done).alias("duration_s"),
             )

@@ -13,7 +13,7 @@ from tillwatch.llm.frames import BUCKET_BYTES_SETTING
 from tillwatch.llm.minimisers import Corpus, Routing
 from tillwatch.llm.parcels import FAN_OUT_SETTING
 from tillwatch.llm.substring_dedup import remove_repeated_windows
-from tillwatch.llm.suffix_arrays import Family
+from tillwatch.llm.suffix_arrays import Family, SuffixArray
 from tillwatch.llm.suffix_dedup import SuffixIndex, remove_repeated_bytes
 
 
@@ -73,6 +73,21 @@ def test_a_phrase_in_every_document_overloads_no_bucket(spark, tiny_buckets):
     assert len(sizes) > 30 and max(sizes) < 3 * np.mean(sizes)
 
 
+@pytest.mark.parametrize("depth", [1, 7, 8, 9, 50])
+def test_a_merge_scan_orders_and_matches_strings_with_long_common_heads_and_zero_bytes(depth):
+    def indexed(text):
+        starts = {text[start : start + depth]: start for start in range(len(text) - depth + 1)}
+        positions = np.array([starts[string] for string in sorted(starts)], np.int64)
+        return sorted(starts), SuffixArray(np.frombuffer(text, np.uint8), positions, depth)
+
+    for rng in map(random.Random, range(100)):
+        texts = (bytes(rng.choices(b"\0a\xff", [30, 1, 1], k=rng.choice([0, depth, 300]))) for _ in range(2))
+        (old, older), (new, newer) = map(indexed, texts)
+        order, matches = older.scan(newer)
+        assert [(old + new)[number] for number in order] == sorted(old + new)
+        assert matches.tolist() == [string in old for string in new]
+
+
 def test_equal_batches_count_in_binary_and_stay_sorted():
     family, rng = Family(12), np.random.default_rng(0)
     for number in range(12):

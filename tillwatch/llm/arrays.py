@@ -135,12 +135,17 @@ def look_up(sorted_keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np
     return places, sorted_keys.take(places, mode="clip") == wanted
 
 
+def string_heads(data: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
+    """The first bytes of the ``width``-byte strings at ``starts``, as integers that compare as those bytes do."""
+    return overlapping(data, ">u8" if width >= 8 else "u1")[starts].astype(np.uint64)
+
+
 def sort_strings(data: np.ndarray, starts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The lexicographic order of the ``width``-byte strings at ``starts``, and marks where a new string begins in it.
 
     The first bytes are sorted as integers, which is fast. Only strings that tie there are compared in full.
     """
-    heads = overlapping(data, ">u8" if width >= 8 else "u1")[starts].astype(np.uint64)
+    heads = string_heads(data, starts, width)
     order = np.argsort(heads)
     marks = changes(heads[order])
     tied = np.flatnonzero(~(marks & np.append(marks[1:], True)))

@@ -8,7 +8,7 @@ from functools import cached_property
 
 import numpy as np
 
-from tillwatch.llm.arrays import look_up, overlapping, sort_strings
+from tillwatch.llm.arrays import changes, groups, overlapping, sort_strings, string_heads
 
 
 @dataclass(frozen=True)
@@ -23,20 +23,41 @@ class SuffixArray:
     depth: int
 
     @cached_property
-    def prefixes(self) -> np.ndarray:
-        """The first ``depth`` bytes of each suffix, in order."""
-        return overlapping(self.text, f"S{self.depth}")[self.positions]
+    def heads(self) -> np.ndarray:
+        """The first bytes of each suffix as an integer, in order."""
+        return string_heads(self.text, self.positions, self.depth)
 
     def scan(self, newer: SuffixArray) -> tuple[np.ndarray, np.ndarray]:
-        """Walk both arrays in order: where each of the newer suffixes falls here, and whether it matches one."""
-        return look_up(self.prefixes, newer.prefixes)
+        """Merge-scan both arrays: their joint order, with the newer numbered after these, and which newer ones match.
+
+        The heads are merged first. Only where both arrays have the same head is the text read, and merged in full. A
+        match then follows its partner directly. NumPy's stable sort makes these merges: given two ordered runs, it goes
+        through them once.
+        """
+        n_own, heads = len(self.positions), np.concatenate([self.heads, newer.heads])
+        order = np.argsort(heads, kind="stable")
+        starts, sizes = groups(changes(heads[order]))
+        is_shared = (order[starts] < n_own) & (order[starts + sizes - 1] >= n_own)
+        places = np.flatnonzero(np.repeat(is_shared, sizes))
+
+        tied = order[places]
+        own, others = tied[tied < n_own], tied[tied >= n_own]
+        strings = np.concatenate([self._strings(own), newer._strings(others - n_own)])
+        refined = np.argsort(strings, kind="stable")
+        order[places] = tied = np.concatenate([own, others])[refined]
+
+        matches = np.zeros(len(newer.positions), bool)
+        matches[tied[~changes(strings.take(refined))] - n_own] = True
+        return order, matches
 
     def merge(self, newer: SuffixArray) -> SuffixArray:
-        """One array over both texts, interleaved without sorting again."""
-        places = np.searchsorted(self.prefixes, newer.prefixes)
-        positions = np.insert(self.positions, places, newer.positions + len(self.text))
+        """One array over both texts."""
+        positions = np.concatenate([self.positions, newer.positions + len(self.text)])[self.scan(newer)[0]]
         return SuffixArray(np.concatenate([self.text, newer.text]), positions, self.depth)
 
+    def _strings(self, ranks: np.ndarray) -> np.ndarray:
+        return overlapping(self.text, f"S{self.depth}")[self.positions[ranks]]
+
 
 def levels_to_merge(sizes: Sequence[int], new_size: int) -> int:
     """How many of the newest levels a new one absorbs: each in turn that is no more than about its own size.

@@ -117,3 +117,19 @@ def test_a_saved_fit_whitens_later_vectors_to_the_same_bits(spark, tmp_path, n_v
     fitted.save(spark, folder)
     loaded = Whitening.load(spark, folder)
     assert loaded.n == n_vectors and loaded.apply(later).collect() == fitted.apply(later).collect()
+
+
+def test_deliveries_extend_a_saved_fit_to_that_of_all_vectors(spark, tmp_path):
+    vectors = np.random.default_rng(6).standard_normal((200, 20)) * np.linspace(1, 3, 20) + 1e6
+    # The leading direction of the whole is one that the earlier fits leave out.
+    vectors[120:, 0] += 30
+    odd, folder = [None, [math.nan] * 20, *[[1.0, 2.0]] * 300], str(tmp_path / "fit")
+    single = Whitening.fit(table(spark, []), 3).extended(table(spark, vectors[:1].tolist()))
+    single.extended(table(spark, vectors[1:120].tolist())).save(spark, folder)
+    whole = Whitening.load(spark, folder).extended(table(spark, vectors[120:].tolist() + odd))
+
+    variances, directions = np.linalg.eigh(np.cov(vectors.T, ddof=0))
+    assert (single.n, len(single.variances), whole.n) == (1, 0, 200) and whole.extended(table(spark, odd)) is whole
+    np.testing.assert_allclose(whole.explained, variances[:-4:-1] / variances.sum())
+    np.testing.assert_allclose(np.abs(whole.components.T @ directions[:, :-4:-1]), np.eye(3), atol=1e-8)
+    assert whole.identity_error(table(spark, vectors.tolist())) < 1e-9

@@ -4,6 +4,8 @@ Every partition keeps the spectrum of its vectors by centred rank-one updates, a
 more such updates. A last pass measures the covariance within the leading directions, and Rayleigh-Ritz removes the
 rounding that the updates have gathered. Nothing is multiplied before it is centred, so a large offset costs no
 precision. Only one spectrum and one small matrix reach the driver.
+
+A fit keeps its whole spectrum, so a later delivery of vectors extends it without a pass over the earlier ones.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 import math
 import pickle
 from collections.abc import Iterable, Iterator
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, fields
 from functools import reduce
 
 import numpy as np
@@ -43,10 +45,13 @@ _NO_VARIANCE = 1e-14
 
 @dataclass(frozen=True)
 class Whitening:
-    """What was fitted on ``n`` vectors. ``components`` has a unit column for each of the falling ``variances``."""
+    """What was fitted on some vectors. ``components`` has a unit column for each of the falling ``variances``.
+
+    There are ``n_components`` of them at most.
+    """
 
-    n: int
-    mean: np.ndarray
+    spectrum: Spectrum
+    n_components: int
     components: np.ndarray
     variances: np.ndarray
     total_variance: float
@@ -68,27 +73,43 @@ class Whitening:
         length, n = lengths.orderBy(F.desc("count"), "length").first() or (0, 0)
         if length > MAX_LENGTH:
             raise ValueError(f"Vectors may have {MAX_LENGTH} entries, but these have {length}.")
-        if not n:
-            return cls(0, np.zeros(0), np.zeros((0, 0)), np.zeros(0), 0.0)
-
-        vectors = _vectors(rows, column, length)
-        spectrum = _spectrum(vectors, length)
-        basis, _ = np.linalg.qr(spectrum.vectors[:, ::-1][:, : n_components + _SPARE_DIRECTIONS])
-        covariance, total_variance = _covariance(vectors, spectrum.mean, basis)
-        variances, rotation = np.linalg.eigh(covariance)
-        kept = np.flatnonzero(variances > _NO_VARIANCE * variances[-1])[::-1][:n_components]
-        components = basis @ rotation[:, kept]
-        components *= np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(kept))])
-        return cls(n, spectrum.mean, components, variances[kept], total_variance)
+        unfitted = cls(Spectrum.empty(length), n_components, np.zeros((length, 0)), np.zeros(0), 0.0)
+        return unfitted._with_vectors(_vectors(rows, column, length)) if n else unfitted
+
+    def extended(self, rows: DataFrame, column: str = "embedding") -> Whitening:
+        """The fit of the earlier vectors and these together, for which only these are read.
+
+        Rows count as in ``fit``, also if an earlier delivery had them, but the earlier vectors fix the length. Without
+        any that take part, nothing changes. Vectors that were whitened before must be whitened again to be comparable.
+        """
+        if not self.n:
+            return self.fit(rows, self.n_components, column)
+        ship_package(rows.sparkSession)
+        vectors = _vectors(rows, column, len(self.mean))
+        return self if vectors.isEmpty() else self._with_vectors(vectors)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Whitening:
         """The whitening that was saved in a folder."""
-        return cls(**load_arrays(spark, folder, "whitening"))
+        arrays = load_arrays(spark, folder, "whitening")
+        spectrum = Spectrum(*(arrays.pop(field.name) for field in fields(Spectrum)))
+        return cls(spectrum, **arrays)
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write this to a new folder. Vectors can be compared only if the same fit has whitened them."""
-        save_arrays(spark, folder, "whitening", **asdict(self))
+        arrays = asdict(self)
+        spectrum = arrays.pop("spectrum")
+        save_arrays(spark, folder, "whitening", **spectrum, **arrays)
+
+    @property
+    def n(self) -> int:
+        """The number of fitted vectors."""
+        return self.spectrum.n
+
+    @property
+    def mean(self) -> np.ndarray:
+        """The mean of the fitted vectors."""
+        return self.spectrum.mean
 
     @property
     def explained(self) -> np.ndarray:
@@ -121,6 +142,22 @@ class Whitening:
         covariance, _ = _covariance(_vectors(rows, column, len(self.mean)), self.mean, projection)
         return float(np.abs(covariance - np.eye(len(covariance))).max())
 
+    def _with_vectors(self, vectors: DataFrame) -> Whitening:
+        """The refinement measures the new vectors, and takes the earlier ones' part from their spectrum."""
+        earlier, added = self.spectrum, _spectrum(vectors, len(self.mean))
+        spectrum = added.merged(earlier)
+        basis, _ = np.linalg.qr(spectrum.vectors[:, ::-1][:, : self.n_components + _SPARE_DIRECTIONS])
+        measured, variance = _covariance(vectors, added.mean, basis)
+        gap = (added.mean - earlier.mean) * math.sqrt(earlier.n * added.n / spectrum.n)
+        known = np.column_stack([earlier.vectors * np.sqrt(earlier.values), gap]).T @ basis
+        total_variance = float(added.n * variance + earlier.n * self.total_variance + gap @ gap) / spectrum.n
+
+        variances, rotation = np.linalg.eigh((added.n * measured + known.T @ known) / spectrum.n)
+        kept = np.flatnonzero(variances > _NO_VARIANCE * variances[-1])[::-1][: self.n_components]
+        components = basis @ rotation[:, kept]
+        components *= np.sign(components[np.abs(components).argmax(axis=0), np.arange(len(kept))])
+        return Whitening(spectrum, self.n_components, components, variances[kept], total_variance)
+
 
 def _as_doubles(column: str) -> Column:
     return F.col(column).cast("array<double>")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, records, tuples
 from tests.llm.corpora import frame, prose, with_odd_rows
+from tillwatch.functions.packing import expanded
 from tillwatch.llm.bpe import Vocabulary, decode, encode
 from tillwatch.llm.queries import default_vocabulary, token_round_trip
 from tillwatch.llm.word_split import SPLIT_PATTERN, split_words
@@ -75,6 +76,25 @@ def test_an_empty_table_and_ids_that_decode_to_nothing(spark):
     assert decoded == [b"\xc8\0", b"", None, None, None, None]
 
 
+def test_common_words_reach_the_driver_compressed_and_from_a_plan_without_shuffles(documents, monkeypatch, capsys):
+    fetched = []
+
+    def noted(action):
+        def run(rows):
+            rows.explain()
+            fetched.append((capsys.readouterr().out, action(rows)))
+            return fetched[-1][1]
+
+        return run
+
+    for name in ("collect", "toArrow"):
+        monkeypatch.setattr(type(documents), name, noted(getattr(type(documents), name)))
+    encode(documents, default_vocabulary())
+    [(n_shuffles, parts)] = [(plan.count("Exchange"), rows) for plan, rows in fetched if "map_from_arrays" in plan]
+    assert n_shuffles == 0
+    assert 0 < sum(len(content) for (content,) in parts) < 0.7 * sum(expanded(content).nbytes for (content,) in parts)
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError):
         Vocabulary({b"a": 0})

@@ -24,7 +24,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillwatch.llm.frames import bucket_bytes, let
+from tillwatch.functions.packing import compressed, expanded
+from tillwatch.llm.frames import bucket_bytes, let, store
 from tillwatch.llm.spans import concat_bytes
 from tillwatch.llm.texts import byte_lengths, flat_bytes, text_blocks, utf8
 from tillwatch.llm.word_split import split_words
@@ -123,15 +124,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_
     texts, limit = docs.select(F.struct(*keep).alias("kept"), utf8().alias("text")), bucket_bytes(spark)
     word_tokens, apart = _word_tokens(vocabulary), vocabulary.never_joined()
     shared = spark.sparkContext.broadcast((vocabulary, _common_words(texts.select("text"), vocabulary, word_tokens)))
-    pa.default_memory_pool().release_unused()
 
     def index_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, common = shared.value
         for block in text_blocks(batches, limit):
             words, numbers = split_words(block["text"], apart)
+            prepared = _prepared(words, vocabulary, *map(expanded, common))
             # The fold fills the executor's heap, so the worker beside it must not hoard freed memory.
             pa.default_memory_pool().release_unused()
-            yield _one_row(**_prepared(words, vocabulary, common), texts=numbers, kept=block["kept"].combine_chunks())
+            yield _one_row(**prepared, texts=numbers, kept=block["kept"].combine_chunks())
 
     block_schema = T.StructType.fromDDL(f"{_WORDS_SCHEMA}, texts array<array<int>>")
     blocks = texts.mapInArrow(index_words, block_schema.add("kept", T.ArrayType(texts.schema["kept"].dataType)))
@@ -158,8 +159,8 @@ def decode(token_ids: Column, vocabulary: Vocabulary) -> Column:
     )
 
 
-def _common_words(texts: DataFrame, vocabulary: Vocabulary, word_tokens: Column) -> pa.Table:
-    """The words that most blocks of a sample have, with their tokens."""
+def _common_words(texts: DataFrame, vocabulary: Vocabulary, word_tokens: Column) -> list[bytes]:
+    """The words that most blocks of a sample have, with their tokens, in compressed tables that only tasks expand."""
     spark, apart = texts.sparkSession, vocabulary.never_joined()
     limit, n_bytes = bucket_bytes(spark), texts.agg(F.sum(F.length("text"))).first()[0] or 1
     sample = texts.sample(min(1.0, COMMON_SAMPLE_BYTES / n_bytes), seed=0)
@@ -171,12 +172,19 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, word_tokens: Column)
     def prepare(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_one_row(**_prepared(batch["word"], vocabulary), word=batch["word"]) for batch in batches)
 
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for lists in batches:
+            merged = pa.table({"word": lists["word"].flatten(), "tokens": lists["tokens"].flatten().cast(_TOKENS)})
+            yield pa.record_batch({"content": [compressed(merged)]})
+
     words = sample.mapInArrow(list_words, "word binary").where(F.length("word") <= MAX_COMMON_WORD_BYTES)
     common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_COMMON_WORDS)
     dealt = common.select("word").repartition(spark.sparkContext.defaultParallelism, "word")
-    rows = dealt.mapInArrow(prepare, f"{_WORDS_SCHEMA}, word array<binary>")
-    lists = rows.select("word", word_tokens.alias("tokens")).toArrow()
-    return pa.table({"word": pc.list_flatten(lists["word"]), "tokens": pc.list_flatten(lists["tokens"]).cast(_TOKENS)})
+    # Spark's driver prints a plan anew after each of its shuffles, so they end before the rank map, a megabyte of text.
+    stored = store(dealt.sortWithinPartitions("word"), "common-words")
+    rows = stored.mapInArrow(prepare, f"{_WORDS_SCHEMA}, word array<binary>")
+    packed = rows.select("word", word_tokens.alias("tokens")).mapInArrow(pack, "content binary")
+    return [content for (content,) in packed.collect()]
 
 
 def _word_tokens(vocabulary: Vocabulary) -> Column:

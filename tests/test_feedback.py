@@ -1,5 +1,6 @@
 """The replay of the feedback loop settles its traffic stretch by stretch, with the result of a sequential run."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -55,6 +56,25 @@ def test_stretches_of_several_blocks_and_an_instant_that_spans_pages(spark, bloc
     assert_consistent(replay)
 
 
+def test_frequent_model_swaps_take_no_more_passes_than_none(spark, monkeypatch):
+    monkeypatch.setattr(pages, "MAX_PAGES", 5)
+    # No flag equals this made-up label, so every shadow test is a tie, which the challenger wins.
+    rows = [row | {"anomaly_label": 2} for row in going_stale(8_000, seconds_apart=1, step_rows=600)]
+    at_one_instant = [row | {"ts": rows[0]["ts"]} for row in rows]
+    busy, calm = (replay_feedback(frame(spark, ENRICHED_FEATURES, some), None, 250) for some in (rows, at_one_instant))
+    assert busy.scored.select("model_version").distinct().count() > 5
+    assert calm.scored.select("model_version").distinct().count() == 1
+    assert busy.n_passes == calm.n_passes == 2
+    assert_consistent(busy, check_every=250)
+
+
+def test_tasks_round_scores_as_spark_does(spark):
+    halves = (np.arange(0, 1_000_000, 499) + 0.5) / 1_000_000
+    scores = np.concatenate([halves, np.nextafter(halves, 0), np.nextafter(halves, 1), halves.round(6), [0, 1]])
+    by_spark = spark.createDataFrame(zip(scores.tolist()), "score double").select(F.round("score", 6)).collect()
+    assert pages.rounded(scores).tolist() == [score for (score,) in by_spark]
+
+
 def test_no_traffic_takes_no_pass(spark):
     replay = replay_feedback(frame(spark, ENRICHED_FEATURES, []), None)
     assert replay.n_passes == 0 and replay.scored.isEmpty() and replay.reports.isEmpty() and replay.runs.isEmpty()

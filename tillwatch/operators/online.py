@@ -7,7 +7,7 @@ masses that score it are those of the 250-row window before its own, so all wind
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tillwatch.functions.features import feature_vector
 from tillwatch.models.controller import EventController
@@ -88,32 +88,35 @@ def with_tree_scores(
     earlier: Sequence[Sequence[float]] = (),
     tasks: _Tasks | None = None,
     regrow: bool = False,
+    others: Mapping[str, Forest] | None = None,
 ) -> DataFrame:
     """Add ``tree_score`` to rows with ``features`` and a ``_number``, which counts on from the earlier vectors.
 
     The first window is scored by the forest's own masses. Without a forest, the seeded one is used. Later
     windows stop at the forest's leaves, unless it may ``regrow``. With ``tasks``, the rows come out in order from
-    the first partition to the last.
+    the first partition to the last. Each of some ``others`` adds its scores too, under its name.
     """
     ship_package(numbered.sparkSession)
     chunks = in_overlapping_chunks(numbered, "_number", WINDOW_ROWS)
     if tasks:
         task = F.expr(f"int({CHUNK} * {tasks.n_tasks} div {tasks.n_chunks})")
         chunks, keys = chunks.withColumn("_task", task).repartitionById(tasks.n_tasks, "_task"), ["_task"]
-    schema = StructType([*chunks.schema]).add("tree_score", "double")
+    forests = {"tree_score": forest, **(others or {})}
+    schema = StructType([*chunks.schema, *(StructField(name, DoubleType()) for name in forests)])
 
     def score(chunk: pa.Table) -> pa.Table:
         chunk = chunk.sort_by("_number")
-        trees = forest.regrown() if forest and regrow else forest or seeded_forest()
         rows = as_matrix(chunk["features"])
         is_first = chunk[CHUNK][0].as_py() == 0
         if is_first and earlier:
             rows = np.vstack([earlier, rows])
-        scores = trees.scores_by_window_before(rows)
-        if is_first:
-            scores[:WINDOW_ROWS] = forest.trimmed().scores(rows[:WINDOW_ROWS]) if forest else 0
-        scored = chunk.append_column("tree_score", pa.array(scores[-len(chunk) :]))
-        return scored.filter(chunk[IS_OWN]).cast(to_arrow_schema(schema))
+        for name, own in forests.items():
+            trees = own.regrown() if own and regrow else own or seeded_forest()
+            scores = trees.scores_by_window_before(rows)
+            if is_first:
+                scores[:WINDOW_ROWS] = own.trimmed().scores(rows[:WINDOW_ROWS]) if own else 0
+            chunk = chunk.append_column(name, pa.array(scores[-len(chunk) :]))
+        return chunk.filter(chunk[IS_OWN]).cast(to_arrow_schema(schema))
 
     return chunks.groupBy(*keys, CHUNK).applyInArrow(score, schema).drop(CHUNK, IS_OWN, "_task")
 

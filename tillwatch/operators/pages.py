@@ -1,68 +1,56 @@
-"""Traffic laid out so that any stretch of it can be scored again, or learned from, without touching the rest.
+"""Traffic laid out so that a task can go through a stretch of it at little cost, and all of it can be scored at once.
 
 A *page* is the events between two looks for a promoted model. What does not depend on the model that reigns is worked
-out once and stored with each event: its tree score by the window before, and the amounts before it on its page.
+out beforehand, in parallel: each event's tree score by the window before, and the amounts so far on its page. Those
+numbers are packed into *parcels* of consecutive pages, and a block's worth of parcels is a *shelf*.
 """
 
 from __future__ import annotations
 
 import math
-import pickle
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from tillwatch.functions.clock import MINUTE, period_start
 from tillwatch.functions.features import feature_vector
-from tillwatch.functions.numbers import finite_sql
-from tillwatch.functions.risk import is_prediction_error
-from tillwatch.models.ensemble import Model, anomaly_score
-from tillwatch.models.error_rate import DRIFT, ErrorRateDetector
-from tillwatch.models.forest import WINDOW_ROWS, as_matrix, seeded_forest
+from tillwatch.functions.numbers import finite_or_zero
+from tillwatch.functions.packing import compressed, expanded
+from tillwatch.models.ensemble import FULL_DEVIATION, Model, anomaly_score
+from tillwatch.models.forest import FEATURES, WINDOW_ROWS, as_matrix, seeded_forest
 from tillwatch.operators.contests import MIN_TRAINING_ROWS
-from tillwatch.operators.drift import MONITORED_FEATURES
 from tillwatch.operators.enrichment import AMOUNT
 from tillwatch.operators.online import SCORE_DECIMALS, deviation_score, with_tree_scores
-from tillwatch.operators.thresholds import steer_in_place
 from tillwatch.operators.training import SHADOW_ROWS, TRAINING_ROWS
-from tillwatch.ordering.blocks import MIN_BLOCK_ROWS, Blocks, configured_block_rows, constant_array
-from tillwatch.ordering.folds import KEEPS_STATE, STATE, State, fold_in_place
+from tillwatch.ordering.blocks import Blocks
 from tillwatch.ordering.running import running
 from tillwatch.ordering.summaries import Count, Frame, Moments
 from tillwatch.schemas import EVENT_ORDER, Schema
-from tillwatch.session import freeze, new_workspace
-from tillwatch.sources.inputs import no_rows, read_parquet
-
-# The bounds and amounts of so many pages are fetched at once, and a stretch has fewer.
-MAX_PAGES = 50_000
-
-SCORES: Schema = {
-    "tree_score": "double",
-    "deviation_score": "double",
-    "anomaly_score": "double",
-    "rolling_rate": "double",
-    "threshold_used": "double",
-    "is_anomaly": "boolean",
+from tillwatch.session import new_workspace
+
+# A parcel has at most so many pages, and a task expands one parcel at a time.
+MAX_PAGES = 128
+
+SCORES = ("tree_score", "deviation_score", "anomaly_score", "rolling_rate", "threshold_used", "is_anomaly")
+
+# All that a page's scores and flags need to know of the pages before it.
+SETTLED_PAGES: Schema = {
+    "_page": "bigint",
+    "model_version": "bigint",
+    "_is_first_reign": "boolean",
+    "_learned": "struct<n bigint, mean double, m2 double>",
+    "_opening_scores": "array<double>",
+    "_rates": "array<double>",
+    "_thresholds": "array<double>",
 }
 
 Spread = tuple[int, float, float]
 """The count, mean and squared differences of some values."""
 
-_AMOUNTS = Moments("amount")
-
-
-class Page(NamedTuple):
-    """A page with the times of its first event and of the next page's, in epoch microseconds, and its amounts."""
-
-    number: int
-    starts_at: int
-    ends_at: float
-    amounts: Spread
+_AMOUNTS = Moments(AMOUNT)
 
 
 class Reign(NamedTuple):
@@ -72,189 +60,163 @@ class Reign(NamedTuple):
     model: Model
 
 
-class Turn(NamedTuple):
-    """How a page is scored: under which reign, whether that opens with it, and what the model has learned by then."""
-
-    reign: Reign
-    opens: bool
-    learned: Spread
-
-
-class Challenger(NamedTuple):
-    """What a retraining fits, with the vectors and labels of its shadow test. Too few samples give no model."""
-
-    n_samples: int
-    model: Model | None = None
-    test: tuple[np.ndarray, np.ndarray] | None = None
+class Stretch(NamedTuple):
+    """Consecutive events from the start of a page on. ``means`` and ``squares`` are of its amounts up to each."""
+
+    msg_ids: pa.Array
+    features: np.ndarray
+    micros: np.ndarray
+    labels: np.ndarray
+    tree_scores: np.ndarray
+    by_first: np.ndarray
+    means: np.ndarray
+    squares: np.ndarray
+
+    @classmethod
+    def of_parcel(cls, content: pa.Buffer) -> Stretch:
+        """All events of a parcel."""
+        rows = expanded(content)
+        numbers = (rows[name].to_numpy() for name in cls._fields[2:])
+        return cls(rows["msg_id"].combine_chunks(), as_matrix(rows["features"]), *numbers)
+
+    def between(self, low: int, high: int | None = None) -> Stretch:
+        """The events from one place up to another."""
+        return Stretch(*(column[low:high] for column in self))
+
+    def feature(self, name: str) -> np.ndarray:
+        """One clean feature of each event."""
+        return self.features[:, FEATURES.index(name)]
+
+    @np.errstate(all="ignore")
+    def scores(self, reign: Reign, opening: np.ndarray, learned: Sequence[Spread], page_rows: int) -> np.ndarray:
+        """The anomaly scores of ``PagedTraffic.scored`` to the last bit, from what was learned before each page."""
+        trees = self.by_first if reign.promoted_at is None else self.tree_scores
+        page, n_own = np.divmod(np.arange(len(trees)), page_rows)
+        n_old, old_mean, old_squares = np.array(learned, float).T[:, page]
+        own_mean, own_squares = np.roll(self.means, 1), np.roll(self.squares, 1)
+        n, gap, alone = np.maximum(n_old, 0) + n_own, own_mean - old_mean, [n_own == 0, n_old <= 0]
+        mean = np.select(alone, [old_mean, own_mean], old_mean + gap * n_own / n)
+        between = gap * gap * n_old * n_own / n
+        std = np.sqrt(np.select(alone, [old_squares, own_squares], old_squares + own_squares + between) / (n - 1))
+        deviations = np.fmin(1, np.abs(self.feature("amount") - mean) / (FULL_DEVIATION * std))
+        deviations[(n < 2) | (std == 0)] = 0
+        scores = rounded(anomaly_score(np.append(opening, trees[len(opening) :]), deviations))
+        return np.where(np.isfinite(scores), scores, 0)
+
+
+class Samples(NamedTuple):
+    """Of the newest events, oldest first, what a challenger learns and is tested on. Each column ends at the last."""
+
+    amounts: np.ndarray = np.empty(0)
+    features: np.ndarray = np.empty((0, len(FEATURES)))
+    labels: np.ndarray = np.empty(0, np.int32)
+
+    def followed_by(self, events: Stretch) -> Samples:
+        """The samples after some more events."""
+        added = events.feature("amount"), events.features, events.labels
+        depths = TRAINING_ROWS, 2 * WINDOW_ROWS, SHADOW_ROWS
+        return Samples(*(np.concatenate([old, new[-n:]])[-n:] for old, new, n in zip(self, added, depths)))
+
+    @np.errstate(over="ignore", invalid="ignore")
+    def challenger(self, version: int) -> Model | None:
+        """Learn the samples, so that the trees hold the last full window. Too few samples give no model."""
+        if len(self.amounts) < MIN_TRAINING_ROWS:
+            return None
+        end = len(self.features) - len(self.amounts) % WINDOW_ROWS
+        forest = seeded_forest().fitted(self.features[end - WINDOW_ROWS : end])
+        # Measured from one of them, equal amounts have exactly no spread.
+        gaps = self.amounts - self.amounts[0]
+        return Model(version, len(gaps), float(self.amounts[0] + gaps.mean()), float(gaps.std(ddof=1)), forest)
+
+    def accuracy(self, model: Model) -> float:
+        """A model's share of right flags in the shadow test."""
+        return model.n_correct(self.features[-SHADOW_ROWS:], self.labels) / SHADOW_ROWS
 
 
 class PagedTraffic:
-    """Enriched events in time order. ``events`` has all their columns and a ``_number``."""
+    """Enriched events, numbered in time order."""
 
     def __init__(self, events: DataFrame, first: Model, page_rows: int):
-        self._spark, self.page_rows = events.sparkSession, page_rows
+        self._spark, self._page_rows = events.sparkSession, page_rows
+        self._columns = events.drop(*SCORES, "model_version").columns
         self.folder = new_workspace(self._spark, "pages")
         blocks = Blocks(events, EVENT_ORDER)
-        self.n_rows, self.n_pages = blocks.n_rows, math.ceil(blocks.n_rows / page_rows)
-        self.n_passes = self.n_scored = 0
-        self._shelf_pages = max(math.ceil(self.n_pages / blocks.count), 1)
-        self._fetched: dict[int, tuple[int, Spread]] = {}
+        self.n_rows, self._n_shelves = blocks.n_rows, blocks.count
 
         numbered = running(events, EVENT_ORDER, before={"_number": Count()}, blocks=blocks)
         vectors = numbered.withColumn("features", feature_vector())
         if first.forest.regrown() is seeded_forest():
             vectors = with_tree_scores(vectors, [], None).withColumn("_by_first", F.col("tree_score"))
         else:
-            by_first = with_tree_scores(vectors, [], first.forest).withColumnRenamed("tree_score", "_by_first")
-            vectors = with_tree_scores(by_first, [], None)
-        vectors = freeze(vectors)
-        self.events = vectors.select(*events.columns, "_number")
-        self._stored = self._store(vectors)
-
-    def pages(self, first: int, count: int) -> list[Page]:
-        """Up to so many pages from one on."""
-        end = min(first + min(count, MAX_PAGES - 1), self.n_pages)
-        if min(end, self.n_pages - 1) not in self._fetched:
-            summary = F.unix_micros(F.min("ts")), F.expr(_AMOUNTS.of_rows())
-            listed = self._between(first, first + MAX_PAGES).groupBy("_page").agg(*summary).collect()
-            self._fetched = {page: (time, tuple(amounts)) for page, time, amounts in listed}
-        times = [self._fetched[page][0] if page < self.n_pages else math.inf for page in range(first, end + 1)]
-        return [Page(first + at, *times[at : at + 2], self._fetched[first + at][1]) for at in range(end - first)]
-
-    def score(self, first: int, turns: Sequence[Turn], threshold: State, errors: State) -> list[dict]:
-        """Score, flag and watch the pages from one on, in as many blocks as they need, and store that as a pass.
-
-        Gives a summary of each minute's share of each page, in order: the moments of the monitored features, the last
-        event, the error drifts, and at a page's end the states of the threshold and the error detector.
-        """
-        n_rows = min((first + len(turns)) * self.page_rows, self.n_rows) - first * self.page_rows
-        for_cores = min(n_rows // MIN_BLOCK_ROWS, self._spark.sparkContext.defaultParallelism)
-        n_blocks = max(for_cores, math.ceil(n_rows / configured_block_rows(self._spark)))
-        block = F.expr(f"int((_number - {first * self.page_rows}) * {n_blocks} div {n_rows})")
-        rows = self._between(first, first + len(turns))
-        rows = rows.repartitionById(n_blocks, block) if n_blocks > 1 else rows.coalesce(1)
-
-        def held(blocks: DataFrame) -> DataFrame:
-            return freeze(blocks) if n_blocks > 1 else blocks
-
-        scored = held(self._scored(rows.sortWithinPartitions("_number"), first, turns))
-        flagged = steer_in_place(scored, n_blocks, threshold).withColumnRenamed(STATE, "_threshold")
-        outcomes = held(flagged.withColumn("_is_error", is_prediction_error()))
-        watched = fold_in_place(outcomes, n_blocks, ErrorRateDetector(), {(): errors})
-        path = f"{self.folder}/scores/pass_no={self.n_passes}"
-        watched.write.parquet(path)
-        self.n_passes, self.n_scored = self.n_passes + 1, self.n_scored + n_rows
-        return _minute_summaries(self._spark.read.schema(watched.schema).parquet(path).coalesce(n_blocks))
-
-    def scores(self) -> DataFrame:
-        """What all passes stored, by ``_number`` and ``pass_no``."""
-        spark, schema = self._spark, SCORES | {"_number": "bigint", "pass_no": "bigint"}
-        return read_parquet(spark, f"{self.folder}/scores", schema) if self.n_passes else no_rows(spark, schema)
-
-    def challengers(self, page_of: dict[int, int]) -> dict[int, Challenger]:
-        """The challenger as of each of some times, given the last page that starts by then.
-
-        Times that lie close share a task, which gets the events within their reach: about twice a training set.
-        """
-        size, pages = self.page_rows, set(page_of.values())
-        region_of = {time: page * size // TRAINING_ROWS for time, page in page_of.items()}
-        tested = {page - back for page in pages for back in range(math.ceil(2 * WINDOW_ROWS / size) + 1)}
-        regions = set(region_of.values())
-        samples = self._between(min(pages) - math.ceil(TRAINING_ROWS / size), max(pages) + 1).selectExpr(
-            "_number",
-            "unix_micros(ts) AS micros",
-            "amount",
-            "coalesce(anomaly_label, 0) AS label",
-            f"if(_page IN ({', '.join(map(str, tested))}), features, array()) AS features",
-            f"explode(sequence((_number - {size}) div {TRAINING_ROWS}, _number div {TRAINING_ROWS} + 1)) AS region",
-        )
-
-        def fit(region: tuple[pa.Scalar], rows: pa.Table) -> pa.Table:
-            rows, times = rows.sort_by("_number"), [time for time in region_of if region_of[time] == region[0].as_py()]
-            ends = np.searchsorted(rows["micros"].to_numpy(), times, side="right")
-            fitted = (_challenger(rows[max(end - TRAINING_ROWS, 0) : end]) for end in ends)
-            return pa.table({"micros": times, "challenger": list(map(pickle.dumps, fitted))})
-
-        needed = samples.where(f"region IN ({', '.join(map(str, regions))})")
-        grouped = (needed.coalesce(1) if len(regions) == 1 else needed).groupBy("region")
-        found = grouped.applyInArrow(fit, "micros bigint, challenger binary").collect()
-        return {time: pickle.loads(challenger) for time, challenger in found}
-
-    def _store(self, vectors: DataFrame) -> DataFrame:
-        narrow = vectors.selectExpr(
-            *("_number", *EVENT_ORDER, "amount_zscore", "anomaly_label", "features", "tree_score", "_by_first"),
-            f"{AMOUNT} AS amount",
-            f"_number div {self.page_rows} AS _page",
-            f"int(_number div {self.page_rows * self._shelf_pages}) AS shelf",
-        )
-        on_page = _AMOUNTS.of_rows(Frame("PARTITION BY shelf, _page ORDER BY _number", "1 PRECEDING"))
-        shelved = narrow.repartitionById(self.n_pages // self._shelf_pages + 1, "shelf")
-        stored = shelved.withColumn("_on_page", F.expr(on_page))
-        stored.write.partitionBy("shelf").parquet(f"{self.folder}/events")
-        return self._spark.read.schema(stored.schema).parquet(f"{self.folder}/events")
-
-    def _between(self, first: int, end: int) -> DataFrame:
-        shelves = f"shelf BETWEEN {first // self._shelf_pages} AND {(end - 1) // self._shelf_pages}"
-        return self._stored.where(f"{shelves} AND _page >= {first} AND _page < {end}")
-
-    def _scored(self, rows: DataFrame, first: int, turns: Sequence[Turn]) -> DataFrame:
-        learned = [dict(zip(("n", "mean", "m2"), turn.learned)) for turn in turns]
-        by_page = constant_array(learned, StructType.fromDDL("n bigint, mean double, m2 double"))
-        before_page = F.get(by_page, F.expr(f"int(_page - {first})"))
+            vectors = with_tree_scores(vectors, [], None, others={"_by_first": first.forest})
+        page = F.expr(f"_number div {page_rows} AS _page")
+        self._events = self._store(vectors.select(*self._columns, "_number", page, "tree_score", "_by_first"), "events")
+
+    def shelves(self) -> Iterator[tuple[DataFrame, float]]:
+        """Each shelf's parcels in order, with their ``starts_at`` and ``content``, and the time of the next event."""
+        parcels = self._store(self._parcels(), "parcels", "shelf")
+        starts = dict(parcels.groupBy("shelf").agg(F.min("starts_at")).collect())
+        for shelf in sorted(starts):
+            own = parcels.where(F.col("shelf") == shelf).coalesce(1).sortWithinPartitions("parcel")
+            yield own, starts.get(shelf + 1, math.inf)
+
+    def scored(self, settled: DataFrame) -> DataFrame:
+        """All events with their scores, flags and model versions, given the ``SETTLED_PAGES``."""
+        on_page = _AMOUNTS.of_rows(Frame("PARTITION BY _page ORDER BY _number", "1 PRECEDING"))
+        place = f"int(_number % {self._page_rows})"
+        by_page = {
+            "_prior": _AMOUNTS.merged("_learned", "_on_page"),
+            "tree_score": f"coalesce(get(_opening_scores, {place}), if(_is_first_reign, _by_first, tree_score))",
+            "rolling_rate": f"nanvl(get(_rates, {place}), NULL)",
+            "threshold_used": f"get(_thresholds, {place})",
+        }
         score = anomaly_score(F.col("tree_score"), F.col("deviation_score"))
+        # The pages grow with the traffic, but compress so well that Spark would broadcast them without the hint.
         return (
-            rows.withColumns({"_learned": before_page, "tree_score": self._trees(first, turns)})
-            .withColumn("_prior", F.expr(_AMOUNTS.merged("_learned", "_on_page")))
+            self._events.withColumn("_on_page", F.expr(on_page))
+            .join(settled.hint("merge"), "_page")
+            .withColumns({name: F.expr(value) for name, value in by_page.items()})
             .withColumn("deviation_score", deviation_score("_prior"))
             .withColumn("anomaly_score", F.round(score, SCORE_DECIMALS))
-            .selectExpr(
-                *("_number", "_page", *EVENT_ORDER, "anomaly_label", "tree_score", "deviation_score"),
-                *MONITORED_FEATURES,
-                f"(_number + 1) % {self.page_rows} = 0 AS {KEEPS_STATE}",
-            )
+            .withColumn("is_anomaly", finite_or_zero("anomaly_score") > F.col("threshold_used"))
+            .select(*self._columns, *SCORES, "model_version")
+        )
+
+    def _parcels(self) -> DataFrame:
+        shelf_pages = max(math.ceil(self.n_rows / self._page_rows / self._n_shelves), 1)
+        narrow = self._events.withColumn("features", feature_vector()).selectExpr(
+            *("_number", "_page", "msg_id", "amount", "features"),
+            "unix_micros(ts) AS micros",
+            "coalesce(anomaly_label, 0) AS labels",
+            "tree_score AS tree_scores",
+            "_by_first AS by_first",
+            f"int(_page div {shelf_pages}) AS shelf",
+            f"_page div {MAX_PAGES} AS parcel",
+        )
+
+        def pack(rows: pa.Table) -> pa.Table:
+            rows = rows.sort_by("_number")
+            content = compressed(rows.drop_columns(["_number", "shelf", "parcel"]))
+            shelf, parcel, starts_at = (rows[name][:1] for name in ("shelf", "parcel", "micros"))
+            return pa.table({"shelf": shelf, "parcel": parcel, "starts_at": starts_at, "content": [content]})
+
+        so_far = _AMOUNTS.of_rows(Frame("PARTITION BY shelf, parcel, _page ORDER BY _number"))
+        return (
+            narrow.repartitionById(self._n_shelves, "shelf")
+            .withColumn("_so_far", F.expr(so_far))
+            .withColumns({"means": F.col("_so_far.mean"), "squares": F.col("_so_far.m2")})
+            .drop("_so_far", "_page", "amount")
+            .groupBy("shelf", "parcel")
+            .applyInArrow(pack, "shelf int, parcel bigint, starts_at bigint, content binary")
         )
 
-    def _trees(self, first: int, turns: Sequence[Turn]) -> Column:
-        """A model's own masses score only its first window. Later ones are scored by the window before."""
-        forests = {first + at: turn.reign.model.forest for at, turn in enumerate(turns) if turn.opens}
-        first_reign_end = first + sum(turn.reign.promoted_at is None for turn in turns)
-        stored = F.expr(f"if(_page < {first_reign_end}, _by_first, tree_score)")
-        if not forests:
-            return stored
-
-        @F.arrow_udf("double")
-        def opening_score(pages: pa.Array, vectors: pa.Array) -> pa.Array:
-            scores, pages = np.full(len(pages), np.nan), np.where(vectors.value_lengths(), pages, -1)
-            for page in forests.keys() & set(pages.tolist()):
-                scores[pages == page] = forests[page].trimmed().scores(as_matrix(vectors.filter(pages == page)))
-            return pa.array(scores, from_pandas=True)
-
-        opens = f"_page IN ({', '.join(map(str, forests))}) AND _number % {self.page_rows} < {WINDOW_ROWS}"
-        return F.coalesce(opening_score("_page", F.expr(f"if({opens}, features, array())")), stored)
-
-
-def _minute_summaries(watched: DataFrame) -> list[dict]:
-    event = "struct(unix_micros(ts) AS micros, msg_id)"
-    shares = watched.groupBy(F.col("_page").alias("page"), F.unix_micros(period_start("ts", MINUTE)).alias("minute"))
-    summaries = shares.agg(
-        *(F.expr(f"{Moments(finite_sql(name, '0D')).of_rows()} AS {name}") for name in MONITORED_FEATURES),
-        F.expr(f"max({event}) AS last"),
-        F.expr(f"collect_list({event}) FILTER (WHERE _verdict = {DRIFT}) AS drifts"),
-        F.expr(f"max(_threshold) FILTER (WHERE {KEEPS_STATE}) AS threshold"),
-        F.expr(f"max({STATE}) FILTER (WHERE {KEEPS_STATE}) AS errors"),
-    )
-    return [row.asDict() for row in sorted(summaries.collect())]
-
-
-@np.errstate(over="ignore", invalid="ignore")
-def _challenger(samples: pa.Table) -> Challenger:
-    """Learn the samples, oldest first, so that the trees hold the last full window."""
-    if len(samples) < MIN_TRAINING_ROWS:
-        return Challenger(len(samples))
-    amounts, end = samples["amount"].to_numpy(), len(samples) // WINDOW_ROWS * WINDOW_ROWS
-    forest = seeded_forest().fitted(as_matrix(samples["features"][end - WINDOW_ROWS : end]))
-    # Measured from one of them, equal amounts have exactly no spread.
-    gaps = amounts - amounts[0]
-    model = Model(0, len(samples), float(amounts[0] + gaps.mean()), float(gaps.std(ddof=1)), forest)
-    newest = samples[-SHADOW_ROWS:]
-    return Challenger(len(samples), model, (as_matrix(newest["features"]), newest["label"].to_numpy()))
+    def _store(self, rows: DataFrame, name: str, *partition: str) -> DataFrame:
+        rows.write.partitionBy(*partition).parquet(f"{self.folder}/{name}")
+        return self._spark.read.schema(rows.schema).parquet(f"{self.folder}/{name}")
+
+
+def rounded(scores: np.ndarray) -> np.ndarray:
+    """Scores as Spark's ``round`` gives them: a value that prints as a half goes away from zero."""
+    scale, sizes = 10**SCORE_DECIMALS, np.abs(scores)
+    units = np.floor(sizes * scale)
+    return np.copysign(units + (sizes >= (units + 0.5) / scale), scores) / scale

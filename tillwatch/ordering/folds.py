@@ -33,9 +33,6 @@ from tillwatch.session import ship_package
 State = Any
 STATE = "_state"
 
-# If the input has this column, the rows that it marks also get the state after them.
-KEEPS_STATE = "_keeps_state"
-
 Examine = Callable[[range, Iterator[list[np.ndarray]]], dict[int, Any]]
 """Gives a small finding for each block of a leg, from their columns."""
 
@@ -181,8 +178,6 @@ def run_blocks(
         for batch in batches:
             columns, pieces, states = _arrays(batch, fold.inputs), [], [None] * len(batch)
             offsets, names = _runs(batch, run_columns)
-            if resumed is not None and KEEPS_STATE in batch.schema.names:
-                offsets = np.union1d(offsets, np.flatnonzero(*_arrays(batch, [KEEPS_STATE])) + 1)
             # A task holds one block, so the keys between a batch's first and last begin and end within the batch.
             whole = offsets[1:-1] if resumed is None else []
             for low, high in pairwise(offsets[[0, 1, -2, -1]] if len(whole) > 1 else offsets):

@@ -16,6 +16,7 @@ from tests.compare import assert_rows, records, tuples
 from tests.llm.corpora import frame, prose, with_odd_rows
 from tillwatch.functions.packing import expanded
 from tillwatch.llm.bpe import Vocabulary, decode, encode
+from tillwatch.llm.frames import store
 from tillwatch.llm.queries import default_vocabulary, token_round_trip
 from tillwatch.llm.word_split import SPLIT_PATTERN, split_words
 
@@ -95,6 +96,23 @@ def test_common_words_reach_the_driver_compressed_and_from_a_plan_without_shuffl
     assert 0 < sum(len(content) for (content,) in parts) < 0.7 * sum(expanded(content).nbytes for (content,) in parts)
 
 
+def test_no_task_of_encoding_needs_a_second_python_worker(spark, monkeypatch, capsys):
+    docs, stages = frame(spark, [(1, prose(random.Random(0), 100))]), []
+
+    def noted(action):
+        def run(rows, *arguments):
+            rows.explain()
+            stages.extend(capsys.readouterr().out.split("Exchange"))
+            return action(rows, *arguments)
+
+        return run
+
+    monkeypatch.setattr("tillwatch.llm.bpe.store", noted(store))
+    monkeypatch.setattr(type(docs), "collect", noted(type(docs).collect))
+    encode(docs, default_vocabulary()).collect()
+    assert max(stage.count("MapInArrow") for stage in stages) == 1
+
+
 def test_a_vocabulary_needs_every_byte():
     with pytest.raises(ValueError):
         Vocabulary({b"a": 0})

@@ -180,9 +180,11 @@ def _common_words(texts: DataFrame, vocabulary: Vocabulary, word_tokens: Column)
     words = sample.mapInArrow(list_words, "word binary").where(F.length("word") <= MAX_COMMON_WORD_BYTES)
     common = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(MAX_COMMON_WORDS)
     dealt = common.select("word").repartition(spark.sparkContext.defaultParallelism, "word")
+    prepared = dealt.sortWithinPartitions("word").mapInArrow(prepare, f"{_WORDS_SCHEMA}, word array<binary>")
     # Spark's driver prints a plan anew after each of its shuffles, so they end before the rank map, a megabyte of text.
-    stored = store(dealt.sortWithinPartitions("word"), "common-words")
-    rows = stored.mapInArrow(prepare, f"{_WORDS_SCHEMA}, word array<binary>")
+    # The table also parts the two Python steps. In one task they would start a second worker per core, which the
+    # executor keeps, with all the memory that later jobs make it take.
+    rows = store(prepared, "common-words")
     packed = rows.select("word", word_tokens.alias("tokens")).mapInArrow(pack, "content binary")
     return [content for (content,) in packed.collect()]
 

@@ -4,11 +4,13 @@ import re
 
 import pytest
 
-from tests.builders import at_second, frame, traffic
+from tests.builders import at_second, frame, history, stored, traffic, triggers_after
 from tillwatch.operators.delivery import first_deliveries
 from tillwatch.operators.enrichment import enrich
+from tillwatch.operators.training import moments_by_trigger
+from tillwatch.ordering import newest
 from tillwatch.plans import named_queries
-from tillwatch.schemas import RAW_TRANSACTIONS
+from tillwatch.schemas import RAW_TRANSACTIONS, RETRAINING_TRIGGERS, SCORED_EVENTS
 from tillwatch.sources.inputs import read_input
 from tillwatch.sources.tables import Table
 
@@ -56,3 +58,36 @@ def test_reading_a_stretch_of_time_opens_only_its_days(spark, tmp_path, plan_of)
     table.append(frame(spark, RAW_TRANSACTIONS, traffic(50)))
     plan = plan_of(table.read_between(at_second(0), at_second(60)), "formatted")
     assert re.search(r"PartitionFilters: .*>= 2025-01-01.*<= 2025-01-01", plan)
+
+
+@pytest.fixture
+def training_plans(spark, tmp_path, plan_of, monkeypatch):
+    """The plans that rank a history, prepare its rows and join them to two triggers."""
+
+    def planned() -> list[str]:
+        rows, freeze, plans = history(900), newest.freeze, []
+        monkeypatch.setattr(newest, "freeze", lambda step: plans.append(plan_of(step, "formatted")) or freeze(step))
+        triggers = frame(spark, RETRAINING_TRIGGERS, triggers_after(rows, [500, 600]))
+        moments = moments_by_trigger(spark.read.parquet(stored(tmp_path, SCORED_EVENTS, rows)), triggers)
+        return [*plans, plan_of(moments, "formatted")]
+
+    return planned
+
+
+def test_history_after_the_newest_trigger_is_left_out_at_the_scan(training_plans):
+    ranking, *_ = training_plans()
+    assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts,", ranking)
+
+
+def test_ranked_history_is_not_shuffled_again_for_a_few_triggers(training_plans):
+    _, preparing, joining = training_plans()
+    assert "hashpartitioning(_shelf" not in preparing + joining
+
+
+@pytest.mark.parametrize("are_many", [False, True])
+def test_training_rows_are_never_broadcast(training_plans, monkeypatch, are_many):
+    if are_many:
+        monkeypatch.setattr(newest, "_MAX_BROADCAST_SHELVES", 300)
+    *_, joining = training_plans()
+    broadcast = " ".join(re.findall(r"\) BroadcastExchange\nInput (.*)", joining))
+    assert "features" not in broadcast and ("_shelf" in broadcast) != are_many

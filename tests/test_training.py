@@ -14,7 +14,8 @@ from tillwatch.jobs.retrain import retrain_once
 from tillwatch.operators import contests
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.scoring import score_with_assigned, score_with_each
-from tillwatch.operators.training import retrain
+from tillwatch.operators.training import moments_by_trigger, retrain
+from tillwatch.ordering import newest
 from tillwatch.plans import named_queries
 from tillwatch.schemas import ENRICHED_FEATURES, RETRAINING_TRIGGERS, SAVED_MODELS, SCORED_EVENTS
 from tillwatch.sources.model_store import ModelStore, model_groups, promotion_log
@@ -44,6 +45,18 @@ def test_a_partitioned_history_is_read_only_as_far_as_the_triggers_reach(spark,
     assert_rows(runs.select(*by_hand.RUN_COLUMNS), by_hand.retraining_runs(rows, ends, depth=600))
 
 
+@pytest.mark.parametrize("are_many", [False, True])
+def test_a_trigger_takes_repeats_and_rows_without_a_time_but_no_later_row(spark, tmp_path, monkeypatch, are_many):
+    if are_many:
+        monkeypatch.setattr(newest, "_MAX_BROADCAST_SHELVES", 0)
+    rows = history(700)
+    odd = [rows[599], rows[599], rows[650], rows[0] | {"ts": None, "event_id": None}]
+    table = spark.read.parquet(stored(tmp_path, SCORED_EVENTS, rows + odd))
+    triggers = frame(spark, RETRAINING_TRIGGERS, [*triggers_after(rows, [0, 499, 600]), {"msg_id": 3}])
+    assert tuples(moments_by_trigger(table, triggers), "msg_id", "n_samples") == [(0, 1), (1, 500), (2, 603), (3, 0)]
+    assert moments_by_trigger(table, triggers.limit(0)).isEmpty()
+
+
 def test_the_store_and_the_log_change_only_on_promotion(spark, tmp_path, at):
     rows, started = history(2_000), time.time() * SECOND
     for end, status in [(499, "insufficient_data"), (730, "promoted"), (1_400, "lower_precision")]:

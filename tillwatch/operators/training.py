service_timings_stream: move only the history that retraining needs

Symptom: Each batch of triggers scanned history newer than any trigger three times, shuffled the ranked rows once more to match them to triggers, and broadcast all training rows twice.
Evidence: The broadcast grew from 8.4 MB at sf0.1 to 33.6 MB at ten times that, where the run was stopped at 1,538 MB of Spark driver memory. Its first batch of triggers had read 1,572,480 history rows.
Fix: Stop the scan at the newest trigger, keeping rows without a time. Send the triggers' rank ranges to the rows: broadcast up to a fixed bound, by a merge join above it.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2302 -> 2017 s, shuffle 4.09 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.18 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5344 -> 3810 s, shuffle 23.09 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 12.36 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2214 -> 1736 s, shuffle 4.09 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -51,12 +51,14 @@ def _within_reach(history: DataFrame, requests: DataFrame, depth: int) -> DataFr
     """Leave out what no request can need, by filters that reach the scan.
 
     A history that is partitioned by day is counted a day at a time, back from the oldest request, so the files of
-    days out of reach stay closed. Any other is counted by the hour, in one pass over its times.
+    days out of reach stay closed. Any other is counted by the hour, in one pass over its times. Rows without a time
+    count as the oldest.
     """
     oldest, newest = requests.agg(F.unix_micros(F.min("as_of")), F.unix_micros(F.max("as_of"))).first()
     if oldest is None:
         return history.limit(0)
     before, days = history.where(F.col("ts") <= instant(oldest)), _stored_days(history)
+    history = history.where((F.col("ts") <= instant(newest)) | F.col("ts").isNull())
     if days:
         bound = F.col(DAY_COLUMN)
         history = history.where(bound <= utc_date(f"timestamp_micros({newest}L)"))

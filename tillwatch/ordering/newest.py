@@ -17,6 +17,9 @@ from tillwatch.session import freeze
 _RANKS_PER_SHELF = 250
 _BLOCK_ROWS = 5_000
 
+# So many pairs of a request and a shelf, a few megabytes, may be broadcast.
+_MAX_BROADCAST_SHELVES = 100_000
+
 # So many rows may compete in one task. Their earliest time is sought in ever finer steps, given in microseconds.
 _MAX_CONTENDERS = 100_000
 _STEPS = (60_000_000, 10_000, 1)
@@ -59,7 +62,8 @@ class RecentRows:
         depth: int,
         prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
     ):
-        ranked = freeze(_ranked_within_reach(history, order, requests, depth))
+        ranked, self._n_requests = _ranked_within_reach(history, order, requests, depth)
+        ranked = freeze(ranked)
         self._depth = depth
         self._requests = ranked.where("_request IS NOT NULL").selectExpr("_request.*", "_rank AS _newest")
         rows = ranked.where("_request IS NULL").withColumn("_shelf", F.expr(f"_rank div {_RANKS_PER_SHELF}"))
@@ -81,13 +85,23 @@ class RecentRows:
         )
 
     def _shelves(self, limit: int) -> DataFrame:
-        """Each request once for every run of ranks that it needs rows from."""
+        """Each request once for every run of ranks that it needs rows from.
+
+        The kind of join is named, as Spark underestimates the prepared rows so far that it would broadcast them all.
+        """
         first, last = f"greatest(_newest - {limit - 1}, 0) div {_RANKS_PER_SHELF}", f"_newest div {_RANKS_PER_SHELF}"
-        return self._requests.selectExpr("*", f"explode(sequence({first}, {last})) AS _shelf")
+        shelves = self._requests.selectExpr("*", f"explode(sequence({first}, {last})) AS _shelf")
+        are_few = self._n_requests * (limit // _RANKS_PER_SHELF + 2) <= _MAX_BROADCAST_SHELVES
+        return shelves.hint("broadcast" if are_few else "merge")
 
 
-def _ranked_within_reach(history: DataFrame, order: Sequence[str], requests: DataFrame, depth: int) -> DataFrame:
-    """The requests, and the rows of the blocks that they need, each with the number of history rows up to it."""
+def _ranked_within_reach(
+    history: DataFrame, order: Sequence[str], requests: DataFrame, depth: int
+) -> tuple[DataFrame, int]:
+    """The requests, and the rows of the blocks that they need, each with the number of history rows up to it.
+
+    Also gives the number of requests.
+    """
     time, tie_breaker = order[:2]
     blocks = Blocks(history, [time, tie_breaker], max_rows=_BLOCK_ROWS)
     # A request stands in front of the rows of the microsecond after its own.
@@ -109,10 +123,11 @@ def _ranked_within_reach(history: DataFrame, order: Sequence[str], requests: Dat
     # Copies of a row are ranked as one, and no request can reach more than ``depth`` of them.
     so_far = Window.partitionBy(BLOCK).orderBy(time, is_row, *order[1:]).rowsBetween(Window.unboundedPreceding, 0)
     rank = F.get(constant_array(starts, LongType()), F.col(BLOCK)) + F.sum("_copies").over(so_far)
-    return (
+    ranked = (
         reached.groupBy(*reached.columns)
         .agg(F.count_if(is_row).alias("_copies"))
         .withColumn("_rank", rank)
         .withColumn("_rank", F.expr(f"explode(sequence(_rank - greatest(least(_copies, {depth}) - 1, 0), _rank))"))
         .drop(BLOCK, "_copies")
     )
+    return ranked, sum(n_requests for _, _, n_requests in census)

@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.builders import at_second, frame, history, stored, traffic, triggers_after
+from tests.builders import at_second, events, frame, history, stored, traffic, triggers_after
+from tests.compare import assert_rows
 from tillwatch.operators.delivery import first_deliveries
 from tillwatch.operators.enrichment import enrich
+from tillwatch.operators.history import unseen_events
 from tillwatch.operators.training import moments_by_trigger
 from tillwatch.ordering import newest
 from tillwatch.plans import named_queries
@@ -53,6 +55,18 @@ def test_redeliveries_are_thinned_before_the_shuffle(spark, data_dir, plan_of):
     assert "WindowGroupLimit" in before_shuffle
 
 
+def test_seen_ids_are_turned_away_in_the_shuffle_that_finds_first_deliveries(spark, plan_of):
+    bare = {"msg_id": None, "arrived_at": None}
+    kept = events({"event_id": "new"}, {"event_id": None}, {"event_id": None} | bare)
+    refused = events({"event_id": "new", "t": 9}, {"event_id": "old"}, {"event_id": "old"} | bare)
+    messages = frame(spark, RAW_TRANSACTIONS, refused + kept + kept)
+    seen = frame(spark, RAW_TRANSACTIONS, [{"event_id": name} for name in ("old", "old", "other", None)])
+    for narrowed in (False, True):
+        assert_rows(unseen_events(messages, seen, narrowed), frame(spark, RAW_TRANSACTIONS, kept))
+    after_shuffle, before_shuffle = plan_of(unseen_events(messages, seen, narrowed=True)).split("Exchange")
+    assert "WindowGroupLimit" in before_shuffle and "Join" not in after_shuffle + before_shuffle
+
+
 def test_reading_a_stretch_of_time_opens_only_its_days(spark, tmp_path, plan_of):
     table = Table(spark, str(tmp_path), RAW_TRANSACTIONS)
     table.append(frame(spark, RAW_TRANSACTIONS, traffic(50)))

@@ -294,6 +294,38 @@ def test_the_archiver_knows_old_events_without_opening_the_history(spark, feed,
     assert tuples(history_table(spark, at.history).read(), "event_id") == [("event-1",), ("event-2",), ("event-3",)]
 
 
+def test_after_a_clean_stop_the_archiver_opens_no_file_of_the_day_that_it_adds_to(spark, feed, at):
+    topic, rows = Topic(spark, feed.source, schemas.ANOMALY_SCORES, PARQUET), events({}, {"event_id": "event-1"}, {})
+    topic.publish(frame(spark, schemas.ANOMALY_SCORES, rows[:1]), 0)
+    archive.start_archiver(spark, feed, at.history, at.scores_without_id).awaitTermination()
+
+    (file,) = Path(at.history).glob("event_date=*/*.parquet")
+    content = file.read_bytes()
+    file.write_bytes(b"spoilt for the test, so that opening it fails")
+    topic.publish(frame(spark, schemas.ANOMALY_SCORES, rows[1:]), 1)
+    archive.start_archiver(spark, feed, at.history, at.scores_without_id).awaitTermination()
+    file.write_bytes(content)
+    assert tuples(history_table(spark, at.history).read(), "msg_id") == [(1,), (3,)]
+
+
+def test_the_archiver_stores_odd_ids_once_also_after_dying_before_its_state(spark, feed, at, tmp_path, monkeypatch):
+    old = events({"event_id": "old"}, {"event_id": "twice"}, {"event_id": "twice"}, {"event_id": None})
+    store_history_days(spark, stored(tmp_path, schemas.SCORED_EVENTS, old), at.history)
+    rows = events(*({"event_id": name} for name in ["old", "twice", None, None, "", "", "new", "New", "new"]))
+    Topic(spark, feed.source, schemas.ANOMALY_SCORES, PARQUET).publish(frame(spark, schemas.ANOMALY_SCORES, rows), 0)
+
+    def fail_once(*arguments, **state):
+        monkeypatch.undo()
+        raise OSError("stopped for the test")
+
+    monkeypatch.setattr(Snapshots, "save", fail_once)
+    with pytest.raises(StreamingQueryException):
+        archive.start_archiver(spark, feed, at.history, at.scores_without_id).awaitTermination()
+    archive.start_archiver(spark, feed, at.history, at.scores_without_id).awaitTermination()
+    assert_rows(history_table(spark, at.history).read().select("msg_id"), zip([None] * len(old) + [5, 7, 8]))
+    assert tuples(spark.read.parquet(at.scores_without_id), "msg_id") == [(3,), (4,)]
+
+
 def test_a_trigger_waits_until_its_scores_are_archived(spark, feed, at):
     rows = arrivals(600)
     scores = Feed(at.scores_topic, at.restart("archiver"), PARQUET, drain=True)

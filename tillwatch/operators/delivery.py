@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -15,12 +15,12 @@ from tillwatch.ordering.summaries import Max
 from tillwatch.schemas import ARRIVAL_ORDER
 
 
-def first_deliveries(messages: DataFrame) -> DataFrame:
-    """The first arrival of every event id, and all messages that have none.
+def first_deliveries(messages: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    """The first message of every event id by ``order``, and all messages that have none.
 
     Spark applies the rank limit before the shuffle too, so an id that is repeated endlessly costs one row per task.
     """
-    event = Window.partitionBy("event_id", F.expr("if(event_id IS NULL, msg_id, 0)")).orderBy(*ARRIVAL_ORDER)
+    event = Window.partitionBy("event_id", F.expr("if(event_id IS NULL, msg_id, 0)")).orderBy(*order)
     return messages.withColumn("_delivery", F.row_number().over(event)).where("_delivery = 1").drop("_delivery")
 
 

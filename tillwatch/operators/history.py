@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.features import features_json
 from tillwatch.operators.delivery import first_deliveries
-from tillwatch.schemas import SCORED_EVENTS, SOURCE_MESSAGE
+from tillwatch.schemas import ARRIVAL_ORDER, SCORED_EVENTS, SOURCE_MESSAGE
 
 
 def history_rows(scores: DataFrame) -> DataFrame:
@@ -17,14 +17,19 @@ def history_rows(scores: DataFrame) -> DataFrame:
     )
 
 
-def unseen_events(messages: DataFrame, seen: DataFrame) -> DataFrame:
+def unseen_events(messages: DataFrame, seen: DataFrame, narrowed: bool = False) -> DataFrame:
     """The first deliveries of events whose id is not among those seen, and all messages without an id.
 
-    The seen ids, which may be many, are first narrowed to the ones in question. When the messages are few,
-    Spark does that without shuffling them.
+    The seen ids, which may be many, are first narrowed to the ones in question, unless they come ``narrowed``. When
+    the messages are few, Spark does that without shuffling them. Each then counts as its event's earliest delivery,
+    so the messages are shuffled only once.
     """
-    known = seen.select("event_id").join(messages.select("event_id").distinct(), "event_id", "left_semi").distinct()
-    return first_deliveries(messages).join(known, "event_id", "left_anti")
+    known = seen.select("event_id").where("event_id IS NOT NULL")
+    if not narrowed:
+        known = known.join(messages.select("event_id").distinct(), "event_id", "left_semi").distinct()
+    earlier = known.withColumn("_is_new", F.lit(False))
+    deliveries = messages.withColumn("_is_new", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    return first_deliveries(deliveries, ["_is_new", *ARRIVAL_ORDER]).where("_is_new").drop("_is_new")
 
 
 def daily_summary(history: DataFrame) -> DataFrame:

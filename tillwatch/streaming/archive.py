@@ -26,7 +26,7 @@ def start_archiver(
     """Merge the score stream into the history, storing each event once. Events without an id are quarantined.
 
     The ids that the table holds at the first start are read once, and no id is ever forgotten. So no redelivery is
-    too late to be recognised, and a batch does not read the history.
+    too late to be recognised, and a batch reads the history only if an earlier run may have stored some of it.
 
     Once in each hour of the arrival clock, the days before it that have ``compact_from_files`` new files are compacted;
     0 turns that off. This happens between two appends, so the table still has only one writer.
@@ -35,15 +35,15 @@ def start_archiver(
     without_id = Appender(Table(spark, quarantine, ANOMALY_SCORES), ["msg_id"], compact_from_files)
     stored_ids = Topic(spark, f"{feed.restart}/stored_ids", {"event_id": "string"}, PARQUET)
     stored_ids.location.create_once(lambda draft: table.read().select("event_id").write.parquet(draft.uri))
-    state, may_be_repeated = feed.state(spark), True
+    state = feed.state(spark)
+    last_begun = max(batch for batch in (feed.last_taken(spark), state.latest().step) if batch is not None)
 
     def handle(with_totals: DataFrame, batch: int) -> None:
-        nonlocal may_be_repeated
         scores, earlier = _DELIVERIES.separate(with_totals)
         (clock,), new = side_by_side(
             spark,
             scores.agg(F.unix_micros(F.max("arrived_at"))).first,
-            lambda: freeze(unseen_events(scores, earlier.where("n_deliveries > 0"))),
+            lambda: freeze(unseen_events(scores, earlier.where("n_deliveries > 0"), narrowed=True)),
         )
         if clock is None:
             return
@@ -51,16 +51,16 @@ def start_archiver(
         side_by_side(
             spark,
             lambda: without_id.add(new.where("event_id IS NULL")),
-            lambda: table.insert_new(rows, ["event_id"]) if may_be_repeated else table.append(rows),
+            lambda: table.insert_new(rows, ["event_id"]) if batch <= last_begun else table.append(rows),
         )
         previous = state.latest(before=batch).values().get("archived_until")
         state.save(batch, values={"archived_until": clock})
-        may_be_repeated = False
         if compact_from_files and previous is not None and clock // (HOUR * MICROS) > previous // (HOUR * MICROS):
             compact_crowded_days(table, clock // (DAY * MICROS), compact_from_files)
 
     stream = _DELIVERIES.beside(feed.stream(spark, ANOMALY_SCORES, shares=2), stored_ids.stream())
-    return feed.start(stream, handle, "update")
+    # An id that has come only once, as nearly all have, turns no message away.
+    return feed.start(_DELIVERIES.only_above(stream, "n_deliveries", 1), handle, "update")
 
 
 def has_archived(spark: SparkSession, restart: str, arrival: int) -> bool:

@@ -60,6 +60,10 @@ class Feed:
         """Whether the service has ever taken a batch."""
         return bool(Location(spark, f"{self.restart}/progress/offsets").names())
 
+    def last_taken(self, spark: SparkSession) -> int:
+        """The number of the last batch that the service has taken, finished or not; -1 if there is none."""
+        return max(map(int, Location(spark, f"{self.restart}/progress/offsets").names()), default=-1)
+
     def start_writer(self, writer: DataStreamWriter) -> StreamingQuery:
         """Start a query on this feed's schedule."""
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}

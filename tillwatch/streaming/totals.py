@@ -25,6 +25,10 @@ class LifetimeTotals:
         sums = F.struct(*(F.expr(f"sum({term}) AS {name}") for name, term in self.terms.items()))
         return stream.unionByName(counted.groupBy(self.key).agg(sums.alias("_totals")), allowMissingColumns=True)
 
+    def only_above(self, with_totals: DataFrame, name: str, bound: int) -> DataFrame:
+        """That stream with only the totals whose named sum exceeds a bound. Other keys' earlier totals will be null."""
+        return with_totals.where(f"_totals IS NULL OR _totals.{name} > {bound}")
+
     def separate(self, batch: DataFrame) -> tuple[DataFrame, DataFrame]:
         """From a batch of that stream, its own rows and the totals of their keys as they stood before it."""
         before = (

@@ -36,7 +36,7 @@ from tillwatch.sources.model_store import ModelStore, promotion_log
 from tillwatch.sources.snapshots import Snapshots
 from tillwatch.sources.tables import alerts_table, drift_table, history_table
 from tillwatch.sources.topics import PARQUET, Topic
-from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, retrain, score
+from tillwatch.streaming import alerts, archive, charts, counters, drift, enrich, retrain, runner, score
 from tillwatch.streaming.runner import Feed
 from tillwatch.streaming.traffic import start_labeller, start_phase_announcer, start_velocity_counter
 
@@ -390,6 +390,36 @@ def test_counters_keep_their_totals_and_quiet_times_over_restarts(spark, feed, p
     ]
 
 
+def test_counters_count_exact_copies_and_messages_with_missing_fields(spark, feed, play, tmp_path):
+    flagged = events({"user_id": None}, {"user_id": 0, "anomaly_score": NAN}, {"anomaly_score": 0.9}, is_anomaly=True)
+    others = events({"t": 5, "is_anomaly": None}, {"t": 6, "is_anomaly": False})
+    table, *topics = (str(tmp_path / name) for name in ("totals", "sent", "enriched", "drift", "triggers", "log"))
+    for topic, schema in [(topics[2], schemas.DRIFT_EVENTS), (topics[4], schemas.MODEL_VERSIONS)]:
+        Topic(spark, topic, schema).publish(frame(spark, schema, [{}, {}]), 0)
+    rows = flagged * 3 + others * 2
+    play(schemas.ANOMALY_SCORES, rows, [0, 9], lambda: counters.start_counters(spark, feed, table, *topics))
+    assert [total for total in tuples(counters.read_counters(spark, table)) if total[2]] == [
+        ("alerts_deduplicated", "", 7),
+        ("alerts_fired", "HIGH", 1),
+        ("alerts_fired", "LOW", 1),
+        ("anomalies_detected", "", 9),
+        ("events_processed", "", 13),
+        ("model_promotions", "", 2),
+    ]
+
+
+def test_counters_keep_of_a_batch_only_its_anomalies_and_a_count_per_topic(spark, feed, tmp_path, monkeypatch):
+    rows, freeze, kept = arrivals(200), runner.freeze, []
+    table, *topics = (str(tmp_path / name) for name in ("totals", "sent", "enriched", "drift", "triggers", "log"))
+    for topic, schema in [(feed.source, schemas.ANOMALY_SCORES), (topics[0], schemas.RAW_TRANSACTIONS)]:
+        Topic(spark, topic, schema, PARQUET).publish(frame(spark, schema, rows), 0)
+    monkeypatch.setattr(runner, "freeze", lambda batch: kept.append(freeze(batch)) or kept[-1])
+    counters.start_counters(spark, feed, table, *topics).awaitTermination()
+    assert [batch.count() for batch in kept] == [sum(row["is_anomaly"] is True for row in rows) + 2]
+    totals = dict(tuples(counters.read_counters(spark, table), "counter", "total"))
+    assert totals["events_produced"] == totals["events_processed"] == len(rows)
+
+
 def ticks_of(time: int) -> list[int]:
     first = -(-time // (15 * SECOND))
     return [(first + step) * 15 * SECOND for step in range(4)]

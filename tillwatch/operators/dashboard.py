service_counters_stream: count messages as they are read

Symptom: The service checkpointed every message of six topics and went over all of them four more times, although it needs only the anomalies singly.
Evidence: At ten times sf0.1 it kept 1,570,223 messages to triage about 27,000; its own stages took 262 tasks and 7.3 s of JVM CPU (8.4 s in a second run).
Fix: Reduce a batch in its one scan to the anomalies and a count for each other kind of message, and checkpoint only that. Exact copies of an anomaly still count singly.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1220 -> 926 s, shuffle 3.70 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 5.53 -> 2.43 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 3407 -> 2727 s, shuffle 22.22 -> 22.27 GB, spill 5.94 -> 5.94 GB, read 33.15 -> 14.53 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1131 -> 1026 s, shuffle 3.69 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 5.51 -> 2.42 GB, longest task 7 -> 6 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -35,10 +35,14 @@ COUNTERS: dict[str, Sequence[tuple[str, str, str]]] = {
 }
 
 
-def count_rows(rows: DataFrame, counters: Sequence[tuple[str, str, str]]) -> DataFrame:
-    """The total of each of some counters, from one pass over the rows."""
+def count_rows(rows: DataFrame, counters: Sequence[tuple[str, str, str]], weight: str = "") -> DataFrame:
+    """The total of each of some counters, from one pass. A column ``weight`` says how many rows each stands for."""
+
+    def count(condition: str) -> str:
+        return f"coalesce(sum({weight}) FILTER (WHERE {condition}), 0)" if weight else f"count_if({condition})"
+
     totals = (
-        f"struct('{counter}' AS counter, '{labels}' AS label_set, count_if({condition}) AS total)"
+        f"struct('{counter}' AS counter, '{labels}' AS label_set, {count(condition)} AS total)"
         for counter, labels, condition in counters
     )
     return rows.selectExpr(f"array({', '.join(totals)}) AS totals").select(F.inline("totals"))

@@ -33,6 +33,11 @@ def read_counters(spark: SparkSession, table: str) -> DataFrame:
     return TOTALS.merge(LiveTable(spark, table, TOTALS).read().union(zeros))
 
 
+def _tallied(messages: DataFrame) -> DataFrame:
+    """Equal messages as one row, with their number as ``n``."""
+    return messages.groupBy(*messages.columns).agg(F.count("*").alias("n"))
+
+
 def start_counters(
     spark: SparkSession,
     feed: Feed,
@@ -62,12 +67,17 @@ def start_counters(
         stream = replace(feed, source=source).stream(spark, INPUT_TABLES[topic], columns, shares=len(topics))
         return stream.withColumn("topic", F.lit(topic))
 
-    def handle(messages: DataFrame, batch: int) -> None:
+    def handle(tallies: DataFrame, batch: int) -> None:
         quiet_times = state.latest(before=batch).rows(QUIET_TIMES)
-        triaged = freeze(triage_anomalies(messages.select(*_GRADED_BY), "arrived_at", quiet_times))
-        alerts = triaged.selectExpr("if(fired, 'alerts', 'suppressed') AS topic", "severity")
-        totals.add(count_rows(messages.unionByName(alerts, allowMissingColumns=True), _COUNTED), batch)
+        triaged = freeze(triage_anomalies(tallies.select(*_GRADED_BY, "n"), "arrived_at", quiet_times))
+        # Of an anomaly's exact copies, at most one fires.
+        outcomes = "stack(2, 'alerts', bigint(fired), 'suppressed', n - bigint(fired)) AS (topic, n)"
+        alerts = triaged.selectExpr("severity", outcomes)
+        totals.add(count_rows(tallies.unionByName(alerts, allowMissingColumns=True), _COUNTED, "n"), batch)
         state.save(batch, rows=running_quiet_times(triaged, quiet_times))
 
     unite = partial(DataFrame.unionByName, allowMissingColumns=True)
-    return feed.start(reduce(unite, map(messages_of, topics)), handle)
+    # Only anomalies are needed singly. All other messages shrink to a few counts as they are read.
+    of_anomalies = (f"if(is_anomaly, {name}, NULL) AS {name}" for name in _GRADED_BY)
+    messages = reduce(unite, map(messages_of, topics)).selectExpr("topic", "drift_type", "feature", *of_anomalies)
+    return feed.start(messages, handle, condense=_tallied)

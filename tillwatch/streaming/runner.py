@@ -69,11 +69,20 @@ class Feed:
         trigger = {"availableNow": True} if self.drain else {"processingTime": f"{self.interval_seconds} seconds"}
         return writer.option("checkpointLocation", f"{self.restart}/progress").trigger(**trigger).start()
 
-    def start(self, stream: DataFrame, handle: Handler, mode: str = "append") -> StreamingQuery:
-        """Call ``handle`` with every batch that has rows, and its number. The source is read only once."""
+    def start(
+        self,
+        stream: DataFrame,
+        handle: Handler,
+        mode: str = "append",
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> StreamingQuery:
+        """Call ``handle`` with every batch that has rows, and its number. The source is read only once.
+
+        A service that does not need every row can ``condense`` the batch as it is read. Only the result is kept.
+        """
 
         def run(rows: DataFrame, batch: int) -> None:
-            rows = freeze(rows)
+            rows = freeze(condense(rows))
             if not rows.isEmpty():
                 handle(rows, batch)
 

@@ -8,10 +8,11 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import by_hand
 from tests.builders import arrivals, as_messages, events, frame, stored
-from tests.compare import records, tuples
+from tests.compare import assert_rows, records, tuples
 from tillwatch import cli
 from tillwatch.schemas import ANOMALY_SCORES, DRIFT_EVENTS, RAW_MESSAGES, RAW_TRANSACTIONS
 from tillwatch.sources.files import in_written_order
@@ -73,6 +74,33 @@ def test_a_running_consumer_that_came_before_the_writer_is_bounded_even_among_eq
     assert taken_by(query) == [12, 12, 6, 1]
 
 
+def test_a_large_batch_takes_three_passes_of_which_one_reads_the_content(spark, feed, block_rows):
+    block_rows(40)
+    visits, payloads = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+    visit = F.udf(lambda number: visits.add(1) or True, "boolean")
+    payload = F.udf(lambda number: payloads.add(1) or str(number))
+    numbers = spark.range(120).where(visit("id")).selectExpr("id AS msg_id", "timestamp_seconds(0) AS arrived_at")
+    topic = Topic(spark, feed.source, RAW_MESSAGES, max_messages=60)
+    topic.publish(numbers.withColumn("payload", payload("msg_id")), 0)
+    assert (visits.value, payloads.value) == (3 * 120, 120)
+
+
+def test_segments_are_full_and_in_order_though_ids_and_times_repeat_or_are_missing(spark, feed, block_rows):
+    block_rows(10)
+    rows = events(*({"t": n // 25, "msg_id": n % 3 or None, "payload": str(n % 7)} for n in range(55)))
+    rows += [{"msg_id": None, "arrived_at": None, "payload": None}] * 5
+    topic = Topic(spark, feed.source, RAW_MESSAGES, PARQUET, max_messages=60)
+    topic.publish(frame(spark, RAW_MESSAGES, rows), 0)
+    assert_rows(topic.read(), frame(spark, RAW_MESSAGES, rows))
+
+    def places(messages):
+        return sorted((row["arrived_at"] or 0, row["msg_id"] or 0) for row in messages)
+
+    segments = sorted(Path(feed.source).rglob("*.parquet"), key=os.path.getmtime)
+    expected = [places(rows)[start : start + 10] for start in range(0, 60, 10)]
+    assert [places(records(spark.read.parquet(str(segment)))) for segment in segments] == expected
+
+
 def test_a_limit_that_cannot_be_kept_is_never_ignored_in_silence(spark, feed, tmp_path, caplog):
     Topic(spark, feed.source, RAW_MESSAGES, max_messages=600).declare()
     replace(feed, max_messages=100).stream(spark, RAW_MESSAGES)

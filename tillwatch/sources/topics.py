service_timings_stream: publish a large batch with one pass less

Symptom: The writer through which the services publish went over a batch of several segments four times, and hashed every column in three of those passes.
Evidence: At ten times sf0.1 each batch of scores was counted, then counted again while being sampled, then counted per block, then shuffled. The replay of stored tables calls the same writer.
Fix: Take the count from the sampling pass, and cut the blocks by time and message id, so that only the pass that writes needs the content. The segments hold the same messages as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2302 -> 2017 s, shuffle 4.09 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.18 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5344 -> 3810 s, shuffle 23.09 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 12.36 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2214 -> 1736 s, shuffle 4.09 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -142,22 +142,23 @@ class Topic:
 
     def _write_segments(self, rows: DataFrame, target: Location) -> None:
         size = segment_size(self._settings["max_messages"])
-        n_messages = rows.count()
-        if n_messages == 0:
+        clock = "arrived_at" if "arrived_at" in rows.columns else "ts"
+        order = self._order or [name for name in (clock, "msg_id") if name in rows.columns]
+        needed = rows.select(*dict.fromkeys([*self.schema, *order]), F.xxhash64(*self.schema).alias("_tie"))
+        # Where ids tell the messages apart, only the pass that writes them needs their content.
+        blocks = Blocks(needed, order if "msg_id" in order else [*order, "_tie"])
+        if blocks.n_rows == 0:
             target.make_folder()
-        elif n_messages <= size:
+        elif blocks.n_rows <= size:
             # The few messages may come from a large scan, which a mere coalesce would leave to one task.
             self._write(self._encoded(rows).repartition(1), target)
         else:
-            self._write(self._encoded(self._in_segments(rows, size)), target)
+            self._write(self._encoded(self._in_segments(needed, [*order, "_tie"], blocks, size)), target)
             _date_in_order(target)
 
-    def _in_segments(self, rows: DataFrame, size: Fraction) -> DataFrame:
-        clock = "arrived_at" if "arrived_at" in rows.columns else "ts"
-        order = self._order or [name for name in (clock, "msg_id") if name in rows.columns]
-        needed = rows.select(*dict.fromkeys([*self.schema, *order]), F.xxhash64(*self.schema).alias("_tie"))
-        blocks = Blocks(needed, [*order, "_tie"])
-        numbered = running(needed, blocks.order, before={"_place": Count()}, blocks=blocks)
+    @staticmethod
+    def _in_segments(rows: DataFrame, order: Sequence[str], blocks: Blocks, size: Fraction) -> DataFrame:
+        numbered = running(rows, order, before={"_place": Count()}, blocks=blocks)
         segment = F.expr(f"int(_place * {size.denominator} div {size.numerator})")
         return numbered.repartitionById((blocks.n_rows - 1) // size + 1, segment)
 

@@ -26,7 +26,7 @@ from tests.builders import (
 from tests.compare import assert_rows, records, tuples
 from tillwatch import schemas
 from tillwatch.jobs.history import store_history_days
-from tillwatch.operators import arrival_windows
+from tillwatch.operators import arrival_windows, online
 from tillwatch.operators.charts import alert_rates, drift_increase
 from tillwatch.operators.fitting import fit_models
 from tillwatch.operators.users import LABELLED_PAYMENTS
@@ -135,6 +135,30 @@ def test_the_scorer(spark, feed, play, at):
     assert tuples(ModelStore(spark, at.models).read(), "version", "amount_n") == [(1, 120), (1, 610), (1, 900)]
 
 
+def test_the_scorer_steers_once_over_each_event_even_a_copy_or_a_bare_one(spark, feed, at, monkeypatch):
+    rows, steer, n_steered = arrivals(80), online.steer_in_place, spark.sparkContext.accumulator(0)
+    (bare,) = events({"t": 9e4, "msg_id": -1, "event_id": None, "user_id": None})
+    rows += [dict.fromkeys(rows[0]) | bare] * 2
+
+    def counted(batches):
+        for batch in batches:
+            n_steered.add(len(batch))
+            yield batch
+
+    def counted_steer(*arguments):
+        steered = steer(*arguments)
+        return steered.mapInArrow(counted, steered.schema)
+
+    monkeypatch.setattr(online, "steer_in_place", counted_steer)
+    topic = Topic(spark, feed.source, schemas.ENRICHED_FEATURES, PARQUET)
+    topic.publish(frame(spark, schemas.ENRICHED_FEATURES, rows), 0)
+    score.start_scorer(spark, feed, at.scores_topic, at.models).awaitTermination()
+    published = Topic(spark, at.scores_topic, score.SCORE_MESSAGES).read()
+    figures = "msg_id", "tree_score", "deviation_score", "anomaly_score", "threshold_used", "is_anomaly"
+    assert_rows(published.select(*figures), by_hand.flagged_online(rows))
+    assert n_steered.value == len(rows)
+
+
 @pytest.mark.parametrize("start", [score.start_scorer, score.start_saved_model_scorer])
 def test_a_running_scorer_takes_up_a_promotion(spark, tmp_path, at, start):
     rows, store = arrivals(60), ModelStore(spark, at.models)

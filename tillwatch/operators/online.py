service_timings_stream: steer the live threshold once per batch

Symptom: The scorer sent every event through the threshold controller in Python twice: once to find the closing threshold, and again to publish the flags.
Evidence: At ten times sf0.1 both passes took 1.0 to 1.2 s of JVM CPU for each batch of 150,000 events.
Fix: Checkpoint the flagged events first, as publishing needs that anyway, and read the closing threshold from them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 2302 -> 2017 s, shuffle 4.09 -> 4.00 GB, spill 0.00 -> 0.00 GB, read 3.44 -> 2.18 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 5344 -> 3810 s, shuffle 23.09 -> 22.95 GB, spill 0.00 -> 0.00 GB, read 21.16 -> 12.36 GB, longest task 26 -> 24 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 2214 -> 1736 s, shuffle 4.09 -> 3.99 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 2.17 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -165,8 +165,11 @@ class Scorer:
             forest = forest.regrown().fitted(np.array(self.recent[:WINDOW_ROWS]))
         return Model(self.version, n, mean, math.sqrt(m2 / (n - 1)) if n > 1 else 0.0, forest)
 
-    def score(self, events: DataFrame, order: Sequence[str]) -> tuple[DataFrame, Scorer]:
-        """Score, flag and learn the events. Gives them with their scores, and the scorer that comes after them."""
+    def score(self, events: DataFrame, order: Sequence[str], frozen: bool = False) -> tuple[DataFrame, Scorer]:
+        """Score, flag and learn the events. Gives them with their scores, and the scorer that comes after them.
+
+        A caller that needs them ``frozen`` saves a pass by saying so: the closing threshold is then read from them.
+        """
         blocks = Blocks(events, order)
         n_numbered = len(self.recent) + blocks.n_rows
         tasks = _Tasks.for_rows(n_numbered, blocks.count)
@@ -174,6 +177,8 @@ class Scorer:
 
         def steer() -> tuple[DataFrame, State]:
             flagged = steer_in_place(scored.drop(*_WORKING_COLUMNS), tasks.n_tasks, as_state(self.threshold))
+            if frozen:
+                flagged = freeze(flagged)
             return flagged.drop(STATE), closing_states(flagged, order).get((), self.threshold)
 
         (flagged, threshold), learned = side_by_side(

@@ -56,9 +56,9 @@ def start_scorer(
         if store.highest_version(above=scorer.version) is not None and last.step != adopted and not topic.has(batch):
             scorer = scorer.adopt(store.newest())
             state.save(adopted, values=vars(scorer))
-        scored, scorer = scorer.score(events, ARRIVAL_ORDER)
+        scored, scorer = scorer.score(events, ARRIVAL_ORDER, frozen=True)
         store.save(scorer.model(), scorer.clock)
-        topic.publish(freeze(scored), batch)
+        topic.publish(scored, batch)
         state.save(learned, values=vars(scorer))
         return events
 

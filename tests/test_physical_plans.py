@@ -93,8 +93,13 @@ def test_history_after_the_newest_trigger_is_left_out_at_the_scan(training_plans
     assert re.search(r"PushedFilters: .*LessThanOrEqual\(ts,", ranking)
 
 
-def test_ranked_history_is_not_shuffled_again_for_a_few_triggers(training_plans):
-    _, preparing, joining = training_plans()
+def test_ranked_history_is_not_shuffled_again_for_a_few_triggers(spark, training_plans):
+    # As for a history of any real size, Spark must not choose a broadcast by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        _, preparing, joining = training_plans()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "hashpartitioning(_shelf" not in preparing + joining
 
 
